@@ -1,0 +1,66 @@
+"""The few file operations that Spark's readers and writers do not offer."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on any file system that Spark can reach. Names are relative to it.
+
+    It removes only what it named itself through `new_name`, never anything that was there before.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.location = location.rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._hadoop_path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
+
+    def path(self, name: str) -> str:
+        return f"{self.location}/{name}"
+
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self._resolve(name))
+
+    def children(self, name: str) -> list[str]:
+        if not self.exists(name):
+            return []
+        return sorted(f"{name}/{entry.getPath().getName()}" for entry in self._files.listStatus(self._resolve(name)))
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._resolve(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all. An existing file is an error."""
+        draft = self.new_name(f"{name}.draft-")
+        stream = self._files.create(self._resolve(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists(name) or not self._files.rename(self._resolve(draft), self._resolve(name)):
+            self.remove_if_own(draft)
+            raise FileExistsError(self.path(name))
+
+    def new_name(self, prefix: str) -> str:
+        """Make up a name that nothing has yet."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self._own.add(name)
+        return name
+
+    def remove_if_own(self, name: str) -> bool:
+        """Remove something that `new_name` named, or a child of it, and tell whether it was such."""
+        own = name in self._own or name.rpartition("/")[0] in self._own
+        if own:
+            self._files.delete(self._resolve(name), True)
+        return own
+
+    def _resolve(self, name: str):
+        return self._hadoop_path(self.path(name))

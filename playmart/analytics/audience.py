@@ -5,15 +5,15 @@ Plays are first reduced to a user's days or months, so the calendar bounds whate
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from playmart.functions import exprs
-from playmart.functions.epoch import month_start, time_or_null, to_date
+from playmart.functions.columns import most_voted
+from playmart.functions.epoch import date_of, month_start, time_or_null, to_date
 from playmart.functions.text import is_mobile
 from playmart.operators.joins import lookup_join
 from playmart.star import fact
 from playmart.star.dimensions import with_calendar_units
-from playmart.star.fact import PLAY_DATE
 
 # The windows of the active-user counts, in days.
 ACTIVITY_WINDOWS = {"daily_users": 1, "weekly_users": 7, "monthly_users": 28}
@@ -24,11 +24,12 @@ def plays_by_weekday_and_hour(events: DataFrame, songs: DataFrame, artists: Data
 
     A time row is a function of its key, so that function is applied here in place of a join.
     """
+    fact_rows = F.col("song_rows") * F.col("artist_rows")
     return (
         with_calendar_units(fact.with_match_counts(fact.plays(events), songs, artists))
         .where("song_rows IS NOT NULL AND artist_rows IS NOT NULL")
         .groupBy("weekday", "hour")
-        .agg(*exprs("sum(song_rows * artist_rows) AS plays", "count(DISTINCT user_id) AS listeners"))
+        .agg(F.sum(fact_rows).alias("plays"), F.count_distinct("user_id").alias("listeners"))
     )
 
 
@@ -38,13 +39,17 @@ def plays_cube(songplays: DataFrame, users: DataFrame) -> DataFrame:
     `rolled_up` has one bit for each attribute that is summed over, which tells a subtotal from a true null.
     """
     attributes = ("month", "level", "gender", "is_mobile")
-    per_user = songplays.groupBy(
-        *exprs("user_id", f"{month_start(PLAY_DATE)} AS month", "level", f"{is_mobile('user_agent')} AS is_mobile")
-    ).agg(*exprs("count(*) AS plays"))
+    described = songplays.withColumns({"month": month_start("start_time"), "is_mobile": is_mobile("user_agent")})
+    per_user = described.groupBy("user_id", "month", "level", "is_mobile").count()
+    genders = users.groupBy("user_id").agg(F.min("gender").alias("gender"))
     return (
-        lookup_join(per_user, users.groupBy("user_id").agg(*exprs("min(gender) AS gender")), ["user_id"], "left")
+        lookup_join(per_user, genders, ["user_id"], "left")
         .cube(*attributes)
-        .agg(*exprs("CAST(grouping_id() AS INT) AS rolled_up", "sum(plays) plays", "count(DISTINCT user_id) listeners"))
+        .agg(
+            F.grouping_id().cast("int").alias("rolled_up"),
+            F.sum("count").alias("plays"),
+            F.count_distinct("user_id").alias("listeners"),
+        )
         .select("rolled_up", *attributes, "plays", "listeners")
     )
 
@@ -53,19 +58,22 @@ def listening_reviews(songplays: DataFrame, songs: DataFrame) -> DataFrame:
     """Sum up each user's listening: how much, how varied, and their favourite song, artist and hour."""
     facets = ("song_id", "artist_id", "hour")
     counts = (
-        songplays.selectExpr("user_id", "song_id", "artist_id", "hour(start_time) AS hour")
+        songplays.withColumn("hour", F.hour("start_time"))
         .groupingSets([["user_id", facet] for facet in facets], "user_id", *facets)
-        .agg(*exprs("count(*) AS plays"))
+        .agg(F.count("*").alias("count"))
     )
-    durations = songs.groupBy("song_id").agg(*exprs("max(duration) AS duration"))
-    measures = exprs(
-        "sum(plays) FILTER (WHERE hour IS NOT NULL) AS plays",
-        "count(song_id) AS songs",
-        "count(artist_id) AS artists",
-        "coalesce(sum(plays * (duration / 60)), 0) AS minutes",
-        *(f"min(if({facet} IS NULL, NULL, struct(-plays, {facet}))).{facet} AS top_{facet}" for facet in facets),
+    durations = songs.groupBy("song_id").agg((F.max("duration") / 60).alias("song_minutes"))
+    return (
+        lookup_join(counts, durations, ["song_id"], "left")
+        .groupBy("user_id")
+        .agg(
+            F.sum(F.when(F.isnotnull("hour"), F.col("count"))).alias("plays"),
+            F.count("song_id").alias("songs"),
+            F.count("artist_id").alias("artists"),
+            F.zeroifnull(F.sum(F.col("count") * F.col("song_minutes"))).alias("minutes"),
+            *(most_voted(facet, "count").alias(f"top_{facet}") for facet in facets),
+        )
     )
-    return lookup_join(counts, durations, ["song_id"], "left").groupBy("user_id").agg(*measures)
 
 
 def active_users(songplays: DataFrame) -> DataFrame:
@@ -74,62 +82,64 @@ def active_users(songplays: DataFrame) -> DataFrame:
     On any day a user counts through their latest listening day only. So each listening day covers
     the days until the user's next one, and the distinct counts become plain sums.
     """
-    longest = max(ACTIVITY_WINDOWS.values())
-    until_next = "datediff(lead(day) OVER (PARTITION BY user_id ORDER BY day), day)"
+    until_next = F.datediff(F.lead("day").over(Window.partitionBy("user_id").orderBy("day")), "day")
+    age, users = F.col("age"), F.col("count")
     counts = (
         _listening_days(songplays)
-        .selectExpr("day", f"least({until_next}, {longest}) AS covers")
+        .withColumn("covers", F.least(until_next, F.lit(max(ACTIVITY_WINDOWS.values()))))
         .groupBy("day", "covers")
-        .agg(*exprs("count(*) AS users"))
-        .selectExpr("day", "users", "explode(sequence(0, covers - 1)) AS age")
-        .groupBy(*exprs("date_add(day, age) AS day"))
-        .agg(*exprs(*(f"sum(if(age < {days}, users, 0)) AS {name}" for name, days in ACTIVITY_WINDOWS.items())))
+        .count()
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("covers") - 1)))
+        .groupBy(F.date_add("day", age).alias("day"))
+        .agg(*(F.sum(F.when(age < days, users)).alias(name) for name, days in ACTIVITY_WINDOWS.items()))
     )
-    calendar = songplays.selectExpr(f"sequence(unix_date(min({PLAY_DATE})), unix_date(max({PLAY_DATE}))) AS days")
-    days = calendar.selectExpr("explode(transform(days, n -> date_from_unix_date(n))) AS day")
-    return days.join(counts, "day", "left").fillna(0)
+    first_day, last_day = (F.unix_date(date_of(extreme("start_time"))) for extreme in (F.min, F.max))
+    calendar = songplays.select(F.explode(F.sequence(first_day, last_day)).alias("number"))
+    return calendar.select(F.date_from_unix_date("number").alias("day")).join(counts, "day", "left").fillna(0)
 
 
 def listening_streaks(songplays: DataFrame) -> DataFrame:
     """Count each user's runs of consecutive listening days and find the longest, the earliest of equals."""
     # A day's number less its place among the user's days stays the same throughout a run.
-    run = "unix_date(day) - row_number() OVER (PARTITION BY user_id ORDER BY day) AS run"
-    runs = (
+    run = F.unix_date("day") - F.row_number().over(Window.partitionBy("user_id").orderBy("day"))
+    return (
         _listening_days(songplays)
-        .selectExpr("*", run)
+        .withColumn("run", run)
         .groupBy("user_id", "run")
-        .agg(*exprs("count(*) AS days", "min(day) AS first_day"))
-    )
-    return runs.groupBy("user_id").agg(
-        *exprs(
-            "sum(days) AS active_days",
-            "count(*) AS streaks",
-            "max(days) AS longest_days",
-            "min(struct(-days, first_day)).first_day AS longest_start",
+        .agg(F.count("*").alias("days"), F.min("day").alias("first_day"))
+        .groupBy("user_id")
+        .agg(
+            F.sum("days").alias("active_days"),
+            F.count("*").alias("streaks"),
+            F.max("days").alias("longest_days"),
+            most_voted("first_day", "days").alias("longest_start"),
         )
     )
 
 
 def cohort_retention(events: DataFrame) -> DataFrame:
     """Follow the users who registered in one month through the months in which they are active."""
-    registered = month_start(to_date(f"floor(min({time_or_null('registration')}))"))
+    registered = month_start(to_date(F.floor(F.min(time_or_null("registration")))))
     users = (
         events.where("user_id IS NOT NULL")
+        .groupBy("user_id", month_start(to_date(time_or_null("ts"))).alias("month"))
+        .agg(registered.alias("registered"))
         .groupBy("user_id")
-        .agg(*exprs(f"{registered} AS cohort_month", f"collect_set({month_start(to_date(time_or_null('ts')))}) months"))
+        .agg(F.min("registered").alias("cohort_month"), F.collect_list("month").alias("months"))
         .where("cohort_month IS NOT NULL")
     )
-    ages = "transform(months, m -> (year(m) - year(cohort_month)) * 12 + month(m) - month(cohort_month))"
-    # Every user also gives one row with a null age, and those rows count the whole cohort.
+    # Every user also gives one row with a null month, and those rows count the whole cohort.
+    month = F.explode(F.array_append("months", F.lit(None).cast("date")))
+    months_since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
     return (
-        users.selectExpr("cohort_month", f"explode(array_append({ages}, NULL)) AS months_since")
-        .groupBy("cohort_month", "months_since")
-        .agg(*exprs("count(*) AS active_users"))
-        .selectExpr("*", "max(active_users) OVER (PARTITION BY cohort_month) AS cohort_users")
+        users.withColumn("month", month)
+        .groupBy("cohort_month", months_since.alias("months_since"))
+        .agg(F.count("*").alias("active_users"))
+        .withColumn("cohort_users", F.max("active_users").over(Window.partitionBy("cohort_month")))
         .where("months_since >= 0")
-        .selectExpr("*", "active_users / cohort_users AS retention")
+        .withColumn("retention", F.col("active_users") / F.col("cohort_users"))
     )
 
 
 def _listening_days(songplays: DataFrame) -> DataFrame:
-    return songplays.selectExpr("user_id", f"{PLAY_DATE} AS day").distinct()
+    return songplays.select("user_id", date_of("start_time").alias("day")).distinct()

@@ -5,86 +5,85 @@ Stored dimensions may repeat a key, so each is reduced to one row per key before
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions import exprs
+from playmart.functions.columns import floor_to
 from playmart.functions.epoch import month_start, week_start
 from playmart.operators.joins import lookup_join
 from playmart.operators.ranking import number_rows, top_per_group
-from playmart.session import materialize
-from playmart.star.fact import PLAY_DATE
-
-_PLAYS_AND_LISTENERS = ("count(*) AS plays", "count(DISTINCT user_id) AS listeners")
+from playmart.scratch import materialize
 
 
 def weekly_song_chart(songplays: DataFrame, songs: DataFrame, size: int = 40) -> DataFrame:
     """List each week's most played songs with their rank in the week before, however low that was."""
     weekly = (
         songplays.where("song_id IS NOT NULL")
-        .groupBy(*exprs(f"{week_start(PLAY_DATE)} AS week_start", "song_id"))
-        .agg(*exprs(*_PLAYS_AND_LISTENERS))
+        .groupBy(week_start("start_time").alias("week_start"), "song_id")
+        .agg(*_plays_and_listeners())
     )
     numbered = number_rows(weekly, ["week_start", F.desc("plays"), "song_id"], "place")
     # One row for each calendar week.
-    leaders = F.broadcast(numbered.groupBy("week_start").agg(*exprs("min(place) AS first_place")))
-    ranked = numbered.join(leaders, "week_start").selectExpr("*", "CAST(place - first_place + 1 AS INT) AS rank")
-    week_before = ranked.selectExpr("date_add(week_start, 7) AS week_start", "song_id", "rank AS previous_rank")
+    leaders = F.broadcast(numbered.groupBy("week_start").agg(F.min("place").alias("first_place")))
+    rank = (F.col("place") - F.col("first_place") + 1).cast("int")
+    ranked = numbered.join(leaders, "week_start").withColumn("rank", rank)
+    a_week_on = ranked.select(F.date_add("week_start", 7), "song_id", "rank")
     return (
-        ranked.where(f"rank <= {size}")
-        .join(week_before, ["week_start", "song_id"], "left")
-        .join(songs.groupBy("song_id").agg(*exprs("min(title) AS title")), "song_id", "left")
+        ranked.where(F.col("rank") <= size)
+        .join(a_week_on.toDF("week_start", "song_id", "previous_rank"), ["week_start", "song_id"], "left")
+        .join(songs.groupBy("song_id").agg(F.min("title").alias("title")), "song_id", "left")
         .select("week_start", "rank", "song_id", "title", "plays", "listeners", "previous_rank")
     )
 
 
 def top_artists_by_location(songplays: DataFrame, artists: DataFrame, size: int = 5) -> DataFrame:
     """List the artists with the most listeners in each place where listeners are."""
-    audiences = (
-        songplays.where("artist_id IS NOT NULL AND location != ''")
-        .groupBy("location", "artist_id")
-        .agg(*exprs(*_PLAYS_AND_LISTENERS))
-    )
-    top = top_per_group(audiences, ["location"], "listeners DESC, plays DESC, artist_id", size)
-    named = lookup_join(top, artists.groupBy("artist_id").agg(*exprs("min(name) AS name")), ["artist_id"], "left")
+    placed = songplays.where("artist_id IS NOT NULL AND location != ''")
+    audiences = placed.groupBy("location", "artist_id").agg(*_plays_and_listeners())
+    top = top_per_group(audiences, ["location"], [F.desc("listeners"), F.desc("plays"), "artist_id"], size)
+    named = lookup_join(top, artists.groupBy("artist_id").agg(F.min("name").alias("name")), ["artist_id"], "left")
     return named.select("location", "rank", "artist_id", "name", "listeners", "plays")
 
 
 def release_decade_coverage(songplays: DataFrame, songs: DataFrame) -> DataFrame:
     """Compare the catalogue with what is played, by decade of release. Decade 0 stands for unknown."""
-    decades = songs.groupBy("song_id").agg(*exprs("CAST(greatest(max(year), 0) div 10 * 10 AS INT) AS decade"))
+    decades = songs.groupBy("song_id").agg(floor_to(F.greatest(F.max("year"), F.lit(0)), 10).alias("decade"))
     heard = (
         lookup_join(songplays.select("song_id", "user_id"), decades, ["song_id"])
         .groupBy("decade")
-        .agg(*exprs("count(DISTINCT song_id) AS played_songs", *_PLAYS_AND_LISTENERS))
+        .agg(F.count_distinct("song_id").alias("played_songs"), *_plays_and_listeners())
     )
-    return decades.groupBy("decade").agg(*exprs("count(*) AS songs")).join(heard, "decade", "left").fillna(0)
+    return decades.groupBy("decade").agg(F.count("*").alias("songs")).join(heard, "decade", "left").fillna(0)
 
 
 def catalog_long_tail(songplays: DataFrame, songs: DataFrame) -> DataFrame:
     """Rank every listed song by plays, with the share of all plays that it and the songs above it take."""
-    counts = songplays.groupBy("song_id").agg(*exprs("count(*) AS plays"))
+    counts = songplays.groupBy("song_id").agg(F.count("*").alias("plays"))
     listed = songs.select("song_id").distinct().join(counts, "song_id", "left").fillna(0)
-    ranked = number_rows(listed, [F.desc("plays"), "song_id"], "rank", start=1, running_sum="plays")
-    return ranked.selectExpr("song_id", "plays", "rank", "try_divide(running_sum, total_sum) AS cumulative_share")
+    ranked = number_rows(listed, [F.desc("plays"), "song_id"], "rank", start=1, cumulate="plays")
+    return ranked.select("song_id", "plays", "rank", F.try_divide("running_sum", "total_sum").alias("cumulative_share"))
 
 
 def artist_royalty_shares(songplays: DataFrame) -> DataFrame:
     """Split each month's subscriptions among artists, once by plays and once with equal weight for every payer."""
     heard = materialize(
         songplays.where("level = 'paid' AND artist_id IS NOT NULL")
-        .groupBy(*exprs(f"{month_start(PLAY_DATE)} AS month", "user_id", "artist_id"))
-        .agg(*exprs("count(*) AS plays"))
+        .groupBy(month_start("start_time").alias("month"), "user_id", "artist_id")
+        .agg(F.count("*").alias("plays"))
     )
-    payers = heard.groupBy("month", "user_id").agg(*exprs("sum(plays) AS payer_plays"))
+    payers = heard.groupBy("month", "user_id").agg(F.sum("plays").alias("payer_plays"))
     # One row for each calendar month.
-    pools = F.broadcast(payers.groupBy("month").agg(*exprs("sum(payer_plays) AS pool_plays", "count(*) AS payers")))
+    pools = F.broadcast(payers.groupBy("month").agg(F.sum("payer_plays").alias("pool"), F.count("*").alias("payers")))
+    plays = F.col("plays")
     return (
         lookup_join(heard, payers, ["month", "user_id"])
         .groupBy("month", "artist_id")
-        .agg(*exprs("sum(plays) AS plays", "sum(plays / payer_plays) AS fees"))
+        .agg(F.sum(plays).alias("plays"), F.sum(plays / F.col("payer_plays")).alias("fees"))
         .join(pools, "month")
-        .selectExpr(
-            "month", "artist_id", "plays", "plays / pool_plays AS pooled_share", "fees / payers AS per_listener_share"
-        )
+        .withColumns({"pooled_share": plays / F.col("pool"), "per_listener_share": F.col("fees") / F.col("payers")})
+        .select("month", "artist_id", "plays", "pooled_share", "per_listener_share")
     )
+
+
+def _plays_and_listeners() -> list[Column]:
+    return [F.count("*").alias("plays"), F.count_distinct("user_id").alias("listeners")]

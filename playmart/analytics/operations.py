@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from playmart.functions import exprs
-from playmart.functions.epoch import DAY_MS, HOUR_MS, SECOND_MS, floor_div, floor_to, to_date, to_timestamp
-from playmart.star.events import HAS_TIME, ON_PLAY_PAGE, SESSION
+from playmart.functions.columns import floor_div, floor_to, most_voted, truncated_div
+from playmart.functions.epoch import DAY_MS, HOUR_MS, SECOND_MS, to_date, to_timestamp
+from playmart.star.events import PLAY_PAGE, SESSION, on_page, timed_events
+
+FIRST_ERROR_STATUS = 400
 
 
 def peak_concurrent_plays(events: DataFrame) -> DataFrame:
@@ -15,27 +18,26 @@ def peak_concurrent_plays(events: DataFrame) -> DataFrame:
     A play adds one when it starts and takes one away when it ends. One that runs past midnight starts
     again then, so each day is summed on its own, over at most one row for each of its seconds.
     """
-    start = f"ts div {SECOND_MS} * {SECOND_MS}"
+    length, starts, ends, midnight = map(F.col, ("length", "starts", "ends", "midnight"))
     plays = (
-        events.where(f"{ON_PLAY_PAGE} AND {HAS_TIME} AND length > 0 AND length <= {DAY_MS // SECOND_MS}")
-        .select(*SESSION, "ts", "length")
+        timed_events(events)
+        .where(on_page(PLAY_PAGE) & (length > 0) & (length <= DAY_MS // SECOND_MS))
+        .select(*SESSION, "ts", length)
         .distinct()
-        .selectExpr(
-            f"{start} AS starts",
-            f"{start} + ceil(length) * {SECOND_MS} AS ends",
-            f"{floor_to(start, DAY_MS)} + {DAY_MS} AS midnight",
-        )
+        .withColumn("starts", truncated_div("ts", SECOND_MS) * SECOND_MS)
+        .withColumns({"ends": starts + F.ceil(length) * SECOND_MS, "midnight": floor_to(starts, DAY_MS) + DAY_MS})
     )
-    changes = "stack(3, starts, 1, if(ends > midnight, midnight, NULL), 1, nullif(ends, midnight), -1) AS (ms, change)"
+    up, down = F.lit(1), F.lit(-1)
+    changes = F.stack(F.lit(3), starts, up, F.when(ends > midnight, midnight), up, F.nullif(ends, midnight), down)
     return (
-        plays.selectExpr(changes)
+        plays.select(changes.alias("ms", "change"))
         .where("ms IS NOT NULL")
         .groupBy("ms")
-        .agg(*exprs("sum(change) AS change"))
-        .selectExpr("*", f"{to_date('ms')} AS day")
-        .selectExpr("day", "ms", "sum(change) OVER (PARTITION BY day ORDER BY ms) AS playing")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("day", to_date("ms"))
+        .withColumn("playing", F.sum("change").over(Window.partitionBy("day").orderBy("ms")))
         .groupBy("day")
-        .agg(*exprs("max(playing) AS peak_plays", f"{to_timestamp('min(struct(-playing, ms)).ms')} AS peak_at"))
+        .agg(F.max("playing").alias("peak_plays"), to_timestamp(most_voted("ms", "playing")).alias("peak_at"))
     )
 
 
@@ -45,24 +47,26 @@ def error_spikes(events: DataFrame, baseline_hours: int = 168, factor: int = 3,
     Time is cut into periods as long as the baseline. Each hour is lent to the next period as well, so
     every window sees its whole baseline and no window spans all time.
     """
-    hourly = (
-        events.where(f"{HAS_TIME} AND status IS NOT NULL")
-        .groupBy(*exprs(f"{floor_div('ts', HOUR_MS)} AS hour"))
-        .agg(*exprs("count(*) AS requests", "count_if(status >= 400) AS errors"))
-    )
-    period = f"{floor_div('hour', baseline_hours)} + lent"
-    before = f"OVER (PARTITION BY {period} ORDER BY hour RANGE BETWEEN {baseline_hours} PRECEDING AND 1 PRECEDING)"
-    exact = "DECIMAL(19, 0)"
-    exceeds = f"CAST(errors AS {exact}) * past_requests > CAST({factor} * past_errors AS {exact}) * requests"
+
+    def exact_product(first: str, second: str) -> Column:
+        return F.col(first).cast("decimal(19, 0)") * F.col(second)
+
+    period = floor_div("hour", baseline_hours) + F.col("lent")
+    baseline = Window.partitionBy(period).orderBy("hour").rangeBetween(-baseline_hours, -1)
+    exceeds = exact_product("errors", "past_requests") > exact_product("past_errors", "requests") * factor
     return (
-        hourly.selectExpr("*", "explode(array(0, 1)) AS lent")
-        .selectExpr("*", f"sum(errors) {before} AS past_errors", f"sum(requests) {before} AS past_requests")
+        timed_events(events)
+        .where("status IS NOT NULL")
+        .groupBy(floor_div("ts", HOUR_MS).alias("hour"))
+        .agg(F.count("*").alias("requests"), F.count_if(F.col("status") >= FIRST_ERROR_STATUS).alias("errors"))
+        .withColumn("lent", F.explode(F.lit([0, 1])))
+        .withColumns({f"past_{name}": F.sum(name).over(baseline) for name in ("errors", "requests")})
         .where("lent = 0")
-        .selectExpr(
-            f"{to_timestamp(f'hour * {HOUR_MS}')} AS hour_start",
+        .select(
+            to_timestamp(F.col("hour") * HOUR_MS).alias("hour_start"),
             "requests",
             "errors",
-            "past_errors / past_requests AS baseline_rate",
-            f"(errors >= {min_errors} AND {exceeds}) IS TRUE AS is_spike",
+            (F.col("past_errors") / F.col("past_requests")).alias("baseline_rate"),
+            (exceeds & (F.col("errors") >= min_errors)).eqNullSafe(True).alias("is_spike"),
         )
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.analytics import audience, charts, operations, sessions, sketches
+from playmart.analytics import audience, charts, operations, sessions, sketches, subscriptions
 from playmart.sources.dataset import read_table, read_tables
 from playmart.star import dimensions
 from playmart.warehouse import Warehouse
@@ -82,9 +82,19 @@ def song_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.song_feedback(read_table(spark, data_dir, "staging_events"))
 
 
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where users go from each page of the app, and from which pages they leave."""
+    return sessions.page_transitions(read_table(spark, data_dir, "staging_events"))
+
+
+def subscription_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paying users gained, lost and held in each month."""
+    return subscriptions.monthly_movements(read_table(spark, data_dir, "staging_events"))
+
+
 def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly funnel from advert to confirmed upgrade."""
-    return sessions.upgrade_funnel(read_table(spark, data_dir, "staging_events"))
+    return subscriptions.upgrade_funnel(read_table(spark, data_dir, "staging_events"))
 
 
 def account_sharing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,14 @@
-"""What happens within sessions. Users may share a session id, so a session is a pair of both ids."""
+"""What happens within sessions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from playmart.functions import exprs
-from playmart.functions.epoch import DAY_MS, to_date, to_timestamp, week_start
-from playmart.operators.joins import lookup_join
+from playmart.functions.epoch import HOUR_MS, SECOND_MS, to_timestamp
 from playmart.operators.running import earlier, later, with_running
-from playmart.session import materialize
-from playmart.star.events import IS_IN_SESSION, ON_PLAY_PAGE, SESSION
-from playmart.star.fact import CREDIT
+from playmart.scratch import materialize
+from playmart.star.events import CREDIT, ITEMS_PER_BLOCK, PLAY_PAGE, SESSION, on_page, session_events, session_items
 from playmart.warehouse import TableSpec
 
 SESSIONS = TableSpec(
@@ -31,16 +29,20 @@ SESSIONS = TableSpec(
 
 def summaries(events: DataFrame) -> DataFrame:
     """Give each session's span, size, and first and last page. A redelivered event counts once."""
-    step = "struct(ts, item_in_session, page)"
-    measures = exprs(
-        f"{to_timestamp('min(ts)')} AS started_at",
-        f"{to_timestamp('max(ts)')} AS ended_at",
-        "count(*) AS events",
-        f"count_if({ON_PLAY_PAGE}) AS plays",
-        f"min({step}).page AS entry_page",
-        f"max({step}).page AS exit_page",
+    step = F.struct("ts", "item_in_session", "page")
+    return (
+        session_events(events)
+        .distinct()
+        .groupBy(*SESSION)
+        .agg(
+            to_timestamp(F.min("ts")).alias("started_at"),
+            to_timestamp(F.max("ts")).alias("ended_at"),
+            F.count("*").alias("events"),
+            F.count_if(on_page(PLAY_PAGE)).alias("plays"),
+            F.min(step).page.alias("entry_page"),
+            F.max(step).page.alias("exit_page"),
+        )
     )
-    return events.where(IS_IN_SESSION).distinct().groupBy(*SESSION).agg(*measures)
 
 
 def judge_skips(plays: DataFrame) -> DataFrame:
@@ -48,57 +50,54 @@ def judge_skips(plays: DataFrame) -> DataFrame:
 
     The log holds no end of a play. One counts as skipped if the next starts before its middle.
     """
-    followed = with_running(plays, SESSION, "ts", DAY_MS, next_ts=later("min", "ts"))
-    return followed.where("next_ts IS NOT NULL AND length > 0").selectExpr("*", "next_ts - ts < length * 500 AS skipped")
+    return (
+        with_running(plays, SESSION, "ts", HOUR_MS, next_ts=later(F.min, "ts"))
+        .where("next_ts IS NOT NULL AND length > 0")
+        .withColumn("skipped", F.col("next_ts") - F.col("ts") < F.col("length") * (SECOND_MS / 2))
+    )
 
 
 def skip_rates(events: DataFrame) -> DataFrame:
     """Measure how often listeners leave each song before its middle."""
-    plays = events.where(f"{ON_PLAY_PAGE} AND {IS_IN_SESSION}").select(*SESSION, "ts", *CREDIT, "length").distinct()
+    plays = session_events(events).where(on_page(PLAY_PAGE)).select(*SESSION, "ts", *CREDIT, "length").distinct()
     return (
         judge_skips(plays)
         .dropna(subset=CREDIT)
         .groupBy(*CREDIT)
-        .agg(*exprs("count(*) AS judged", "count_if(skipped) AS skipped", "count_if(skipped) / count(*) AS skip_rate"))
+        .agg(F.count("*").alias("judged"), F.count_if("skipped").alias("skipped"))
+        .withColumn("skip_rate", F.col("skipped") / F.col("judged"))
     )
 
 
 def song_feedback(events: DataFrame) -> DataFrame:
     """Credit likes and dislikes, which name no song, to the session's last play before them."""
-    moments = (
-        events.where(f"{IS_IN_SESSION} AND page IN ('NextSong', 'Like', 'Dislike')")
-        .groupBy(*SESSION, "ts", "page")
-        .agg(*exprs(f"max(if({ON_PLAY_PAGE}, struct(ts, item_in_session, song, artist), NULL)) AS play"))
-    )
+    play = F.when(on_page(PLAY_PAGE), F.struct("ts", "item_in_session", *CREDIT))
+    relevant = session_events(events).where(on_page(PLAY_PAGE, "Like", "Dislike"))
+    moments = relevant.groupBy(*SESSION, "ts", "page").agg(F.max(play).alias("play"))
     return (
-        with_running(moments, SESSION, "ts", DAY_MS, playing=earlier("max", "play"))
-        .where("play IS NULL")
+        with_running(moments, SESSION, "ts", HOUR_MS, playing=earlier(F.max, "play"))
+        .where(~on_page(PLAY_PAGE))
         .select("page", "playing.song", "playing.artist")
         .dropna()
         .groupBy(*CREDIT)
-        .agg(*exprs("count_if(page = 'Like') AS likes", "count_if(page = 'Dislike') AS dislikes"))
+        .agg(F.count_if(on_page("Like")).alias("likes"), F.count_if(on_page("Dislike")).alias("dislikes"))
     )
 
 
-def upgrade_funnel(events: DataFrame) -> DataFrame:
-    """Count each week's sessions that saw an advert, then opened the upgrade page, and then confirmed."""
-    steps = events.where(f"{IS_IN_SESSION} AND page IN ('Advert', 'Upgrade', 'ConfirmUpgrade')")
-    landmarks = exprs(
-        "min(if(page = 'Advert', ts, NULL)) AS entered",
-        "max(if(page = 'Upgrade', ts, NULL)) AS last_opened",
-        "max(if(page = 'ConfirmUpgrade', ts, NULL)) AS last_confirmed",
-    )
-    sessions = materialize(steps.groupBy(*SESSION).agg(*landmarks).where("entered IS NOT NULL"))
-    openings = steps.where("page = 'Upgrade'").select(*SESSION, "ts")
-    completed = (
-        lookup_join(openings, sessions.where("last_confirmed >= entered"), list(SESSION))
-        .where("ts BETWEEN entered AND last_confirmed")
-        .selectExpr(*SESSION, "true AS completed")
-        .distinct()
+def page_transitions(events: DataFrame) -> DataFrame:
+    """Count the steps from each page to the next, with their share of all that leave the page.
+
+    A null `next_page` is the end of the session. A step across a lost event is unknown and not counted.
+    Where one item number was logged with several pages, the smallest stands.
+    """
+    visits = session_items(events).where("page IS NOT NULL").groupBy(*SESSION, "item").agg(F.min("page").alias("page"))
+    return (
+        with_running(visits, SESSION, "item", ITEMS_PER_BLOCK, next=later(F.min, F.struct("item", "page")))
+        .where("next IS NULL OR next.item = item + 1")
+        .groupBy("page", F.col("next.page").alias("next_page"))
+        .agg(F.count("*").alias("steps"))
+        .withColumn("share", F.col("steps") / F.sum("steps").over(Window.partitionBy("page")))
     )
-    counts = ("count(*) AS saw_advert", "count_if(last_opened >= entered) opened_upgrade", "count(completed) confirmed")
-    week = f"{week_start(to_date('entered'))} AS week_start"
-    return sessions.join(completed, list(SESSION), "left").groupBy(*exprs(week)).agg(*exprs(*counts))
 
 
 def account_sharing(events: DataFrame) -> DataFrame:
@@ -108,30 +107,30 @@ def account_sharing(events: DataFrame) -> DataFrame:
     closed before it opened. It clashes if that count is higher for its user than for its location alone.
     """
     visit = [*SESSION, "location"]
-    spans = (
-        events.where(f"{IS_IN_SESSION} AND location != ''")
+    # Ticks are half milliseconds, so that visits which only touch still overlap.
+    ends = materialize(
+        session_events(events)
+        .where("location != ''")
         .groupBy(*visit)
-        .agg(*exprs("min(ts) AS opened", "max(ts) AS closed"))
+        .agg((2 * F.min("ts")).alias("opening"), (2 * F.max("ts") + 1).alias("closing"))
+        .unpivot(visit, ["opening", "closing"], "end", "tick")
     )
-    # Ticks are half milliseconds, so that visits which only touch still overlap.
-    ends = materialize(spans.selectExpr(*visit, "stack(2, 2 * opened, 1, 0, 2 * closed + 1, 0, 1) (tick, opens, closes)"))
-
-    def overlaps(keys: list[str], sign: int) -> DataFrame:
-        so_far = {"opened": earlier("sum", "opens"), "closed": earlier("sum", "closes")}
-        counted = with_running(ends, keys, "tick", 2 * DAY_MS, **so_far)
-        return counted.selectExpr(*visit, f"{sign} * (closes * opened - opens * closed) AS others")
+    opens = F.col("end") == "opening"
+    so_far = {"opened": earlier(F.sum, opens.cast("int")), "closed": earlier(F.sum, (~opens).cast("int"))}
+    overlapped = F.zeroifnull(F.when(opens, -F.col("closed")).otherwise(F.col("opened")))
 
-    measures = exprs(
-        "count(*) AS visits",
-        "count_if(clashes) AS clashing_visits",
-        "count(DISTINCT if(clashes, location, NULL)) AS locations",
-    )
+    anywhere = with_running(ends, ["user_id"], "tick", 2 * HOUR_MS, **so_far)
+    same_place = with_running(ends, ["user_id", "location"], "tick", 2 * HOUR_MS, **so_far)
     return (
-        overlaps(["user_id"], 1)
-        .unionByName(overlaps(["user_id", "location"], -1))
+        anywhere.withColumn("elsewhere", overlapped)
+        .unionByName(same_place.withColumn("elsewhere", -overlapped))
         .groupBy(*visit)
-        .agg(*exprs("sum(others) > 0 AS clashes"))
+        .agg((F.sum("elsewhere") > 0).alias("clashes"))
         .groupBy("user_id")
-        .agg(*measures)
+        .agg(
+            F.count("*").alias("visits"),
+            F.count_if("clashes").alias("clashing_visits"),
+            F.count_distinct(F.when(F.col("clashes"), F.col("location"))).alias("locations"),
+        )
         .where("clashing_visits > 0")
     )

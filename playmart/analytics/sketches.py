@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions import exprs
+from playmart.functions.columns import truncated_div
 from playmart.functions.epoch import SECOND_MS, month_start, to_date, week_start
-from playmart.session import materialize
-from playmart.star.events import IS_IN_SESSION, IS_PLAY, SESSION
-from playmart.star.fact import PLAY_DATE
+from playmart.scratch import materialize
+from playmart.star.events import SESSION, credited_plays, session_events
 from playmart.warehouse import TableSpec
 
 # Distinct-count sketches keep 2 ** 13 entries, for a standard error of about 1.1%.
 SKETCH_BITS = 13
 # Quantiles are off by at most one part in this many of the ranks.
 QUANTILE_ACCURACY = 2_000
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # The frequent-items sketches of this many tasks are merged together before the final merge.
 _MERGE_FAN_IN = 512
 
@@ -30,29 +30,32 @@ def artist_month_sketches(songplays: DataFrame) -> DataFrame:
     """Summarize the listeners of each artist and month as a HyperLogLog sketch."""
     return (
         songplays.where("artist_id IS NOT NULL")
-        .groupBy(*exprs("artist_id", f"{month_start(PLAY_DATE)} AS month"))
-        .agg(*exprs("count(*) AS plays", f"hll_sketch_agg(user_id, {SKETCH_BITS}) AS sketch"))
+        .groupBy("artist_id", month_start("start_time").alias("month"))
+        .agg(F.count("*").alias("plays"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("sketch"))
     )
 
 
 def artist_reach(sketches: DataFrame) -> DataFrame:
     """Estimate each artist's listeners per month and over all months from the sketches alone."""
+    year_and_month = F.substring_index(F.col("month").cast("string"), "-", 2)
+    listeners = F.greatest(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.lit(1))
     return (
-        sketches.selectExpr("*", "explode(array(left(CAST(month AS STRING), 7), 'all')) AS period")
+        sketches.withColumn("period", F.explode(F.array(year_and_month, F.lit("all"))))
         .groupBy("artist_id", "period")
-        .agg(*exprs("sum(plays) AS plays", "greatest(hll_sketch_estimate(hll_union_agg(sketch)), 1) AS listeners"))
+        .agg(F.sum("plays").alias("plays"), listeners.alias("listeners"))
     )
 
 
 def session_quantiles(events: DataFrame) -> DataFrame:
     """Estimate the median and the 90th and 99th percentile of session length in seconds, by starting week."""
+    seconds = (F.col("ended") - F.col("started")) / SECOND_MS
+    estimates = F.percentile_approx(seconds, list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        events.where(IS_IN_SESSION)
+        session_events(events)
         .groupBy(*SESSION)
-        .agg(*exprs(f"{week_start(to_date('min(ts)'))} AS week_start", f"(max(ts) - min(ts)) / {SECOND_MS} AS seconds"))
-        .groupBy("week_start")
-        .agg(*exprs("count(*) AS sessions", f"percentile_approx(seconds, array(.5, .9, .99), {QUANTILE_ACCURACY}) q"))
-        .selectExpr("week_start", "sessions", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
+        .agg(F.min("ts").alias("started"), F.max("ts").alias("ended"))
+        .groupBy(week_start(to_date("started")).alias("week_start"))
+        .agg(F.count("*").alias("sessions"), *(estimates[place].alias(name) for place, name in enumerate(QUANTILES)))
     )
 
 
@@ -62,22 +65,28 @@ def heavy_songs(events: DataFrame, one_in: int = 1_000) -> DataFrame:
     A sketch with m slots is never off by more than 3.5 / m of all plays. It is sized for a tenth of
     the threshold, and songs are reported from nine tenths, so that none at the threshold is missed.
     """
-    slots = 35 * one_in
-    per_task = (
-        events.where(f"{IS_PLAY} AND song IS NOT NULL AND artist IS NOT NULL")
-        .selectExpr("spark_partition_id() AS task", "concat(length(song), ':', song, artist) AS credit")
+    slots = F.lit(35 * one_in)
+    # The sketch counts single texts. The length of the title tells where to take one apart again.
+    credit = F.concat(F.length("song"), F.lit(":"), "song", "artist")
+    accumulated = F.call_function("approx_top_k_accumulate", credit, slots).alias("sketch")
+    combined = (F.sum("total").alias("total"), F.call_function("approx_top_k_combine", "sketch", slots).alias("sketch"))
+    merged = (
+        credited_plays(events)
+        .select("song", "artist", F.spark_partition_id().alias("task"))
         .groupBy("task")
-        .agg(*exprs("count(*) AS total", f"approx_top_k_accumulate(credit, {slots}) AS sketch"))
+        .agg(F.count("*").alias("total"), accumulated)
+        .groupBy(truncated_div("task", _MERGE_FAN_IN))
+        .agg(*combined)
+        .groupBy(F.lit("all"))
+        .agg(*combined)
     )
-    merge = exprs("sum(total) AS total", f"approx_top_k_combine(sketch, {slots}) AS sketch")
-    merged = per_task.groupBy(*exprs(f"task div {_MERGE_FAN_IN}")).agg(*merge).groupBy(F.lit("all")).agg(*merge)
+    most_played = F.inline(F.call_function("approx_top_k_estimate", "sketch", F.lit(2 * one_in)))
+    parts = F.split("credit", ":", 2)
+    title_length, text = parts[0].cast("int"), parts[1]
     return (
-        merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (credit, plays)")
-        .where(f"plays >= total * 0.9 / {one_in}")
-        .selectExpr(
-            "plays", "CAST(substring_index(credit, ':', 1) AS INT) AS cut", "substr(credit, instr(credit, ':') + 1) text"
-        )
-        .selectExpr("left(text, cut) AS song", "substr(text, cut + 1) AS artist", "plays")
+        merged.select("total", most_played.alias("credit", "plays"))
+        .where(F.col("plays") >= F.col("total") * 0.9 / one_in)
+        .select(F.left(text, title_length).alias("song"), F.substr(text, title_length + 1).alias("artist"), "plays")
     )
 
 
@@ -88,13 +97,17 @@ def audience_overlap(songplays: DataFrame, artists: int = 100) -> DataFrame:
     """
     plays = songplays.where("artist_id IS NOT NULL")
     most_played = plays.groupBy("artist_id").count().orderBy(F.desc("count"), "artist_id").limit(artists)
-    chosen = most_played.selectExpr("posexplode(sort_array(collect_list(artist_id))) AS (place, artist_id)")
+    chosen = most_played.select(F.posexplode(F.sort_array(F.collect_list("artist_id"))).alias("place", "artist_id"))
     audiences = materialize(
         plays.join(F.broadcast(chosen), "artist_id")
         .groupBy("place", "artist_id")
-        .agg(*exprs(f"theta_sketch_agg(user_id, {SKETCH_BITS}) AS sketch"))
+        .agg(F.theta_sketch_agg("user_id", SKETCH_BITS))
+    )
+    later_places = F.explode(F.sequence(F.col("place") + 1, F.lit(artists)))
+    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
+    return (
+        audiences.toDF("place", "artist_a", "sketch_a")
+        .withColumn("place", later_places)
+        .join(F.broadcast(audiences.toDF("place", "artist_b", "sketch_b")), "place")
+        .select("artist_a", "artist_b", shared.alias("shared_listeners"))
     )
-    later_places = f"explode(sequence(place + 1, {artists})) AS place"
-    firsts = audiences.selectExpr("artist_id AS artist_a", "sketch AS sketch_a", later_places)
-    shared = "theta_sketch_estimate(theta_intersection(sketch_a, sketch)) AS shared_listeners"
-    return firsts.join(F.broadcast(audiences), "place").selectExpr("artist_a", "artist_id AS artist_b", shared)

@@ -3,37 +3,36 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmart.functions import exprs
-from playmart.functions.geo import is_position
+from playmart.functions.columns import most_voted, truncated_div
+from playmart.functions.geo import position_or_null
 from playmart.operators.components import connected_components
 from playmart.operators.joins import lookup_join
 from playmart.operators.nearest import nearest_neighbours
 from playmart.schema import ARTISTS
-from playmart.session import materialize
+from playmart.scratch import materialize
 from playmart.warehouse import TableSpec
 
 GOLDEN_ARTISTS = TableSpec("golden_artists", {**ARTISTS.columns, "records": "bigint"}, primary_key=("artist_id",))
 
-_HAS_POSITION = is_position("artist_latitude", "artist_longitude")
-_POSITION = "struct(artist_latitude AS latitude, artist_longitude AS longitude)"
-
 
 def golden_records(catalog: DataFrame) -> DataFrame:
     """Reduce each artist to one row. Name, place and position are each elected by the artist's records."""
-    ballots = catalog.where("artist_id IS NOT NULL").selectExpr(
-        "artist_id",
-        "artist_name AS name",
-        "nullif(artist_location, '') AS location",
-        f"if({_HAS_POSITION}, {_POSITION}, NULL) AS position",
-    )
-    offices = ("name", "location", "position")
-    winners = [f"min(if({name} IS NULL, NULL, struct(-votes, {name}))).{name} AS {name}" for name in offices]
+    candidates = {
+        "name": F.col("artist_name"),
+        "location": F.nullif("artist_location", F.lit("")),
+        "position": position_or_null("artist_latitude", "artist_longitude"),
+    }
+    # Every record votes once in each of the elections.
+    records = truncated_div(F.sum("votes"), len(candidates))
     return (
-        ballots.groupingSets([["artist_id", name] for name in offices], "artist_id", *offices)
-        .agg(*exprs("count(*) AS votes"))
+        catalog.where("artist_id IS NOT NULL")
+        .withColumns(candidates)
+        .groupingSets([["artist_id", name] for name in candidates], "artist_id", *candidates)
+        .agg(F.count("*").alias("votes"))
         .groupBy("artist_id")
-        .agg(*exprs(*winners, f"sum(votes) div {len(offices)} AS records"))
+        .agg(*(most_voted(name, "votes").alias(name) for name in candidates), records.alias("records"))
         .select("artist_id", "name", "location", "position.*", "records")
     )
 
@@ -43,22 +42,26 @@ def identity_clusters(aliases: DataFrame) -> DataFrame:
     aliases = materialize(aliases.where("artist_id IS NOT NULL").distinct())
     named = aliases.where("name != ''")
     # Linking every bearer of a name to its smallest bearer connects them as well as all pairs would.
-    first_bearers = named.groupBy("name").agg(*exprs("min(artist_id) AS other", "count(*) AS ids")).where("ids > 1")
-    links = lookup_join(named, first_bearers, ["name"]).selectExpr("artist_id AS node", "other")
-    followers = connected_components(links).selectExpr("node AS artist_id", "component")
-    sizes = followers.groupBy(*exprs("component AS cluster_id")).agg(*exprs("count(*) AS followers"))
-    members = aliases.select("artist_id").distinct().join(followers, "artist_id", "left")
-    labelled = members.selectExpr("artist_id", "coalesce(component, artist_id) AS cluster_id")
-    sized = lookup_join(labelled, sizes, ["cluster_id"], "left")
-    return sized.selectExpr("artist_id", "cluster_id", "coalesce(followers, 0) + 1 AS cluster_size")
+    bearers = named.groupBy("name").agg(F.min("artist_id").alias("other"), F.count("*").alias("ids"))
+    links = lookup_join(named, bearers.where("ids > 1"), ["name"]).withColumnRenamed("artist_id", "node")
+    followers = connected_components(links).toDF("artist_id", "cluster_id")
+    members = (
+        aliases.select("artist_id")
+        .distinct()
+        .join(followers, "artist_id", "left")
+        .withColumn("cluster_id", F.coalesce("cluster_id", "artist_id"))
+    )
+    sized = lookup_join(members, followers.groupBy("cluster_id").count(), ["cluster_id"], "left")
+    return sized.select("artist_id", "cluster_id", (F.zeroifnull("count") + 1).alias("cluster_size"))
 
 
 def nearby_artists(catalog: DataFrame, count: int = 5, max_distance_m: int = 50_000) -> DataFrame:
     """List each artist's nearest other artists. Of several valid positions, an artist's smallest counts."""
     homes = (
-        catalog.where(f"artist_id IS NOT NULL AND {_HAS_POSITION}")
-        .groupBy(*exprs("artist_id AS id"))
-        .agg(*exprs(f"min({_POSITION}) AS home"))
-        .select("id", "home.*")
+        catalog.select("artist_id", position_or_null("artist_latitude", "artist_longitude"))
+        .toDF("id", "position")
+        .dropna()
+        .groupBy("id")
+        .agg(F.min("position").alias("position"))
     )
     return nearest_neighbours(materialize(homes), count, max_distance_m).withColumnRenamed("id", "artist_id")

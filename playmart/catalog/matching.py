@@ -2,81 +2,131 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
-from playmart.functions import exprs
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from playmart.functions.epoch import to_second
 from playmart.functions.text import normalized
 from playmart.operators.edit_distance import edit_distance_join
 from playmart.operators.joins import lookup_join
+from playmart.operators.partitioning import spread
 from playmart.operators.running import earlier, later, with_running
-from playmart.session import materialize
-from playmart.star.events import IS_PLAY, SESSION
-from playmart.star.fact import CREDIT
+from playmart.scratch import materialize, scratch_table
+from playmart.star.events import CREDIT, SESSION, credited_plays, play_events
 
-# A play is compared with all durations of its title and artist only while no credit has more than these.
+# A play is compared with every duration of its title and artist if these are at most this many.
 MAX_SHORTLIST = 64
 # Beyond that, lengths and durations are sorted into slots of a microsecond, handled in blocks of a second.
 _SLOTS_PER_SECOND = 1_000_000
+_LONGEST_SLOTTED_SECONDS = 1e12
+
+_PLAIN_CREDIT = ("plain_song", "plain_artist")
 
 
 def best_match(events: DataFrame, catalog: DataFrame, max_shortlist: int = MAX_SHORTLIST) -> DataFrame:
     """Give each play at most one song: of those with its title and artist name, the closest in duration."""
     options = materialize(
-        catalog.dropna(subset=["song_id", "artist_id", "title", "artist_name"])
-        .groupBy(*exprs("title AS song", "artist_name AS artist", "duration"))
-        .agg(*exprs("min(struct(song_id, artist_id, duration)) AS option"))
+        _records(catalog)
+        .where("artist_id IS NOT NULL")
+        .groupBy(*CREDIT, "duration")
+        .agg(F.min(F.struct("song_id", "artist_id", "duration")).alias("option"))
     )
-    plays, keys = events.where(IS_PLAY).select(*SESSION, "ts", *CREDIT, "length"), CREDIT
-    if not options.groupBy(*CREDIT).count().where(f"count > {max_shortlist}").isEmpty():
-        plays, keys = plays.selectExpr("*", f"{_slot('length')} AS slot"), [*CREDIT, "slot"]
-        options = _options_beside(materialize(plays.select(*keys).dropna().distinct()), options)
-    shortlists = options.groupBy(*keys).agg(*exprs("collect_list(option) AS shortlist"))
-    ranking = "struct(o.duration - length IS NULL, abs(o.duration - length), o.song_id AS song_id, o.artist_id AS id)"
+    plays = play_events(events).select(*SESSION, "ts", *CREDIT, "length")
+
+    def ranking(option: Column) -> Column:
+        difference = F.abs(option.duration - F.col("length"))
+        return F.struct(difference.isNull().alias("is_unknown"), difference.alias("difference"), option.alias("option"))
+
     return (
-        lookup_join(plays, shortlists, keys, "left")
-        .selectExpr(*SESSION, "ts", f"array_min(transform(shortlist, o -> {ranking})) AS best")
-        .selectExpr(*SESSION, "ts", "best.song_id", "best.id AS artist_id")
+        _with_shortlist(plays, options, max_shortlist)
+        .withColumn("best", F.array_min(F.transform("shortlist", ranking)).option)
+        .select(*SESSION, "ts", "best.song_id", "best.artist_id")
     )
 
 
 def normalized_match(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Map unmatched spellings to the songs that differ from them only in case, spacing or Unicode form."""
-    records = _records(catalog)
-    plain = [f"{normalized(name)} AS plain_{name}" for name in CREDIT]
-    keys = [f"plain_{name}" for name in CREDIT]
     songs = (
-        records.selectExpr("song_id", *plain)
-        .groupBy(*keys)
-        .agg(*exprs("min(song_id) AS song_id", "count(DISTINCT song_id) AS candidates"))
+        _with_plain_credit(spread(_records(catalog)))
+        .groupBy(*_PLAIN_CREDIT)
+        .agg(F.min("song_id").alias("song_id"), F.count_distinct("song_id").alias("candidates"))
     )
-    spellings = _unmatched_credits(events, records).selectExpr("*", *plain)
-    return lookup_join(spellings, songs, keys).select(*CREDIT, "song_id", "candidates", "plays")
+    spellings = _with_plain_credit(_unmatched_credits(events, catalog))
+    return lookup_join(spellings, songs, _PLAIN_CREDIT).select(*CREDIT, "song_id", "candidates", "plays")
 
 
 def fuzzy_match(events: DataFrame, catalog: DataFrame, max_distance: int = 2) -> DataFrame:
     """Suggest, for each unmatched title, the closest title of the same artist within a few typing errors."""
-    records = _records(catalog)
-    titles = records.groupBy(*exprs("artist", "song AS title")).agg(*exprs("min(song_id) AS song_id"))
     return (
-        edit_distance_join(_unmatched_credits(events, records), "song", titles, "title", ["artist"], max_distance)
+        _with_similar_titles(_unmatched_credits(events, catalog), catalog, max_distance)
         .groupBy(*CREDIT, "plays")
-        .agg(*exprs("min(struct(distance, song_id, title)) AS best"))
+        .agg(F.min(F.struct("distance", "song_id", "title")).alias("best"))
         .select(*CREDIT, "best.song_id", "best.title", "best.distance", "plays")
     )
 
 
+def missing_songs(events: DataFrame, catalog: DataFrame, max_distance: int = 2) -> DataFrame:
+    """Measure the demand for songs that the catalogue lacks in every spelling: those worth licensing or listing."""
+    records = _records(catalog)
+    demand = materialize(
+        lookup_join(credited_plays(events), records.select(*CREDIT).distinct(), CREDIT, "anti")
+        .groupBy(*CREDIT)
+        .agg(
+            F.count("*").alias("plays"),
+            F.count_distinct("user_id").alias("listeners"),
+            to_second(F.max("ts")).alias("last_played"),
+        )
+    )
+    mistyped = _with_similar_titles(demand.select(*CREDIT), catalog, max_distance).select(*CREDIT)
+    listed = _with_plain_credit(spread(records)).select(*_PLAIN_CREDIT).distinct()
+    unlisted = _with_plain_credit(demand.join(mistyped, list(CREDIT), "anti"))
+    return lookup_join(unlisted, listed, _PLAIN_CREDIT, "anti").select(*demand.columns)
+
+
 def _records(catalog: DataFrame) -> DataFrame:
+    """Give the catalogue records that can be matched, with title and name called as in the log."""
     complete = catalog.where("song_id IS NOT NULL AND title IS NOT NULL AND artist_name IS NOT NULL")
-    return complete.selectExpr("song_id", "title AS song", "artist_name AS artist")
+    return complete.withColumnsRenamed({"title": "song", "artist_name": "artist"})
+
+
+def _unmatched_credits(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    played = credited_plays(events).groupBy(*CREDIT).agg(F.count("*").alias("plays"))
+    return played.join(_records(catalog).select(*CREDIT).distinct(), list(CREDIT), "anti")
+
+
+def _with_plain_credit(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({plain: normalized(name) for plain, name in zip(_PLAIN_CREDIT, CREDIT, strict=True)})
+
+
+def _with_similar_titles(logged: DataFrame, catalog: DataFrame, max_distance: int) -> DataFrame:
+    titles = _records(catalog).groupBy(*CREDIT).agg(F.min("song_id")).toDF("title", "artist", "song_id")
+    return edit_distance_join(logged, "song", titles, "title", ["artist"], max_distance)
+
+
+def _with_shortlist(plays: DataFrame, options: DataFrame, max_shortlist: int) -> DataFrame:
+    """Add to each play a `shortlist` of a few options that is sure to hold its best one."""
+
+    def listed(some_options: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        return some_options.groupBy(*keys).agg(F.collect_list("option").alias(name))
 
+    crowded = options.groupBy(*CREDIT).count().where(F.col("count") > max_shortlist).select(*CREDIT)
+    if crowded.isEmpty():
+        return lookup_join(plays, listed(options, CREDIT, "shortlist"), CREDIT, "left")
 
-def _unmatched_credits(events: DataFrame, records: DataFrame) -> DataFrame:
-    named = events.where(f"{IS_PLAY} AND song IS NOT NULL AND artist IS NOT NULL")
-    return named.groupBy(*CREDIT).agg(*exprs("count(*) AS plays")).join(records, CREDIT, "anti")
+    crowded, slot = scratch_table(crowded), [*CREDIT, "slot"]
+    few, many = (lookup_join(options, crowded, CREDIT, how) for how in ("anti", "semi"))
+    plays = plays.withColumn("slot", _slot("length"))
+    wanted = scratch_table(lookup_join(plays.select(*slot), crowded, CREDIT, "semi").distinct())
+    plays = lookup_join(plays, listed(few, CREDIT, "all_options"), CREDIT, "left")
+    plays = lookup_join(plays, scratch_table(listed(_options_beside(wanted, many), slot, "beside")), slot, "left")
+    return plays.withColumn("shortlist", F.coalesce("all_options", "beside"))
 
 
-def _slot(seconds: str) -> str:
-    return f"floor(least(greatest({seconds}, -1e12), 1e12) * {_SLOTS_PER_SECOND})"
+def _slot(seconds: str) -> Column:
+    limit = F.lit(_LONGEST_SLOTTED_SECONDS)
+    return F.floor(F.least(F.greatest(seconds, -limit), limit) * _SLOTS_PER_SECOND)
 
 
 def _options_beside(wanted: DataFrame, options: DataFrame) -> DataFrame:
@@ -84,14 +134,14 @@ def _options_beside(wanted: DataFrame, options: DataFrame) -> DataFrame:
 
     The credit's option with the smallest ids is kept too: it wins where no duration is closer than another.
     """
-    placed = options.where("duration IS NOT NULL").selectExpr(*CREDIT, f"{_slot('duration')} AS occupied", "option")
-    slots = wanted.unionByName(placed.selectExpr(*CREDIT, "occupied AS slot", "occupied"), allowMissingColumns=True)
-    sides = {"below": earlier("max", "occupied"), "above": later("min", "occupied")}
+    placed = options.where("duration IS NOT NULL").select(*CREDIT, _slot("duration").alias("occupied"), "option")
+    slots = wanted.unionByName(placed.drop("option").withColumn("slot", F.col("occupied")), allowMissingColumns=True)
+    sides = {"below": earlier(F.max, "occupied"), "above": later(F.min, "occupied")}
     nearest = (
         with_running(slots, CREDIT, "slot", _SLOTS_PER_SECOND, **sides)
         .where("occupied IS NULL")
-        .selectExpr(*CREDIT, "slot", "explode(array(below, slot, above)) AS occupied")
-        .join(placed, [*CREDIT, "occupied"])
+        .select(*CREDIT, "slot", F.explode(F.array("below", "slot", "above")).alias("occupied"))
     )
-    smallest = options.groupBy(*CREDIT).agg(*exprs("min(option) AS option"))
-    return nearest.drop("occupied").unionByName(lookup_join(wanted, smallest, CREDIT))
+    smallest = options.groupBy(*CREDIT).agg(F.min("option").alias("option"))
+    beside = lookup_join(nearest, placed, [*CREDIT, "occupied"]).drop("occupied")
+    return beside.unionByName(lookup_join(wanted, smallest, CREDIT))

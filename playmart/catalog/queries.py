@@ -24,6 +24,11 @@ def plays_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.fuzzy_match(*read_tables(spark, data_dir, "staging_events", "staging_songs"))
 
 
+def missing_song_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count plays and listeners of the songs that the catalogue lacks, other spellings and typing errors aside."""
+    return matching.missing_songs(*read_tables(spark, data_dir, "staging_events", "staging_songs"))
+
+
 def duplicate_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the recordings that the staged catalogue lists under several ids."""
     return recordings.duplicate_recordings(read_table(spark, data_dir, "staging_songs"))
@@ -38,7 +43,7 @@ def artists_golden_record(spark: SparkSession, data_dir: str) -> DataFrame:
 def artist_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the artist ids, old and new, that matching by name cannot tell apart."""
     catalog, existing = read_tables(spark, data_dir, "staging_songs", "past_artists")
-    aliases = catalog.selectExpr("artist_id", "artist_name AS name").unionByName(existing.select("artist_id", "name"))
+    aliases = existing.select("artist_id", "name").union(catalog.select("artist_id", "artist_name"))
     return artists.identity_clusters(aliases)
 
 

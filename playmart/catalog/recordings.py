@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from playmart.functions import exprs
 from playmart.operators.joins import lookup_join
-from playmart.session import scratch_table
+from playmart.scratch import scratch_table
 
 # Durations further apart than this, with none between them, belong to different recordings.
 MAX_GAP_SECONDS = 2
 
-_WORK = ["artist_id", "title"]
+_WORK = ("artist_id", "title")
 
 
 def duplicate_recordings(catalog: DataFrame) -> DataFrame:
@@ -20,18 +20,18 @@ def duplicate_recordings(catalog: DataFrame) -> DataFrame:
     Durations nearest to the same whole second always chain. So the chains are worked out on one row
     for each such second, however many songs share a title.
     """
-    listings = catalog.select(*_WORK, "song_id", "duration").dropna().selectExpr("*", "rint(duration) AS second")
-    in_order = "OVER (PARTITION BY artist_id, title ORDER BY second)"
+    listings = catalog.select(*_WORK, "song_id", "duration").dropna().withColumn("second", F.rint("duration"))
+    in_order = Window.partitionBy(*_WORK).orderBy("second")
     chains = (
         listings.groupBy(*_WORK, "second")
-        .agg(*exprs("min(duration) AS shortest", "max(duration) AS longest"))
-        .selectExpr("*", f"shortest - lag(longest) {in_order} > {MAX_GAP_SECONDS} AS after_gap")
-        .selectExpr(*_WORK, "second", f"count_if(after_gap) {in_order} AS chain")
+        .agg(F.min("duration").alias("shortest"), F.max("duration").alias("longest"))
+        .withColumn("gap", F.col("shortest") - F.lag("longest").over(in_order))
+        .select(*_WORK, "second", F.count_if(F.col("gap") > MAX_GAP_SECONDS).over(in_order).alias("chain"))
     )
     chained = scratch_table(lookup_join(listings.distinct(), chains, [*_WORK, "second"]))
     repeated = (
         chained.groupBy(*_WORK, "chain")
-        .agg(*exprs("min(song_id) AS canonical_song_id", "count(DISTINCT song_id) AS group_songs"))
+        .agg(F.min("song_id").alias("canonical_song_id"), F.count_distinct("song_id").alias("group_songs"))
         .where("group_songs > 1")
     )
     columns = [*_WORK, "song_id", "duration", "canonical_song_id", "group_songs"]

@@ -6,34 +6,36 @@ import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmart.functions import exprs
+from playmart.discovery.flow import artist_links
+from playmart.functions.columns import both_ways, most_voted
 from playmart.operators.communities import modularity_communities
 from playmart.operators.cooccurrence import shared_baskets
 from playmart.operators.itemsets import frequent_sets
 from playmart.operators.joins import lookup_join
 from playmart.operators.ranking import top_per_group
 from playmart.operators.set_similarity import similar_sets
-from playmart.session import materialize, scratch_table
-
-# Within a session of enormous size, an artist is tied to this many of its most typical companions.
-_TIES_IN_GIANT_SESSIONS = 10
+from playmart.scratch import materialize, scratch_table
+from playmart.star.events import SESSION
 
 
 def related_artists(songplays: DataFrame, count: int = 10, min_sessions: int = 3) -> DataFrame:
     """List for each artist the others whose sessions overlap most with its own, by Jaccard similarity."""
     members = _artists_by_session(songplays)
-    sessions = members.groupBy("item").agg(*exprs("count(*) AS sessions"))
-    pairs = shared_baskets(members, min_sessions, count)
+    # An artist with fewer sessions of its own cannot share enough with anyone.
+    sessions = scratch_table(members.groupBy("item").count().where(F.col("count") >= min_sessions))
+    pairs = shared_baskets(lookup_join(members, sessions.select("item"), ["item"], "semi"), min_sessions, count)
     for side in ("item", "other"):
         pairs = lookup_join(pairs, sessions.toDF(side, f"{side}_sessions"), [side])
-    scored = pairs.selectExpr(
-        "stack(2, item, other, other, item) AS (artist_id, related_id)",
-        "shared AS shared_sessions",
-        "shared / (item_sessions + other_sessions - shared) AS jaccard",
+    shared = F.col("shared")
+    jaccard = shared / (F.col("item_sessions") + F.col("other_sessions") - shared)
+    scored = pairs.select(both_ways("item", "other"), shared, jaccard.alias("jaccard"))
+    return (
+        top_per_group(scored, ["item"], [F.desc("jaccard"), "other"], count)
+        .select("item", "rank", "other", "shared", "jaccard")
+        .toDF("artist_id", "rank", "related_id", "shared_sessions", "jaccard")
     )
-    top = top_per_group(scored, ["artist_id"], "jaccard DESC, related_id", count)
-    return top.select("artist_id", "rank", "related_id", "shared_sessions", "jaccard")
 
 
 def frequent_artist_sets(
@@ -42,38 +44,37 @@ def frequent_artist_sets(
     """List the pairs and triples of artists that enough sessions hold, in number and as a share of all."""
     members = _artists_by_session(songplays)
     total = members.select("basket").distinct().count()
-    return frequent_sets(members, max(min_sessions, math.ceil(min_support * total))).selectExpr(
-        "a AS artist_a", "b AS artist_b", "c AS artist_c", "baskets AS sessions", f"baskets / {total} AS support"
-    )
+    sets = frequent_sets(members, max(min_sessions, math.ceil(min_support * total)))
+    return sets.toDF("artist_a", "artist_b", "artist_c", "sessions").withColumn("support", F.col("sessions") / total)
 
 
 def artist_communities(songplays: DataFrame) -> DataFrame:
     """Divide the artists into genre-like communities by the sessions they share.
 
+    Two artists are tied by each session in which one follows the other. That shows the same communities
+    as tying all artists of a session, and the graph stays smaller than the plays.
+
     A community is named after its best connected artist. One who was never heard beside another
-    forms a community alone. `ties` sums the sessions that an artist shares with each of the others.
+    forms a community alone. `ties` counts an artist's ties with all others.
     """
-    members = _artists_by_session(songplays)
-    links = scratch_table(shared_baskets(members, 1, _TIES_IN_GIANT_SESSIONS).toDF("node", "other", "weight"))
-    labels = modularity_communities(links)
-    communities = labels.groupBy("community").agg(*exprs("min(struct(-degree, node)).node AS hub", "count(*) AS size"))
-    artists = songplays.selectExpr("artist_id AS node").dropna().distinct()
-    return artists.join(lookup_join(labels, communities, ["community"]), "node", "left").selectExpr(
-        "node AS artist_id",
-        "coalesce(hub, node) AS community_id",
-        "coalesce(size, 1) AS community_size",
-        "coalesce(degree, 0) AS ties",
+    labels = modularity_communities(artist_links(songplays).toDF("node", "other", "weight"))
+    communities = labels.groupBy("community").agg(most_voted("node", "degree").alias("hub"), F.count("*").alias("size"))
+    artists = songplays.select("artist_id").dropna().distinct().toDF("node")
+    return artists.join(lookup_join(labels, communities, ["community"]), "node", "left").select(
+        F.col("node").alias("artist_id"),
+        F.coalesce("hub", "node").alias("community_id"),
+        F.coalesce("size", F.lit(1)).alias("community_size"),
+        F.zeroifnull("degree").alias("ties"),
     )
 
 
 def similar_listeners(songplays: DataFrame, threshold: Fraction = Fraction(3, 5), min_songs: int = 10) -> DataFrame:
     """Find every pair of accounts that play nearly the same songs: duplicate accounts or staged plays."""
-    repertoires = songplays.where("song_id IS NOT NULL").selectExpr("user_id AS owner", "song_id AS item").distinct()
-    pairs = similar_sets(materialize(repertoires), threshold, min_songs)
+    repertoires = songplays.where("song_id IS NOT NULL").select("user_id", "song_id").distinct()
+    pairs = similar_sets(materialize(repertoires.toDF("owner", "item")), threshold, min_songs)
     return pairs.toDF("user_a", "user_b", "shared_songs", "jaccard")
 
 
 def _artists_by_session(songplays: DataFrame) -> DataFrame:
-    plays = songplays.where("session_id IS NOT NULL AND artist_id IS NOT NULL")
-    members = plays.select("user_id", "session_id", "artist_id").distinct()
-    return materialize(members.selectExpr("concat(user_id, ' ', session_id) AS basket", "artist_id AS item"))
+    members = songplays.where("session_id IS NOT NULL AND artist_id IS NOT NULL").select(*SESSION, "artist_id")
+    return materialize(members.distinct().select(F.concat_ws(" ", *SESSION), "artist_id").toDF("basket", "item"))

@@ -3,28 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmart.functions import exprs
-from playmart.functions.epoch import DAY_MS, to_micros
+from playmart.functions.columns import both_ways
+from playmart.functions.epoch import HOUR_MS, to_micros
 from playmart.operators.pagerank import pagerank
 from playmart.operators.ranking import top_per_group
-from playmart.operators.running import later, with_running
-from playmart.session import materialize
+from playmart.operators.running import earlier, later, with_running
+from playmart.scratch import materialize, scratch_table
 from playmart.star.events import SESSION
 
+_HOUR_MICROS = HOUR_MS * 1_000
+
 
 def steps(songplays: DataFrame) -> DataFrame:
     """Give each play its `next_song_id`, which is null where the session ends or the song repeats.
 
     The fact may tie one play to several songs of the same title. Only the smallest id counts.
     """
-    plays = (
-        songplays.where("session_id IS NOT NULL AND song_id IS NOT NULL")
-        .groupBy(*exprs(*SESSION, f"{to_micros('start_time')} AS moment"))
-        .agg(*exprs("min(song_id) AS song_id"))
-    )
-    followed = with_running(plays, SESSION, "moment", DAY_MS * 1000, next=later("min", "struct(moment, song_id)"))
-    return followed.selectExpr("user_id", "song_id", "nullif(next.song_id, song_id) AS next_song_id")
+    plays = _session_plays(songplays, "song_id").groupBy(*SESSION, "moment").agg(F.min("song_id").alias("song_id"))
+    followed = with_running(plays, SESSION, "moment", _HOUR_MICROS, next=later(F.min, F.struct("moment", "song_id")))
+    return followed.select("user_id", "song_id", F.nullif("next.song_id", "song_id").alias("next_song_id"))
 
 
 def listener_links(songplays: DataFrame) -> DataFrame:
@@ -32,28 +31,48 @@ def listener_links(songplays: DataFrame) -> DataFrame:
 
     Both directions are listed. Counting listeners keeps one looping account from forging a link.
     """
+    pair = ("song_id", "next_song_id")
     return (
         steps(songplays)
         .where("next_song_id IS NOT NULL")
-        .groupBy(*exprs("least(song_id, next_song_id) AS a", "greatest(song_id, next_song_id) AS b"))
-        .agg(*exprs("count(DISTINCT user_id) AS listeners"))
-        .selectExpr("stack(2, a, b, b, a) AS (song_id, other_id)", "listeners")
+        .groupBy(F.least(*pair).alias("song_id"), F.greatest(*pair).alias("other_id"))
+        .agg(F.count_distinct("user_id").alias("listeners"))
+        .select(both_ways("song_id", "other_id"), "listeners")
+    )
+
+
+def artist_links(songplays: DataFrame) -> DataFrame:
+    """Count the `sessions` in which `artist_id` and the greater `other_id` were heard back to back."""
+    play, pair = F.struct("moment", "artist_id"), ("artist_id", "other_id")
+    heard = _session_plays(songplays, "artist_id").distinct()
+    return (
+        with_running(heard, SESSION, "moment", _HOUR_MICROS, before=earlier(F.max, play), after=later(F.min, play))
+        .withColumn("other_id", F.explode(F.array("before.artist_id", "after.artist_id")))
+        .where("artist_id != other_id")
+        .groupBy(F.least(*pair).alias("artist_id"), F.greatest(*pair).alias("other_id"))
+        .agg(F.count_distinct(*SESSION).alias("sessions"))
     )
 
 
 def top_transitions(songplays: DataFrame, count: int = 3) -> DataFrame:
     """List the songs most often played right after each song, with their share of all that follow it."""
-    moves = _counted_steps(songplays).where("next_song_id IS NOT NULL")
-    totals = moves.groupBy("song_id").agg(*exprs("sum(transitions) AS leaving"))
-    top = top_per_group(moves, ["song_id"], "transitions DESC, next_song_id", count).join(totals, "song_id")
-    return top.selectExpr("song_id", "rank", "next_song_id", "transitions", "transitions / leaving AS probability")
+    moves = materialize(_counted_steps(songplays).where("next_song_id IS NOT NULL"))
+    totals = moves.groupBy("song_id").agg(F.sum("transitions").alias("leaving"))
+    top = top_per_group(moves, ["song_id"], [F.desc("transitions"), "next_song_id"], count).join(totals, "song_id")
+    probability = (F.col("transitions") / F.col("leaving")).alias("probability")
+    return top.select("song_id", "rank", "next_song_id", "transitions", probability)
 
 
 def song_pagerank(songplays: DataFrame) -> DataFrame:
     """Score each played song by the share of time that a listener who follows the transitions spends on it."""
-    edges = _counted_steps(songplays).toDF("node", "target", "weight")
+    edges = scratch_table(_counted_steps(songplays).toDF("node", "target", "weight"))
     return pagerank(edges).toDF("song_id", "score")
 
 
+def _session_plays(songplays: DataFrame, heard: str) -> DataFrame:
+    known = songplays.where(F.isnotnull("session_id") & F.isnotnull(heard))
+    return known.select(*SESSION, to_micros("start_time").alias("moment"), heard)
+
+
 def _counted_steps(songplays: DataFrame) -> DataFrame:
-    return materialize(steps(songplays).groupBy("song_id", "next_song_id").agg(*exprs("count(*) AS transitions")))
+    return steps(songplays).groupBy("song_id", "next_song_id").agg(F.count("*").alias("transitions"))

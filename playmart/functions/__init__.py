@@ -1,15 +1 @@
-"""Scalar helpers. Each takes and returns Spark SQL expression text, so all of them run in the JVM.
-
-An expression given as text reaches the JVM in one call, where a chain of `Column` operators takes
-a dozen calls for every operator.
-"""
-
-from __future__ import annotations
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def exprs(*expressions: str) -> list[Column]:
-    """Turn expression texts into columns, for `groupBy` and `agg`."""
-    return [F.expr(expression) for expression in expressions]
+"""Column functions, all composed of Spark's built-in ones. Like those, they take columns or column names."""

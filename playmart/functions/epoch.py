@@ -1,7 +1,14 @@
 """Calendar arithmetic on epoch milliseconds. Everything is UTC, whatever the session's time zone."""
 
+from __future__ import annotations
+
 import datetime
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from playmart.functions.columns import ColumnOrName, as_column, floor_div, truncated_div
+
 SECOND_MS = 1_000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
@@ -11,59 +18,58 @@ DAY_MS = 24 * HOUR_MS
 CALENDAR_START_MS = -62_135_596_800_000
 CALENDAR_END_MS = 253_402_300_800_000
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
 
 def midnight_ms(day: datetime.date) -> int:
-    """Give the epoch milliseconds at which a day starts, to write into an expression."""
+    """Give the epoch milliseconds at which a day starts."""
     return (day - datetime.date(1970, 1, 1)).days * DAY_MS
 
 
-def is_time(ms: str) -> str:
+def is_time(ms: ColumnOrName) -> Column:
     """Test whether a value names a time. It is a plain range, so Parquet scans can apply it."""
-    return f"({ms} >= {CALENDAR_START_MS} AND {ms} < {CALENDAR_END_MS})"
+    ms = as_column(ms)
+    return (ms >= CALENDAR_START_MS) & (ms < CALENDAR_END_MS)
 
 
-def time_or_null(ms: str) -> str:
+def time_or_null(ms: ColumnOrName) -> Column:
     """Keep a value that names a time and turn any other into null."""
-    return f"if({is_time(ms)}, {ms}, NULL)"
-
-
-def floor_to(value: str, step: int) -> str:
-    """Lower an integer to a multiple of `step`; negative values move away from zero."""
-    return f"({value} - pmod({value}, {step}))"
+    ms = as_column(ms)
+    return F.when(is_time(ms), ms)
 
 
-def floor_div(value: str, step: int) -> str:
-    """Count the whole steps up to an integer; negative values move away from zero."""
-    return f"({floor_to(value, step)} div {step})"
-
-
-def to_timestamp(ms: str) -> str:
+def to_timestamp(ms: ColumnOrName) -> Column:
     """Convert to a timestamp without zone, keeping the milliseconds."""
-    return f"({_EPOCH} + ({ms}) * INTERVAL '0.001' SECOND)"
+    return _epoch() + as_column(ms) * F.expr("INTERVAL '0.001' SECOND")
 
 
-def to_second(ms: str) -> str:
+def to_second(ms: ColumnOrName) -> Column:
     """Convert to the warehouse's `start_time`: whole seconds, truncated toward zero."""
-    return f"({_EPOCH} + (({ms}) div {SECOND_MS}) * INTERVAL '1' SECOND)"
+    return _epoch() + truncated_div(ms, SECOND_MS) * F.expr("INTERVAL '1' SECOND")
 
 
-def to_micros(timestamp: str) -> str:
+def to_micros(timestamp: ColumnOrName) -> Column:
     """Convert a timestamp without zone to epoch microseconds."""
-    return f"timestampdiff(MICROSECOND, {_EPOCH}, {timestamp})"
+    return F.timestamp_diff("MICROSECOND", _epoch(), timestamp)
 
 
-def to_date(ms: str) -> str:
+def to_date(ms: ColumnOrName) -> Column:
     """Give the date on which an instant falls."""
-    return f"date_from_unix_date(CAST({floor_div(ms, DAY_MS)} AS INT))"
+    return F.date_from_unix_date(floor_div(ms, DAY_MS).cast("int"))
+
+
+def date_of(timestamp: ColumnOrName) -> Column:
+    """Give the date of a timestamp without zone."""
+    return as_column(timestamp).cast("date")
+
+
+def week_start(moment: ColumnOrName) -> Column:
+    """Give the Monday on or before a date or a timestamp without zone."""
+    return F.trunc(date_of(moment), "week")
 
 
-def week_start(date: str) -> str:
-    """Give the Monday on or before a date."""
-    return f"date_sub({date}, weekday({date}))"
+def month_start(moment: ColumnOrName) -> Column:
+    """Give the first day of the month of a date or a timestamp without zone."""
+    return F.trunc(date_of(moment), "month")
 
 
-def month_start(date: str) -> str:
-    """Give the first day of a date's month."""
-    return f"trunc({date}, 'MM')"
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

@@ -1,27 +1,53 @@
-"""Distances and coordinates on a spherical Earth. Angles are degrees, lengths are metres."""
+"""Distances and coordinates on a spherical Earth.
+
+A position is a struct of `latitude` and `longitude` in degrees. Lengths are metres.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from playmart.functions.columns import ColumnOrName, as_column
 
 EARTH_RADIUS_M = 6_371_000
+# The Z-order curve resolves 360 degrees into this many steps, each about 60 cm.
+_CURVE_STEPS = 2**26 - 1
 
 
-def is_position(latitude: str, longitude: str) -> str:
-    """Test whether both coordinates are present and in range."""
-    return f"({latitude} BETWEEN -90 AND 90 AND {longitude} BETWEEN -180 AND 180)"
+def position_or_null(latitude: ColumnOrName, longitude: ColumnOrName) -> Column:
+    """Make a position if both coordinates are present and in range."""
+    latitude, longitude = as_column(latitude), as_column(longitude)
+    in_range = latitude.between(-90, 90) & longitude.between(-180, 180)
+    return F.when(in_range, F.struct(latitude.alias("latitude"), longitude.alias("longitude")))
 
 
-def distance_m(latitude_a: str, longitude_a: str, latitude_b: str, longitude_b: str) -> str:
+def distance_m(a: ColumnOrName, b: ColumnOrName) -> Column:
     """Give the great-circle distance by the haversine formula."""
-    haversine = (
-        f"pow(sin(radians({latitude_b} - {latitude_a}) / 2), 2)"
-        f" + cos(radians({latitude_a})) * cos(radians({latitude_b}))"
-        f" * pow(sin(radians({longitude_b} - {longitude_a}) / 2), 2)"
-    )
-    return f"({2 * EARTH_RADIUS_M} * asin(sqrt(least({haversine}, 1))))"
+    a, b = as_column(a), as_column(b)
+
+    def haversine(degrees: Column) -> Column:
+        return F.sin(F.radians(degrees) / 2) ** 2
 
+    shrinkage = F.cos(F.radians(a.latitude)) * F.cos(F.radians(b.latitude))
+    central = haversine(b.latitude - a.latitude) + shrinkage * haversine(b.longitude - a.longitude)
+    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(central, F.lit(1.0))))
 
-def cartesian(latitude: str, longitude: str) -> tuple[str, str, str]:
+
+def cartesian(position: ColumnOrName) -> dict[str, Column]:
     """Give x, y and z from the Earth's centre, in which the poles and longitude 180 are nothing special."""
-    return (
-        f"({EARTH_RADIUS_M} * cos(radians({latitude})) * cos(radians({longitude})))",
-        f"({EARTH_RADIUS_M} * cos(radians({latitude})) * sin(radians({longitude})))",
-        f"({EARTH_RADIUS_M} * sin(radians({latitude})))",
-    )
+    position = as_column(position)
+    latitude, longitude = F.radians(position.latitude), F.radians(position.longitude)
+    from_axis = EARTH_RADIUS_M * F.cos(latitude)
+    return {"x": from_axis * F.cos(longitude), "y": from_axis * F.sin(longitude), "z": EARTH_RADIUS_M * F.sin(latitude)}
+
+
+def z_order(position: ColumnOrName) -> Column:
+    """Give a position's place on a Z-order curve. Positions that are close on it tend to be close on Earth."""
+    position = as_column(position)
+
+    def spaced_bits(degrees: Column) -> Column:
+        # Binary digits read in base 4 have a zero between every two bits.
+        return F.conv(F.bin(F.floor(degrees / 360 * _CURVE_STEPS)), 4, 10).cast("bigint")
+
+    return spaced_bits(position.latitude + 90) * 2 + spaced_bits(position.longitude + 180)

@@ -1,30 +1,41 @@
-"""Text expressions."""
+"""Text functions."""
 
+from __future__ import annotations
 
-def cut_to_bytes(text: str, width: int) -> str:
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from playmart.functions.columns import ColumnOrName, as_column
+
+
+def cut_to_bytes(text: ColumnOrName, width: int) -> Column:
     """Give the longest prefix of whole code points that fits in `width` UTF-8 bytes.
 
     The first `width + 1` bytes start exactly one code point too many, and `length` counts starts.
     """
-    started = f"length(CAST(substring(CAST({text} AS BINARY), 1, {width + 1}) AS STRING))"
-    return f"if(octet_length({text}) > {width}, substring({text}, 1, {started} - 1), {text})"
+    text = as_column(text)
+    started = F.length(F.substring(text.cast("binary"), 1, width + 1).cast("string"))
+    return F.when(F.octet_length(text) > width, F.left(text, started - 1)).otherwise(text)
 
 
-def is_blank(text: str) -> str:
+def is_blank(text: ColumnOrName) -> Column:
     """Test for null, or for nothing but the white space that JSON allows."""
-    return rf"({text} IS NULL OR NOT {text} RLIKE r'[^ \t\r\n]')"
+    text = as_column(text)
+    return text.isNull() | ~text.rlike(r"[^ \t\r\n]")
 
 
-def is_mobile(user_agent: str) -> str:
+def is_mobile(user_agent: ColumnOrName) -> Column:
     """Test whether 'mobile' occurs anywhere, ignoring the case of ASCII letters only. Null gives false."""
-    return f"coalesce({user_agent} RLIKE '(?i)mobile', false)"
+    return as_column(user_agent).rlike("(?i)mobile").eqNullSafe(True)
 
 
-def normalized(text: str) -> str:
+def normalized(text: ColumnOrName) -> Column:
     """Compose to Unicode NFC, lower the case regardless of locale, and trim and collapse spaces.
 
-    Spark has no NFC function, but it ships the ICU library for its collations.
+    Spark has no NFC function, but it ships the ICU library for its collations. ASCII text is spared the call.
     """
-    composed = f"java_method('com.ibm.icu.text.Normalizer', 'compose', {text}, false)"
-    lowered = f"collate(lower(collate({composed}, 'UNICODE')), 'UTF8_BINARY')"
-    return f"if({text} IS NULL, NULL, regexp_replace(trim({lowered}), ' +', ' '))"
+    text = as_column(text)
+    nfc = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
+    composed = F.when(F.octet_length(text) > F.length(text), nfc).otherwise(text)
+    lowered = F.collate(F.lower(F.collate(composed, "UNICODE")), "UTF8_BINARY")
+    return F.regexp_replace(F.trim(lowered), " +", " ")

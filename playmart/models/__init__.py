@@ -1 +1 @@
-"""Models learned from listening. Each returns its predictions together with metrics on data it did not see."""
+"""Models learned from listening. Those that predict also measure themselves on data they did not see."""

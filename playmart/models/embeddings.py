@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmart.discovery.flow import listener_links
-from playmart.functions import exprs
+from playmart.functions.columns import evaluated_once
 from playmart.operators.joins import lookup_join
 from playmart.operators.ranking import number_rows
-from playmart.session import materialize, measured, scratch_table
+from playmart.scratch import materialize, measured, scratch_table
 
 _LINKS_PER_BLOCK = 2_000_000
 _MIN_BLOCKS = 4
@@ -21,18 +22,20 @@ def song_embeddings(songplays: DataFrame, dimensions: int = 32, iterations: int
     The vectors factorize the matrix of songs played back to back. This is done by alternating least
     squares, whose factors stay distributed; MLlib's Word2Vec would gather all vectors in one process.
     """
-    played = songplays.where("song_id IS NOT NULL").groupBy("song_id").agg(*exprs("count(*) AS plays"))
+    played = songplays.where("song_id IS NOT NULL").groupBy("song_id").agg(F.count("*").alias("plays"))
     songs = scratch_table(number_rows(played, ["song_id"], "id"))
     # A song is also its own context. That draws direct neighbours together and gives loners a vector.
-    links = listener_links(songplays).unionByName(songs.selectExpr("song_id", "song_id AS other_id", "1L AS listeners"))
+    links = listener_links(songplays).union(songs.select("song_id", "song_id", F.lit(1)))
     for side, role in (("song_id", "user"), ("other_id", "item")):
-        links = lookup_join(links, songs.selectExpr(f"song_id AS {side}", f"id AS {role}"), [side])
-    ratings, seen = measured(materialize, links.selectExpr("user", "item", "log1p(listeners) rating"), "count(*) links")
+        links = lookup_join(links, songs.select("song_id", "id").toDF(side, role), [side])
+    weighted = links.select("user", "item", F.log1p("listeners").alias("rating"))
+    ratings, seen = measured(materialize, weighted, links=F.count("*"))
     if not seen["links"]:
-        return songs.selectExpr("song_id", "plays", "CAST(NULL AS ARRAY<FLOAT>) AS vector")
+        return songs.select("song_id", "plays", F.lit(None).cast("array<float>").alias("vector"))
 
     learner = ALS(rank=dimensions, maxIter=iterations, implicitPrefs=True, alpha=20.0, regParam=0.5, seed=0)
     factors = learner.setNumBlocks(max(seen["links"] // _LINKS_PER_BLOCK, _MIN_BLOCKS)).fit(ratings).userFactors
-    norm = "sqrt(aggregate(features, 0D, (total, x) -> total + CAST(x AS DOUBLE) * x)) AS norm"
-    vector = "transform(features, x -> CAST(coalesce(try_divide(x, norm), 0) AS FLOAT)) AS vector"
-    return songs.join(factors.selectExpr("*", norm), "id").selectExpr("song_id", "plays", vector)
+    norm = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, value: total + value**2))
+    vector = F.transform("features", lambda value: F.zeroifnull(F.try_divide(value, "norm")).cast("float"))
+    unit_vectors = factors.withColumn("norm", evaluated_once(norm)).select("id", vector.alias("vector"))
+    return materialize(songs.join(unit_vectors, "id").drop("id"))

@@ -5,46 +5,50 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playmart.functions import exprs
-from playmart.sources.dataset import literal_rows
+from playmart.functions.columns import ColumnOrName, as_column
+from playmart.operators.frames import literal_rows
 from playmart.warehouse import TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
+# A metric that the data leaves undefined is None.
+Metrics = dict[str, float | None]
+
 MODEL_METRICS = TableSpec("model_metrics", {"model": "string", "metric": "string", "value": "double"})
 
-# Probabilities are compared at this many steps, which bounds the rows of the ROC curve.
+# Probabilities are compared at this many steps, which bounds the collected points of the ROC curve.
 _ROC_STEPS = 10_000
 
 
 class ModelRun(NamedTuple):
-    """A model's output and its metrics. A metric that the data leaves undefined is None."""
+    """A model's output and its metrics."""
 
     predictions: DataFrame
-    metrics: dict[str, float | None]
+    metrics: Metrics
 
 
 def record_metrics(warehouse: Warehouse, model: str, run: ModelRun) -> None:
     """Log a run's metrics and append them to the metrics table."""
     log.info("%s: %s", model, run.metrics)
     rows = [(model, metric, value) for metric, value in run.metrics.items()]
-    warehouse[MODEL_METRICS].append(literal_rows(warehouse.spark, rows, MODEL_METRICS.ddl).coalesce(1))
+    warehouse[MODEL_METRICS].append(literal_rows(warehouse.spark, rows, MODEL_METRICS.ddl))
+
+
+def mean_absolute_error(estimate: ColumnOrName, truth: ColumnOrName) -> Column:
+    return F.avg(F.abs(as_column(estimate) - as_column(truth)))
 
 
-def roc_metrics(scored: DataFrame, outcome: str) -> dict[str, float | None]:
+def roc_metrics(scored: DataFrame, outcome: str) -> Metrics:
     """Give the area under the ROC curve of `probability`, ties counting half, and the size of both classes."""
-    lower = "sum(negatives) OVER (ORDER BY step) - negatives / 2 AS outranked"
-    return (
-        scored.groupBy(*exprs(f"floor(probability * {_ROC_STEPS}) AS step"))
-        .agg(*exprs(f"count_if({outcome}) AS positives", f"count_if(NOT {outcome}) AS negatives"))
-        .selectExpr("*", lower)
-        .selectExpr(
-            "try_divide(try_divide(sum(positives * outranked), sum(positives)), sum(negatives)) AS area_under_roc",
-            "sum(positives) AS positives",
-            "sum(negatives) AS negatives",
-        )
-        .first()
-        .asDict()
-    )
+    step = F.floor(F.col("probability") * _ROC_STEPS)
+    curve = scored.groupBy(step).agg(F.count_if(outcome), F.count_if(~F.col(outcome)))
+    positives = negatives = ordered_pairs = 0
+    for _, positives_here, negatives_here in sorted(curve.collect()):
+        ordered_pairs += positives_here * (negatives + negatives_here / 2)
+        positives += positives_here
+        negatives += negatives_here
+    area = ordered_pairs / (positives * negatives) if positives and negatives else None
+    return {"area_under_roc": area, "positives": positives, "negatives": negatives}

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from playmart.functions import exprs
-from playmart.functions.epoch import HOUR_MS, floor_div, midnight_ms, to_timestamp
-from playmart.models.evaluation import ModelRun
-from playmart.session import materialize
-from playmart.star.events import IS_PLAY
+from playmart.functions.columns import floor_div, truncated_div
+from playmart.functions.epoch import HOUR_MS, midnight_ms, to_timestamp
+from playmart.models.evaluation import ModelRun, mean_absolute_error
+from playmart.scratch import materialize, measured
+from playmart.star.events import play_events
 
 WEEK_HOURS = 168
 HISTORY_WEEKS = 12
@@ -25,35 +26,50 @@ def forecast_hourly_plays(events: DataFrame, cutoff: date, hours: int = 2 * WEEK
     steadier product of an hour-of-day and a weekday profile. The baseline repeats the last week.
     The windows run over one row for each hour of history and forecast.
     """
-    start, first_hour = midnight_ms(cutoff), -HISTORY_WEEKS * WEEK_HOURS
-    plays = events.where(f"{IS_PLAY} AND ts >= {start + first_hour * HOUR_MS} AND ts < {start + hours * HOUR_MS}")
-    counts = plays.groupBy(*exprs(f"{floor_div(f'ts - {start}', HOUR_MS)} AS hour")).agg(*exprs("count(*) AS plays"))
-    series = events.sparkSession.range(first_hour, hours, numPartitions=1).toDF("hour").join(counts, "hour", "left")
-
-    # Empty hours count as zero, but not those before the log begins.
-    in_history = "hour < 0 AND hour >= min(if(plays > 0, hour, NULL)) OVER ()"
-    weight = f"if({in_history}, pow({WEEKLY_DECAY}, -hour / {WEEK_HOURS}), NULL) AS weight"
-    slot = f"pmod(hour, {WEEK_HOURS})"
-
-    def mean(among: str) -> str:
-        return f"(sum(weight * plays) OVER ({among}) / sum(weight) OVER ({among}))"
-
-    weekday_factor = f"coalesce(try_divide({mean(f'PARTITION BY {slot} div 24')}, {mean('')}), 1)"
-    views = (
-        f"{mean(f'PARTITION BY {slot}')} AS same_hour",
-        f"coalesce({mean('PARTITION BY pmod(hour, 24)')} * {weekday_factor}, {mean('')}, 0) AS profile",
-        f"sum(if(hour BETWEEN -{WEEK_HOURS} AND -1, plays, 0)) OVER (PARTITION BY {slot}) AS baseline",
-    )
-    future = series.fillna(0).selectExpr("*", weight).selectExpr("*", *views).where("hour >= 0")
-    forecast = materialize(
-        future.selectExpr(
-            f"{to_timestamp(f'{start} + hour * {HOUR_MS}')} AS hour_start",
-            "(coalesce(same_hour, profile) + profile) / 2 AS forecast",
-            "plays AS actual_plays",
+    start, hour, plays = midnight_ms(cutoff), F.col("hour"), F.col("plays")
+    hour_of_week = F.pmod(hour, F.lit(WEEK_HOURS))
+
+    def mean_over_same(*attributes: Column) -> Column:
+        alike = Window.partitionBy(*attributes)
+        return F.sum(F.col("weight") * plays).over(alike) / F.sum("weight").over(alike)
+
+    overall = mean_over_same()
+    weekday_factor = F.coalesce(F.try_divide(mean_over_same(truncated_div(hour_of_week, 24)), overall), F.lit(1))
+    profile = F.coalesce(mean_over_same(hour_of_week % 24) * weekday_factor, overall, F.lit(0))
+    last_week = F.sum(F.when(hour.between(-WEEK_HOURS, -1), plays)).over(Window.partitionBy(hour_of_week))
+    future = (
+        _weighted_series(events, start, hours)
+        .withColumns({"same_hour": mean_over_same(hour_of_week), "profile": profile, "baseline": last_week})
+        .where(hour >= 0)
+        .select(
+            to_timestamp(hour * HOUR_MS + start).alias("hour_start"),
+            ((F.coalesce("same_hour", "profile") + F.col("profile")) / 2).alias("forecast"),
+            plays.alias("actual_plays"),
             "baseline",
         )
     )
-    errors = forecast.selectExpr(
-        "avg(abs(forecast - actual_plays)) AS mean_absolute_error", "avg(abs(baseline - actual_plays)) baseline_error"
+    forecast, errors = measured(
+        materialize,
+        future,
+        mean_absolute_error=mean_absolute_error("forecast", "actual_plays"),
+        baseline_error=mean_absolute_error("baseline", "actual_plays"),
+    )
+    return ModelRun(forecast.drop("baseline"), errors)
+
+
+def _weighted_series(events: DataFrame, start_ms: int, hours: int) -> DataFrame:
+    """Count the `plays` of every `hour` before and after the start. Only past hours have a `weight`.
+
+    Empty hours count as zero, but not those before the log begins.
+    """
+    first_hour, hour = -HISTORY_WEEKS * WEEK_HOURS, F.col("hour")
+    counts = (
+        play_events(events)
+        .where(F.col("ts").between(start_ms + first_hour * HOUR_MS, start_ms + hours * HOUR_MS - 1))
+        .groupBy(floor_div(F.col("ts") - start_ms, HOUR_MS).alias("hour"))
+        .agg(F.count("*").alias("plays"))
     )
-    return ModelRun(forecast.drop("baseline"), errors.first().asDict())
+    log_begins = F.min(F.when(F.col("plays") > 0, hour)).over(Window.partitionBy())
+    weight = F.when(hour.between(log_begins, -1), WEEKLY_DECAY ** (-hour / WEEK_HOURS))
+    all_hours = events.sparkSession.range(first_hour, hours).toDF("hour")
+    return all_hours.join(counts, "hour", "left").fillna(0).withColumn("weight", weight)

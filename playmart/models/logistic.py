@@ -1,4 +1,4 @@
-"""Logistic regression that hands back its model as an expression."""
+"""Logistic regression that also copes with one-sided or missing examples."""
 
 from __future__ import annotations
 
@@ -6,24 +6,25 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playmart.session import materialize, measured
+from playmart.scratch import materialize, measured
 
 
-def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str, shrinkage: float) -> str:
-    """Learn to predict `outcome` from the expressions `features`, and return the expression of its probability.
+def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: str, shrinkage: float) -> Column:
+    """Learn to predict the boolean `outcome`, and return its probability as a plain column over `features`.
 
     Examples that show only one outcome, or none, give a constant: the smoothed share of that outcome.
     """
-    inputs = ", ".join(f"CAST({feature} AS DOUBLE)" for feature in features)
-    labelled = examples.selectExpr(f"array({inputs}) AS inputs", f"CAST({outcome} AS INT) AS label")
-    training, seen = measured(materialize, labelled, "count(*) AS examples", "count_if(label = 1) AS positives")
+    inputs = F.array(*features).cast("array<double>").alias("inputs")
+    labelled = examples.select(inputs, F.col(outcome).cast("int").alias("label"))
+    training, seen = measured(materialize, labelled, examples=F.count("*"), positives=F.zeroifnull(F.sum("label")))
     if seen["positives"] in (0, seen["examples"]):
-        return f"{(seen['positives'] + 1) / (seen['examples'] + 2)!r}D"
+        return F.lit((seen["positives"] + 1) / (seen["examples"] + 2))
     learner = LogisticRegression(regParam=shrinkage, maxIter=50, tol=1e-5)
-    model = learner.fit(training.select(array_to_vector("inputs").alias("features"), "label"))
+    model = learner.fit(training.withColumn("features", array_to_vector("inputs")))
     weights = model.coefficients.toArray().tolist()
-    terms = "".join(f" + {weight!r}D * ({feature})" for weight, feature in zip(weights, features, strict=True))
+    log_odds = model.intercept + sum(weight * feature for weight, feature in zip(weights, features, strict=True))
     # Six decimals hide the order in which partitions were summed, so equal data gives equal output.
-    return f"rint(1e6 / (1 + exp(-({model.intercept!r}D{terms})))) / 1e6"
+    return F.round(1 / (1 + F.exp(-log_odds)), 6)

@@ -1,7 +1,8 @@
 """Songs to recommend, from what other listeners play right before and after the user's own songs.
 
-Only the neighbours of a user's songs and a list of hits are scored, so the work grows with the
-listening history and not with users times catalogue.
+The model is a set of association rules, "who hears this song also hears that one", and a list of
+hits. Only what these name is scored, so the work grows with the listening history and not with users
+times catalogue.
 """
 
 from __future__ import annotations
@@ -12,15 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.discovery.flow import listener_links
-from playmart.functions import exprs
-from playmart.models.evaluation import ModelRun
-from playmart.operators.joins import lookup_join, repartition_fully
+from playmart.functions.epoch import date_of
+from playmart.models.evaluation import Metrics, ModelRun
+from playmart.operators.joins import lookup_join
+from playmart.operators.partitioning import repartition_fully
 from playmart.operators.ranking import number_rows, top_per_group
-from playmart.session import materialize, scratch_table
+from playmart.scratch import materialize, scratch_table
 
-# The size of the neighbourhood in which each heard song casts its vote.
-NEIGHBOURS = 20
-# Links are damped as if a song had this many more, so that one chance link does not take a whole vote.
+# A link makes a rule if it holds at least this share of all links of its song.
+MIN_CONFIDENCE = 0.01
+# Shares are damped as if a song had this many more links, so that one chance link does not take a whole vote.
 PRIOR_LINKS = 10
 # The weight of a song's share of all listeners, beside the votes of a user's songs, which add up to about 1.
 POPULARITY_WEIGHT = 0.5
@@ -34,54 +36,64 @@ def recommend(songplays: DataFrame, cutoff: date, count: int = 10) -> ModelRun:
 
     The metrics count the picks that were played later, against those of a list of the unheard hits.
     """
-    plays = songplays.where("song_id IS NOT NULL")
-    history = plays.where(f"start_time < TIMESTAMP_NTZ'{cutoff}'")
-    heard = materialize(history.select(*_PICK).distinct())
+    plays, is_history = songplays.where("song_id IS NOT NULL"), date_of("start_time") < cutoff
+    heard = materialize(plays.where(is_history).select(*_PICK).distinct())
     hits = _hits_for_users(heard, count)
+    votes = lookup_join(heard, _rules(plays.where(is_history)), ["song_id"]).select("user_id", "other_id", "confidence")
 
-    votes = lookup_join(heard, _neighbours(history), ["song_id"]).selectExpr("user_id", "other_id AS song_id", "score")
+    # Nine decimals hide the order in which votes were summed, so equal data gives equal picks.
+    score = F.rint(F.sum("score") * 1e9) / 1e9
     candidates = (
-        votes.unionByName(hits.drop("place"))
-        .unionByName(heard.selectExpr("*", "CAST(NULL AS DOUBLE) AS score"))
+        votes.toDF(*_PICK, "score")
+        .unionByName(hits.drop("place"))
+        .unionByName(heard.withColumn("is_heard", F.lit(True)), allowMissingColumns=True)
         .groupBy(*_PICK)
-        .agg(*exprs("rint(sum(score) * 1e9) / 1e9 AS score", "bool_or(score IS NULL) AS is_heard"))
-        .where("NOT is_heard")
+        .agg(score.alias("score"), F.count("is_heard").alias("times_heard"))
+        .where("times_heard = 0")
     )
-    top = top_per_group(candidates, ["user_id"], "score DESC, song_id", count)
+    top = top_per_group(candidates, ["user_id"], [F.desc("score"), "song_id"], count)
     picks = materialize(top.select("user_id", "rank", "song_id", "score"))
 
-    baseline = top_per_group(hits.join(heard, _PICK, "anti"), ["user_id"], "place", count)
-    return ModelRun(picks, _compare(picks, baseline, plays.where(f"start_time >= TIMESTAMP_NTZ'{cutoff}'")))
+    baseline = top_per_group(hits.join(heard, _PICK, "anti"), ["user_id"], ["place"], count)
+    return ModelRun(picks, _compare(picks, baseline, plays.where(~is_history)))
 
 
-def _neighbours(history: DataFrame) -> DataFrame:
-    links = materialize(listener_links(history))
-    totals = links.groupBy("song_id").agg(*exprs("sum(listeners) AS total"))
-    closest = top_per_group(links, ["song_id"], "listeners DESC, other_id", NEIGHBOURS).join(totals, "song_id")
-    return scratch_table(closest.selectExpr("song_id", "other_id", f"listeners / (total + {PRIOR_LINKS}) AS score"))
+def _rules(history: DataFrame) -> DataFrame:
+    """List the rules from `song_id` to `other_id` with their `confidence`."""
+    links = scratch_table(listener_links(history))
+    totals = links.groupBy("song_id").agg((F.sum("listeners") + PRIOR_LINKS).alias("total"))
+    rated = lookup_join(links, totals, ["song_id"]).withColumn("confidence", F.col("listeners") / F.col("total"))
+    return scratch_table(rated.where(F.col("confidence") >= MIN_CONFIDENCE).select("song_id", "other_id", "confidence"))
 
 
 def _hits_for_users(heard: DataFrame, count: int) -> DataFrame:
     """Offer each user the chart down to `count` places more than they have songs, which leaves enough unheard."""
-    listeners = heard.groupBy("song_id").agg(*exprs("count(*) AS listeners"))
-    chart = number_rows(listeners, [F.desc("listeners"), "song_id"], "place", running_sum="listeners")
-    chart = scratch_table(chart.selectExpr("place", "song_id", "listeners / total_sum AS share"))
-    users = heard.groupBy("user_id").agg(*exprs("count(*) AS songs", f"count(*) + {count - 1} AS last_place"))
-    pages = users.selectExpr("*", f"explode(sequence(0L, last_place, {_PLACES_PER_PAGE}L)) AS page")
-    places = repartition_fully(pages, "user_id", "page").selectExpr(
-        "user_id", "songs", f"explode(sequence(page, least(page + {_PLACES_PER_PAGE - 1}, last_place))) AS place"
+    listeners = heard.groupBy("song_id").agg(F.count("*").alias("listeners"))
+    ranked = number_rows(listeners, [F.desc("listeners"), "song_id"], "place", cumulate="listeners")
+    chart = scratch_table(ranked.select("place", "song_id", (F.col("listeners") / F.col("total_sum")).alias("share")))
+
+    # A long list is dealt out in pages, so that no single task writes out that of a huge account.
+    last_place, page = F.col("songs") + (count - 1), F.col("page")
+    users = heard.groupBy("user_id").agg(F.count("*").alias("songs"))
+    pages = users.withColumn("page", F.explode(F.sequence(F.lit(0), last_place, F.lit(_PLACES_PER_PAGE))))
+    place = F.explode(F.sequence(page, F.least(page + (_PLACES_PER_PAGE - 1), last_place)))
+    places = repartition_fully(pages, "user_id", "page").withColumn("place", place)
+    score = POPULARITY_WEIGHT * F.col("songs") * F.col("share")
+    return lookup_join(places, chart, ["place"]).select(*_PICK, "place", score.alias("score"))
+
+
+def _compare(picks: DataFrame, baseline: DataFrame, later_plays: DataFrame) -> Metrics:
+    ours, played, song = F.col("ours"), F.isnotnull("played"), F.col("song_id")
+    return (
+        picks.select(*_PICK, F.lit(True).alias("ours"))
+        .union(baseline.select(*_PICK, F.lit(False)))
+        .join(later_plays.select(*_PICK, F.lit(True).alias("played")).distinct(), _PICK, "left")
+        .agg(
+            F.count_if(ours & played).alias("hits"),
+            F.count_if(~ours & played).alias("baseline_hits"),
+            F.count_distinct(F.when(ours, song)).alias("distinct_songs"),
+            F.count_distinct(F.when(~ours, song)).alias("baseline_distinct_songs"),
+        )
+        .first()
+        .asDict()
     )
-    score = f"{POPULARITY_WEIGHT}D * songs * share AS score"
-    return lookup_join(places, chart, ["place"]).selectExpr(*_PICK, "place", score)
-
-
-def _compare(picks: DataFrame, baseline: DataFrame, later_plays: DataFrame) -> dict[str, float | None]:
-    lists = picks.selectExpr(*_PICK, "true AS ours").unionByName(baseline.selectExpr(*_PICK, "false AS ours"))
-    outcomes = lists.join(later_plays.selectExpr(*_PICK, "true AS played").distinct(), _PICK, "left")
-    metrics = outcomes.selectExpr(
-        "count_if(ours AND played) AS hits",
-        "count_if(NOT ours AND played) AS baseline_hits",
-        "count(DISTINCT if(ours, song_id, NULL)) AS distinct_songs",
-        "count(DISTINCT if(ours, NULL, song_id)) AS baseline_distinct_songs",
-    )
-    return metrics.first().asDict()

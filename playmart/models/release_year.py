@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmart.functions import exprs
-from playmart.models.evaluation import ModelRun
+from playmart.models.evaluation import ModelRun, mean_absolute_error
 from playmart.operators.joins import lookup_join
-from playmart.session import materialize, measured
+from playmart.scratch import materialize, measured
 
 # The mean of the whole catalogue counts as this many songs of the artist.
 PRIOR_SONGS = 0.05
@@ -19,24 +19,25 @@ def estimate_release_years(catalog: DataFrame) -> ModelRun:
     A song's own year is left out of both means, so the error on songs with a known year is an honest one.
     The baseline always answers the median year.
     """
+    year = F.col("year")
     per_song = (
         catalog.where("song_id IS NOT NULL")
         .groupBy("song_id")
-        .agg(*exprs("max(if(year > 0, year, NULL)) AS known_year", "min(artist_id) AS artist_id"))
+        .agg(F.max(F.when(year > 0, year)).alias("known_year"), F.min("artist_id").alias("artist_id"))
     )
-    totals = ("coalesce(sum(known_year), 0) AS years", "count(known_year) AS dated")
-    songs, overall = measured(materialize, per_song, *totals, "coalesce(percentile_approx(known_year, 0.5), 0) median")
-    artists = songs.groupBy("artist_id").agg(*exprs(*totals))
-
-    own_year, own_count = "coalesce(known_year, 0)", "if(known_year IS NULL, 0, 1)"
-    overall_mean = f"try_divide({overall['years']}L - {own_year}, {overall['dated']}L - {own_count})"
-    years = f"coalesce(years - {own_year}, 0) + {PRIOR_SONGS}D * {overall_mean}"
-    count = f"coalesce(dated - {own_count}, 0) + {PRIOR_SONGS}D"
-    estimates = lookup_join(songs, artists, ["artist_id"], "left").selectExpr(
-        "song_id", "known_year", f"rint(100 * ({years}) / ({count})) / 100 AS estimated_year"
+    totals = {"year_sum": F.zeroifnull(F.sum("known_year")), "dated": F.count("known_year")}
+    songs, overall = measured(materialize, per_song, **totals, median=F.percentile_approx("known_year", 0.5))
+    artists = songs.groupBy("artist_id").agg(*(total.alias(name) for name, total in totals.items()))
+
+    own_year, own_count = F.zeroifnull("known_year"), F.isnotnull("known_year").cast("int")
+    overall_mean = F.try_divide(overall["year_sum"] - own_year, overall["dated"] - own_count)
+    year_sum = F.zeroifnull(F.col("year_sum") - own_year) + PRIOR_SONGS * overall_mean
+    dated = F.zeroifnull(F.col("dated") - own_count) + PRIOR_SONGS
+    estimate = F.round(year_sum / dated, 2).alias("estimated_year")
+    estimates, errors = measured(
+        materialize,
+        lookup_join(songs, artists, ["artist_id"], "left").select("song_id", "known_year", estimate),
+        mean_absolute_error=mean_absolute_error("estimated_year", "known_year"),
+        baseline_error=mean_absolute_error(F.lit(overall["median"]), "known_year"),
     )
-    errors = estimates.selectExpr(
-        "avg(abs(estimated_year - known_year)) AS mean_absolute_error",
-        f"avg(abs({overall['median']} - known_year)) AS baseline_error",
-    )
-    return ModelRun(estimates, errors.first().asDict())
+    return ModelRun(estimates, errors)

@@ -4,50 +4,54 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions import exprs
 from playmart.functions.text import is_mobile
 from playmart.models.evaluation import ModelRun
-from playmart.session import materialize, measured
+from playmart.scratch import materialize, measured
 
-# A user is described by the share of their plays that meets each of these conditions.
-HABITS = {
-    "paid_share": "level = 'paid'",
-    "mobile_share": is_mobile("user_agent"),
-    "weekend_share": "weekday(start_time) >= 5",
-    "evening_share": "hour(start_time) >= 18",
-}
+HABITS = ("paid_share", "mobile_share", "weekend_share", "evening_share")
 
 _MAX_ATTEMPTS = 20
 
 
 def listener_segments(songplays: DataFrame, segments: int = 6) -> ModelRun:
     """Cluster the users by k-means on their habits. The metrics are each segment's size and centre."""
-    shares = exprs(*(f"count_if({condition}) / count(*) AS {name}" for name, condition in HABITS.items()))
-    users = materialize(songplays.groupBy("user_id").agg(*shares))
-    points, seen = measured(materialize, users.groupBy(*HABITS).count(), "count(*) AS points")
+    users = materialize(_habits(songplays))
+    points, seen = measured(materialize, users.groupBy(*HABITS).count(), points=F.count("*"))
     wanted = min(segments, seen["points"])
     # k-means can end with an empty cluster, and then starts again from other centres.
     for seed in range(_MAX_ATTEMPTS):
-        assigned = users.selectExpr("*", f"{_fit_segment(points, wanted, seed)} AS segment")
-        centres = assigned.groupBy("segment").agg(*exprs("count(*) AS size", *(f"avg({h}) AS {h}" for h in HABITS)))
-        found = centres.orderBy("segment").collect()
-        if len(found) == wanted:
-            metrics = {f"segment_{row.segment}.{name}": row[name] for row in found for name in ("size", *HABITS)}
+        assigned = users.withColumn("segment", _fit_segment(points, wanted, seed))
+        means = (F.avg(habit).alias(habit) for habit in HABITS)
+        centres = sorted(assigned.groupBy("segment").agg(F.count("*").alias("size"), *means).collect())
+        if len(centres) == wanted:
+            metrics = {f"segment_{row.segment}.{name}": row[name] for row in centres for name in ("size", *HABITS)}
             return ModelRun(assigned, metrics)
     raise RuntimeError(f"k-means left a segment empty in each of {_MAX_ATTEMPTS} attempts")
 
 
-def _fit_segment(points: DataFrame, segments: int, seed: int) -> str:
-    """Fit centres to weighted points, and return the expression that numbers the nearest one."""
+def _habits(songplays: DataFrame) -> DataFrame:
+    """Describe each user by the shares of their plays that are paid, mobile, on a weekend and in the evening."""
+    conditions = (
+        F.col("level") == "paid",
+        is_mobile("user_agent"),
+        F.weekday("start_time") >= 5,
+        F.hour("start_time") >= 18,
+    )
+    shares = (F.count_if(condition) / F.count("*") for condition in conditions)
+    return songplays.groupBy("user_id").agg(*shares).toDF("user_id", *HABITS)
+
+
+def _fit_segment(points: DataFrame, segments: int, seed: int) -> Column:
+    """Fit centres to weighted points, and give the number of the nearest. Centres are numbered in sorted order."""
     if segments < 2:
-        return "0"
+        return F.lit(0)
     learner = KMeans(k=segments, weightCol="count", initSteps=3, maxIter=200, tol=1e-4, seed=seed)
-    model = learner.fit(points.select(array_to_vector(F.array(*HABITS)).alias("features"), "count"))
+    model = learner.fit(points.withColumn("features", array_to_vector(F.array(*HABITS))))
     options = []
     for number, centre in enumerate(sorted(centre.tolist() for centre in model.clusterCenters())):
-        distance = " + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(HABITS, centre, strict=True))
-        options.append(f"struct({distance} AS distance, {number} AS number)")
-    return f"array_min(array({', '.join(options)})).number"
+        distance = sum((F.col(habit) - value) ** 2 for habit, value in zip(HABITS, centre, strict=True))
+        options.append(F.struct(distance.alias("distance"), F.lit(number).alias("number")))
+    return F.least(*options).number

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from playmart.analytics.sessions import judge_skips
-from playmart.functions import exprs
 from playmart.functions.epoch import midnight_ms
 from playmart.models.evaluation import ModelRun, roc_metrics
 from playmart.models.logistic import fit_probability
 from playmart.operators.joins import lookup_join
-from playmart.session import materialize, measured, scratch_table
-from playmart.star.events import IS_IN_SESSION, ON_PLAY_PAGE, SESSION
+from playmart.scratch import materialize, measured, scratch_table
+from playmart.star.events import CREDIT, PLAY_PAGE, SESSION, on_page, session_events
 
 # A listener's or a song's skip rate starts from this many imagined plays at the overall rate.
 PRIOR_PLAYS = 10
@@ -22,26 +22,41 @@ PRIOR_PLAYS = 10
 def skip_prediction(events: DataFrame, cutoff: date) -> ModelRun:
     """Score the plays from the cutoff on, by how often their listener and their song were skipped before it."""
     start = midnight_ms(cutoff)
+    totals = {"skips": F.zeroifnull(F.sum("skip")), "stays": F.zeroifnull(F.sum("stay"))}
+    plays, seen = measured(scratch_table, _judged_plays(events, start), **totals)
+    overall_rate = (seen["skips"] + 1) / (seen["skips"] + seen["stays"] + 2)
+
+    described, features = plays, [F.col("paid"), F.log1p("length")]
+    for key in ("user_id", "track"):
+        records = plays.groupBy(key).agg(*(total.alias(f"{key}_{name}") for name, total in totals.items()))
+        described = lookup_join(described, scratch_table(records), [key])
+        features.append(_log_odds_of_skip(key, overall_rate))
+
+    probability = fit_probability(described.where("is_known"), features, "skipped", shrinkage=0.001)
+    later = described.where(F.col("ts") >= start)
+    scored = materialize(later.select(*SESSION, "ts", probability.alias("probability"), "skipped"))
+    return ModelRun(scored, roc_metrics(scored, "skipped"))
+
+
+def _judged_plays(events: DataFrame, cutoff_ms: int) -> DataFrame:
+    """Give each play its outcome. That counts as a `skip` or a `stay` only if the next play began before the cutoff."""
     moments = (
-        events.where(f"{ON_PLAY_PAGE} AND {IS_IN_SESSION}")
+        session_events(events)
+        .where(on_page(PLAY_PAGE))
         .groupBy(*SESSION, "ts")
-        .agg(*exprs("max(length) AS length", "max(xxhash64(song, artist)) AS track", "max(if(level = 'paid', 1, 0)) paid"))
+        .agg(
+            F.max("length").alias("length"),
+            F.max(F.xxhash64(*CREDIT)).alias("track"),
+            F.bool_or(F.col("level").eqNullSafe("paid")).cast("int").alias("paid"),
+        )
     )
-    # An outcome is known only once the next play has started.
-    judged = judge_skips(moments).selectExpr("*", f"next_ts < {start} AS known")
-    plays, seen = measured(scratch_table, judged, "count_if(known) AS plays", "count_if(known AND skipped) AS skips")
-    prior_skips = PRIOR_PLAYS * (seen["skips"] + 1) / (seen["plays"] + 2)
+    is_known, skipped = F.col("next_ts") < cutoff_ms, F.col("skipped")
+    counts = {"skip": (is_known & skipped).cast("int"), "stay": (is_known & ~skipped).cast("int")}
+    return judge_skips(moments).withColumns({"is_known": is_known, **counts}).drop("next_ts")
 
-    described, features = plays, ["paid", "log1p(length)"]
-    for key in ("user_id", "track"):
-        record = exprs(f"count_if(skipped) AS {key}_skips", f"count_if(NOT skipped) AS {key}_stays")
-        described = lookup_join(described, plays.where("known").groupBy(key).agg(*record), [key], "left")
-        # A training play is taken out of its own record, as a later play is not part of it either.
-        skips = f"coalesce({key}_skips, 0) - if(known AND skipped, 1, 0) + {prior_skips!r}D"
-        stays = f"coalesce({key}_stays, 0) - if(known AND NOT skipped, 1, 0) + {PRIOR_PLAYS - prior_skips!r}D"
-        features.append(f"ln(({skips}) / ({stays}))")
-
-    probability = fit_probability(described.where("known"), features, "skipped", shrinkage=0.001)
-    later = described.where(f"ts >= {start}")
-    scored = materialize(later.selectExpr(*SESSION, "ts", f"{probability} AS probability", "skipped"))
-    return ModelRun(scored, roc_metrics(scored, "skipped"))
+
+def _log_odds_of_skip(key: str, overall_rate: float) -> Column:
+    """A training play is taken out of its own record, as a later play is not part of it either."""
+    skips = F.col(f"{key}_skips") - F.col("skip") + PRIOR_PLAYS * overall_rate
+    stays = F.col(f"{key}_stays") - F.col("stay") + PRIOR_PLAYS * (1 - overall_rate)
+    return F.ln(skips / stays)

@@ -10,76 +10,91 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from playmart.functions import exprs
-from playmart.functions.epoch import DAY_MS, floor_div, midnight_ms, time_or_null
+from playmart.functions.columns import floor_div
+from playmart.functions.epoch import DAY_MS, midnight_ms, time_or_null
 from playmart.models.evaluation import ModelRun, roc_metrics
 from playmart.models.logistic import fit_probability
-from playmart.session import materialize
+from playmart.scratch import materialize
+from playmart.star.events import on_page
 
 PERIOD_DAYS = 28
-
-_PAGE_COUNTS = {
-    "approvals": "page IN ('Like', 'AddToList')",
-    "setbacks": "page IN ('Dislike', 'Error')",
-    "adverts": "page = 'Advert'",
-    "upgrade_views": "page = 'Upgrade'",
-    "upgrades": "page = 'ConfirmUpgrade'",
-    "closures": "page = 'CloseAccount'",
+# Periods are numbered from the one that starts at the cutoff.
+_TRAINING_PERIOD, _SCORED_PERIOD = -2, -1
+# A share of a user's events is damped as if they had this many more, so that a short visit says little.
+_PRIOR_EVENTS = 20
+
+_COUNTED_PAGES = {
+    "approvals": ("Like", "AddToList"),
+    "setbacks": ("Dislike", "Error"),
+    "adverts": ("Advert",),
+    "upgrade_views": ("Upgrade",),
+    "upgrades": ("ConfirmUpgrade",),
+    "closures": ("CloseAccount",),
 }
 
-_ENGAGEMENT = ("ln(events)", "ln(active_days)", "log1p(idle_days)", "log1p(days_in_last_week)", "log1p(tenure_days)")
-CHURN_FEATURES = (
-    *_ENGAGEMENT,
-    "paid_events / events",
-    "approvals / (events + 20)",
-    "setbacks / (events + 20)",
-    "sign(closures)",
-)
-UPGRADE_FEATURES = (*_ENGAGEMENT, "log1p(adverts)", "log1p(upgrade_views)", "upgrade_views / (events + 20)")
-
 
 def churn(events: DataFrame, cutoff: date) -> ModelRun:
     """Predict which users, active in the four weeks before the cutoff, stay away for the next four."""
-    users = _user_periods(events, cutoff).selectExpr("*", "later_upgrades IS NULL AS churned")
-    return _predict(users, CHURN_FEATURES, "churned")
+    users = _user_periods(events, cutoff).withColumn("churned", F.isnull("later_upgrades"))
+    features = [
+        *_engagement(),
+        F.col("paid_events") / F.col("events"),
+        _damped_share("approvals"),
+        _damped_share("setbacks"),
+        F.signum("closures"),
+    ]
+    return _predict(users, features, "churned")
 
 
 def upgrade_propensity(events: DataFrame, cutoff: date) -> ModelRun:
     """Predict which users, only free in the four weeks before the cutoff, upgrade in the next four."""
-    users = _user_periods(events, cutoff).where("free_events > 0 AND paid_events = 0")
-    return _predict(users.selectExpr("*", "(later_upgrades > 0) IS TRUE AS upgraded"), UPGRADE_FEATURES, "upgraded")
+    free_users = _user_periods(events, cutoff).where("free_events > 0 AND paid_events = 0")
+    features = [*_engagement(), F.log1p("adverts"), F.log1p("upgrade_views"), _damped_share("upgrade_views")]
+    return _predict(free_users.withColumn("upgraded", F.zeroifnull("later_upgrades") > 0), features, "upgraded")
+
+
+def _engagement() -> list[Column]:
+    return [F.ln("events"), F.ln("active_days"), *map(F.log1p, ("idle_days", "days_in_last_week", "tenure_days"))]
 
 
-def _predict(users: DataFrame, features: Sequence[str], outcome: str) -> ModelRun:
-    probability = fit_probability(users.where("period = -2"), features, outcome, shrinkage=0.02)
-    scored = users.where("period = -1").selectExpr("user_id", f"{probability} AS probability", outcome)
+def _damped_share(count: str) -> Column:
+    return F.col(count) / (F.col("events") + _PRIOR_EVENTS)
+
+
+def _predict(users: DataFrame, features: Sequence[Column], outcome: str) -> ModelRun:
+    period = F.col("period")
+    probability = fit_probability(users.where(period == _TRAINING_PERIOD), features, outcome, shrinkage=0.02)
+    scored = users.where(period == _SCORED_PERIOD).select("user_id", probability.alias("probability"), outcome)
     return ModelRun(scored, roc_metrics(scored, outcome))
 
 
 def _user_periods(events: DataFrame, cutoff: date) -> DataFrame:
-    """Describe each user in the periods -2, -1 and 0, of which the last starts at the cutoff.
+    """Describe each user in the two periods before the cutoff and in the one after it.
 
     `later_upgrades` counts the upgrades of the following period, and is null if the user was absent in it.
     """
-    start, period_ms = midnight_ms(cutoff), PERIOD_DAYS * DAY_MS
-    day = floor_div(f"ts - {start}", DAY_MS)
-    dated = events.where(f"user_id IS NOT NULL AND ts >= {start - 2 * period_ms} AND ts < {start + period_ms}").selectExpr(
-        "*", f"{floor_div(day, PERIOD_DAYS)} AS period", f"CAST({PERIOD_DAYS - 1} - pmod({day}, {PERIOD_DAYS}) AS INT) age"
-    )
-    days = "bit_or(shiftleft(1L, age))"
-    period_end = f"{start} + (period + 1) * {period_ms}"
-    measures = exprs(
-        "count(*) AS events",
-        "count_if(level = 'free') AS free_events",
-        "count_if(level = 'paid') AS paid_events",
-        f"bit_count({days}) AS active_days",
-        f"bit_count({days} & {2**7 - 1}) AS days_in_last_week",
-        "min(age) AS idle_days",
-        f"greatest(({period_end} - min({time_or_null('registration')})) / {DAY_MS}, 0) AS tenure_days",
-        *(f"count_if({condition}) AS {name}" for name, condition in _PAGE_COUNTS.items()),
+    start, period_ms, ts = midnight_ms(cutoff), PERIOD_DAYS * DAY_MS, F.col("ts")
+    period_end = (F.col("period") + 1) * period_ms + start
+    # One bit for each day of the period on which the user was active, the last day lowest.
+    days = F.bit_or(F.call_function("shiftleft", F.lit(1), "days_before_end"))
+    tenure = (period_end - F.min(time_or_null("registration"))) / DAY_MS
+    following_period = Window.partitionBy("user_id").orderBy("period").rangeBetween(1, 1)
+    return materialize(
+        events.where(F.isnotnull("user_id") & (ts >= start + _TRAINING_PERIOD * period_ms) & (ts < start + period_ms))
+        .withColumn("period", floor_div(ts - start, period_ms))
+        .withColumn("days_before_end", floor_div(period_end - 1 - ts, DAY_MS).cast("int"))
+        .groupBy("user_id", "period")
+        .agg(
+            F.count("*").alias("events"),
+            *(F.count_if(F.col("level") == level).alias(f"{level}_events") for level in ("free", "paid")),
+            *(F.count_if(on_page(*pages)).alias(name) for name, pages in _COUNTED_PAGES.items()),
+            F.bit_count(days).alias("active_days"),
+            F.bit_count(days.bitwiseAND(2**7 - 1)).alias("days_in_last_week"),
+            F.min("days_before_end").alias("idle_days"),
+            F.greatest(tenure, F.lit(0)).alias("tenure_days"),
+        )
+        .withColumn("later_upgrades", F.max("upgrades").over(following_period))
     )
-    following = "OVER (PARTITION BY user_id ORDER BY period RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING)"
-    described = dated.groupBy("user_id", "period").agg(*measures)
-    return materialize(described.selectExpr("*", f"max(upgrades) {following} AS later_upgrades"))

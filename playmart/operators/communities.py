@@ -7,48 +7,56 @@ one to expect. Unlike a plain majority vote, this keeps a hub from drawing the w
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmart.functions import exprs
+from playmart.functions.columns import both_ways
 from playmart.operators.joins import lookup_join
-from playmart.session import measured, scratch_table
+from playmart.operators.partitioning import repartition_fully
+from playmart.scratch import materialize, measured, scratch_table
 
 # In each iteration one node in this many stays put, so that two neighbours cannot swap labels forever.
 _RESTING_ONE_IN = 4
 
 
-def modularity_communities(links: DataFrame, max_iterations: int = 30, tolerance: float = 0.002) -> DataFrame:
+def modularity_communities(links: DataFrame, tolerance: float = 0.002, max_iterations: int = 30) -> DataFrame:
     """Give each node of the undirected `links` (`node`, `other`, `weight`) a `community` and its `degree`.
 
-    It stops when no more than the share `tolerance` of the nodes would still like to move.
+    It stops when the moves that nodes would still like to make are worth less than the share
+    `tolerance` of all weight.
     """
-    both_ways = links.selectExpr("stack(2, node, other, other, node) AS (node, other)", "weight")
-    degrees = both_ways.groupBy("node").agg(*exprs("sum(weight) AS degree")).selectExpr("*", "node AS community")
-    labels, graph = measured(scratch_table, degrees, "count(*) AS nodes", "sum(degree) AS volume")
-    for iteration in range(max_iterations if graph["nodes"] else 0):
-        rests = f"pmod(xxhash64(node, {iteration}), {_RESTING_ONE_IN}) = 0"
-        moved = _preferences(both_ways, labels, graph["volume"]).selectExpr(
-            "node", "degree", f"if({rests}, present, preferred) AS community", "present != preferred AS restless"
-        )
-        labels, state = measured(scratch_table, moved, "count_if(restless) AS restless")
-        if state["restless"] <= tolerance * graph["nodes"]:
+    directed = materialize(repartition_fully(links.select(both_ways("node", "other"), "weight"), "node", "other"))
+    degrees = directed.groupBy("node").agg(F.sum("weight").alias("degree"))
+    labels, graph = measured(scratch_table, degrees.withColumn("community", F.col("node")), volume=F.sum("degree"))
+    if not graph["volume"]:
+        return labels.select("node", "community", "degree")
+
+    # A loop without weight makes a node's present community one of its options.
+    loops = labels.select("node", F.col("node").alias("other"), F.lit(0).alias("weight"), "degree")
+    edges = materialize(lookup_join(directed, labels.select("node", "degree"), ["node"]).unionByName(loops))
+    for iteration in range(max_iterations):
+        rests = F.xxhash64("node", F.lit(iteration)) % _RESTING_ONE_IN == 0
+        community = F.when(rests, F.col("present.community")).otherwise(F.col("best.community"))
+        moved = _options(edges, labels, graph["volume"]).withColumn("community", community)
+        labels, state = measured(scratch_table, moved, gain=F.sum(F.col("best.fit") - F.col("present.fit")))
+        if state["gain"] <= tolerance * graph["volume"]:
             break
     return labels.select("node", "community", "degree")
 
 
-def _preferences(edges: DataFrame, labels: DataFrame, total_volume: int) -> DataFrame:
-    """Find the community in which each node would add most to the modularity. Its own wins a tie."""
-    neighbours = lookup_join(edges, labels.selectExpr("node AS other", "community"), ["other"])
+def _options(edges: DataFrame, labels: DataFrame, total_volume: int) -> DataFrame:
+    """Give each node its `present` and its `best` community, both with their `fit`. The present one wins a tie."""
     ties = (
-        neighbours.select("node", "community", "weight")
-        .unionByName(labels.selectExpr("node", "community", "0L AS weight"))
-        .groupBy("node", "community")
-        .agg(*exprs("sum(weight) AS tie"))
+        lookup_join(edges, labels.select(F.col("node").alias("other"), "community"), ["other"])
+        .groupBy("node", "degree", "community")
+        .agg(F.sum("weight").alias("tie"), F.bool_or(F.col("node") == F.col("other")).alias("is_present"))
     )
-    ties = ties.join(labels.selectExpr("node", "degree", "community AS present"), "node")
-    volumes = labels.groupBy("community").agg(*exprs("sum(degree) AS volume"))
-    gain = f"tie - degree / {total_volume} * (volume - if(community = present, degree, 0))"
+    volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
+    degree, is_present = F.col("degree"), F.col("is_present")
+    volume_of_others = F.col("volume") - F.when(is_present, degree).otherwise(0)
+    fit = F.col("tie") - degree / total_volume * volume_of_others
+    option = F.struct(fit.alias("fit"), is_present, "community")
     return (
         lookup_join(ties, volumes, ["community"])
-        .groupBy("node", "degree", "present")
-        .agg(*exprs(f"max(struct({gain}, community = present, community)).community AS preferred"))
+        .groupBy("node", "degree")
+        .agg(F.max(F.when(is_present, option)).alias("present"), F.max(option).alias("best"))
     )

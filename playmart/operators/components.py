@@ -2,17 +2,17 @@
 
 It follows Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of
 iterations grows with the logarithm of a chain's length, and the number of edges never grows.
+Throughout, an edge points from its larger `node` to its smaller `other`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmart.functions import exprs
+from playmart.functions.columns import both_ways
 from playmart.operators.joins import lookup_join
-from playmart.session import scratch_table
-
-_BOTH_WAYS = "stack(2, node, other, other, node) AS (node, other)"
+from playmart.scratch import scratch_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,31 +20,34 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     That smallest node itself, like any node without a link, gets no row.
     """
-    downward = links.where("node != other").selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
-    edges = scratch_table(downward.distinct())
+    downward = (F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
+    edges = scratch_table(links.where("node != other").select(*downward).distinct())
     while not _is_stars(edges):
         edges = scratch_table(_hook_smaller(scratch_table(_hook_larger(edges))))
-    return edges.selectExpr("node", "other AS component")
+    return edges.withColumnRenamed("other", "component")
 
 
 def _hook_larger(edges: DataFrame) -> DataFrame:
     """Point the larger neighbours of each node at the smallest node that it sees."""
-    upward = edges.selectExpr("other AS node", "node AS larger")
-    hooked = lookup_join(upward, _smallest_neighbours(edges), ["node"], "left")
-    return hooked.selectExpr("larger AS node", "coalesce(smallest, node) AS other")
+    smallest = _smallest_neighbours(edges).withColumnRenamed("node", "other")
+    hooked = lookup_join(edges, smallest, ["other"], "left")
+    return hooked.select("node", F.coalesce("smallest", "other").alias("other"))
 
 
 def _hook_smaller(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
+    other, smallest = F.col("other"), F.col("smallest")
+    pointing = F.when(other == smallest, F.col("node")).otherwise(other)
     hooked = lookup_join(edges, _smallest_neighbours(edges), ["node"])
-    return hooked.selectExpr("if(other = smallest, node, other) AS node", "smallest AS other").distinct()
+    return hooked.select(pointing.alias("node"), smallest.alias("other")).distinct()
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(*exprs("min(other) AS smallest"))
+    return edges.groupBy("node").agg(F.min("other").alias("smallest"))
 
 
 def _is_stars(edges: DataFrame) -> bool:
     """Tell whether no node that points at another takes part in any second edge."""
-    ends = edges.selectExpr(_BOTH_WAYS).groupBy("node")
-    return ends.agg(*exprs("count(*) > 1 AND bool_or(other < node) AS unsettled")).where("unsettled").isEmpty()
+    ends = edges.select(both_ways("node", "other"))
+    nodes = ends.groupBy("node").agg(F.count("*").alias("edges"), F.min("other").alias("smallest"))
+    return nodes.where("edges > 1 AND smallest < node").isEmpty()

@@ -7,13 +7,13 @@ could list, are not expanded at all: each is one bit of a mask on its items.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions import exprs
-from playmart.operators.joins import lookup_join, repartition_fully
+from playmart.operators.joins import lookup_join
+from playmart.operators.partitioning import repartition_fully
 from playmart.operators.ranking import top_per_group
-from playmart.session import scratch_table
+from playmart.scratch import scratch_table
 
 # Baskets with more items than this are large, and a tile pairs about this many items with as many.
 TILE_ITEMS = 256
@@ -27,58 +27,82 @@ def shared_baskets(members: DataFrame, min_shared: int, closest: int, tile_items
     item's `closest` partners by Jaccard similarity and then id. Of the other pairs, it leaves out only
     some that meet in none but the very largest baskets.
     """
-    large = members.groupBy("basket").agg(*exprs("count(*) AS size")).where(f"size > {tile_items}")
+    large = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > tile_items)
     if large.isEmpty():
-        return _count_by_tile(members.selectExpr("*", "1L AS strips")).where(f"shared >= {min_shared}")
+        pairs = _count_by_tile(members.withColumn("strips", F.lit(1)))
+    else:
+        marked = lookup_join(members, scratch_table(_plan_large_baskets(large, tile_items)), ["basket"], "left")
+        pairs = _count_by_tile_and_mask(marked.fillna({"strips": 1, "bit": 0}), min_shared, closest)
+    return pairs.where(F.col("shared") >= min_shared)
 
-    giants = large.orderBy(F.desc("size"), "basket").limit(_MASK_BITS)
-    bits = giants.selectExpr("posexplode(collect_list(basket)) AS (place, basket)")
-    handling = large.join(F.broadcast(bits), "basket", "left").selectExpr(
-        "basket", f"ceil(size / {tile_items}) AS strips", "shiftleft(1L, place) AS bit"
-    )
-    marked = lookup_join(members, scratch_table(handling), ["basket"], "left").fillna({"strips": 1, "bit": 0})
-    profiles = marked.groupBy("item").agg(*exprs("count(*) AS baskets", "bit_or(bit) AS mask"))
-    profiles = scratch_table(profiles.where("mask != 0"))
 
-    pairs = _count_by_tile(marked.where("bit = 0")).unionByName(_closest_by_mask(profiles, min_shared, closest))
-    pairs = pairs.groupBy("item", "other").agg(*exprs("sum(shared) AS shared"))
-    for side in ("item", "other"):
-        pairs = lookup_join(pairs, profiles.selectExpr(f"item AS {side}", f"mask AS {side}_mask"), [side], "left")
-    shared = "shared + coalesce(bit_count(item_mask & other_mask), 0) AS shared"
-    return pairs.selectExpr("item", "other", shared).where(f"shared >= {min_shared}")
+def _plan_large_baskets(large: DataFrame, tile_items: int) -> DataFrame:
+    """Give each large basket its number of `strips`, and each of the very largest a `bit` of its own."""
+    largest = large.orderBy(F.desc("size"), "basket").limit(_MASK_BITS)
+    places = largest.select(F.posexplode(F.collect_list("basket")).alias("place", "basket"))
+    strips = F.ceil(F.col("size") / tile_items).alias("strips")
+    return large.join(F.broadcast(places), "basket", "left").select("basket", strips, _bit_at("place").alias("bit"))
 
 
 def _count_by_tile(members: DataFrame) -> DataFrame:
     """Deal each basket's items into `strips`. A tile is two strips, so every pair lies in exactly one tile."""
-    dealt = members.selectExpr(
-        "basket", "item", "pmod(xxhash64(item), strips) AS strip", "explode(sequence(0L, strips - 1)) AS facing"
-    ).selectExpr("basket", "item", "strip", "least(strip, facing) AS low", "greatest(strip, facing) AS high")
+    dealt = (
+        members.withColumn("strip", F.pmod(F.xxhash64("item"), "strips"))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)))
+        .withColumns({"low": F.least("strip", "facing"), "high": F.greatest("strip", "facing")})
+    )
+
+    def items_of(side: str) -> Column:
+        return F.collect_list(F.when(F.col("strip") == F.col(side), F.col("item")))
+
     return (
         repartition_fully(dealt, "basket", "low", "high")
         .groupBy("basket", "low", "high")
-        .agg(*exprs("collect_list(if(strip = low, item, NULL)) lows", "collect_list(if(strip = high, item, NULL)) highs"))
-        .selectExpr("low < high AS apart", "highs", "explode(lows) AS a")
-        .selectExpr("apart", "a", "explode(highs) AS b")
-        .where("apart OR a < b")
-        .groupBy(*exprs("least(a, b) AS item", "greatest(a, b) AS other"))
-        .agg(*exprs("count(*) AS shared"))
+        .agg(items_of("low").alias("lows"), items_of("high").alias("highs"))
+        .withColumn("a", F.explode("lows"))
+        .withColumn("b", F.explode("highs"))
+        .where("low < high OR a < b")
+        .groupBy(F.least("a", "b").alias("item"), F.greatest("a", "b").alias("other"))
+        .agg(F.count("*").alias("shared"))
     )
 
 
+def _count_by_tile_and_mask(members: DataFrame, min_shared: int, closest: int) -> DataFrame:
+    """Count pairs by tile in the baskets without a `bit`, and add the bits that their items have in common."""
+    profiles = members.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or("bit").alias("mask"))
+    profiles = scratch_table(profiles.where("mask != 0"))
+    pairs = (
+        _count_by_tile(members.where("bit = 0"))
+        .unionByName(_closest_by_mask(profiles, min_shared, closest).withColumn("shared", F.lit(0)))
+        .groupBy("item", "other")
+        .agg(F.sum("shared").alias("in_tiles"))
+    )
+    for side in ("item", "other"):
+        pairs = lookup_join(pairs, profiles.select("item", "mask").toDF(side, f"{side}_mask"), [side], "left")
+    in_masks = F.zeroifnull(F.bit_count(F.col("item_mask").bitwiseAND(F.col("other_mask"))))
+    return pairs.select("item", "other", (F.col("in_tiles") + in_masks).alias("shared"))
+
+
 def _closest_by_mask(profiles: DataFrame, min_shared: int, closest: int) -> DataFrame:
     """Name the pairs that could be among an item's closest through the masked baskets alone.
 
     Items with equal masks share equally many of those baskets with anyone, so the rarest of them are
     the most similar. One more than `closest` is kept, as an item is no partner of its own.
     """
-    eligible = profiles.where(f"bit_count(mask) >= {min_shared}")
-    partners = top_per_group(eligible, ["mask"], "baskets, item", closest + 1)
-    places = f"explode(filter(sequence(0, {_MASK_BITS - 1}), place -> getbit(mask, place) = 1)) AS place"
+    eligible = profiles.where(F.bit_count("mask") >= min_shared)
+    partners = top_per_group(eligible, ["mask"], ["baskets", "item"], closest + 1)
+    all_places = F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))
+    places = F.explode(F.filter(all_places, lambda place: F.getbit("mask", place) == 1))
     met = lookup_join(
-        repartition_fully(eligible, "item").selectExpr("item", "mask", places),
-        partners.selectExpr("item AS other", "mask AS other_mask", places),
+        repartition_fully(eligible, "item").select("item", "mask", places.alias("place")),
+        partners.select("item", "mask", places).toDF("other", "other_mask", "place"),
         ["place"],
     )
-    is_first_meeting = "mask & other_mask & (shiftleft(1L, place) - 1) = 0"
-    qualified = met.where(f"item != other AND {is_first_meeting} AND bit_count(mask & other_mask) >= {min_shared}")
-    return qualified.selectExpr("least(item, other) AS item", "greatest(item, other) AS other", "0L AS shared")
+    common = F.col("mask").bitwiseAND(F.col("other_mask"))
+    is_first_meeting = common.bitwiseAND(_bit_at("place") - 1) == 0
+    qualified = met.where("item != other").where(is_first_meeting & (F.bit_count(common) >= min_shared))
+    return qualified.select(F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other"))
+
+
+def _bit_at(place: str) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)

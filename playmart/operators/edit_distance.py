@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from playmart.functions.columns import truncated_div
 from playmart.operators.joins import lookup_join
 
 
@@ -20,27 +22,32 @@ def edit_distance_join(
 
     A pair is repeated for every segment by which it was found.
     """
-    segments = max_distance + 1
-    start = f"(_segment * _length div {segments})"
-    width = f"((_segment + 1) * _length div {segments} - {start})"
+    segment, length, growth, shift = map(F.col, ("_segment", "_target_length", "_growth", "_shift"))
+    start = truncated_div(segment * length, max_distance + 1)
+    width = truncated_div((segment + 1) * length, max_distance + 1) - start
+
+    def piece(text: str, offset: Column) -> Column:
+        return F.xxhash64(length, segment, F.substr(text, offset + 1, width)).alias("_piece")
+
+    index = (
+        targets.withColumn("_target_length", F.length(target_text))
+        .withColumn("_segment", _each(0, max_distance))
+        .select(*targets.columns, piece(target_text, start))
+    )
     # A segment has moved by no more than the edits before it, nor, seen from the end, by more than those after it.
-    placements = [
-        f"struct({growth} AS _growth, {segment} AS _segment, {shift} AS _shift)"
-        for growth in range(-max_distance, max_distance + 1)
-        for segment in range(segments)
-        for shift in range(-segment, segment + 1)
-        if abs(growth - shift) <= max_distance - segment
-    ]
-    index = targets.selectExpr(
-        "*", f"length({target_text}) AS _length", f"explode(sequence(0, {max_distance})) AS _segment"
-    ).selectExpr(*targets.columns, f"xxhash64(_length, _segment, substr({target_text}, {start} + 1, {width})) _piece")
-    piece = f"substr({probe_text}, {start} + _shift + 1, {width})"
     lookups = (
-        probes.selectExpr("*", f"inline(array({', '.join(placements)}))")
-        .selectExpr("*", f"length({probe_text}) - _growth AS _length")
-        .where(f"_length >= 0 AND {start} + _shift BETWEEN 0 AND length({probe_text}) - {width}")
-        .selectExpr(*probes.columns, f"xxhash64(_length, _segment, {piece}) AS _piece")
+        probes.withColumn("_growth", _each(-max_distance, max_distance))
+        .withColumn("_segment", _each(0, max_distance))
+        .withColumn("_shift", _each(-segment, segment))
+        .where(F.abs(growth - shift) <= max_distance - segment)
+        .withColumn("_target_length", F.length(probe_text) - growth)
+        .where((length >= 0) & (start + shift).between(0, F.length(probe_text) - width))
+        .select(*probes.columns, piece(probe_text, start + shift))
     )
     candidates = lookup_join(lookups, index, [*on, "_piece"]).drop("_piece")
-    distance = f"levenshtein({probe_text}, {target_text}, {max_distance}) AS distance"
-    return candidates.selectExpr("*", distance).where("distance >= 0")
+    distance = F.levenshtein(probe_text, target_text, max_distance)
+    return candidates.withColumn("distance", distance).where("distance >= 0")
+
+
+def _each(first: Column | int, last: Column | int) -> Column:
+    return F.explode(F.sequence(F.lit(first), F.lit(last)))

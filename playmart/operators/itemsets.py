@@ -7,10 +7,11 @@ list every subset of that playlist.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmart.functions import exprs
-from playmart.operators.joins import lookup_join, repartition_fully
-from playmart.session import materialize, scratch_table
+from playmart.operators.joins import lookup_join
+from playmart.operators.partitioning import repartition_fully
+from playmart.scratch import materialize, scratch_table
 
 
 def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
@@ -20,23 +21,23 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     frequent items. With `min_baskets` a fixed share s of all baskets, there are no more of those than
     the mean basket size divided by s, however large the data or any one basket is.
     """
-    frequent = members.groupBy("item").count().where(f"count >= {min_baskets}").select("item")
+    frequent = members.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
     contents = (
-        lookup_join(members, frequent, ["item"], "semi")
+        lookup_join(members, scratch_table(frequent), ["item"], "semi")
         .groupBy("basket")
-        .agg(*exprs("sort_array(collect_list(item)) AS rest"))
-        .where("size(rest) > 1")
+        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
     )
-    baskets = materialize(repartition_fully(contents, "rest").groupBy("rest").agg(*exprs("count(*) AS copies")))
+    # Equal tails are merged, and the tails of one long basket go to different tasks.
+    tails = _take_next(contents, "a").where("size(rest) > 0").groupBy("a", "rest").agg(F.count("*").alias("copies"))
+    held_pairs = _take_next(materialize(repartition_fully(tails, "a", "rest")), "b")
 
     def counted(sets: DataFrame, *names: str) -> DataFrame:
-        return sets.groupBy(*names).agg(*exprs("sum(copies) AS baskets")).where(f"baskets >= {min_baskets}")
+        return sets.groupBy(*names).agg(F.sum("copies").alias("baskets")).where(F.col("baskets") >= min_baskets)
 
-    held_pairs = _take_next(_take_next(baskets, "a"), "b")
     pairs = scratch_table(counted(held_pairs, "a", "b"))
 
-    def if_frequent(sets: DataFrame, first: str, second: str) -> DataFrame:
-        return lookup_join(sets, pairs.selectExpr(f"a AS {first}", f"b AS {second}"), [first, second], "semi")
+    def if_frequent(sets: DataFrame, *pair: str) -> DataFrame:
+        return lookup_join(sets, pairs.select("a", "b").toDF(*pair), pair, "semi")
 
     extended = _take_next(if_frequent(held_pairs, "a", "b"), "c").drop("rest")
     triples = counted(if_frequent(if_frequent(extended, "a", "c"), "b", "c"), "a", "b", "c")
@@ -45,6 +46,5 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
 
 def _take_next(sets: DataFrame, name: str) -> DataFrame:
     """Extend each set by each item of its sorted `rest`, leaving the greater items as the new rest."""
-    kept = [column for column in sets.columns if column != "rest"]
-    taken = sets.selectExpr("*", f"posexplode(rest) AS (place, {name})")
-    return taken.selectExpr(*kept, name, "slice(rest, place + 2, size(rest)) AS rest")
+    taken = sets.select("*", F.posexplode("rest").alias("place", name))
+    return taken.withColumn("rest", F.slice("rest", F.col("place") + 2, F.size("rest"))).drop("place")

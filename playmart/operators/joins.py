@@ -1,28 +1,22 @@
-"""Joins and repartitioning that depend on how large and how skewed the inputs are."""
+"""Joins whose large side may hold much of its rows under one key."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Sequence
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions import exprs
+from playmart.operators.partitioning import estimated_bytes
+
+JoinType = Literal["inner", "left", "semi", "anti"]
 
 # A hot key is cut into slices of about this many rows.
 SLICE_ROWS = 10_000
-# At most this many keys are sliced, which bounds their broadcast list at 16 bytes each. Any other
-# key holds less than a 100,000th of the rows and is joined whole.
+# The hottest keys, up to this many, are sliced, which bounds their broadcast list at 16 bytes each.
+# Any other key holds less than a 100,000th of the rows and is joined whole.
 MAX_HOT_KEYS = 100_000
-# Inputs between these sizes are worth a shuffle before costly per-row work; see `spread`.
-SPREAD_MIN_BYTES = 512 * 1024
-SPREAD_MAX_BYTES_PER_CORE = 4 * 1024 * 1024
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Ask the optimizer how large `rows` are. No job runs."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -30,56 +24,37 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out an input that has too few file splits to occupy every core. A large one is left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = SPREAD_MIN_BYTES < estimated_bytes(rows) < cores * SPREAD_MAX_BYTES_PER_CORE
-    return rows.repartition(cores) if worthwhile else rows
-
-
-def repartition_fully(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by `keys` into all of the session's partitions, ahead of a step that multiplies rows.
-
-    Adaptive execution judges by the bytes going in, and would merge partitions that are about to grow.
-    """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
-
-
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
-    """Join skewed `rows` with a smaller `lookup`. `how` is inner, left, semi or anti.
-
-    A lookup that passes the size check is broadcast. Beyond that the join is salted.
-    """
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:
+    """Join skewed `rows` with a smaller `lookup`: by broadcast if it passes the size check, and else salted."""
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), on, how)
+        return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, how)
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner", slice_rows: int = SLICE_ROWS
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: JoinType = "inner", slice_rows: int = SLICE_ROWS
 ) -> DataFrame:
     """Shuffle-join, cutting each hot key of `rows` into slices that all get a copy of its `lookup` rows.
 
-    The salt depends on a row's values and its partition but not on the order of rows. So a retried
-    task sends every row where it went before, and exact copies are still spread.
+    The keys of `rows` are read once more to count them. The salt depends on a row's values and its
+    partition but not on the order of rows. So a retried task sends every row where it went before,
+    and exact copies are still spread.
     """
-    key_hash = f"xxhash64({', '.join(on)}) AS _key"
+    if rows.select(*on).dtypes != lookup.select(*on).dtypes:
+        raise TypeError(f"both sides need the same types in {list(on)}, or equal keys would hash differently")
+    key_hash = F.xxhash64(*on).alias("_key")
     hot_keys = F.broadcast(
-        rows.groupBy(*exprs(key_hash))
-        .agg(*exprs(f"ceil(count(*) / {slice_rows}) AS _slices"))
+        rows.groupBy(key_hash)
+        .agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
         .where("_slices > 1")
         .orderBy(F.desc("_slices"), "_key")
         .limit(MAX_HOT_KEYS)
     )
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        return side.selectExpr("*", key_hash).join(hot_keys, "_key", "left").selectExpr(*side.columns, salt)
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.select("*", key_hash).join(hot_keys, "_key", "left").select(*side.columns, salt.alias("_salt"))
 
-    slices = "coalesce(_slices, 1)"
-    left = salted(rows, f"pmod(xxhash64({', '.join(rows.columns)}, spark_partition_id()), {slices}) AS _salt")
-    right = salted(lookup, f"explode(sequence(0L, {slices} - 1)) AS _salt")
+    slices = F.coalesce("_slices", F.lit(1))
+    left = salted(rows, F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), slices))
+    right = salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
     return left.join(right, [*on, "_salt"], how).drop("_salt")

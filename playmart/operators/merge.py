@@ -5,14 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def upsert(target: DataFrame, source: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, key: Sequence[str], attributes: Sequence[str]) -> DataFrame:
     """Merge two tables that each hold one row per key. A source row wins whole, nulls included.
 
     The column `action` tells whether a row was inserted, updated or left unchanged.
     """
-    packed = f"struct({', '.join(attributes)})"
-    both = target.selectExpr(key, f"{packed} AS old").join(source.selectExpr(key, f"{packed} AS new"), key, "full")
-    action = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL OR new <=> old THEN 'unchanged' ELSE 'updated' END"
-    return both.selectExpr(key, "coalesce(new, old) AS merged", f"{action} AS action").select(key, "merged.*", "action")
+    packed = F.struct(*attributes)
+    both = target.select(*key, packed.alias("old")).join(source.select(*key, packed.alias("new")), list(key), "full")
+    old, merged = F.col("old"), F.coalesce("new", "old")
+    action = F.when(old.isNull(), "inserted").when(merged == old, "unchanged").otherwise("updated")
+    return both.withColumns({"merged": merged, "action": action}).select(*key, "merged.*", "action")

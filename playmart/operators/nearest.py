@@ -1,23 +1,28 @@
-"""Exact nearest neighbours on the globe, with work that stays near linear however points crowd.
+"""Exact nearest neighbours on the globe, with work that stays near linear where points crowd.
 
-Points at one position form a site. Each site gets an upper bound on the distance to its last
-neighbour from the sites beside it on a Z-order curve. It then searches a grid whose cells are about
-as wide as that bound: metres in a city centre, kilometres in the country.
+A point gets an upper bound on the distance to its last neighbour from the points beside it on a
+Z-order curve. It then searches a grid whose cells are about as wide as that bound: metres in a city
+centre, kilometres in the country.
+
+Distances are whole metres, so in a dense crowd countless points tie at 0 and only ids decide. A crowd
+is a spot, a cube too small for any distance but 0, with enough points to fill a list. It searches once
+for all of its points, and only for ids that are no greater than those it already has.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from playmart.functions import exprs
-from playmart.functions.geo import cartesian, distance_m
+from playmart.functions.columns import evaluated_once
+from playmart.functions.geo import cartesian, distance_m, z_order
 from playmart.operators.joins import lookup_join
 from playmart.operators.ranking import top_per_group
-from playmart.session import materialize
+from playmart.scratch import materialize
 
-_SITE = ["latitude", "longitude"]
 _AXES = ("x", "y", "z")
-_CURVE_BITS = 26
+# The edge of a spot. Its diagonal is just under half a metre.
+_SPOT_M = 0.28
 # Each grid's cells are this many times as wide as those of the one before.
 _GRID_FACTOR = 4
 
@@ -25,65 +30,59 @@ _GRID_FACTOR = 4
 def nearest_neighbours(points: DataFrame, count: int, max_distance_m: int) -> DataFrame:
     """Find each point's `count` nearest others within a distance.
 
-    `points` has a unique `id`, `latitude` and `longitude`. The result has `id`, `rank`, `neighbor_id`
-    and `distance_m` in whole metres. Equal distances are ranked by id.
+    `points` has a unique `id` and a `position`, and is read twice. The result has `id`, `rank`,
+    `neighbor_id` and `distance_m` in whole metres. Equal distances are ranked by id.
     """
-    # A site's list serves all of its points, and each of them may have to strike itself off.
+    # Every search also finds the point itself.
     wanted = count + 1
-    sites = top_per_group(points, _SITE, "id", wanted).groupBy(*_SITE).agg(*exprs("collect_list(id) AS ids"))
-    coordinates = (f"{value} AS {axis}" for axis, value in zip(_AXES, cartesian(*_SITE), strict=True))
-    on_curve = sites.selectExpr("*", *coordinates, f"{_z_order()} AS curve").repartitionByRange("curve")
-    sites = materialize(on_curve.selectExpr("*", "spark_partition_id() AS stretch"))
-
-    found = _search(_with_radius(sites, wanted, max_distance_m), sites, max_distance_m)
-    lists = (
-        top_per_group(found, _SITE, "distance_m, neighbor_id", wanted)
-        .groupBy(*_SITE)
-        .agg(*exprs("sort_array(collect_list(struct(distance_m, neighbor_id))) AS nearest"))
-    )
-    others = f"posexplode(slice(filter(nearest, n -> n.neighbor_id != id), 1, {count})) AS (place, other)"
-    ranked = lookup_join(points, lists, _SITE).selectExpr("id", others)
-    return ranked.selectExpr("id", "place + 1 AS rank", "other.neighbor_id", "other.distance_m")
+    spot = F.struct(*(F.floor(F.col(axis) / _SPOT_M).alias(axis) for axis in _AXES))
+    placed = points.withColumns(cartesian("position")).withColumn("spot", spot)
+    # Of the points at one position, only those with the smallest ids can be anyone's neighbour.
+    on_curve = top_per_group(placed, ["position"], ["id"], wanted).withColumn("curve", z_order("position"))
+    candidates = materialize(on_curve.repartitionByRange("curve", "id").withColumn("stretch", F.spark_partition_id()))
 
+    crowds = materialize(top_per_group(candidates, ["spot"], ["id"], wanted).where(F.col("rank") == wanted))
+    loners = lookup_join(_with_radius(candidates, wanted, max_distance_m), crowds.select("spot"), ["spot"], "anti")
+    shortlists = _search(crowds.withColumn("radius", F.lit(1.0)), candidates, 1).where("neighbor_id <= id")
 
-def _z_order() -> str:
-    scale = 2**_CURVE_BITS - 1
-    cells = (f"floor((latitude + 90) / 360 * {scale})", f"floor((longitude + 180) / 360 * {scale})")
-    # Binary digits read in base 4 have a zero between every two bits.
-    row, column = (f"CAST(conv(bin({cell}), 4, 10) AS BIGINT)" for cell in cells)
-    return f"({row} * 2 + {column})"
+    pairs = _search(loners, candidates, max_distance_m + 2).unionByName(
+        lookup_join(placed.select("id", "position", "spot"), shortlists.drop("id", "position"), ["spot"])
+    )
+    near = (
+        pairs.where("id != neighbor_id")
+        .withColumn("distance_m", F.floor(distance_m("position", "neighbor_position") + 0.5))
+        .where(F.col("distance_m") <= max_distance_m)
+    )
+    nearest = top_per_group(near, ["id"], ["distance_m", "neighbor_id"], count)
+    return nearest.select("id", "rank", "neighbor_id", "distance_m")
 
 
-def _with_radius(sites: DataFrame, wanted: int, max_distance_m: int) -> DataFrame:
-    """Add a `radius` that holds `wanted` points, or the limit. One metre more covers ties after rounding."""
-    beside = f"OVER (PARTITION BY stretch ORDER BY curve ROWS BETWEEN {wanted} PRECEDING AND {wanted} FOLLOWING)"
-    distance = distance_m(*_SITE, "s.latitude", "s.longitude")
-    distances = f"sort_array(flatten(transform(beside, s -> array_repeat({distance}, s.points))))"
-    return sites.selectExpr(
-        "*", f"collect_list(struct(latitude, longitude, size(ids) AS points)) {beside} AS beside"
-    ).selectExpr(*_SITE, *_AXES, f"least(get({distances}, {wanted - 1}), {max_distance_m}) + 1.01 AS radius")
+def _with_radius(candidates: DataFrame, wanted: int, max_distance_m: int) -> DataFrame:
+    """Add a `radius` that holds `wanted` points, or the limit. One metre more covers ties in whole metres."""
+    beside = Window.partitionBy("stretch").orderBy("curve", "id").rowsBetween(-wanted, wanted)
+    distances = F.sort_array(F.transform("beside", lambda other: distance_m("position", other)))
+    radius = F.least(F.get(distances, wanted - 1), F.lit(max_distance_m)) + 1.01
+    with_beside = candidates.withColumn("beside", F.collect_list("position").over(beside))
+    return with_beside.withColumn("radius", evaluated_once(radius)).drop("beside")
 
 
-def _search(seekers: DataFrame, sites: DataFrame, max_distance_m: int) -> DataFrame:
-    """Pair each seeking site with the points within its radius."""
-    widths = [_GRID_FACTOR]
-    while widths[-1] < max_distance_m + 2:
+def _search(seekers: DataFrame, candidates: DataFrame, max_radius: int) -> DataFrame:
+    """Pair each seeker with the candidates in the grid cells that its `radius` touches."""
+    widths = [1]
+    while widths[-1] < max_radius:
         widths.append(widths[-1] * _GRID_FACTOR)
-    all_widths = f"array({', '.join(map(str, widths))})"
-    index = sites.selectExpr("*", f"explode({all_widths}) AS width").selectExpr(
-        "width",
-        *(f"floor({axis} / width) AS cell_{axis}" for axis in _AXES),
-        "latitude AS other_latitude",
-        "longitude AS other_longitude",
-        "ids",
+    all_widths, width, radius = F.lit(widths), F.col("width"), F.col("radius")
+
+    index = candidates.withColumn("width", F.explode(all_widths)).select(
+        F.col("id").alias("neighbor_id"),
+        F.col("position").alias("neighbor_position"),
+        width,
+        *(F.floor(F.col(axis) / width).alias(axis) for axis in _AXES),
     )
-    probes = seekers.selectExpr("*", f"explode(slice(filter({all_widths}, w -> w >= radius), 1, 1)) AS width")
+    narrowest = F.array_min(F.filter(all_widths, lambda option: option >= radius))
+    probes = seekers.select("id", "position", "spot", radius, *_AXES, evaluated_once(narrowest).alias("width"))
     for axis in _AXES:
-        cells = f"sequence(floor(({axis} - radius) / width), floor(({axis} + radius) / width))"
-        probes = probes.selectExpr("*", f"explode({cells}) AS cell_{axis}")
-    return (
-        probes.join(index, ["width", *(f"cell_{axis}" for axis in _AXES)])
-        .selectExpr(*_SITE, "radius", "ids", f"{distance_m(*_SITE, 'other_latitude', 'other_longitude')} AS exact")
-        .where(f"exact <= radius AND exact < {max_distance_m + 0.5}")
-        .selectExpr(*_SITE, "floor(exact + 0.5) AS distance_m", "explode(ids) AS neighbor_id")
-    )
+        cells = F.sequence(F.floor((F.col(axis) - radius) / width), F.floor((F.col(axis) + radius) / width))
+        probes = probes.withColumn(axis, F.explode(cells))
+    found = lookup_join(index, probes, ["width", *_AXES])
+    return found.select("id", "position", "spot", "neighbor_id", "neighbor_position")

@@ -1,15 +1,20 @@
-"""Weighted PageRank by power iteration."""
+"""Weighted PageRank by power iteration.
+
+The edges are partitioned by their source once and stay where they are. A step shuffles only the
+scores, summed per target before they leave a task.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmart.functions import exprs
 from playmart.operators.joins import lookup_join
-from playmart.session import materialize, measured, scratch_table
+from playmart.operators.partitioning import repartition_fully
+from playmart.scratch import materialize, measured, scratch_table
 
-# A task walks about this many edges. A node with more is dealt over several tasks.
-EDGES_PER_TASK = 1_000_000
+# A node with more outgoing edges than this has them dealt over several tasks.
+SLICE_EDGES = 100_000
 _STEPS_PER_CHECKPOINT = 6
 
 
@@ -18,39 +23,40 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-7,
     max_steps: int = 600,
-    edges_per_task: int = EDGES_PER_TASK,
+    slice_edges: int = SLICE_EDGES,
 ) -> DataFrame:
     """Give each `node` its `score`, iterating until no score changes by more than `tolerance` of itself.
 
     `edges` has `node`, `target` and `weight`, and is read several times. Every node must occur in
     `node`; a null `target` names a node without adding an edge. Scores add up to 1.
     """
+    outflow, score = F.col("outflow"), F.col("score")
     per_node = edges.groupBy("node").agg(
-        *exprs("sum(if(target IS NULL, 0, weight)) AS outflow", f"count(*) div {edges_per_task} + 1 AS slices")
+        F.sum(F.when(F.isnotnull("target"), F.col("weight"))).alias("outflow"),
+        F.ceil(F.count("*") / slice_edges).alias("slices"),
+    )
+    nodes, graph = measured(
+        scratch_table, per_node, nodes=F.count("*"), dead_ends=F.count_if(outflow.isNull()), slices=F.max("slices")
     )
-    nodes, graph = measured(scratch_table, per_node, "count(*) AS nodes", "count_if(outflow = 0) AS dead_ends")
     if not graph["nodes"]:
-        return nodes.selectExpr("node", "0D AS score")
+        return nodes.select("node", F.lit(0.0).alias("score"))
 
-    partitions = edges.count() // edges_per_task + 1
-    links = _links(edges, nodes).repartition(partitions, "node", "slice").sortWithinPartitions("node", "slice")
-    scores = nodes.selectExpr("node", "slices", f"1D / {graph['nodes']} AS score")
+    keys = ["node", "slice"] if graph["slices"] > 1 else ["node"]
+    links = repartition_fully(_links(edges, nodes), *keys).persist()
+    scores = nodes.withColumn("score", F.lit(1 / graph["nodes"]))
     stranded = graph["dead_ends"] / graph["nodes"]
     try:
-        links.persist()
         for _ in range(0, max_steps, _STEPS_PER_CHECKPOINT):
             # The share of walkers at dead ends is refreshed only at checkpoints. The fixed point is the same.
             jump = (1 - damping + damping * stranded) / graph["nodes"]
-            for _ in range(_STEPS_PER_CHECKPOINT):
-                scores = _step(scores, links, damping, jump)
             scores, state = measured(
                 materialize,
-                scores,
-                "sum(score) AS total",
-                "sum(if(is_dead_end, score, 0)) AS stranded",
-                "max(abs(score - previous) / score) AS change",
+                _walk(scores, links, keys, damping, jump),
+                total=F.sum(score),
+                stranded=F.sum(F.when(F.col("is_dead_end"), score).otherwise(0)),
+                change=F.max(F.abs(score - F.col("previous")) / score),
             )
-            scores = scores.selectExpr("node", "slices", f"score / {state['total']!r}D AS score")
+            scores = scores.withColumn("score", score / state["total"])
             stranded = state["stranded"] / state["total"]
             if max(state["change"], abs(state["total"] - 1)) < tolerance:
                 return scores.select("node", "score")
@@ -61,19 +67,34 @@ def pagerank(
 
 def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Turn weights into shares. Each node also gets a loop without weight, which carries its own state along."""
-    onward = lookup_join(edges.where("target IS NOT NULL"), nodes, ["node"]).selectExpr(
-        "node", "pmod(xxhash64(target), slices) AS slice", "target", "weight / outflow AS share"
+    onward = lookup_join(edges.where("target IS NOT NULL"), nodes, ["node"]).select(
+        "node",
+        "target",
+        F.pmod(F.xxhash64("target"), "slices").alias("slice"),
+        (F.col("weight") / F.col("outflow")).alias("share"),
+    )
+    loops = nodes.select(
+        "node",
+        F.col("node").alias("target"),
+        F.lit(0).alias("slice"),
+        F.lit(0.0).alias("share"),
+        F.col("slices").alias("own_slices"),
+        F.isnull("outflow").alias("own_dead_end"),
     )
-    loops = nodes.selectExpr("node", "0L AS slice", "node AS target", "0D AS share", "outflow = 0 AS is_dead_end")
     return onward.unionByName(loops, allowMissingColumns=True)
 
 
-def _step(scores: DataFrame, links: DataFrame, damping: float, jump: float) -> DataFrame:
-    sent = scores.selectExpr("node", "slices", "score", "explode(sequence(0L, slices - 1)) AS slice")
-    received = exprs(
-        f"{jump!r}D + {damping!r}D * sum(score * share) AS score",
-        "max(if(is_dead_end IS NULL, NULL, score)) AS previous",
-        "max(if(is_dead_end IS NULL, NULL, slices)) AS slices",
-        "max(is_dead_end) AS is_dead_end",
-    )
-    return links.join(sent.hint("merge"), ["node", "slice"]).groupBy(*exprs("target AS node")).agg(*received)
+def _walk(scores: DataFrame, links: DataFrame, keys: list[str], damping: float, jump: float) -> DataFrame:
+    """Take the steps up to the next checkpoint. `previous` is the score before the last of them."""
+    each_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    received = [
+        (jump + damping * F.sum(F.col("score") * F.col("share"))).alias("score"),
+        F.max(F.when(F.isnotnull("own_slices"), F.col("score"))).alias("previous"),
+        F.max("own_slices").alias("slices"),
+        F.max("own_dead_end").alias("is_dead_end"),
+    ]
+    for _ in range(_STEPS_PER_CHECKPOINT):
+        sent = (scores.withColumn("slice", each_slice) if "slice" in keys else scores).select(*keys, "score")
+        arrived = links.join(sent.hint("shuffle_hash"), keys).groupBy("target").agg(*received)
+        scores = arrived.withColumnRenamed("target", "node")
+    return scores

@@ -1,64 +1,55 @@
-"""Ordering and numbering without a window over a whole table or a whole group."""
+"""Ordering and numbering without sending a whole table or a whole group to one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions import exprs
-from playmart.session import materialize
+from playmart.functions.columns import ColumnOrName
+from playmart.operators.frames import literal_rows
+from playmart.operators.partitioning import sort_across_partitions
+from playmart.scratch import materialize
 
-# `monotonically_increasing_id` keeps the row's position in this many low bits, below the partition.
-_POSITION_BITS = 33
 
-
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
-    """Keep the first `count` rows of each group in the SQL ordering `order`, numbered as `rank`.
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
+    """Keep the first `count` rows of each group, numbered from 1 as `rank`.
 
     Spark applies this limit in every task before the shuffle, so a hot group arrives already cut down.
     """
-    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS rank"
-    return rows.selectExpr("*", rank).where(f"rank <= {count}")
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Reduce each key to its greatest row by the columns `order`, null lowest. Other columns are dropped."""
-    best = rows.groupBy(*keys).agg(*exprs(f"max(struct({', '.join(order)})) AS _best"))
-    return best.select(*keys, "_best.*")
-
-
-def sort_across_partitions(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    """Sort rows into partitions that cover ascending ranges.
-
-    Unlike `orderBy`, this lets a value that holds much of the table span several partitions.
-    """
-    return rows.repartitionByRange(*order, F.spark_partition_id()).sortWithinPartitions(*order)
+    return rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_best")).select(*keys, "_best.*")
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[str | Column], name: str, start: int = 0, running_sum: str | None = None
+    rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 0, cumulate: str | None = None
 ) -> DataFrame:
-    """Add `name`, consecutive numbers from `start` in the given order.
+    """Sort rows across partitions and add `name`, consecutive numbers from `start`.
 
-    If `running_sum` names a column, its `running_sum` in that order and its `total_sum` are added too.
+    If `cumulate` names an integer column, its `running_sum` in that order and its `total_sum` are added too.
     The sorted rows are materialized first, because range bounds are sampled and would differ in a
-    second pass. Only one row for each partition goes through a single task and is broadcast.
+    second pass. Only one row for each partition is collected and broadcast.
     """
-    placed = materialize(sort_across_partitions(rows, order).selectExpr("*", "monotonically_increasing_id() AS _at"))
-    placed = placed.selectExpr("*", f"shiftright(_at, {_POSITION_BITS}) AS _part")
-    offsets = (
-        placed.groupBy("_part")
-        .agg(*exprs("count(*) AS _rows", f"sum({running_sum or 0}) AS _sum"))
-        .selectExpr(
-            "_part",
-            "sum(_rows) OVER (ORDER BY _part) - _rows AS _rows_before",
-            "sum(_sum) OVER (ORDER BY _part) - _sum AS _sum_before",
-            "sum(_sum) OVER () AS total_sum",
-        )
-    )
-    added = [f"{start} + _rows_before + (_at & {2**_POSITION_BITS - 1}) AS {name}"]
-    if running_sum:
-        added += [f"_sum_before + sum({running_sum}) OVER (PARTITION BY _part ORDER BY _at) AS running_sum", "total_sum"]
-    return placed.join(F.broadcast(offsets), "_part").selectExpr(*rows.columns, *added)
+    # Within one partition, these ids are consecutive.
+    whereabouts = {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    placed = materialize(sort_across_partitions(rows, order).withColumns(whereabouts))
+    summaries = placed.groupBy("_part").agg(F.min("_id"), F.count("*"), F.sum(cumulate or F.lit(0)))
+
+    offsets, next_number, sum_so_far = [], start, 0
+    for part, first_id, part_rows, part_sum in sorted(summaries.collect()):
+        offsets.append((part, next_number - first_id, sum_so_far))
+        next_number += part_rows
+        sum_so_far += part_sum
+    shifts = literal_rows(rows.sparkSession, offsets, "_part int, _shift bigint, _sum_before bigint")
+
+    added = {name: F.col("_id") + F.col("_shift")}
+    if cumulate:
+        added["running_sum"] = F.col("_sum_before") + F.sum(cumulate).over(Window.partitionBy("_part").orderBy("_id"))
+        added["total_sum"] = F.lit(sum_so_far).cast("bigint")
+    return placed.join(F.broadcast(shifts), "_part").withColumns(added).select(*rows.columns, *added)

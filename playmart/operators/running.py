@@ -1,69 +1,72 @@
 """Running aggregates over ordered groups of any size.
 
 A window by user or session sends the whole group to one task. Here a group is cut into blocks of
-neighbouring positions instead. A window runs inside each block, a second one runs over one summary
-row for each block, and the two results are combined. Lag, lead, carrying a value forward and running
-totals are all minima, maxima or sums over the earlier or the later rows.
+neighbouring positions instead. A first window runs over one summary row for each block and works out
+what the other blocks contribute. That is put beside the block as one more row, and a second window
+runs inside each block. Lag, lead, carrying a value forward and running totals are all minima, maxima
+or sums over the earlier or the later rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import Literal, NamedTuple
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from playmart.functions import exprs
-from playmart.functions.epoch import floor_div
+from playmart.functions.columns import ColumnOrName, as_column, floor_to
 
-Function = Literal["min", "max", "sum"]
-
-_COMBINE = {"min": "least({}, {})", "max": "greatest({}, {})", "sum": "coalesce({}, 0) + coalesce({}, 0)"}
+# `F.min`, `F.max` or `F.sum`: an aggregate that also combines its own partial results.
+Aggregate = Callable[[ColumnOrName], Column]
 
 
 class Running(NamedTuple):
-    function: Function
-    value: str
-    direction: Literal["ASC", "DESC"]
+    """An aggregate over the rows on one side of each row; see `earlier` and `later`."""
+
+    aggregate: Aggregate
+    value: Column
+    looks_back: bool
 
-    def over(self, value: str, partition: Sequence[str], position: str) -> str:
-        frame = f"ORDER BY {position} {self.direction} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return f"{self.function}({value}) OVER (PARTITION BY {', '.join(partition)} {frame})"
+    def over(self, column: str, partition: Sequence[str], position: str) -> Column:
+        window = Window.partitionBy(*partition).orderBy(position if self.looks_back else F.desc(position))
+        return self.aggregate(column).over(window.rangeBetween(Window.unboundedPreceding, -1))
 
 
-def earlier(function: Function, value: str) -> Running:
-    """Aggregate the expression `value` over the group's rows at strictly smaller positions."""
-    return Running(function, value, "ASC")
+def earlier(aggregate: Aggregate, value: ColumnOrName) -> Running:
+    """Aggregate `value` over the group's rows at strictly smaller positions."""
+    return Running(aggregate, as_column(value), looks_back=True)
 
 
-def later(function: Function, value: str) -> Running:
-    """Aggregate the expression `value` over the group's rows at strictly greater positions."""
-    return Running(function, value, "DESC")
+def later(aggregate: Aggregate, value: ColumnOrName) -> Running:
+    """Aggregate `value` over the group's rows at strictly greater positions."""
+    return Running(aggregate, as_column(value), looks_back=False)
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], position: str, block_width: int, **aggregates: Running
+    rows: DataFrame, keys: Sequence[str], position: str, block_width: int, **wanted: Running
 ) -> DataFrame:
-    """Add one column for each of the `aggregates`. Over no rows a sum is 0 and an extreme is null.
+    """Add one column for each of the `wanted` aggregates, which is null where it covers no row.
 
-    `position` is a bigint column. Neither it nor the `keys` may be null. A task receives the rows of a
-    group within `block_width` positions, or one row for each of the group's blocks.
+    `position` is a bigint column without nulls. A task receives the rows of a group within
+    `block_width` positions, or one row for each of the group's blocks.
     """
     block = [*keys, "_block"]
-    blocked = rows.selectExpr("*", f"{floor_div(position, block_width)} AS _block")
+    values = {name: running.value for name, running in wanted.items()}
+    blocked = rows.withColumns({"_block": floor_to(position, block_width), **values})
+
+    sides = sorted({-1 if running.looks_back else block_width for running in wanted.values()})
     from_other_blocks = (
         blocked.groupBy(*block)
-        .agg(*exprs(*(f"{run.function}({run.value}) AS _all_{name}" for name, run in aggregates.items())))
-        .selectExpr(
-            *block, *(f"{run.over(f'_all_{name}', keys, '_block')} AS _far_{name}" for name, run in aggregates.items())
-        )
-        .where(" OR ".join(f"_far_{name} IS NOT NULL" for name in aggregates))
+        .agg(*(running.aggregate(name).alias(name) for name, running in wanted.items()))
+        .withColumns({name: running.over(name, keys, "_block") for name, running in wanted.items()})
+        .dropna("all", subset=list(wanted))
+        .withColumn("_side", F.explode(F.lit(sides)))
+        .withColumn(position, F.col("_block") + F.col("_side"))
     )
-    within_block = blocked.selectExpr(
-        "*", *(f"{run.over(run.value, block, position)} AS _near_{name}" for name, run in aggregates.items())
+    return (
+        blocked.unionByName(from_other_blocks, allowMissingColumns=True)
+        .withColumns({name: running.over(name, block, position) for name, running in wanted.items()})
+        .where("_side IS NULL")
+        .drop("_block", "_side")
     )
-    combined = [
-        f"{_COMBINE[run.function].format(f'_near_{name}', f'_far_{name}')} AS {name}"
-        for name, run in aggregates.items()
-    ]
-    return within_block.join(from_other_blocks, block, "left").selectExpr(*rows.columns, *combined)

@@ -10,11 +10,14 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from playmart.functions import exprs
+from playmart.functions.columns import ColumnOrName, as_column
 from playmart.operators.joins import lookup_join
-from playmart.session import scratch_table
+from playmart.scratch import scratch_table
+
+_PAIR = ("small", "small_size", "large", "large_size")
 
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
@@ -23,32 +26,37 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int) -> Data
     `members` holds distinct `owner` and `item`, and is read several times. Sets smaller than
     `min_size` take no part. `shared` is the size of a pair's intersection.
     """
+    candidates = scratch_table(_candidates(members, threshold, min_size))
+    offered = lookup_join(members.withColumnRenamed("owner", "small"), candidates, ["small"])
+    shared = F.col("shared")
+    in_either = F.col("small_size") + F.col("large_size") - shared
+    return (
+        offered.join(members.withColumnRenamed("owner", "large"), ["large", "item"], "semi")
+        .groupBy(*_PAIR)
+        .agg(F.count("*").alias("shared"))
+        .where(_reaches(shared, threshold, in_either))
+        .select(F.least("small", "large"), F.greatest("small", "large"), shared, shared / in_either)
+        .toDF("a", "b", "shared", "jaccard")
+    )
+
+
+def _candidates(members: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+    """Pair the owners of similar size whose prefixes meet, the `small` set first."""
     meetings = 2 if threshold * min_size > 1 else 1
-    weighed = lookup_join(members, members.groupBy("item").agg(*exprs("count(*) AS owners")), ["item"])
-    limits = _prefix_limits(weighed, threshold, meetings).where(f"size >= {min_size}")
-    prefixes = scratch_table(lookup_join(weighed, scratch_table(limits), ["owner"]).where("owners <= as_larger"))
-
-    larger = prefixes.selectExpr("item", "owner AS large", "size AS large_size")
-    smaller = prefixes.where("owners <= as_smaller").selectExpr("item", "owner AS small", "size AS small_size")
-    pair = ["small", "small_size", "large", "large_size"]
-    candidates = scratch_table(
+    weighed = lookup_join(members, members.groupBy("item").agg(F.count("*").alias("owners")), ["item"])
+    limits = scratch_table(_prefix_limits(weighed, threshold, meetings).where(F.col("size") >= min_size))
+    prefixes = scratch_table(lookup_join(weighed, limits, ["owner"]).where("owners <= as_larger"))
+
+    larger = prefixes.select("item", "owner", "size").toDF("item", "large", "large_size")
+    smaller = prefixes.where("owners <= as_smaller").select("item", "owner", "size").toDF("item", "small", "small_size")
+    return (
         lookup_join(larger, smaller, ["item"])
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
         .where(_reaches("small_size", threshold, "large_size"))
-        .groupBy(*pair)
+        .groupBy(*_PAIR)
         .count()
-        .where(f"count >= {meetings}")
-        .select(*pair)
-    )
-
-    offered = lookup_join(members.selectExpr("owner AS small", "item"), candidates, ["small"])
-    union = "(small_size + large_size - shared)"
-    return (
-        offered.join(members.selectExpr("owner AS large", "item"), ["large", "item"], "semi")
-        .groupBy(*pair)
-        .agg(*exprs("count(*) AS shared"))
-        .where(_reaches("shared", threshold, union))
-        .selectExpr("least(small, large) AS a", "greatest(small, large) AS b", "shared", f"shared / {union} AS jaccard")
+        .where(F.col("count") >= meetings)
+        .select(*_PAIR)
     )
 
 
@@ -59,22 +67,20 @@ def _prefix_limits(weighed: DataFrame, threshold: Fraction, meetings: int) -> Da
     each distinct number of owners, and n memberships allow only about the square root of 2n of those.
     """
 
-    def limit(needed_share: Fraction) -> str:
-        return f"max(if({_reaches(f'remaining + {meetings - 1}', needed_share, 'size')}, owners, NULL))"
+    def limit(needed_share: Fraction) -> Column:
+        return F.max(F.when(_reaches(F.col("remaining") + (meetings - 1), needed_share, "size"), F.col("owners")))
 
+    whole_set = Window.partitionBy("owner")
     return (
         weighed.groupBy("owner", "owners")
-        .agg(*exprs("count(*) AS items"))
-        .selectExpr(
-            "*",
-            "sum(items) OVER (PARTITION BY owner ORDER BY owners DESC) AS remaining",
-            "sum(items) OVER (PARTITION BY owner) AS size",
-        )
+        .agg(F.count("*").alias("items"))
+        .withColumn("remaining", F.sum("items").over(whole_set.orderBy(F.desc("owners"))))
+        .withColumn("size", F.sum("items").over(whole_set))
         .groupBy("owner", "size")
-        .agg(*exprs(f"{limit(threshold)} AS as_larger", f"{limit(2 * threshold / (1 + threshold))} AS as_smaller"))
+        .agg(limit(threshold).alias("as_larger"), limit(2 * threshold / (1 + threshold)).alias("as_smaller"))
     )
 
 
-def _reaches(part: str, share: Fraction, whole: str) -> str:
+def _reaches(part: ColumnOrName, share: Fraction, whole: ColumnOrName) -> Column:
     """Test in integers whether `part` is at least `share` of `whole`."""
-    return f"({part}) * {share.denominator} >= {whole} * {share.numerator}"
+    return as_column(part) * share.denominator >= as_column(whole) * share.numerator

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmart.functions import exprs
-from playmart.operators.joins import lookup_join, union_all
-from playmart.schema import SONGPLAYS, STAGING_EVENTS, USERS
-from playmart.session import materialize
-from playmart.warehouse import TableSpec, Warehouse, commit_in_order
+from playmart.operators.frames import literal_rows
+from playmart.operators.joins import lookup_join
+from playmart.schema import STAGING_EVENTS
+from playmart.session import side_by_side
+from playmart.star.events import on_page
+from playmart.warehouse import Table, TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -26,35 +27,40 @@ class Erasure(NamedTuple):
     retired_folders: list[str]
 
 
-def erase_closed_accounts(
-    warehouse: Warehouse, specs: Sequence[TableSpec] = (STAGING_EVENTS, USERS, SONGPLAYS)
-) -> Erasure:
-    """Rewrite tables without the rows of every user who ever closed their account.
+def erase_closed_accounts(warehouse: Warehouse) -> Erasure:
+    """Rewrite every table that has a `user_id` without the rows of those who ever closed their account.
 
     The evidence lies in the staged log and is erased with it. So the users are first added to a
     stored list, from which a restarted run erases the same ones.
     """
     accounts = warehouse[CLOSED_ACCOUNTS]
-    closures = warehouse[STAGING_EVENTS].read().where("page = 'CloseAccount' AND user_id IS NOT NULL")
+    closures = warehouse[STAGING_EVENTS].read().where(on_page("CloseAccount") & F.isnotnull("user_id"))
     accounts.append(closures.select("user_id").distinct().join(accounts.read(), "user_id", "anti"))
     closed = accounts.read()
 
-    tables = [warehouse[spec] for spec in specs]
-    before = materialize(union_all(_census(table.read(), closed, table.spec.name) for table in tables))
-    commit_in_order(*(table.replacing(lookup_join(table.read(), closed, ["user_id"], "anti")) for table in tables))
+    tables = [table for table in warehouse.tables().values() if "user_id" in table.spec.columns]
+    tables.remove(accounts)
+    with side_by_side(warehouse.spark, lambda table: _erase_from(table, closed), tables) as outcomes:
+        ddl = "table_name string, rows_before bigint, rows_after bigint, users_erased bigint"
+        report = literal_rows(warehouse.spark, outcomes, ddl)
+
     retired = [path for table in tables for path in table.purge()]
     if retired:
         log.warning("erased rows remain in %d retired folders of earlier runs until these are removed", len(retired))
-
-    after = union_all(
-        table.read().selectExpr(f"'{table.spec.name}' AS table_name", "count(*) AS rows_after") for table in tables
-    )
-    report = before.join(after, "table_name").select("table_name", "rows_before", "rows_after", "users_erased")
     return Erasure(report, retired)
 
 
-def _census(rows: DataFrame, closed: DataFrame, table_name: str) -> DataFrame:
-    per_user = rows.groupBy("user_id").agg(*exprs("count(*) AS held"))
-    return per_user.join(closed.selectExpr("user_id", "true AS is_closed"), "user_id", "left").selectExpr(
-        f"'{table_name}' AS table_name", "coalesce(sum(held), 0) AS rows_before", "count(is_closed) AS users_erased"
+def _erase_from(table: Table, closed: DataFrame) -> tuple[str, int, int, int]:
+    """Rewrite a table if it holds any closed user, and give its row of the report."""
+    rows_before, users_erased = (
+        table.read()
+        .groupBy("user_id")
+        .count()
+        .join(closed.withColumn("is_closed", F.lit(True)), "user_id", "left")
+        .agg(F.zeroifnull(F.sum("count")), F.count("is_closed"))
+        .first()
     )
+    if not users_erased:
+        return table.spec.name, rows_before, rows_before, 0
+    table.replace(lookup_join(table.read(), closed, ["user_id"], "anti"))
+    return table.spec.name, rows_before, table.read().count(), users_erased

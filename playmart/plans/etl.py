@@ -10,25 +10,17 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playmart.functions import exprs
-from playmart.operators.joins import union_all
+from playmart.operators.frames import literal_rows, union_all
 from playmart.plans import steps
 from playmart.plans.incremental import LOADED_FILES
 from playmart.plans.rematch import REMATCHED_CREDITS, WAITING_PLAYS
-from playmart.schema import (
-    ARTISTS,
-    CORE_TABLES,
-    LOAD_ERRORS,
-    REJECTED_ROWS,
-    SONGPLAYS,
-    SONGS,
-    STAGING_EVENTS,
-    STAGING_SONGS,
-)
-from playmart.sources.dataset import literal_rows
-from playmart.sources.raw import JsonFolder, RawSource
-from playmart.sources.records import LOG_FORMAT, SONG_FORMAT, ParsedRecords, RecordFormat
+from playmart.schema import CORE_TABLES, LOAD_ERRORS, REJECTED_ROWS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
+from playmart.sources.dataset import read_tables
+from playmart.sources.formats import LOG_FORMAT, SONG_FORMAT, RecordFormat
+from playmart.sources.raw import JsonArchive, JsonFolder, RawSource
+from playmart.sources.records import ParsedRecords
 from playmart.warehouse import Batch, Warehouse
 
 WRITER = "load"
@@ -52,6 +44,11 @@ class Delivery:
         """Take JSON-lines log files and one-record song files from two folder trees."""
         return cls(JsonFolder(spark, log_folder), JsonFolder(spark, song_folder, whole_files=True), log_format)
 
+    @classmethod
+    def from_archive(cls, spark: SparkSession, data_dir: str) -> Delivery:
+        """Take the raw files that a folder keeps as the tables `log_lines` and `song_files`."""
+        return cls(*map(JsonArchive, read_tables(spark, data_dir, "log_lines", "song_files")))
+
 
 def build_from_folders(
     spark: SparkSession, log_folder: str, song_folder: str, location: str, strict: bool = False
@@ -95,22 +92,18 @@ def resume(warehouse: Warehouse, delivery: Delivery, strict: bool = False) -> li
 
 def step_log(warehouse: Warehouse) -> DataFrame:
     """List each finished step since the reset, with the rows it added, the rows it left and its finish time."""
-    finished, stored = [], []
+    finished, versions = [], []
     for step_no, spec in enumerate(CORE_TABLES, start=1):
-        table = warehouse[spec]
-        for commit in table.history():
-            if commit.writer == WRITER:
-                run_no = commit.last_batches[WRITER]
-                finished_at = datetime.fromisoformat(commit.finished_at)
-                finished.append((run_no, step_no, spec.name, commit.added_rows, finished_at))
-                stored.append(table.read_folders(commit.folders).selectExpr(f"{run_no} run_no", f"{step_no} step_no"))
+        for run_no, commit in warehouse[spec].batches_of(WRITER).items():
+            finished.append((run_no, step_no, spec.name, commit.added_rows, datetime.fromisoformat(commit.finished_at)))
+            rows = warehouse[spec].read_folders(commit.folders)
+            versions.append(rows.select(F.lit(run_no).alias("run_no"), F.lit(step_no).alias("step_no")))
+    key = ["run_no", "step_no"]
     ddl = "run_no int, step_no int, table_name string, rows_added bigint, finished_at timestamp"
     log = literal_rows(warehouse.spark, finished, ddl)
-    key = ["run_no", "step_no"]
-    counts = union_all([log.select(*key).limit(0), *stored]).groupBy(*key).agg(*exprs("count(*) AS stored"))
-    return log.join(counts, key, "left").selectExpr(
-        *key, "table_name", "rows_added", "coalesce(stored, 0) AS rows_after", "finished_at"
-    )
+    sizes = union_all(versions or [log]).groupBy(*key).count()
+    rows_after = F.zeroifnull("count").alias("rows_after")
+    return log.join(sizes, key, "left").select(*key, "table_name", "rows_added", rows_after, "finished_at")
 
 
 def _run(warehouse: Warehouse, delivery: Delivery, run_no: int, strict: bool) -> None:
@@ -119,12 +112,12 @@ def _run(warehouse: Warehouse, delivery: Delivery, run_no: int, strict: bool) ->
     def run(*independent: steps.Step) -> None:
         steps.run_steps(warehouse, *independent, batch=batch, strict=strict)
 
+    if not warehouse[STAGING_EVENTS].holds(batch):
+        with ParsedRecords(delivery.logs.records(), delivery.log_format) as logs:
+            run(steps.stage(logs))
     if not warehouse[STAGING_SONGS].holds(batch):
-        with (
-            ParsedRecords(delivery.logs.records(), delivery.log_format) as logs,
-            ParsedRecords(delivery.songs.records(), SONG_FORMAT) as songs,
-        ):
-            run(steps.stage(logs), steps.stage(songs))
+        with ParsedRecords(delivery.songs.records(), SONG_FORMAT) as songs:
+            run(steps.stage(songs))
     events, catalog = warehouse[STAGING_EVENTS].read(), warehouse[STAGING_SONGS].read()
     run(steps.fill_users(events), steps.fill_songs(catalog), steps.fill_artists(catalog), steps.fill_time(events))
-    run(steps.fill_songplays(events, warehouse[SONGS].read(), warehouse[ARTISTS].read()))
+    run(steps.fill_songplays(events, warehouse))

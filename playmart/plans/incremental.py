@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmart.functions import exprs
-from playmart.operators.joins import union_all
+from playmart.functions.epoch import date_of
+from playmart.operators.frames import union_all
 from playmart.plans import steps
-from playmart.schema import ARTISTS, LOAD_ERRORS, SONGPLAYS, SONGS
+from playmart.schema import LOAD_ERRORS, SONGPLAYS
+from playmart.sources.formats import LOG_FORMAT, SONG_FORMAT
 from playmart.sources.raw import RawSource
-from playmart.sources.records import LOG_FORMAT, SONG_FORMAT, ParsedRecords
+from playmart.sources.records import ParsedRecords
 from playmart.warehouse import Batch, TableSpec, Warehouse
 
 WRITER = "incremental"
@@ -18,11 +20,11 @@ LOADED_FILES = TableSpec("loaded_files", {"run_no": "int", "file_path": "string"
 
 
 def load_catalog(warehouse: Warehouse, songs: RawSource) -> None:
-    """Fill the songs and artists dimensions straight from song files, ahead of the first run."""
+    """Fill the songs and artists dimensions straight from song files, ahead of the first run and only once."""
     with ParsedRecords(songs.records(), SONG_FORMAT) as parsed:
         catalog = parsed.good()
-        errors = steps.Step(LOAD_ERRORS, parsed.bad())
-        steps.run_steps(warehouse, errors, steps.fill_songs(catalog), steps.fill_artists(catalog))
+        fills = (steps.Step(LOAD_ERRORS, parsed.bad()), steps.fill_songs(catalog), steps.fill_artists(catalog))
+        steps.run_steps(warehouse, *fills, batch=Batch(WRITER, 0))
 
 
 def load_new_files(warehouse: Warehouse, logs: RawSource) -> int:
@@ -34,14 +36,14 @@ def load_new_files(warehouse: Warehouse, logs: RawSource) -> int:
     ledger, fact = warehouse[LOADED_FILES], warehouse[SONGPLAYS]
     batch = Batch(WRITER, fact.last_batch(WRITER) + 1)
     unseen = logs.files().join(ledger.read(), "file_path", "anti")
-    ledger.append(unseen.selectExpr(f"{batch.number} AS run_no", "file_path"), batch)
-    file_count = ledger.head().added_rows
-    if not file_count:
+    ledger.append(unseen.withColumn("run_no", F.lit(batch.number)), batch)
+    file_count = ledger.commits.latest().added_rows
+    if file_count:
+        with ParsedRecords(logs.records(ledger.read_last_added()), LOG_FORMAT) as parsed:
+            errors = steps.Step(LOAD_ERRORS, parsed.bad())
+            steps.run_steps(warehouse, errors, steps.fill_songplays(parsed.good(), warehouse), batch=batch)
+    else:
         fact.append(fact.read_folders([]), batch)
-        return 0
-    with ParsedRecords(logs.records(ledger.read_last_added()), LOG_FORMAT) as parsed:
-        fill = steps.fill_songplays(parsed.good(), warehouse[SONGS].read(), warehouse[ARTISTS].read())
-        steps.run_steps(warehouse, steps.Step(LOAD_ERRORS, parsed.bad()), fill, batch=batch)
     return file_count
 
 
@@ -50,17 +52,20 @@ def growth_by_day(warehouse: Warehouse) -> DataFrame:
 
     Late plays appear under old days, which tells the readers of daily reports what to refresh.
     """
-    fact = warehouse[SONGPLAYS]
+    fact, play_date = warehouse[SONGPLAYS], date_of("start_time")
 
     def days(folders: list[str], run_no: int, is_new: bool) -> DataFrame:
-        columns = (f"{run_no} AS run_no", "CAST(start_time AS DATE) AS play_date", f"{is_new} AS is_new")
-        return fact.read_folders(folders).selectExpr(*columns)
+        rows = fact.read_folders(folders).select(F.lit(run_no), play_date, F.lit(is_new))
+        return rows.toDF("run_no", "play_date", "is_new")
 
     parts = [days([], 0, False)]
-    for commit in fact.history():
-        if commit.writer == WRITER and commit.added_rows:
-            run_no = commit.last_batches[WRITER]
+    for run_no, commit in fact.batches_of(WRITER).items():
+        if commit.added_rows:
             older = [name for name in commit.folders if name not in commit.added_folders]
             parts += [days(older, run_no, False), days(commit.added_folders, run_no, True)]
-    counts = exprs("count_if(is_new) AS rows_added", "count(*) AS rows_after")
-    return union_all(parts).groupBy("run_no", "play_date").agg(*counts).where("rows_added > 0")
+    return (
+        union_all(parts)
+        .groupBy("run_no", "play_date")
+        .agg(F.count_if("is_new").alias("rows_added"), F.count("*").alias("rows_after"))
+        .where("rows_added > 0")
+    )

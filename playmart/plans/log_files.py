@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions import exprs
 from playmart.operators.joins import lookup_join
 from playmart.schema import LOAD_ERRORS, TRACED_EVENTS
+from playmart.sources.formats import LOG_FORMAT
 from playmart.sources.raw import RawSource
-from playmart.sources.records import LOG_FORMAT, ParsedRecords
+from playmart.sources.records import ParsedRecords
 from playmart.warehouse import Warehouse, commit_in_order
 
 
@@ -22,12 +22,12 @@ def load_clean_files(warehouse: Warehouse, logs: RawSource) -> DataFrame:
     events, errors = warehouse[TRACED_EVENTS], warehouse[LOAD_ERRORS]
     with ParsedRecords(logs.records(), LOG_FORMAT) as parsed:
         errors.append(parsed.bad())
-        aborted = errors.read_last_added().groupBy("file_path").agg(*exprs("min(line_no) AS first_bad_line"))
+        aborted = errors.read_last_added().groupBy("file_path").agg(F.min("line_no").alias("first_bad_line"))
         good = parsed.good("file_path", "line_no")
         events.append(lookup_join(good, aborted.select("file_path"), ["file_path"], "anti"))
     loaded = rows_per_file(logs.files(), events.read_last_added(), "rows_loaded")
-    status = "if(first_bad_line IS NULL, 'loaded', 'aborted') AS status"
-    return loaded.join(aborted, "file_path", "left").selectExpr("file_path", status, "first_bad_line", "rows_loaded")
+    status = F.when(F.isnull("first_bad_line"), "loaded").otherwise("aborted").alias("status")
+    return loaded.join(aborted, "file_path", "left").select("file_path", status, "first_bad_line", "rows_loaded")
 
 
 def reload_prefix(warehouse: Warehouse, logs: RawSource, prefix: str) -> None:
@@ -39,15 +39,15 @@ def reload_prefix(warehouse: Warehouse, logs: RawSource, prefix: str) -> None:
     events, errors = warehouse[TRACED_EVENTS], warehouse[LOAD_ERRORS]
     is_reloaded = F.col("file_path").startswith(prefix)
     months = events.partitions_of(events.read().where(is_reloaded))
+    other_errors = errors.read().where(~is_reloaded | (F.col("source") != LOG_FORMAT.source))
     with ParsedRecords(logs.under(prefix).records(), LOG_FORMAT) as parsed:
         rows = events.read(months).where(~is_reloaded).unionByName(parsed.good("file_path", "line_no"))
         commit_in_order(
-            errors.replacing(errors.read().where(~is_reloaded).unionByName(parsed.bad())),
-            events.replacing(rows, partitions=months),
+            errors.replacing(other_errors.unionByName(parsed.bad())), events.replacing(rows, partitions=months)
         )
 
 
 def rows_per_file(files: DataFrame, staged: DataFrame, name: str) -> DataFrame:
     """Add to `files` the column `name`: how many of the staged rows came from each, 0 included."""
-    counts = staged.groupBy("file_path").agg(*exprs(f"count(*) AS {name}"))
+    counts = staged.groupBy("file_path").agg(F.count("*").alias(name))
     return files.join(counts, "file_path", "left").fillna({name: 0})

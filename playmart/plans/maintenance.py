@@ -2,24 +2,46 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmart.functions import exprs
+from playmart.operators.partitioning import estimated_bytes, sort_across_partitions
 from playmart.operators.ranking import number_rows
 from playmart.schema import SONGPLAYS, TIME
-from playmart.session import materialize
+from playmart.scratch import materialize
 from playmart.star.dimensions import with_calendar_units
 from playmart.star.fact import FACT_COLUMNS
-from playmart.warehouse import Warehouse
+from playmart.warehouse import Table, Warehouse, commit_in_order
+
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+# Even a small sorted table gets this many files, so that a range query has something to skip.
+MIN_SORTED_FILES = 8
+
+
+def store_sorted(table: Table, stored_rows: DataFrame) -> None:
+    """Make rows that are read from files the content of a sorted table, in one ascending run of files."""
+    files = max(_files_needed(stored_rows), MIN_SORTED_FILES)
+    commit_in_order(table.replacing(sort_across_partitions(stored_rows, [table.spec.sort_by], files)).in_given_order())
+
+
+def compact(table: Table) -> None:
+    """Rewrite a table with the same rows. Each append leaves files of its own, sorted only among themselves."""
+    if table.spec.sort_by:
+        store_sorted(table, table.read())
+    else:
+        table.replace(table.read().coalesce(_files_needed(table.read())))
 
 
 def append_with_dense_ids(warehouse: Warehouse, fact_rows: DataFrame) -> DataFrame:
     """Append fact rows under consecutive ids that continue the stored ones, and return them as stored.
 
-    Ids follow the order of all columns, so the same input always gets the same ids.
+    Ids follow the order of all columns, `start_time` first, so the same input always gets the same ids.
     """
     fact = warehouse[SONGPLAYS]
-    fact.append(number_rows(fact_rows, FACT_COLUMNS, SONGPLAYS.identity, start=fact.head().next_id))
+    numbered = number_rows(fact_rows, FACT_COLUMNS, SONGPLAYS.identity, start=fact.commits.latest().next_id)
+    commit_in_order(fact.appending(numbered).in_given_order())
     return fact.read_last_added()
 
 
@@ -29,8 +51,12 @@ def remove_repeated_plays(warehouse: Warehouse) -> DataFrame:
     Return the remaining rows with the number of `copies` that each stands for.
     """
     fact = warehouse[SONGPLAYS]
-    sets = fact.read().groupBy(*FACT_COLUMNS).agg(*exprs("min(songplay_id) AS songplay_id", "count(*) AS copies"))
-    remaining = materialize(sets.select(*SONGPLAYS.columns, "copies"))
+    remaining = materialize(
+        fact.read()
+        .groupBy(*FACT_COLUMNS)
+        .agg(F.min("songplay_id").alias("songplay_id"), F.count("*").alias("copies"))
+        .select(*SONGPLAYS.columns, "copies")
+    )
     fact.replace(remaining)
     return remaining
 
@@ -38,11 +64,12 @@ def remove_repeated_plays(warehouse: Warehouse) -> DataFrame:
 def backfill_time(warehouse: Warehouse, songplays: DataFrame) -> DataFrame:
     """Add the seconds that fact rows point to and the time dimension lacks, and return the added rows."""
     time = warehouse[TIME]
+    seconds = materialize(songplays.select("start_time").distinct())
+    time.append(with_calendar_units(seconds.join(time.read(), "start_time", "anti")))
+    if left_over := seconds.join(time.read(), "start_time", "anti").count():
+        raise RuntimeError(f"{left_over} seconds of the fact are still without a time row after the backfill")
+    return time.read_last_added()
 
-    def missing() -> DataFrame:
-        return songplays.select("start_time").distinct().join(time.read(), "start_time", "anti")
 
-    time.append(with_calendar_units(missing()))
-    if not missing().isEmpty():
-        raise RuntimeError("fact rows are still without a time row after the backfill")
-    return time.read_last_added()
+def _files_needed(stored_rows: DataFrame) -> int:
+    return max(math.ceil(estimated_bytes(stored_rows) / TARGET_FILE_BYTES), 1)

@@ -9,43 +9,33 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playmart.functions.text import is_mobile
-from playmart.operators.joins import union_all
+from playmart.operators.frames import literal_rows, union_all
 from playmart.plans import erasure, etl, log_files, maintenance, rematch, steps, upserts
 from playmart.schema import ARTISTS, CORE_TABLES, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, USERS
-from playmart.sources.dataset import read_table, read_tables
+from playmart.sources.dataset import read_table, read_tables, working_copy
+from playmart.sources.formats import LOG_FORMAT, SONG_FORMAT, RecordFormat
 from playmart.sources.raw import JsonArchive
-from playmart.sources.records import LOG_FORMAT, SONG_FORMAT, ParsedRecords, RecordFormat
+from playmart.sources.records import ParsedRecords
 from playmart.star import dimensions, fact
-from playmart.warehouse import TableSpec, Warehouse, commit_in_order
-
-
-def archived_delivery(spark: SparkSession, data_dir: str) -> etl.Delivery:
-    """Open the raw log and song files that the folder keeps as tables."""
-    return etl.Delivery(*map(JsonArchive, read_tables(spark, data_dir, "log_lines", "song_files")))
-
-
-def working_copy(spark: SparkSession, data_dir: str, **specs: TableSpec) -> Warehouse:
-    """Copy input tables, named by the keywords, into the given tables of a new warehouse."""
-    warehouse = Warehouse.scratch(spark)
-    commit_in_order(*(warehouse[spec].appending(read_table(spark, data_dir, name)) for name, spec in specs.items()))
-    return warehouse
+from playmart.star.level_history import LEVEL_HISTORY, level_history
+from playmart.warehouse import Warehouse
 
 
 def etl_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all seven tables from the raw JSON and return the stored fact."""
-    return etl.build(Warehouse.scratch(spark), archived_delivery(spark, data_dir))[SONGPLAYS].read()
+    return etl.build(Warehouse.scratch(spark), etl.Delivery.from_archive(spark, data_dir))[SONGPLAYS].read()
 
 
 def etl_step_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse and return its log: the rows and the finish time of every step."""
-    return etl.step_log(etl.build(Warehouse.scratch(spark), archived_delivery(spark, data_dir)))
+    return etl.step_log(etl.build(Warehouse.scratch(spark), etl.Delivery.from_archive(spark, data_dir)))
 
 
 def etl_rerun_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load one delivery twice without a reset, and show in the step log how the tables grow."""
-    delivery = archived_delivery(spark, data_dir)
+    delivery = etl.Delivery.from_archive(spark, data_dir)
     warehouse = etl.build(Warehouse.scratch(spark), delivery)
     etl.load(warehouse, delivery)
     return etl.step_log(warehouse)
@@ -63,18 +53,16 @@ def warehouse_reset(spark: SparkSession, data_dir: str) -> DataFrame:
         past_artists=ARTISTS,
         past_songplays=SONGPLAYS,
     )
-    before = union_all(
-        table.read().selectExpr(f"'{table.spec.name}' AS table_name", "count(*) AS rows_before")
-        for table in warehouse.tables()
-    )
+    before = _table_sizes(warehouse, "rows_before")
     etl.reset(warehouse)
     warehouse.register_views()
-    created = {spec.name: spark.table(spec.name) for spec in CORE_TABLES}
-    after = union_all(
-        rows.selectExpr(f"'{name}' AS table_name", "count(*) AS rows_after", f"'{','.join(rows.columns)}' column_names")
-        for name, rows in created.items()
+    created = [(spec.name, ",".join(spark.table(spec.name).columns)) for spec in CORE_TABLES]
+    return (
+        literal_rows(spark, created, "table_name string, column_names string")
+        .join(before, "table_name", "left")
+        .join(_table_sizes(warehouse, "rows_after"), "table_name")
+        .select("table_name", "rows_before", "rows_after", "column_names")
     )
-    return after.join(before, "table_name", "left").select("table_name", "rows_before", "rows_after", "column_names")
 
 
 def stage_log_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,8 +114,8 @@ def male_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mobile_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the mobile user agents, in SQL on the stored fact."""
-    statement = f"SELECT DISTINCT user_agent FROM songplays WHERE {is_mobile('user_agent')}"
-    return _warehouse_with_fact(spark, data_dir).sql(statement)
+    warehouse = _warehouse_with_fact(spark, data_dir)
+    return warehouse.sql("SELECT DISTINCT user_agent FROM songplays WHERE user_agent RLIKE '(?i)mobile'")
 
 
 def songplays_append_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,15 +128,17 @@ def songplays_append_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 def songplays_sorted_layout(
     spark: SparkSession, data_dir: str, start: str = "2024-08-01", end: str = "2024-08-15"
 ) -> DataFrame:
-    """Store the fact in time order and read the plays from `start` up to `end`, skipping other files' rows."""
-    stored = working_copy(spark, data_dir, past_songplays=SONGPLAYS)[SONGPLAYS]
-    return stored.read().where(f"start_time >= TIMESTAMP_NTZ'{start}' AND start_time < TIMESTAMP_NTZ'{end}'")
+    """Store the fact in time order and read the plays from `start` up to `end`, skipping the data outside."""
+    songplays = Warehouse.scratch(spark)[SONGPLAYS]
+    maintenance.store_sorted(songplays, read_table(spark, data_dir, "past_songplays"))
+    return songplays.read_range(start, end)
 
 
 def songs_sorted_layout(spark: SparkSession, data_dir: str, first_year: int = 1990, last_year: int = 1999) -> DataFrame:
-    """Store the songs in order of year and read a range of years, skipping other files' rows."""
-    stored = working_copy(spark, data_dir, past_songs=SONGS)[SONGS]
-    return stored.read().where(f"year BETWEEN {first_year} AND {last_year}")
+    """Store the songs in order of year and read a range of years, skipping the data outside."""
+    songs = Warehouse.scratch(spark)[SONGS]
+    maintenance.store_sorted(songs, read_table(spark, data_dir, "past_songs"))
+    return songs.read_range(first_year, last_year + 1)
 
 
 def time_dim_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,8 +163,8 @@ def songs_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each user's free and paid periods as a dimension."""
-    history = upserts.level_history(read_table(spark, data_dir, "staging_events"))
-    return Warehouse.scratch(spark).publish(upserts.LEVEL_HISTORY, history)
+    history = level_history(read_table(spark, data_dir, "staging_events"))
+    return Warehouse.scratch(spark).publish(LEVEL_HISTORY, history)
 
 
 def songplays_dedup_compact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,12 +174,14 @@ def songplays_dedup_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closed_account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase closed accounts from copies of the staged log, the users dimension and the fact."""
-    specs = {
-        "staging_events": STAGING_EVENTS,
-        "past_users": replace(USERS, name="past_users"),
-        "past_songplays": replace(SONGPLAYS, name="past_songplays"),
-    }
-    return erasure.erase_closed_accounts(working_copy(spark, data_dir, **specs), list(specs.values())).report
+    warehouse = working_copy(
+        spark,
+        data_dir,
+        staging_events=STAGING_EVENTS,
+        past_users=replace(USERS, name="past_users"),
+        past_songplays=replace(SONGPLAYS, name="past_songplays"),
+    )
+    return erasure.erase_closed_accounts(warehouse).report
 
 
 def late_catalog_rematch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,5 +209,10 @@ def _warehouse_with_fact(spark: SparkSession, data_dir: str) -> Warehouse:
     events, catalog = read_tables(spark, data_dir, "staging_events", "staging_songs")
     warehouse = Warehouse.scratch(spark)
     steps.run_steps(warehouse, steps.fill_songs(catalog), steps.fill_artists(catalog))
-    steps.run_steps(warehouse, steps.fill_songplays(events, warehouse[SONGS].read(), warehouse[ARTISTS].read()))
+    steps.run_steps(warehouse, steps.fill_songplays(events, warehouse))
     return warehouse
+
+
+def _table_sizes(warehouse: Warehouse, column: str) -> DataFrame:
+    counts = (table.read().agg(F.lit(name), F.count("*")) for name, table in warehouse.tables().items())
+    return union_all(count.toDF("table_name", column) for count in counts)

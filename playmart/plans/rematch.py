@@ -5,25 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from playmart.operators.joins import lookup_join
-from playmart.schema import SONGPLAYS
+from playmart.schema import SONGPLAYS, STAGING_EVENTS
 from playmart.star import fact
+from playmart.star.events import CREDIT
 from playmart.warehouse import Batch, TableSpec, Warehouse, commit_in_order
 
 WRITER = "rematch"
 
 WAITING_PLAYS = TableSpec(
     "waiting_plays",
-    {
-        "start_time": "timestamp_ntz",
-        "user_id": "bigint",
-        "level": "string",
-        "song": "string",
-        "artist": "string",
-        "session_id": "bigint",
-        "location": "string",
-        "user_agent": "string",
-    },
-    required=("start_time", "user_id"),
+    {"start_time": "timestamp_ntz"} | {name: STAGING_EVENTS.columns[name] for name in (*fact.PLAY_ATTRIBUTES, *CREDIT)},
+    required=SONGPLAYS.required,
 )
 
 # The matches on which the latest recovery is based.
@@ -47,11 +39,10 @@ def recover(warehouse: Warehouse, songs: DataFrame, artists: DataFrame) -> DataF
     waiting, matches, songplays = warehouse[WAITING_PLAYS], warehouse[REMATCHED_CREDITS], warehouse[SONGPLAYS]
     batch = Batch(WRITER, waiting.last_batch(WRITER) + 1)
     plays = waiting.read()
-    matches.replace(fact.with_ids(plays.select(*fact.CREDIT).distinct(), songs, artists), batch)
+    matches.replace(fact.with_ids(plays.select(*CREDIT).distinct(), songs, artists), batch)
     matched = matches.read()
     commit_in_order(
-        songplays.appending(lookup_join(plays, matched, fact.CREDIT), batch),
-        waiting.replacing(lookup_join(plays, matched, fact.CREDIT, "anti"), batch),
+        songplays.appending(lookup_join(plays, matched, CREDIT), batch),
+        waiting.replacing(lookup_join(plays, matched, CREDIT, "anti"), batch),
     )
-    recovery = next(commit for commit in reversed(songplays.history()) if commit.writer == WRITER)
-    return songplays.read_folders(recovery.added_folders)
+    return songplays.read_folders(songplays.batches_of(WRITER)[batch.number].added_folders)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmart.schema import ARTISTS, LOAD_ERRORS, REJECTED_ROWS, SONGPLAYS, SONGS, TIME, USERS
 from playmart.sources.records import ParsedRecords
@@ -31,6 +32,7 @@ class LoadAborted(ValueError):
 
 
 def stage(parsed: ParsedRecords) -> Step:
+    """Stage the good records of a source; the bad ones go to the load errors."""
     return Step(parsed.format.table, parsed.good(), LOAD_ERRORS, parsed.bad())
 
 
@@ -39,10 +41,12 @@ def fill_users(events: DataFrame) -> Step:
 
 
 def fill_songs(catalog: DataFrame) -> Step:
+    """Fill the songs; those without a title or a duration are set aside."""
     return Step(SONGS, dimensions.songs(catalog), REJECTED_ROWS, _incomplete(dimensions.offered_songs(catalog), SONGS))
 
 
 def fill_artists(catalog: DataFrame) -> Step:
+    """Fill the artists; those without a name are set aside."""
     set_aside = _incomplete(dimensions.offered_artists(catalog), ARTISTS)
     return Step(ARTISTS, dimensions.artists(catalog), REJECTED_ROWS, set_aside)
 
@@ -51,9 +55,10 @@ def fill_time(events: DataFrame) -> Step:
     return Step(TIME, dimensions.time(events))
 
 
-def fill_songplays(events: DataFrame, songs: DataFrame, artists: DataFrame) -> Step:
-    set_aside = _incomplete(fact.offered_plays(events), SONGPLAYS)
-    return Step(SONGPLAYS, fact.songplays(fact.plays(events), songs, artists), REJECTED_ROWS, set_aside)
+def fill_songplays(events: DataFrame, warehouse: Warehouse) -> Step:
+    """Fill the fact against the songs and artists stored at this moment; plays without a time are set aside."""
+    rows = fact.songplays(fact.plays(events), warehouse[SONGS].read(), warehouse[ARTISTS].read())
+    return Step(SONGPLAYS, rows, REJECTED_ROWS, _incomplete(fact.plays_without_time(events), SONGPLAYS))
 
 
 def run_steps(warehouse: Warehouse, *steps: Step, batch: Batch | None = None, strict: bool = False) -> None:
@@ -72,14 +77,16 @@ def run_steps(warehouse: Warehouse, *steps: Step, batch: Batch | None = None, st
                 raise LoadAborted(step.table.name, first.asDict())
         elif step.quarantine:
             # Steps share a quarantine, so each writes to it under a name of its own.
-            own_batch = batch and Batch(f"{batch.writer}/{step.table.name}", batch.number)
+            own_batch = Batch(f"{batch.writer}/{step.table.name}", batch.number) if batch else None
             writes.append(warehouse[step.quarantine].appending(step.set_aside, own_batch))
         writes.append(warehouse[step.table].appending(step.rows, batch))
     commit_in_order(*writes)
 
 
 def _incomplete(rows: DataFrame, table: TableSpec) -> DataFrame:
-    missing = " ".join(f"WHEN {name} IS NULL THEN '{name}'" for name in table.required)
-    return rows.where(f"NOT ({table.is_complete})").selectExpr(
-        f"'{table.name}' AS table_name", f"CASE {missing} END AS column_name", "to_json(struct(*)) AS row_json"
+    first_missing = F.coalesce(*(F.when(F.isnull(name), name) for name in table.required))
+    return rows.where(~table.is_complete()).select(
+        F.lit(table.name).alias("table_name"),
+        first_missing.alias("column_name"),
+        F.to_json(F.struct("*")).alias("row_json"),
     )

@@ -1,43 +1,26 @@
-"""Dimensions with true keys: merge new deliveries into stored tables, or keep every change."""
+"""Dimensions with true keys: merge new deliveries into the stored tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from playmart.functions import exprs
-from playmart.functions.epoch import DAY_MS, time_or_null, to_timestamp
+from playmart.functions.epoch import time_or_null
 from playmart.operators.merge import upsert
 from playmart.operators.ranking import greatest_per_key
-from playmart.operators.running import earlier, later, with_running
 from playmart.schema import SONGS, USERS
-from playmart.session import materialize
-from playmart.star.events import HAS_USER_AND_TIME
-from playmart.warehouse import Table, TableSpec, Warehouse
+from playmart.scratch import materialize
+from playmart.warehouse import Table, Warehouse
 
 # Where rows compete for a key, the greatest by these columns wins, whatever their order of arrival.
 USER_PRECEDENCE = ("level", "first_name", "last_name", "gender")
 EVENT_PRECEDENCE = ("ts", "item_in_session", *USER_PRECEDENCE)
 SONG_PRECEDENCE = ("year", "duration", "title", "artist_id")
 
-LEVEL_HISTORY = TableSpec(
-    "user_level_history",
-    {
-        "user_id": "bigint",
-        "version": "int",
-        "level": "string",
-        "valid_from": "timestamp_ntz",
-        "valid_to": "timestamp_ntz",
-        "is_current": "boolean",
-    },
-    primary_key=("user_id", "version"),
-)
-
 
 def merge_users(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """Bring each stored user to their latest logged state. Return the merged rows with an `action`."""
     users = warehouse[USERS]
-    logged = events.where("user_id IS NOT NULL").withColumn("ts", F.expr(time_or_null("ts")))
+    logged = events.where("user_id IS NOT NULL").withColumn("ts", time_or_null("ts"))
     target = greatest_per_key(users.read(), ["user_id"], USER_PRECEDENCE)
     return _merge(users, target, greatest_per_key(logged, ["user_id"], EVENT_PRECEDENCE))
 
@@ -45,33 +28,13 @@ def merge_users(warehouse: Warehouse, events: DataFrame) -> DataFrame:
 def merge_songs(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
     """Apply a catalogue delivery to the stored songs, deleting none. Return the merged rows with an `action`."""
     songs = warehouse[SONGS]
-    delivered = catalog.where(f"song_id IS NOT NULL AND {SONGS.is_complete}")
-    target, source = (greatest_per_key(side, ["song_id"], SONG_PRECEDENCE) for side in (songs.read(), delivered))
-    return _merge(songs, target, source)
-
-
-def level_history(events: DataFrame) -> DataFrame:
-    """Turn each user's events into gapless periods of one subscription level, the last one open."""
-    moments = (
-        events.where(f"{HAS_USER_AND_TIME} AND level IS NOT NULL")
-        .groupBy("user_id", "ts")
-        .agg(*exprs("max(level) AS level"))
-    )
-    compared = with_running(moments, ["user_id"], "ts", DAY_MS, previous=earlier("max", "struct(ts, level)"))
-    changes = materialize(compared.where("NOT previous.level <=> level").drop("previous"))
-    periods = with_running(changes, ["user_id"], "ts", DAY_MS, older=earlier("sum", "1"), until=later("min", "ts"))
-    return periods.selectExpr(
-        "user_id",
-        "CAST(older + 1 AS INT) AS version",
-        "level",
-        f"{to_timestamp('ts')} AS valid_from",
-        f"{to_timestamp('until')} AS valid_to",
-        "until IS NULL AS is_current",
-    )
+    delivered = catalog.where("song_id IS NOT NULL").where(SONGS.is_complete())
+    target = greatest_per_key(songs.read(), ["song_id"], SONG_PRECEDENCE)
+    return _merge(songs, target, greatest_per_key(delivered, ["song_id"], SONG_PRECEDENCE))
 
 
 def _merge(table: Table, target: DataFrame, source: DataFrame) -> DataFrame:
-    (key,) = table.spec.primary_key
-    merged = materialize(upsert(target, source, key, [name for name in table.spec.columns if name != key]))
+    key = table.spec.primary_key
+    merged = materialize(upsert(target, source, key, [name for name in table.spec.columns if name not in key]))
     table.replace(merged)
     return merged

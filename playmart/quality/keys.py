@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playmart.functions import exprs
+from playmart.operators.frames import literal_rows, union_all
 from playmart.operators.joins import lookup_join
-from playmart.sources.dataset import literal_rows
-from playmart.warehouse import MissingRequiredValue, Table, TableSpec
+from playmart.warehouse import MissingRequiredValue, Table, TableSpec, Warehouse
 
 
 def offer(table: Table, rows: DataFrame) -> DataFrame:
     """Try to append rows with nothing set aside, and report on each required column of the table."""
     try:
         table.append(rows)
-        offered, violations = table.head().added_rows, {}
+        offered, violations = table.commits.latest().added_rows, {}
     except MissingRequiredValue as refusal:
         offered, violations = refusal.rows_offered, refusal.violations
     stored = table.read().count()
@@ -27,37 +28,69 @@ def offer(table: Table, rows: DataFrame) -> DataFrame:
 
 def repeated_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """List the primary key values that several rows hold."""
-    key_value = f"concat_ws(',', {', '.join(f'CAST({name} AS STRING)' for name in spec.primary_key)})"
+    key_value = F.concat_ws(",", *(F.col(name).cast("string") for name in spec.primary_key))
     return (
         rows.groupBy(*spec.primary_key)
-        .agg(*exprs("count(*) AS row_count"))
+        .agg(F.count("*").alias("row_count"))
         .where("row_count > 1")
-        .selectExpr(f"'{spec.name}' AS table_name", f"{key_value} AS key_value", "row_count")
+        .select(F.lit(spec.name).alias("table_name"), key_value.alias("key_value"), "row_count")
     )
 
 
-def orphans(songplays: DataFrame, dimension: DataFrame, spec: TableSpec) -> DataFrame:
+def orphans(songplays: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """List the fact's values of a dimension's key that no dimension row holds, with when they were played."""
-    (key,) = spec.primary_key
-    measures = ("count(*) AS fact_rows", "min(start_time) AS first_start", "max(start_time) AS last_start")
-    used = songplays.where(f"{key} IS NOT NULL").groupBy(key).agg(*exprs(*measures))
-    return used.join(dimension, key, "anti").selectExpr(
-        f"'{key}' AS column_name", f"CAST({key} AS STRING) AS key_value", "fact_rows", "first_start", "last_start"
-    )
+    played = (F.min("start_time").alias("first_start"), F.max("start_time").alias("last_start"))
+    used = songplays.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("fact_rows"), *played)
+    named = (F.lit(key).alias("column_name"), F.col(key).cast("string").alias("key_value"))
+    unknown = used.join(dimension.select(key).distinct(), key, "anti")
+    return unknown.select(*named, "fact_rows", "first_start", "last_start")
 
 
 def star_fanout(songplays: DataFrame, dimensions: Sequence[tuple[DataFrame, TableSpec]]) -> DataFrame:
     """Work out how many rows the join with each dimension, and with all, would give, without making them."""
     counted = songplays.select(*(spec.primary_key[0] for _, spec in dimensions))
-    factors = {}
     for rows, spec in dimensions:
-        per_key = rows.groupBy(*spec.primary_key).agg(*exprs(f"count(*) AS {spec.name}_rows"))
-        counted = lookup_join(counted, per_key, list(spec.primary_key), "left")
-        factors[spec.name] = f"coalesce({spec.name}_rows, 0)"
-    factors["all"] = " * ".join(factors.values())
-    summaries = [
-        f"""struct('{name}' AS dimension, count(*) AS fact_rows, coalesce(sum({factor}), 0) AS joined_rows,
-            count_if({factor} = 0) AS lost_rows, count_if({factor} > 1) AS multiplied_rows)"""
-        for name, factor in factors.items()
-    ]
-    return counted.selectExpr(f"array({', '.join(summaries)}) AS summaries").selectExpr("inline(summaries)")
+        per_key = rows.groupBy(*spec.primary_key).agg(F.count("*").alias(spec.name))
+        counted = lookup_join(counted, per_key, spec.primary_key, "left")
+    factors = {spec.name: F.zeroifnull(spec.name) for _, spec in dimensions}
+    factors["all"] = math.prod(factors.values())
+
+    def summary(name: str, factor: Column) -> Column:
+        return F.struct(
+            F.lit(name).alias("dimension"),
+            F.count("*").alias("fact_rows"),
+            F.zeroifnull(F.sum(factor)).alias("joined_rows"),
+            F.count_if(factor == 0).alias("lost_rows"),
+            F.count_if(factor > 1).alias("multiplied_rows"),
+        )
+
+    summaries = F.array(*(summary(name, factor) for name, factor in factors.items()))
+    return counted.agg(summaries.alias("summaries")).select(F.inline("summaries"))
+
+
+def constraint_report(warehouse: Warehouse) -> DataFrame:
+    """Count the rows that break each constraint recorded with the stored tables.
+
+    A row breaks a primary key if another row has the same key, and a foreign key if its value is not
+    null and missing from the table pointed to.
+    """
+    tables = warehouse.tables()
+    ddl = "table_name string, constraint string, column_names string, violating_rows bigint"
+    lines = [literal_rows(warehouse.spark, [], ddl)]
+
+    def report(table: str, constraint: str, columns: Sequence[str], counts: DataFrame) -> None:
+        line = counts.agg(F.lit(table), F.lit(constraint), F.lit(",".join(columns)), F.zeroifnull(F.sum("count")))
+        lines.append(line.toDF(*lines[0].columns))
+
+    for name, table in tables.items():
+        rows, spec = table.read(), table.spec
+        for column in spec.required:
+            report(name, "not_null", [column], rows.where(F.isnull(column)).groupBy().count())
+        if spec.primary_key:
+            report(name, "primary_key", spec.primary_key, rows.groupBy(*spec.primary_key).count().where("count > 1"))
+        for column, target in spec.foreign_keys.items():
+            unknown = rows.where(F.isnotnull(column)).groupBy(column).count()
+            if target in tables:
+                unknown = unknown.join(tables[target].read().select(column).distinct(), column, "anti")
+            report(name, "foreign_key", [column], unknown)
+    return union_all(lines)

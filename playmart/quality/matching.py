@@ -1,65 +1,73 @@
 """What matching by title and name does to the plays: which it drops, multiplies or credits wrongly.
 
-These reports multiply counts where the fact load multiplies rows, so a much-shared title costs them nothing.
+These reports multiply counts where the fact load multiplies rows, so a much-shared title costs them little.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmart.functions import exprs
-from playmart.functions.epoch import time_or_null, to_second
-from playmart.star.events import IS_PLAY, ON_PLAY_PAGE, SESSION
-from playmart.star.fact import CREDIT, join_credits, with_match_counts
+from playmart.functions.epoch import date_of, is_time, time_or_null, to_second
+from playmart.star.events import CREDIT, PLAY_PAGE, SESSION, on_page, play_events
+from playmart.star.fact import join_credits, with_match_counts
 
 
 def reconciliation(events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     """Sort each day's events by how far they get on the way into the fact, and count the fact rows they give."""
-    staged = events.selectExpr(
-        f"CAST({to_second(time_or_null('ts'))} AS DATE) AS event_date",
-        f"({ON_PLAY_PAGE}) IS TRUE AS on_play_page",
-        f"({IS_PLAY}) IS TRUE AS is_play",
+    staged = events.select(
+        date_of(to_second(time_or_null("ts"))).alias("event_date"),
+        on_page(PLAY_PAGE).eqNullSafe(True).alias("is_play"),
+        (F.isnotnull("user_id") & is_time("ts")).eqNullSafe(True).alias("is_complete"),
         *CREDIT,
     )
-    counts = exprs(
-        "count(*) AS events",
-        "count_if(NOT on_play_page) AS other_pages",
-        "count_if(on_play_page AND NOT is_play) AS incomplete",
-        "count_if(is_play AND song_rows * artist_rows IS NULL) AS unmatched",
-        "count_if(is_play AND song_rows * artist_rows IS NOT NULL) AS matched",
-        "coalesce(sum(song_rows * artist_rows) FILTER (WHERE is_play), 0) AS fact_rows",
+    is_play, is_complete = F.col("is_play"), F.col("is_complete")
+    fact_rows = F.when(is_play & is_complete, F.zeroifnull(F.col("song_rows") * F.col("artist_rows")))
+    return (
+        with_match_counts(staged, songs, artists)
+        .groupBy("event_date")
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(~is_play).alias("other_pages"),
+            F.count_if(is_play & ~is_complete).alias("incomplete"),
+            F.count_if(fact_rows == 0).alias("unmatched"),
+            F.count_if(fact_rows > 0).alias("matched"),
+            F.zeroifnull(F.sum(fact_rows)).alias("fact_rows"),
+        )
     )
-    return with_match_counts(staged, songs, artists).groupBy("event_date").agg(*counts)
 
 
 def unmatched_plays(events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     """List the plays that give no fact row, and whether their song, their artist or both are unknown."""
     columns = [*SESSION, "ts", *CREDIT]
-    missing = "CASE WHEN artist_rows IS NOT NULL THEN 'song' WHEN song_rows IS NOT NULL THEN 'artist' ELSE 'both' END"
-    counted = with_match_counts(events.where(IS_PLAY).select(*columns), songs, artists)
-    return counted.where("song_rows IS NULL OR artist_rows IS NULL").selectExpr(*columns, f"{missing} AS missing")
+    no_song, no_artist = F.isnull("song_rows"), F.isnull("artist_rows")
+    missing = F.when(no_song & no_artist, "both").when(no_song, "song").otherwise("artist")
+    counted = with_match_counts(play_events(events).select(*columns), songs, artists)
+    return counted.where(no_song | no_artist).select(*columns, missing.alias("missing"))
 
 
 def title_fanout(events: DataFrame, songs: DataFrame) -> DataFrame:
     """List the played titles that several song rows hold, and how many rows matching them gives."""
-    shared = songs.groupBy("title").agg(*exprs("count(*) AS song_rows", "count(DISTINCT song_id) AS song_ids"))
-    played = events.where(IS_PLAY).groupBy(*exprs("song AS title")).agg(*exprs("count(*) AS plays"))
-    return shared.where("song_rows > 1").join(played, "title").selectExpr("*", "plays * song_rows AS joined_rows")
+    titles = songs.groupBy("title").agg(F.count("*").alias("song_rows"), F.count_distinct("song_id").alias("song_ids"))
+    played = play_events(events).groupBy("song").count().toDF("title", "plays")
+    shared = titles.where("song_rows > 1").join(played, "title")
+    return shared.withColumn("joined_rows", F.col("plays") * F.col("song_rows"))
 
 
 def cross_artist_pairs(events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     """Count the fact rows and listeners for each song that the fact credits to an artist other than its own."""
-    by_song = (
-        songs.where("artist_id IS NOT NULL")
-        .groupBy(*exprs("title AS song", "song_id", "artist_id AS song_artist_id"))
-        .agg(*exprs("count(*) AS song_rows"))
-    )
-    by_artist = artists.groupBy(*exprs("name AS artist", "artist_id AS fact_artist_id")).agg(
-        *exprs("count(*) AS artist_rows")
+    by_song = songs.where("artist_id IS NOT NULL").groupBy("title", "song_id", "artist_id").count()
+    by_artist = artists.groupBy("name", "artist_id").count()
+    matched = join_credits(
+        play_events(events).select("user_id", *CREDIT),
+        by_song.toDF("song", "song_id", "song_artist_id", "song_rows"),
+        by_artist.toDF("artist", "fact_artist_id", "artist_rows"),
     )
     return (
-        join_credits(events.where(IS_PLAY).select("user_id", *CREDIT), by_song, by_artist)
-        .where("song_artist_id != fact_artist_id")
+        matched.where("song_artist_id != fact_artist_id")
         .groupBy("song_id", "song_artist_id", "fact_artist_id")
-        .agg(*exprs("sum(song_rows * artist_rows) AS fact_rows", "count(DISTINCT user_id) AS listeners"))
+        .agg(
+            F.sum(F.col("song_rows") * F.col("artist_rows")).alias("fact_rows"),
+            F.count_distinct("user_id").alias("listeners"),
+        )
     )

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.operators.joins import union_all
+from playmart.operators.frames import union_all
+from playmart.plans import etl
 from playmart.quality import keys, matching, raw_input, staging
 from playmart.schema import ARTISTS, LOAD_ERRORS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
+from playmart.session import side_by_side
 from playmart.sources.dataset import read_table, read_tables
+from playmart.sources.formats import LOG_FORMAT, SONG_FORMAT
 from playmart.sources.raw import JsonArchive
-from playmart.sources.records import LOG_FORMAT, SONG_FORMAT, ParsedRecords
+from playmart.sources.records import ParsedRecords
 from playmart.star import dimensions, fact
 from playmart.warehouse import TableSpec, Warehouse
 
@@ -51,13 +54,18 @@ def not_null_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     events, catalog = read_tables(spark, data_dir, "staging_events", "staging_songs")
     fact_rows = fact.songplays(fact.offered_plays(events), dimensions.songs(catalog), dimensions.artists(catalog))
     warehouse = Warehouse.scratch(spark)
-    return union_all(
-        [
-            keys.offer(warehouse[SONGS], dimensions.offered_songs(catalog)),
-            keys.offer(warehouse[ARTISTS], dimensions.offered_artists(catalog)),
-            keys.offer(warehouse[SONGPLAYS], fact_rows),
-        ]
-    )
+    inserts = [
+        (warehouse[SONGS], dimensions.offered_songs(catalog)),
+        (warehouse[ARTISTS], dimensions.offered_artists(catalog)),
+        (warehouse[SONGPLAYS], fact_rows),
+    ]
+    with side_by_side(spark, lambda insert: keys.offer(*insert), inserts) as reports:
+        return union_all(reports)
+
+
+def warehouse_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse from the raw JSON, and count the rows that break each of its recorded constraints."""
+    return keys.constraint_report(etl.build(Warehouse.scratch(spark), etl.Delivery.from_archive(spark, data_dir)))
 
 
 def pk_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +77,8 @@ def pk_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fk_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys of the existing fact that no dimension row holds."""
-    songplays = read_table(spark, data_dir, "past_songplays")
-    return union_all(keys.orphans(songplays, rows, spec) for rows, spec in _existing_dimensions(spark, data_dir))
+    songplays, existing = read_table(spark, data_dir, "past_songplays"), _existing_dimensions(spark, data_dir)
+    return union_all(keys.orphans(songplays, rows, *spec.primary_key) for rows, spec in existing)
 
 
 def star_fanout(spark: SparkSession, data_dir: str) -> DataFrame:

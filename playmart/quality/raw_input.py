@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playmart.functions import exprs
 from playmart.functions.epoch import to_date
 from playmart.functions.text import cut_to_bytes
-from playmart.operators.joins import spread
+from playmart.operators.partitioning import spread
 from playmart.schema import TEXT_BYTES
-from playmart.sources.records import ParsedRecords, RecordFormat, parse_object
-from playmart.star.events import HAS_TIME, ON_PLAY_PAGE
+from playmart.sources.formats import RecordFormat
+from playmart.sources.records import ParsedRecords, with_json_object
+from playmart.star.events import PLAY_PAGE, on_page, timed_events
+
+# The date with which the last part of a path starts.
+_FILE_DATE = r"(?:^|/)((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})[^/]*\z"
 
 
 def truncated_values(parsed: ParsedRecords) -> DataFrame:
     """List each text that the load cuts to the column width, with what remains of it."""
-    texts = parsed.uncut().unpivot("file_path", parsed.format.table.text_columns, "column_name", "value")
-    cut = texts.where(f"octet_length(value) > {TEXT_BYTES}").selectExpr(
-        "*", f"{cut_to_bytes('value', TEXT_BYTES)} AS kept_value"
+    return (
+        parsed.uncut()
+        .unpivot("file_path", parsed.format.table.text_columns, "column_name", "value")
+        .withColumn("original_bytes", F.octet_length("value"))
+        .where(F.col("original_bytes") > TEXT_BYTES)
+        .withColumn("kept_value", cut_to_bytes("value", TEXT_BYTES))
+        .withColumn("kept_bytes", F.octet_length("kept_value"))
+        .select("file_path", "column_name", "original_bytes", "kept_bytes", "kept_value")
     )
-    sizes = ("octet_length(value) AS original_bytes", "octet_length(kept_value) AS kept_bytes")
-    return cut.selectExpr("file_path", "column_name", *sizes, "kept_value")
 
 
 def schema_drift(records: DataFrame, record_format: RecordFormat) -> DataFrame:
@@ -28,31 +35,34 @@ def schema_drift(records: DataFrame, record_format: RecordFormat) -> DataFrame:
 
     Records come in few shapes. They are counted by shape, and only one example of each is taken apart.
     """
-    objects = spread(records).where(f"{parse_object('body')} IS NOT NULL")
-    shapes = objects.groupBy(*exprs("schema_of_variant(try_parse_json(body)) AS shape")).agg(
-        *exprs("count(*) AS records", "min(file_path) AS first_file", "any_value(body) AS example")
-    )
-    fields = shapes.selectExpr(
-        "records", "first_file", "explode(CAST(try_parse_json(example) AS MAP<STRING, VARIANT>)) AS (json_key, value)"
+    shapes = (
+        with_json_object(spread(records))
+        .where("record IS NOT NULL")
+        .groupBy(F.schema_of_variant(F.try_parse_json("body")))
+        .agg(F.count("*").alias("records"), F.min("file_path").alias("first_file"), F.any_value("body").alias("body"))
     )
-    json_type = """CASE regexp_substr(schema_of_variant(value), '^[A-Z]+')
-        WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null'
-        WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END AS json_type"""
-    declared = ", ".join(f"'{keys[0]}'" for keys in record_format.keys.values())
+    fields = F.explode(F.try_parse_json("body").cast("map<string, variant>")).alias("json_key", "value")
+    declared_keys = [keys[0] for keys in record_format.keys.values()]
     return (
-        fields.groupBy(*exprs("json_key", json_type))
-        .agg(*exprs("sum(records) AS records", "min(first_file) AS first_file"))
-        .selectExpr("*", f"json_key IN ({declared}) AS declared")
+        shapes.select("records", "first_file", fields)
+        .groupBy("json_key", _json_type("value").alias("json_type"))
+        .agg(F.sum("records").alias("records"), F.min("first_file").alias("first_file"))
+        .withColumn("declared", F.col("json_key").isin(declared_keys))
     )
 
 
 def late_arrivals(events: DataFrame) -> DataFrame:
     """Count events by the date that their file's name starts with, and by how many days earlier they happened."""
-    named_date = r"regexp_extract(file_path, r'(?:^|/)((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})[^/]*\z')"
     return (
-        events.where(HAS_TIME)
-        .selectExpr(f"try_cast({named_date} AS DATE) AS file_date", "ts", "page")
-        .groupBy(*exprs("file_date", f"datediff(file_date, {to_date('ts')}) AS days_late"))
-        .agg(*exprs("count(*) AS events", f"count_if({ON_PLAY_PAGE}) AS plays"))
+        timed_events(events)
+        .withColumn("file_date", F.regexp_extract("file_path", _FILE_DATE, 1).try_cast("date"))
         .where("file_date IS NOT NULL")
+        .groupBy("file_date", F.datediff("file_date", to_date("ts")).alias("days_late"))
+        .agg(F.count("*").alias("events"), F.count_if(on_page(PLAY_PAGE)).alias("plays"))
     )
+
+
+def _json_type(variant: str) -> Column:
+    kind = F.lower(F.regexp_extract(F.schema_of_variant(variant), "^[A-Z]+", 0))
+    is_named_alike = kind.isin("string", "boolean", "array", "object")
+    return F.when(is_named_alike, kind).when(kind == "void", "null").otherwise("number")

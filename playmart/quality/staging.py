@@ -3,60 +3,55 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmart.functions import exprs
-from playmart.operators.joins import spread
+from playmart.operators.frames import literal_rows
+from playmart.operators.partitioning import spread
 from playmart.operators.running import earlier, with_running
-from playmart.sources.dataset import literal_rows
-from playmart.star.events import SESSION
+from playmart.star.events import ITEMS_PER_BLOCK, SESSION, session_items
 from playmart.warehouse import TableSpec
 
-# Item numbers have 32 bits, so a session has at most this many blocks of at most this many items.
-_ITEMS_PER_BLOCK = 2**16
-
-# The values of all columns are stacked into one slot for each type.
-_SLOTS = {"string": "as_text", "int": "as_int", "bigint": "as_bigint", "double": "as_double"}
-
 
 def profile(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Count each column's nulls and distinct values, and measure its texts, in a single scan."""
-
-    def stacked(position: int, name: str, kind: str) -> str:
-        values = (f"CAST({name if slot == kind else 'NULL'} AS {slot}) AS {alias}" for slot, alias in _SLOTS.items())
-        return f"struct({position} AS position, {', '.join(values)})"
-
-    columns = [(position, *column) for position, column in enumerate(spec.columns.items())]
-    is_null = " AND ".join(f"{alias} IS NULL" for alias in _SLOTS.values())
-    measured = (
-        spread(rows)
-        .selectExpr(f"inline(array({', '.join(stacked(*column) for column in columns)}))")
-        .groupBy("position", *_SLOTS.values())
-        .agg(*exprs("count(*) AS held"))
+    # The values of all columns are stacked, each in the slot for its type.
+    slots = {kind: f"as_{kind}" for kind in ("string", *spec.columns.values())}
+    empty = {kind: F.lit(None).cast(kind) for kind in slots}
+    cells = []
+    for position, (name, own_kind) in enumerate(spec.columns.items()):
+        cells += [F.lit(position), *(name if kind == own_kind else empty[kind] for kind in slots)]
+    stacked = spread(rows).select(F.stack(F.lit(len(spec.columns)), *cells)).toDF("position", *slots.values())
+
+    held = F.col("count")
+    is_null = F.least(*map(F.isnull, slots.values()), F.lit(True))
+    per_column = (
+        stacked.groupBy("position", *slots.values())
+        .count()
         .groupBy("position")
         .agg(
-            *exprs(
-                "sum(held) AS row_count",
-                f"sum(if({is_null}, held, 0)) AS nulls",
-                f"count_if(NOT ({is_null})) AS distinct_values",
-                "sum(if(as_text = '', held, 0)) AS empties",
-                "max(octet_length(as_text)) AS max_bytes",
-            )
+            F.sum(held).alias("row_count"),
+            F.sum(F.when(is_null, held)).alias("nulls"),
+            F.count_if(~is_null).alias("distinct_values"),
+            F.sum(F.when(F.col("as_string") == "", held)).alias("empties"),
+            F.max(F.octet_length("as_string")).alias("max_bytes"),
         )
     )
-    declared = literal_rows(rows.sparkSession, columns, "position int, column_name string, kind string")
-    return declared.join(measured, "position", "left").selectExpr(
-        f"'{spec.name}' AS table_name",
-        "column_name",
-        *(f"coalesce(`{count}`, 0) AS `{count}`" for count in ("row_count", "nulls", "distinct_values")),
-        "if(kind = 'string', coalesce(empties, 0), NULL) AS empties",
-        "max_bytes",
+    columns = [(position, spec.name, name, name in spec.text_columns) for position, name in enumerate(spec.columns)]
+    ddl = "position int, table_name string, column_name string, is_text boolean"
+    return (
+        literal_rows(rows.sparkSession, columns, ddl)
+        .join(per_column, "position", "left")
+        .fillna(0, ["row_count", "nulls", "distinct_values"])
+        .withColumn("empties", F.when(F.col("is_text"), F.zeroifnull("empties")))
+        .drop("position", "is_text")
     )
 
 
 def session_item_gaps(events: DataFrame) -> DataFrame:
     """Find the runs of item numbers that are missing inside a session: events lost on the way."""
-    items = events.selectExpr(*SESSION, "CAST(item_in_session AS BIGINT) AS item").dropna().distinct()
-    paired = with_running(items, SESSION, "item", _ITEMS_PER_BLOCK, previous=earlier("max", "item"))
-    return paired.where("item - previous > 1").selectExpr(
-        *SESSION, "CAST(previous + 1 AS INT) AS first_missing", "CAST(item - 1 AS INT) AS last_missing"
+    item, previous = F.col("item"), F.col("previous")
+    items = session_items(events).select(*SESSION, item).distinct()
+    paired = with_running(items, SESSION, "item", ITEMS_PER_BLOCK, previous=earlier(F.max, item))
+    return paired.where(item - previous > 1).select(
+        *SESSION, (previous + 1).cast("int").alias("first_missing"), (item - 1).cast("int").alias("last_missing")
     )

@@ -1,16 +1,17 @@
-"""The Spark session and the shared folder that holds intermediate results."""
+"""The Spark session, and running several of its jobs at once."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
 
-from playmart.functions import exprs
-
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 # No result depends on these settings; jobs also run in a session that somebody else built.
 DEFAULT_SETTINGS = {
@@ -29,46 +30,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """Return the folder that every executor reaches, and make sure that checkpoints can be written.
+@contextmanager
+def side_by_side(
+    spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
+) -> Iterator[Iterator[Result]]:
+    """Start a Spark action for each of a few items at once, so that no core idles while one job finishes.
 
-    A cluster names it in `spark.checkpoint.dir`. Only a local session falls back to a temporary folder.
+    The results come in the order of the items. Leaving the block waits for all actions, also after a failure.
     """
-    context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="playmart-")
-    if not in_use:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """Name a new, unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder as Parquet and read them back.
-
-    This costs more than `materialize`, but readers prune columns and the optimizer learns the true
-    size, whereas a checkpoint hands on the inflated estimate of the joins that made it.
-    """
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def measured(store: Callable[[DataFrame], DataFrame], rows: DataFrame, *measures: str) -> tuple[DataFrame, dict]:
-    """Store `rows` with `materialize` or `scratch_table`, and take named aggregates in the same pass."""
-    observation = Observation()
-    return store(rows.observe(observation, *exprs(*measures))), observation.get
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        yield (future.result() for future in running)

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from playmart import schema
+from playmart.warehouse import TableSpec, Warehouse, commit_in_order
 
 SCHEMAS = {
     "log_lines": "file_path string, line_no bigint, body string",
@@ -36,8 +32,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def literal_rows(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
-    """Make a DataFrame of a handful of rows, such as a job's report, without starting Python workers."""
-    struct = StructType.fromDDL(ddl)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+def working_copy(spark: SparkSession, data_dir: str, **specs: TableSpec) -> Warehouse:
+    """Copy the tables that the keywords name into the given tables of a new warehouse, where jobs may change them."""
+    warehouse = Warehouse.scratch(spark)
+    copies = [warehouse[spec].appending(read_table(spark, data_dir, name)) for name, spec in specs.items()]
+    commit_in_order(*(copy.in_given_order() for copy in copies))
+    return warehouse

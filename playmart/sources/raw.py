@@ -9,14 +9,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmart.functions import exprs
 from playmart.operators.joins import lookup_join
 
-LINE_COLUMNS = ("_metadata.file_path AS file_path", "_metadata.file_block_start AS split_start", "value AS body")
-
 
 @dataclass(frozen=True)
 class JsonFolder:
@@ -36,21 +33,21 @@ class JsonFolder:
 
     def files(self) -> DataFrame:
         """List the paths of the files without opening any."""
-        return self._scan("binaryFile", [self.location]).selectExpr("_metadata.file_path AS file_path")
+        return self._scan("binaryFile").select("_metadata.file_path")
 
     def records(self, files: DataFrame | None = None) -> DataFrame:
         """Read the records of all files, or only of those in `files`."""
-        text = self._scan("text", [self.location])
+        text = self._scan("text")
         if files is not None:
-            # No longer than the listing that Spark holds to plan the scan.
-            wanted = [row.file_path for row in files.select("file_path").toLocalIterator()]
+            # As literals, the paths keep other files from being opened. Spark lists them all anyway to plan a scan.
+            wanted = [path for (path,) in files.select("file_path").collect()]
             text = text.where(F.col("_metadata.file_path").isin(wanted))
         if self.whole_files:
-            return text.selectExpr("_metadata.file_path AS file_path", "1L AS line_no", "value AS body")
-        return with_provisional_line_numbers(text.selectExpr(*LINE_COLUMNS))
+            return _as_single_lines(text.select("_metadata.file_path", F.col("value").alias("body")))
+        return with_provisional_line_numbers(scanned_lines(text))
 
-    def _scan(self, file_format: str, paths: list[str]) -> DataFrame:
-        scan = self.spark.read.load(paths, file_format, recursiveFileLookup=True, wholetext=self.whole_files)
+    def _scan(self, file_format: str) -> DataFrame:
+        scan = self.spark.read.load(self.location, file_format, recursiveFileLookup=True, wholetext=self.whole_files)
         return scan.where(F.col("_metadata.file_path").startswith(self.prefix)) if self.prefix else scan
 
 
@@ -70,28 +67,38 @@ class JsonArchive:
 
     def records(self, files: DataFrame | None = None) -> DataFrame:
         """Read the records of all files, or only of those in `files`."""
-        line_no = "line_no" if "line_no" in self.rows.columns else "1L AS line_no"
-        records = self.rows.selectExpr("file_path", line_no, "body")
+        records = self.rows if "line_no" in self.rows.columns else _as_single_lines(self.rows)
         return records if files is None else lookup_join(records, files.select("file_path"), ["file_path"], "semi")
 
 
 RawSource = JsonFolder | JsonArchive
 
 
+def scanned_lines(text: DataFrame) -> DataFrame:
+    """Give the lines of a text scan, in batch or as a stream, their `file_path` and `split_start`."""
+    split_start = F.col("_metadata.file_block_start").alias("split_start")
+    return text.select("_metadata.file_path", split_start, F.col("value").alias("body"))
+
+
 def with_provisional_line_numbers(lines: DataFrame) -> DataFrame:
     """Number freshly scanned lines so that those of one split are consecutive."""
-    return lines.selectExpr("file_path", "split_start", "monotonically_increasing_id() AS line_no", "body")
+    return lines.withColumn("line_no", F.monotonically_increasing_id())
 
 
 def settle_line_numbers(rows: DataFrame, all_lines: DataFrame) -> DataFrame:
     """Give `rows`, a part of `all_lines`, their true line numbers within their files."""
     if "split_start" not in all_lines.columns:
         return rows
-    lines_so_far = "sum(lines) OVER (PARTITION BY file_path ORDER BY split_start)"
+    split = ["file_path", "split_start"]
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
     shifts = (
-        all_lines.groupBy("file_path", "split_start")
-        .agg(*exprs("count(*) AS lines", "max(line_no) AS last_line"))
-        .selectExpr("file_path", "split_start", f"{lines_so_far} - last_line AS shift")
+        all_lines.groupBy(*split)
+        .agg(F.count("*").alias("lines"), F.max("line_no").alias("last_line"))
+        .select(*split, (lines_so_far - F.col("last_line")).alias("shift"))
     )
-    settled = rows.join(shifts, ["file_path", "split_start"]).withColumn("line_no", F.expr("line_no + shift"))
+    settled = rows.join(shifts, split).withColumn("line_no", F.col("line_no") + F.col("shift"))
     return settled.drop("split_start", "shift")
+
+
+def _as_single_lines(files: DataFrame) -> DataFrame:
+    return files.select("file_path", F.lit(1).cast("bigint").alias("line_no"), "body")

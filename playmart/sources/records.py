@@ -2,89 +2,29 @@
 
 Spark's own JSON modes fit neither load: they reject quoted numbers, accept text after the closing
 brace, and check only the columns that a later step reads. So every field is extracted as text in one
-parse and then converted and checked with built-in expressions.
+`from_json` and then converted and checked with built-in functions.
 """
 
 from __future__ import annotations
 
-import json
-import re
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from playmart.functions.columns import evaluated_once
 from playmart.functions.text import cut_to_bytes, is_blank
-from playmart.operators.joins import spread
-from playmart.schema import STAGING_EVENTS, STAGING_SONGS, TEXT_BYTES
+from playmart.operators.partitioning import spread
+from playmart.schema import LOAD_ERRORS, TEXT_BYTES
+from playmart.sources.formats import RecordFormat
 from playmart.sources.raw import settle_line_numbers
-from playmart.warehouse import TableSpec
 
-_INTEGER = r"r'^[+-]?[0-9]+\z'"
-_DECIMAL = r"r'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z'"
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_KEY = r"[\w -]+"
-_PATH_STEP = re.compile(rf"""\.({_KEY})|\[['"]({_KEY})['"]\]""")
-
-
-@dataclass(frozen=True)
-class RecordFormat:
-    """How the records of one source fill a staging table.
-
-    Attributes:
-        source: The name under which bad records are reported.
-        paths: For each column of the table, in order, the JSON path of its field:
-            `$.key`, `$['key']`, or a chain of these for nested objects. Case matters.
-        cut_text: Whether text over the column width is cut. Otherwise it makes the record bad.
-    """
-
-    source: str
-    table: TableSpec
-    paths: tuple[str, ...]
-    cut_text: bool = False
-
-    def __post_init__(self):
-        if len(self.paths) != len(self.table.columns):
-            raise ValueError(f"{self.table.name} has {len(self.table.columns)} columns, got {len(self.paths)} paths")
-        for path in self.paths:
-            if not re.fullmatch(rf"\$({_PATH_STEP.pattern})+", path):
-                raise ValueError(f"not a path of object keys: {path}")
-
-    def with_paths_document(self, text: str) -> RecordFormat:
-        """Take the paths from a document of the form `{"jsonpaths": ["$['key']", ...]}`."""
-        return replace(self, paths=tuple(json.loads(text)["jsonpaths"]))
-
-    @property
-    def keys(self) -> dict[str, list[str]]:
-        """For each column, the chain of keys that leads to its field."""
-        chains = ([dotted or quoted for dotted, quoted in _PATH_STEP.findall(path)] for path in self.paths)
-        return dict(zip(self.table.columns, chains, strict=True))
-
-
-# The keys of a log record, in the order of the columns that they fill.
-LOG_KEYS = (
-    "artist",
-    "auth",
-    "firstName",
-    "gender",
-    "itemInSession",
-    "lastName",
-    "length",
-    "level",
-    "location",
-    "method",
-    "page",
-    "registration",
-    "sessionId",
-    "song",
-    "status",
-    "ts",
-    "userAgent",
-    "userId",
-)
-
-LOG_FORMAT = RecordFormat("log", STAGING_EVENTS, tuple(f"$.{key}" for key in LOG_KEYS))
-SONG_FORMAT = RecordFormat("song", STAGING_SONGS, tuple(f"$.{name}" for name in STAGING_SONGS.columns), cut_text=True)
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
 class ParsedRecords:
@@ -95,10 +35,18 @@ class ParsedRecords:
 
     def __init__(self, records: DataFrame, record_format: RecordFormat):
         self.format = record_format
-        self._rows = _validate(_extract(spread(records), record_format), record_format)
+        reason, column_name = _first_fault(record_format)
+        self._rows = (
+            with_json_object(spread(records), _text_fields(list(record_format.keys.values())))
+            .withColumns(_values(record_format))
+            .select("*", F.inline(F.array(F.struct(reason, column_name))).alias("reason", "column_name"))
+            .withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
+            .drop("record")
+        )
 
     def __enter__(self) -> ParsedRecords:
-        self._rows.persist()
+        # Filled at once, or outputs that are written side by side would each parse on executors of their own.
+        self._rows.persist().count()
         return self
 
     def __exit__(self, *_) -> None:
@@ -106,12 +54,12 @@ class ParsedRecords:
 
     def good(self, *origin: str) -> DataFrame:
         """Give the rows for the staging table, after any of `file_path` and `line_no` that are asked for."""
-        cut = self.format.table.text_columns if self.format.cut_text else []
-        columns = [
-            f"{cut_to_bytes(name, TEXT_BYTES)} AS {name}" if name in cut else name for name in self.format.table.columns
-        ]
-        rows = self.uncut()
-        return (settle_line_numbers(rows, self._rows) if "line_no" in origin else rows).selectExpr(*origin, *columns)
+        rows, table = self.uncut(), self.format.table
+        if "line_no" in origin:
+            rows = settle_line_numbers(rows, self._rows)
+        if self.format.cut_text:
+            rows = rows.withColumns({name: cut_to_bytes(name, TEXT_BYTES) for name in table.text_columns})
+        return rows.select(*origin, *table.columns)
 
     def uncut(self) -> DataFrame:
         """Give the good records with `file_path`, their texts at full length."""
@@ -120,81 +68,81 @@ class ParsedRecords:
     def bad(self) -> DataFrame:
         """Give the rows for the load-errors table."""
         rows = settle_line_numbers(self._rows.where("reason != 'blank'"), self._rows)
-        source = f"'{self.format.source}' AS source"
-        return rows.selectExpr(source, "file_path", "line_no", "reason", "column_name", "body")
+        return rows.withColumn("source", F.lit(self.format.source)).select(*LOAD_ERRORS.columns)
 
 
-def parse_object(body: str, fields_ddl: str = "") -> str:
-    """Parse text that is exactly one JSON object into a struct. Any other text gives null.
+def with_json_object(records: DataFrame, fields: Sequence[StructField] = ()) -> DataFrame:
+    """Add `record`: the `fields` of a `body` that is exactly one JSON object, and null for any other body.
 
-    The parser stops at the end of the first value. To make it read on, the text goes into an array
-    ahead of an end marker, which holds the text's hash so that the text cannot forge it.
+    `from_json` stops at the end of the first value. To make it read on, the body goes into an array
+    ahead of an end marker that no input can guess.
     """
-    marker = f"CAST(xxhash64({body}) AS STRING)"
-    wrapped = f"""concat('[', {body}, ',{{"_end":', {marker}, '}}]')"""
-    fields = ", ".join(filter(None, [fields_ddl, "_end: string"]))
-    parsed = f"from_json({wrapped}, 'array<struct<{fields}>>', {_STRICT_JSON})"
-    return f"transform(array({parsed}), a -> if(size(a) = 2 AND get(a, 1)._end = {marker}, get(a, 0), NULL))[0]"
-
+    marker = uuid.uuid4().hex
+    wrapped = F.concat(F.lit('{"values":['), "body", F.lit(f',{{"_end":"{marker}"}}]}}'))
+    element = StructType([*fields, StructField("_end", StringType())])
+    schema = StructType().add("values", ArrayType(element)).add("error", StringType())
+    values = F.col("_json.values")
+    is_whole = F.isnull("_json.error") & (F.size(values) == 2) & (F.get(values, 1)["_end"] == marker)
+    return (
+        records.withColumn("_json", evaluated_once(F.from_json(wrapped, schema, _STRICT_JSON)))
+        .withColumn("record", evaluated_once(F.when(is_whole, F.get(values, 0))))
+        .drop("_json")
+    )
 
-def _extract(records: DataFrame, record_format: RecordFormat) -> DataFrame:
-    """Add `record`, the declared fields as text.
 
-    Filters are not pushed through a generator, so the parse is not copied into later conditions.
-    """
-    parsed = parse_object("body", _text_fields(list(record_format.keys.values())))
-    return records.selectExpr("*", f"explode(array({parsed})) AS record")
-
-
-def _validate(extracted: DataFrame, record_format: RecordFormat) -> DataFrame:
-    """Convert the fields to their columns, and add the `reason` and `column_name` of a record's first fault."""
-    table = record_format.table
-    origin = [name for name in extracted.columns if name not in ("body", "record")]
-    values, bad_numbers, long_texts = [], [], []
-    for name, keys in sorted(record_format.keys.items()):
-        text = ".".join(["record", *(f"`{key}`" for key in keys)])
-        if table.columns[name] == "string":
-            values.append(f"{text} AS {name}")
-            long_texts.append(f"WHEN octet_length({name}) > {TEXT_BYTES} THEN array('too_long', '{name}')")
-        else:
-            values.append(f"{_number(f'trim({text})', table.columns[name], keys)} AS {name}")
-            bad_numbers.append(f"WHEN {name} IS NULL AND trim({text}) != '' THEN array('bad_number', '{name}')")
-    faults = [
-        f"WHEN record IS NULL THEN array(if({is_blank('body')}, 'blank', 'malformed'), NULL)",
-        *bad_numbers,
-        *([] if record_format.cut_text else long_texts),
-    ]
-    return (
-        extracted.selectExpr("*", *values)
-        .selectExpr(*origin, *table.columns, "body", f"explode(array(CASE {' '.join(faults)} END)) AS fault")
-        .selectExpr(
-            *origin,
-            *table.columns,
-            "fault[0] AS reason",
-            "fault[1] AS column_name",
-            "if(fault IS NULL, NULL, body) AS body",
-        )
+@cache
+def _values(record_format: RecordFormat) -> dict[str, Column]:
+    """Convert the fields of `record` to the types of their columns."""
+    kinds = record_format.table.columns
+    return {
+        name: _field(keys) if kinds[name] == "string" else _number(keys, kinds[name])
+        for name, keys in record_format.keys.items()
+    }
+
+
+@cache
+def _first_fault(record_format: RecordFormat) -> tuple[Column, Column]:
+    """Give the reason why a converted record is not loaded, and the alphabetically first column at fault."""
+    texts = record_format.table.text_columns
+    unfit = {
+        name: F.isnull(name) & (F.trim(_field(keys)) != "")
+        for name, keys in record_format.keys.items()
+        if name not in texts
+    }
+    overlong = {} if record_format.cut_text else {name: F.octet_length(name) > TEXT_BYTES for name in texts}
+    bad_number, too_long = _first_name_where(unfit), _first_name_where(overlong)
+    reason = (
+        F.when(F.isnull("record"), F.when(is_blank("body"), "blank").otherwise("malformed"))
+        .when(bad_number.isNotNull(), "bad_number")
+        .when(too_long.isNotNull(), "too_long")
     )
+    return reason, F.coalesce(bad_number, too_long)
+
+
+def _first_name_where(conditions: dict[str, Column]) -> Column:
+    return F.coalesce(*(F.when(conditions[name], name) for name in sorted(conditions)), F.lit(None).cast("string"))
 
 
-def _number(text: str, kind: str, keys: Sequence[str]) -> str:
-    """Convert decimal text to a numeric column. Whatever does not fit exactly gives null."""
+def _field(keys: Sequence[str]) -> Column:
+    return F.col(".".join(f"`{key}`" for key in ("record", *keys)))
+
+
+def _number(keys: Sequence[str], kind: str) -> Column:
+    """Convert a field that holds a decimal number, bare or quoted. Whatever does not fit exactly gives null."""
+    text = F.trim(_field(keys))
     if kind == "double":
-        return f"if({text} RLIKE {_DECIMAL}, try_cast({text} AS DOUBLE), NULL)"
+        return F.when(text.rlike(_DECIMAL), text.try_cast(kind))
     # A bare number with a point was extracted by way of a double. These rare values are read again digit by digit.
     path = "$" + "".join(f'["{key}"]' for key in keys)
-    digits = f"coalesce(try_variant_get(try_parse_json(body), '{path}', 'string'), {text})"
-    whole = f"get(filter(array(try_cast({digits} AS DECIMAL(38, 19))), d -> d % 1 = 0), 0)"
-    return (
-        f"CASE WHEN {text} RLIKE {_INTEGER} THEN try_cast({text} AS {kind})"
-        f" WHEN {text} RLIKE {_DECIMAL} THEN try_cast({whole} AS {kind}) END"
-    )
+    exact = F.coalesce(F.try_variant_get(F.try_parse_json("body"), path, "string"), text).try_cast("decimal(38, 19)")
+    is_whole = text.rlike(_DECIMAL) & (exact % 1 == 0)
+    return F.when(text.rlike(_INTEGER), text.try_cast(kind)).when(is_whole, exact.try_cast(kind))
 
 
-def _text_fields(chains: Sequence[Sequence[str]]) -> str:
-    """Declare the nested struct fields in which every chain of keys ends at a string."""
+def _text_fields(chains: Sequence[Sequence[str]]) -> list[StructField]:
+    """Declare the nested fields in which every chain of keys ends at a string."""
     fields = []
     for key in dict.fromkeys(chain[0] for chain in chains):
         nested = [chain[1:] for chain in chains if chain[0] == key and chain[1:]]
-        fields.append(f"`{key}`: struct<{_text_fields(nested)}>" if nested else f"`{key}`: string")
-    return ", ".join(fields)
+        fields.append(StructField(key, StructType(_text_fields(nested)) if nested else StringType()))
+    return fields

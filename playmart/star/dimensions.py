@@ -7,10 +7,11 @@ Each holds distinct whole rows, not one row per key: a user seen as both free an
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmart.functions.epoch import to_second
 from playmart.schema import ARTISTS, SONGS, USERS
-from playmart.star.events import HAS_TIME
+from playmart.star.events import timed_events
 
 
 def users(events: DataFrame) -> DataFrame:
@@ -25,33 +26,34 @@ def offered_songs(catalog: DataFrame) -> DataFrame:
 
 def songs(catalog: DataFrame) -> DataFrame:
     """The song variants that have a title and a duration."""
-    return offered_songs(catalog).where(SONGS.is_complete)
+    return offered_songs(catalog).where(SONGS.is_complete())
 
 
 def offered_artists(catalog: DataFrame) -> DataFrame:
     """Every variant of every identified artist, even those that lack a required value."""
-    attributes = [f"artist_{name} AS {name}" for name in ARTISTS.columns if name != "artist_id"]
-    return catalog.where("artist_id IS NOT NULL").selectExpr("artist_id", *attributes).distinct()
+    unprefixed = catalog.withColumnsRenamed({f"artist_{name}": name for name in ARTISTS.columns})
+    return unprefixed.where("artist_id IS NOT NULL").select(*ARTISTS.columns).distinct()
 
 
 def artists(catalog: DataFrame) -> DataFrame:
     """The artist variants that have a name."""
-    return offered_artists(catalog).where(ARTISTS.is_complete)
+    return offered_artists(catalog).where(ARTISTS.is_complete())
 
 
 def time(events: DataFrame) -> DataFrame:
     """Every second at which anything was logged, on any page, with or without a user."""
-    return with_calendar_units(events.where(HAS_TIME).selectExpr(f"{to_second('ts')} AS start_time").distinct())
+    return with_calendar_units(timed_events(events).select(to_second("ts").alias("start_time")).distinct())
 
 
 def with_calendar_units(rows: DataFrame) -> DataFrame:
     """Add the units of `start_time`. The week is the ISO week, the year the calendar year, and Sunday is 0."""
-    return rows.selectExpr(
-        "*",
-        "hour(start_time) AS hour",
-        "dayofmonth(start_time) AS day",
-        "weekofyear(start_time) AS week",
-        "month(start_time) AS month",
-        "year(start_time) AS year",
-        "dayofweek(start_time) - 1 AS weekday",
+    return rows.withColumns(
+        {
+            "hour": F.hour("start_time"),
+            "day": F.dayofmonth("start_time"),
+            "week": F.weekofyear("start_time"),
+            "month": F.month("start_time"),
+            "year": F.year("start_time"),
+            "weekday": F.dayofweek("start_time") - 1,
+        }
     )

@@ -1,11 +1,54 @@
-"""Which staged events count as what. All jobs share these conditions."""
+"""Which staged events count as what. All jobs share these rules, and Parquet scans can apply each of them."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from playmart.functions.epoch import is_time
 
+# Users may share a session id, so it takes both ids to name a session.
 SESSION = ("user_id", "session_id")
+# All that the log says about a played song: its title and the name of its artist.
+CREDIT = ("song", "artist")
+
+PLAY_PAGE = "NextSong"
+
+# Item numbers have 32 bits, so a session has at most this many blocks of at most this many items.
+ITEMS_PER_BLOCK = 2**16
+
+
+def on_page(*pages: str) -> Column:
+    """Test whether an event's page is exactly one of these."""
+    return F.col("page").isin(*pages)
+
+
+def timed_events(events: DataFrame) -> DataFrame:
+    """Keep the events whose `ts` names a time."""
+    return events.where(is_time("ts"))
+
+
+def user_events(events: DataFrame) -> DataFrame:
+    """Keep the events that have a time and a user."""
+    return timed_events(events).where("user_id IS NOT NULL")
+
+
+def session_events(events: DataFrame) -> DataFrame:
+    """Keep the events that have a time, a user and a session."""
+    return user_events(events).where("session_id IS NOT NULL")
+
+
+def session_items(events: DataFrame) -> DataFrame:
+    """Keep the events that have a place in a session, with or without a time, and add that place as `item`."""
+    numbered = events.where("user_id IS NOT NULL AND session_id IS NOT NULL AND item_in_session IS NOT NULL")
+    return numbered.withColumn("item", F.col("item_in_session").cast("bigint"))
+
+
+def play_events(events: DataFrame) -> DataFrame:
+    """Keep the plays that have a time and a user."""
+    return user_events(events).where(on_page(PLAY_PAGE))
+
 
-ON_PLAY_PAGE = "page = 'NextSong'"
-HAS_TIME = is_time("ts")
-HAS_USER_AND_TIME = f"user_id IS NOT NULL AND {HAS_TIME}"
-IS_PLAY = f"{ON_PLAY_PAGE} AND {HAS_USER_AND_TIME}"
-IS_IN_SESSION = f"session_id IS NOT NULL AND {HAS_USER_AND_TIME}"
+def credited_plays(events: DataFrame) -> DataFrame:
+    """Keep the plays that also name both a song and an artist."""
+    return play_events(events).where("song IS NOT NULL AND artist IS NOT NULL")

@@ -7,32 +7,36 @@ fact rows, and one that misses either gives none. `playmart.quality.matching` me
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions import exprs
-from playmart.functions.epoch import time_or_null, to_second
-from playmart.operators.joins import fits_broadcast, salted_join
+from playmart.functions.epoch import is_time, time_or_null, to_second
+from playmart.operators.joins import fits_broadcast, lookup_join
 from playmart.schema import SONGPLAYS
-from playmart.star.events import HAS_TIME, ON_PLAY_PAGE
+from playmart.scratch import scratch_table
+from playmart.star.events import CREDIT, PLAY_PAGE, on_page, timed_events
 
-# What the log says about a played song.
-CREDIT = ["song", "artist"]
-PLAY_DATE = "CAST(start_time AS DATE)"
 FACT_COLUMNS = [name for name in SONGPLAYS.columns if name != SONGPLAYS.identity]
+# What a fact row takes over from its event unchanged.
+PLAY_ATTRIBUTES = ("user_id", "level", "session_id", "location", "user_agent")
 
 
 def offered_plays(events: DataFrame) -> DataFrame:
     """The plays of known users, cut down to what the fact needs. `start_time` is null where `ts` names no time."""
-    start_time = f"{to_second(time_or_null('ts'))} AS start_time"
-    return events.where(f"{ON_PLAY_PAGE} AND user_id IS NOT NULL").selectExpr(
-        start_time, "user_id", "level", *CREDIT, "session_id", "location", "user_agent"
-    )
+    start_time = to_second(time_or_null("ts")).alias("start_time")
+    return events.where(on_page(PLAY_PAGE) & F.isnotnull("user_id")).select(start_time, *PLAY_ATTRIBUTES, *CREDIT)
 
 
 def plays(events: DataFrame) -> DataFrame:
     """The offered plays that have a time."""
-    return offered_plays(events.where(HAS_TIME))
+    return offered_plays(timed_events(events))
+
+
+def plays_without_time(events: DataFrame) -> DataFrame:
+    """The offered plays that the fact cannot take. The scan skips the stretches of a table that hold none."""
+    return offered_plays(events.where(F.isnull("ts") | ~is_time("ts")))
 
 
 def songplays(played: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
@@ -42,28 +46,34 @@ def songplays(played: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFr
 
 def with_ids(rows: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     """Repeat each row for every `song_id` that its title matches and every `artist_id` that its name matches."""
-    titles = songs.where("song_id IS NOT NULL").selectExpr("title AS song", "song_id")
-    names = artists.where("artist_id IS NOT NULL").selectExpr("name AS artist", "artist_id")
+    titles = songs.where("song_id IS NOT NULL").select(F.col("title").alias("song"), "song_id")
+    names = artists.where("artist_id IS NOT NULL").select(F.col("name").alias("artist"), "artist_id")
     return join_credits(rows, titles, names)
 
 
 def with_match_counts(rows: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     """Add `song_rows` and `artist_rows`: how many rows of each dimension match, or null if none does."""
-    titles = songs.groupBy(*exprs("title AS song")).agg(*exprs("count(*) AS song_rows"))
-    names = artists.groupBy(*exprs("name AS artist")).agg(*exprs("count(*) AS artist_rows"))
+    titles = songs.groupBy("title").count().toDF("song", "song_rows")
+    names = artists.groupBy("name").count().toDF("artist", "artist_rows")
     return join_credits(rows, titles, names, "left")
 
 
-def join_credits(rows: DataFrame, by_song: DataFrame, by_artist: DataFrame, how: str = "inner") -> DataFrame:
-    """Join `rows` with one lookup on `song` and another on `artist`. `how` is inner or left.
+def join_credits(
+    rows: DataFrame, by_song: DataFrame, by_artist: DataFrame, how: Literal["inner", "left"] = "inner"
+) -> DataFrame:
+    """Join `rows` with one lookup on `song` and another on `artist`.
 
-    If the lookups are too large to broadcast, they are first joined with the distinct credits, so
-    that the wide `rows` are shuffled once instead of twice.
+    If the lookups are too large to broadcast, they are first joined with the distinct credits. The wide
+    `rows` are then shuffled once instead of twice, or not at all if few of the songs were played.
     """
     if fits_broadcast(by_song) and fits_broadcast(by_artist):
         return rows.join(F.broadcast(by_song), "song", how).join(F.broadcast(by_artist), "artist", how)
-    # Structs compare nulls as equal, so a credit that lacks one half still finds the match for the other.
-    credit = "struct(song, artist) AS _credit"
-    matches = rows.select(*CREDIT).distinct().join(by_song, "song", how).join(by_artist, "artist", how)
-    rows, matches = (side.selectExpr("*", credit).drop(*CREDIT) for side in (rows, matches))
-    return salted_join(rows, matches, ["_credit"], how).select("_credit.*", "*").drop("_credit")
+
+    def packed(side: DataFrame) -> DataFrame:
+        # Structs compare nulls as equal, so a credit that lacks one half still finds the match for the other.
+        return side.withColumn("_credit", F.struct(*CREDIT)).drop(*CREDIT)
+
+    played = scratch_table(rows.select(*CREDIT).distinct())
+    matches = lookup_join(lookup_join(played, by_song, ["song"], how), by_artist, ["artist"], how)
+    joined = lookup_join(packed(rows), packed(scratch_table(matches)), ["_credit"], how)
+    return joined.select("_credit.*", "*").drop("_credit")

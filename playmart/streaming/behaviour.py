@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from playmart.functions import exprs
-from playmart.functions.epoch import DAY_MS, MINUTE_MS, floor_div
-from playmart.star.events import HAS_USER_AND_TIME, IS_PLAY
+from playmart.functions.columns import floor_div
+from playmart.functions.epoch import DAY_MS, MINUTE_MS
+from playmart.star.events import on_page, play_events, user_events
 from playmart.streaming.job import StreamJob
-from playmart.streaming.state import Arrivals, week_of
+from playmart.streaming.state import Arrivals, week_of_ms
 from playmart.warehouse import Batch, TableSpec, Warehouse, commit_in_order
 
 # A spell ends after more than this much quiet.
@@ -23,7 +24,7 @@ LISTENING_SPELLS = TableSpec(
     "listening_spells",
     {"user_id": "bigint", "first_ts": "bigint", "last_ts": "bigint", "plays": "bigint"},
     primary_key=("user_id", "first_ts"),
-    partition_by=f"if(last_ts - first_ts > {DAY_MS}, '{_LONG_SPELLS}', {week_of('first_ts')})",
+    partition_by=f"if(last_ts - first_ts > {DAY_MS}, '{_LONG_SPELLS}', {week_of_ms('first_ts')})",
 )
 
 ADVERT_CONVERSIONS = TableSpec(
@@ -33,7 +34,7 @@ ADVERT_CONVERSIONS = TableSpec(
 )
 # The adverts and upgrades that have been paired so far.
 FUNNEL_EVENTS = TableSpec(
-    "funnel_events", {"user_id": "bigint", "ts": "bigint", "page": "string"}, partition_by=week_of("ts")
+    "funnel_events", {"user_id": "bigint", "ts": "bigint", "page": "string"}, partition_by=week_of_ms("ts")
 )
 
 
@@ -45,21 +46,21 @@ def merge_spells(warehouse: Warehouse, plays: DataFrame, batch: Batch) -> None:
     """
     spells = warehouse[LISTENING_SPELLS]
     pieces = (
-        plays.groupBy(*exprs("user_id", f"{floor_div('ts', QUIET_MS)} AS slot"))
-        .agg(*exprs("min(ts) AS first_ts", "max(ts) AS last_ts", "count(*) AS plays"))
-        .drop("slot")
+        plays.groupBy("user_id", floor_div("ts", QUIET_MS))
+        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("plays"))
+        .select(*LISTENING_SPELLS.columns)
     )
-    arrivals = Arrivals.of(pieces, week_of(f"first_ts - {DAY_MS + QUIET_MS}"), week_of(f"last_ts + {QUIET_MS}"))
-    touched = [*arrivals.weeks, _LONG_SPELLS]
-    in_order = "PARTITION BY user_id ORDER BY first_ts, last_ts"
-    reach = f"max(last_ts) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    arrivals = Arrivals.computed_once(pieces, week_of_ms("first_ts"))
+    touched = [*arrivals.weeks_around, _LONG_SPELLS]
+    in_order = Window.partitionBy("user_id").orderBy("first_ts", "last_ts")
+    heard_until = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     merged = (
         spells.read(touched)
         .unionByName(arrivals.rows)
-        .selectExpr("*", f"first_ts - {reach} > {QUIET_MS} AS after_quiet")
-        .selectExpr("*", f"count_if(after_quiet) OVER ({in_order}) AS spell")
+        .withColumn("after_quiet", F.col("first_ts") - heard_until > QUIET_MS)
+        .withColumn("spell", F.count_if("after_quiet").over(in_order))
         .groupBy("user_id", "spell")
-        .agg(*exprs("min(first_ts) AS first_ts", "max(last_ts) AS last_ts", "sum(plays) AS plays"))
+        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("plays").alias("plays"))
     )
     spells.replace(merged, batch, touched)
 
@@ -67,32 +68,35 @@ def merge_spells(warehouse: Warehouse, plays: DataFrame, batch: Batch) -> None:
 def pair_conversions(warehouse: Warehouse, events: DataFrame, batch: Batch) -> None:
     """Pair adverts with the upgrades soon after them. A pair is appended when its second half first arrives."""
     pairs, history = warehouse[ADVERT_CONVERSIONS], warehouse[FUNNEL_EVENTS]
-    arrivals = Arrivals.of(events.distinct(), week_of(f"ts - {ATTRIBUTION_MS}"), week_of(f"ts + {ATTRIBUTION_MS}"))
-    known = history.read(arrivals.weeks)
+    arrivals = Arrivals.computed_once(events.distinct(), FUNNEL_EVENTS.partition_by)
+    known = history.read(arrivals.weeks_around)
     fresh = arrivals.absent_from(known)
-    both = arrivals.narrow(known, ["user_id"]).selectExpr("*", "false AS is_new")
-    both = both.unionByName(fresh.selectExpr("*", "true AS is_new"))
+    both = (
+        arrivals.narrow(known, ["user_id"])
+        .withColumn("is_new", F.lit(False))
+        .unionByName(fresh.withColumn("is_new", F.lit(True)))
+    )
 
     # Joining on slots of time keeps a busy account's adverts from meeting all of its upgrades.
     slot = floor_div("ts", ATTRIBUTION_MS)
-    adverts = both.where("page = 'Advert'").selectExpr("user_id", "ts AS advert_ts", "is_new", f"{slot} AS slot")
-    upgrades = both.where("page = 'ConfirmUpgrade'").selectExpr(
-        "user_id", "ts AS upgrade_ts", "is_new AS is_new_upgrade", f"explode(array({slot} - 1, {slot})) AS slot"
-    )
+    adverts = both.where(on_page("Advert")).select("user_id", slot, "ts", "is_new")
+    upgrades = both.where(on_page("ConfirmUpgrade")).select("user_id", F.explode(F.array(slot - 1, slot)), "ts", "is_new")
     found = (
-        adverts.join(upgrades, ["user_id", "slot"])
-        .selectExpr("*", "upgrade_ts - advert_ts AS delay_ms")
-        .where(f"(is_new OR is_new_upgrade) AND delay_ms BETWEEN 0 AND {ATTRIBUTION_MS}")
+        adverts.toDF("user_id", "slot", "advert_ts", "is_new_advert")
+        .join(upgrades.toDF("user_id", "slot", "upgrade_ts", "is_new_upgrade"), ["user_id", "slot"])
+        .where("is_new_advert OR is_new_upgrade")
+        .withColumn("delay_ms", F.col("upgrade_ts") - F.col("advert_ts"))
+        .where(F.col("delay_ms").between(0, ATTRIBUTION_MS))
     )
     # The history commits last: until it does, a replay finds the same events new.
     commit_in_order(pairs.appending(found, batch), history.appending(fresh, batch))
 
 
-SPELLS = StreamJob("listening_spells", LISTENING_SPELLS, merge_spells, ("page", "user_id", "ts"), IS_PLAY)
+def _adverts_and_upgrades(events: DataFrame) -> DataFrame:
+    return user_events(events).where(on_page("Advert", "ConfirmUpgrade"))
+
+
+SPELLS = StreamJob("listening_spells", LISTENING_SPELLS, merge_spells, ("page", "user_id", "ts"), play_events)
 CONVERSIONS = StreamJob(
-    "advert_conversions",
-    ADVERT_CONVERSIONS,
-    pair_conversions,
-    tuple(FUNNEL_EVENTS.columns),
-    f"{HAS_USER_AND_TIME} AND page IN ('Advert', 'ConfirmUpgrade')",
+    "advert_conversions", ADVERT_CONVERSIONS, pair_conversions, tuple(FUNNEL_EVENTS.columns), _adverts_and_upgrades
 )

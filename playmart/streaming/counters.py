@@ -3,26 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmart.functions import exprs
-from playmart.functions.epoch import DAY_MS, HOUR_MS, floor_to, to_timestamp
-from playmart.operators.joins import union_all
+from playmart.functions.columns import floor_to
+from playmart.functions.epoch import HOUR_MS, to_timestamp
 from playmart.operators.ranking import top_per_group
-from playmart.star.events import IS_PLAY
-from playmart.star.fact import CREDIT
+from playmart.star.events import CREDIT, credited_plays, play_events
 from playmart.streaming.job import StreamJob
-from playmart.streaming.state import Arrivals, week_of_date
+from playmart.streaming.state import Arrivals, week_of_ms, week_of_timestamp
 from playmart.warehouse import Batch, TableSpec, Warehouse, commit_in_order
 
-WINDOW_MS = DAY_MS
+# A window of the trending chart starts with every slide and lasts several of them.
 SLIDE_MS = 6 * HOUR_MS
+SLIDES_PER_WINDOW = 4
 CHART_SIZE = 10
 
 HOURLY_PLAYS = TableSpec(
     "hourly_plays",
     {"hour_start": "timestamp_ntz", "level": "string", "plays": "bigint", "listeners": "bigint"},
     primary_key=("hour_start", "level"),
-    partition_by=week_of_date("hour_start"),
+    partition_by=week_of_timestamp("hour_start"),
 )
 # Who has been counted in each hour.
 HOURLY_LISTENERS = TableSpec(
@@ -35,30 +35,30 @@ TRENDING_SONGS = TableSpec(
     "trending_songs",
     {"window_start": "timestamp_ntz", "rank": "int", "song": "string", "artist": "string", "plays": "bigint"},
     primary_key=("window_start", "rank"),
-    partition_by=week_of_date("window_start"),
+    partition_by=week_of_timestamp("window_start"),
 )
-# The plays that each micro-batch added to each song and window.
-WINDOW_PLAYS = TableSpec(
-    "window_plays",
-    {"window_start": "timestamp_ntz", "song": "string", "artist": "string", "plays": "bigint"},
-    partition_by=TRENDING_SONGS.partition_by,
+# The plays that each micro-batch added to each song and slide.
+SLIDE_PLAYS = TableSpec(
+    "slide_plays",
+    {"slide_ms": "bigint", "song": "string", "artist": "string", "plays": "bigint"},
+    partition_by=week_of_ms("slide_ms"),
 )
 
 
 def count_hourly_plays(warehouse: Warehouse, plays: DataFrame, batch: Batch) -> None:
     """Add plays to their hour and level. A listener is added only where they have not been counted before."""
     hours, counted = warehouse[HOURLY_PLAYS], warehouse[HOURLY_LISTENERS]
-    key = HOURLY_PLAYS.primary_key
-    hour = f"{to_timestamp(floor_to('ts', HOUR_MS))} AS hour_start"
-    per_user = plays.groupBy(*exprs(hour, "level", "user_id")).agg(*exprs("count(*) AS plays"))
-    arrivals = Arrivals.of(per_user, HOURLY_PLAYS.partition_by)
+    hour_start = to_timestamp(floor_to("ts", HOUR_MS)).alias("hour_start")
+    per_user = plays.groupBy(hour_start, "level", "user_id").agg(F.count("*").alias("plays"))
+    arrivals = Arrivals.computed_once(per_user, HOURLY_PLAYS.partition_by)
     newcomers = arrivals.absent_from(counted.read(arrivals.weeks))
-    parts = [
-        hours.read(arrivals.weeks),
-        arrivals.rows.selectExpr(*key, "plays", "0L AS listeners"),
-        newcomers.selectExpr(*key, "0L AS plays", "1L AS listeners"),
-    ]
-    totals = union_all(parts).groupBy(*key).agg(*exprs("sum(plays) AS plays", "sum(listeners) AS listeners"))
+    totals = (
+        hours.read(arrivals.weeks)
+        .unionByName(arrivals.rows, allowMissingColumns=True)
+        .unionByName(newcomers.withColumn("listeners", F.lit(1)), allowMissingColumns=True)
+        .groupBy(*HOURLY_PLAYS.primary_key)
+        .agg(F.sum("plays").alias("plays"), F.sum("listeners").alias("listeners"))
+    )
     # The listeners commit last: until they do, a replay finds the same newcomers.
     commit_in_order(hours.replacing(totals, batch, arrivals.weeks), counted.appending(newcomers, batch))
 
@@ -66,34 +66,35 @@ def count_hourly_plays(warehouse: Warehouse, plays: DataFrame, batch: Batch) ->
 def update_trending_songs(warehouse: Warehouse, plays: DataFrame, batch: Batch) -> None:
     """Keep the chart of every sliding window.
 
-    Counts only grow, so a window's new chart is made of its old chart and the songs that were just played.
+    Counts only grow, so a window's new chart is made of its old chart and the songs that were just
+    played. Only those need their full count; for any other song, a count that is too low does no harm.
     """
-    chart, history = warehouse[TRENDING_SONGS], warehouse[WINDOW_PLAYS]
+    chart, history = warehouse[TRENDING_SONGS], warehouse[SLIDE_PLAYS]
+    additions = plays.groupBy(floor_to("ts", SLIDE_MS).alias("slide_ms"), *CREDIT).agg(F.count("*").alias("plays"))
+    slides = Arrivals.computed_once(additions, SLIDE_PLAYS.partition_by)
+    windows = Arrivals(_in_windows(slides.rows), slides.count * SLIDES_PER_WINDOW, slides.weeks_around)
+
     key = ["window_start", *CREDIT]
-    additions = (
-        plays.groupBy(*exprs(f"{floor_to('ts', SLIDE_MS)} AS slide", *CREDIT))
-        .agg(*exprs("count(*) AS plays"))
-        .selectExpr("*", f"explode(sequence(slide - {WINDOW_MS - SLIDE_MS}, slide, {SLIDE_MS}L)) AS opens")
-        .selectExpr(f"{to_timestamp('opens')} AS window_start", *CREDIT, "plays")
-    )
-    arrivals = Arrivals.of(additions, TRENDING_SONGS.partition_by)
+    earlier = _in_windows(history.read(windows.weeks)).where(F.expr(TRENDING_SONGS.partition_by).isin(windows.weeks))
     contenders = (
-        arrivals.narrow(history.read(arrivals.weeks), key)
-        .unionByName(arrivals.rows)
-        .unionByName(chart.read(arrivals.weeks).selectExpr(*key, "plays AS charted"), allowMissingColumns=True)
+        windows.narrow(earlier, key)
+        .unionByName(windows.rows)
+        .unionByName(chart.read(windows.weeks).withColumnRenamed("plays", "charted"), allowMissingColumns=True)
         .groupBy(*key)
-        .agg(*exprs("greatest(sum(plays), max(charted)) AS plays"))
+        .agg(F.greatest(F.sum("plays"), F.max("charted")).alias("plays"))
     )
-    top = top_per_group(contenders, ["window_start"], "plays DESC, song, artist", CHART_SIZE)
+    top = top_per_group(contenders, ["window_start"], [F.desc("plays"), *CREDIT], CHART_SIZE)
     # The history commits last: until it does, a replay does not find these plays in it.
-    commit_in_order(chart.replacing(top, batch, arrivals.weeks), history.appending(arrivals.rows, batch))
+    commit_in_order(chart.replacing(top, batch, windows.weeks), history.appending(slides.rows, batch))
 
 
-HOURLY = StreamJob("hourly_plays", HOURLY_PLAYS, count_hourly_plays, ("page", "user_id", "ts", "level"), IS_PLAY)
+def _in_windows(slide_plays: DataFrame) -> DataFrame:
+    """Repeat the plays of each slide for every window that covers it."""
+    covered = slide_plays.withColumn("age_ms", F.explode(F.lit([n * SLIDE_MS for n in range(SLIDES_PER_WINDOW)])))
+    return covered.select(to_timestamp(F.col("slide_ms") - F.col("age_ms")).alias("window_start"), *CREDIT, "plays")
+
+
+HOURLY = StreamJob("hourly_plays", HOURLY_PLAYS, count_hourly_plays, ("page", "user_id", "ts", "level"), play_events)
 TRENDING = StreamJob(
-    "trending_songs",
-    TRENDING_SONGS,
-    update_trending_songs,
-    ("page", "user_id", "ts", *CREDIT),
-    f"{IS_PLAY} AND song IS NOT NULL AND artist IS NOT NULL",
+    "trending_songs", TRENDING_SONGS, update_trending_songs, ("page", "user_id", "ts", *CREDIT), credited_plays
 )

@@ -6,41 +6,44 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from playmart.schema import STAGING_EVENTS
-from playmart.session import scratch_path
+from playmart.scratch import scratch_path
 from playmart.sources.dataset import read_table, table_path
-from playmart.sources.raw import LINE_COLUMNS
+from playmart.sources.raw import scanned_lines
+
+# A replayed micro-batch is cut into one file for each core, but into none much smaller than this.
+_MIN_ROWS_PER_FILE = 25_000
 
 
 def arriving_log_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the lines of the JSON files that appear under a folder, at any depth."""
-    files = spark.readStream.options(recursiveFileLookup=True, **_pace(files_per_batch))
-    return files.text(folder).selectExpr(*LINE_COLUMNS)
+    return scanned_lines(_arriving_files(spark, files_per_batch).text(folder))
 
 
 def arriving_events(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the staged events of the Parquet files that appear under a folder, at any depth."""
-    files = spark.readStream.options(recursiveFileLookup=True, **_pace(files_per_batch))
-    return files.schema(STAGING_EVENTS.ddl).parquet(folder)
+    return _arriving_files(spark, files_per_batch).schema(STAGING_EVENTS.ddl).parquet(folder)
 
 
 def replay(
     spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",), batches: int = 3
 ) -> DataFrame:
-    """Stream all rows of a stored table in at least `batches` micro-batches, to backfill a job.
+    """Stream all rows of a stored table in about `batches` micro-batches, to backfill a job.
 
     A stream advances by whole files. A table of enough files is streamed where it lies; one of too
     few is first copied, unchanged, into more files in the shared folder.
     """
     table, path = read_table(spark, data_dir, name).select(*columns), table_path(data_dir, name)
-    files = len(table.inputFiles())
-    if files < max(batches, 2):
-        path = scratch_path(spark, "replay")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
-        files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    return spark.readStream.schema(table.schema).options(**_pace(max(files // batches, 1))).parquet(path)
+    if len(table.inputFiles()) < max(batches, 2):
+        path, batch_rows = scratch_path(spark, "replay"), max(table.count(), 1) / batches
+        files_per_batch = min(math.ceil(batch_rows / _MIN_ROWS_PER_FILE), spark.sparkContext.defaultParallelism)
+        table.write.option("maxRecordsPerFile", math.ceil(batch_rows / files_per_batch)).parquet(path)
+    files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
+    return _arriving_files(spark, max(round(files / batches), 1)).schema(table.schema).parquet(path)
 
 
-def _pace(files_per_batch: int | None) -> dict[str, int]:
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+def _arriving_files(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -18,14 +18,14 @@ class StreamJob:
     Attributes:
         apply: Carries one micro-batch into the warehouse. All its writes must be made under the batch.
         columns: The columns of the stream that it needs.
-        condition: The rows of the stream that it needs. The scan applies both restrictions.
+        keep: Filters the stream to the rows that it needs. The scan applies both restrictions.
     """
 
     name: str
     table: TableSpec
     apply: Callable[[Warehouse, DataFrame, Batch], None]
     columns: Sequence[str] = ("*",)
-    condition: str = "true"
+    keep: Callable[[DataFrame], DataFrame] | None = None
 
     def start(self, stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
         """Go on from where the job last stopped in this warehouse.
@@ -33,10 +33,9 @@ class StreamJob:
         With `every`, such as '5 minutes', it keeps running. Without, it ends when the input is used up.
         """
         writer = f"stream/{self.name}"
+        needed = (self.keep(stream) if self.keep else stream).select(*self.columns)
         return (
-            stream.where(self.condition)
-            .select(*self.columns)
-            .writeStream.foreachBatch(lambda rows, number: self.apply(warehouse, rows, Batch(writer, number)))
+            needed.writeStream.foreachBatch(lambda rows, number: self.apply(warehouse, rows, Batch(writer, number)))
             .option("checkpointLocation", f"{warehouse.location}/_streams/{self.name}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()

@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame
 from playmart.operators.ranking import greatest_per_key
 from playmart.plans import steps
 from playmart.plans.upserts import EVENT_PRECEDENCE
-from playmart.schema import ARTISTS, LOAD_ERRORS, SONGPLAYS, SONGS, STAGING_EVENTS, TRACED_EVENTS, USERS
+from playmart.schema import LOAD_ERRORS, SONGPLAYS, STAGING_EVENTS, TRACED_EVENTS, USERS
+from playmart.sources.formats import LOG_FORMAT
 from playmart.sources.raw import with_provisional_line_numbers
-from playmart.sources.records import LOG_FORMAT, ParsedRecords
-from playmart.star.events import HAS_USER_AND_TIME, ON_PLAY_PAGE
+from playmart.sources.records import ParsedRecords
+from playmart.star.events import CREDIT, PLAY_PAGE, on_page, user_events
+from playmart.star.fact import PLAY_ATTRIBUTES
 from playmart.streaming.job import StreamJob
-from playmart.streaming.state import Arrivals, week_of
+from playmart.streaming.state import Arrivals, week_of_ms
 from playmart.warehouse import Batch, TableSpec, Warehouse
 
-DISTINCT_EVENTS = replace(STAGING_EVENTS, name="distinct_events", partition_by=week_of("ts"))
+DISTINCT_EVENTS = replace(STAGING_EVENTS, name="distinct_events", partition_by=week_of_ms("ts"))
 
 # The users dimension, with the position of the event that each row stems from.
 CURRENT_USERS = TableSpec(
@@ -35,8 +37,7 @@ def stage_lines(warehouse: Warehouse, lines: DataFrame, batch: Batch) -> None:
 
 def append_songplays(warehouse: Warehouse, events: DataFrame, batch: Batch) -> None:
     """Match plays against the songs and artists that are stored at this moment, and append them to the fact."""
-    step = steps.fill_songplays(events, warehouse[SONGS].read(), warehouse[ARTISTS].read())
-    steps.run_steps(warehouse, step, batch=batch)
+    steps.run_steps(warehouse, steps.fill_songplays(events, warehouse), batch=batch)
 
 
 def upsert_users(warehouse: Warehouse, events: DataFrame, batch: Batch) -> None:
@@ -48,17 +49,15 @@ def upsert_users(warehouse: Warehouse, events: DataFrame, batch: Batch) -> None:
 def append_unseen(warehouse: Warehouse, events: DataFrame, batch: Batch) -> None:
     """Append the events that were not delivered before. A repeat has the same time, so it lies in the same week."""
     table = warehouse[DISTINCT_EVENTS]
-    arrivals = Arrivals.of(events.distinct(), DISTINCT_EVENTS.partition_by)
+    arrivals = Arrivals.as_scanned(events, DISTINCT_EVENTS.partition_by)
     table.append(arrivals.absent_from(table.read(arrivals.weeks)), batch)
 
 
+def _on_play_page(events: DataFrame) -> DataFrame:
+    return events.where(on_page(PLAY_PAGE))
+
+
 LOG_INGEST = StreamJob("log_ingest", TRACED_EVENTS, stage_lines)
 DEDUP_EVENTS = StreamJob("dedup_events", DISTINCT_EVENTS, append_unseen)
-USERS_CURRENT = StreamJob("users_current", CURRENT_USERS, upsert_users, ("user_id", *EVENT_PRECEDENCE), HAS_USER_AND_TIME)
-SONGPLAYS_FEED = StreamJob(
-    "songplays",
-    SONGPLAYS,
-    append_songplays,
-    ("page", "ts", "user_id", "level", "song", "artist", "session_id", "location", "user_agent"),
-    ON_PLAY_PAGE,
-)
+USERS_CURRENT = StreamJob("users_current", CURRENT_USERS, upsert_users, ("user_id", *EVENT_PRECEDENCE), user_events)
+FACT_FEED = StreamJob("songplays", SONGPLAYS, append_songplays, ("page", "ts", *PLAY_ATTRIBUTES, *CREDIT), _on_play_page)

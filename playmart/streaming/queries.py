@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.plans import steps
 from playmart.schema import LOAD_ERRORS, USERS
@@ -17,8 +18,9 @@ def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the raw log line by line, and show for each line whether it was staged or quarantined."""
     warehouse = Warehouse.scratch(spark)
     staged = loading.LOG_INGEST.catch_up(replay(spark, data_dir, "log_lines"), warehouse)
-    good = staged.selectExpr("file_path", "line_no", "'staged' outcome", "user_id", "session_id", "ts", "page", "song")
-    bad = warehouse[LOAD_ERRORS].read().selectExpr("file_path", "line_no", "'quarantined' AS outcome")
+    origin = ("file_path", "line_no")
+    good = staged.select(*origin, F.lit("staged").alias("outcome"), "user_id", "session_id", "ts", "page", "song")
+    bad = warehouse[LOAD_ERRORS].read().select(*origin, F.lit("quarantined").alias("outcome"))
     return good.unionByName(bad, allowMissingColumns=True)
 
 
@@ -26,13 +28,13 @@ def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the fact from arriving events, against songs and artists stored beforehand."""
     warehouse, catalog = Warehouse.scratch(spark), read_table(spark, data_dir, "staging_songs")
     steps.run_steps(warehouse, steps.fill_songs(catalog), steps.fill_artists(catalog))
-    return _replay_events(loading.SONGPLAYS_FEED, warehouse, data_dir)
+    return _replay_events(loading.FACT_FEED, warehouse, data_dir)
 
 
 def stream_users_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current row for each user."""
     users = _replay_events(loading.USERS_CURRENT, Warehouse.scratch(spark), data_dir)
-    return users.selectExpr(*USERS.columns, "ts AS last_ts")
+    return users.select(*USERS.columns, F.col("ts").alias("last_ts"))
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:

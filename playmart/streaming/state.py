@@ -4,43 +4,59 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.epoch import CALENDAR_END_MS, to_date, week_start
+from playmart.functions.epoch import CALENDAR_END_MS, DAY_MS
 from playmart.operators.joins import fits_broadcast
-from playmart.session import materialize, measured
+from playmart.scratch import materialize, measured
 
 # Up to this many keys of a micro-batch are broadcast, at 8 bytes each. A larger one is joined by shuffle.
 MAX_BROADCAST_KEYS = 5_000_000
 
 
-def week_of_date(date: str) -> str:
-    """Name a date's partition. Dates from broken clocks share one at either end, which bounds their number."""
-    plausible = f"least(greatest(CAST({date} AS DATE), DATE'1999-12-27'), DATE'2100-01-04')"
-    return f"CAST({week_start(plausible)} AS STRING)"
+def week_of_timestamp(column: str) -> str:
+    """Give the `partition_by` that names the Monday of a column's week.
 
+    Times from broken clocks share one week at either end of this century, which bounds the partitions.
+    """
+    plausible = f"least(greatest(CAST({column} AS DATE), DATE '1999-12-27'), DATE '2100-01-04')"
+    return f"CAST(trunc({plausible}, 'week') AS STRING)"
 
-def week_of(ms: str) -> str:
-    """Name the partition of a time in epoch milliseconds."""
-    return week_of_date(to_date(f"least(greatest({ms}, 0), {CALENDAR_END_MS})"))
+
+def week_of_ms(column: str) -> str:
+    """Give the same `partition_by` for a column of epoch milliseconds."""
+    day_number = f"CAST(least(greatest({column}, 0), {CALENDAR_END_MS}) div {DAY_MS} AS INT)"
+    return week_of_timestamp(f"date_from_unix_date({day_number})")
 
 
 @dataclass(frozen=True)
 class Arrivals:
-    """The rows of a micro-batch, computed once, with their number and the weeks that they touch."""
+    """The rows of a micro-batch, with their number and the weeks in which they lie."""
 
     rows: DataFrame
     count: int
     weeks: list[str]
 
     @classmethod
-    def of(cls, rows: DataFrame, *weeks: str) -> Arrivals:
-        """Materialize `rows`. Each row touches the partitions that the expressions `weeks` name."""
-        touched = f"array_join(flatten(array({', '.join(f'collect_set({week})' for week in weeks)})), ' ') AS weeks"
-        rows, seen = measured(materialize, rows, "count(*) AS count", touched)
-        return cls(rows, seen["count"], sorted(set(seen["weeks"].split())))
+    def computed_once(cls, rows: DataFrame, week: str) -> Arrivals:
+        """Materialize rows that took work to derive. `week` is a `partition_by` expression."""
+        weeks = F.array_join(F.collect_set(F.expr(week)), " ")
+        rows, seen = measured(materialize, rows, count=F.count("*"), weeks=weeks)
+        return cls(rows, seen["count"], seen["weeks"].split())
+
+    @classmethod
+    def as_scanned(cls, rows: DataFrame, week: str) -> Arrivals:
+        """Take rows straight from the source, which are cheaper to read again than to store."""
+        count, weeks = rows.agg(F.count("*"), F.collect_set(F.expr(week))).first()
+        return cls(rows, count, weeks)
+
+    @property
+    def weeks_around(self) -> list[str]:
+        """The weeks of the rows, and those just before and after them."""
+        return sorted({str(date.fromisoformat(week) + timedelta(days)) for week in self.weeks for days in (-7, 0, 7)})
 
     def narrow(self, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Drop stored rows whose `keys` no arrival has while they are scanned, to spare shuffling them.
@@ -49,11 +65,15 @@ class Arrivals:
         """
         if self.count > MAX_BROADCAST_KEYS or fits_broadcast(stored):
             return stored
-        key = f"xxhash64({', '.join(keys)}) AS _key"
-        return stored.selectExpr("*", key).join(F.broadcast(self.rows.selectExpr(key)), "_key", "semi").drop("_key")
+        key = F.xxhash64(*keys).alias("_key")
+        return stored.select("*", key).join(F.broadcast(self.rows.select(key)), "_key", "semi").drop("_key")
 
     def absent_from(self, stored: DataFrame) -> DataFrame:
-        """Keep the arrivals that equal no stored row in all of its columns, nulls being equal."""
-        whole = f"struct({', '.join(stored.columns)}) AS _row"
-        known = self.narrow(stored, stored.columns).selectExpr(whole)
-        return self.rows.selectExpr("*", whole).join(known, "_row", "anti").drop("_row")
+        """Give the distinct arrivals, cut to the columns of `stored`, that equal no stored row. Nulls are equal.
+
+        Unlike an anti join, this merges copies before the shuffle, however many there are.
+        """
+        new = self.rows.select(*stored.columns).withColumn("_is_new", F.lit(True))
+        known = self.narrow(stored, stored.columns).withColumn("_is_new", F.lit(False))
+        verdicts = new.unionByName(known).groupBy(*stored.columns).agg(F.bool_and("_is_new").alias("_is_new"))
+        return verdicts.where("_is_new").drop("_is_new")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,10 +26,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._resolve(name))
 
-    def children(self, name: str) -> list[str]:
-        if not self.exists(name):
-            return []
-        return sorted(f"{name}/{entry.getPath().getName()}" for entry in self._files.listStatus(self._resolve(name)))
+    def children(self, name: str = "") -> list[str]:
+        """Name what lies directly in this folder or in one of its subfolders."""
+        entries = self._files.listStatus(self._resolve(name)) if self.exists(name) else []
+        return sorted(posixpath.join(name, entry.getPath().getName()) for entry in entries)
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._resolve(name))

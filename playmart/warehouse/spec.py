@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import operator
 from dataclasses import dataclass, field
+from functools import reduce
+from typing import Any
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -13,11 +19,11 @@ class TableSpec:
         columns: Column names and their SQL types, in order.
         required: Columns that may not hold null. Every write enforces this.
         primary_key: Recorded, not enforced; `playmart.quality.keys` reports violations.
-        foreign_keys: For each column, the table whose primary key it points to. Recorded, not enforced.
+        foreign_keys: For each column, the table whose key of the same name it points to. Recorded, not enforced.
         identity: A column that gets fresh unique numbers when the written rows lack it.
-        sort_by: The column by which each write is ordered, so that range queries skip files.
-        partition_by: An expression with few values, all usable as folder names. Rows are stored
-            apart by its value, and each such partition can be read or replaced alone.
+        sort_by: The column by which each write is ordered, so that range queries skip most of the data.
+        partition_by: Instead of that, a SQL expression with few values, all usable as folder names. Rows
+            are stored apart by its value, and each such partition can be read or replaced alone.
     """
 
     name: str
@@ -29,16 +35,27 @@ class TableSpec:
     sort_by: str | None = None
     partition_by: str | None = None
 
+    def __post_init__(self) -> None:
+        named = {*self.required, *self.primary_key, *self.foreign_keys, self.identity, self.sort_by} - {None}
+        if unknown := sorted(named - set(self.columns)):
+            raise ValueError(f"{self.name} has no column {', '.join(unknown)}")
+        if self.sort_by and self.partition_by:
+            raise ValueError(f"{self.name} can be sorted or partitioned, but not both")
+
+    @classmethod
+    def from_dict(cls, stored: dict[str, Any]) -> TableSpec:
+        """Restore a declaration that was stored as JSON."""
+        return cls(**{name: tuple(value) if isinstance(value, list) else value for name, value in stored.items()})
+
     @property
     def ddl(self) -> str:
         """The schema as text for Spark's readers."""
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
-    @property
-    def is_complete(self) -> str:
-        """The condition that a row holds all required values."""
-        return " AND ".join(f"{name} IS NOT NULL" for name in self.required) or "true"
-
     @property
     def text_columns(self) -> list[str]:
         return [name for name, kind in self.columns.items() if kind == "string"]
+
+    def is_complete(self) -> Column:
+        """Test whether a row holds all required values."""
+        return reduce(operator.and_, map(F.isnotnull, self.required), F.lit(True))

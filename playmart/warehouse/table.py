@@ -1,79 +1,30 @@
-"""Write, audit, publish: how a plain Parquet table changes whole or not at all.
-
-Spark writes the new rows to a folder of their own, where no reader looks. If they pass the checks,
-one small commit file is published that lists the folders now making up the table::
-
-    <table>/data/<write>/[part=<value>/]*.parquet
-    <table>/commits/<version>.json
-
-Stored files never change, so a DataFrame keeps showing the version it was read from. A table has one
-writer at a time.
-"""
+"""Reading a stored table, and changing it whole or not at all."""
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Callable, Collection, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field
-from datetime import UTC, datetime
-from typing import NamedTuple
+from dataclasses import asdict
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from playmart.functions import exprs
-from playmart.operators.ranking import sort_across_partitions
+from playmart.operators.partitioning import sort_across_partitions
+from playmart.session import side_by_side
+from playmart.warehouse.commits import Batch, Commit, Commits
 from playmart.warehouse.folder import Folder
 from playmart.warehouse.spec import TableSpec
 
 log = logging.getLogger(__name__)
 
+# Sees the table name and the rows of a write before they become visible, and vetoes it by raising.
 Audit = Callable[[str, DataFrame], None]
 
-
-class Batch(NamedTuple):
-    """Names a write so that repeating it does nothing. A writer's numbers ascend."""
-
-    writer: str
-    number: int
-
-
-@dataclass(frozen=True)
-class Commit:
-    """One version of a table. The defaults describe a table that does not exist."""
-
-    version: int = 0
-    operation: str = "drop"
-    finished_at: str | None = None
-    definition: dict | None = None
-    folders: list[str] = field(default_factory=list)
-    added_folders: list[str] = field(default_factory=list)
-    added_rows: int = 0
-    writer: str | None = None
-    last_batches: dict[str, int] = field(default_factory=dict)
-    next_id: int = 0
-
-
-class Write(NamedTuple):
-    """A change that has not been carried out yet; see `Table.appending` and `Table.replacing`."""
-
-    table: Table
-    operation: str
-    rows: DataFrame
-    batch: Batch | None = None
-    partitions: Collection[str] | None = None
-
-
-class _Draft(NamedTuple):
-    """Rows that are written and checked but not visible."""
-
-    root: str
-    folders: list[str]
-    rows: int
-    next_id: int
+_PART = "part"
+# Spark's Parquet reader skips data by dates, but not by timestamps without zone. So a table sorted by
+# such a timestamp also stores its date, which in sorted files takes next to no space.
+_SORT_DATE = "_sort_date"
 
 
 class MissingRequiredValue(ValueError):
@@ -92,72 +43,72 @@ class Table:
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec, audit: Audit | None = None):
         self.spark = spark
         self.spec = spec
-        self._folder = Folder(spark, location)
-        self._audit = audit
-        self._seen = Commit()
-
-    def head(self) -> Commit:
-        """Find the latest commit. Versions have no gaps, so a few probes stand in for a long listing."""
-        version, stride = self._seen.version, 1
-        while stride:
-            if self._folder.exists(_commit_file(version + stride)):
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
-        if version != self._seen.version:
-            self._seen = self._read_commit(version)
-        return self._seen
-
-    def history(self) -> list[Commit]:
-        """List the commits since the table was last created, oldest first."""
-        commits = [self.head()]
-        while commits[-1].operation != "drop":
-            commits.append(self._read_commit(commits[-1].version - 1))
-        return commits[-2::-1]
+        self.audit = audit
+        self.folder = Folder(spark, location)
+        self.commits = Commits(self.folder)
 
     def exists(self) -> bool:
-        return self.head().operation != "drop"
-
-    def last_batch(self, writer: str, default: int = 0) -> int:
-        return self.head().last_batches.get(writer, default)
-
-    def holds(self, batch: Batch | None) -> bool:
-        """Tell whether a batch has been committed before."""
-        return batch is not None and self.last_batch(batch.writer, default=-1) >= batch.number
+        return self.commits.latest().operation != "drop"
 
     def create(self) -> None:
         """Create the table empty, unless it exists."""
         if not self.exists():
-            self._publish("create")
+            self.commits.publish(Commit("create", asdict(self.spec)), after=self.commits.latest())
 
     def drop(self) -> None:
         """Drop the table, if it exists. Its files are retired; see `purge`."""
         if self.exists():
-            self._publish("drop")
+            self.commits.publish(Commit("drop"), after=self.commits.latest())
+
+    def last_batch(self, writer: str, default: int = 0) -> int:
+        """Give the highest batch number that a writer has committed."""
+        return self.commits.latest().last_batches.get(writer, default)
+
+    def holds(self, batch: Batch | None) -> bool:
+        """Tell whether a batch has been committed before."""
+        return batch is not None and self.last_batch(batch.writer, default=-1) >= batch.number
+
+    def batches_of(self, writer: str) -> dict[int, Commit]:
+        """Give a writer's commits by their batch numbers."""
+        own = (commit for commit in self.commits.since_creation() if commit.writer == writer)
+        return {commit.last_batches[writer]: commit for commit in own}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """Read the current rows of all partitions or of some."""
-        return self.read_folders(name for name in self.head().folders if _is_among(name, partitions))
+        return self.read_folders(name for name in self.commits.latest().folders if _is_among(name, partitions))
 
     def read_last_added(self) -> DataFrame:
         """Read the rows that the latest commit added."""
-        return self.read_folders(self.head().added_folders)
+        return self.read_folders(self.commits.latest().added_folders)
 
     def read_folders(self, folders: Iterable[str]) -> DataFrame:
         """Read the `folders` of a commit to see that version, or its `added_folders` to see what it added."""
-        return self.spark.read.schema(self.spec.ddl).parquet(*map(self._folder.path, folders))
+        return self._scan(folders, self.spec.ddl)
+
+    def read_range(self, start: str | int, end: str | int) -> DataFrame:
+        """Read the rows whose sort column is at least `start` and below `end`, skipping the data outside."""
+        spec, folders = self.spec, self.commits.latest().folders
+        low, high = (F.lit(bound).cast(spec.columns[spec.sort_by]) for bound in (start, end))
+        if _stores_sort_date(spec):
+            dated = self._scan(folders, f"{spec.ddl}, {_SORT_DATE} date")
+            rows = dated.where(F.col(_SORT_DATE).between(low.cast("date"), high.cast("date"))).drop(_SORT_DATE)
+        else:
+            rows = self.read_folders(folders)
+        return rows.where((F.col(spec.sort_by) >= low) & (F.col(spec.sort_by) < high))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """Name the partitions in which `rows` belong."""
-        return [row.part for row in rows.selectExpr(self._partition_column).distinct().collect()]
+        return [name for (name,) in _with_partition(rows, self.spec).select(_PART).distinct().collect()]
 
     def appending(self, rows: DataFrame, batch: Batch | None = None) -> Write:
-        return Write(self, "append", rows, batch)
+        """Prepare an `append` for `commit_in_order`."""
+        return Write(self, rows, batch, emptied=())
 
     def replacing(
         self, rows: DataFrame, batch: Batch | None = None, partitions: Collection[str] | None = None
     ) -> Write:
-        return Write(self, "replace", rows, batch, partitions)
+        """Prepare a `replace` for `commit_in_order`."""
+        return Write(self, rows, batch, emptied=partitions)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, matching columns by name."""
@@ -173,83 +124,103 @@ class Table:
         A folder is retired once the current version no longer lists it. What earlier runs wrote is
         left for the owner of the storage to remove, since others may still be reading it.
         """
-        live = set(self.head().folders)
+        live = set(self.commits.latest().folders)
         partly_live = {name.rpartition("/")[0] for name in live}
         stored = [
             name
-            for root in self._folder.children("data")
-            for name in (self._folder.children(root) if root in partly_live else [root])
+            for root in self.folder.children("data")
+            for name in (self.folder.children(root) if root in partly_live else [root])
             if not name.endswith("/_SUCCESS")
         ]
         retired = [name for name in stored if name not in live]
-        return [self._folder.path(name) for name in retired if not self._folder.remove_if_own(name)]
-
-    @property
-    def _partition_column(self) -> str:
-        return f"coalesce(CAST({self.spec.partition_by} AS STRING), 'none') AS part"
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        spec = self.spec
-        given = set(rows.columns)
-        columns = {name: f"CAST({name} AS {kind}) AS {name}" for name, kind in spec.columns.items()}
-        if spec.identity and spec.identity not in given:
-            # Numbered in the writing task, so a retried task cannot collide with a finished one.
-            columns[spec.identity] = f"{self.head().next_id} + monotonically_increasing_id() AS {spec.identity}"
+        return [self.folder.path(name) for name in retired if not self.folder.remove_if_own(name)]
+
+    def _scan(self, folders: Iterable[str], ddl: str) -> DataFrame:
+        return self.spark.read.schema(ddl).parquet(*map(self.folder.path, folders))
+
+
+class Write:
+    """One change to a table: add `rows` and take away the partitions `emptied`, where None means all."""
+
+    def __init__(self, table: Table, rows: DataFrame, batch: Batch | None, emptied: Collection[str] | None):
+        self.table = table
+        self.batch = batch
+        self._rows = rows
+        self._emptied = emptied
+        self._needs_sorting = table.spec.sort_by is not None
+        self._root = table.folder.new_name("data/")
+        self._folders: list[str] = []
+        self._seen: dict = {}
+        self._may_be_visible = False
+
+    def in_given_order(self) -> Write:
+        """Store the rows as they come, without a shuffle: for rows that are sorted already, or a plain copy."""
+        self._needs_sorting = False
+        return self
+
+    def stage(self) -> Write:
+        """Write the rows out of sight and check them. The same pass counts what checks and commit need."""
+        table, spec, observation = self.table, self.table.spec, Observation()
+        measures = [F.count("*").alias("_rows"), *(F.count_if(F.isnull(name)).alias(name) for name in spec.required)]
+        if spec.identity:
+            measures.append(F.max(spec.identity).alias("_max_id"))
         if spec.partition_by:
-            columns["part"] = self._partition_column
-        if spec.sort_by:
-            rows = sort_across_partitions(rows.drop(*(given - set(spec.columns))), [spec.sort_by])
-        return rows.selectExpr(*columns.values())
-
-    def _write(self, rows: DataFrame) -> _Draft:
-        """Write rows out of sight. The same pass counts what the checks and the commit need."""
-        spec, root, observation = self.spec, self._folder.new_name("data/"), Observation()
-        measures = exprs(
-            "count(*) AS _rows",
-            f"coalesce(max({spec.identity}) + 1, 0) AS _next_id" if spec.identity else "0 AS _next_id",
-            "array_join(collect_set(part), '/') AS _parts" if spec.partition_by else "'' AS _parts",
-            *(f"count_if({name} IS NULL) AS {name}" for name in spec.required),
-        )
-        try:
-            writer = self._laid_out(rows).observe(observation, *measures).write
-            writer.parquet(self._folder.path(root), partitionBy="part" if spec.partition_by else None)
-            seen = observation.get
-            if violations := {name: seen[name] for name in spec.required if seen[name]}:
-                raise MissingRequiredValue(spec.name, seen["_rows"], violations)
-            parts = [f"{root}/part={value}" for value in sorted(seen["_parts"].split("/"))]
-            folders = (parts if spec.partition_by else [root]) if seen["_rows"] else []
-            if self._audit:
-                self._audit(spec.name, self.read_folders(folders))
-        except Exception:
-            self._folder.remove_if_own(root)
-            raise
-        return _Draft(root, folders, seen["_rows"], seen["_next_id"])
-
-    def _commit(self, write: Write, draft: _Draft) -> None:
-        head, batch = self.head(), write.batch
-        emptied = write.partitions if write.operation == "replace" else ()
-        self._publish(
-            write.operation,
-            folders=[name for name in head.folders if not _is_among(name, emptied)] + draft.folders,
-            added_folders=draft.folders,
-            added_rows=draft.rows,
+            measures.append(F.array_join(F.collect_set(_PART), "/").alias("_parts"))
+        writer = self._laid_out().observe(observation, *measures).write
+        writer.parquet(table.folder.path(self._root), partitionBy=_PART if spec.partition_by else None)
+
+        self._seen = seen = observation.get
+        if violations := {name: seen[name] for name in spec.required if seen[name]}:
+            raise MissingRequiredValue(spec.name, seen["_rows"], violations)
+        if seen["_rows"] and spec.partition_by:
+            self._folders = [f"{self._root}/{_PART}={value}" for value in sorted(seen["_parts"].split("/"))]
+        elif seen["_rows"]:
+            self._folders = [self._root]
+        if table.audit:
+            table.audit(spec.name, table.read_folders(self._folders))
+        return self
+
+    def commit(self) -> None:
+        """Make the staged rows visible."""
+        table, batch, before = self.table, self.batch, self.table.commits.latest()
+        kept = [name for name in before.folders if not _is_among(name, self._emptied)]
+        change = Commit(
+            "append" if kept == before.folders else "replace",
+            asdict(table.spec),
+            folders=kept + self._folders,
+            added_folders=self._folders,
+            added_rows=self._seen["_rows"],
             writer=batch.writer if batch else None,
-            last_batches=head.last_batches | ({batch.writer: batch.number} if batch else {}),
-            next_id=max(head.next_id, draft.next_id),
+            last_batches=before.last_batches | ({batch.writer: batch.number} if batch else {}),
+            max_id=max({before.max_id, self._seen.get("_max_id")} - {None}, default=None),
         )
-
-    def _publish(self, operation: str, **state) -> None:
-        commit = Commit(self._seen.version + 1, operation, datetime.now(UTC).isoformat(), asdict(self.spec), **state)
-        self._folder.publish_text(_commit_file(commit.version), json.dumps(asdict(commit), indent=1))
-        self._seen = commit
-        log.info("%s %s: %d rows, finished at %s", operation, self.spec.name, commit.added_rows, commit.finished_at)
-
-    def _read_commit(self, version: int) -> Commit:
-        return Commit(**json.loads(self._folder.read_text(_commit_file(version)))) if version else Commit()
+        self._may_be_visible = True
+        done = table.commits.publish(change, after=before)
+        log.info("%s %s: %d rows, finished at %s", done.operation, table.spec.name, done.added_rows, done.finished_at)
+
+    def discard(self) -> None:
+        """Remove what was staged, unless a commit may list it."""
+        if not self._may_be_visible:
+            self.table.folder.remove_if_own(self._root)
+
+    def _laid_out(self) -> DataFrame:
+        spec = self.table.spec
+        generated = None if spec.identity in self._rows.columns else spec.identity
+        rows = self._rows.select(*(name for name in spec.columns if name != generated))
+        if self._needs_sorting:
+            rows = sort_across_partitions(rows, [spec.sort_by])
+        if generated:
+            # Numbered in the writing task, so a retried task cannot collide with a finished one.
+            first_id = max(self.table.commits.latest().next_id, 0)
+            rows = rows.withColumn(generated, F.monotonically_increasing_id() + first_id)
+        rows = rows.to(StructType.fromDDL(spec.ddl))
+        if _stores_sort_date(spec):
+            rows = rows.withColumn(_SORT_DATE, F.col(spec.sort_by).cast("date"))
+        return _with_partition(rows, spec) if spec.partition_by else rows
 
 
 def commit_in_order(*writes: Write) -> None:
-    """Run writes as concurrent Spark jobs, then commit them one by one in the order given.
+    """Run writes as concurrent Spark jobs, and commit them one by one in the order given.
 
     A batch that its table already holds is skipped. If a write fails, those before it stay committed,
     and neither it nor any later one becomes visible.
@@ -257,24 +228,22 @@ def commit_in_order(*writes: Write) -> None:
     pending = [write for write in writes if not write.table.holds(write.batch)]
     if not pending:
         return
-    with ThreadPoolExecutor(len(pending)) as pool:
-        drafts = [
-            (write, pool.submit(inheritable_thread_target(write.table.spark)(write.table._write), write.rows))
-            for write in pending
-        ]
-        try:
-            while drafts:
-                write, draft = drafts.pop(0)
-                write.table._commit(write, draft.result())
-        finally:
-            for write, draft in drafts:
-                if draft.exception() is None:
-                    write.table._folder.remove_if_own(draft.result().root)
+    try:
+        with side_by_side(pending[0].table.spark, Write.stage, pending) as staged:
+            for write in staged:
+                write.commit()
+    finally:
+        for write in pending:
+            write.discard()
+
+
+def _stores_sort_date(spec: TableSpec) -> bool:
+    return spec.sort_by is not None and spec.columns[spec.sort_by] == "timestamp_ntz"
 
 
-def _commit_file(version: int) -> str:
-    return f"commits/{version:010d}.json"
+def _with_partition(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    return rows.withColumn(_PART, F.coalesce(F.expr(spec.partition_by).cast("string"), F.lit("none")))
 
 
 def _is_among(folder: str, partitions: Collection[str] | None) -> bool:
-    return partitions is None or folder.rpartition("/part=")[2] in partitions
+    return partitions is None or folder.rpartition(f"/{_PART}=")[2] in partitions

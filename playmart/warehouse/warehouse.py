@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.session import scratch_path
+from playmart.scratch import scratch_path
+from playmart.warehouse.commits import Commits
 from playmart.warehouse.folder import Folder
 from playmart.warehouse.spec import TableSpec
 from playmart.warehouse.table import Audit, Table
 
 
 class Warehouse:
-    """The tables under one location, each in a folder of its name.
+    """The tables under one location, each in a folder of its name. `warehouse[spec]` opens one.
 
     `audit`, if given, sees the table name and the rows of every write before they become visible.
     It vetoes the write by raising.
@@ -30,7 +31,7 @@ class Warehouse:
 
     def __getitem__(self, spec: TableSpec) -> Table:
         if spec.name not in self._tables:
-            self._tables[spec.name] = self._open(spec)
+            self._tables[spec.name] = Table(self.spark, f"{self.location}/{spec.name}", spec, self._audit)
         return self._tables[spec.name]
 
     def publish(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
@@ -38,21 +39,19 @@ class Warehouse:
         self[spec].replace(rows)
         return self[spec].read()
 
-    def tables(self) -> list[Table]:
-        """List the tables that exist, as the definitions stored with them describe them."""
-        names = [entry.rpartition("/")[2] for entry in Folder(self.spark, self.location).children("")]
-        found = [self._tables.get(name) or self._open(TableSpec(name, {})) for name in names]
-        return [self[TableSpec(**table.head().definition)] for table in found if table.exists()]
+    def tables(self) -> dict[str, Table]:
+        """Give the tables that exist by name, as the definitions stored with them describe them."""
+        root = Folder(self.spark, self.location)
+        latest = (Commits(Folder(self.spark, root.path(name))).latest() for name in root.children())
+        specs = [TableSpec.from_dict(commit.definition) for commit in latest if commit.operation != "drop"]
+        return {spec.name: self[spec] for spec in specs}
 
     def register_views(self) -> None:
         """Make the current version of every table reachable by its name in this session's SQL."""
-        for table in self.tables():
-            table.read().createOrReplaceTempView(table.spec.name)
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(name)
 
     def sql(self, statement: str) -> DataFrame:
         """Run a query over the current version of the tables."""
         self.register_views()
         return self.spark.sql(statement)
-
-    def _open(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.location}/{spec.name}", spec, self._audit)

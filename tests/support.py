@@ -10,9 +10,9 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.sources.dataset import SCHEMAS, literal_rows, table_path
-from playmart.warehouse import TableSpec
-from playmart.warehouse.table import Audit
+from playmart.operators.frames import literal_rows
+from playmart.sources.dataset import SCHEMAS, table_path
+from playmart.warehouse import Audit, TableSpec
 
 
 class Stopped(Exception):

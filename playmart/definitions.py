@@ -9,14 +9,12 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
-_PACKAGE = Path(__file__).parent
+SQL_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def statement(name: str) -> str:
     """Return the statement of that name, ready to run on views named after the input tables."""
-    for path in _PACKAGE.glob(f"*/sql/{name}.sql"):
-        return expand(path.read_text(encoding="utf-8"))
-    raise KeyError(f"no SQL statement is named {name}")
+    return expand(SQL_FILES[name].read_text(encoding="utf-8"))
 
 
 def expand(sql: str) -> str:

@@ -47,8 +47,9 @@ def to_second(ms: ColumnOrName) -> Column:
 
 
 def to_micros(timestamp: ColumnOrName) -> Column:
-    """Convert a timestamp without zone to epoch microseconds."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), timestamp)
+    """Convert a timestamp without zone to epoch microseconds. `timestamp_diff` would apply the session's zone."""
+    seconds = (as_column(timestamp) - _epoch()).cast("decimal(18, 6)")
+    return (seconds * 1_000_000).cast("bigint")
 
 
 def to_date(ms: ColumnOrName) -> Column:

@@ -22,6 +22,7 @@ from playmart.sources.formats import LOG_FORMAT, SONG_FORMAT, RecordFormat
 from playmart.sources.raw import JsonArchive, JsonFolder, RawSource
 from playmart.sources.records import ParsedRecords
 from playmart.warehouse import Batch, Warehouse
+from playmart.warehouse.folder import Folder
 
 WRITER = "load"
 
@@ -41,7 +42,13 @@ class Delivery:
     def from_folders(
         cls, spark: SparkSession, log_folder: str, song_folder: str, log_format: RecordFormat = LOG_FORMAT
     ) -> Delivery:
-        """Take JSON-lines log files and one-record song files from two folder trees."""
+        """Take JSON-lines log files and one-record song files from two folder trees.
+
+        A missing folder is reported here, before a build resets anything.
+        """
+        for location in (log_folder, song_folder):
+            if not Folder(spark, location).exists():
+                raise FileNotFoundError(f"no input at {location}")
         return cls(JsonFolder(spark, log_folder), JsonFolder(spark, song_folder, whole_files=True), log_format)
 
     @classmethod

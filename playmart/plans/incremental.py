@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions.epoch import date_of
 from playmart.operators.frames import union_all
 from playmart.plans import steps
-from playmart.schema import LOAD_ERRORS, SONGPLAYS
+from playmart.schema import ARTISTS, LOAD_ERRORS, SONGPLAYS
 from playmart.sources.formats import LOG_FORMAT, SONG_FORMAT
 from playmart.sources.raw import RawSource
 from playmart.sources.records import ParsedRecords
@@ -21,10 +21,13 @@ LOADED_FILES = TableSpec("loaded_files", {"run_no": "int", "file_path": "string"
 
 def load_catalog(warehouse: Warehouse, songs: RawSource) -> None:
     """Fill the songs and artists dimensions straight from song files, ahead of the first run and only once."""
+    batch = Batch(WRITER, 0)
+    if warehouse[ARTISTS].holds(batch):
+        return
     with ParsedRecords(songs.records(), SONG_FORMAT) as parsed:
         catalog = parsed.good()
         fills = (steps.Step(LOAD_ERRORS, parsed.bad()), steps.fill_songs(catalog), steps.fill_artists(catalog))
-        steps.run_steps(warehouse, *fills, batch=Batch(WRITER, 0))
+        steps.run_steps(warehouse, *fills, batch=batch)
 
 
 def load_new_files(warehouse: Warehouse, logs: RawSource) -> int:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
+from playmart.warehouse.folder import Folder
 
 
 @dataclass(frozen=True)
@@ -27,6 +28,10 @@ class JsonFolder:
     whole_files: bool = False
     prefix: str = ""
 
+    def uri(self) -> str:
+        """Give the prefix with which the paths of all its files start."""
+        return f"{Folder(self.spark, self.location).uri()}/"
+
     def under(self, prefix: str) -> JsonFolder:
         """Narrow the source to files whose path starts with `prefix`. Others are never opened."""
         return replace(self, prefix=prefix)

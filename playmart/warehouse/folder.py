@@ -23,7 +23,11 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
-    def exists(self, name: str) -> bool:
+    def uri(self) -> str:
+        """Give the full, escaped URI, as Spark reports it for the files below."""
+        return self._files.makeQualified(self._hadoop_path(self.location)).toUri().toString().replace(":///", ":/", 1)
+
+    def exists(self, name: str = "") -> bool:
         return self._files.exists(self._resolve(name))
 
     def children(self, name: str = "") -> list[str]:

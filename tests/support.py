@@ -5,15 +5,26 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators.frames import literal_rows
+from playmart.schema import SONGPLAYS
 from playmart.sources.dataset import SCHEMAS, table_path
 from playmart.warehouse import Audit, TableSpec
 
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
 
 class Stopped(Exception):
     """Stands in for the loss of the process."""
@@ -37,8 +48,48 @@ def frame(spark: SparkSession, spec: TableSpec, rows: Iterable[dict]) -> DataFra
     return literal_rows(spark, [tuple(row.get(name) for name in spec.columns) for row in rows], spec.ddl)
 
 
+def write_parquet(path: Path, table: str, rows: list[dict]) -> None:
+    """Write one file with the schema of an input table. Columns that a row leaves out are null."""
+    columns = [column.split() for column in SCHEMAS[table].split(", ")]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, pa.schema((name, _ARROW_TYPES[kind]) for name, kind in columns)), path)
+
+
+def write_tables(folder: Path, **rows: list[dict]) -> str:
+    """Write a folder of input tables and return its path. Tables that are not named are empty."""
+    for table in SCHEMAS:
+        write_parquet(Path(table_path(str(folder), table)), table, rows.get(table, []))
+    return str(folder)
+
+
+def write_files(folder: Path, files: dict[str, str]) -> str:
+    """Write texts to paths below a folder and return its path."""
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text, encoding="utf-8")
+    return str(folder)
+
+
+def restore_raw_files(data_dir: str, folder: Path) -> tuple[str, str]:
+    """Turn the archived raw files back into two folder trees, and return the paths of logs and songs."""
+    sql = """
+        SELECT file_path, string_agg(body || chr(10), '' ORDER BY line_no) FROM log_lines GROUP BY file_path
+        UNION ALL SELECT file_path, body FROM song_files
+    """
+    write_files(folder, dict(sorted_rows(run_sql(data_dir, sql))))
+    return str(folder / "logs"), str(folder / "songs")
+
+
+def rows_scanned(query: DataFrame) -> int:
+    """Run a query without shuffles, and give the number of rows that its scan took from the files."""
+    query.collect()
+    scan = query._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
     before = {key: spark.conf.get(key) for key in values}
     try:
         for key, value in values.items():
@@ -46,7 +97,10 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -82,6 +136,15 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(got, wanted)
 
 
+def assert_is_fact(actual: DataFrame, expected_without_ids) -> None:
+    """Compare fact rows, whose ids need only be unique and not negative."""
+    rows = actual.toArrow()
+    ids = rows["songplay_id"].to_pylist()
+    assert rows.column_names == list(SONGPLAYS.columns), rows.column_names
+    assert len(set(ids)) == len(ids) > 0 and min(ids) >= 0, "ids are missing, repeated or negative"
+    assert_same_rows(rows.drop_columns("songplay_id"), expected_without_ids)
+
+
 def _is_same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-11)

@@ -43,7 +43,7 @@ def plays_cube(songplays: DataFrame, users: DataFrame) -> DataFrame:
     per_user = described.groupBy("user_id", "month", "level", "is_mobile").count()
     genders = users.groupBy("user_id").agg(F.min("gender").alias("gender"))
     return (
-        lookup_join(per_user, genders, ["user_id"], "left")
+        per_user.join(genders, "user_id", "left")
         .cube(*attributes)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),

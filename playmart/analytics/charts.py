@@ -41,7 +41,8 @@ def top_artists_by_location(songplays: DataFrame, artists: DataFrame, size: int
     placed = songplays.where("artist_id IS NOT NULL AND location != ''")
     audiences = placed.groupBy("location", "artist_id").agg(*_plays_and_listeners())
     top = top_per_group(audiences, ["location"], [F.desc("listeners"), F.desc("plays"), "artist_id"], size)
-    named = lookup_join(top, artists.groupBy("artist_id").agg(F.min("name").alias("name")), ["artist_id"], "left")
+    names = artists.groupBy("artist_id").agg(F.min("name").alias("name"))
+    named = lookup_join(materialize(top), names, ["artist_id"], "left")
     return named.select("location", "rank", "artist_id", "name", "listeners", "plays")
 
 

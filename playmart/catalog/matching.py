@@ -93,7 +93,7 @@ def _records(catalog: DataFrame) -> DataFrame:
 
 def _unmatched_credits(events: DataFrame, catalog: DataFrame) -> DataFrame:
     played = credited_plays(events).groupBy(*CREDIT).agg(F.count("*").alias("plays"))
-    return played.join(_records(catalog).select(*CREDIT).distinct(), list(CREDIT), "anti")
+    return materialize(played.join(_records(catalog).select(*CREDIT).distinct(), list(CREDIT), "anti"))
 
 
 def _with_plain_credit(rows: DataFrame) -> DataFrame:

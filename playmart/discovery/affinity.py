@@ -9,33 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.discovery.flow import artist_links
-from playmart.functions.columns import both_ways, most_voted
+from playmart.functions.columns import most_voted
 from playmart.operators.communities import modularity_communities
-from playmart.operators.cooccurrence import shared_baskets
+from playmart.operators.cooccurrence import most_similar_items
 from playmart.operators.itemsets import frequent_sets
 from playmart.operators.joins import lookup_join
-from playmart.operators.ranking import top_per_group
 from playmart.operators.set_similarity import similar_sets
-from playmart.scratch import materialize, scratch_table
+from playmart.scratch import materialize
 from playmart.star.events import SESSION
 
 
 def related_artists(songplays: DataFrame, count: int = 10, min_sessions: int = 3) -> DataFrame:
     """List for each artist the others whose sessions overlap most with its own, by Jaccard similarity."""
-    members = _artists_by_session(songplays)
-    # An artist with fewer sessions of its own cannot share enough with anyone.
-    sessions = scratch_table(members.groupBy("item").count().where(F.col("count") >= min_sessions))
-    pairs = shared_baskets(lookup_join(members, sessions.select("item"), ["item"], "semi"), min_sessions, count)
-    for side in ("item", "other"):
-        pairs = lookup_join(pairs, sessions.toDF(side, f"{side}_sessions"), [side])
-    shared = F.col("shared")
-    jaccard = shared / (F.col("item_sessions") + F.col("other_sessions") - shared)
-    scored = pairs.select(both_ways("item", "other"), shared, jaccard.alias("jaccard"))
-    return (
-        top_per_group(scored, ["item"], [F.desc("jaccard"), "other"], count)
-        .select("item", "rank", "other", "shared", "jaccard")
-        .toDF("artist_id", "rank", "related_id", "shared_sessions", "jaccard")
-    )
+    similar = most_similar_items(_artists_by_session(songplays), count, min_sessions)
+    return similar.toDF("artist_id", "rank", "related_id", "shared_sessions", "jaccard")
 
 
 def frequent_artist_sets(

@@ -25,7 +25,7 @@ def song_embeddings(songplays: DataFrame, dimensions: int = 32, iterations: int
     played = songplays.where("song_id IS NOT NULL").groupBy("song_id").agg(F.count("*").alias("plays"))
     songs = scratch_table(number_rows(played, ["song_id"], "id"))
     # A song is also its own context. That draws direct neighbours together and gives loners a vector.
-    links = listener_links(songplays).union(songs.select("song_id", "song_id", F.lit(1)))
+    links = materialize(listener_links(songplays)).union(songs.select("song_id", "song_id", F.lit(1)))
     for side, role in (("song_id", "user"), ("other_id", "item")):
         links = lookup_join(links, songs.select("song_id", "id").toDF(side, role), [side])
     weighted = links.select("user", "item", F.log1p("listeners").alias("rating"))

@@ -45,18 +45,16 @@ def modularity_communities(links: DataFrame, tolerance: float = 0.002, max_itera
 
 def _options(edges: DataFrame, labels: DataFrame, total_volume: int) -> DataFrame:
     """Give each node its `present` and its `best` community, both with their `fit`. The present one wins a tie."""
-    ties = (
-        lookup_join(edges, labels.select(F.col("node").alias("other"), "community"), ["other"])
-        .groupBy("node", "degree", "community")
-        .agg(F.sum("weight").alias("tie"), F.bool_or(F.col("node") == F.col("other")).alias("is_present"))
-    )
     volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
+    neighbours = lookup_join(labels.select(F.col("node").alias("other"), "community"), volumes, ["community"])
     degree, is_present = F.col("degree"), F.col("is_present")
     volume_of_others = F.col("volume") - F.when(is_present, degree).otherwise(0)
     fit = F.col("tie") - degree / total_volume * volume_of_others
     option = F.struct(fit.alias("fit"), is_present, "community")
     return (
-        lookup_join(ties, volumes, ["community"])
+        lookup_join(edges, scratch_table(neighbours), ["other"])
+        .groupBy("node", "degree", "community", "volume")
+        .agg(F.sum("weight").alias("tie"), F.bool_or(F.col("node") == F.col("other")).alias("is_present"))
         .groupBy("node", "degree")
         .agg(F.max(F.when(is_present, option)).alias("present"), F.max(option).alias("best"))
     )

@@ -1,8 +1,11 @@
-"""Count the baskets that items share, exactly, for baskets of any size.
+"""Find the items whose baskets overlap most, exactly, for baskets of any size.
 
 An ordinary basket is expanded where it lies and its pairs are summed before the shuffle. A large one
 is cut into tiles of bounded size that go to different tasks. The very largest, whose pairs no cluster
 could list, are not expanded at all: each is one bit of a mask on its items.
+
+An item travels as its profile, a struct of `id`, number of `baskets` and `mask`, so that the counted
+pairs need no further join.
 """
 
 from __future__ import annotations
@@ -10,41 +13,58 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.columns import both_ways
 from playmart.operators.joins import lookup_join
 from playmart.operators.partitioning import repartition_fully
 from playmart.operators.ranking import top_per_group
-from playmart.scratch import scratch_table
+from playmart.scratch import measured, scratch_table
 
 # Baskets with more items than this are large, and a tile pairs about this many items with as many.
 TILE_ITEMS = 256
 _MASK_BITS = 63
 
 
-def shared_baskets(members: DataFrame, min_shared: int, closest: int, tile_items: int = TILE_ITEMS) -> DataFrame:
-    """Give the pairs `item` < `other` with their number of `shared` baskets, if that is at least `min_shared`.
+def most_similar_items(members: DataFrame, count: int, min_shared: int, tile_items: int = TILE_ITEMS) -> DataFrame:
+    """Give each `item` its `count` most similar `other` items by `jaccard` similarity and then id, with their `rank`.
 
-    `members` holds distinct `basket` and `item`, and is read several times. The result holds each
-    item's `closest` partners by Jaccard similarity and then id. Of the other pairs, it leaves out only
-    some that meet in none but the very largest baskets.
+    `members` holds distinct `basket` and `item`, and is read several times. A pair takes part if it
+    has at least `min_shared` `shared` baskets.
     """
-    large = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > tile_items)
-    if large.isEmpty():
-        pairs = _count_by_tile(members.withColumn("strips", F.lit(1)))
-    else:
-        marked = lookup_join(members, scratch_table(_plan_large_baskets(large, tile_items)), ["basket"], "left")
-        pairs = _count_by_tile_and_mask(marked.fillna({"strips": 1, "bit": 0}), min_shared, closest)
-    return pairs.where(F.col("shared") >= min_shared)
+    large, found = measured(scratch_table, _large_baskets(members, tile_items), baskets=F.count("*"))
+    marked = lookup_join(members, large, ["basket"], "left").fillna({"strips": 1, "bit": 0})
+    profiles = scratch_table(
+        marked.groupBy("item")
+        .agg(F.count("*").alias("baskets"), F.bit_or("bit").alias("mask"))
+        .where(F.col("baskets") >= min_shared)
+    ).withColumn("profile", F.struct(F.col("item").alias("id"), "baskets", "mask"))
+
+    meetings = _pairs_by_tile(lookup_join(marked.where("bit = 0"), profiles, ["item"])).withColumn("met", F.lit(1))
+    if found["baskets"]:
+        meetings = meetings.unionByName(_closest_by_mask(profiles, count, min_shared).withColumn("met", F.lit(0)))
+
+    a, b, shared = F.col("a"), F.col("b"), F.col("shared")
+    scored = (
+        meetings.groupBy(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+        .agg(F.sum("met").alias("met"))
+        .withColumn("shared", F.col("met") + F.bit_count(a.mask.bitwiseAND(b.mask)))
+        .where(shared >= min_shared)
+        .withColumns({"item": a.id, "other": b.id, "jaccard": shared / (a.baskets + b.baskets - shared)})
+        .select(both_ways("item", "other"), shared, "jaccard")
+    )
+    top = top_per_group(scored, ["item"], [F.desc("jaccard"), "other"], count)
+    return top.select("item", "rank", "other", "shared", "jaccard")
 
 
-def _plan_large_baskets(large: DataFrame, tile_items: int) -> DataFrame:
+def _large_baskets(members: DataFrame, tile_items: int) -> DataFrame:
     """Give each large basket its number of `strips`, and each of the very largest a `bit` of its own."""
-    largest = large.orderBy(F.desc("size"), "basket").limit(_MASK_BITS)
+    large = members.groupBy("basket").count().where(F.col("count") > tile_items)
+    largest = large.orderBy(F.desc("count"), "basket").limit(_MASK_BITS)
     places = largest.select(F.posexplode(F.collect_list("basket")).alias("place", "basket"))
-    strips = F.ceil(F.col("size") / tile_items).alias("strips")
+    strips = F.ceil(F.col("count") / tile_items).alias("strips")
     return large.join(F.broadcast(places), "basket", "left").select("basket", strips, _bit_at("place").alias("bit"))
 
 
-def _count_by_tile(members: DataFrame) -> DataFrame:
+def _pairs_by_tile(members: DataFrame) -> DataFrame:
     """Deal each basket's items into `strips`. A tile is two strips, so every pair lies in exactly one tile."""
     dealt = (
         members.withColumn("strip", F.pmod(F.xxhash64("item"), "strips"))
@@ -52,56 +72,38 @@ def _count_by_tile(members: DataFrame) -> DataFrame:
         .withColumns({"low": F.least("strip", "facing"), "high": F.greatest("strip", "facing")})
     )
 
-    def items_of(side: str) -> Column:
-        return F.collect_list(F.when(F.col("strip") == F.col(side), F.col("item")))
+    def profiles_in(side: str) -> Column:
+        return F.collect_list(F.when(F.col("strip") == F.col(side), F.col("profile")))
 
     return (
         repartition_fully(dealt, "basket", "low", "high")
         .groupBy("basket", "low", "high")
-        .agg(items_of("low").alias("lows"), items_of("high").alias("highs"))
+        .agg(profiles_in("low").alias("lows"), profiles_in("high").alias("highs"))
         .withColumn("a", F.explode("lows"))
         .withColumn("b", F.explode("highs"))
-        .where("low < high OR a < b")
-        .groupBy(F.least("a", "b").alias("item"), F.greatest("a", "b").alias("other"))
-        .agg(F.count("*").alias("shared"))
-    )
-
-
-def _count_by_tile_and_mask(members: DataFrame, min_shared: int, closest: int) -> DataFrame:
-    """Count pairs by tile in the baskets without a `bit`, and add the bits that their items have in common."""
-    profiles = members.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or("bit").alias("mask"))
-    profiles = scratch_table(profiles.where("mask != 0"))
-    pairs = (
-        _count_by_tile(members.where("bit = 0"))
-        .unionByName(_closest_by_mask(profiles, min_shared, closest).withColumn("shared", F.lit(0)))
-        .groupBy("item", "other")
-        .agg(F.sum("shared").alias("in_tiles"))
+        .where("low < high OR a.id < b.id")
+        .select("a", "b")
     )
-    for side in ("item", "other"):
-        pairs = lookup_join(pairs, profiles.select("item", "mask").toDF(side, f"{side}_mask"), [side], "left")
-    in_masks = F.zeroifnull(F.bit_count(F.col("item_mask").bitwiseAND(F.col("other_mask"))))
-    return pairs.select("item", "other", (F.col("in_tiles") + in_masks).alias("shared"))
 
 
-def _closest_by_mask(profiles: DataFrame, min_shared: int, closest: int) -> DataFrame:
+def _closest_by_mask(profiles: DataFrame, count: int, min_shared: int) -> DataFrame:
     """Name the pairs that could be among an item's closest through the masked baskets alone.
 
     Items with equal masks share equally many of those baskets with anyone, so the rarest of them are
-    the most similar. One more than `closest` is kept, as an item is no partner of its own.
+    the most similar. One more than `count` is kept, as an item is no partner of its own.
     """
     eligible = profiles.where(F.bit_count("mask") >= min_shared)
-    partners = top_per_group(eligible, ["mask"], ["baskets", "item"], closest + 1)
+    partners = top_per_group(eligible, ["mask"], ["baskets", "item"], count + 1)
     all_places = F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))
     places = F.explode(F.filter(all_places, lambda place: F.getbit("mask", place) == 1))
     met = lookup_join(
-        repartition_fully(eligible, "item").select("item", "mask", places.alias("place")),
-        partners.select("item", "mask", places).toDF("other", "other_mask", "place"),
+        repartition_fully(eligible, "item").select("profile", places).toDF("a", "place"),
+        partners.select("profile", places).toDF("b", "place"),
         ["place"],
     )
-    common = F.col("mask").bitwiseAND(F.col("other_mask"))
+    common = F.col("a.mask").bitwiseAND(F.col("b.mask"))
     is_first_meeting = common.bitwiseAND(_bit_at("place") - 1) == 0
-    qualified = met.where("item != other").where(is_first_meeting & (F.bit_count(common) >= min_shared))
-    return qualified.select(F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other"))
+    return met.where("a.id != b.id").where(is_first_meeting & (F.bit_count(common) >= min_shared)).select("a", "b")
 
 
 def _bit_at(place: str) -> Column:

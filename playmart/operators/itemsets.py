@@ -22,14 +22,11 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     the mean basket size divided by s, however large the data or any one basket is.
     """
     frequent = members.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
-    contents = (
-        lookup_join(members, scratch_table(frequent), ["item"], "semi")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
-    )
+    contents = _listed(lookup_join(members, scratch_table(frequent), ["item"], "semi"), ["basket"], "item")
     # Equal tails are merged, and the tails of one long basket go to different tasks.
     tails = _take_next(contents, "a").where("size(rest) > 0").groupBy("a", "rest").agg(F.count("*").alias("copies"))
-    held_pairs = _take_next(materialize(repartition_fully(tails, "a", "rest")), "b")
+    tails = materialize(repartition_fully(tails, "a", "rest").withColumn("tail", F.monotonically_increasing_id()))
+    held_pairs = _take_next(tails, "b").drop("rest")
 
     def counted(sets: DataFrame, *names: str) -> DataFrame:
         return sets.groupBy(*names).agg(F.sum("copies").alias("baskets")).where(F.col("baskets") >= min_baskets)
@@ -39,11 +36,17 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     def if_frequent(sets: DataFrame, *pair: str) -> DataFrame:
         return lookup_join(sets, pairs.select("a", "b").toDF(*pair), pair, "semi")
 
-    extended = _take_next(if_frequent(held_pairs, "a", "b"), "c").drop("rest")
-    triples = counted(if_frequent(if_frequent(extended, "a", "c"), "b", "c"), "a", "b", "c")
+    # A tail keeps only the frequent partners of its first item before it is expanded twice more.
+    partners = _listed(if_frequent(held_pairs, "a", "b"), ["tail", "a", "copies"], "b")
+    held_triples = _take_next(_take_next(partners, "b"), "c").drop("rest", "tail")
+    triples = counted(if_frequent(held_triples, "b", "c"), "a", "b", "c")
     return triples.unionByName(pairs, allowMissingColumns=True)
 
 
+def _listed(rows: DataFrame, keys: list[str], item: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sort_array(F.collect_list(item)).alias("rest"))
+
+
 def _take_next(sets: DataFrame, name: str) -> DataFrame:
     """Extend each set by each item of its sorted `rest`, leaving the greater items as the new rest."""
     taken = sets.select("*", F.posexplode("rest").alias("place", name))

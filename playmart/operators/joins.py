@@ -8,12 +8,14 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.partitioning import estimated_bytes
+from playmart.operators.partitioning import estimated_bytes, row_salt, shuffle_partitions
+from playmart.scratch import materialize, measured
 
 JoinType = Literal["inner", "left", "semi", "anti"]
 
-# A hot key is cut into slices of about this many rows.
-SLICE_ROWS = 10_000
+# A hot key is cut into slices of at least this many rows, and into no more than it takes to load all partitions evenly.
+SLICE_ROWS = 1_000
+MAX_SLICES_PER_PARTITION = 32
 # The hottest keys, up to this many, are sliced, which bounds their broadcast list at 16 bytes each.
 # Any other key holds less than a 100,000th of the rows and is joined whole.
 MAX_HOT_KEYS = 100_000
@@ -36,25 +38,34 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle-join, cutting each hot key of `rows` into slices that all get a copy of its `lookup` rows.
 
-    The keys of `rows` are read once more to count them. The salt depends on a row's values and its
-    partition but not on the order of rows. So a retried task sends every row where it went before,
-    and exact copies are still spread.
+    The keys of `rows` are counted at once, in a job of their own, so rows that are costly to derive
+    should be stored first. Adaptive execution could split a hot key without counting, but not where
+    the lookup comes straight from an aggregation, as most do.
     """
     if rows.select(*on).dtypes != lookup.select(*on).dtypes:
         raise TypeError(f"both sides need the same types in {list(on)}, or equal keys would hash differently")
     key_hash = F.xxhash64(*on).alias("_key")
-    hot_keys = F.broadcast(
-        rows.groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
-        .where("_slices > 1")
-        .orderBy(F.desc("_slices"), "_key")
-        .limit(MAX_HOT_KEYS)
-    )
+    hot_keys, found = measured(materialize, _hot_keys(rows, key_hash, slice_rows), keys=F.count("*"))
+    if not found["keys"]:
+        return rows.join(lookup, list(on), how)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.select("*", key_hash).join(hot_keys, "_key", "left").select(*side.columns, salt.alias("_salt"))
+        sliced = side.select("*", key_hash).join(F.broadcast(hot_keys), "_key", "left")
+        return sliced.select(*side.columns, salt.alias("_salt"))
 
     slices = F.coalesce("_slices", F.lit(1))
-    left = salted(rows, F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), slices))
+    left = salted(rows, F.pmod(row_salt(rows), slices))
     right = salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
     return left.join(right, [*on, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, key_hash: Column, slice_rows: int) -> DataFrame:
+    most_slices = MAX_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return (
+        rows.groupBy(key_hash)
+        .count()
+        .where(F.col("count") >= 2 * slice_rows)
+        .orderBy(F.desc("count"))
+        .limit(MAX_HOT_KEYS)
+        .select("_key", F.least(F.floor(F.col("count") / slice_rows), F.lit(most_slices)).alias("_slices"))
+    )

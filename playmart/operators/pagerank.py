@@ -6,11 +6,13 @@ scores, summed per target before they leave a task.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
-from playmart.operators.partitioning import repartition_fully
+from playmart.operators.partitioning import task_count
 from playmart.scratch import materialize, measured, scratch_table
 
 # A node with more outgoing edges than this has them dealt over several tasks.
@@ -18,6 +20,16 @@ SLICE_EDGES = 100_000
 _STEPS_PER_CHECKPOINT = 6
 
 
+class _Placement(NamedTuple):
+    """How edges and scores are partitioned so that they meet. Rows that already lie so are not moved."""
+
+    partitions: int
+    keys: list[str]
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.partitions, *self.keys)
+
+
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
@@ -41,8 +53,8 @@ def pagerank(
     if not graph["nodes"]:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
-    keys = ["node", "slice"] if graph["slices"] > 1 else ["node"]
-    links = repartition_fully(_links(edges, nodes), *keys).persist()
+    placement = _Placement(task_count(edges), ["node", "slice"] if graph["slices"] > 1 else ["node"])
+    links = placement.apply(_links(edges, nodes)).persist()
     scores = nodes.withColumn("score", F.lit(1 / graph["nodes"]))
     stranded = graph["dead_ends"] / graph["nodes"]
     try:
@@ -51,7 +63,7 @@ def pagerank(
             jump = (1 - damping + damping * stranded) / graph["nodes"]
             scores, state = measured(
                 materialize,
-                _walk(scores, links, keys, damping, jump),
+                _walk(scores, links, placement, damping, jump),
                 total=F.sum(score),
                 stranded=F.sum(F.when(F.col("is_dead_end"), score).otherwise(0)),
                 change=F.max(F.abs(score - F.col("previous")) / score),
@@ -84,7 +96,7 @@ def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return onward.unionByName(loops, allowMissingColumns=True)
 
 
-def _walk(scores: DataFrame, links: DataFrame, keys: list[str], damping: float, jump: float) -> DataFrame:
+def _walk(scores: DataFrame, links: DataFrame, placement: _Placement, damping: float, jump: float) -> DataFrame:
     """Take the steps up to the next checkpoint. `previous` is the score before the last of them."""
     each_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     received = [
@@ -94,7 +106,7 @@ def _walk(scores: DataFrame, links: DataFrame, keys: list[str], damping: float,
         F.max("own_dead_end").alias("is_dead_end"),
     ]
     for _ in range(_STEPS_PER_CHECKPOINT):
-        sent = (scores.withColumn("slice", each_slice) if "slice" in keys else scores).select(*keys, "score")
-        arrived = links.join(sent.hint("shuffle_hash"), keys).groupBy("target").agg(*received)
-        scores = arrived.withColumnRenamed("target", "node")
+        addressed = scores.withColumn("slice", each_slice) if "slice" in placement.keys else scores
+        sent = placement.apply(addressed.select(*placement.keys, "score")).hint("shuffle_hash")
+        scores = links.join(sent, placement.keys).groupBy("target").agg(*received).withColumnRenamed("target", "node")
     return scores

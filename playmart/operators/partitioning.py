@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import ColumnOrName
 
-# Inputs between these sizes are worth a shuffle before costly per-row work; see `spread`.
+# A task that does costly work on each row should get about this much input.
+COSTLY_TASK_BYTES = 8 * 1024 * 1024
+# A smaller input is done sooner than it is dealt out.
 SPREAD_MIN_BYTES = 512 * 1024
-SPREAD_MAX_BYTES_PER_CORE = 8 * 1024 * 1024
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -19,19 +24,35 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def row_salt(rows: DataFrame) -> Column:
+    """Give a number by which rows that share a hot value can be told apart.
+
+    It depends on a row's values and its partition but not on the order of rows. So a retried task
+    sends every row where it went before, and exact copies are still spread.
+    """
+    return F.xxhash64(*rows.columns, F.spark_partition_id())
+
+
+def task_count(rows: DataFrame) -> int:
+    """Choose how many tasks do costly work on `rows`: by their size, between the cores and the shuffle partitions."""
+    spark = rows.sparkSession
+    wanted = max(estimated_bytes(rows) // COSTLY_TASK_BYTES, spark.sparkContext.defaultParallelism)
+    return min(wanted, shuffle_partitions(spark))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out an input that has too few file splits to occupy every core. A large one is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = SPREAD_MIN_BYTES < estimated_bytes(rows) < cores * SPREAD_MAX_BYTES_PER_CORE
+    worthwhile = SPREAD_MIN_BYTES < estimated_bytes(rows) < cores * COSTLY_TASK_BYTES
     return rows.repartition(cores) if worthwhile else rows
 
 
 def repartition_fully(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by `keys` into all of the session's partitions, ahead of a step that multiplies rows.
+    """Shuffle by `keys` into a fixed number of partitions, ahead of a step that multiplies rows.
 
     Adaptive execution judges by the bytes going in, and would merge partitions that are about to grow.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(task_count(rows), *keys)
 
 
 def sort_across_partitions(rows: DataFrame, order: Sequence[ColumnOrName], partitions: int | None = None) -> DataFrame:
@@ -39,6 +60,6 @@ def sort_across_partitions(rows: DataFrame, order: Sequence[ColumnOrName], parti
 
     Unlike `orderBy`, this lets a value that holds much of the table span several partitions.
     """
-    bounds = [*order, F.spark_partition_id()]
+    bounds = [*order, row_salt(rows)]
     ranged = rows.repartitionByRange(partitions, *bounds) if partitions else rows.repartitionByRange(*bounds)
     return ranged.sortWithinPartitions(*order)

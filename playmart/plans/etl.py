@@ -6,6 +6,7 @@ published together with the rows, it cannot disagree with them after a stop.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -119,12 +120,13 @@ def _run(warehouse: Warehouse, delivery: Delivery, run_no: int, strict: bool) ->
     def run(*independent: steps.Step) -> None:
         steps.run_steps(warehouse, *independent, batch=batch, strict=strict)
 
-    if not warehouse[STAGING_EVENTS].holds(batch):
-        with ParsedRecords(delivery.logs.records(), delivery.log_format) as logs:
-            run(steps.stage(logs))
-    if not warehouse[STAGING_SONGS].holds(batch):
-        with ParsedRecords(delivery.songs.records(), SONG_FORMAT) as songs:
-            run(steps.stage(songs))
+    with ExitStack() as kept:
+        unstaged = [
+            kept.enter_context(ParsedRecords(source.records(), record_format))
+            for source, record_format in ((delivery.logs, delivery.log_format), (delivery.songs, SONG_FORMAT))
+            if not warehouse[record_format.table].holds(batch)
+        ]
+        run(*map(steps.stage, unstaged))
     events, catalog = warehouse[STAGING_EVENTS].read(), warehouse[STAGING_SONGS].read()
     run(steps.fill_users(events), steps.fill_songs(catalog), steps.fill_artists(catalog), steps.fill_time(events))
     run(steps.fill_songplays(events, warehouse))

@@ -27,9 +27,16 @@ def store_sorted(table: Table, stored_rows: DataFrame) -> None:
 
 
 def compact(table: Table) -> None:
-    """Rewrite a table with the same rows. Each append leaves files of its own, sorted only among themselves."""
+    """Rewrite a table with the same rows. Each append leaves files of its own, sorted only among themselves.
+
+    Of a partitioned table, only the partitions that consist of several writes are rewritten.
+    """
     if table.spec.sort_by:
         store_sorted(table, table.read())
+    elif table.spec.partition_by:
+        fragmented = table.fragmented_partitions()
+        rows = table.read(fragmented).withColumn("_partition", F.expr(table.spec.partition_by))
+        table.replace(rows.hint("rebalance", "_partition"), partitions=fragmented)
     else:
         table.replace(table.read().coalesce(_files_needed(table.read())))
 

@@ -79,8 +79,9 @@ def pair_conversions(warehouse: Warehouse, events: DataFrame, batch: Batch) -> N
 
     # Joining on slots of time keeps a busy account's adverts from meeting all of its upgrades.
     slot = floor_div("ts", ATTRIBUTION_MS)
+    this_and_previous_slot = F.explode(F.array(slot, slot - 1))
     adverts = both.where(on_page("Advert")).select("user_id", slot, "ts", "is_new")
-    upgrades = both.where(on_page("ConfirmUpgrade")).select("user_id", F.explode(F.array(slot - 1, slot)), "ts", "is_new")
+    upgrades = both.where(on_page("ConfirmUpgrade")).select("user_id", this_and_previous_slot, "ts", "is_new")
     found = (
         adverts.toDF("user_id", "slot", "advert_ts", "is_new_advert")
         .join(upgrades.toDF("user_id", "slot", "upgrade_ts", "is_new_upgrade"), ["user_id", "slot"])

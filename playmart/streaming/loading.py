@@ -60,4 +60,6 @@ def _on_play_page(events: DataFrame) -> DataFrame:
 LOG_INGEST = StreamJob("log_ingest", TRACED_EVENTS, stage_lines)
 DEDUP_EVENTS = StreamJob("dedup_events", DISTINCT_EVENTS, append_unseen)
 USERS_CURRENT = StreamJob("users_current", CURRENT_USERS, upsert_users, ("user_id", *EVENT_PRECEDENCE), user_events)
-FACT_FEED = StreamJob("songplays", SONGPLAYS, append_songplays, ("page", "ts", *PLAY_ATTRIBUTES, *CREDIT), _on_play_page)
+FACT_FEED = StreamJob(
+    "songplays", SONGPLAYS, append_songplays, ("page", "ts", *PLAY_ATTRIBUTES, *CREDIT), _on_play_page
+)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict
 
@@ -21,6 +22,7 @@ log = logging.getLogger(__name__)
 # Sees the table name and the rows of a write before they become visible, and vetoes it by raising.
 Audit = Callable[[str, DataFrame], None]
 
+_WRITE_SUCCESS_FILE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _PART = "part"
 # Spark's Parquet reader skips data by dates, but not by timestamps without zone. So a table sorted by
 # such a timestamp also stores its date, which in sorted files takes next to no space.
@@ -100,6 +102,11 @@ class Table:
         """Name the partitions in which `rows` belong."""
         return [name for (name,) in _with_partition(rows, self.spec).select(_PART).distinct().collect()]
 
+    def fragmented_partitions(self) -> list[str]:
+        """Name the partitions to which several writes have added files."""
+        writes = Counter(map(_partition_of, self.commits.latest().folders))
+        return [name for name, count in writes.items() if count > 1]
+
     def appending(self, rows: DataFrame, batch: Batch | None = None) -> Write:
         """Prepare an `append` for `commit_in_order`."""
         return Write(self, rows, batch, emptied=())
@@ -130,7 +137,6 @@ class Table:
             name
             for root in self.folder.children("data")
             for name in (self.folder.children(root) if root in partly_live else [root])
-            if not name.endswith("/_SUCCESS")
         ]
         retired = [name for name in stored if name not in live]
         return [self.folder.path(name) for name in retired if not self.folder.remove_if_own(name)]
@@ -166,7 +172,7 @@ class Write:
             measures.append(F.max(spec.identity).alias("_max_id"))
         if spec.partition_by:
             measures.append(F.array_join(F.collect_set(_PART), "/").alias("_parts"))
-        writer = self._laid_out().observe(observation, *measures).write
+        writer = self._laid_out().observe(observation, *measures).write.option(_WRITE_SUCCESS_FILE, False)
         writer.parquet(table.folder.path(self._root), partitionBy=_PART if spec.partition_by else None)
 
         self._seen = seen = observation.get
@@ -206,14 +212,16 @@ class Write:
     def _laid_out(self) -> DataFrame:
         spec = self.table.spec
         generated = None if spec.identity in self._rows.columns else spec.identity
-        rows = self._rows.select(*(name for name in spec.columns if name != generated))
+        if missing := sorted(set(spec.columns) - {*self._rows.columns, generated}):
+            raise ValueError(f"the rows for {spec.name} lack {', '.join(missing)}")
+        schema = StructType.fromDDL(spec.ddl)
+        rows = self._rows.to(StructType([field for field in schema if field.name != generated]))
         if self._needs_sorting:
             rows = sort_across_partitions(rows, [spec.sort_by])
         if generated:
             # Numbered in the writing task, so a retried task cannot collide with a finished one.
             first_id = max(self.table.commits.latest().next_id, 0)
-            rows = rows.withColumn(generated, F.monotonically_increasing_id() + first_id)
-        rows = rows.to(StructType.fromDDL(spec.ddl))
+            rows = rows.withColumn(generated, F.monotonically_increasing_id() + first_id).to(schema)
         if _stores_sort_date(spec):
             rows = rows.withColumn(_SORT_DATE, F.col(spec.sort_by).cast("date"))
         return _with_partition(rows, spec) if spec.partition_by else rows
@@ -245,5 +253,9 @@ def _with_partition(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.withColumn(_PART, F.coalesce(F.expr(spec.partition_by).cast("string"), F.lit("none")))
 
 
+def _partition_of(folder: str) -> str:
+    return folder.rpartition(f"/{_PART}=")[2]
+
+
 def _is_among(folder: str, partitions: Collection[str] | None) -> bool:
-    return partitions is None or folder.rpartition(f"/{_PART}=")[2] in partitions
+    return partitions is None or _partition_of(folder) in partitions

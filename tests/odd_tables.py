@@ -26,7 +26,8 @@ LEVELS = ["free", "free", "paid", "paid", "Paid", None]
 PLACES = ["Here", "Here", "There", "here", "", None]
 AGENTS = ["Mobile/1", '"autoMOBILE"', "MOBİLE", "Desktop", "", None]
 LENGTHS = [200.0, 200.0, 201.5, 203.5, 205.6, 0.4, 0.0, -1.0, 86_400.0, 86_400.5, None]
-BROKEN_CLOCKS = [None, 0, -1, -1_500, 999, CALENDAR_START_MS - 1, CALENDAR_END_MS, 2**63 - 1, -(2**63)]
+WRONG_TIMES = [0, -1, -1_500, 999, CALENDAR_START_MS + 9 * DAY_MS, CALENDAR_END_MS - 9 * DAY_MS]
+BROKEN_CLOCKS = [*WRONG_TIMES, None, CALENDAR_START_MS - 1, CALENDAR_END_MS, 2**63 - 1, -(2**63)]
 POSITIONS = [(10.0, 179.99), (10.0, -179.99), (89.9, 0.0), (89.9, 180.0), (10.1, 180.0), (91.0, 0.0), (None, 5.0)]
 ODD_BODIES = [
     "",
@@ -55,7 +56,7 @@ def write(folder: Path, seed: int = 0) -> str:
         song_files=_song_files(rng),
         past_songplays=_songplays(rng),
         past_users=[row for row in events(rng, 14) if row["user_id"] is not None],
-        past_songs=[row for row in (_song(rng) for _ in range(20)) if _is_complete(row, "song_id", "title", "duration")],
+        past_songs=list(filter(_is_complete_song, (_song(rng) for _ in range(20)))),
         past_artists=[{"artist_id": rng.choice(ARTIST_IDS[:-1]), "name": rng.choice(NAMES[:-1])} for _ in range(8)],
     )
 
@@ -107,9 +108,10 @@ def _song(rng: random.Random) -> dict:
 
 
 def _songplays(rng: random.Random) -> list[dict]:
+    days = [datetime(2024, 7, 30) + timedelta(days) for days in (0, 1, 2, 3, 8, 16, 50)]
     plays = [
         {
-            "start_time": datetime(2024, 7, 30) + timedelta(rng.choice([0, 1, 2, 3, 8, 16, 50]), 3_600 * rng.randrange(24)),
+            "start_time": rng.choice(days) + timedelta(hours=rng.randrange(24)),
             "user_id": rng.choice(USER_IDS),
             "level": rng.choice(LEVELS),
             "song_id": rng.choice(SONG_IDS),
@@ -141,8 +143,8 @@ def _song_files(rng: random.Random) -> list[dict]:
     return [{"file_path": f"songs/A/B/C/{number}.json", "body": body} for number, body in enumerate(bodies)]
 
 
-def _is_complete(row: dict, *names: str) -> bool:
-    return all(row[name] is not None for name in names)
+def _is_complete_song(row: dict) -> bool:
+    return None not in (row["song_id"], row["title"], row["duration"])
 
 
 def _with_copies(rng: random.Random, rows: list) -> list:

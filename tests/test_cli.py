@@ -24,7 +24,8 @@ def run(warehouse):
 @pytest.fixture
 def sources(tmp_path):
     lines = [PLAY, {**PLAY, "userId": "2"}, {"page": "CloseAccount", "userId": "2"}]
-    write_files(tmp_path, {"logs/2025/02/a.json": "\n".join(map(json.dumps, lines)), "songs/A/a.json": json.dumps(SONG)})
+    log = "\n".join(map(json.dumps, lines))
+    write_files(tmp_path, {"logs/2025/02/a.json": log, "songs/A/a.json": json.dumps(SONG)})
     return "--logs", tmp_path / "logs", "--songs", tmp_path / "songs"
 
 

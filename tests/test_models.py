@@ -102,7 +102,8 @@ def test_the_forecast_beats_repeating_the_last_week(spark, large_dir):
 def test_recommendations_are_unheard_varied_and_played_later(spark, large_dir):
     plays = run_sql(large_dir, "SELECT *, start_time < '2024-10-01' AS known FROM past_songplays").to_pandas()
     plays = plays.dropna(subset="song_id")
-    heard, later = (part.groupby("user_id").song_id.agg(set).to_dict() for part in (plays[plays.known], plays[~plays.known]))
+    heard = plays[plays.known].groupby("user_id").song_id.agg(set).to_dict()
+    later = plays[~plays.known].groupby("user_id").song_id.agg(set).to_dict()
     listeners = plays[plays.known].groupby("song_id").user_id.nunique().to_dict()
     chart = sorted(listeners, key=lambda song: (-listeners[song], song))
     baseline = {user: [song for song in chart[: len(own) + 10] if song not in own][:10] for user, own in heard.items()}
@@ -123,7 +124,9 @@ def test_recommendations_are_unheard_varied_and_played_later(spark, large_dir):
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_user_with_few_unheard_songs_is_offered_all_of_them(spark, odd_dir):
     unheard = """
-        WITH heard AS (SELECT user_id, song_id FROM past_songplays WHERE song_id NOT NULL AND start_time < '2024-08-20'),
+        WITH heard AS (
+            SELECT user_id, song_id FROM past_songplays WHERE song_id IS NOT NULL AND start_time < '2024-08-20'
+        ),
         offers AS (SELECT DISTINCT user_id, unnest(list(song_id) OVER ()) FROM heard)
         FROM offers EXCEPT FROM heard
     """

@@ -17,6 +17,12 @@ from tests.support import assert_same_rows, settings
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
 
+@pytest.fixture
+def copies(spark):
+    """Give rows that are all the same."""
+    return spark.range(6_400, numPartitions=64).select(F.least("id", F.lit(0)).alias("id"))
+
+
 def largest_task_share(rows):
     sizes = Counter(rows.select("*", F.spark_partition_id().alias("task")).toArrow()["task"].to_pylist())
     return max(sizes.values()) / sizes.total()
@@ -34,8 +40,7 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     assert_same_rows(salted_join(rows, lookup, ["key"], how, slice_rows=7), rows.join(lookup, "key", how))
 
 
-def test_a_salted_join_spreads_even_exact_copies(spark):
-    copies = spark.range(6_400, numPartitions=64).select(F.lit(0).cast("bigint").alias("id"))
+def test_a_salted_join_spreads_even_exact_copies(spark, copies):
     assert largest_task_share(salted_join(copies, spark.range(3), ["id"], slice_rows=100)) < 0.5
 
 
@@ -44,10 +49,17 @@ def test_a_salted_join_refuses_keys_of_different_types(spark):
         salted_join(spark.range(1), literal_rows(spark, [(0,)], "id int"), ["id"])
 
 
-def test_a_lookup_is_broadcast_only_within_the_size_limit(spark):
+def test_a_lookup_is_broadcast_only_within_the_size_limit(spark, copies):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
-        assert "_salt" not in plan_of(lookup_join(spark.range(10_000), spark.range(10), ["id"]))
-        assert "_salt" in plan_of(lookup_join(spark.range(10_000), spark.range(1_000), ["id"]))
+        assert "_salt" not in plan_of(lookup_join(copies, spark.range(10), ["id"]))
+        assert "_salt" in plan_of(lookup_join(copies, spark.range(1_000), ["id"]))
+
+
+def test_chained_lookups_do_not_multiply_the_plan(spark, copies):
+    rows = copies
+    for _ in range(4):
+        rows = lookup_join(rows, spark.range(3), ["id"], "left")
+    assert plan_of(rows).count("Range (0, 6400") == 1
 
 
 def test_groups_are_cut_to_their_top_before_the_shuffle(spark):

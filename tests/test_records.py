@@ -65,7 +65,8 @@ def parse(spark, bodies, record_format=LOG_FORMAT):
 
 
 def test_good_records_are_converted(spark):
-    loaded = {row.line_no: row for row in parse(spark, [case[0] for case in GOOD_LOG_RECORDS]).good("line_no").collect()}
+    parsed = parse(spark, [case[0] for case in GOOD_LOG_RECORDS])
+    loaded = {row.line_no: row for row in parsed.good("line_no").collect()}
     found = [(body, column, loaded[number][column]) for number, (body, column, _) in enumerate(GOOD_LOG_RECORDS)]
     assert found == GOOD_LOG_RECORDS
 

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from playmart.catalog.matching import best_match
 from playmart.definitions import statement
 from playmart.functions.geo import EARTH_RADIUS_M, position_or_null
-from playmart.operators.cooccurrence import shared_baskets
+from playmart.operators.cooccurrence import most_similar_items
 from playmart.operators.edit_distance import edit_distance_join
 from playmart.operators.frames import literal_rows
 from playmart.operators.itemsets import frequent_sets
 from playmart.operators.nearest import nearest_neighbours
 from playmart.operators.set_similarity import similar_sets
 from playmart.sources.dataset import read_tables
-from tests.support import assert_matches_sql, assert_same_rows, sorted_rows
+from tests.support import assert_matches_sql, assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -114,7 +114,7 @@ def test_frequent_sets(spark):
 
 
 @pytest.mark.parametrize("large_baskets", [0, 3, 80], ids=["whole", "masked", "masked and tiled"])
-def test_shared_baskets_are_counted_exactly_and_include_the_closest_partners(spark, large_baskets):
+def test_most_similar_items(spark, large_baskets):
     rng = random.Random(8)
     baskets = [set(rng.sample(range(60), rng.randrange(1, 6))) for _ in range(120)]
     baskets += [set(rng.sample(range(60), rng.randrange(30, 55))) for _ in range(large_baskets)]
@@ -123,13 +123,14 @@ def test_shared_baskets_are_counted_exactly_and_include_the_closest_partners(spa
         for item in items:
             held_by[item].add(number)
 
-    pairs = shared_baskets(memberships(spark, baskets, "basket"), min_shared=2, closest=3, tile_items=8)
-    found = {(item, other): shared for item, other, shared in sorted_rows(pairs)}
-    assert found and all(shared == len(held_by[a] & held_by[b]) >= 2 for (a, b), shared in found.items())
+    expected = []
     for item, own in held_by.items():
-        partners = {other: theirs for other, theirs in held_by.items() if other != item and len(own & theirs) >= 2}
-        ranking = sorted((-Fraction(len(own & theirs), len(own | theirs)), other) for other, theirs in partners.items())
-        assert {(min(item, other), max(item, other)) for _, other in ranking[:3]} <= set(found)
+        scores = [(other, len(own & held), len(own & held) / len(own | held)) for other, held in held_by.items()]
+        partners = [(other, shared, jaccard) for other, shared, jaccard in scores if other != item and shared >= 2]
+        closest = sorted(partners, key=lambda partner: (-partner[2], partner[0]))[:3]
+        expected += [(item, rank, *partner) for rank, partner in enumerate(closest, start=1)]
+    found = most_similar_items(memberships(spark, baskets, "basket"), count=3, min_shared=2, tile_items=8)
+    assert_same_rows(found, expected)
 
 
 def test_the_closest_duration_is_also_found_among_too_many_to_compare(spark, odd_dir):

@@ -8,6 +8,7 @@ from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from playmart.definitions import statement
 from playmart.functions.epoch import MINUTE_MS, midnight_ms
@@ -21,6 +22,7 @@ from tests.support import (
     assert_same_rows,
     frame,
     run_sql,
+    sorted_rows,
     stop_before_commit,
     write_files,
     write_parquet,
@@ -93,8 +95,8 @@ def test_late_plays_fuse_spells_across_weeks_and_extend_very_long_ones(spark, wa
     def spells_after(number, minutes):
         plays = frame(spark, STAGING_EVENTS, [{"user_id": 1, "ts": MONDAY_MS + at * MINUTE_MS} for at in minutes])
         behaviour.merge_spells(warehouse, plays, Batch("test", number))
-        rows = warehouse[behaviour.LISTENING_SPELLS].read().collect()
-        return sorted((*((ts - MONDAY_MS) // MINUTE_MS for ts in (row.first_ts, row.last_ts)), row.plays) for row in rows)
+        bounds = [(F.col(name) - MONDAY_MS) / MINUTE_MS for name in ("first_ts", "last_ts")]
+        return sorted_rows(warehouse[behaviour.LISTENING_SPELLS].read().select(*bounds, "plays"))
 
     four_weeks = 28 * 24 * 60
     assert spells_after(0, [-30, 30]) == [(-30, -30, 1), (30, 30, 1)]
@@ -106,5 +108,6 @@ def test_late_plays_fuse_spells_across_weeks_and_extend_very_long_ones(spark, wa
 def test_a_stored_table_is_replayed_whole_in_several_batches(spark, tiny_dir, tmp_path):
     sizes = []
     writer = inputs.replay(spark, tiny_dir, "staging_events").writeStream.option("checkpointLocation", str(tmp_path))
-    writer.foreachBatch(lambda rows, _: sizes.append(rows.count())).trigger(availableNow=True).start().awaitTermination()
+    counting = writer.foreachBatch(lambda rows, _: sizes.append(rows.count()))
+    counting.trigger(availableNow=True).start().awaitTermination()
     assert len(sizes) >= 3 and sum(sizes) == read_table(spark, tiny_dir, "staging_events").count()

@@ -32,7 +32,8 @@ def stored_files(warehouse):
 
 def assert_files_ascend(table):
     columns = [pq.read_table(urlparse(uri).path)[table.spec.sort_by] for uri in table.read().inputFiles()]
-    runs = sorted(filter(None, (column.drop_null().to_pylist() for column in columns)), key=lambda run: (run[0], run[-1]))
+    runs = [values for column in columns if (values := column.drop_null().to_pylist())]
+    runs.sort(key=lambda run: (run[0], run[-1]))
     assert len(runs) > 1 and all(run == sorted(run) for run in runs)
     assert all(before[-1] <= after[0] for before, after in pairwise(runs))
 
@@ -69,6 +70,11 @@ def test_a_missing_required_value_refuses_the_whole_write(spark, warehouse):
     assert songs.read().isEmpty() and not stored_files(warehouse)
 
 
+def test_rows_that_lack_a_column_are_refused(spark, warehouse):
+    with pytest.raises(ValueError, match="lack year"):
+        warehouse[SONGS].append(frame(spark, SONGS, []).drop("year"))
+
+
 def test_a_failing_job_leaves_the_table_as_it_was(spark, warehouse):
     table = warehouse[NUMBERS]
     table.append(spark.range(2))
@@ -118,6 +124,16 @@ def test_a_partition_is_read_and_replaced_alone(spark, warehouse):
     assert table.read(["0"]).inputFiles() == even_files
 
 
+def test_compaction_rewrites_only_fragmented_partitions(spark, warehouse):
+    table = warehouse[BY_PARITY]
+    table.append(spark.range(4))
+    table.append(spark.range(7, 8))
+    even_files = table.read(["0"]).inputFiles()
+    maintenance.compact(table)
+    assert ids(table) == [0, 1, 2, 3, 7]
+    assert table.read(["0"]).inputFiles() == even_files and len(table.read(["1"]).inputFiles()) == 1
+
+
 def test_purging_removes_only_what_the_same_run_wrote(spark, warehouse):
     warehouse[NUMBERS].append(spark.range(1))
     earlier_files = stored_files(warehouse)

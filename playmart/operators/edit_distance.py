@@ -2,6 +2,9 @@
 
 It follows Li, Deng, Wang and Feng, "Pass-Join" (VLDB 2011): cut a text into one segment more than
 there may be edits, and some segment survives the edits unchanged, close to where it was.
+
+A segment that very many texts share, such as the start of "Track 1" to "Track 9999", tells nothing.
+Those texts meet by another rule: two close texts become equal when a few letters are deleted from each.
 """
 
 from __future__ import annotations
@@ -13,40 +16,91 @@ from pyspark.sql import functions as F
 
 from playmart.functions.columns import truncated_div
 from playmart.operators.joins import lookup_join
+from playmart.operators.partitioning import repartition_fully
+from playmart.scratch import scratch_table
+
+# A segment is crowded if more texts share it than this, and more than a text of its length has ways to lose letters.
+MIN_CROWD = 64
 
 
 def edit_distance_join(
-    probes: DataFrame, probe_text: str, targets: DataFrame, target_text: str, on: Sequence[str], max_distance: int
+    probes: DataFrame,
+    probe_text: str,
+    targets: DataFrame,
+    target_text: str,
+    on: Sequence[str],
+    max_distance: int,
 ) -> DataFrame:
-    """Join rows that are equal in `on` and whose texts are within a Levenshtein `distance` of `max_distance`.
+    """Join distinct rows that are equal in `on` and whose texts are within a Levenshtein `distance` of `max_distance`.
 
-    A pair is repeated for every segment by which it was found.
+    A pair is repeated for every way in which it was found.
     """
-    segment, length, growth, shift = map(F.col, ("_segment", "_target_length", "_growth", "_shift"))
-    start = truncated_div(segment * length, max_distance + 1)
-    width = truncated_div((segment + 1) * length, max_distance + 1) - start
+    key = [*on, "_piece"]
+    index = _own_segments(targets, target_text, max_distance)
+    lookups = _possible_segments(probes, probe_text, max_distance)
+    limit = F.greatest(F.length(target_text) ** max_distance, F.lit(MIN_CROWD))
+    crowded = index.groupBy(*key, limit.alias("_limit")).count().where("count > _limit").select(*key)
+
+    if crowded.isEmpty():
+        candidates = lookup_join(lookups, index, key)
+    else:
+        crowded = scratch_table(crowded)
+        shortened_probes = _with_deletions(lookup_join(lookups, crowded, key, "semi"), probe_text, max_distance)
+        shortened_targets = _with_deletions(lookup_join(index, crowded, key, "semi"), target_text, max_distance)
+        by_segment = lookup_join(lookups, lookup_join(index, crowded, key, "anti"), key)
+        candidates = by_segment.unionByName(lookup_join(shortened_probes, scratch_table(shortened_targets), key))
+    distance = F.levenshtein(probe_text, target_text, max_distance)
+    return candidates.drop("_piece").withColumn("distance", distance).where("distance >= 0")
 
-    def piece(text: str, offset: Column) -> Column:
-        return F.xxhash64(length, segment, F.substr(text, offset + 1, width)).alias("_piece")
 
-    index = (
-        targets.withColumn("_target_length", F.length(target_text))
+def _own_segments(rows: DataFrame, text: str, max_distance: int) -> DataFrame:
+    """Repeat each row with the `_piece` of every segment of its text."""
+    return (
+        rows.withColumn("_target_length", F.length(text))
         .withColumn("_segment", _each(0, max_distance))
-        .select(*targets.columns, piece(target_text, start))
+        .withColumns(_segment_bounds(max_distance))
+        .select(*rows.columns, _piece(text, F.col("_start")))
     )
+
+
+def _possible_segments(rows: DataFrame, text: str, max_distance: int) -> DataFrame:
+    """Repeat each row with the `_piece` of every stretch of its text that could be a segment of a close text."""
+    segment, growth, shift = map(F.col, ("_segment", "_growth", "_shift"))
+    offset = F.col("_start") + shift
     # A segment has moved by no more than the edits before it, nor, seen from the end, by more than those after it.
-    lookups = (
-        probes.withColumn("_growth", _each(-max_distance, max_distance))
+    return (
+        rows.withColumn("_growth", _each(-max_distance, max_distance))
         .withColumn("_segment", _each(0, max_distance))
         .withColumn("_shift", _each(-segment, segment))
         .where(F.abs(growth - shift) <= max_distance - segment)
-        .withColumn("_target_length", F.length(probe_text) - growth)
-        .where((length >= 0) & (start + shift).between(0, F.length(probe_text) - width))
-        .select(*probes.columns, piece(probe_text, start + shift))
+        .withColumn("_target_length", F.length(text) - growth)
+        .where("_target_length >= 0")
+        .withColumns(_segment_bounds(max_distance))
+        .where(offset.between(0, F.length(text) - F.col("_width")))
+        .select(*rows.columns, _piece(text, offset))
     )
-    candidates = lookup_join(lookups, index, [*on, "_piece"]).drop("_piece")
-    distance = F.levenshtein(probe_text, target_text, max_distance)
-    return candidates.withColumn("distance", distance).where("distance >= 0")
+
+
+def _with_deletions(found: DataFrame, text: str, max_distance: int) -> DataFrame:
+    """Give each distinct row a new `_piece` for every way to delete up to `max_distance` letters from its text."""
+    rows = found.drop("_piece").distinct()
+    place = F.col("_place")
+    variants = repartition_fully(rows, *rows.columns).withColumns({"_rest": F.col(text), "_place": F.lit(0)})
+    for _ in range(max_distance):
+        # The place after the last letter stands for no further deletion.
+        variants = variants.withColumn("_place", _each(place, F.length("_rest")))
+        variants = variants.withColumn("_rest", F.overlay("_rest", F.lit(""), place + 1, 1))
+    return variants.select(*rows.columns, F.xxhash64("_rest").alias("_piece"))
+
+
+def _segment_bounds(max_distance: int) -> dict[str, Column]:
+    segment, length = F.col("_segment"), F.col("_target_length")
+    start, end = (truncated_div(number * length, max_distance + 1) for number in (segment, segment + 1))
+    return {"_start": start, "_width": end - start}
+
+
+def _piece(text: str, offset: Column) -> Column:
+    return F.xxhash64("_target_length", "_segment", F.substr(text, offset + 1, "_width")).alias("_piece")
 
 
 def _each(first: Column | int, last: Column | int) -> Column:

@@ -5,13 +5,17 @@ These reports multiply counts where the fact load multiplies rows, so a much-sha
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.epoch import date_of, is_time, time_or_null, to_second
-from playmart.star.events import CREDIT, PLAY_PAGE, SESSION, on_page, play_events
+from playmart.operators.joins import lookup_join
+from playmart.scratch import scratch_table
+from playmart.star.events import CREDIT, PLAY_PAGE, SESSION, credited_plays, on_page, play_events
 from playmart.star.fact import join_credits, with_match_counts
 
+_PAIR = ("song_id", "song_artist_id", "fact_artist_id")
+
 
 def reconciliation(events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     """Sort each day's events by how far they get on the way into the fact, and count the fact rows they give."""
@@ -55,19 +59,32 @@ def title_fanout(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def cross_artist_pairs(events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """Count the fact rows and listeners for each song that the fact credits to an artist other than its own."""
+    """Count the fact rows and listeners for each song that the fact credits to an artist other than its own.
+
+    Most such pairs arise from one logged credit and simply have its listeners, who are counted once for
+    all of them. Only a pair that several credits lead to needs an audience of its own.
+    """
+    plays = credited_plays(events).select("user_id", *CREDIT)
+    has_one_credit = F.count("*").over(Window.partitionBy(*_PAIR)) == 1
+    audience = F.struct(F.when(has_one_credit, F.struct(*CREDIT)), F.when(~has_one_credit, F.struct(*_PAIR)))
+    routes = scratch_table(_miscredited(plays, songs, artists).withColumn("audience", audience))
+    listeners = (
+        lookup_join(plays, routes.select(*CREDIT, "audience").distinct(), CREDIT)
+        .groupBy("audience")
+        .agg(F.count_distinct("user_id").alias("listeners"))
+    )
+    pairs = routes.groupBy(*_PAIR, "audience").agg(F.sum("fact_rows").alias("fact_rows"))
+    return lookup_join(pairs, scratch_table(listeners), ["audience"]).drop("audience")
+
+
+def _miscredited(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """Count the `fact_rows` that each credit gives to each pair of a song and a foreign artist."""
     by_song = songs.where("artist_id IS NOT NULL").groupBy("title", "song_id", "artist_id").count()
     by_artist = artists.groupBy("name", "artist_id").count()
     matched = join_credits(
-        play_events(events).select("user_id", *CREDIT),
+        plays.groupBy(*CREDIT).agg(F.count("*").alias("plays")),
         by_song.toDF("song", "song_id", "song_artist_id", "song_rows"),
         by_artist.toDF("artist", "fact_artist_id", "artist_rows"),
     )
-    return (
-        matched.where("song_artist_id != fact_artist_id")
-        .groupBy("song_id", "song_artist_id", "fact_artist_id")
-        .agg(
-            F.sum(F.col("song_rows") * F.col("artist_rows")).alias("fact_rows"),
-            F.count_distinct("user_id").alias("listeners"),
-        )
-    )
+    fact_rows = F.col("plays") * F.col("song_rows") * F.col("artist_rows")
+    return matched.where("song_artist_id != fact_artist_id").select(*CREDIT, *_PAIR, fact_rows.alias("fact_rows"))

@@ -46,10 +46,7 @@ def whole_metres(a, b):
     return round(2 * EARTH_RADIUS_M * math.asin(min(math.dist(unit_vector(*a), unit_vector(*b)) / 2, 1)))
 
 
-@pytest.mark.parametrize("max_distance", [1, 2, 3])
-def test_edit_distance_join(spark, max_distance):
-    rng = random.Random(4)
-    probes, targets = ({"".join(rng.choices("ab🎵", k=rng.randrange(9))) for _ in range(120)} for _ in range(2))
+def assert_finds_all_close_texts(spark, probes, targets, max_distance):
     found = edit_distance_join(
         literal_rows(spark, [(1, text) for text in probes], "key int, probe string"),
         "probe",
@@ -60,6 +57,22 @@ def test_edit_distance_join(spark, max_distance):
     )
     pairs = [(1, probe, target, edit_distance(probe, target)) for probe in probes for target in targets]
     assert_same_rows(found.distinct(), [pair for pair in pairs if pair[3] <= max_distance])
+    return found
+
+
+@pytest.mark.parametrize("max_distance", [1, 2, 3])
+def test_edit_distance_join(spark, max_distance):
+    rng = random.Random(4)
+    probes, targets = ({"".join(rng.choices("ab🎵", k=rng.randrange(9))) for _ in range(120)} for _ in range(2))
+    assert_finds_all_close_texts(spark, probes, targets, max_distance)
+
+
+def test_edit_distance_join_among_texts_that_all_start_alike(spark):
+    rng = random.Random(4)
+    targets = {f"No. {rng.randrange(100_000):05}" for _ in range(400)} | {"Other", "No. 1"}
+    probes = {f"{rng.choice(['No. ', 'No ', 'Nr. ', 'No.  '])}{rng.randrange(100_000):05}" for _ in range(80)}
+    found = assert_finds_all_close_texts(spark, probes | {"Otter", "No. 2", min(targets)}, targets, 2)
+    assert "overlay" in found._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_nearest_neighbours_in_crowds_towns_at_the_pole_and_across_longitude_180(spark):

@@ -1,4 +1,8 @@
-"""Plays per hour in the coming weeks."""
+"""Plays per hour in the coming weeks, as a weekly shape times a linear trend.
+
+Plays are first counted by hour. So every window below runs over one row for each hour of history
+and forecast, a few thousand rows whatever the size of the log.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.columns import floor_div, truncated_div
+from playmart.functions.columns import ColumnOrName, as_column, floor_div
 from playmart.functions.epoch import HOUR_MS, midnight_ms, to_timestamp
 from playmart.models.evaluation import ModelRun, mean_absolute_error
 from playmart.scratch import materialize, measured
@@ -15,36 +19,27 @@ from playmart.star.events import play_events
 
 WEEK_HOURS = 168
 HISTORY_WEEKS = 12
-# An hour weighs this much less than the same hour a week later.
+# A week weighs this much less than the week after it.
 WEEKLY_DECAY = 0.85
+# Added to the variance of the weeks' numbers, so that two or three weeks suggest only a slight trend.
+TREND_DAMPING = 0.5
 
 
 def forecast_hourly_plays(events: DataFrame, cutoff: date, hours: int = 2 * WEEK_HOURS) -> ModelRun:
-    """Forecast each hour from the cutoff on, beside what was really played.
-
-    The forecast averages two views of the recent past: the mean of the same hour of the week, and the
-    steadier product of an hour-of-day and a weekday profile. The baseline repeats the last week.
-    The windows run over one row for each hour of history and forecast.
-    """
-    start, hour, plays = midnight_ms(cutoff), F.col("hour"), F.col("plays")
-    hour_of_week = F.pmod(hour, F.lit(WEEK_HOURS))
-
-    def mean_over_same(*attributes: Column) -> Column:
-        alike = Window.partitionBy(*attributes)
-        return F.sum(F.col("weight") * plays).over(alike) / F.sum("weight").over(alike)
-
-    overall = mean_over_same()
-    weekday_factor = F.coalesce(F.try_divide(mean_over_same(truncated_div(hour_of_week, 24)), overall), F.lit(1))
-    profile = F.coalesce(mean_over_same(hour_of_week % 24) * weekday_factor, overall, F.lit(0))
-    last_week = F.sum(F.when(hour.between(-WEEK_HOURS, -1), plays)).over(Window.partitionBy(hour_of_week))
+    """Forecast each hour from the cutoff on, beside what was really played. The baseline repeats the last week."""
+    start = midnight_ms(cutoff)
+    last_week = F.sum(F.when(F.col("week") == -1, F.col("plays"))).over(Window.partitionBy("hour_of_week"))
     future = (
-        _weighted_series(events, start, hours)
-        .withColumns({"same_hour": mean_over_same(hour_of_week), "profile": profile, "baseline": last_week})
-        .where(hour >= 0)
+        _hourly_series(events, start, hours)
+        .transform(_with_weight)
+        .transform(_with_trend)
+        .transform(_with_shape)
+        .withColumn("baseline", last_week)
+        .where("hour >= 0")
         .select(
-            to_timestamp(hour * HOUR_MS + start).alias("hour_start"),
-            ((F.coalesce("same_hour", "profile") + F.col("profile")) / 2).alias("forecast"),
-            plays.alias("actual_plays"),
+            to_timestamp(F.col("hour") * HOUR_MS + start).alias("hour_start"),
+            F.zeroifnull(F.col("trend") * F.col("shape")).alias("forecast"),
+            F.col("plays").alias("actual_plays"),
             "baseline",
         )
     )
@@ -57,19 +52,53 @@ def forecast_hourly_plays(events: DataFrame, cutoff: date, hours: int = 2 * WEEK
     return ModelRun(forecast.drop("baseline"), errors)
 
 
-def _weighted_series(events: DataFrame, start_ms: int, hours: int) -> DataFrame:
-    """Count the `plays` of every `hour` before and after the start. Only past hours have a `weight`.
-
-    Empty hours count as zero, but not those before the log begins.
-    """
-    first_hour, hour = -HISTORY_WEEKS * WEEK_HOURS, F.col("hour")
+def _hourly_series(events: DataFrame, start_ms: int, hours: int) -> DataFrame:
+    """Count the `plays` of every hour, empty ones included. `hour` and `week` are numbered from the start."""
+    first_hour, ts = -HISTORY_WEEKS * WEEK_HOURS, F.col("ts")
     counts = (
         play_events(events)
-        .where(F.col("ts").between(start_ms + first_hour * HOUR_MS, start_ms + hours * HOUR_MS - 1))
-        .groupBy(floor_div(F.col("ts") - start_ms, HOUR_MS).alias("hour"))
+        .where(ts.between(start_ms + first_hour * HOUR_MS, start_ms + hours * HOUR_MS - 1))
+        .groupBy(floor_div(ts - start_ms, HOUR_MS).alias("hour"))
         .agg(F.count("*").alias("plays"))
     )
-    log_begins = F.min(F.when(F.col("plays") > 0, hour)).over(Window.partitionBy())
-    weight = F.when(hour.between(log_begins, -1), WEEKLY_DECAY ** (-hour / WEEK_HOURS))
     all_hours = events.sparkSession.range(first_hour, hours).toDF("hour")
-    return all_hours.join(counts, "hour", "left").fillna(0).withColumn("weight", weight)
+    calendar = {"week": floor_div("hour", WEEK_HOURS), "hour_of_week": F.pmod("hour", F.lit(WEEK_HOURS))}
+    return all_hours.join(counts, "hour", "left").fillna(0).withColumns(calendar)
+
+
+def _with_weight(series: DataFrame) -> DataFrame:
+    """Give a `weight` to the last week before the start, and to the whole weeks of the log before that."""
+    week = F.col("week")
+    log_begins = F.min(F.when(F.col("plays") > 0, week)).over(Window.partitionBy())
+    is_history = week.between(log_begins + 1, -1) | (week == -1)
+    return series.withColumn("weight", F.when(is_history, WEEKLY_DECAY ** (-1 - week)))
+
+
+def _with_trend(series: DataFrame) -> DataFrame:
+    """Add `trend`: the size of each week on a fitted line, as a multiple of the average week."""
+    offset = F.col("weeks_from_centre")
+    slope = _past_mean(offset * F.col("plays")) / (_past_mean(offset**2) + TREND_DAMPING)
+    trend = F.greatest(1 + offset * F.try_divide(slope, _past_mean("plays")), F.lit(0))
+    return series.withColumn("weeks_from_centre", F.col("week") - _past_mean("week")).withColumn("trend", trend)
+
+
+def _with_shape(series: DataFrame) -> DataFrame:
+    """Add `shape`: the plays of each hour in the average week.
+
+    The product of a weekday and an hour-of-day profile is steady but coarse; the mean of the same hour
+    of the week is fine but noisy. The second is trusted as far as noise cannot explain their difference.
+    """
+    hour_of_week, coarse, fine = map(F.col, ("hour_of_week", "coarse", "fine"))
+    profiles = _past_mean("plays", floor_div(hour_of_week, 24)) * _past_mean("plays", hour_of_week % 24)
+    views = {"coarse": F.try_divide(profiles, _past_mean("plays")), "fine": _past_mean("plays", hour_of_week)}
+
+    effective_weeks = F.sum("weight").over(Window.partitionBy(hour_of_week)) / _past_mean("weight")
+    noise = F.try_divide(_past_mean((F.col("plays") - F.col("trend") * fine) ** 2), effective_weeks - 1)
+    trust = F.greatest(1 - F.try_divide(noise, _past_mean((fine - coarse) ** 2)), F.lit(0))
+    return series.withColumns(views).withColumn("shape", F.greatest(coarse + trust * (fine - coarse), F.lit(0)))
+
+
+def _past_mean(value: ColumnOrName, *alike: Column) -> Column:
+    """Give the weighted mean over the past hours that are equal to this one in `alike`."""
+    window, weight = Window.partitionBy(*alike), F.col("weight")
+    return F.sum(weight * as_column(value)).over(window) / F.sum(weight).over(window)

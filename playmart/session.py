@@ -17,8 +17,15 @@ Result = TypeVar("Result")
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
+    # A join whose lookup turns out small in every partition does not sort the large side.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One load generates more classes than the default of 100, and every micro-batch would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds code to its session, so tasks need no class loader of their own.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording where each column was made takes a dozen calls to the JVM for every operator.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

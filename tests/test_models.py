@@ -99,6 +99,18 @@ def test_the_forecast_beats_repeating_the_last_week(spark, large_dir):
     assert np.abs(result["forecast"].to_numpy() - actual).mean() <= 0.95 * np.abs(last_week - actual).mean()
 
 
+def test_the_forecast_follows_growth_and_a_weekly_event_where_there_is_no_noise(spark):
+    hour = F.col("id")
+    plays = (100 + hour / 168 * 3) * F.when(F.pmod(hour, F.lit(168)) == 20, 5).otherwise(1)
+    events = spark.range(-10 * 168, 336).select(
+        (hour * HOUR_MS + CUTOFF_MS).alias("ts"),
+        F.lit("NextSong").alias("page"),
+        F.explode(F.sequence(F.lit(1), plays.cast("int"))).alias("user_id"),
+    )
+    errors = forecast.forecast_hourly_plays(events, queries.BEHAVIOUR_CUTOFF).metrics
+    assert errors["mean_absolute_error"] < errors["baseline_error"] / 2
+
+
 def test_recommendations_are_unheard_varied_and_played_later(spark, large_dir):
     plays = run_sql(large_dir, "SELECT *, start_time < '2024-10-01' AS known FROM past_songplays").to_pandas()
     plays = plays.dropna(subset="song_id")

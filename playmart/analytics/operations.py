@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.columns import floor_div, floor_to, most_voted, truncated_div
-from playmart.functions.epoch import DAY_MS, HOUR_MS, SECOND_MS, to_date, to_timestamp
+from playmart.functions.columns import floor_div, floor_to, most_voted
+from playmart.functions.epoch import DAY_MS, HOUR_MS, SECOND_MS, to_date, to_timestamp, whole_second_ms
 from playmart.star.events import PLAY_PAGE, SESSION, on_page, timed_events
 
 FIRST_ERROR_STATUS = 400
@@ -24,7 +24,7 @@ def peak_concurrent_plays(events: DataFrame) -> DataFrame:
         .where(on_page(PLAY_PAGE) & (length > 0) & (length <= DAY_MS // SECOND_MS))
         .select(*SESSION, "ts", length)
         .distinct()
-        .withColumn("starts", truncated_div("ts", SECOND_MS) * SECOND_MS)
+        .withColumn("starts", whole_second_ms("ts"))
         .withColumns({"ends": starts + F.ceil(length) * SECOND_MS, "midnight": floor_to(starts, DAY_MS) + DAY_MS})
     )
     up, down = F.lit(1), F.lit(-1)

@@ -41,9 +41,14 @@ def to_timestamp(ms: ColumnOrName) -> Column:
     return _epoch() + as_column(ms) * F.expr("INTERVAL '0.001' SECOND")
 
 
+def whole_second_ms(ms: ColumnOrName) -> Column:
+    """Drop the fraction of a second; negative values move toward zero."""
+    return truncated_div(ms, SECOND_MS) * SECOND_MS
+
+
 def to_second(ms: ColumnOrName) -> Column:
-    """Convert to the warehouse's `start_time`: whole seconds, truncated toward zero."""
-    return _epoch() + truncated_div(ms, SECOND_MS) * F.expr("INTERVAL '1' SECOND")
+    """Convert to the warehouse's `start_time`, a timestamp without zone in whole seconds."""
+    return to_timestamp(whole_second_ms(ms))
 
 
 def to_micros(timestamp: ColumnOrName) -> Column:

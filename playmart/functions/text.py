@@ -25,8 +25,8 @@ def is_blank(text: ColumnOrName) -> Column:
 
 
 def is_mobile(user_agent: ColumnOrName) -> Column:
-    """Test whether 'mobile' occurs anywhere, ignoring the case of ASCII letters only. Null gives false."""
-    return as_column(user_agent).rlike("(?i)mobile").eqNullSafe(True)
+    """Test whether 'mobile' occurs anywhere, in any case. Null gives false."""
+    return as_column(user_agent).ilike("%mobile%").eqNullSafe(True)
 
 
 def normalized(text: ColumnOrName) -> Column:

@@ -115,7 +115,7 @@ def male_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def mobile_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the mobile user agents, in SQL on the stored fact."""
     warehouse = _warehouse_with_fact(spark, data_dir)
-    return warehouse.sql("SELECT DISTINCT user_agent FROM songplays WHERE user_agent RLIKE '(?i)mobile'")
+    return warehouse.sql("SELECT DISTINCT user_agent FROM songplays WHERE user_agent ILIKE '%mobile%'")
 
 
 def songplays_append_keyed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording where each column was made takes a dozen calls to the JVM for every operator.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream takes checkpoints in every micro-batch, which would otherwise pile up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -42,11 +42,7 @@ class JsonFolder:
 
     def records(self, files: DataFrame | None = None) -> DataFrame:
         """Read the records of all files, or only of those in `files`."""
-        text = self._scan("text")
-        if files is not None:
-            # As literals, the paths keep other files from being opened. Spark lists them all anyway to plan a scan.
-            wanted = [path for (path,) in files.select("file_path").collect()]
-            text = text.where(F.col("_metadata.file_path").isin(wanted))
+        text = self._scan("text") if files is None else only_files(self._scan("text"), files)
         if self.whole_files:
             return _as_single_lines(text.select("_metadata.file_path", F.col("value").alias("body")))
         return with_provisional_line_numbers(scanned_lines(text))
@@ -79,6 +75,14 @@ class JsonArchive:
 RawSource = JsonFolder | JsonArchive
 
 
+def only_files(scan: DataFrame, files: DataFrame) -> DataFrame:
+    """Keep a scan from opening any file but those that `files` names once each in `file_path`.
+
+    That takes the paths as literals. They are no more than Spark lists anyway to plan the scan.
+    """
+    return scan.where(F.col("_metadata.file_path").isin([row.file_path for row in files.collect()]))
+
+
 def scanned_lines(text: DataFrame) -> DataFrame:
     """Give the lines of a text scan, in batch or as a stream, their `file_path` and `split_start`."""
     split_start = F.col("_metadata.file_block_start").alias("split_start")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.epoch import to_second
+from playmart.functions.epoch import to_timestamp, whole_second_ms
 from playmart.schema import ARTISTS, SONGS, USERS
 from playmart.star.events import timed_events
 
@@ -42,7 +42,8 @@ def artists(catalog: DataFrame) -> DataFrame:
 
 def time(events: DataFrame) -> DataFrame:
     """Every second at which anything was logged, on any page, with or without a user."""
-    return with_calendar_units(timed_events(events).select(to_second("ts").alias("start_time")).distinct())
+    seconds = timed_events(events).select(whole_second_ms("ts").alias("ms")).distinct()
+    return with_calendar_units(seconds.select(to_timestamp("ms").alias("start_time")))
 
 
 def with_calendar_units(rows: DataFrame) -> DataFrame:

@@ -45,5 +45,6 @@ def replay(
 
 
 def _arriving_files(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    # By default Spark ignores a file that turns up with a modification time of over a week ago.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

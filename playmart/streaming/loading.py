@@ -50,7 +50,8 @@ def append_unseen(warehouse: Warehouse, events: DataFrame, batch: Batch) -> None
     """Append the events that were not delivered before. A repeat has the same time, so it lies in the same week."""
     table = warehouse[DISTINCT_EVENTS]
     arrivals = Arrivals.as_scanned(events, DISTINCT_EVENTS.partition_by)
-    table.append(arrivals.absent_from(table.read(arrivals.weeks)), batch)
+    possible_originals = arrivals.narrow_files(table.read(arrivals.weeks), ["user_id", "ts"])
+    table.append(arrivals.absent_from(possible_originals), batch)
 
 
 def _on_play_page(events: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from playmart.functions.epoch import CALENDAR_END_MS, DAY_MS
 from playmart.operators.joins import fits_broadcast
 from playmart.scratch import materialize, measured
+from playmart.sources.raw import only_files
 
 # Up to this many keys of a micro-batch are broadcast, at 8 bytes each. A larger one is joined by shuffle.
 MAX_BROADCAST_KEYS = 5_000_000
@@ -63,10 +64,15 @@ class Arrivals:
 
         This only saves work: rows with other keys may remain.
         """
-        if self.count > MAX_BROADCAST_KEYS or fits_broadcast(stored):
+        is_worthwhile = self.count <= MAX_BROADCAST_KEYS and not fits_broadcast(stored)
+        return self._with_arriving_key(stored, keys) if is_worthwhile else stored
+
+    def narrow_files(self, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Drop the stored files in which no row has the `keys` of an arrival. Their other columns are never read."""
+        if fits_broadcast(stored):
             return stored
-        key = F.xxhash64(*keys).alias("_key")
-        return stored.select("*", key).join(F.broadcast(self.rows.select(key)), "_key", "semi").drop("_key")
+        matches = self._with_arriving_key(stored.select(*keys, "_metadata.file_path"), keys)
+        return only_files(stored, matches.select("file_path").distinct())
 
     def absent_from(self, stored: DataFrame) -> DataFrame:
         """Give the distinct arrivals, cut to the columns of `stored`, that equal no stored row. Nulls are equal.
@@ -77,3 +83,9 @@ class Arrivals:
         known = self.narrow(stored, stored.columns).withColumn("_is_new", F.lit(False))
         verdicts = new.unionByName(known).groupBy(*stored.columns).agg(F.bool_and("_is_new").alias("_is_new"))
         return verdicts.where("_is_new").drop("_is_new")
+
+    def _with_arriving_key(self, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+        key = F.xxhash64(*keys).alias("_key")
+        arriving = self.rows.select(key)
+        lookup = F.broadcast(arriving) if self.count <= MAX_BROADCAST_KEYS else arriving.distinct()
+        return stored.select("*", key).join(lookup, "_key", "semi").drop("_key")

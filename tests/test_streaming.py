@@ -3,6 +3,7 @@
 The events and log lines are made up for the tests.
 """
 
+import os
 import random
 from datetime import date
 
@@ -16,12 +17,15 @@ from playmart.plans import steps
 from playmart.schema import LOAD_ERRORS, SONGPLAYS, STAGING_EVENTS, USERS
 from playmart.sources.dataset import read_table
 from playmart.streaming import behaviour, counters, inputs, loading
+from playmart.streaming.state import Arrivals
 from playmart.warehouse import Batch, Warehouse
 from tests.support import (
     assert_is_fact,
     assert_same_rows,
     frame,
+    rows_scanned,
     run_sql,
+    settings,
     sorted_rows,
     stop_before_commit,
     write_files,
@@ -79,7 +83,7 @@ def test_a_restarted_fact_keeps_its_ids_unique(spark, odd_dir, shuffled_events,
     assert_is_fact(fact, run_sql(odd_dir, statement("fact_rows")))
 
 
-def test_log_files_are_staged_once_as_they_appear(spark, warehouse, tmp_path):
+def test_log_files_are_staged_once_as_they_appear_however_old_they_look(spark, warehouse, tmp_path):
     folder = write_files(tmp_path / "logs", {"2025/02/a.json": '{"ts": 1}\n\noops\n{"ts": 4}'})
     stream = inputs.arriving_log_lines(spark, folder)
     with pytest.raises(StreamingQueryException, match="Stopped"):
@@ -90,6 +94,20 @@ def test_log_files_are_staged_once_as_they_appear(spark, warehouse, tmp_path):
     assert_same_rows(staged.select("line_no", "ts"), [(1, 1), (4, 4), (1, 1), (2, 2)])
     assert_same_rows(warehouse[LOAD_ERRORS].read().select("line_no", "body"), [(3, "oops")])
 
+    write_files(tmp_path / "logs", {"2025/01/found_later.json": "{}"})
+    os.utime(tmp_path / "logs/2025/01/found_later.json", (1, 1))
+    assert loading.LOG_INGEST.catch_up(stream, warehouse).count() == 5
+
+
+def test_arrivals_are_compared_only_with_the_files_that_hold_their_keys(spark, warehouse):
+    table = warehouse[loading.DISTINCT_EVENTS]
+    for user_id in (1, 2, None):
+        table.append(frame(spark, STAGING_EVENTS, [{"user_id": user_id, "ts": MONDAY_MS}]))
+    events = frame(spark, STAGING_EVENTS, [{"ts": MONDAY_MS}, {"user_id": 1, "ts": MONDAY_MS + 1}])
+    arrivals = Arrivals.as_scanned(events, loading.DISTINCT_EVENTS.partition_by)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_scanned(arrivals.narrow_files(table.read(arrivals.weeks), ["user_id", "ts"])) == 1
+
 
 def test_late_plays_fuse_spells_across_weeks_and_extend_very_long_ones(spark, warehouse):
     def spells_after(number, minutes):

@@ -59,9 +59,11 @@ def _large_baskets(members: DataFrame, tile_items: int) -> DataFrame:
     """Give each large basket its number of `strips`, and each of the very largest a `bit` of its own."""
     large = members.groupBy("basket").count().where(F.col("count") > tile_items)
     largest = large.orderBy(F.desc("count"), "basket").limit(_MASK_BITS)
-    places = largest.select(F.posexplode(F.collect_list("basket")).alias("place", "basket"))
+    largest_first = F.sort_array(F.collect_list(F.struct("count", "basket")), asc=False).basket
+    places = largest.select(F.posexplode(largest_first).alias("place", "basket"))
     strips = F.ceil(F.col("count") / tile_items).alias("strips")
-    return large.join(F.broadcast(places), "basket", "left").select("basket", strips, _bit_at("place").alias("bit"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), "place").alias("bit")
+    return large.join(F.broadcast(places), "basket", "left").select("basket", strips, bit)
 
 
 def _pairs_by_tile(members: DataFrame) -> DataFrame:
@@ -91,20 +93,20 @@ def _closest_by_mask(profiles: DataFrame, count: int, min_shared: int) -> DataFr
 
     Items with equal masks share equally many of those baskets with anyone, so the rarest of them are
     the most similar. One more than `count` is kept, as an item is no partner of its own.
+
+    A pair is sought only in the smallest basket that it shares. As it must share `min_shared`, that is
+    never one of the few largest baskets of either item.
     """
     eligible = profiles.where(F.bit_count("mask") >= min_shared)
     partners = top_per_group(eligible, ["mask"], ["baskets", "item"], count + 1)
     all_places = F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))
-    places = F.explode(F.filter(all_places, lambda place: F.getbit("mask", place) == 1))
+    largest_first = F.filter(all_places, lambda place: F.getbit("mask", place) == 1)
+    places = F.explode(F.slice(largest_first, min_shared, _MASK_BITS))
     met = lookup_join(
         repartition_fully(eligible, "item").select("profile", places).toDF("a", "place"),
         partners.select("profile", places).toDF("b", "place"),
         ["place"],
     )
     common = F.col("a.mask").bitwiseAND(F.col("b.mask"))
-    is_first_meeting = common.bitwiseAND(_bit_at("place") - 1) == 0
-    return met.where("a.id != b.id").where(is_first_meeting & (F.bit_count(common) >= min_shared)).select("a", "b")
-
-
-def _bit_at(place: str) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    is_smallest_shared = F.call_function("shiftright", common, "place") == 1
+    return met.where("a.id != b.id").where(is_smallest_shared & (F.bit_count(common) >= min_shared)).select("a", "b")

@@ -62,7 +62,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("playmart").setLevel(logging.INFO)
     try:
         result = args.run(build_session(args.master), args)
-    except (LoadAborted, FileNotFoundError) as error:
+    except (LoadAborted, incremental.UntrackedLoad, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     if result is not None and args.output:

@@ -13,6 +13,8 @@ from playmart.functions.columns import ColumnOrName
 COSTLY_TASK_BYTES = 8 * 1024 * 1024
 # A smaller input is done sooner than it is dealt out.
 SPREAD_MIN_BYTES = 512 * 1024
+# Spark's splits have at least 4 MB, so from this size on they occupy half of the cores or more.
+SPREAD_MAX_BYTES_PER_CORE = 2 * 1024 * 1024
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -43,7 +45,7 @@ def task_count(rows: DataFrame) -> int:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out an input that has too few file splits to occupy every core. A large one is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = SPREAD_MIN_BYTES < estimated_bytes(rows) < cores * COSTLY_TASK_BYTES
+    worthwhile = SPREAD_MIN_BYTES < estimated_bytes(rows) < cores * SPREAD_MAX_BYTES_PER_CORE
     return rows.repartition(cores) if worthwhile else rows
 
 

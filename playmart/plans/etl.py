@@ -25,7 +25,7 @@ from playmart.sources.records import ParsedRecords
 from playmart.warehouse import Batch, Warehouse
 from playmart.warehouse.folder import Folder
 
-WRITER = "load"
+WRITER = steps.FULL_LOAD
 
 # These describe the rows of the core tables and would mislead once those are gone.
 _SIDE_TABLES = (LOAD_ERRORS, REJECTED_ROWS, LOADED_FILES, WAITING_PLAYS, REMATCHED_CREDITS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions.epoch import date_of
 from playmart.operators.frames import union_all
 from playmart.plans import steps
-from playmart.schema import ARTISTS, LOAD_ERRORS, SONGPLAYS
+from playmart.schema import ARTISTS, LOAD_ERRORS, SONGPLAYS, STAGING_EVENTS
 from playmart.sources.formats import LOG_FORMAT, SONG_FORMAT
 from playmart.sources.raw import RawSource
 from playmart.sources.records import ParsedRecords
@@ -19,8 +19,13 @@ WRITER = "incremental"
 LOADED_FILES = TableSpec("loaded_files", {"run_no": "int", "file_path": "string"}, primary_key=("file_path",))
 
 
+class UntrackedLoad(RuntimeError):
+    """The warehouse holds a full load, which keeps no record of its files, so they would be loaded again."""
+
+
 def load_catalog(warehouse: Warehouse, songs: RawSource) -> None:
     """Fill the songs and artists dimensions straight from song files, ahead of the first run and only once."""
+    _require_tracked(warehouse)
     batch = Batch(WRITER, 0)
     if warehouse[ARTISTS].holds(batch):
         return
@@ -36,6 +41,7 @@ def load_new_files(warehouse: Warehouse, logs: RawSource) -> int:
     A run first records its files and then commits the fact under the same run number. If it stops in
     between, the next call finds that number unfinished and loads exactly the recorded files.
     """
+    _require_tracked(warehouse)
     ledger, fact = warehouse[LOADED_FILES], warehouse[SONGPLAYS]
     batch = Batch(WRITER, fact.last_batch(WRITER) + 1)
     unseen = logs.files().join(ledger.read(), "file_path", "anti")
@@ -72,3 +78,8 @@ def growth_by_day(warehouse: Warehouse) -> DataFrame:
         .agg(F.count_if("is_new").alias("rows_added"), F.count("*").alias("rows_after"))
         .where("rows_added > 0")
     )
+
+
+def _require_tracked(warehouse: Warehouse) -> None:
+    if warehouse[STAGING_EVENTS].last_batch(steps.FULL_LOAD):
+        raise UntrackedLoad(f"{warehouse.location} holds a full load; reset it before loading file by file")

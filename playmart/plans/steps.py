@@ -12,6 +12,9 @@ from playmart.sources.records import ParsedRecords
 from playmart.star import dimensions, fact
 from playmart.warehouse import Batch, TableSpec, Warehouse, Write, commit_in_order
 
+# The writer under whose name a full load commits its steps.
+FULL_LOAD = "load"
+
 
 class Step(NamedTuple):
     """Rows for a table and, if it can refuse any, rows for a quarantine."""

@@ -5,6 +5,7 @@ from playmart.warehouse import TableSpec
 # The width of every text column, in UTF-8 bytes.
 TEXT_BYTES = 256
 
+# The fields of the activity log: one row for each request to the app. Times are epoch milliseconds.
 STAGING_EVENTS = TableSpec(
     "staging_events",
     {
@@ -29,6 +30,7 @@ STAGING_EVENTS = TableSpec(
     },
 )
 
+# The fields of a song file: one row for each file. A year of 0 means unknown.
 STAGING_SONGS = TableSpec(
     "staging_songs",
     {
@@ -45,6 +47,7 @@ STAGING_SONGS = TableSpec(
     },
 )
 
+# The four dimensions; see `playmart.star.dimensions`.
 USERS = TableSpec(
     "users",
     {"user_id": "bigint", "first_name": "string", "last_name": "string", "gender": "string", "level": "string"},
@@ -80,6 +83,7 @@ TIME = TableSpec(
     primary_key=("start_time",),
 )
 
+# The fact; see `playmart.star.fact`.
 SONGPLAYS = TableSpec(
     "songplays",
     {

@@ -33,6 +33,7 @@ def test_build_query_check_erase_compact_and_reset(run, sources, warehouse, tmp_
     paths = ["$.client.name" if path == "$.userAgent" else path for path in LOG_FORMAT.paths]
     write_files(tmp_path, {"paths.json": json.dumps({"jsonpaths": paths})})
     assert run("build", *sources, "--log-paths", tmp_path / "paths.json") == run("resume", *sources) == 0
+    assert run("load-new", *sources) == 1
 
     query = "SELECT user_agent, count(*) AS plays FROM songplays JOIN time USING (start_time) GROUP BY 1"
     assert run("sql", query, "--output", tmp_path / "agents") == 0

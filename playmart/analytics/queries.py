@@ -11,123 +11,196 @@ from playmart.warehouse import Warehouse
 
 
 def weekly_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly top 40 songs and their movement."""
+    """The weekly top 40 songs and their movement.
+
+    Weeks start on Monday. `previous_rank` may lie beyond 40, and is null if the song was not played that week.
+    """
     return charts.weekly_song_chart(*read_tables(spark, data_dir, "past_songplays", "past_songs"))
 
 
 def top_artists_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five artists with the most listeners in each location."""
+    """The five artists with the most listeners in each location.
+
+    Ranking by listeners keeps one looping account from deciding a town's chart.
+    """
     return charts.top_artists_by_location(*read_tables(spark, data_dir, "past_songplays", "past_artists"))
 
 
 def release_decade_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Songs, plays and listeners by decade of release."""
+    """Songs, plays and listeners by decade of release.
+
+    It shows where the catalogue is larger or smaller than the demand for it.
+    """
     return charts.release_decade_coverage(*read_tables(spark, data_dir, "past_songplays", "past_songs"))
 
 
 def catalog_long_tail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole catalogue ranked by plays, down to the songs that nobody played."""
+    """The whole catalogue ranked by plays, down to the songs that nobody played.
+
+    `cumulative_share` shows on how few songs the listening concentrates.
+    """
     return charts.catalog_long_tail(*read_tables(spark, data_dir, "past_songplays", "past_songs"))
 
 
 def artist_royalty_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each artist's monthly share of the subscriptions under two payout rules."""
+    """Each artist's monthly share of the subscriptions under two payout rules.
+
+    `pooled_share` weighs every paid play equally. `per_listener_share` weighs every payer equally, so heavy
+    accounts count for less.
+    """
     return charts.artist_royalty_shares(read_table(spark, data_dir, "past_songplays"))
 
 
 def star_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact rows and listeners of the staged delivery by weekday and hour."""
+    """The fact rows and listeners of the staged delivery by weekday and hour.
+
+    It shows the weekly rhythm of listening, in UTC. Sunday is weekday 0.
+    """
     events, catalog = read_tables(spark, data_dir, "staging_events", "staging_songs")
     return audience.plays_by_weekday_and_hour(events, dimensions.songs(catalog), dimensions.artists(catalog))
 
 
 def plays_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays and listeners by month, level, gender and mobile use, with all subtotals."""
+    """Plays and listeners by month, level, gender and mobile use, with all subtotals.
+
+    Listeners cannot be added up across groups, so a dashboard needs each subtotal counted on its own.
+    """
     return audience.plays_cube(*read_tables(spark, data_dir, "past_songplays", "past_users"))
 
 
 def user_listening_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A personal listening summary for every user."""
+    """A personal listening summary for every user.
+
+    It gives their minutes, their variety, and their favourite song, artist and hour.
+    """
     return audience.listening_reviews(*read_tables(spark, data_dir, "past_songplays", "past_songs"))
 
 
 def active_users_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily, 7-day and 28-day active listeners for every day."""
+    """Daily, 7-day and 28-day active listeners for every day.
+
+    The counts are exact, and days without plays are included.
+    """
     return audience.active_users(read_table(spark, data_dir, "past_songplays"))
 
 
 def listening_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's longest run of consecutive listening days."""
+    """Each user's longest run of consecutive listening days.
+
+    Streaks tell a daily habit from the same number of scattered visits.
+    """
     return audience.listening_streaks(read_table(spark, data_dir, "past_songplays"))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each registration month's users who are active in each later month."""
+    """The share of each registration month's users who are active in each later month.
+
+    Comparing cohorts at the same age shows whether newer users stay longer.
+    """
     return audience.cohort_retention(read_table(spark, data_dir, "staging_events"))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored table of sessions with their span, size, and entry and exit pages."""
+    """A stored table of sessions with their span, size, and entry and exit pages.
+
+    Questions about visits can then be answered without reading the events again.
+    """
     summaries = sessions.summaries(read_table(spark, data_dir, "staging_events"))
     return Warehouse.scratch(spark).publish(sessions.SESSIONS, summaries)
 
 
 def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each song is left before its middle."""
+    """How often each song is left before its middle.
+
+    Play counts alone make a song that everyone skips look popular. A session's last play cannot be judged.
+    """
     return sessions.skip_rates(read_table(spark, data_dir, "staging_events"))
 
 
 def song_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likes and dislikes of each song."""
+    """The likes and dislikes of each song.
+
+    A vote names no song, so it goes to the last play before it in its session.
+    """
     return sessions.song_feedback(read_table(spark, data_dir, "staging_events"))
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where users go from each page of the app, and from which pages they leave."""
+    """Where users go from each page of the app, and from which pages they leave.
+
+    A null `next_page` is the end of the session.
+    """
     return sessions.page_transitions(read_table(spark, data_dir, "staging_events"))
 
 
 def subscription_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The paying users gained, lost and held in each month."""
+    """The paying users gained, lost and held in each month.
+
+    The gains and losses of all months up to one add up to its `paid_users`.
+    """
     return subscriptions.monthly_movements(read_table(spark, data_dir, "staging_events"))
 
 
 def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly funnel from advert to confirmed upgrade."""
+    """The weekly funnel from advert to confirmed upgrade.
+
+    It shows at which step sessions drop out. A session counts in the week of its first advert.
+    """
     return subscriptions.upgrade_funnel(read_table(spark, data_dir, "staging_events"))
 
 
 def account_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that are in use at different locations at once."""
+    """The accounts that are in use at different locations at once.
+
+    One person cannot be in two places, so these accounts are shared or stolen.
+    """
     return sessions.account_sharing(read_table(spark, data_dir, "staging_events"))
 
 
 def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's highest number of songs playing at once."""
+    """Each day's highest number of songs playing at once.
+
+    Capacity has to be planned for this peak, not for the average.
+    """
     return operations.peak_concurrent_plays(read_table(spark, data_dir, "staging_events"))
 
 
 def error_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed requests per hour against the week before."""
+    """Failed requests per hour against the week before.
+
+    An hour is a spike if it has at least five errors and over three times the error rate of that week.
+    """
     return operations.error_spikes(read_table(spark, data_dir, "staging_events"))
 
 
 def approx_artist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each artist's estimated listeners per month and overall, from stored sketches."""
+    """Each artist's estimated listeners per month and overall, from stored sketches.
+
+    Sketches can be combined for any set of months without reading the plays again.
+    """
     monthly = sketches.artist_month_sketches(read_table(spark, data_dir, "past_songplays"))
     return sketches.artist_reach(Warehouse.scratch(spark).publish(sketches.ARTIST_SKETCHES, monthly))
 
 
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated weekly percentiles of session length."""
+    """Estimated weekly percentiles of session length.
+
+    A few endless sessions make the mean useless. Lengths are in seconds.
+    """
     return sketches.session_quantiles(read_table(spark, data_dir, "staging_events"))
 
 
 def approx_heavy_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The songs that take at least one in a thousand plays."""
+    """The songs that take at least one in a thousand plays.
+
+    They are found in one pass, without shuffling a count for every song.
+    """
     return sketches.heavy_songs(read_table(spark, data_dir, "staging_events"))
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated shared listeners of each two of the 100 most played artists."""
+    """The estimated shared listeners of each two of the 100 most played artists.
+
+    It suggests who could tour or be promoted together.
+    """
     return sketches.audience_overlap(read_table(spark, data_dir, "past_songplays"))

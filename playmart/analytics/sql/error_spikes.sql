@@ -1,5 +1,6 @@
 WITH hourly AS (
-    SELECT date_trunc('hour', epoch_ms(ts)) AS hour_start, count(*) AS requests, count(*) FILTER (status >= 400) AS errors
+    SELECT date_trunc('hour', epoch_ms(ts)) AS hour_start, count(*) AS requests,
+        count(*) FILTER (status >= 400) AS errors
     FROM ${timed_events}
     WHERE ts IS NOT NULL AND status IS NOT NULL
     GROUP BY 1

@@ -1,5 +1,6 @@
 WITH periods AS (
-    SELECT *, date_trunc('month', valid_from)::DATE AS month, lag(level) OVER (PARTITION BY user_id ORDER BY version) AS was
+    SELECT *, date_trunc('month', valid_from)::DATE AS month,
+        lag(level) OVER (PARTITION BY user_id ORDER BY version) AS was
     FROM ${user_level_history}
 ),
 months AS (

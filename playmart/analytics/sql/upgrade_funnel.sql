@@ -1,8 +1,10 @@
 WITH entered AS (
-    SELECT *, min(ts) FILTER (page = 'Advert') OVER (PARTITION BY user_id, session_id) AS advert_ts FROM ${session_events}
+    SELECT *, min(ts) FILTER (page = 'Advert') OVER (PARTITION BY user_id, session_id) AS advert_ts
+    FROM ${session_events}
 ),
 opened AS (
-    SELECT *, min(ts) FILTER (page = 'Upgrade' AND ts >= advert_ts) OVER (PARTITION BY user_id, session_id) AS upgrade_ts
+    SELECT *, min(ts) FILTER (page = 'Upgrade' AND ts >= advert_ts)
+        OVER (PARTITION BY user_id, session_id) AS upgrade_ts
     FROM entered
 ),
 sessions AS (

@@ -69,9 +69,9 @@ def fuzzy_match(events: DataFrame, catalog: DataFrame, max_distance: int = 2) ->
 
 def missing_songs(events: DataFrame, catalog: DataFrame, max_distance: int = 2) -> DataFrame:
     """Measure the demand for songs that the catalogue lacks in every spelling: those worth licensing or listing."""
-    records = _records(catalog)
+    plays, records = credited_plays(events).select(*CREDIT, "user_id", "ts"), _records(catalog)
     demand = materialize(
-        lookup_join(credited_plays(events), records.select(*CREDIT).distinct(), CREDIT, "anti")
+        lookup_join(plays, records.select(*CREDIT).distinct(), CREDIT, "anti")
         .groupBy(*CREDIT)
         .agg(
             F.count("*").alias("plays"),

@@ -10,43 +10,68 @@ from playmart.warehouse import Warehouse
 
 
 def plays_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tie each staged play to at most one song, so that plays are neither multiplied nor lost."""
+    """Tie each staged play to at most one song, so that plays are neither multiplied nor lost.
+
+    Title and artist must both agree, and the duration closest to the played length decides. A play without a
+    candidate keeps null ids.
+    """
     return matching.best_match(*read_tables(spark, data_dir, "staging_events", "staging_songs"))
 
 
 def plays_normalized_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map logged spellings to songs that differ only in case, spacing or Unicode form."""
+    """Map logged spellings to songs that differ only in case, spacing or Unicode form.
+
+    Exact matching loses these plays. Where several songs fit, the smallest id is given with their number.
+    """
     return matching.normalized_match(*read_tables(spark, data_dir, "staging_events", "staging_songs"))
 
 
 def plays_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest songs for logged titles with up to two typing errors."""
+    """Suggest songs for logged titles with up to two typing errors.
+
+    The artist must agree exactly. The closest title wins, and then the smallest song id.
+    """
     return matching.fuzzy_match(*read_tables(spark, data_dir, "staging_events", "staging_songs"))
 
 
 def missing_song_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count plays and listeners of the songs that the catalogue lacks, other spellings and typing errors aside."""
+    """Count plays and listeners of the songs that the catalogue lacks, other spellings and typing errors aside.
+
+    It shows which songs are most worth adding.
+    """
     return matching.missing_songs(*read_tables(spark, data_dir, "staging_events", "staging_songs"))
 
 
 def duplicate_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the recordings that the staged catalogue lists under several ids."""
+    """Find the recordings that the staged catalogue lists under several ids.
+
+    Their plays are split over those ids. `canonical_song_id` is the one to merge them into.
+    """
     return recordings.duplicate_recordings(read_table(spark, data_dir, "staging_songs"))
 
 
 def artists_golden_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store an artists table in which the id is a true key."""
+    """Store an artists table in which the id is a true key.
+
+    Each artist gets the name, the place and the position that most of its records give.
+    """
     golden = artists.golden_records(read_table(spark, data_dir, "staging_songs"))
     return Warehouse.scratch(spark).publish(artists.GOLDEN_ARTISTS, golden)
 
 
 def artist_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the artist ids, old and new, that matching by name cannot tell apart."""
+    """Group the artist ids, old and new, that matching by name cannot tell apart.
+
+    Ids belong together if any chain of shared names links them. A cluster is named after its smallest id.
+    """
     catalog, existing = read_tables(spark, data_dir, "staging_songs", "past_artists")
     aliases = existing.select("artist_id", "name").union(catalog.select("artist_id", "artist_name"))
     return artists.identity_clusters(aliases)
 
 
 def nearby_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each artist's five nearest other artists within 50 km."""
+    """Find each artist's five nearest other artists within 50 km.
+
+    This feeds listings of local scenes. Artists without a valid position are left out.
+    """
     return artists.nearby_artists(read_table(spark, data_dir, "staging_songs"))

@@ -4,7 +4,8 @@ WITH listings AS (
     WHERE COLUMNS(*) IS NOT NULL
 ),
 chained AS (
-    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY artist_id, title ORDER BY duration) AS chain_no FROM listings
+    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY artist_id, title ORDER BY duration) AS chain_no
+    FROM listings
 )
 SELECT
     artist_id, title, song_id, duration,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import logging
+import textwrap
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -55,7 +56,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in QUERIES.items():
-            print(f"{name:30}{inspect.getdoc(query)}")
+            description = " ".join(inspect.getdoc(query).split())
+            print(textwrap.fill(description, 120, initial_indent=f"{name:30}", subsequent_indent=" " * 30))
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -9,30 +9,49 @@ from playmart.sources.dataset import read_table
 
 
 def song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three songs most often played right after each song."""
+    """The three songs most often played right after each song.
+
+    They are the natural choices for playing on when a queue runs out.
+    """
     return flow.top_transitions(read_table(spark, data_dir, "past_songplays"))
 
 
 def song_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly listening flows toward each song."""
+    """How strongly listening flows toward each song.
+
+    Unlike a play count, this favours the songs that other important songs lead to. Scores add up to 1.
+    """
     return flow.song_pagerank(read_table(spark, data_dir, "past_songplays"))
 
 
 def related_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten artists most typically heard in the same sessions as each artist."""
+    """The ten artists most typically heard in the same sessions as each artist.
+
+    Jaccard similarity keeps the stars, who are in every session, from being related to everyone. A pair needs three
+    shared sessions.
+    """
     return affinity.related_artists(read_table(spark, data_dir, "past_songplays"))
 
 
 def frequent_artist_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs and triples of artists that are often heard in one session, as seeds for mixes."""
+    """The pairs and triples of artists that are often heard in one session, as seeds for mixes.
+
+    A set needs five sessions and a thousandth of all sessions. `artist_c` is null for a pair.
+    """
     return affinity.frequent_artist_sets(read_table(spark, data_dir, "past_songplays"))
 
 
 def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Communities of artists, which stand in for the genres that the catalogue lacks."""
+    """Communities of artists, which stand in for the genres that the catalogue lacks.
+
+    There is a row for each played artist, with the id and the size of its community.
+    """
     return affinity.artist_communities(read_table(spark, data_dir, "past_songplays"))
 
 
 def similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of accounts that share at least 60% of the songs that either plays."""
+    """The pairs of accounts that share at least 60% of the songs that either plays.
+
+    They are likely duplicates, or rings that stage plays. Accounts with fewer than ten songs are left out.
+    """
     return affinity.similar_listeners(read_table(spark, data_dir, "past_songplays"))

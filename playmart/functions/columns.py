@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,9 +13,15 @@ ColumnOrName = Column | str
 
 
 def as_column(value: ColumnOrName) -> Column:
+    """Take a text as the name of a column."""
     return F.col(value) if isinstance(value, str) else value
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    """Test whether all conditions hold, which they do if there are none."""
+    return reduce(operator.and_, conditions, F.lit(True))
+
+
 def truncated_div(value: ColumnOrName, divisor: int) -> Column:
     """Divide integers exactly, dropping the remainder; negative values move toward zero."""
     return F.call_function("div", value, F.lit(divisor))

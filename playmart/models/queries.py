@@ -20,42 +20,66 @@ RECOMMENDATION_CUTOFF = date(2024, 10, 1)
 
 
 def churn_prediction(spark: SparkSession, data_dir: str, cutoff: date = BEHAVIOUR_CUTOFF) -> DataFrame:
-    """The probability that each recently active user stays away for four weeks."""
+    """The probability that each recently active user stays away for four weeks.
+
+    It tells whom to win back while they are still there. `churned` is what really happened.
+    """
     return _reported("churn", subscribers.churn(read_table(spark, data_dir, "staging_events"), cutoff))
 
 
 def upgrade_propensity(spark: SparkSession, data_dir: str, cutoff: date = BEHAVIOUR_CUTOFF) -> DataFrame:
-    """The probability that each free user starts paying within four weeks."""
+    """The probability that each free user starts paying within four weeks.
+
+    It tells to whom an offer is worth showing. `upgraded` is what really happened.
+    """
     return _reported("upgrade", subscribers.upgrade_propensity(read_table(spark, data_dir, "staging_events"), cutoff))
 
 
 def skip_prediction(spark: SparkSession, data_dir: str, cutoff: date = BEHAVIOUR_CUTOFF) -> DataFrame:
-    """The probability that each play is skipped."""
+    """The probability that each play is skipped.
+
+    It uses only what is known when the song starts. `skipped` is what really happened.
+    """
     return _reported("skip", skips.skip_prediction(read_table(spark, data_dir, "staging_events"), cutoff))
 
 
 def hourly_plays_forecast(spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF) -> DataFrame:
-    """The expected and the actual plays in each hour of two weeks."""
+    """The expected and the actual plays in each hour of two weeks.
+
+    This is the basis for planning capacity.
+    """
     return _reported("forecast", forecast.forecast_hourly_plays(read_table(spark, data_dir, "staging_events"), cutoff))
 
 
 def song_recommendations(spark: SparkSession, data_dir: str, cutoff: date = RECOMMENDATION_CUTOFF) -> DataFrame:
-    """Ten unheard songs for each user."""
+    """Ten unheard songs for each user.
+
+    They are learned from what others play next to the user's own songs, and filled up with hits.
+    """
     return _reported("recommender", recommendations.recommend(read_table(spark, data_dir, "past_songplays"), cutoff))
 
 
 def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's habits and which of six segments they fall in."""
+    """Each user's habits and which of six segments they fall in.
+
+    Habits are the shares of plays that are paid, mobile, on a weekend and in the evening.
+    """
     return _reported("segments", segments.listener_segments(read_table(spark, data_dir, "past_songplays")))
 
 
 def release_year_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimated release year for every staged song."""
+    """An estimated release year for every staged song.
+
+    Many songs have none, which keeps them out of every report by decade.
+    """
     return _reported("release_year", release_year.estimate_release_years(read_table(spark, data_dir, "staging_songs")))
 
 
 def song_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A unit vector for every played song, for song radio and similar-song lists."""
+    """A unit vector for every played song, for song radio and similar-song lists.
+
+    Songs that are played back to back get vectors with a large dot product.
+    """
     return embeddings.song_embeddings(read_table(spark, data_dir, "past_songplays"))
 
 

@@ -39,8 +39,10 @@ def salted_join(
     """Shuffle-join, cutting each hot key of `rows` into slices that all get a copy of its `lookup` rows.
 
     The keys of `rows` are counted at once, in a job of their own, so rows that are costly to derive
-    should be stored first. Adaptive execution could split a hot key without counting, but not where
-    the lookup comes straight from an aggregation, as most do.
+    should be stored first. The salt reads every column, so unused ones should be dropped first.
+
+    Adaptive execution could split a hot key without counting, but not where the lookup comes straight
+    from an aggregation, as most do.
     """
     if rows.select(*on).dtypes != lookup.select(*on).dtypes:
         raise TypeError(f"both sides need the same types in {list(on)}, or equal keys would hash differently")

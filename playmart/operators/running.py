@@ -43,9 +43,7 @@ def later(aggregate: Aggregate, value: ColumnOrName) -> Running:
     return Running(aggregate, as_column(value), looks_back=False)
 
 
-def with_running(
-    rows: DataFrame, keys: Sequence[str], position: str, block_width: int, **wanted: Running
-) -> DataFrame:
+def with_running(rows: DataFrame, keys: Sequence[str], position: str, block_width: int, **wanted: Running) -> DataFrame:
     """Add one column for each of the `wanted` aggregates, which is null where it covers no row.
 
     `position` is a bigint column without nulls. A task receives the rows of a group within

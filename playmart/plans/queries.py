@@ -24,17 +24,27 @@ from playmart.warehouse import Warehouse
 
 
 def etl_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build all seven tables from the raw JSON and return the stored fact."""
+    """Build all seven tables from the raw JSON and return the stored fact.
+
+    This is the load that everything else builds on. `etl.build_from_folders` and the `build` command run the same
+    steps on folder trees of JSON files.
+    """
     return etl.build(Warehouse.scratch(spark), etl.Delivery.from_archive(spark, data_dir))[SONGPLAYS].read()
 
 
 def etl_step_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the warehouse and return its log: the rows and the finish time of every step."""
+    """Build the warehouse and return its log: the rows and the finish time of every step.
+
+    It tells an operator how far a run got and which step took the time.
+    """
     return etl.step_log(etl.build(Warehouse.scratch(spark), etl.Delivery.from_archive(spark, data_dir)))
 
 
 def etl_rerun_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load one delivery twice without a reset, and show in the step log how the tables grow."""
+    """Load one delivery twice without a reset, and show in the step log how the tables grow.
+
+    Every step appends, so the six other tables double and the second run adds eight times the fact of the first.
+    """
     delivery = etl.Delivery.from_archive(spark, data_dir)
     warehouse = etl.build(Warehouse.scratch(spark), delivery)
     etl.load(warehouse, delivery)
@@ -42,7 +52,10 @@ def etl_rerun_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_reset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reset a copy of the existing warehouse, and report each table's rows before and after."""
+    """Reset a copy of the existing warehouse, and report each table's rows before and after.
+
+    A reset precedes a full build. `rows_before` is null for a table that did not exist.
+    """
     warehouse = working_copy(
         spark,
         data_dir,
@@ -66,60 +79,95 @@ def warehouse_reset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_log_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the activity log. Bad records go to the quarantine."""
+    """Stage the activity log. Bad records go to the quarantine.
+
+    Fields get their column names and types, and every record is validated whole. Repeated records stay.
+    """
     return _stage(read_table(spark, data_dir, "log_lines"), LOG_FORMAT)
 
 
 def stage_song_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the song files, cutting long text to the column width. Bad records go to the quarantine."""
+    """Stage the song files, cutting long text to the column width. Bad records go to the quarantine.
+
+    An overlong name is no reason to lose a song, so here it is cut where the log load would refuse it.
+    """
     return _stage(read_table(spark, data_dir, "song_files"), SONG_FORMAT)
 
 
 def strict_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage only the log files without a bad line, and report the fate of every file."""
+    """Stage only the log files without a bad line, and report the fate of every file.
+
+    A file that is kept out whole can be repaired and sent again without repeating any row.
+    """
     return log_files.load_clean_files(Warehouse.scratch(spark), JsonArchive(read_table(spark, data_dir, "log_lines")))
 
 
 def users_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the users dimension from the staged log."""
+    """Fill the users dimension from the staged log.
+
+    It has a row for each combination of user, name, gender and level that was seen, so `user_id` may repeat.
+    """
     return _filled_by(steps.fill_users(read_table(spark, data_dir, "staging_events")))
 
 
 def songs_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the songs dimension from the staged catalogue."""
+    """Fill the songs dimension from the staged catalogue.
+
+    It has a row for each distinct variant of a song and is stored in order of year. Songs without a title or a
+    duration go to the quarantine.
+    """
     return _filled_by(steps.fill_songs(read_table(spark, data_dir, "staging_songs")))
 
 
 def artists_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the artists dimension from the staged catalogue."""
+    """Fill the artists dimension from the staged catalogue.
+
+    It has a row for each distinct variant of an artist. Artists without a name go to the quarantine.
+    """
     return _filled_by(steps.fill_artists(read_table(spark, data_dir, "staging_songs")))
 
 
 def time_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the time dimension from the staged log."""
+    """Fill the time dimension from the staged log.
+
+    It splits every second at which anything happened into calendar units, for reports to group by.
+    """
     return _filled_by(steps.fill_time(read_table(spark, data_dir, "staging_events")))
 
 
 def songplays_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill songs and artists from the staged catalogue, then the fact from the staged log."""
+    """Fill songs and artists from the staged catalogue, then the fact from the staged log.
+
+    A play gives one row for each song with its title and each artist with its name. Ids are unique but have gaps,
+    and rows are stored in time order.
+    """
     return _warehouse_with_fact(spark, data_dir)[SONGPLAYS].read()
 
 
 def male_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the male users, in SQL on the stored dimension."""
+    """Count the male users, in SQL on the stored dimension.
+
+    A user with several dimension rows counts once.
+    """
     warehouse = Warehouse.scratch(spark)
     steps.run_steps(warehouse, steps.fill_users(read_table(spark, data_dir, "staging_events")))
     return warehouse.sql("SELECT count(DISTINCT user_id) AS male_users FROM users WHERE gender = 'M'")
 
 
 def mobile_agents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the mobile user agents, in SQL on the stored fact."""
+    """List the mobile user agents, in SQL on the stored fact.
+
+    These are the clients that a change to the mobile app must keep working.
+    """
     warehouse = _warehouse_with_fact(spark, data_dir)
     return warehouse.sql("SELECT DISTINCT user_agent FROM songplays WHERE user_agent ILIKE '%mobile%'")
 
 
 def songplays_append_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the staged plays to the existing fact under consecutive, reproducible ids."""
+    """Append the staged plays to the existing fact under consecutive, reproducible ids.
+
+    With such ids a repeated load can be compared with the first row by row. Only the appended rows are returned.
+    """
     events, catalog = read_tables(spark, data_dir, "staging_events", "staging_songs")
     new_rows = fact.songplays(fact.plays(events), dimensions.songs(catalog), dimensions.artists(catalog))
     return maintenance.append_with_dense_ids(working_copy(spark, data_dir, past_songplays=SONGPLAYS), new_rows)
@@ -128,21 +176,30 @@ def songplays_append_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 def songplays_sorted_layout(
     spark: SparkSession, data_dir: str, start: str = "2024-08-01", end: str = "2024-08-15"
 ) -> DataFrame:
-    """Store the fact in time order and read the plays from `start` up to `end`, skipping the data outside."""
+    """Store the fact in time order and read the plays from `start` up to `end`, skipping the data outside.
+
+    Most questions about plays concern a stretch of time, and should cost only as much as that stretch.
+    """
     songplays = Warehouse.scratch(spark)[SONGPLAYS]
     maintenance.store_sorted(songplays, read_table(spark, data_dir, "past_songplays"))
     return songplays.read_range(start, end)
 
 
 def songs_sorted_layout(spark: SparkSession, data_dir: str, first_year: int = 1990, last_year: int = 1999) -> DataFrame:
-    """Store the songs in order of year and read a range of years, skipping the data outside."""
+    """Store the songs in order of year and read a range of years, skipping the data outside.
+
+    Both end years are included.
+    """
     songs = Warehouse.scratch(spark)[SONGS]
     maintenance.store_sorted(songs, read_table(spark, data_dir, "past_songs"))
     return songs.read_range(first_year, last_year + 1)
 
 
 def time_dim_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the seconds of the existing fact to the time dimension of the staged log."""
+    """Add the seconds of the existing fact to the time dimension of the staged log.
+
+    Without them, a join through time would drop those plays. Only the added rows are returned.
+    """
     events, songplays = read_tables(spark, data_dir, "staging_events", "past_songplays")
     warehouse = Warehouse.scratch(spark)
     steps.run_steps(warehouse, steps.fill_time(events))
@@ -150,30 +207,45 @@ def time_dim_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the latest logged state of each user into the existing dimension."""
+    """Merge the latest logged state of each user into the existing dimension.
+
+    It leaves one row for each user, so joins stop multiplying plays. `action` tells what happened to each.
+    """
     warehouse = working_copy(spark, data_dir, past_users=USERS)
     return upserts.merge_users(warehouse, read_table(spark, data_dir, "staging_events"))
 
 
 def songs_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the staged catalogue into the existing songs dimension."""
+    """Merge the staged catalogue into the existing songs dimension.
+
+    It leaves one row for each song and deletes none. `action` tells what happened to each.
+    """
     warehouse = working_copy(spark, data_dir, past_songs=SONGS)
     return upserts.merge_songs(warehouse, read_table(spark, data_dir, "staging_songs"))
 
 
 def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each user's free and paid periods as a dimension."""
+    """Store each user's free and paid periods as a dimension.
+
+    It answers which level a user had at any moment. `valid_to` is exclusive, and null for the current period.
+    """
     history = level_history(read_table(spark, data_dir, "staging_events"))
     return Warehouse.scratch(spark).publish(LEVEL_HISTORY, history)
 
 
 def songplays_dedup_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the existing fact without the rows that were loaded more than once."""
+    """Rewrite the existing fact without the rows that were loaded more than once.
+
+    Each set of rows that are equal but for their id keeps its smallest id. `copies` is the size of the set.
+    """
     return maintenance.remove_repeated_plays(working_copy(spark, data_dir, past_songplays=SONGPLAYS))
 
 
 def closed_account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Erase closed accounts from copies of the staged log, the users dimension and the fact."""
+    """Erase closed accounts from copies of the staged log, the users dimension and the fact.
+
+    The result, one row for each table, is the record that the deletion was carried out.
+    """
     warehouse = working_copy(
         spark,
         data_dir,
@@ -185,7 +257,11 @@ def closed_account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_catalog_rematch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Park the plays that the staged catalogue misses, and recover those that the new song files supply."""
+    """Park the plays that the staged catalogue misses, and recover those that the new song files supply.
+
+    New releases are often played before they are listed, and the fact load alone would lose those plays. Only the
+    recovered fact rows are returned.
+    """
     events, catalog, song_files = read_tables(spark, data_dir, "staging_events", "staging_songs", "song_files")
     warehouse = Warehouse.scratch(spark)
     rematch.park_unmatched(warehouse, events, dimensions.songs(catalog), dimensions.artists(catalog))

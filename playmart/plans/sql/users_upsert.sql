@@ -1,6 +1,7 @@
 WITH stored AS (
     SELECT user_id, struct_pack(first_name, last_name, gender, level) AS before FROM past_users
-    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY level DESC, first_name DESC, last_name DESC, gender DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY user_id ORDER BY level DESC, first_name DESC, last_name DESC, gender DESC) = 1
 ),
 logged AS (
     SELECT user_id, struct_pack(first_name, last_name, gender, level) AS after FROM ${latest_user_events}

@@ -1,5 +1,6 @@
 WITH tables(table_name, rows_before, column_names) AS (VALUES
-    ('staging_events', (SELECT count(*) FROM staging_events), (SELECT list(column_name) FROM (DESCRIBE staging_events))),
+    ('staging_events', (SELECT count(*) FROM staging_events),
+        (SELECT list(column_name) FROM (DESCRIBE staging_events))),
     ('staging_songs', (SELECT count(*) FROM staging_songs), (SELECT list(column_name) FROM (DESCRIBE staging_songs))),
     ('users', (SELECT count(*) FROM past_users), (SELECT list(column_name) FROM (DESCRIBE past_users))),
     ('songs', (SELECT count(*) FROM past_songs), (SELECT list(column_name) FROM (DESCRIBE past_songs))),

@@ -40,6 +40,7 @@ def stage(parsed: ParsedRecords) -> Step:
 
 
 def fill_users(events: DataFrame) -> Step:
+    """Fill the users. The table requires no value, so nothing is set aside."""
     return Step(USERS, dimensions.users(events))
 
 
@@ -55,6 +56,7 @@ def fill_artists(catalog: DataFrame) -> Step:
 
 
 def fill_time(events: DataFrame) -> Step:
+    """Fill the time dimension from all events, not only the plays."""
     return Step(TIME, dimensions.time(events))
 
 

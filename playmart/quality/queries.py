@@ -18,39 +18,61 @@ from playmart.warehouse import TableSpec, Warehouse
 
 
 def load_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every raw record that would stop a strict load, with its place and reason."""
+    """Store every raw record that would stop a strict load, with its place and reason.
+
+    The reason is `malformed`, `bad_number` or `too_long`. The body is kept, so that the sender can repair it.
+    """
     errors = _parsed_logs(spark, data_dir).bad().unionByName(_parsed_songs(spark, data_dir).bad())
     return Warehouse.scratch(spark).publish(LOAD_ERRORS, errors)
 
 
 def song_truncation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which catalogue texts the load cuts, and what remains of them."""
+    """Show which catalogue texts the load cuts, and what remains of them.
+
+    The cut is silent, and a cut title no longer matches the plays that name it.
+    """
     return raw_input.truncated_values(_parsed_songs(spark, data_dir))
 
 
 def log_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the keys and types in the raw log with the declared ones."""
+    """Compare the keys and types in the raw log with the declared ones.
+
+    The load ignores unknown keys, so a renamed field would turn into nulls unnoticed. `first_file` shows where each
+    key and type begins.
+    """
     return raw_input.schema_drift(read_table(spark, data_dir, "log_lines"), LOG_FORMAT)
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many days events take to reach the log files."""
+    """Measure how many days events take to reach the log files.
+
+    It shows how long a day's figures keep changing. There is a row for each file date and delay.
+    """
     return raw_input.late_arrivals(_parsed_logs(spark, data_dir).good("file_path"))
 
 
 def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of both staging tables."""
+    """Profile every column of both staging tables.
+
+    Nulls, distinct values and text sizes reveal a broken delivery before it reaches the star schema.
+    """
     specs = (STAGING_EVENTS, STAGING_SONGS)
     return union_all(staging.profile(read_table(spark, data_dir, spec.name), spec) for spec in specs)
 
 
 def session_item_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find lost events by the holes in their sessions' numbering."""
+    """Find lost events by the holes in their sessions' numbering.
+
+    There is a row for each run of missing numbers, with both ends included.
+    """
     return staging.session_item_gaps(read_table(spark, data_dir, "staging_events"))
 
 
 def not_null_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer the unfiltered songs, artists and fact rows to their tables, and report which writes are refused."""
+    """Offer the unfiltered songs, artists and fact rows to their tables, and report which writes are refused.
+
+    There is a row for each required column. One null in any of them leaves its whole table empty.
+    """
     events, catalog = read_tables(spark, data_dir, "staging_events", "staging_songs")
     fact_rows = fact.songplays(fact.offered_plays(events), dimensions.songs(catalog), dimensions.artists(catalog))
     warehouse = Warehouse.scratch(spark)
@@ -64,46 +86,72 @@ def not_null_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the warehouse from the raw JSON, and count the rows that break each of its recorded constraints."""
+    """Build the warehouse from the raw JSON, and count the rows that break each of its recorded constraints.
+
+    It is the one check to run after a load. The other key reports name the offending values.
+    """
     return keys.constraint_report(etl.build(Warehouse.scratch(spark), etl.Delivery.from_archive(spark, data_dir)))
 
 
 def pk_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the keys that several rows of a freshly built dimension share."""
+    """List the keys that several rows of a freshly built dimension share.
+
+    Keys are declared but not enforced, and each of these multiplies the fact rows that are joined with it.
+    """
     events, songs, artists = _events_and_dimensions(spark, data_dir)
     built = [(dimensions.users(events), USERS), (songs, SONGS), (artists, ARTISTS), (dimensions.time(events), TIME)]
     return union_all(keys.repeated_keys(rows, spec) for rows, spec in built)
 
 
 def fk_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the keys of the existing fact that no dimension row holds."""
+    """List the keys of the existing fact that no dimension row holds.
+
+    An inner join drops these plays. Their first and last time point to the load that left them.
+    """
     songplays, existing = read_table(spark, data_dir, "past_songplays"), _existing_dimensions(spark, data_dir)
     return union_all(keys.orphans(songplays, rows, *spec.primary_key) for rows, spec in existing)
 
 
 def star_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how repeated and missing dimension keys inflate or shrink joins with the existing fact."""
+    """Measure how repeated and missing dimension keys inflate or shrink joins with the existing fact.
+
+    There is a row for each dimension and one for all three together.
+    """
     return keys.star_fanout(read_table(spark, data_dir, "past_songplays"), _existing_dimensions(spark, data_dir))
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account, day by day, for every staged event."""
+    """Account, day by day, for every staged event.
+
+    An event is on another page, incomplete, unmatched or matched, and the four counts add up. `fact_rows` is what
+    the matched ones give.
+    """
     return matching.reconciliation(*_events_and_dimensions(spark, data_dir))
 
 
 def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the plays that the fact load drops."""
+    """List the plays that the fact load drops.
+
+    `missing` tells whether the catalogue lacks their title, their artist or both.
+    """
     return matching.unmatched_plays(*_events_and_dimensions(spark, data_dir))
 
 
 def title_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which shared titles multiply plays in the fact load."""
+    """Show which shared titles multiply plays in the fact load.
+
+    `joined_rows` against `plays` tells by how much each title inflates reports.
+    """
     events, catalog = read_tables(spark, data_dir, "staging_events", "staging_songs")
     return matching.title_fanout(events, dimensions.songs(catalog))
 
 
 def cross_artist_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the fact rows that credit a song to the wrong artist."""
+    """Find the fact rows that credit a song to the wrong artist.
+
+    Titles and names are matched independently, so a song can meet an artist who never recorded it. That matters
+    wherever plays are paid for.
+    """
     return matching.cross_artist_pairs(*_events_and_dimensions(spark, data_dir))
 
 

@@ -6,7 +6,8 @@ WITH cells AS (
     FROM (SELECT COLUMNS(*)::VARCHAR FROM staging_songs) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 ),
 declared AS (
-    SELECT 'staging_events' AS table_name, column_name, column_type = 'VARCHAR' AS is_text FROM (DESCRIBE staging_events)
+    SELECT 'staging_events' AS table_name, column_name, column_type = 'VARCHAR' AS is_text
+    FROM (DESCRIBE staging_events)
     UNION ALL
     SELECT 'staging_songs', column_name, column_type = 'VARCHAR' FROM (DESCRIBE staging_songs)
 )

@@ -17,5 +17,6 @@ SELECT
     coalesce(sum(n), 0)::BIGINT AS joined_rows,
     count(*) FILTER (n = 0) AS lost_rows,
     count(*) FILTER (n > 1) AS multiplied_rows
-FROM (VALUES ('users'), ('songs'), ('artists'), ('all')) AS dimensions(dimension) LEFT JOIN multiplicities USING (dimension)
+FROM (VALUES ('users'), ('songs'), ('artists'), ('all')) AS dimensions(dimension)
+LEFT JOIN multiplicities USING (dimension)
 GROUP BY dimension

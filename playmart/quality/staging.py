@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.columns import all_of
 from playmart.operators.frames import literal_rows
 from playmart.operators.partitioning import spread
 from playmart.operators.running import earlier, with_running
@@ -23,7 +24,7 @@ def profile(rows: DataFrame, spec: TableSpec) -> DataFrame:
     stacked = spread(rows).select(F.stack(F.lit(len(spec.columns)), *cells)).toDF("position", *slots.values())
 
     held = F.col("count")
-    is_null = F.least(*map(F.isnull, slots.values()), F.lit(True))
+    is_null = all_of(map(F.isnull, slots.values()))
     per_column = (
         stacked.groupBy("position", *slots.values())
         .count()

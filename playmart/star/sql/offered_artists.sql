@@ -1,5 +1,6 @@
 -- The artist variants, before required columns are checked.
 SELECT DISTINCT
-    artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude, artist_longitude AS longitude
+    artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude,
+    artist_longitude AS longitude
 FROM staging_songs
 WHERE artist_id IS NOT NULL

@@ -15,7 +15,10 @@ from playmart.warehouse import Warehouse
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the raw log line by line, and show for each line whether it was staged or quarantined."""
+    """Stage the raw log line by line, and show for each line whether it was staged or quarantined.
+
+    Each line is stored exactly once with its file and number, also across restarts.
+    """
     warehouse = Warehouse.scratch(spark)
     staged = loading.LOG_INGEST.catch_up(replay(spark, data_dir, "log_lines"), warehouse)
     origin = ("file_path", "line_no")
@@ -25,40 +28,61 @@ def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed the fact from arriving events, against songs and artists stored beforehand."""
+    """Feed the fact from arriving events, against songs and artists stored beforehand.
+
+    The rows equal those of the batch load, and ids stay unique across micro-batches.
+    """
     warehouse, catalog = Warehouse.scratch(spark), read_table(spark, data_dir, "staging_songs")
     steps.run_steps(warehouse, steps.fill_songs(catalog), steps.fill_artists(catalog))
     return _replay_events(loading.FACT_FEED, warehouse, data_dir)
 
 
 def stream_users_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one current row for each user."""
+    """Keep one current row for each user.
+
+    A late event never overwrites a newer state.
+    """
     users = _replay_events(loading.USERS_CURRENT, Warehouse.scratch(spark), data_dir)
     return users.select(*USERS.columns, F.col("ts").alias("last_ts"))
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each event once, however often and however late it is redelivered."""
+    """Store each event once, however often and however late it is redelivered.
+
+    Collectors deliver at least once, and the repeats would inflate every count.
+    """
     return _replay_events(loading.DEDUP_EVENTS, Warehouse.scratch(spark), data_dir)
 
 
 def stream_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep exact hourly counts of plays and listeners by subscription level."""
+    """Keep exact hourly counts of plays and listeners by subscription level.
+
+    A late play corrects its own hour, however long ago that was.
+    """
     return _replay_events(counters.HOURLY, Warehouse.scratch(spark), data_dir)
 
 
 def stream_trending_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the ten most played songs of 24-hour windows that start every six hours."""
+    """Keep the ten most played songs of 24-hour windows that start every six hours.
+
+    A late play counts in its own four windows and may change their charts.
+    """
     return _replay_events(counters.TRENDING, Warehouse.scratch(spark), data_dir)
 
 
 def stream_listening_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each user's spells of listening, which end after 30 quiet minutes."""
+    """Keep each user's spells of listening, which end after 30 quiet minutes.
+
+    Spells measure listening where session ids are unreliable. A late play may extend one or fuse two.
+    """
     return _replay_events(behaviour.SPELLS, Warehouse.scratch(spark), data_dir)
 
 
 def stream_advert_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair adverts with the upgrades that follow within 30 minutes."""
+    """Pair adverts with the upgrades that follow within 30 minutes.
+
+    This credits upgrades to adverts. Either event may arrive first.
+    """
     return _replay_events(behaviour.CONVERSIONS, Warehouse.scratch(spark), data_dir)
 
 

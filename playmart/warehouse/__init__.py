@@ -13,13 +13,14 @@ writer at a time.
 
 from playmart.warehouse.commits import Batch, Commit
 from playmart.warehouse.spec import TableSpec
-from playmart.warehouse.table import Audit, MissingRequiredValue, Table, Write, commit_in_order
+from playmart.warehouse.table import Audit, ConcurrentChange, MissingRequiredValue, Table, Write, commit_in_order
 from playmart.warehouse.warehouse import Warehouse
 
 __all__ = [
     "Audit",
     "Batch",
     "Commit",
+    "ConcurrentChange",
     "MissingRequiredValue",
     "Table",
     "TableSpec",

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import operator
 from dataclasses import dataclass, field
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from playmart.functions.columns import all_of
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -58,4 +58,4 @@ class TableSpec:
 
     def is_complete(self) -> Column:
         """Test whether a row holds all required values."""
-        return reduce(operator.and_, map(F.isnotnull, self.required), F.lit(True))
+        return all_of(map(F.isnotnull, self.required))

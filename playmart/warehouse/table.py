@@ -39,6 +39,10 @@ class MissingRequiredValue(ValueError):
         self.violations = violations
 
 
+class ConcurrentChange(RuntimeError):
+    """A write was refused because it would have undone, or repeated the ids of, one that finished meanwhile."""
+
+
 class Table:
     """A stored table. While it is absent it reads as empty, and the first write creates it."""
 
@@ -153,6 +157,7 @@ class Write:
         self.batch = batch
         self._rows = rows
         self._emptied = emptied
+        self._based_on = table.commits.latest()
         self._needs_sorting = table.spec.sort_by is not None
         self._root = table.folder.new_name("data/")
         self._folders: list[str] = []
@@ -189,6 +194,9 @@ class Write:
     def commit(self) -> None:
         """Make the staged rows visible."""
         table, batch, before = self.table, self.batch, self.table.commits.latest()
+        only_adds_rows = self._emptied == () and not table.spec.identity
+        if before.version != self._based_on.version and not only_adds_rows:
+            raise ConcurrentChange(f"another writer changed {table.spec.name} during this write; run it again")
         kept = [name for name in before.folders if not _is_among(name, self._emptied)]
         change = Commit(
             "append" if kept == before.folders else "replace",
@@ -220,7 +228,7 @@ class Write:
             rows = sort_across_partitions(rows, [spec.sort_by])
         if generated:
             # Numbered in the writing task, so a retried task cannot collide with a finished one.
-            first_id = max(self.table.commits.latest().next_id, 0)
+            first_id = max(self._based_on.next_id, 0)
             rows = rows.withColumn(generated, F.monotonically_increasing_id() + first_id).to(schema)
         if _stores_sort_date(spec):
             rows = rows.withColumn(_SORT_DATE, F.col(spec.sort_by).cast("date"))

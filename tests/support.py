@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from itertools import pairwise
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.operators.frames import literal_rows
 from playmart.schema import SONGPLAYS
 from playmart.sources.dataset import SCHEMAS, table_path
-from playmart.warehouse import Audit, TableSpec
+from playmart.warehouse import Audit, Table, TableSpec
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -145,6 +147,15 @@ def assert_is_fact(actual: DataFrame, expected_without_ids) -> None:
     assert_same_rows(rows.drop_columns("songplay_id"), expected_without_ids)
 
 
+def assert_files_ascend(table: Table) -> None:
+    """Check that a table has several files, each sorted, whose ranges share at most an end point."""
+    columns = [pq.read_table(urlparse(uri).path)[table.spec.sort_by] for uri in table.read().inputFiles()]
+    runs = [values for column in columns if (values := column.drop_null().to_pylist())]
+    runs.sort(key=lambda run: (run[0], run[-1]))
+    assert len(runs) > 1 and all(run == sorted(run) for run in runs)
+    assert all(before[-1] <= after[0] for before, after in pairwise(runs))
+
+
 def _is_same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-11)

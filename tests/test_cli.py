@@ -1,6 +1,7 @@
 """The command line, end to end. The log lines and the song are made up for the tests."""
 
 import json
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -64,5 +65,5 @@ def test_a_streamed_folder_can_be_reloaded(run, sources, warehouse, tmp_path):
 @pytest.mark.usefixtures("spark")
 def test_ready_made_queries_are_listed_and_run(tiny_dir, capsys):
     assert main(["list"]) == 0
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
+    assert re.findall(r"^\w+", capsys.readouterr().out, re.MULTILINE) == list(QUERIES)
     assert main(["query", "male_users", "--data", tiny_dir]) == 0 and "male_users" in capsys.readouterr().out

@@ -11,7 +11,7 @@ from playmart.quality.keys import constraint_report
 from playmart.schema import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, USERS
 from playmart.sources.dataset import read_table, working_copy
 from playmart.warehouse import Warehouse
-from tests.support import Stopped, assert_same_rows, frame, stop_before_commit
+from tests.support import Stopped, assert_files_ascend, assert_same_rows, frame, stop_before_commit
 
 NOON = datetime(2024, 8, 1, 12)
 
@@ -37,6 +37,14 @@ def test_dense_ids_start_at_zero_and_continue(spark, warehouse):
     assert_same_rows(warehouse[SONGPLAYS].read().select("songplay_id", "user_id"), [(0, 7), (1, 7), (2, 9), (3, 8)])
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_the_fact_stays_in_time_order_when_it_is_keyed_and_rewritten(spark, odd_dir, warehouse):
+    maintenance.append_with_dense_ids(warehouse, read_table(spark, odd_dir, "past_songplays").drop("songplay_id"))
+    assert_files_ascend(warehouse[SONGPLAYS])
+    maintenance.remove_repeated_plays(warehouse)
+    assert_files_ascend(warehouse[SONGPLAYS])
+
+
 def test_removing_repeats_and_backfilling_do_nothing_the_second_time(spark, warehouse):
     fact = warehouse[SONGPLAYS]
     fact.append(fact_rows(spark, [1, 1, 2]))

@@ -4,6 +4,8 @@ import pytest
 
 from playmart.definitions import SQL_FILES, statement
 from playmart.registry import QUERIES
+from playmart.sources.dataset import read_table
+from playmart.star import fact
 from tests.support import assert_is_fact, assert_matches_sql, run_sql
 
 STATED_IN_SQL = [name for name in QUERIES if name in SQL_FILES]
@@ -24,6 +26,13 @@ def test_on_odd_tables_without_broadcasts(spark, odd_dir, name):
     assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, statement(name))
 
 
+def test_the_scan_for_plays_applies_their_filters_and_skips_other_columns(spark, data_dir, capsys):
+    fact.plays(read_table(spark, data_dir, "staging_events")).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "EqualTo(page,NextSong)" in plan and "IsNotNull(user_id)" in plan and "LessThan(ts," in plan
+    assert "first_name" not in plan
+
+
 @pytest.mark.parametrize("name", FACT_LOADS)
 def test_fact_on_ordinary_tables(spark, data_dir, name):
     assert_is_fact(QUERIES[name](spark, data_dir), run_sql(data_dir, statement(FACT_LOADS[name])))

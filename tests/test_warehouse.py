@@ -2,9 +2,7 @@
 
 from dataclasses import replace
 from datetime import datetime, timedelta
-from itertools import pairwise
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,8 +13,24 @@ from pyspark.sql import functions as F
 from playmart.plans import maintenance
 from playmart.schema import SONGPLAYS, SONGS
 from playmart.scratch import CHECKPOINT_SETTING, scratch_table
-from playmart.warehouse import Batch, Commit, MissingRequiredValue, TableSpec, Warehouse, commit_in_order
-from tests.support import Stopped, assert_same_rows, frame, rows_scanned, settings, stop_before_commit
+from playmart.warehouse import (
+    Batch,
+    Commit,
+    ConcurrentChange,
+    MissingRequiredValue,
+    TableSpec,
+    Warehouse,
+    commit_in_order,
+)
+from tests.support import (
+    Stopped,
+    assert_files_ascend,
+    assert_same_rows,
+    frame,
+    rows_scanned,
+    settings,
+    stop_before_commit,
+)
 
 NUMBERS = TableSpec("numbers", {"id": "bigint"}, required=("id",))
 BY_PARITY = replace(NUMBERS, partition_by="id % 2")
@@ -30,14 +44,6 @@ def stored_files(warehouse):
     return list(Path(warehouse.location).rglob("*.parquet"))
 
 
-def assert_files_ascend(table):
-    columns = [pq.read_table(urlparse(uri).path)[table.spec.sort_by] for uri in table.read().inputFiles()]
-    runs = [values for column in columns if (values := column.drop_null().to_pylist())]
-    runs.sort(key=lambda run: (run[0], run[-1]))
-    assert len(runs) > 1 and all(run == sorted(run) for run in runs)
-    assert all(before[-1] <= after[0] for before, after in pairwise(runs))
-
-
 def test_creating_and_dropping_twice_are_no_errors(spark, warehouse):
     table = warehouse[NUMBERS]
     table.drop()
@@ -106,6 +112,16 @@ def test_of_two_writers_from_one_version_the_second_fails(spark, warehouse):
     assert theirs.exists()
 
 
+def test_a_rewrite_that_another_write_overtakes_is_refused(spark, warehouse):
+    table = warehouse[NUMBERS]
+    table.append(spark.range(1))
+    rewrite = table.replacing(table.read())
+    Warehouse(spark, warehouse.location)[NUMBERS].append(spark.range(1, 2))
+    with pytest.raises(ConcurrentChange):
+        commit_in_order(rewrite)
+    assert ids(table) == [0, 1]
+
+
 def test_writes_after_a_failed_one_stay_invisible(spark, warehouse):
     stopping = Warehouse(spark, warehouse.location, audit=stop_before_commit("second"))
     tables = [stopping[replace(NUMBERS, name=name)] for name in ("first", "second", "third")]

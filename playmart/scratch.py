@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -40,14 +40,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder as Parquet and read them back.
+def scratch_table(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Write `rows` to the shared folder as Parquet, with the writer's `options`, and read them back.
 
     This costs more than `materialize`, but readers prune columns and the optimizer learns the true
     size, whereas a checkpoint hands on the inflated estimate of the joins that made it.
     """
     path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.columns import ColumnOrName, as_column
 from playmart.operators.frames import literal_rows
+from playmart.operators.ranking import number_rows
 from playmart.warehouse import TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
@@ -19,9 +20,6 @@ Metrics = dict[str, float | None]
 
 MODEL_METRICS = TableSpec("model_metrics", {"model": "string", "metric": "string", "value": "double"})
 
-# Probabilities are compared at this many steps, which bounds the collected points of the ROC curve.
-_ROC_STEPS = 10_000
-
 
 class ModelRun(NamedTuple):
     """A model's output and its metrics."""
@@ -42,13 +40,17 @@ def mean_absolute_error(estimate: ColumnOrName, truth: ColumnOrName) -> Column:
 
 
 def roc_metrics(scored: DataFrame, outcome: str) -> Metrics:
-    """Give the area under the ROC curve of `probability`, ties counting half, and the size of both classes."""
-    step = F.floor(F.col("probability") * _ROC_STEPS)
-    curve = scored.groupBy(step).agg(F.count_if(outcome), F.count_if(~F.col(outcome)))
-    positives = negatives = ordered_pairs = 0
-    for _, positives_here, negatives_here in sorted(curve.collect()):
-        ordered_pairs += positives_here * (negatives + negatives_here / 2)
-        positives += positives_here
-        negatives += negatives_here
-    area = ordered_pairs / (positives * negatives) if positives and negatives else None
-    return {"area_under_roc": area, "positives": positives, "negatives": negatives}
+    """Give the exact area under the ROC curve of `probability`, ties counting half, and the size of both classes."""
+    positives, negatives = F.col("positives"), F.col("negatives")
+    counts = F.count_if(outcome).alias("positives"), F.count_if(~F.col(outcome)).alias("negatives")
+    curve = number_rows(scored.groupBy("probability").agg(*counts), ["probability"], "step", cumulate="negatives")
+    ordered_pairs = F.sum(positives * (F.col("running_sum") - negatives / 2))
+    return (
+        curve.agg(
+            F.try_divide(F.try_divide(ordered_pairs, F.sum(positives)), F.sum(negatives)).alias("area_under_roc"),
+            F.zeroifnull(F.sum(positives)).alias("positives"),
+            F.zeroifnull(F.sum(negatives)).alias("negatives"),
+        )
+        .first()
+        .asDict()
+    )

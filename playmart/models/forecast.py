@@ -1,7 +1,7 @@
 """Plays per hour in the coming weeks, as a weekly shape times a linear trend.
 
-Plays are first counted by hour. So every window below runs over one row for each hour of history
-and forecast, a few thousand rows whatever the size of the log.
+All plays are first counted by hour, and older weeks weigh less. So every window below runs over one
+row for each hour of the weeks that have plays, whatever the size of the log.
 """
 
 from __future__ import annotations
@@ -11,16 +11,17 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.columns import ColumnOrName, as_column, floor_div
+from playmart.functions.columns import ColumnOrName, as_column, floor_div, floor_to
 from playmart.functions.epoch import HOUR_MS, midnight_ms, to_timestamp
 from playmart.models.evaluation import ModelRun, mean_absolute_error
 from playmart.scratch import materialize, measured
 from playmart.star.events import play_events
 
 WEEK_HOURS = 168
-HISTORY_WEEKS = 12
 # A week weighs this much less than the week after it.
 WEEKLY_DECAY = 0.85
+# A week whose plays span only a share of it weighs that share to this power.
+COVERAGE_POWER = 8
 # Added to the variance of the weeks' numbers, so that two or three weeks suggest only a slight trend.
 TREND_DAMPING = 0.5
 
@@ -53,25 +54,34 @@ def forecast_hourly_plays(events: DataFrame, cutoff: date, hours: int = 2 * WEEK
 
 
 def _hourly_series(events: DataFrame, start_ms: int, hours: int) -> DataFrame:
-    """Count the `plays` of every hour, empty ones included. `hour` and `week` are numbered from the start."""
-    first_hour, ts = -HISTORY_WEEKS * WEEK_HOURS, F.col("ts")
-    counts = (
+    """Count the `plays` of every hour to forecast, of the week before, and of each earlier week that has any.
+
+    `hour` and `week` are numbered from the start. Reset clocks add a week or two, not the decades since.
+    """
+    ts = F.col("ts")
+    counts = materialize(
         play_events(events)
-        .where(ts.between(start_ms + first_hour * HOUR_MS, start_ms + hours * HOUR_MS - 1))
+        .where(ts < start_ms + hours * HOUR_MS)
         .groupBy(floor_div(ts - start_ms, HOUR_MS).alias("hour"))
         .agg(F.count("*").alias("plays"))
     )
-    all_hours = events.sparkSession.range(first_hour, hours).toDF("hour")
+    weeks = counts.where(F.col("hour") < -WEEK_HOURS).select(floor_to("hour", WEEK_HOURS).alias("first")).distinct()
+    earlier_hours = weeks.select(F.explode(F.sequence("first", F.col("first") + (WEEK_HOURS - 1))))
+    all_hours = events.sparkSession.range(-WEEK_HOURS, hours).union(earlier_hours).toDF("hour")
     calendar = {"week": floor_div("hour", WEEK_HOURS), "hour_of_week": F.pmod("hour", F.lit(WEEK_HOURS))}
     return all_hours.join(counts, "hour", "left").fillna(0).withColumns(calendar)
 
 
 def _with_weight(series: DataFrame) -> DataFrame:
-    """Give a `weight` to the last week before the start, and to the whole weeks of the log before that."""
-    week = F.col("week")
-    log_begins = F.min(F.when(F.col("plays") > 0, week)).over(Window.partitionBy())
-    is_history = week.between(log_begins + 1, -1) | (week == -1)
-    return series.withColumn("weight", F.when(is_history, WEEKLY_DECAY ** (-1 - week)))
+    """Give each week before the start a `weight`, by its age and by how much of it the log covers.
+
+    The week in which the log begins, or one that only stray clocks point to, would pass for a quiet one.
+    """
+    week, played = F.col("week"), F.when(F.col("plays") > 0, F.col("hour"))
+    own_week = Window.partitionBy(week)
+    covered = F.zeroifnull(F.max(played).over(own_week) - F.min(played).over(own_week)) + 1
+    weight = WEEKLY_DECAY ** (-1 - week) * (covered / WEEK_HOURS) ** COVERAGE_POWER
+    return series.withColumn("weight", F.when(week < 0, weight))
 
 
 def _with_trend(series: DataFrame) -> DataFrame:

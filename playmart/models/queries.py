@@ -54,7 +54,7 @@ def hourly_plays_forecast(spark: SparkSession, data_dir: str, cutoff: date = FOR
 def song_recommendations(spark: SparkSession, data_dir: str, cutoff: date = RECOMMENDATION_CUTOFF) -> DataFrame:
     """Ten unheard songs for each user.
 
-    They are learned from what others play next to the user's own songs, and filled up with hits.
+    They are learned from the whole history of who has heard what.
     """
     return _reported("recommender", recommendations.recommend(read_table(spark, data_dir, "past_songplays"), cutoff))
 

@@ -1,85 +1,98 @@
-"""Songs to recommend, from what other listeners play right before and after the user's own songs.
+"""Songs to recommend, by factorizing who has heard what.
 
-The model is a set of association rules, "who hears this song also hears that one", and a list of
-hits. Only what these name is scored, so the work grows with the listening history and not with users
-times catalogue.
+Implicit ALS (Hu, Koren and Volinsky, ICDM 2008) with non-negative factors describes users and songs as
+mixtures of a few tastes. Each taste has a chart of all songs. A user is offered the top of the charts of
+their strongest tastes, and these offers are scored by the whole model. So the work grows with the
+listening history and not with users times catalogue.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.discovery.flow import listener_links
 from playmart.functions.epoch import date_of
 from playmart.models.evaluation import Metrics, ModelRun
 from playmart.operators.joins import lookup_join
-from playmart.operators.partitioning import repartition_fully
+from playmart.operators.partitioning import repartition_fully, task_count
 from playmart.operators.ranking import number_rows, top_per_group
 from playmart.scratch import materialize, scratch_table
 
-# A link makes a rule if it holds at least this share of all links of its song.
-MIN_CONFIDENCE = 0.01
-# Shares are damped as if a song had this many more links, so that one chance link does not take a whole vote.
-PRIOR_LINKS = 10
-# The weight of a song's share of all listeners, beside the votes of a user's songs, which add up to about 1.
-POPULARITY_WEIGHT = 0.5
+TASTES = 32
+# The charts of this many of a user's tastes are searched, each for this many unheard songs for every pick.
+SEARCHED_TASTES = 3
+OFFERS_PER_PICK = 3
+ALS_SETTINGS = {"maxIter": 8, "regParam": 0.1, "alpha": 2.0, "seed": 0}
 
 _PLACES_PER_PAGE = 1_000
 _PICK = ["user_id", "song_id"]
 
 
 def recommend(songplays: DataFrame, cutoff: date, count: int = 10) -> ModelRun:
-    """Pick unheard songs for each user from the plays before the cutoff.
+    """Pick unheard songs for each user from all plays before the cutoff.
 
     The metrics count the picks that were played later, against those of a list of the unheard hits.
     """
     plays, is_history = songplays.where("song_id IS NOT NULL"), date_of("start_time") < cutoff
-    heard = materialize(plays.where(is_history).select(*_PICK).distinct())
-    hits = _hits_for_users(heard, count)
-    votes = lookup_join(heard, _rules(plays.where(is_history)), ["song_id"]).select("user_id", "other_id", "confidence")
-
-    # Nine decimals hide the order in which votes were summed, so equal data gives equal picks.
-    score = F.rint(F.sum("score") * 1e9) / 1e9
-    candidates = (
-        votes.toDF(*_PICK, "score")
-        .unionByName(hits.drop("place"))
-        .unionByName(heard.withColumn("is_heard", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*_PICK)
-        .agg(score.alias("score"), F.count("is_heard").alias("times_heard"))
-        .where("times_heard = 0")
-    )
-    top = top_per_group(candidates, ["user_id"], [F.desc("score"), "song_id"], count)
+    heard = scratch_table(plays.where(is_history).select(*_PICK).distinct())
+    repertoires = heard.groupBy("user_id").agg(F.count("*").alias("songs"))
+    users = scratch_table(number_rows(repertoires, ["user_id"], "user"))
+    hits = scratch_table(number_rows(heard.groupBy("song_id").count(), [F.desc("count"), "song_id"], "place"))
+
+    user_tastes, song_tastes = _factorize(heard, users, hits)
+    strongest = F.slice(F.sort_array(F.transform("mix", _with_taste), asc=False).taste, 1, SEARCHED_TASTES)
+    searches = _with_places(user_tastes.withColumn("taste", F.explode(strongest)), OFFERS_PER_PICK * count)
+    offers = lookup_join(searches, _taste_charts(song_tastes), ["taste", "place"]).dropDuplicates(_PICK)
+    affinity = sum(F.col("mix")[taste].cast("double") * F.col("appeal")[taste] for taste in range(TASTES))
+    scored = lookup_join(offers.join(heard, _PICK, "anti"), song_tastes, ["song_id"]).withColumn("score", affinity)
+    top = top_per_group(scored, ["user_id"], [F.desc("score"), "song_id"], count)
     picks = materialize(top.select("user_id", "rank", "song_id", "score"))
 
-    baseline = top_per_group(hits.join(heard, _PICK, "anti"), ["user_id"], ["place"], count)
+    unheard_hits = lookup_join(_with_places(users, count), hits, ["place"]).join(heard, _PICK, "anti")
+    baseline = top_per_group(unheard_hits, ["user_id"], ["place"], count)
     return ModelRun(picks, _compare(picks, baseline, plays.where(~is_history)))
 
 
-def _rules(history: DataFrame) -> DataFrame:
-    """List the rules from `song_id` to `other_id` with their `confidence`."""
-    links = scratch_table(listener_links(history))
-    totals = links.groupBy("song_id").agg((F.sum("listeners") + PRIOR_LINKS).alias("total"))
-    rated = lookup_join(links, totals, ["song_id"]).withColumn("confidence", F.col("listeners") / F.col("total"))
-    return scratch_table(rated.where(F.col("confidence") >= MIN_CONFIDENCE).select("song_id", "other_id", "confidence"))
+def _factorize(heard: DataFrame, users: DataFrame, hits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give each user their `mix` of tastes and each song its `appeal` to them. ALS knows both by their numbers."""
+    numbered = lookup_join(lookup_join(heard, users, ["user_id"]), hits, ["song_id"])
+    ratings = numbered.select("user", "place", F.lit(1.0).alias("rating"))
+    if heard.isEmpty():
+        user_factors = song_factors = ratings.select("user", F.array().cast("array<float>"))
+    else:
+        learner = ALS(rank=TASTES, itemCol="place", implicitPrefs=True, nonnegative=True, **ALS_SETTINGS)
+        model = learner.setNumBlocks(task_count(heard)).fit(ratings)
+        user_factors, song_factors = model.userFactors, model.itemFactors
+    return (
+        scratch_table(users.join(user_factors.toDF("user", "mix"), "user").select("user_id", "songs", "mix")),
+        scratch_table(hits.join(song_factors.toDF("place", "appeal"), "place").select("song_id", "appeal")),
+    )
+
+
+def _with_taste(weight: Column, taste: Column) -> Column:
+    return F.struct(weight.alias("weight"), taste.alias("taste"))
+
 
+def _taste_charts(song_tastes: DataFrame) -> DataFrame:
+    """Give each song its `place` in the chart of each `taste`. All charts are equally long, so one sort makes them."""
+    entries = song_tastes.select("song_id", F.posexplode("appeal").alias("taste", "weight"))
+    ranked = number_rows(entries, ["taste", F.desc("weight"), "song_id"], "position")
+    place = F.col("position") - F.col("taste").cast("bigint") * song_tastes.count()
+    return scratch_table(ranked.select("taste", place.alias("place"), "song_id"))
 
-def _hits_for_users(heard: DataFrame, count: int) -> DataFrame:
-    """Offer each user the chart down to `count` places more than they have songs, which leaves enough unheard."""
-    listeners = heard.groupBy("song_id").agg(F.count("*").alias("listeners"))
-    ranked = number_rows(listeners, [F.desc("listeners"), "song_id"], "place", cumulate="listeners")
-    chart = scratch_table(ranked.select("place", "song_id", (F.col("listeners") / F.col("total_sum")).alias("share")))
 
-    # A long list is dealt out in pages, so that no single task writes out that of a huge account.
-    last_place, page = F.col("songs") + (count - 1), F.col("page")
-    users = heard.groupBy("user_id").agg(F.count("*").alias("songs"))
+def _with_places(users: DataFrame, unheard: int) -> DataFrame:
+    """Repeat users for the top places of a chart: as many as they have `songs`, and `unheard` more.
+
+    A long list is dealt out in pages, so that no single task writes out that of a huge account.
+    """
+    last_place, page = F.col("songs") + (unheard - 1), F.col("page")
     pages = users.withColumn("page", F.explode(F.sequence(F.lit(0), last_place, F.lit(_PLACES_PER_PAGE))))
     place = F.explode(F.sequence(page, F.least(page + (_PLACES_PER_PAGE - 1), last_place)))
-    places = repartition_fully(pages, "user_id", "page").withColumn("place", place)
-    score = POPULARITY_WEIGHT * F.col("songs") * F.col("share")
-    return lookup_join(places, chart, ["place"]).select(*_PICK, "place", score.alias("score"))
+    return repartition_fully(pages, "user_id", "page").withColumn("place", place).drop("songs", "page")
 
 
 def _compare(picks: DataFrame, baseline: DataFrame, later_plays: DataFrame) -> Metrics:

@@ -1,8 +1,8 @@
 """Who will leave and who will start paying.
 
 A user is described by the four weeks before a date and judged by the four weeks after it. The model
-learns on the date four weeks before the cutoff, whose outcomes are all known by then, and is applied
-on the cutoff itself.
+learns on every fourth week of the log whose outcomes are known by the cutoff, and is applied on the
+cutoff itself.
 """
 
 from __future__ import annotations
@@ -18,11 +18,11 @@ from playmart.functions.epoch import DAY_MS, midnight_ms, time_or_null
 from playmart.models.evaluation import ModelRun, roc_metrics
 from playmart.models.logistic import fit_probability
 from playmart.scratch import materialize
-from playmart.star.events import on_page
+from playmart.star.events import on_page, user_events
 
 PERIOD_DAYS = 28
 # Periods are numbered from the one that starts at the cutoff.
-_TRAINING_PERIOD, _SCORED_PERIOD = -2, -1
+_SCORED_PERIOD = -1
 # A share of a user's events is damped as if they had this many more, so that a short visit says little.
 _PRIOR_EVENTS = 20
 
@@ -66,13 +66,15 @@ def _damped_share(count: str) -> Column:
 
 def _predict(users: DataFrame, features: Sequence[Column], outcome: str) -> ModelRun:
     period = F.col("period")
-    probability = fit_probability(users.where(period == _TRAINING_PERIOD), features, outcome, shrinkage=0.02)
+    # A period that ends before the user registered stems from a reset clock, and what follows it is no outcome.
+    examples = users.where((period < _SCORED_PERIOD) & F.col("is_registered"))
+    probability = fit_probability(examples, features, outcome, shrinkage=0.02)
     scored = users.where(period == _SCORED_PERIOD).select("user_id", probability.alias("probability"), outcome)
     return ModelRun(scored, roc_metrics(scored, outcome))
 
 
 def _user_periods(events: DataFrame, cutoff: date) -> DataFrame:
-    """Describe each user in the two periods before the cutoff and in the one after it.
+    """Describe each user in every period before the cutoff and in the one after it.
 
     `later_upgrades` counts the upgrades of the following period, and is null if the user was absent in it.
     """
@@ -83,7 +85,8 @@ def _user_periods(events: DataFrame, cutoff: date) -> DataFrame:
     tenure = (period_end - F.min(time_or_null("registration"))) / DAY_MS
     following_period = Window.partitionBy("user_id").orderBy("period").rangeBetween(1, 1)
     return materialize(
-        events.where(F.isnotnull("user_id") & (ts >= start + _TRAINING_PERIOD * period_ms) & (ts < start + period_ms))
+        user_events(events)
+        .where(ts < start + period_ms)
         .withColumn("period", floor_div(ts - start, period_ms))
         .withColumn("days_before_end", floor_div(period_end - 1 - ts, DAY_MS).cast("int"))
         .groupBy("user_id", "period")
@@ -95,6 +98,7 @@ def _user_periods(events: DataFrame, cutoff: date) -> DataFrame:
             F.bit_count(days.bitwiseAND(2**7 - 1)).alias("days_in_last_week"),
             F.min("days_before_end").alias("idle_days"),
             F.greatest(tenure, F.lit(0)).alias("tenure_days"),
+            F.coalesce(tenure > 0, F.lit(True)).alias("is_registered"),
         )
         .withColumn("later_upgrades", F.max("upgrades").over(following_period))
     )

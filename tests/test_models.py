@@ -1,6 +1,6 @@
 """Models beat their baselines on data they did not see, and cannot look past their cutoff."""
 
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pytest
@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from playmart.definitions import expand
 from playmart.functions.epoch import DAY_MS, HOUR_MS, midnight_ms
 from playmart.models import embeddings, forecast, queries, recommendations, release_year, segments, skips, subscribers
+from playmart.models.evaluation import roc_metrics
+from playmart.operators.frames import literal_rows
 from playmart.registry import QUERIES
-from playmart.schema import STAGING_SONGS
+from playmart.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
 from playmart.sources.dataset import read_table
 from tests.support import assert_same_rows, frame, run_sql, sorted_rows, write_tables
 
@@ -64,7 +66,24 @@ def test_classifiers_rank_later_outcomes_and_report_how_well(spark, large_dir, n
     assert_same_rows(scored.drop_columns("probability"), run_sql(large_dir, OUTCOMES[name]))
     area = area_under_roc(scored["probability"].to_pandas(), scored.columns[-1].to_pandas())
     assert area >= least_area
-    assert run.metrics["area_under_roc"] == pytest.approx(area, abs=1e-3)
+    assert run.metrics["area_under_roc"] == pytest.approx(area, abs=1e-12)
+
+
+@pytest.mark.parametrize(("outcomes", "area"), [([False, False, False, True], 1), ([False, True, False, True], 7 / 8)])
+def test_the_area_under_the_roc_curve_is_exact_for_tiny_probabilities(spark, outcomes, area):
+    rows = zip([1e-9, 2e-9, 2e-9, 3e-9], outcomes, strict=True)
+    assert roc_metrics(literal_rows(spark, rows, "probability double, won boolean"), "won")["area_under_roc"] == area
+
+
+@pytest.mark.parametrize("model", [subscribers.churn, subscribers.upgrade_propensity, forecast.forecast_hourly_plays])
+def test_events_twenty_weeks_before_the_cutoff_inform_the_predictions(spark, tiny_dir, model):
+    events = read_table(spark, tiny_dir, "staging_events")
+    # These made-up users listen for three weeks and are never seen again.
+    visits = [{"user_id": -hour % 9, "ts": CUTOFF_MS - 140 * DAY_MS - hour * HOUR_MS} for hour in range(1, 505)]
+    old_events = frame(spark, STAGING_EVENTS, [{**visit, "page": "NextSong", "level": "free"} for visit in visits])
+    runs = (model(seen, queries.BEHAVIOUR_CUTOFF) for seen in (events, events.union(old_events)))
+    without, including = ([row[1] for row in sorted_rows(run.predictions)] for run in runs)
+    assert including != pytest.approx(without, rel=1e-3)
 
 
 @pytest.mark.parametrize(
@@ -133,6 +152,14 @@ def test_recommendations_are_unheard_varied_and_played_later(spark, large_dir):
     assert len(set().union(*picks.values())) >= 2 * len(set().union(*baseline.values()))
 
 
+def test_a_song_with_two_hundred_equally_weak_neighbours_informs_the_picks(spark):
+    heard = [(user, song) for user in range(200) for song in ("hub", f"neighbour {user}")]
+    heard += [(user, f"hit {number}") for user in range(200, 230) for number in range(12)] + [(999, "hub")]
+    plays = [{"user_id": user, "song_id": song, "start_time": datetime(2024, 1, 1)} for user, song in heard]
+    picks = recommendations.recommend(frame(spark, SONGPLAYS, plays), date(2024, 2, 1)).predictions
+    assert {row.song_id.split()[0] for row in picks.where("user_id = 999").collect()} == {"neighbour"}
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_user_with_few_unheard_songs_is_offered_all_of_them(spark, odd_dir):
     unheard = """

@@ -8,7 +8,6 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.discovery.flow import artist_links
 from playmart.functions.columns import most_voted
 from playmart.operators.communities import modularity_communities
 from playmart.operators.cooccurrence import most_similar_items
@@ -38,25 +37,23 @@ def frequent_artist_sets(
 def artist_communities(songplays: DataFrame) -> DataFrame:
     """Divide the artists into genre-like communities by the sessions they share.
 
-    Two artists are tied by each session in which one follows the other. That shows the same communities
-    as tying all artists of a session, and the graph stays smaller than the plays.
-
-    A community is named after its best connected artist. One who was never heard beside another
-    forms a community alone. `ties` counts an artist's ties with all others.
+    An artist is tied to all others of each of their sessions, wherever in it they were heard. A community
+    is named after its best connected artist. One who never shared a session forms a community alone.
+    `ties` counts the sessions that an artist shares with anyone.
     """
-    labels = modularity_communities(artist_links(songplays).toDF("node", "other", "weight"))
-    communities = labels.groupBy("community").agg(most_voted("node", "degree").alias("hub"), F.count("*").alias("size"))
-    artists = songplays.select("artist_id").dropna().distinct().toDF("node")
-    return artists.join(lookup_join(labels, communities, ["community"]), "node", "left").select(
-        F.col("node").alias("artist_id"),
-        F.coalesce("hub", "node").alias("community_id"),
+    labels = modularity_communities(_artists_by_session(songplays))
+    communities = labels.groupBy("community").agg(most_voted("item", "degree").alias("hub"), F.count("*").alias("size"))
+    artists = songplays.select("artist_id").dropna().distinct().toDF("item")
+    return artists.join(lookup_join(labels, communities, ["community"]), "item", "left").select(
+        F.col("item").alias("artist_id"),
+        F.coalesce("hub", "item").alias("community_id"),
         F.coalesce("size", F.lit(1)).alias("community_size"),
         F.zeroifnull("degree").alias("ties"),
     )
 
 
 def similar_listeners(songplays: DataFrame, threshold: Fraction = Fraction(3, 5), min_songs: int = 10) -> DataFrame:
-    """Find every pair of accounts that play nearly the same songs: duplicate accounts or staged plays."""
+    """Find the pairs of accounts that play nearly the same songs: duplicate accounts or staged plays."""
     repertoires = songplays.where("song_id IS NOT NULL").select("user_id", "song_id").distinct()
     pairs = similar_sets(materialize(repertoires.toDF("owner", "item")), threshold, min_songs)
     return pairs.toDF("user_a", "user_b", "shared_songs", "jaccard")

@@ -21,7 +21,7 @@ def steps(songplays: DataFrame) -> DataFrame:
 
     The fact may tie one play to several songs of the same title. Only the smallest id counts.
     """
-    plays = _session_plays(songplays, "song_id").groupBy(*SESSION, "moment").agg(F.min("song_id").alias("song_id"))
+    plays = _session_plays(songplays).groupBy(*SESSION, "moment").agg(F.min("song_id").alias("song_id"))
     followed = with_running(plays, SESSION, "moment", _HOUR_MICROS, next=later(F.min, F.struct("moment", "song_id")))
     return followed.select("user_id", "song_id", F.nullif("next.song_id", "song_id").alias("next_song_id"))
 
@@ -41,19 +41,6 @@ def listener_links(songplays: DataFrame) -> DataFrame:
     )
 
 
-def artist_links(songplays: DataFrame) -> DataFrame:
-    """Count the `sessions` in which `artist_id` and the greater `other_id` were heard back to back."""
-    play, pair = F.struct("moment", "artist_id"), ("artist_id", "other_id")
-    heard = _session_plays(songplays, "artist_id").distinct()
-    return (
-        with_running(heard, SESSION, "moment", _HOUR_MICROS, before=earlier(F.max, play), after=later(F.min, play))
-        .withColumn("other_id", F.explode(F.array("before.artist_id", "after.artist_id")))
-        .where("artist_id != other_id")
-        .groupBy(F.least(*pair).alias("artist_id"), F.greatest(*pair).alias("other_id"))
-        .agg(F.count_distinct(*SESSION).alias("sessions"))
-    )
-
-
 def top_transitions(songplays: DataFrame, count: int = 3) -> DataFrame:
     """List the songs most often played right after each song, with their share of all that follow it."""
     moves = materialize(_counted_steps(songplays).where("next_song_id IS NOT NULL"))
@@ -69,9 +56,9 @@ def song_pagerank(songplays: DataFrame) -> DataFrame:
     return pagerank(edges).toDF("song_id", "score")
 
 
-def _session_plays(songplays: DataFrame, heard: str) -> DataFrame:
-    known = songplays.where(F.isnotnull("session_id") & F.isnotnull(heard))
-    return known.select(*SESSION, to_micros("start_time").alias("moment"), heard)
+def _session_plays(songplays: DataFrame) -> DataFrame:
+    known = songplays.where(F.isnotnull("session_id") & F.isnotnull("song_id"))
+    return known.select(*SESSION, to_micros("start_time").alias("moment"), "song_id")
 
 
 def _counted_steps(songplays: DataFrame) -> DataFrame:

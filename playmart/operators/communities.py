@@ -1,7 +1,9 @@
-"""Communities by label propagation that maximizes modularity (Barber and Clark, Phys. Rev. E 80, 2009).
+"""Communities of items that share baskets, by label propagation that maximizes modularity.
 
-A node joins the neighbouring community to which it is tied most beyond what their sizes would lead
-one to expect. Unlike a plain majority vote, this keeps a hub from drawing the whole graph to itself.
+It follows Barber and Clark (Phys. Rev. E 80, 2009): an item joins the community to which it is tied most
+beyond what their sizes would lead one to expect, which keeps a hub from drawing everything to itself.
+Each basket gives an item one unit of ties, split evenly among all its other items. These pairs are never
+listed: labels flow from items to baskets, are counted there, and flow back.
 """
 
 from __future__ import annotations
@@ -9,52 +11,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.columns import both_ways
 from playmart.operators.joins import lookup_join
 from playmart.operators.partitioning import repartition_fully
 from playmart.scratch import materialize, measured, scratch_table
 
-# In each iteration one node in this many stays put, so that two neighbours cannot swap labels forever.
+# In each iteration one item in this many stays put, so that two neighbours cannot swap labels forever.
 _RESTING_ONE_IN = 4
 
 
-def modularity_communities(links: DataFrame, tolerance: float = 0.002, max_iterations: int = 30) -> DataFrame:
-    """Give each node of the undirected `links` (`node`, `other`, `weight`) a `community` and its `degree`.
+def modularity_communities(
+    members: DataFrame, max_communities: int = 256, tolerance: float = 0.002, max_iterations: int = 100
+) -> DataFrame:
+    """Give each `item` that shares a basket a `community` and its `degree`, the number of baskets it shares.
 
-    It stops when the moves that nodes would still like to make are worth less than the share
-    `tolerance` of all weight.
+    `members` holds distinct `basket` and `item`. Items start under `max_communities` random labels, so an
+    iteration handles at most that many rows for each membership, and far fewer once labels have merged.
+    It stops when the moves that items would still like to make are worth less than the share `tolerance`
+    of all ties, and raises if that takes more than `max_iterations`.
     """
-    directed = materialize(repartition_fully(links.select(both_ways("node", "other"), "weight"), "node", "other"))
-    degrees = directed.groupBy("node").agg(F.sum("weight").alias("degree"))
-    labels, graph = measured(scratch_table, degrees.withColumn("community", F.col("node")), volume=F.sum("degree"))
+    sizes = scratch_table(members.groupBy("basket").agg((F.count("*") - 1).alias("others")).where("others > 0"))
+    shared = materialize(repartition_fully(lookup_join(members, sizes, ["basket"]), "basket", "item"))
+    degrees = shared.groupBy("item").agg(F.count("*").alias("degree"))
+    random_label = F.pmod(F.xxhash64("item"), F.lit(max_communities))
+    labels, graph = measured(scratch_table, degrees.withColumn("community", random_label), volume=F.sum("degree"))
     if not graph["volume"]:
-        return labels.select("node", "community", "degree")
+        return labels
 
-    # A loop without weight makes a node's present community one of its options.
-    loops = labels.select("node", F.col("node").alias("other"), F.lit(0).alias("weight"), "degree")
-    edges = materialize(lookup_join(directed, labels.select("node", "degree"), ["node"]).unionByName(loops))
     for iteration in range(max_iterations):
-        rests = F.xxhash64("node", F.lit(iteration)) % _RESTING_ONE_IN == 0
-        community = F.when(rests, F.col("present.community")).otherwise(F.col("best.community"))
-        moved = _options(edges, labels, graph["volume"]).withColumn("community", community)
-        labels, state = measured(scratch_table, moved, gain=F.sum(F.col("best.fit") - F.col("present.fit")))
+        rests = F.xxhash64("item", F.lit(iteration)) % _RESTING_ONE_IN == 0
+        community = F.when(rests, F.col("community")).otherwise(F.col("best.option"))
+        moved = _best_options(shared, labels, graph["volume"]).withColumn("community", community)
+        moved, state = measured(scratch_table, moved, gain=F.sum(F.col("best.fit") - F.col("present_fit")))
+        labels = moved.select(*labels.columns)
         if state["gain"] <= tolerance * graph["volume"]:
-            break
-    return labels.select("node", "community", "degree")
-
-
-def _options(edges: DataFrame, labels: DataFrame, total_volume: int) -> DataFrame:
-    """Give each node its `present` and its `best` community, both with their `fit`. The present one wins a tie."""
-    volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
-    neighbours = lookup_join(labels.select(F.col("node").alias("other"), "community"), volumes, ["community"])
-    degree, is_present = F.col("degree"), F.col("is_present")
-    volume_of_others = F.col("volume") - F.when(is_present, degree).otherwise(0)
-    fit = F.col("tie") - degree / total_volume * volume_of_others
-    option = F.struct(fit.alias("fit"), is_present, "community")
+            return labels
+    raise RuntimeError(f"the communities did not settle within {max_iterations} iterations")
+
+
+def _best_options(shared: DataFrame, labels: DataFrame, total_volume: int) -> DataFrame:
+    """Give each item the `present_fit` of its community, and the `best` option and fit. The present one wins a tie."""
+    labelled = lookup_join(shared, labels, ["item"])
+    attendance = scratch_table(labelled.groupBy("basket", F.col("community").alias("option")).count())
+    volumes = labels.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
+
+    degree, is_present = F.col("degree"), F.col("option") == F.col("community")
+    ties = (
+        lookup_join(labelled, attendance, ["basket"])
+        .groupBy(*labels.columns, "option")
+        .agg(F.sum((F.col("count") - is_present.cast("int")) / F.col("others")).alias("tie"))
+    )
+    expected = degree / total_volume * (F.col("volume") - F.when(is_present, degree).otherwise(0))
+    # Six decimals hide the order in which ties were summed, so equal data gives equal communities.
+    fit = F.rint((F.col("tie") - expected) * 1e6) / 1e6
+    best = F.max(F.struct(fit.alias("fit"), is_present, "option")).alias("best")
     return (
-        lookup_join(edges, scratch_table(neighbours), ["other"])
-        .groupBy("node", "degree", "community", "volume")
-        .agg(F.sum("weight").alias("tie"), F.bool_or(F.col("node") == F.col("other")).alias("is_present"))
-        .groupBy("node", "degree")
-        .agg(F.max(F.when(is_present, option)).alias("present"), F.max(option).alias("best"))
+        ties.join(F.broadcast(volumes), "option")
+        .groupBy(*labels.columns)
+        .agg(F.max(F.when(is_present, fit)).alias("present_fit"), best)
     )

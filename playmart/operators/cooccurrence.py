@@ -2,7 +2,8 @@
 
 An ordinary basket is expanded where it lies and its pairs are summed before the shuffle. A large one
 is cut into tiles of bounded size that go to different tasks. The very largest, whose pairs no cluster
-could list, are not expanded at all: each is one bit of a mask on its items.
+could shuffle, are not expanded: each is one bit of a mask on its items. Pairs that meet only there are
+sought last, when each item already has a score to beat, and a task passes on only its best for each item.
 
 An item travels as its profile, a struct of `id`, number of `baskets` and `mask`, so that the counted
 pairs need no further join.
@@ -10,6 +11,8 @@ pairs need no further join.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,27 +35,49 @@ def most_similar_items(members: DataFrame, count: int, min_shared: int, tile_ite
     """
     large, found = measured(scratch_table, _large_baskets(members, tile_items), baskets=F.count("*"))
     marked = lookup_join(members, large, ["basket"], "left").fillna({"strips": 1, "bit": 0})
-    profiles = scratch_table(
-        marked.groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.bit_or("bit").alias("mask"))
-        .where(F.col("baskets") >= min_shared)
-    ).withColumn("profile", F.struct(F.col("item").alias("id"), "baskets", "mask"))
-
+    counted = marked.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or("bit").alias("mask"))
+    profiles = _with_profile(scratch_table(counted.where(F.col("baskets") >= min_shared)))
     meetings = _pairs_by_tile(lookup_join(marked.where("bit = 0"), profiles, ["item"])).withColumn("met", F.lit(1))
-    if found["baskets"]:
-        meetings = meetings.unionByName(_closest_by_mask(profiles, count, min_shared).withColumn("met", F.lit(0)))
+    if not found["baskets"]:
+        return _best(_scored(meetings, min_shared), count)
+
+    # Acquaintances at random give a score to beat even to an item that occurs in masked baskets alone.
+    masked = profiles.where(F.bit_count("mask") >= min_shared)
+    circles = F.pmod(F.xxhash64("item"), F.lit(max(math.ceil(masked.count() / tile_items), 1)))
+    acquaintances = _pairs_by_tile(masked.withColumns({"basket": circles, "strips": F.lit(1)}))
+    all_meetings = meetings.unionByName(acquaintances.withColumn("met", F.lit(0)))
+    best_so_far = scratch_table(_best(_scored(all_meetings, min_shared), count))
+
+    bars = best_so_far.where(F.col("rank") == count).select("item", F.col("jaccard").alias("bar"))
+    challengers = _best(_pairs_by_mask(masked.join(bars, "item", "left").fillna({"bar": 0}), count, min_shared), count)
+    # A pair that is found both ways has its full count in the first.
+    merged = best_so_far.unionByName(challengers).groupBy("item", "other")
+    return _best(merged.agg(F.max("shared").alias("shared"), F.max("jaccard").alias("jaccard")), count)
+
+
+def _with_profile(items: DataFrame) -> DataFrame:
+    return items.withColumn("profile", F.struct(F.col("item").alias("id"), "baskets", "mask"))
+
+
+def _best(pairs: DataFrame, count: int) -> DataFrame:
+    top = top_per_group(pairs, ["item"], [F.desc("jaccard"), "other"], count)
+    return top.select("item", "rank", "other", "shared", "jaccard")
+
+
+def _scored(meetings: DataFrame, min_shared: int) -> DataFrame:
+    pairs = meetings.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    scored = _with_similarity(pairs.agg(F.sum("met").alias("met")), F.col("met"), min_shared)
+    return scored.select(both_ways("item", "other"), "shared", "jaccard")
+
 
+def _with_similarity(pairs: DataFrame, met: Column, min_shared: int) -> DataFrame:
+    """Score the profiles `a` and `b`, which have `met` in so many baskets besides those of their masks."""
     a, b, shared = F.col("a"), F.col("b"), F.col("shared")
-    scored = (
-        meetings.groupBy(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-        .agg(F.sum("met").alias("met"))
-        .withColumn("shared", F.col("met") + F.bit_count(a.mask.bitwiseAND(b.mask)))
+    return (
+        pairs.withColumn("shared", met + F.bit_count(a.mask.bitwiseAND(b.mask)))
         .where(shared >= min_shared)
         .withColumns({"item": a.id, "other": b.id, "jaccard": shared / (a.baskets + b.baskets - shared)})
-        .select(both_ways("item", "other"), shared, "jaccard")
     )
-    top = top_per_group(scored, ["item"], [F.desc("jaccard"), "other"], count)
-    return top.select("item", "rank", "other", "shared", "jaccard")
 
 
 def _large_baskets(members: DataFrame, tile_items: int) -> DataFrame:
@@ -88,25 +113,25 @@ def _pairs_by_tile(members: DataFrame) -> DataFrame:
     )
 
 
-def _closest_by_mask(profiles: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """Name the pairs that could be among an item's closest through the masked baskets alone.
+def _pairs_by_mask(masked: DataFrame, count: int, min_shared: int) -> DataFrame:
+    """Score, by the masked baskets alone, the pairs that reach the `bar` of their first item.
 
     Items with equal masks share equally many of those baskets with anyone, so the rarest of them are
-    the most similar. One more than `count` is kept, as an item is no partner of its own.
+    the most similar. One more than `count` of them is a partner, as an item is none of its own.
 
-    A pair is sought only in the smallest basket that it shares. As it must share `min_shared`, that is
-    never one of the few largest baskets of either item.
+    A pair is sought only in the smallest basket that it shares. To reach the bar it must share that part
+    of the item's baskets, so this is never one of the item's largest, and most items seek nowhere.
     """
-    eligible = profiles.where(F.bit_count("mask") >= min_shared)
-    partners = top_per_group(eligible, ["mask"], ["baskets", "item"], count + 1)
-    all_places = F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))
-    largest_first = F.filter(all_places, lambda place: F.getbit("mask", place) == 1)
-    places = F.explode(F.slice(largest_first, min_shared, _MASK_BITS))
-    met = lookup_join(
-        repartition_fully(eligible, "item").select("profile", places).toDF("a", "place"),
-        partners.select("profile", places).toDF("b", "place"),
-        ["place"],
-    )
-    common = F.col("a.mask").bitwiseAND(F.col("b.mask"))
-    is_smallest_shared = F.call_function("shiftright", common, "place") == 1
-    return met.where("a.id != b.id").where(is_smallest_shared & (F.bit_count(common) >= min_shared)).select("a", "b")
+
+    def places_of_last_meeting(least_shared: Column) -> Column:
+        all_places = F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))
+        largest_first = F.filter(all_places, lambda place: F.getbit("mask", place) == 1)
+        return F.explode(F.slice(largest_first, least_shared, _MASK_BITS)).alias("place")
+
+    rarest = top_per_group(masked, ["mask"], ["baskets", "item"], count + 1)
+    partners = scratch_table(rarest.select(F.col("profile").alias("b"), places_of_last_meeting(F.lit(min_shared))))
+    needed = F.least(F.greatest(F.floor(F.col("bar") * F.col("baskets")), F.lit(min_shared)), F.lit(_MASK_BITS + 1))
+    seekers = masked.select(F.col("profile").alias("a"), "bar", places_of_last_meeting(needed.cast("int")))
+    met = lookup_join(repartition_fully(scratch_table(seekers), "a"), partners, ["place"]).where("a.id != b.id")
+    is_smallest_shared = F.call_function("shiftright", F.col("a.mask").bitwiseAND(F.col("b.mask")), "place") == 1
+    return _with_similarity(met.where(is_smallest_shared), F.lit(0).cast("bigint"), min_shared).where("jaccard >= bar")

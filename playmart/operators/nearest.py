@@ -18,7 +18,7 @@ from playmart.functions.columns import evaluated_once
 from playmart.functions.geo import cartesian, distance_m, z_order
 from playmart.operators.joins import lookup_join
 from playmart.operators.ranking import top_per_group
-from playmart.scratch import materialize
+from playmart.scratch import materialize, scratch_table
 
 _AXES = ("x", "y", "z")
 # The edge of a spot. Its diagonal is just under half a metre.
@@ -84,5 +84,5 @@ def _search(seekers: DataFrame, candidates: DataFrame, max_radius: int) -> DataF
     for axis in _AXES:
         cells = F.sequence(F.floor((F.col(axis) - radius) / width), F.floor((F.col(axis) + radius) / width))
         probes = probes.withColumn(axis, F.explode(cells))
-    found = lookup_join(index, probes, ["width", *_AXES])
+    found = lookup_join(index, scratch_table(probes), ["width", *_AXES])
     return found.select("id", "position", "spot", "neighbor_id", "neighbor_position")

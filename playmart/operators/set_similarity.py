@@ -1,32 +1,40 @@
-"""An exact self-join on Jaccard similarity, by prefix filtering.
+"""A self-join on Jaccard similarity: banded MinHash proposes pairs, and each is checked exactly.
 
-If all sets list their items from rare to common, two similar sets must meet among their first items
-(Bayardo, Ma and Srikant, WWW 2007). So sets are paired through rare items only, never through hits.
-Prefixes one item longer must meet twice, which discards most chance meetings before they are checked
-(Wang, Li and Feng, SIGMOD 2012).
+Two sets have the same smallest hash with a probability equal to their similarity (Broder, 1997). They
+become candidates if they agree on all hashes of any one band. However popular an item is, sharing it
+pairs no one: only sets that are much alike agree on a whole band.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import ColumnOrName, as_column
 from playmart.operators.joins import lookup_join
+from playmart.operators.partitioning import repartition_fully
 from playmart.scratch import scratch_table
 
+HASHES_PER_BAND = 5
+# A set is hashed in slices of about this many items, so that a huge one is shared among tasks.
+SLICE_ITEMS = 10_000
+
 _PAIR = ("small", "small_size", "large", "large_size")
 
 
-def similar_sets(members: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
-    """Find all pairs `a` < `b` of owners whose sets have a `jaccard` of at least `threshold`.
+def similar_sets(members: DataFrame, threshold: Fraction, min_size: int, miss_rate: float = 0.001) -> DataFrame:
+    """Find the pairs `a` < `b` of owners whose sets have a `jaccard` of at least `threshold`.
 
-    `members` holds distinct `owner` and `item`, and is read several times. Sets smaller than
-    `min_size` take no part. `shared` is the size of a pair's intersection.
+    `members` holds distinct `owner` and `item`, and is read several times. Sets smaller than `min_size`
+    take no part. `shared` is the size of a pair's intersection. Every reported figure is exact. A pair
+    right at the threshold is missed with the probability `miss_rate`, and a more similar one far less often.
     """
-    candidates = scratch_table(_candidates(members, threshold, min_size))
+    chance_per_band = float(threshold) ** HASHES_PER_BAND
+    bands = math.ceil(math.log(miss_rate) / math.log1p(-chance_per_band)) if threshold < 1 else 1
+    candidates = scratch_table(_candidates(scratch_table(_band_keys(members, min_size, bands)), threshold))
     offered = lookup_join(members.withColumnRenamed("owner", "small"), candidates, ["small"])
     shared = F.col("shared")
     in_either = F.col("small_size") + F.col("large_size") - shared
@@ -40,44 +48,31 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int) -> Data
     )
 
 
-def _candidates(members: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
-    """Pair the owners of similar size whose prefixes meet, the `small` set first."""
-    meetings = 2 if threshold * min_size > 1 else 1
-    weighed = lookup_join(members, members.groupBy("item").agg(F.count("*").alias("owners")), ["item"])
-    limits = scratch_table(_prefix_limits(weighed, threshold, meetings).where(F.col("size") >= min_size))
-    prefixes = scratch_table(lookup_join(weighed, limits, ["owner"]).where("owners <= as_larger"))
-
-    larger = prefixes.select("item", "owner", "size").toDF("item", "large", "large_size")
-    smaller = prefixes.where("owners <= as_smaller").select("item", "owner", "size").toDF("item", "small", "small_size")
+def _band_keys(members: DataFrame, min_size: int, bands: int) -> DataFrame:
+    """Give each `owner` its `size`, and for each band one `key` that stands for its smallest hashes."""
+    sizes = members.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+    own_slice = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / SLICE_ITEMS))
+    sliced = lookup_join(members, scratch_table(sizes), ["owner"]).withColumn("slice", own_slice)
+    minima = [F.min(F.xxhash64("item", "band", F.lit(number))) for number in range(HASHES_PER_BAND)]
     return (
-        lookup_join(larger, smaller, ["item"])
-        .where("small_size < large_size OR (small_size = large_size AND small < large)")
-        .where(_reaches("small_size", threshold, "large_size"))
-        .groupBy(*_PAIR)
-        .count()
-        .where(F.col("count") >= meetings)
-        .select(*_PAIR)
+        repartition_fully(sliced.withColumn("item", F.xxhash64("item")), "owner", "slice")
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("owner", "size", "band")
+        .agg(F.xxhash64(*minima).alias("key"))
+        .select("key", "owner", "size")
     )
 
 
-def _prefix_limits(weighed: DataFrame, threshold: Fraction, meetings: int) -> DataFrame:
-    """Give each owner's `size`, and how many owners the last item of its prefix has, in either role.
-
-    Equally common items enter a prefix together. So no set is sorted: the window sees one row for
-    each distinct number of owners, and n memberships allow only about the square root of 2n of those.
-    """
-
-    def limit(needed_share: Fraction) -> Column:
-        return F.max(F.when(_reaches(F.col("remaining") + (meetings - 1), needed_share, "size"), F.col("owners")))
-
-    whole_set = Window.partitionBy("owner")
+def _candidates(keys: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pair the owners of similar size that share a key, the `small` set first."""
+    shared_keys = scratch_table(keys.groupBy("key").count().where("count > 1").select("key"))
+    meeting = scratch_table(lookup_join(keys, shared_keys, ["key"], "semi"))
     return (
-        weighed.groupBy("owner", "owners")
-        .agg(F.count("*").alias("items"))
-        .withColumn("remaining", F.sum("items").over(whole_set.orderBy(F.desc("owners"))))
-        .withColumn("size", F.sum("items").over(whole_set))
-        .groupBy("owner", "size")
-        .agg(limit(threshold).alias("as_larger"), limit(2 * threshold / (1 + threshold)).alias("as_smaller"))
+        lookup_join(meeting.toDF("key", "large", "large_size"), meeting.toDF("key", "small", "small_size"), ["key"])
+        .where("small_size < large_size OR (small_size = large_size AND small < large)")
+        .where(_reaches("small_size", threshold, "large_size"))
+        .select(*_PAIR)
+        .distinct()
     )
 
 

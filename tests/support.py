@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from itertools import pairwise
+from itertools import pairwise, takewhile
 from pathlib import Path
 from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,12 +85,42 @@ def restore_raw_files(data_dir: str, folder: Path) -> tuple[str, str]:
 
 
 def rows_scanned(query: DataFrame) -> int:
-    """Run a query without shuffles, and give the number of rows that its scan took from the files."""
-    query.collect()
+    """Run a query without shuffles, and give the number of rows that its first scan took from the files."""
+    with settings(query.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        query.collect()
     scan = query._jdf.queryExecution().executedPlan().collectLeaves().head()
     return scan.metrics().apply("numOutputRows").value()
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """Give a list that, after the block, holds the physical plan of every query and write within it."""
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        known = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(known.reverse())
+
+    plans, last_before = [], next((execution.executionId() for execution in executions()), -1)
+    yield plans
+    since = takewhile(lambda execution: execution.executionId() > last_before, executions())
+    plans += [execution.physicalPlanDescription() for execution in since]
+
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action, and give the number of rows that all its jobs wrote to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
@@ -149,7 +181,8 @@ def assert_is_fact(actual: DataFrame, expected_without_ids) -> None:
 
 def assert_files_ascend(table: Table) -> None:
     """Check that a table has several files, each sorted, whose ranges share at most an end point."""
-    columns = [pq.read_table(urlparse(uri).path)[table.spec.sort_by] for uri in table.read().inputFiles()]
+    files = [ds.dataset(urlparse(uri).path, format=table.spec.file_format) for uri in table.read().inputFiles()]
+    columns = [file.to_table()[table.spec.sort_by] for file in files]
     runs = [values for column in columns if (values := column.drop_null().to_pylist())]
     runs.sort(key=lambda run: (run[0], run[-1]))
     assert len(runs) > 1 and all(run == sorted(run) for run in runs)

@@ -10,12 +10,15 @@ import pytest
 
 from playmart.definitions import expand
 from playmart.discovery import affinity, queries
+from playmart.operators.communities import modularity_communities
 from playmart.operators.components import connected_components
 from playmart.operators.frames import literal_rows
 from playmart.operators.pagerank import pagerank
 from playmart.schema import SONGPLAYS
 from tests.support import assert_same_rows, frame, run_sql, sorted_rows
 
+GENRES = [[f"{genre}{number}" for number in range(8)] for genre in "abcd"]
+
 
 def solved_pagerank(edges):
     nodes = sorted({node for node, _, _ in edges})
@@ -50,10 +53,7 @@ def test_song_pagerank_solves_the_walk_over_the_transitions(spark, odd_dir):
     assert dict(sorted_rows(queries.song_pagerank(spark, odd_dir))) == pytest.approx(solved_pagerank(edges), rel=1e-6)
 
 
-def test_communities_recover_planted_genres_despite_an_artist_whom_everyone_plays(spark):
-    rng = random.Random(11)
-    genres = [[f"{genre}{number}" for number in range(8)] for genre in "abcd"]
-    sessions = [rng.sample([*rng.choice(genres), "star"], 6) for _ in range(300)] + [["loner", "loner", None]]
+def communities_of(spark, sessions):
     plays = [
         {"user_id": 1, "session_id": session, "start_time": datetime(2024, 1, 1) + timedelta(hours=at), "artist_id": a}
         for session, artists in enumerate(sessions)
@@ -63,5 +63,24 @@ def test_communities_recover_planted_genres_despite_an_artist_whom_everyone_play
     communities = defaultdict(list)
     for row in rows:
         communities[row.community_id].append(row.artist_id)
-    assert sorted(sorted(set(members) - {"star"}) for members in communities.values()) == [*genres, ["loner"]]
     assert all(row.community_size == len(communities[row.community_id]) for row in rows)
+    return sorted(sorted(set(members) - {"star"}) for members in communities.values())
+
+
+def test_communities_recover_planted_genres_despite_an_artist_whom_everyone_plays(spark):
+    rng = random.Random(11)
+    sessions = [rng.sample([*rng.choice(GENRES), "star"], 6) for _ in range(300)] + [["loner", "loner", None]]
+    assert communities_of(spark, sessions) == [*GENRES, ["loner"]]
+
+
+def test_artists_who_share_sessions_group_together_although_they_are_never_heard_back_to_back(spark):
+    rng = random.Random(12)
+    drawn = [rng.sample(rng.choice(GENRES), 5) for _ in range(200)]
+    sessions = [[heard for artist in artists for heard in (artist, "star")] for artists in drawn]
+    assert list(filter(None, communities_of(spark, sessions))) == GENRES
+
+
+def test_communities_that_have_not_settled_are_an_error(spark):
+    members = literal_rows(spark, [(item // 4, item) for item in range(12)], "basket int, item int")
+    with pytest.raises(RuntimeError, match="did not settle"):
+        modularity_communities(members, max_iterations=1)

@@ -19,7 +19,7 @@ from playmart.operators.itemsets import frequent_sets
 from playmart.operators.nearest import nearest_neighbours
 from playmart.operators.set_similarity import similar_sets
 from playmart.sources.dataset import read_tables
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, rows_shuffled
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -114,7 +114,16 @@ def test_similar_sets(spark, threshold, min_size):
         if min(len(first), len(second)) >= min_size and len(first & second) >= threshold * len(first | second)
     ]
     assert expected
-    assert_same_rows(similar_sets(memberships(spark, sets, "owner"), threshold, min_size), expected)
+    assert_same_rows(similar_sets(memberships(spark, sets, "owner"), threshold, min_size, miss_rate=1e-6), expected)
+
+
+def test_twice_the_owners_of_the_same_few_items_shuffle_about_twice_the_rows(spark):
+    def shuffled(owners):
+        rng = random.Random(owners)
+        members = memberships(spark, [rng.sample(range(1_000), 30) for _ in range(owners)], "owner")
+        return rows_shuffled(spark, lambda: similar_sets(members, Fraction(3, 5), 10).collect())
+
+    assert shuffled(4_000) < 2.2 * shuffled(2_000)
 
 
 def test_frequent_sets(spark):
@@ -146,6 +155,15 @@ def test_most_similar_items(spark, large_baskets):
     assert_same_rows(found, expected)
 
 
+def test_twice_the_items_in_the_same_giant_baskets_shuffle_about_twice_the_rows(spark):
+    def shuffled(items):
+        rng = random.Random(items)
+        members = memberships(spark, [rng.sample(range(items), items // 4) for _ in range(40)], "basket")
+        return rows_shuffled(spark, lambda: most_similar_items(members, count=10, min_shared=3).collect())
+
+    assert shuffled(4_000) < 2.2 * shuffled(2_000)
+
+
 def test_the_closest_duration_is_also_found_among_too_many_to_compare(spark, odd_dir):
     events, catalog = read_tables(spark, odd_dir, "staging_events", "staging_songs")
     assert catalog.groupBy("title", "artist_name").agg(F.count_distinct("duration").alias("n")).where("n > 2").count()

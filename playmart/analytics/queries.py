@@ -133,10 +133,19 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.page_transitions(read_table(spark, data_dir, "staging_events"))
 
 
+def anonymous_event_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event without a user, with the user who was logged nearest to it in the same session.
+
+    This credits what happened before a sign-in. Session ids are reused, so only half an hour either way counts.
+    """
+    return sessions.attribute_anonymous(read_table(spark, data_dir, "staging_events"))
+
+
 def subscription_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paying users gained, lost and held in each month.
 
-    The gains and losses of all months up to one add up to its `paid_users`.
+    The gains and losses of all months up to one add up to its `paid_users`. Events from reset clocks are left out,
+    and counted in a row without a month.
     """
     return subscriptions.monthly_movements(read_table(spark, data_dir, "staging_events"))
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.epoch import HOUR_MS, SECOND_MS, to_timestamp
+from playmart.functions.epoch import HOUR_MS, MINUTE_MS, SECOND_MS, is_time, to_timestamp
+from playmart.operators.joins import lookup_join
 from playmart.operators.running import earlier, later, with_running
-from playmart.scratch import materialize
+from playmart.scratch import materialize, scratch_table
 from playmart.star.events import CREDIT, ITEMS_PER_BLOCK, PLAY_PAGE, SESSION, on_page, session_events, session_items
 from playmart.warehouse import TableSpec
 
@@ -100,6 +101,39 @@ def page_transitions(events: DataFrame) -> DataFrame:
     )
 
 
+def attribute_anonymous(events: DataFrame, reach_ms: int = 30 * MINUTE_MS) -> DataFrame:
+    """Give each event without a user the `attributed_user_id` logged nearest to it under its session id.
+
+    `offset_ms` is the time from the event to that user's; both are null if nobody is within `reach_ms`.
+    Ties go to the later event and then to the smaller user id. No two events are paired up.
+    """
+    shown = ["session_id", "item_in_session", "ts", "page", "auth"]
+    is_placed = (F.isnotnull("session_id") & is_time("ts")).eqNullSafe(True)
+    anonymous = events.where("user_id IS NULL").select(*shown)
+    in_question = scratch_table(anonymous.where(is_placed).select("session_id").distinct())
+    signed_in = events.where(F.isnotnull("user_id") & is_placed).select("session_id", "ts", "user_id")
+    sightings = lookup_join(signed_in, in_question, ["session_id"], "semi").groupBy("session_id", "ts")
+
+    # Ticks are half milliseconds, which puts a user logged at the very same moment just after the event.
+    sighting = F.when(F.isnotnull("user_id"), F.struct("ts", "user_id"))
+    timeline = (
+        anonymous.where(is_placed)
+        .unionByName(sightings.agg(F.min("user_id").alias("user_id")), allowMissingColumns=True)
+        .withColumn("tick", 2 * F.col("ts") + F.isnotnull("user_id").cast("int"))
+    )
+    neighbours = {"before": earlier(F.max, sighting), "after": later(F.min, sighting)}
+    nearest = F.when(F.expr("ts - before.ts < after.ts - ts"), F.col("before")).otherwise(F.coalesce("after", "before"))
+    offset = nearest.ts - F.col("ts")
+    is_near = F.abs(offset) <= reach_ms
+    return (
+        with_running(materialize(timeline), ["session_id"], "tick", HOUR_MS, **neighbours)
+        .where("user_id IS NULL")
+        .select(*shown, F.when(is_near, nearest.user_id), F.when(is_near, offset))
+        .toDF(*shown, "attributed_user_id", "offset_ms")
+        .unionByName(anonymous.where(~is_placed), allowMissingColumns=True)
+    )
+
+
 def account_sharing(events: DataFrame) -> DataFrame:
     """Find the users with visits, a session at one location, that overlap a visit of theirs somewhere else.
 

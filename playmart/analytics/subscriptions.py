@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.epoch import month_start, to_date, week_start
+from playmart.functions.epoch import month_start, time_or_null, to_date, week_start
 from playmart.operators.joins import lookup_join
-from playmart.scratch import materialize
-from playmart.star.events import SESSION, on_page, session_events
+from playmart.scratch import materialize, scratch_table
+from playmart.star.events import SESSION, on_page, session_events, user_events
 from playmart.star.level_history import level_changes
 
 
@@ -47,11 +47,20 @@ def monthly_movements(events: DataFrame) -> DataFrame:
 
     Levels are taken from the events themselves, so a lost confirmation page hides no change. A month
     in which nobody's level is new has no row. The window runs over one row for each month.
+
+    An event dated before its user's registration comes from a reset clock and moves nobody. If there are
+    any, a row without a month counts them as `misdated_events`.
     """
+    known = user_events(events).select("user_id", "ts", "level", time_or_null("registration").alias("registration"))
+    signups = scratch_table(known.groupBy("user_id").agg(F.min("registration").alias("registered")))
+    dated = lookup_join(known.drop("registration"), signups, ["user_id"])
+    is_misdated = (F.col("ts") < F.col("registered")).eqNullSafe(True)
+    misdated = dated.where(is_misdated).agg(F.count("*").alias("misdated_events")).where("misdated_events > 0")
+
     pays, is_first = F.col("level") == "paid", F.isnull("previous_level")
     net_gain = F.col("first_seen_paid") + F.col("upgrades") - F.col("downgrades")
     return (
-        level_changes(events)
+        level_changes(dated.where(~is_misdated))
         .groupBy(month_start(to_date("ts")).alias("month"))
         .agg(
             F.count_if(pays & is_first).alias("first_seen_paid"),
@@ -59,4 +68,6 @@ def monthly_movements(events: DataFrame) -> DataFrame:
             F.count_if(F.col("previous_level") == "paid").alias("downgrades"),
         )
         .withColumn("paid_users", F.sum(net_gain).over(Window.orderBy("month")))
+        .unionByName(misdated, allowMissingColumns=True)
+        .fillna(0)
     )

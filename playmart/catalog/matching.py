@@ -25,15 +25,20 @@ _LONGEST_SLOTTED_SECONDS = 1e12
 _PLAIN_CREDIT = ("plain_song", "plain_artist")
 
 
-def best_match(events: DataFrame, catalog: DataFrame, max_shortlist: int = MAX_SHORTLIST) -> DataFrame:
-    """Give each play at most one song: of those with its title and artist name, the closest in duration."""
+def best_match(
+    events: DataFrame, catalog: DataFrame, kept: Sequence[str] = (*SESSION, "ts"), max_shortlist: int = MAX_SHORTLIST
+) -> DataFrame:
+    """Give each play at most one song: of those with its title and artist name, the closest in duration.
+
+    The result has the `kept` columns of the play, `song_id` and `artist_id`.
+    """
     options = materialize(
         _records(catalog)
         .where("artist_id IS NOT NULL")
         .groupBy(*CREDIT, "duration")
         .agg(F.min(F.struct("song_id", "artist_id", "duration")).alias("option"))
     )
-    plays = play_events(events).select(*SESSION, "ts", *CREDIT, "length")
+    plays = play_events(events).select(*kept, *CREDIT, "length")
 
     def ranking(option: Column) -> Column:
         difference = F.abs(option.duration - F.col("length"))
@@ -42,7 +47,7 @@ def best_match(events: DataFrame, catalog: DataFrame, max_shortlist: int = MAX_S
     return (
         _with_shortlist(plays, options, max_shortlist)
         .withColumn("best", F.array_min(F.transform("shortlist", ranking)).option)
-        .select(*SESSION, "ts", "best.song_id", "best.artist_id")
+        .select(*kept, "best.song_id", "best.artist_id")
     )
 
 

@@ -10,13 +10,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans import erasure, etl, incremental, log_files, maintenance
+from playmart.plans import erasure, etl, incremental, maintenance, replay, restatement
+from playmart.plans.runs import UnfinishedRun
 from playmart.plans.steps import LoadAborted
 from playmart.quality.keys import constraint_report
 from playmart.registry import QUERIES
+from playmart.schema import ARTISTS, SONGPLAYS, SONGS, USERS
 from playmart.session import build_session
-from playmart.sources.formats import LOG_FORMAT
+from playmart.sources.formats import LOG_FORMAT, RecordFormat
 from playmart.sources.raw import JsonFolder
+from playmart.star.flat import flat_songplays
 from playmart.streaming import behaviour, counters, inputs, loading
 from playmart.warehouse import Warehouse
 
@@ -64,7 +67,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("playmart").setLevel(logging.INFO)
     try:
         result = args.run(build_session(args.master), args)
-    except (LoadAborted, incremental.UntrackedLoad, FileNotFoundError) as error:
+    except (LoadAborted, UnfinishedRun, erasure.IncompleteErasure, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     if result is not None and args.output:
@@ -75,13 +78,16 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _reset(spark: SparkSession, args: Namespace) -> None:
-    """Drop the seven tables and create them empty."""
+    """Drop the seven tables and create them empty, and print the folders that this retires."""
     etl.reset(Warehouse(spark, args.warehouse))
+    _retired(spark, args)
 
 
 def _build(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Reset the warehouse and load both sources into it."""
-    return etl.step_log(etl.build(Warehouse(spark, args.warehouse), _delivery(spark, args), args.strict))
+    """Reset the warehouse and load both sources into it, and print the folders that this retires."""
+    warehouse = etl.build(Warehouse(spark, args.warehouse), _delivery(spark, args), args.strict)
+    _retired(spark, args)
+    return etl.step_log(warehouse)
 
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -98,17 +104,23 @@ def _resume(spark: SparkSession, args: Namespace) -> DataFrame:
     return etl.step_log(warehouse)
 
 
-def _load_new(spark: SparkSession, args: Namespace) -> None:
-    """Add to the fact the log files that this command has not loaded before."""
+def _load_new(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bring all tables up to date with the log and song files that were not loaded before."""
     warehouse = Warehouse(spark, args.warehouse)
-    incremental.load_catalog(warehouse, JsonFolder(spark, args.songs, whole_files=True))
-    log.info("loaded %d new files", incremental.load_new_files(warehouse, JsonFolder(spark, args.logs)))
+    log.info("loaded %d new files", incremental.refresh(warehouse, _delivery(spark, args)))
+    return etl.step_log(warehouse)
 
 
-def _reload(spark: SparkSession, args: Namespace) -> None:
-    """Stage one folder of the log again, replacing what earlier loads left of it."""
+def _reload(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load one folder of the log anew, replacing in staging and in the star what it gave before."""
     logs = JsonFolder(spark, args.logs)
-    log_files.reload_prefix(Warehouse(spark, args.warehouse), logs, logs.uri())
+    return restatement.restate(Warehouse(spark, args.warehouse), logs, logs.uri(), _log_format(spark, args))
+
+
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Load the quarantined log records that were only too long, with their text cut."""
+    recovered = replay.replay_overlong(Warehouse(spark, args.warehouse), _log_format(spark, args))
+    log.info("recovered %d records", recovered.count())
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -133,11 +145,22 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     print(*tables[args.table].purge(), sep="\n")
 
 
-def _erase(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Erase the users who closed their account, and print the retired folders that still hold their rows."""
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase the users who closed their account. This fails as long as retired folders may still hold their rows."""
     outcome = erasure.erase_closed_accounts(Warehouse(spark, args.warehouse))
-    print(*outcome.retired_folders, sep="\n")
-    return outcome.report
+    outcome.report.show(_SHOWN_ROWS, truncate=False)
+    outcome.require_complete()
+
+
+def _retired(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders that no table uses any more. They can be removed while no job is running."""
+    print(*Warehouse(spark, args.warehouse).purge(), sep="\n")
+
+
+def _export(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give each play once, with the attributes of its user, song, artist and time."""
+    warehouse = Warehouse(spark, args.warehouse)
+    return flat_songplays(*(warehouse[spec].read() for spec in (SONGPLAYS, USERS, SONGS, ARTISTS)))
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -151,10 +174,13 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _delivery(spark: SparkSession, args: Namespace) -> etl.Delivery:
-    log_format = LOG_FORMAT
-    if args.log_paths:
-        log_format = log_format.with_paths_document(spark.read.text(args.log_paths, wholetext=True).first().value)
-    return etl.Delivery.from_folders(spark, args.logs, args.songs, log_format)
+    return etl.Delivery.from_folders(spark, args.logs, args.songs, _log_format(spark, args))
+
+
+def _log_format(spark: SparkSession, args: Namespace) -> RecordFormat:
+    if not args.log_paths:
+        return LOG_FORMAT
+    return LOG_FORMAT.with_paths_document(spark.read.text(args.log_paths, wholetext=True).first().value)
 
 
 def _parser() -> ArgumentParser:
@@ -174,11 +200,14 @@ def _parser() -> ArgumentParser:
     command("reset", _reset, "--warehouse")
     command("load", _load, *_LOAD_OPTIONS)
     command("resume", _resume, *_LOAD_OPTIONS)
-    command("load-new", _load_new, "--warehouse", "--logs", "--songs")
-    command("reload", _reload, "--warehouse", "--logs")
+    command("load-new", _load_new, "--warehouse", "--logs", "--songs", "--log-paths")
+    command("reload", _reload, "--warehouse", "--logs", "--log-paths")
+    command("replay", _replay, "--warehouse", "--log-paths")
     command("check", _check, "--warehouse", "--output")
     command("compact", _compact, "--warehouse").add_argument("table")
     command("erase", _erase, "--warehouse")
+    command("retired", _retired, "--warehouse")
+    command("export", _export, "--warehouse", "--output")
     command("sql", _sql, "--warehouse", "--output").add_argument("statement")
 
     stream = command("stream", _stream, "--warehouse")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import ColumnOrName
+from playmart.functions.epoch import to_micros
 
 # A task that does costly work on each row should get about this much input.
 COSTLY_TASK_BYTES = 8 * 1024 * 1024
@@ -15,6 +18,8 @@ COSTLY_TASK_BYTES = 8 * 1024 * 1024
 SPREAD_MIN_BYTES = 512 * 1024
 # Spark's splits have at least 4 MB, so from this size on they occupy half of the cores or more.
 SPREAD_MAX_BYTES_PER_CORE = 2 * 1024 * 1024
+# The rows of one second can be shared among this many partitions. Finer steps would be lost in a double.
+SLICES_PER_SECOND = 2**14
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -65,3 +70,18 @@ def sort_across_partitions(rows: DataFrame, order: Sequence[ColumnOrName], parti
     bounds = [*order, row_salt(rows)]
     ranged = rows.repartitionByRange(partitions, *bounds) if partitions else rows.repartitionByRange(*bounds)
     return ranged.sortWithinPartitions(*order)
+
+
+def sort_by_time(rows: DataFrame, time: str, timed_like: DataFrame) -> DataFrame:
+    """Do as `sort_across_partitions` for a `time` in whole seconds, but compute the rows only once.
+
+    Spark would compute them twice, first to sample the bounds. Here these come from that one column of
+    `timed_like`, whose times should be spread much like those of the rows.
+    """
+    tasks, second = task_count(timed_like), to_micros(time) / 1_000_000
+    expected = timed_like.select((second + F.rand(0)).alias("moment"))
+    bounds = expected.approxQuantile("moment", [number / tasks for number in range(1, tasks)], 0.1 / tasks)
+    ranges = Bucketizer(splits=[-math.inf, *sorted(set(bounds) or {0}), math.inf], inputCol="_at", outputCol="_range")
+    moment = second + F.pmod(row_salt(rows), F.lit(SLICES_PER_SECOND)) / SLICES_PER_SECOND
+    placed = ranges.transform(rows.withColumn("_at", moment)).drop("_at")
+    return placed.repartitionById(tasks, F.col("_range").cast("int")).drop("_range").sortWithinPartitions(time)

@@ -2,33 +2,47 @@
 
 from __future__ import annotations
 
-import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.frames import literal_rows
-from playmart.operators.joins import lookup_join
-from playmart.schema import STAGING_EVENTS
+from playmart.operators.joins import JoinType, lookup_join
+from playmart.schema import LOAD_ERRORS, REJECTED_ROWS, STAGING_EVENTS
 from playmart.session import side_by_side
 from playmart.star.events import on_page
 from playmart.warehouse import Table, TableSpec, Warehouse
 
-log = logging.getLogger(__name__)
-
 CLOSED_ACCOUNTS = TableSpec("closed_accounts", {"user_id": "bigint"}, required=("user_id",), primary_key=("user_id",))
 
+# Where the quarantines keep a row's user. A record that is no valid JSON may still name one.
+_USER_IN_QUARANTINE = {
+    REJECTED_ROWS.name: "get_json_object(row_json, '$.user_id')",
+    LOAD_ERRORS.name: r"""regexp_extract(body, r'"userId"\s*:\s*"?\s*(-?[0-9]+)')""",
+}
+
 
 class Erasure(NamedTuple):
-    """One report row for each table, and the retired folders of earlier runs that are still to be removed."""
+    """One report row for each table, and the retired folders of earlier runs, which may still hold erased rows."""
 
     report: DataFrame
     retired_folders: list[str]
 
+    def require_complete(self) -> DataFrame:
+        """Give the report as the record that no file holds an erased row, or raise `IncompleteErasure`."""
+        if self.retired_folders:
+            folders = "\n".join(self.retired_folders)
+            raise IncompleteErasure(f"the erasure is complete only once these retired folders are removed:\n{folders}")
+        return self.report
+
+
+class IncompleteErasure(RuntimeError):
+    """The tables no longer show the erased rows, but files of earlier runs, which no job removes, may hold them."""
+
 
 def erase_closed_accounts(warehouse: Warehouse) -> Erasure:
-    """Rewrite every table that has a `user_id` without the rows of those who ever closed their account.
+    """Rewrite both quarantines and every table with a `user_id` without the rows of those who closed their account.
 
     The evidence lies in the staged log and is erased with it. So the users are first added to a
     stored list, from which a restarted run erases the same ones.
@@ -38,23 +52,25 @@ def erase_closed_accounts(warehouse: Warehouse) -> Erasure:
     accounts.append(closures.select("user_id").distinct().join(accounts.read(), "user_id", "anti"))
     closed = accounts.read()
 
-    tables = [table for table in warehouse.tables().values() if "user_id" in table.spec.columns]
+    stored = warehouse.tables().items()
+    tables = [table for name, table in stored if "user_id" in table.spec.columns or name in _USER_IN_QUARANTINE]
     tables.remove(accounts)
     with side_by_side(warehouse.spark, lambda table: _erase_from(table, closed), tables) as outcomes:
         ddl = "table_name string, rows_before bigint, rows_after bigint, users_erased bigint"
         report = literal_rows(warehouse.spark, outcomes, ddl)
-
-    retired = [path for table in tables for path in table.purge()]
-    if retired:
-        log.warning("erased rows remain in %d retired folders of earlier runs until these are removed", len(retired))
-    return Erasure(report, retired)
+    return Erasure(report, warehouse.purge())
 
 
 def _erase_from(table: Table, closed: DataFrame) -> tuple[str, int, int, int]:
-    """Rewrite a table if it holds any closed user, and give its row of the report."""
+    """Rewrite the partitions of a table that hold any closed user, and give its row of the report."""
+    version, user = table.current(), F.expr(_USER_IN_QUARANTINE.get(table.spec.name, "user_id")).try_cast("bigint")
+
+    def of_closed(rows: DataFrame, how: JoinType = "semi") -> DataFrame:
+        return lookup_join(rows.withColumn("user_id", user), closed, ["user_id"], how)
+
     rows_before, users_erased = (
-        table.read()
-        .groupBy("user_id")
+        version.read()
+        .groupBy(user.alias("user_id"))
         .count()
         .join(closed.withColumn("is_closed", F.lit(True)), "user_id", "left")
         .agg(F.zeroifnull(F.sum("count")), F.count("is_closed"))
@@ -62,5 +78,6 @@ def _erase_from(table: Table, closed: DataFrame) -> tuple[str, int, int, int]:
     )
     if not users_erased:
         return table.spec.name, rows_before, rows_before, 0
-    table.replace(lookup_join(table.read(), closed, ["user_id"], "anti"))
+    partitions = version.partitions_holding(of_closed)
+    version.replace(of_closed(version.read(partitions), "anti"), partitions=partitions)
     return table.spec.name, rows_before, table.read().count(), users_erased

@@ -9,15 +9,15 @@ from __future__ import annotations
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.frames import literal_rows, union_all
-from playmart.plans import steps
-from playmart.plans.incremental import LOADED_FILES
+from playmart.plans import runs, steps
 from playmart.plans.rematch import REMATCHED_CREDITS, WAITING_PLAYS
-from playmart.schema import CORE_TABLES, LOAD_ERRORS, REJECTED_ROWS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
+from playmart.schema import CORE_TABLES, LOAD_ERRORS, REJECTED_ROWS, STAGING_EVENTS, STAGING_SONGS
 from playmart.sources.dataset import read_tables
 from playmart.sources.formats import LOG_FORMAT, SONG_FORMAT, RecordFormat
 from playmart.sources.raw import JsonArchive, JsonFolder, RawSource
@@ -25,10 +25,10 @@ from playmart.sources.records import ParsedRecords
 from playmart.warehouse import Batch, Warehouse
 from playmart.warehouse.folder import Folder
 
-WRITER = steps.FULL_LOAD
+WRITER = runs.FULL_LOAD
 
 # These describe the rows of the core tables and would mislead once those are gone.
-_SIDE_TABLES = (LOAD_ERRORS, REJECTED_ROWS, LOADED_FILES, WAITING_PLAYS, REMATCHED_CREDITS)
+_SIDE_TABLES = (LOAD_ERRORS, REJECTED_ROWS, runs.LOADED_FILES, WAITING_PLAYS, REMATCHED_CREDITS)
 
 
 @dataclass(frozen=True)
@@ -57,6 +57,11 @@ class Delivery:
         """Take the raw files that a folder keeps as the tables `log_lines` and `song_files`."""
         return cls(*map(JsonArchive, read_tables(spark, data_dir, "log_lines", "song_files")))
 
+    def unstaged(self, warehouse: Warehouse, batch: Batch) -> list[tuple[RawSource, RecordFormat]]:
+        """Give the sources that a run has yet to stage, with their formats."""
+        both = (self.logs, self.log_format), (self.songs, SONG_FORMAT)
+        return [(raw, record_format) for raw, record_format in both if not warehouse[record_format.table].holds(batch)]
+
 
 def build_from_folders(
     spark: SparkSession, log_folder: str, song_folder: str, location: str, strict: bool = False
@@ -73,7 +78,10 @@ def build(warehouse: Warehouse, delivery: Delivery, strict: bool = False) -> War
 
 
 def reset(warehouse: Warehouse) -> None:
-    """Drop the seven core tables where they exist, the fact first, and create them empty."""
+    """Drop the seven core tables where they exist, the fact first, and create them empty.
+
+    Streams that feed them start over. Their files are retired; `Warehouse.purge` frees or lists those.
+    """
     for spec in (*reversed(CORE_TABLES), *_SIDE_TABLES):
         warehouse[spec].drop()
     for spec in CORE_TABLES:
@@ -86,47 +94,52 @@ def load(warehouse: Warehouse, delivery: Delivery, strict: bool = False) -> None
     Every step appends and reads all that its sources hold, so loading twice without a reset repeats rows.
     Bad records and incomplete rows go to a quarantine or, with `strict`, stop the run.
     """
-    _run(warehouse, delivery, warehouse[SONGPLAYS].last_batch(WRITER) + 1, strict)
+    _run(warehouse, delivery, runs.begin(warehouse, WRITER), strict)
 
 
 def resume(warehouse: Warehouse, delivery: Delivery, strict: bool = False) -> list[str]:
     """Complete the last run and name the tables that were still to fill. A finished run is left alone."""
-    run_no = warehouse[STAGING_EVENTS].last_batch(WRITER, default=1)
-    unfinished = [spec.name for spec in CORE_TABLES if not warehouse[spec].holds(Batch(WRITER, run_no))]
-    if unfinished:
-        _run(warehouse, delivery, run_no, strict)
+    batch = runs.begin(warehouse, WRITER)
+    if batch.number > 1 and not warehouse[STAGING_EVENTS].holds(batch):
+        return []
+    unfinished = [spec.name for spec in CORE_TABLES if not warehouse[spec].holds(batch)]
+    _run(warehouse, delivery, batch, strict)
     return unfinished
 
 
+def fill_star(warehouse: Warehouse, batch: Batch | None = None, strict: bool = False) -> None:
+    """Append to the four dimensions, and then to the fact, what all staged rows give."""
+    events, catalog = warehouse[STAGING_EVENTS].read(), warehouse[STAGING_SONGS].read()
+    steps.run_steps(warehouse, *steps.fill_dimensions(events, catalog), batch=batch, strict=strict)
+    steps.run_steps(warehouse, steps.fill_songplays(events, warehouse), batch=batch, strict=strict)
+
+
 def step_log(warehouse: Warehouse) -> DataFrame:
-    """List each finished step since the reset, with the rows it added, the rows it left and its finish time."""
+    """List each finished step of a load or refresh since the reset, with its rows, finish time and duration.
+
+    Steps run side by side and commit in order, so only `seconds` tells how long a step's own work took.
+    """
     finished, versions = [], []
-    for step_no, spec in enumerate(CORE_TABLES, start=1):
-        for run_no, commit in warehouse[spec].batches_of(WRITER).items():
-            finished.append((run_no, step_no, spec.name, commit.added_rows, datetime.fromisoformat(commit.finished_at)))
-            rows = warehouse[spec].read_folders(commit.folders)
-            versions.append(rows.select(F.lit(run_no).alias("run_no"), F.lit(step_no).alias("step_no")))
+    for (step_no, spec), job in product(enumerate(CORE_TABLES, start=1), runs.LOADS):
+        for run_no, version in warehouse[spec].batches_of(job).items():
+            commit, end = version.commit, datetime.fromisoformat(version.commit.finished_at)
+            finished.append((run_no, step_no, spec.name, commit.added_rows, end, commit.seconds))
+            versions.append(version.read().select(F.lit(run_no).alias("run_no"), F.lit(step_no).alias("step_no")))
     key = ["run_no", "step_no"]
-    ddl = "run_no int, step_no int, table_name string, rows_added bigint, finished_at timestamp"
+    ddl = "run_no int, step_no int, table_name string, rows_added bigint, finished_at timestamp, seconds double"
     log = literal_rows(warehouse.spark, finished, ddl)
     sizes = union_all(versions or [log]).groupBy(*key).count()
     rows_after = F.zeroifnull("count").alias("rows_after")
-    return log.join(sizes, key, "left").select(*key, "table_name", "rows_added", rows_after, "finished_at")
-
+    return log.join(sizes, key, "left").select(*key, "table_name", "rows_added", rows_after, "finished_at", "seconds")
 
-def _run(warehouse: Warehouse, delivery: Delivery, run_no: int, strict: bool) -> None:
-    batch = Batch(WRITER, run_no)
-
-    def run(*independent: steps.Step) -> None:
-        steps.run_steps(warehouse, *independent, batch=batch, strict=strict)
 
+def _run(warehouse: Warehouse, delivery: Delivery, batch: Batch, strict: bool) -> None:
     with ExitStack() as kept:
         unstaged = [
-            kept.enter_context(ParsedRecords(source.records(), record_format))
-            for source, record_format in ((delivery.logs, delivery.log_format), (delivery.songs, SONG_FORMAT))
-            if not warehouse[record_format.table].holds(batch)
+            kept.enter_context(ParsedRecords(raw.records(), record_format))
+            for raw, record_format in delivery.unstaged(warehouse, batch)
         ]
-        run(*map(steps.stage, unstaged))
-    events, catalog = warehouse[STAGING_EVENTS].read(), warehouse[STAGING_SONGS].read()
-    run(steps.fill_users(events), steps.fill_songs(catalog), steps.fill_artists(catalog), steps.fill_time(events))
-    run(steps.fill_songplays(events, warehouse))
+        if unstaged:
+            files = runs.recording(warehouse, batch.number, {each.format.source: each.files() for each in unstaged})
+            steps.run_steps(warehouse, *map(steps.stage, unstaged), batch=batch, strict=strict, ahead=[files])
+    fill_star(warehouse, batch, strict)

@@ -1,59 +1,69 @@
-"""Keep the fact current by loading only the log files that no earlier run loaded."""
+"""Keep the warehouse current by loading only the files that no earlier run loaded."""
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.epoch import date_of
 from playmart.operators.frames import union_all
-from playmart.plans import steps
-from playmart.schema import ARTISTS, LOAD_ERRORS, SONGPLAYS, STAGING_EVENTS
-from playmart.sources.formats import LOG_FORMAT, SONG_FORMAT
-from playmart.sources.raw import RawSource
+from playmart.operators.joins import lookup_join
+from playmart.plans import runs, steps
+from playmart.plans.etl import Delivery
+from playmart.schema import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS
 from playmart.sources.records import ParsedRecords
-from playmart.warehouse import Batch, TableSpec, Warehouse
+from playmart.star import fact
+from playmart.warehouse import Batch, Warehouse, commit_in_order
+
 
-WRITER = "incremental"
+def refresh(warehouse: Warehouse, delivery: Delivery) -> int:
+    """Load the new log and song files, so that all tables equal a full rebuild. Return the number of new files.
 
-LOADED_FILES = TableSpec("loaded_files", {"run_no": "int", "file_path": "string"}, primary_key=("file_path",))
+    Tables are only appended to, and the warehouse may be empty. If the last refresh was stopped, this
+    completes it with the files that it had staged. A log file that some other job has staged already is
+    carried into the star without being read again.
+    """
+    batch = runs.begin(warehouse, runs.REFRESH)
+    _stage_new_files(warehouse, delivery, batch)
 
+    staging, source = warehouse[STAGING_EVENTS], delivery.log_format.source
+    files = _files_of_run(warehouse, batch, source)
+    new_events = lookup_join(staging.current().read(staging.partitions_of(files)), files, ["file_path"], "semi")
+    old_events = staging.current().read().join(runs.loaded_files(warehouse, source), "file_path", "semi")
+    extend_star(warehouse, batch, new_events, old_events, warehouse[STAGING_SONGS].written_by(batch.writer).added())
+    return warehouse[runs.LOADED_FILES].read().where(F.col("run_no") == batch.number).count()
 
-class UntrackedLoad(RuntimeError):
-    """The warehouse holds a full load, which keeps no record of its files, so they would be loaded again."""
 
+def extend_star(
+    warehouse: Warehouse, batch: Batch, new_events: DataFrame, old_events: DataFrame, new_catalog: DataFrame
+) -> None:
+    """Append what newly staged rows add: the dimension rows that were lacking, and the fact rows that need any of them.
 
-def load_catalog(warehouse: Warehouse, songs: RawSource) -> None:
-    """Fill the songs and artists dimensions straight from song files, ahead of the first run and only once."""
-    _require_tracked(warehouse)
-    batch = Batch(WRITER, 0)
-    if warehouse[ARTISTS].holds(batch):
+    `old_events` are read only if songs or artists are new, as only then can old plays gain matches.
+    """
+    fills = steps.fill_dimensions(new_events, new_catalog)
+    steps.run_steps(warehouse, *(_only_lacking(warehouse, fill) for fill in fills), batch=batch)
+    if warehouse[SONGPLAYS].holds(batch):
         return
-    with ParsedRecords(songs.records(), SONG_FORMAT) as parsed:
-        catalog = parsed.good()
-        fills = (steps.Step(LOAD_ERRORS, parsed.bad()), steps.fill_songs(catalog), steps.fill_artists(catalog))
-        steps.run_steps(warehouse, *fills, batch=batch)
 
+    songs, artists = (warehouse[spec].written_by(batch.writer) for spec in (SONGS, ARTISTS))
+    fill, gains = steps.fill_songplays(new_events, warehouse), []
+    if songs.commit.added_rows:
+        gains.append(fact.songplays(fact.plays(old_events), songs.added(), artists.read()))
+    if artists.commit.added_rows:
+        gains.append(fact.songplays(fact.plays(old_events), songs.previous().read(), artists.added()))
+    if gains:
+        fill = fill._replace(rows=union_all([fill.rows, *gains]), timed_like=None)
+    steps.run_steps(warehouse, fill, batch=batch)
 
-def load_new_files(warehouse: Warehouse, logs: RawSource) -> int:
-    """Append the fact rows of the new files, and return how many files there were.
 
-    A run first records its files and then commits the fact under the same run number. If it stops in
-    between, the next call finds that number unfinished and loads exactly the recorded files.
-    """
-    _require_tracked(warehouse)
-    ledger, fact = warehouse[LOADED_FILES], warehouse[SONGPLAYS]
-    batch = Batch(WRITER, fact.last_batch(WRITER) + 1)
-    unseen = logs.files().join(ledger.read(), "file_path", "anti")
-    ledger.append(unseen.withColumn("run_no", F.lit(batch.number)), batch)
-    file_count = ledger.commits.latest().added_rows
-    if file_count:
-        with ParsedRecords(logs.records(ledger.read_last_added()), LOG_FORMAT) as parsed:
-            errors = steps.Step(LOAD_ERRORS, parsed.bad())
-            steps.run_steps(warehouse, errors, steps.fill_songplays(parsed.good(), warehouse), batch=batch)
-    else:
-        fact.append(fact.read_folders([]), batch)
-    return file_count
+def plays_by_run(warehouse: Warehouse) -> DataFrame:
+    """List the fact rows that each load or refresh added, with its `run_no`."""
+    table = warehouse[SONGPLAYS]
+    added = [(run_no, version.added()) for job in runs.LOADS for run_no, version in table.batches_of(job).items()]
+    return union_all(rows.withColumn("run_no", F.lit(no)) for no, rows in [(0, table.read_folders([])), *added])
 
 
 def growth_by_day(warehouse: Warehouse) -> DataFrame:
@@ -61,17 +71,16 @@ def growth_by_day(warehouse: Warehouse) -> DataFrame:
 
     Late plays appear under old days, which tells the readers of daily reports what to refresh.
     """
-    fact, play_date = warehouse[SONGPLAYS], date_of("start_time")
+    table, play_date = warehouse[SONGPLAYS], date_of("start_time")
 
-    def days(folders: list[str], run_no: int, is_new: bool) -> DataFrame:
-        rows = fact.read_folders(folders).select(F.lit(run_no), play_date, F.lit(is_new))
-        return rows.toDF("run_no", "play_date", "is_new")
+    def days(rows: DataFrame, run_no: int, is_new: bool) -> DataFrame:
+        return rows.select(F.lit(run_no), play_date, F.lit(is_new)).toDF("run_no", "play_date", "is_new")
 
-    parts = [days([], 0, False)]
-    for run_no, commit in fact.batches_of(WRITER).items():
-        if commit.added_rows:
-            older = [name for name in commit.folders if name not in commit.added_folders]
-            parts += [days(older, run_no, False), days(commit.added_folders, run_no, True)]
+    parts = [days(table.read_folders([]), 0, False)]
+    for job in runs.LOADS:
+        for run_no, version in table.batches_of(job).items():
+            if version.commit.added_rows:
+                parts += [days(version.previous().read(), run_no, False), days(version.added(), run_no, True)]
     return (
         union_all(parts)
         .groupBy("run_no", "play_date")
@@ -80,6 +89,32 @@ def growth_by_day(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _require_tracked(warehouse: Warehouse) -> None:
-    if warehouse[STAGING_EVENTS].last_batch(steps.FULL_LOAD):
-        raise UntrackedLoad(f"{warehouse.location} holds a full load; reset it before loading file by file")
+def _stage_new_files(warehouse: Warehouse, delivery: Delivery, batch: Batch) -> None:
+    if not (unstaged := delivery.unstaged(warehouse, batch)):
+        return
+    new_files = {
+        record_format.source: raw.files().join(runs.loaded_files(warehouse, record_format.source), "file_path", "anti")
+        for raw, record_format in unstaged
+    }
+    commit_in_order(runs.recording(warehouse, batch.number, new_files))
+
+    with ExitStack() as kept:
+        loads = []
+        for raw, record_format in unstaged:
+            files, table = _files_of_run(warehouse, batch, record_format.source), warehouse[record_format.table]
+            if table.spec.origin:
+                staged = table.current().read(table.partitions_of(files)).select("file_path").distinct()
+                files = files.join(staged, "file_path", "anti")
+            load = steps.stage(kept.enter_context(ParsedRecords(raw.records(files), record_format)))
+            loads.append(load._replace(set_aside=load.set_aside.subtract(warehouse[load.quarantine].read())))
+        steps.run_steps(warehouse, *loads, batch=batch)
+
+
+def _files_of_run(warehouse: Warehouse, batch: Batch, source: str) -> DataFrame:
+    is_own = (F.col("run_no") == batch.number) & (F.col("source") == source)
+    return warehouse[runs.LOADED_FILES].read().where(is_own).select("file_path")
+
+
+def _only_lacking(warehouse: Warehouse, fill: steps.Step) -> steps.Step:
+    set_aside = fill.set_aside.subtract(warehouse[fill.quarantine].read()) if fill.quarantine else None
+    return fill._replace(rows=fill.rows.subtract(warehouse[fill.table].read()), set_aside=set_aside)

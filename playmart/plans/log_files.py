@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.frames import literal_rows
 from playmart.operators.joins import lookup_join
-from playmart.schema import LOAD_ERRORS, TRACED_EVENTS
-from playmart.sources.formats import LOG_FORMAT
+from playmart.schema import LOAD_ERRORS, STAGING_EVENTS
+from playmart.sources.formats import LOG_FORMAT, RecordFormat
 from playmart.sources.raw import RawSource
 from playmart.sources.records import ParsedRecords
-from playmart.warehouse import Warehouse, commit_in_order
+from playmart.warehouse import Batch, Warehouse, commit_in_order
 
 
 def load_clean_files(warehouse: Warehouse, logs: RawSource) -> DataFrame:
@@ -19,32 +20,39 @@ def load_clean_files(warehouse: Warehouse, logs: RawSource) -> DataFrame:
     One bad line keeps its whole file out, so that the file can be repaired and sent again without
     repeating rows. Other files are not affected.
     """
-    events, errors = warehouse[TRACED_EVENTS], warehouse[LOAD_ERRORS]
+    events, errors = warehouse[STAGING_EVENTS], warehouse[LOAD_ERRORS]
     with ParsedRecords(logs.records(), LOG_FORMAT) as parsed:
         errors.append(parsed.bad())
         aborted = errors.read_last_added().groupBy("file_path").agg(F.min("line_no").alias("first_bad_line"))
-        good = parsed.good("file_path", "line_no")
-        events.append(lookup_join(good, aborted.select("file_path"), ["file_path"], "anti"))
-    loaded = rows_per_file(logs.files(), events.read_last_added(), "rows_loaded")
+        events.append(lookup_join(parsed.good("file_path"), aborted.select("file_path"), ["file_path"], "anti"))
+    loaded = rows_per_file(logs.files(), events.current().added(), "rows_loaded")
     status = F.when(F.isnull("first_bad_line"), "loaded").otherwise("aborted").alias("status")
     return loaded.join(aborted, "file_path", "left").select("file_path", status, "first_bad_line", "rows_loaded")
 
 
-def reload_prefix(warehouse: Warehouse, logs: RawSource, prefix: str) -> None:
+def reload_prefix(
+    warehouse: Warehouse,
+    logs: RawSource,
+    prefix: str,
+    log_format: RecordFormat = LOG_FORMAT,
+    batch: Batch | None = None,
+) -> None:
     """Replace what is staged from the files under `prefix` with what those files hold now.
 
-    Only these files are read, and only the months that hold rows of theirs are rewritten. Reloading
-    again changes nothing, so this also repairs a load that broke off.
+    Only these files are read, and only the partitions that hold rows of theirs are rewritten. Reloading
+    again changes nothing, so this also repairs a load that broke off. The star is left as it is; where
+    it holds these files already, use `restatement.restate`.
     """
-    events, errors = warehouse[TRACED_EVENTS], warehouse[LOAD_ERRORS]
+    events, errors = warehouse[STAGING_EVENTS].current(), warehouse[LOAD_ERRORS].current()
     is_reloaded = F.col("file_path").startswith(prefix)
-    months = events.partitions_of(events.read().where(is_reloaded))
-    other_errors = errors.read().where(~is_reloaded | (F.col("source") != LOG_FORMAT.source))
-    with ParsedRecords(logs.under(prefix).records(), LOG_FORMAT) as parsed:
-        rows = events.read(months).where(~is_reloaded).unionByName(parsed.good("file_path", "line_no"))
-        commit_in_order(
-            errors.replacing(other_errors.unionByName(parsed.bad())), events.replacing(rows, partitions=months)
-        )
+    is_old_error = is_reloaded & (F.col("source") == log_format.source)
+    named = literal_rows(warehouse.spark, [(prefix,)], "file_path string").selectExpr(STAGING_EVENTS.partition_by)
+    months = list(filter(None, named.first())) or events.partitions_holding(lambda rows: rows.where(is_reloaded))
+    error_writes = errors.partitions_holding(lambda rows: rows.where(is_old_error))
+    with ParsedRecords(logs.under(prefix).records(), log_format) as parsed:
+        good = events.read(months).where(~is_reloaded).unionByName(parsed.good("file_path"), allowMissingColumns=True)
+        bad = errors.read(error_writes).where(~is_old_error).unionByName(parsed.bad())
+        commit_in_order(errors.replacing(bad, partitions=error_writes), events.replacing(good, batch, months))
 
 
 def rows_per_file(files: DataFrame, staged: DataFrame, name: str) -> DataFrame:

@@ -13,17 +13,18 @@ from playmart.schema import SONGPLAYS, TIME
 from playmart.scratch import materialize
 from playmart.star.dimensions import with_calendar_units
 from playmart.star.fact import FACT_COLUMNS
-from playmart.warehouse import Table, Warehouse, commit_in_order
+from playmart.warehouse import Snapshot, Table, Warehouse, commit_in_order
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 # Even a small sorted table gets this many files, so that a range query has something to skip.
 MIN_SORTED_FILES = 8
 
 
-def store_sorted(table: Table, stored_rows: DataFrame) -> None:
+def store_sorted(version: Snapshot, stored_rows: DataFrame) -> None:
     """Make rows that are read from files the content of a sorted table, in one ascending run of files."""
     files = max(_files_needed(stored_rows), MIN_SORTED_FILES)
-    commit_in_order(table.replacing(sort_across_partitions(stored_rows, [table.spec.sort_by], files)).in_given_order())
+    ordered = sort_across_partitions(stored_rows, [version.table.spec.sort_by], files)
+    commit_in_order(version.replacing(ordered).in_given_order())
 
 
 def compact(table: Table) -> None:
@@ -31,14 +32,15 @@ def compact(table: Table) -> None:
 
     Of a partitioned table, only the partitions that consist of several writes are rewritten.
     """
+    version = table.current()
     if table.spec.sort_by:
-        store_sorted(table, table.read())
+        store_sorted(version, version.read())
     elif table.spec.partition_by:
         fragmented = table.fragmented_partitions()
-        rows = table.read(fragmented).withColumn("_partition", F.expr(table.spec.partition_by))
-        table.replace(rows.hint("rebalance", "_partition"), partitions=fragmented)
+        rows = version.read(fragmented).withColumn("_partition", F.expr(table.spec.partition_by))
+        version.replace(rows.hint("rebalance", "_partition"), partitions=fragmented)
     else:
-        table.replace(table.read().coalesce(_files_needed(table.read())))
+        version.replace(version.read().coalesce(_files_needed(version.read())))
 
 
 def append_with_dense_ids(warehouse: Warehouse, fact_rows: DataFrame) -> DataFrame:
@@ -57,7 +59,7 @@ def remove_repeated_plays(warehouse: Warehouse) -> DataFrame:
 
     Return the remaining rows with the number of `copies` that each stands for.
     """
-    fact = warehouse[SONGPLAYS]
+    fact = warehouse[SONGPLAYS].current()
     remaining = materialize(
         fact.read()
         .groupBy(*FACT_COLUMNS)

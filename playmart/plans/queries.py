@@ -8,20 +8,26 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.frames import literal_rows, union_all
-from playmart.plans import erasure, etl, log_files, maintenance, rematch, steps, upserts
-from playmart.schema import ARTISTS, CORE_TABLES, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, USERS
+from playmart.plans import consolidation, erasure, etl, log_files, maintenance, rematch, replay, steps, upserts
+from playmart.schema import ARTISTS, CORE_TABLES, LOAD_ERRORS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, USERS
+from playmart.scratch import scratch_path
 from playmart.sources.dataset import read_table, read_tables, working_copy
 from playmart.sources.formats import LOG_FORMAT, SONG_FORMAT, RecordFormat
 from playmart.sources.raw import JsonArchive
 from playmart.sources.records import ParsedRecords
-from playmart.star import dimensions, fact
+from playmart.star import dimensions, fact, flat
 from playmart.star.level_history import LEVEL_HISTORY, level_history
 from playmart.warehouse import Warehouse
 
+_RANGES = {
+    SONGPLAYS.name: "start_time >= '2024-12-02' AND start_time < '2024-12-09'",
+    SONGS.name: "year BETWEEN 1990 AND 1999",
+}
+
 
 def etl_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all seven tables from the raw JSON and return the stored fact.
@@ -33,7 +39,7 @@ def etl_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def etl_step_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the warehouse and return its log: the rows and the finish time of every step.
+    """Build the warehouse and return its log: the rows, the finish time and the seconds of every step.
 
     It tells an operator how far a run got and which step took the time.
     """
@@ -48,7 +54,7 @@ def etl_rerun_append(spark: SparkSession, data_dir: str) -> DataFrame:
     delivery = etl.Delivery.from_archive(spark, data_dir)
     warehouse = etl.build(Warehouse.scratch(spark), delivery)
     etl.load(warehouse, delivery)
-    return etl.step_log(warehouse)
+    return etl.step_log(warehouse).drop("seconds")
 
 
 def warehouse_reset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,26 +147,96 @@ def songplays_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     A play gives one row for each song with its title and each artist with its name. Ids are unique but have gaps,
     and rows are stored in time order.
     """
-    return _warehouse_with_fact(spark, data_dir)[SONGPLAYS].read()
+    events, catalog = read_tables(spark, data_dir, "staging_events", "staging_songs")
+    warehouse = Warehouse.scratch(spark)
+    steps.run_steps(warehouse, steps.fill_songs(catalog), steps.fill_artists(catalog))
+    steps.run_steps(warehouse, steps.fill_songplays(events, warehouse))
+    return warehouse[SONGPLAYS].read()
 
 
 def male_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the male users, in SQL on the stored dimension.
+    """Count the male users, in SQL on the dimension as a view of the staged log.
 
     A user with several dimension rows counts once.
     """
-    warehouse = Warehouse.scratch(spark)
-    steps.run_steps(warehouse, steps.fill_users(read_table(spark, data_dir, "staging_events")))
-    return warehouse.sql("SELECT count(DISTINCT user_id) AS male_users FROM users WHERE gender = 'M'")
+    dimensions.users(read_table(spark, data_dir, "staging_events")).createOrReplaceTempView(USERS.name)
+    return spark.sql("SELECT count(*) AS male_users FROM (SELECT DISTINCT user_id FROM users WHERE gender = 'M')")
 
 
 def mobile_agents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the mobile user agents, in SQL on the stored fact.
+    """List the mobile user agents, in SQL on the fact as a view of the staged tables.
 
     These are the clients that a change to the mobile app must keep working.
     """
-    warehouse = _warehouse_with_fact(spark, data_dir)
-    return warehouse.sql("SELECT DISTINCT user_agent FROM songplays WHERE user_agent ILIKE '%mobile%'")
+    numbered = _staged_fact(spark, data_dir).select(F.monotonically_increasing_id().alias(SONGPLAYS.identity), "*")
+    numbered.createOrReplaceTempView(SONGPLAYS.name)
+    return spark.sql("SELECT DISTINCT user_agent FROM songplays WHERE user_agent ILIKE '%mobile%'")
+
+
+def warehouse_sql_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open a warehouse for SQL once, and count what plain statements see as it is staged, filled, reopened and reset.
+
+    Analysts need not register a table again after a load. `rows_in_range` counts one week of the fact and one
+    decade of the songs, for which the scans skip the other data.
+    """
+    warehouse = Warehouse.scratch(spark)
+    etl.reset(warehouse)
+    warehouse.register_views()
+    seen = _counted_in_sql(spark, "created")
+
+    copies = [steps.Step(spec, read_table(spark, data_dir, spec.name)) for spec in (STAGING_EVENTS, STAGING_SONGS)]
+    steps.run_steps(warehouse, *copies)
+    seen += _counted_in_sql(spark, "staged")
+    etl.fill_star(warehouse)
+    seen += _counted_in_sql(spark, "filled")
+
+    other_session = spark.newSession()
+    Warehouse(other_session, warehouse.location).register_views()
+    seen += _counted_in_sql(other_session, "reopened")
+    etl.reset(warehouse)
+    seen += _counted_in_sql(spark, "reset")
+    return literal_rows(spark, seen, "moment string, table_name string, row_count bigint, rows_in_range bigint")
+
+
+def warehouse_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unite the existing star, the staged rows and the raw files into one star whose keys all hold.
+
+    Joins then neither lose nor multiply a play. Each stored play is returned with its user's present level, its
+    song's title and its artist's name.
+    """
+    warehouse = Warehouse.scratch(spark)
+    names = "past_songplays", "past_users", "past_songs", "past_artists", "staging_events", "staging_songs"
+    existing = consolidation.Holdings(*read_tables(spark, data_dir, *names))
+    consolidation.consolidate(warehouse, existing, etl.Delivery.from_archive(spark, data_dir))
+    return flat.with_attributes(
+        warehouse[SONGPLAYS].read(),
+        warehouse[USERS].read().selectExpr("user_id", "level AS current_level"),
+        warehouse[SONGS].read().select("song_id", "title"),
+        warehouse[ARTISTS].read().select("artist_id", "name"),
+    )
+
+
+def songplays_flat_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the existing star as one flat Parquet table, for reporting tools.
+
+    Each play appears exactly once, however many rows its dimensions hold for its keys.
+    """
+    star = read_tables(spark, data_dir, "past_songplays", "past_users", "past_songs", "past_artists")
+    return flat.export(flat.flat_songplays(*star), scratch_path(spark, "export"))
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the log, then recover from the quarantine the records that were only too long.
+
+    Every record that was set aside is listed, with its staged values if it was recovered.
+    """
+    warehouse = Warehouse.scratch(spark)
+    with ParsedRecords(read_table(spark, data_dir, "log_lines"), LOG_FORMAT) as parsed:
+        steps.run_steps(warehouse, steps.stage(parsed))
+    values = "user_id", "session_id", "ts", "page", "song", "artist", "user_agent"
+    recovered = replay.replay_overlong(warehouse).select(*replay.PLACE, F.lit("recovered").alias("outcome"), *values)
+    remaining = warehouse[LOAD_ERRORS].read().select(*replay.PLACE, F.lit("quarantined").alias("outcome"))
+    return recovered.unionByName(remaining, allowMissingColumns=True)
 
 
 def songplays_append_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,9 +244,8 @@ def songplays_append_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 
     With such ids a repeated load can be compared with the first row by row. Only the appended rows are returned.
     """
-    events, catalog = read_tables(spark, data_dir, "staging_events", "staging_songs")
-    new_rows = fact.songplays(fact.plays(events), dimensions.songs(catalog), dimensions.artists(catalog))
-    return maintenance.append_with_dense_ids(working_copy(spark, data_dir, past_songplays=SONGPLAYS), new_rows)
+    warehouse = working_copy(spark, data_dir, past_songplays=SONGPLAYS)
+    return maintenance.append_with_dense_ids(warehouse, _staged_fact(spark, data_dir))
 
 
 def songplays_sorted_layout(
@@ -181,7 +256,7 @@ def songplays_sorted_layout(
     Most questions about plays concern a stretch of time, and should cost only as much as that stretch.
     """
     songplays = Warehouse.scratch(spark)[SONGPLAYS]
-    maintenance.store_sorted(songplays, read_table(spark, data_dir, "past_songplays"))
+    maintenance.store_sorted(songplays.current(), read_table(spark, data_dir, "past_songplays"))
     return songplays.read_range(start, end)
 
 
@@ -191,7 +266,7 @@ def songs_sorted_layout(spark: SparkSession, data_dir: str, first_year: int = 19
     Both end years are included.
     """
     songs = Warehouse.scratch(spark)[SONGS]
-    maintenance.store_sorted(songs, read_table(spark, data_dir, "past_songs"))
+    maintenance.store_sorted(songs.current(), read_table(spark, data_dir, "past_songs"))
     return songs.read_range(first_year, last_year + 1)
 
 
@@ -253,7 +328,7 @@ def closed_account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
         past_users=replace(USERS, name="past_users"),
         past_songplays=replace(SONGPLAYS, name="past_songplays"),
     )
-    return erasure.erase_closed_accounts(warehouse).report
+    return erasure.erase_closed_accounts(warehouse).require_complete()
 
 
 def late_catalog_rematch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,12 +356,17 @@ def _filled_by(step: steps.Step) -> DataFrame:
     return warehouse[step.table].read()
 
 
-def _warehouse_with_fact(spark: SparkSession, data_dir: str) -> Warehouse:
+def _staged_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     events, catalog = read_tables(spark, data_dir, "staging_events", "staging_songs")
-    warehouse = Warehouse.scratch(spark)
-    steps.run_steps(warehouse, steps.fill_songs(catalog), steps.fill_artists(catalog))
-    steps.run_steps(warehouse, steps.fill_songplays(events, warehouse))
-    return warehouse
+    return fact.songplays(fact.plays(events), dimensions.songs(catalog), dimensions.artists(catalog))
+
+
+def _counted_in_sql(spark: SparkSession, moment: str) -> list[Row]:
+    def counting(table: str) -> str:
+        in_range = f"(SELECT count(*) FROM {table} WHERE {_RANGES[table]})" if table in _RANGES else "NULL"
+        return f"SELECT '{moment}', '{table}', count(*), {in_range} FROM {table}"
+
+    return spark.sql(" UNION ALL ".join(counting(spec.name) for spec in CORE_TABLES)).collect()
 
 
 def _table_sizes(warehouse: Warehouse, column: str) -> DataFrame:

@@ -38,11 +38,12 @@ def recover(warehouse: Warehouse, songs: DataFrame, artists: DataFrame) -> DataF
     """
     waiting, matches, songplays = warehouse[WAITING_PLAYS], warehouse[REMATCHED_CREDITS], warehouse[SONGPLAYS]
     batch = Batch(WRITER, waiting.last_batch(WRITER) + 1)
-    plays = waiting.read()
-    matches.replace(fact.with_ids(plays.select(*CREDIT).distinct(), songs, artists), batch)
+    parked = waiting.current()
+    plays = parked.read()
+    matches.current().replace(fact.with_ids(plays.select(*CREDIT).distinct(), songs, artists), batch)
     matched = matches.read()
     commit_in_order(
         songplays.appending(lookup_join(plays, matched, CREDIT), batch),
-        waiting.replacing(lookup_join(plays, matched, CREDIT, "anti"), batch),
+        parked.replacing(lookup_join(plays, matched, CREDIT, "anti"), batch),
     )
-    return songplays.read_folders(songplays.batches_of(WRITER)[batch.number].added_folders)
+    return songplays.written_by(WRITER).added()

@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.partitioning import sort_by_time
 from playmart.schema import ARTISTS, LOAD_ERRORS, REJECTED_ROWS, SONGPLAYS, SONGS, TIME, USERS
 from playmart.sources.records import ParsedRecords
 from playmart.star import dimensions, fact
 from playmart.warehouse import Batch, TableSpec, Warehouse, Write, commit_in_order
 
-# The writer under whose name a full load commits its steps.
-FULL_LOAD = "load"
-
 
 class Step(NamedTuple):
-    """Rows for a table and, if it can refuse any, rows for a quarantine."""
+    """Rows for a table and, if it can refuse any, rows for a quarantine.
+
+    Rows that are costly to derive and will be sorted by time can name cheaper ones that they are `timed_like`.
+    """
 
     table: TableSpec
     rows: DataFrame
     quarantine: TableSpec | None = None
     set_aside: DataFrame | None = None
+    timed_like: DataFrame | None = None
 
 
 class LoadAborted(ValueError):
@@ -36,7 +39,7 @@ class LoadAborted(ValueError):
 
 def stage(parsed: ParsedRecords) -> Step:
     """Stage the good records of a source; the bad ones go to the load errors."""
-    return Step(parsed.format.table, parsed.good(), LOAD_ERRORS, parsed.bad())
+    return Step(parsed.format.table, parsed.good("file_path"), LOAD_ERRORS, parsed.bad())
 
 
 def fill_users(events: DataFrame) -> Step:
@@ -60,19 +63,26 @@ def fill_time(events: DataFrame) -> Step:
     return Step(TIME, dimensions.time(events))
 
 
+def fill_dimensions(events: DataFrame, catalog: DataFrame) -> list[Step]:
+    return [fill_users(events), fill_songs(catalog), fill_artists(catalog), fill_time(events)]
+
+
 def fill_songplays(events: DataFrame, warehouse: Warehouse) -> Step:
     """Fill the fact against the songs and artists stored at this moment; plays without a time are set aside."""
-    rows = fact.songplays(fact.plays(events), warehouse[SONGS].read(), warehouse[ARTISTS].read())
-    return Step(SONGPLAYS, rows, REJECTED_ROWS, _incomplete(fact.plays_without_time(events), SONGPLAYS))
+    plays = fact.plays(events)
+    rows = fact.songplays(plays, warehouse[SONGS].read(), warehouse[ARTISTS].read())
+    return Step(SONGPLAYS, rows, REJECTED_ROWS, _incomplete(fact.plays_without_time(events), SONGPLAYS), plays)
 
 
-def run_steps(warehouse: Warehouse, *steps: Step, batch: Batch | None = None, strict: bool = False) -> None:
-    """Carry out independent steps side by side. Each commits alone, in the order given.
+def run_steps(
+    warehouse: Warehouse, *steps: Step, batch: Batch | None = None, strict: bool = False, ahead: Sequence[Write] = ()
+) -> None:
+    """Carry out independent steps side by side. Each commits alone, in the order given, after the writes `ahead`.
 
     With a `batch`, whatever was committed under it before is skipped. With `strict`, the first thing
     that would be set aside raises `LoadAborted` instead, after the steps before it have committed.
     """
-    writes: list[Write] = []
+    writes = list(ahead)
     for step in steps:
         if warehouse[step.table].holds(batch):
             continue
@@ -84,7 +94,11 @@ def run_steps(warehouse: Warehouse, *steps: Step, batch: Batch | None = None, st
             # Steps share a quarantine, so each writes to it under a name of its own.
             own_batch = Batch(f"{batch.writer}/{step.table.name}", batch.number) if batch else None
             writes.append(warehouse[step.quarantine].appending(step.set_aside, own_batch))
-        writes.append(warehouse[step.table].appending(step.rows, batch))
+        if step.timed_like is None:
+            writes.append(warehouse[step.table].appending(step.rows, batch))
+        else:
+            rows = sort_by_time(step.rows, step.table.sort_by, step.timed_like)
+            writes.append(warehouse[step.table].appending(rows, batch).in_given_order())
     commit_in_order(*writes)
 
 

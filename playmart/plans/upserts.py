@@ -9,7 +9,7 @@ from playmart.operators.merge import upsert
 from playmart.operators.ranking import greatest_per_key
 from playmart.schema import SONGS, USERS
 from playmart.scratch import materialize
-from playmart.warehouse import Table, Warehouse
+from playmart.warehouse import Snapshot, TableSpec, Warehouse
 
 # Where rows compete for a key, the greatest by these columns wins, whatever their order of arrival.
 USER_PRECEDENCE = ("level", "first_name", "last_name", "gender")
@@ -19,22 +19,33 @@ SONG_PRECEDENCE = ("year", "duration", "title", "artist_id")
 
 def merge_users(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """Bring each stored user to their latest logged state. Return the merged rows with an `action`."""
-    users = warehouse[USERS]
-    logged = events.where("user_id IS NOT NULL").withColumn("ts", time_or_null("ts"))
-    target = greatest_per_key(users.read(), ["user_id"], USER_PRECEDENCE)
-    return _merge(users, target, greatest_per_key(logged, ["user_id"], EVENT_PRECEDENCE))
+    users = warehouse[USERS].current()
+    return _store(users, merged_users(users.read(), events))
 
 
 def merge_songs(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
     """Apply a catalogue delivery to the stored songs, deleting none. Return the merged rows with an `action`."""
-    songs = warehouse[SONGS]
+    songs = warehouse[SONGS].current()
+    return _store(songs, merged_songs(songs.read(), catalog))
+
+
+def merged_users(users: DataFrame, events: DataFrame) -> DataFrame:
+    logged = events.where("user_id IS NOT NULL").withColumn("ts", time_or_null("ts"))
+    target = greatest_per_key(users, ["user_id"], USER_PRECEDENCE)
+    return _merged(USERS, target, greatest_per_key(logged, ["user_id"], EVENT_PRECEDENCE))
+
+
+def merged_songs(songs: DataFrame, catalog: DataFrame) -> DataFrame:
     delivered = catalog.where("song_id IS NOT NULL").where(SONGS.is_complete())
-    target = greatest_per_key(songs.read(), ["song_id"], SONG_PRECEDENCE)
-    return _merge(songs, target, greatest_per_key(delivered, ["song_id"], SONG_PRECEDENCE))
+    target = greatest_per_key(songs, ["song_id"], SONG_PRECEDENCE)
+    return _merged(SONGS, target, greatest_per_key(delivered, ["song_id"], SONG_PRECEDENCE))
+
+
+def _merged(spec: TableSpec, target: DataFrame, source: DataFrame) -> DataFrame:
+    return upsert(target, source, spec.primary_key, [name for name in spec.columns if name not in spec.primary_key])
 
 
-def _merge(table: Table, target: DataFrame, source: DataFrame) -> DataFrame:
-    key = table.spec.primary_key
-    merged = materialize(upsert(target, source, key, [name for name in table.spec.columns if name not in key]))
-    table.replace(merged)
+def _store(version: Snapshot, rows: DataFrame) -> DataFrame:
+    merged = materialize(rows)
+    version.replace(merged)
     return merged

@@ -6,6 +6,7 @@ from playmart.warehouse import TableSpec
 TEXT_BYTES = 256
 
 # The fields of the activity log: one row for each request to the app. Times are epoch milliseconds.
+# Rows remember their file and are stored apart by its month folder, so that a folder can be loaded anew.
 STAGING_EVENTS = TableSpec(
     "staging_events",
     {
@@ -28,6 +29,8 @@ STAGING_EVENTS = TableSpec(
         "user_agent": "string",
         "user_id": "bigint",
     },
+    origin={"file_path": "string", "line_no": "bigint"},
+    partition_by="nullif(replace(regexp_extract(file_path, '([12][0-9]{3}/[01][0-9])/'), '/', '-'), '')",
 )
 
 # The fields of a song file: one row for each file. A year of 0 means unknown.
@@ -107,14 +110,6 @@ SONGPLAYS = TableSpec(
 # In the order in which a load fills them.
 CORE_TABLES = (STAGING_EVENTS, STAGING_SONGS, USERS, SONGS, ARTISTS, TIME, SONGPLAYS)
 
-# Staged events that remember their file and line, stored apart by the month folder of the file.
-TRACED_EVENTS = TableSpec(
-    "traced_events",
-    {"file_path": "string", "line_no": "bigint", **STAGING_EVENTS.columns},
-    primary_key=("file_path", "line_no"),
-    partition_by="nullif(replace(regexp_extract(file_path, '([12][0-9]{3}/[01][0-9])/'), '/', '-'), '')",
-)
-
 # Raw records that could not be loaded.
 LOAD_ERRORS = TableSpec(
     "load_errors",

@@ -8,13 +8,18 @@ split does not know how many lines precede it. Lines read from files therefore c
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
+from playmart.scratch import scratch_table
 from playmart.warehouse.folder import Folder
 
+# Spark takes a location with any of these for a pattern.
+_GLOB_CHARACTERS = set("*?[]{}\\")
+
 
 @dataclass(frozen=True)
 class JsonFolder:
@@ -33,8 +38,11 @@ class JsonFolder:
         return f"{Folder(self.spark, self.location).uri()}/"
 
     def under(self, prefix: str) -> JsonFolder:
-        """Narrow the source to files whose path starts with `prefix`. Others are never opened."""
-        return replace(self, prefix=prefix)
+        """Narrow the source to files whose path starts with `prefix`. Only the folder that this names is listed."""
+        subfolder = unquote(prefix.removeprefix(self.uri())).rpartition("/")[0] if prefix.startswith(self.uri()) else ""
+        folder = Folder(self.spark, self.location)
+        is_listable = folder.exists(subfolder) and not _GLOB_CHARACTERS & set(subfolder)
+        return replace(self, location=folder.path(subfolder) if is_listable else self.location, prefix=prefix)
 
     def files(self) -> DataFrame:
         """List the paths of the files without opening any."""
@@ -42,10 +50,19 @@ class JsonFolder:
 
     def records(self, files: DataFrame | None = None) -> DataFrame:
         """Read the records of all files, or only of those in `files`."""
-        text = self._scan("text") if files is None else only_files(self._scan("text"), files)
+        text = self._scan("text") if files is None else self._scan("text").where(self._may_be_among(files))
         if self.whole_files:
-            return _as_single_lines(text.select("_metadata.file_path", F.col("value").alias("body")))
-        return with_provisional_line_numbers(scanned_lines(text))
+            records = _as_single_lines(text.select("_metadata.file_path", F.col("value").alias("body")))
+        else:
+            records = with_provisional_line_numbers(scanned_lines(text))
+        return _of_files(records, files)
+
+    def _may_be_among(self, files: DataFrame) -> Column:
+        """Test a file's path and age against the range of both in `files`. A scan opens no file that fails."""
+        path, modified = F.col("_metadata.file_path"), F.unix_micros("_metadata.file_modification_time")
+        wanted = self._scan("binaryFile").select(path, modified.alias("modified")).join(files, "file_path", "semi")
+        first, last, oldest = wanted.agg(F.min("file_path"), F.max("file_path"), F.min("modified")).first()
+        return path.between(first, last) & (modified >= oldest)
 
     def _scan(self, file_format: str) -> DataFrame:
         scan = self.spark.read.load(self.location, file_format, recursiveFileLookup=True, wholetext=self.whole_files)
@@ -68,21 +85,12 @@ class JsonArchive:
 
     def records(self, files: DataFrame | None = None) -> DataFrame:
         """Read the records of all files, or only of those in `files`."""
-        records = self.rows if "line_no" in self.rows.columns else _as_single_lines(self.rows)
-        return records if files is None else lookup_join(records, files.select("file_path"), ["file_path"], "semi")
+        return _of_files(self.rows if "line_no" in self.rows.columns else _as_single_lines(self.rows), files)
 
 
 RawSource = JsonFolder | JsonArchive
 
 
-def only_files(scan: DataFrame, files: DataFrame) -> DataFrame:
-    """Keep a scan from opening any file but those that `files` names once each in `file_path`.
-
-    That takes the paths as literals. They are no more than Spark lists anyway to plan the scan.
-    """
-    return scan.where(F.col("_metadata.file_path").isin([row.file_path for row in files.collect()]))
-
-
 def scanned_lines(text: DataFrame) -> DataFrame:
     """Give the lines of a text scan, in batch or as a stream, their `file_path` and `split_start`."""
     split_start = F.col("_metadata.file_block_start").alias("split_start")
@@ -109,5 +117,11 @@ def settle_line_numbers(rows: DataFrame, all_lines: DataFrame) -> DataFrame:
     return settled.drop("split_start", "shift")
 
 
+def _of_files(records: DataFrame, files: DataFrame | None) -> DataFrame:
+    if files is None:
+        return records
+    return lookup_join(records, scratch_table(files.select("file_path")), ["file_path"], "semi")
+
+
 def _as_single_lines(files: DataFrame) -> DataFrame:
     return files.select("file_path", F.lit(1).cast("bigint").alias("line_no"), "body")

@@ -19,18 +19,21 @@ from playmart.functions.columns import evaluated_once
 from playmart.functions.text import cut_to_bytes, is_blank
 from playmart.operators.partitioning import spread
 from playmart.schema import LOAD_ERRORS, TEXT_BYTES
+from playmart.scratch import shared_folder
 from playmart.sources.formats import RecordFormat
 from playmart.sources.raw import settle_line_numbers
+from playmart.warehouse.folder import Folder
 
 _INTEGER = r"^[+-]?[0-9]+\z"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_NEXT_BARE_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
 class ParsedRecords:
     """Raw records sorted into good, bad and blank ones.
 
-    Used in a `with` block it keeps the parsed rows, so that several outputs share one parse.
+    Used in a `with` block it keeps the parsed rows in the shared folder, so that several outputs share one parse.
     """
 
     def __init__(self, records: DataFrame, record_format: RecordFormat):
@@ -45,12 +48,19 @@ class ParsedRecords:
         )
 
     def __enter__(self) -> ParsedRecords:
-        # Filled at once, or outputs that are written side by side would each parse on executors of their own.
-        self._rows.persist().count()
+        spark = self._rows.sparkSession
+        self._folder = Folder(spark, shared_folder(spark))
+        self._stored_as = self._folder.new_name("parsed-")
+        self._rows.write.parquet(self._folder.path(self._stored_as))
+        self._rows = spark.read.schema(self._rows.schema).parquet(self._folder.path(self._stored_as))
         return self
 
     def __exit__(self, *_) -> None:
-        self._rows.unpersist()
+        self._folder.remove_if_own(self._stored_as)
+
+    def files(self) -> DataFrame:
+        """List the `file_path` of the files that gave any record."""
+        return self._rows.select("file_path").distinct()
 
     def good(self, *origin: str) -> DataFrame:
         """Give the rows for the staging table, after any of `file_path` and `line_no` that are asked for."""
@@ -134,9 +144,20 @@ def _number(keys: Sequence[str], kind: str) -> Column:
         return F.when(text.rlike(_DECIMAL), text.try_cast(kind))
     # A bare number with a point was extracted by way of a double. These rare values are read again digit by digit.
     path = "$" + "".join(f'["{key}"]' for key in keys)
-    exact = F.coalesce(F.try_variant_get(F.try_parse_json("body"), path, "string"), text).try_cast("decimal(38, 19)")
-    is_whole = text.rlike(_DECIMAL) & (exact % 1 == 0)
-    return F.when(text.rlike(_INTEGER), text.try_cast(kind)).when(is_whole, exact.try_cast(kind))
+    all_quoted = F.try_parse_json(F.regexp_replace("body", _NEXT_BARE_NUMBER, '$1"$2"'))
+    written = F.trim(F.try_variant_get(all_quoted, path, "string"))
+    whole = F.transform(F.array(F.coalesce(written, text)), lambda number: _whole_number(number, kind))[0]
+    return F.when(text.rlike(_INTEGER), text.try_cast(kind)).when(text.rlike(_DECIMAL), whole)
+
+
+def _whole_number(text: Column, kind: str) -> Column:
+    """Convert a decimal number unless, with its exponent applied, any digit but 0 follows the point."""
+    digits = F.regexp_replace(text, "[eE].*|[^0-9]", "")
+    places = F.length(F.regexp_extract(text, "^[+-]?([0-9]*)", 1))
+    exponent = F.zeroifnull(F.regexp_extract(text, "[eE](.*)", 1).try_cast("double"))
+    significant = F.length(F.rtrim(digits, F.lit("0")))
+    value = text.try_cast("decimal(38, 0)").try_cast(kind)
+    return F.when(significant == 0, F.lit(0).cast(kind)).when(significant <= places + exponent, value)
 
 
 def _text_fields(chains: Sequence[Sequence[str]]) -> list[StructField]:

@@ -44,7 +44,7 @@ def merge_spells(warehouse: Warehouse, plays: DataFrame, batch: Batch) -> None:
     Plays in the same half hour of the clock always belong together and are reduced to one piece first.
     So the window sees at most 96 rows for each day of a user, however much they play.
     """
-    spells = warehouse[LISTENING_SPELLS]
+    spells = warehouse[LISTENING_SPELLS].current()
     pieces = (
         plays.groupBy("user_id", floor_div("ts", QUIET_MS))
         .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("plays"))

@@ -47,7 +47,7 @@ SLIDE_PLAYS = TableSpec(
 
 def count_hourly_plays(warehouse: Warehouse, plays: DataFrame, batch: Batch) -> None:
     """Add plays to their hour and level. A listener is added only where they have not been counted before."""
-    hours, counted = warehouse[HOURLY_PLAYS], warehouse[HOURLY_LISTENERS]
+    hours, counted = warehouse[HOURLY_PLAYS].current(), warehouse[HOURLY_LISTENERS]
     hour_start = to_timestamp(floor_to("ts", HOUR_MS)).alias("hour_start")
     per_user = plays.groupBy(hour_start, "level", "user_id").agg(F.count("*").alias("plays"))
     arrivals = Arrivals.computed_once(per_user, HOURLY_PLAYS.partition_by)
@@ -69,7 +69,7 @@ def update_trending_songs(warehouse: Warehouse, plays: DataFrame, batch: Batch)
     Counts only grow, so a window's new chart is made of its old chart and the songs that were just
     played. Only those need their full count; for any other song, a count that is too low does no harm.
     """
-    chart, history = warehouse[TRENDING_SONGS], warehouse[SLIDE_PLAYS]
+    chart, history = warehouse[TRENDING_SONGS].current(), warehouse[SLIDE_PLAYS]
     additions = plays.groupBy(floor_to("ts", SLIDE_MS).alias("slide_ms"), *CREDIT).agg(F.count("*").alias("plays"))
     slides = Arrivals.computed_once(additions, SLIDE_PLAYS.partition_by)
     windows = Arrivals(_in_windows(slides.rows), slides.count * SLIDES_PER_WINDOW, slides.weeks_around)

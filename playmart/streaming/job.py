@@ -28,15 +28,15 @@ class StreamJob:
     keep: Callable[[DataFrame], DataFrame] | None = None
 
     def start(self, stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-        """Go on from where the job last stopped in this warehouse.
+        """Go on from where the job last stopped in this warehouse, or start over if its table was dropped since.
 
         With `every`, such as '5 minutes', it keeps running. Without, it ends when the input is used up.
         """
-        writer = f"stream/{self.name}"
+        writer, dropped_at = f"stream/{self.name}", warehouse[self.table].commits.latest().dropped_at
         needed = (self.keep(stream) if self.keep else stream).select(*self.columns)
         return (
             needed.writeStream.foreachBatch(lambda rows, number: self.apply(warehouse, rows, Batch(writer, number)))
-            .option("checkpointLocation", f"{warehouse.location}/_streams/{self.name}")
+            .option("checkpointLocation", f"{warehouse.location}/_streams/{self.name}/{dropped_at}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
         )

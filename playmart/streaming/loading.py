@@ -2,28 +2,38 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+import operator
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from playmart.operators.ranking import greatest_per_key
 from playmart.plans import steps
 from playmart.plans.upserts import EVENT_PRECEDENCE
-from playmart.schema import LOAD_ERRORS, SONGPLAYS, STAGING_EVENTS, TRACED_EVENTS, USERS
+from playmart.schema import LOAD_ERRORS, SONGPLAYS, STAGING_EVENTS, USERS
+from playmart.scratch import materialize
 from playmart.sources.formats import LOG_FORMAT
 from playmart.sources.raw import with_provisional_line_numbers
 from playmart.sources.records import ParsedRecords
 from playmart.star.events import CREDIT, PLAY_PAGE, on_page, user_events
 from playmart.star.fact import PLAY_ATTRIBUTES
 from playmart.streaming.job import StreamJob
-from playmart.streaming.state import Arrivals, week_of_ms
-from playmart.warehouse import Batch, TableSpec, Warehouse
+from playmart.streaming.state import Arrivals, day_of_ms
+from playmart.warehouse import Batch, Snapshot, TableSpec, Warehouse
 
-DISTINCT_EVENTS = replace(STAGING_EVENTS, name="distinct_events", partition_by=week_of_ms("ts"))
+DISTINCT_EVENTS = TableSpec("distinct_events", STAGING_EVENTS.columns, partition_by=day_of_ms("ts"))
+# A scan is given the arrivals' span of time for each of up to this many days, and else reads their days whole.
+MAX_PUSHED_SPANS = 100
 
 # The users dimension, with the position of the event that each row stems from.
+USER_BUCKETS = 32
 CURRENT_USERS = TableSpec(
-    "current_users", {**USERS.columns, "ts": "bigint", "item_in_session": "int"}, primary_key=("user_id",)
+    "current_users",
+    {**USERS.columns, "ts": "bigint", "item_in_session": "int"},
+    primary_key=("user_id",),
+    partition_by=f"pmod(xxhash64(user_id), {USER_BUCKETS})",
 )
 
 
@@ -31,7 +41,7 @@ def stage_lines(warehouse: Warehouse, lines: DataFrame, batch: Batch) -> None:
     """Append good raw lines to staging and bad ones to the quarantine, both with their origin."""
     records = lines if "line_no" in lines.columns else with_provisional_line_numbers(lines)
     with ParsedRecords(records, LOG_FORMAT) as parsed:
-        step = steps.Step(TRACED_EVENTS, parsed.good("file_path", "line_no"), LOAD_ERRORS, parsed.bad())
+        step = steps.Step(STAGING_EVENTS, parsed.good("file_path", "line_no"), LOAD_ERRORS, parsed.bad())
         steps.run_steps(warehouse, step, batch=batch)
 
 
@@ -41,24 +51,54 @@ def append_songplays(warehouse: Warehouse, events: DataFrame, batch: Batch) -> N
 
 
 def upsert_users(warehouse: Warehouse, events: DataFrame, batch: Batch) -> None:
-    """Keep each user's latest state. Stored rows compete with the arrivals, so a late event cannot win."""
-    users = warehouse[CURRENT_USERS]
-    users.replace(greatest_per_key(users.read().unionByName(events), ["user_id"], EVENT_PRECEDENCE), batch)
+    """Keep each user's latest state, rewriting only the buckets of the users who arrive.
+
+    Stored rows compete with the arrivals, so a late event cannot win. What this run has replaced is
+    removed one batch later, which leaves readers that long to finish.
+    """
+    table = warehouse[CURRENT_USERS]
+    table.purge()
+    users, arrivals = table.current(), materialize(greatest_per_key(events, ["user_id"], EVENT_PRECEDENCE))
+    buckets = table.partitions_of(arrivals)
+    latest = greatest_per_key(users.read(buckets).unionByName(arrivals), ["user_id"], EVENT_PRECEDENCE)
+    users.replace(_gathered(latest, CURRENT_USERS), batch, buckets)
 
 
 def append_unseen(warehouse: Warehouse, events: DataFrame, batch: Batch) -> None:
-    """Append the events that were not delivered before. A repeat has the same time, so it lies in the same week."""
+    """Append the events that were not delivered before."""
     table = warehouse[DISTINCT_EVENTS]
-    arrivals = Arrivals.as_scanned(events, DISTINCT_EVENTS.partition_by)
-    possible_originals = arrivals.narrow_files(table.read(arrivals.weeks), ["user_id", "ts"])
-    table.append(arrivals.absent_from(possible_originals), batch)
+    day = F.expr(DISTINCT_EVENTS.partition_by).cast("string").alias("day")
+    spans = events.groupBy(day).agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.count("*").alias("rows"))
+    days = spans.collect()
+    arrivals = Arrivals(events, sum(span.rows for span in days))
+    unseen = arrivals.absent_from(possible_originals(table.current(), arrivals, days))
+    table.append(_gathered(unseen, DISTINCT_EVENTS), batch)
+
+
+def possible_originals(stored: Snapshot, arrivals: Arrivals, days: Sequence[Row]) -> DataFrame:
+    """Narrow the stored events to those that arrivals may repeat, given the `first` and `last` time of each `day`.
+
+    A repeat has the user and time of its original. These two columns are searched first, so a late
+    event that is no repeat does not cause the other columns of its day to be read.
+    """
+    spans = [F.col("ts").between(span.first, span.last) for span in days]
+    in_spans = reduce(operator.or_, spans, F.isnull("ts")) if len(days) <= MAX_PUSHED_SPANS else F.lit(True)
+    suspects = stored.partitions_holding(
+        lambda rows: arrivals.narrow(rows.where(in_spans), ["user_id", "ts"]), among=[span.day for span in days]
+    )
+    return stored.read(suspects).where(in_spans)
+
+
+def _gathered(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Bring each partition's rows together, so that not every task writes a file to each. Large ones are split."""
+    return rows.withColumn("_partition", F.expr(spec.partition_by)).hint("rebalance", "_partition")
 
 
 def _on_play_page(events: DataFrame) -> DataFrame:
     return events.where(on_page(PLAY_PAGE))
 
 
-LOG_INGEST = StreamJob("log_ingest", TRACED_EVENTS, stage_lines)
+LOG_INGEST = StreamJob("log_ingest", STAGING_EVENTS, stage_lines)
 DEDUP_EVENTS = StreamJob("dedup_events", DISTINCT_EVENTS, append_unseen)
 USERS_CURRENT = StreamJob("users_current", CURRENT_USERS, upsert_users, ("user_id", *EVENT_PRECEDENCE), user_events)
 FACT_FEED = StreamJob(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.plans import steps
-from playmart.schema import LOAD_ERRORS, USERS
+from playmart.schema import LOAD_ERRORS, STAGING_EVENTS, USERS
 from playmart.sources.dataset import read_table
 from playmart.streaming import behaviour, counters, loading
 from playmart.streaming.inputs import replay
@@ -20,8 +20,8 @@ def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     Each line is stored exactly once with its file and number, also across restarts.
     """
     warehouse = Warehouse.scratch(spark)
-    staged = loading.LOG_INGEST.catch_up(replay(spark, data_dir, "log_lines"), warehouse)
-    origin = ("file_path", "line_no")
+    loading.LOG_INGEST.catch_up(replay(spark, data_dir, "log_lines"), warehouse)
+    staged, origin = warehouse[STAGING_EVENTS].current().read(), STAGING_EVENTS.origin
     good = staged.select(*origin, F.lit("staged").alias("outcome"), "user_id", "session_id", "ts", "page", "song")
     bad = warehouse[LOAD_ERRORS].read().select(*origin, F.lit("quarantined").alias("outcome"))
     return good.unionByName(bad, allowMissingColumns=True)

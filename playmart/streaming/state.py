@@ -1,4 +1,4 @@
-"""Looking up a micro-batch in tables that are stored by week."""
+"""Looking up a micro-batch in tables that are stored by week or by day."""
 
 from __future__ import annotations
 
@@ -12,34 +12,39 @@ from pyspark.sql import functions as F
 from playmart.functions.epoch import CALENDAR_END_MS, DAY_MS
 from playmart.operators.joins import fits_broadcast
 from playmart.scratch import materialize, measured
-from playmart.sources.raw import only_files
 
 # Up to this many keys of a micro-batch are broadcast, at 8 bytes each. A larger one is joined by shuffle.
 MAX_BROADCAST_KEYS = 5_000_000
 
 
 def week_of_timestamp(column: str) -> str:
-    """Give the `partition_by` that names the Monday of a column's week.
-
-    Times from broken clocks share one week at either end of this century, which bounds the partitions.
-    """
-    plausible = f"least(greatest(CAST({column} AS DATE), DATE '1999-12-27'), DATE '2100-01-04')"
-    return f"CAST(trunc({plausible}, 'week') AS STRING)"
+    """Give the `partition_by` that names the Monday of a column's week."""
+    return f"CAST(trunc({_plausible_day(column)}, 'week') AS STRING)"
 
 
 def week_of_ms(column: str) -> str:
     """Give the same `partition_by` for a column of epoch milliseconds."""
+    return week_of_timestamp(day_of_ms(column))
+
+
+def day_of_ms(column: str) -> str:
+    """Give the `partition_by` that names the day of a column of epoch milliseconds."""
     day_number = f"CAST(least(greatest({column}, 0), {CALENDAR_END_MS}) div {DAY_MS} AS INT)"
-    return week_of_timestamp(f"date_from_unix_date({day_number})")
+    return _plausible_day(f"date_from_unix_date({day_number})")
+
+
+def _plausible_day(moment: str) -> str:
+    """Times from broken clocks share one day at either end of this century, which bounds the partitions."""
+    return f"least(greatest(CAST({moment} AS DATE), DATE '1999-12-27'), DATE '2100-01-04')"
 
 
 @dataclass(frozen=True)
 class Arrivals:
-    """The rows of a micro-batch, with their number and the weeks in which they lie."""
+    """The rows of a micro-batch, with their number and, where it matters, the weeks in which they lie."""
 
     rows: DataFrame
     count: int
-    weeks: list[str]
+    weeks: Sequence[str] = ()
 
     @classmethod
     def computed_once(cls, rows: DataFrame, week: str) -> Arrivals:
@@ -48,12 +53,6 @@ class Arrivals:
         rows, seen = measured(materialize, rows, count=F.count("*"), weeks=weeks)
         return cls(rows, seen["count"], seen["weeks"].split())
 
-    @classmethod
-    def as_scanned(cls, rows: DataFrame, week: str) -> Arrivals:
-        """Take rows straight from the source, which are cheaper to read again than to store."""
-        count, weeks = rows.agg(F.count("*"), F.collect_set(F.expr(week))).first()
-        return cls(rows, count, weeks)
-
     @property
     def weeks_around(self) -> list[str]:
         """The weeks of the rows, and those just before and after them."""
@@ -64,15 +63,10 @@ class Arrivals:
 
         This only saves work: rows with other keys may remain.
         """
-        is_worthwhile = self.count <= MAX_BROADCAST_KEYS and not fits_broadcast(stored)
-        return self._with_arriving_key(stored, keys) if is_worthwhile else stored
-
-    def narrow_files(self, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Drop the stored files in which no row has the `keys` of an arrival. Their other columns are never read."""
-        if fits_broadcast(stored):
+        if self.count > MAX_BROADCAST_KEYS or fits_broadcast(stored):
             return stored
-        matches = self._with_arriving_key(stored.select(*keys, "_metadata.file_path"), keys)
-        return only_files(stored, matches.select("file_path").distinct())
+        key = F.xxhash64(*keys).alias("_key")
+        return stored.select("*", key).join(F.broadcast(self.rows.select(key)), "_key", "semi").drop("_key")
 
     def absent_from(self, stored: DataFrame) -> DataFrame:
         """Give the distinct arrivals, cut to the columns of `stored`, that equal no stored row. Nulls are equal.
@@ -83,9 +77,3 @@ class Arrivals:
         known = self.narrow(stored, stored.columns).withColumn("_is_new", F.lit(False))
         verdicts = new.unionByName(known).groupBy(*stored.columns).agg(F.bool_and("_is_new").alias("_is_new"))
         return verdicts.where("_is_new").drop("_is_new")
-
-    def _with_arriving_key(self, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-        key = F.xxhash64(*keys).alias("_key")
-        arriving = self.rows.select(key)
-        lookup = F.broadcast(arriving) if self.count <= MAX_BROADCAST_KEYS else arriving.distinct()
-        return stored.select("*", key).join(lookup, "_key", "semi").drop("_key")

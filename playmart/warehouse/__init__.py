@@ -1,10 +1,10 @@
-"""Stored tables: plain Parquet that Spark writes and reads, made visible one whole write at a time.
+"""Stored tables: plain Parquet or ORC that Spark writes and reads, made visible one whole write at a time.
 
 Spark's own overwrite deletes before it writes, and a repeated append repeats its rows. So tables
 follow the write-audit-publish pattern. Spark writes new rows to a folder of their own, where no reader
 looks. If they pass the checks, one small commit file lists the folders that now make up the table::
 
-    <table>/data/<write>/[part=<value>/]*.parquet
+    <table>/data/<write>/[part=<value>/]*.parquet or *.orc
     <table>/commits/<version>.json
 
 Stored files never change, so a DataFrame keeps showing the version it was read from. A table has one
@@ -13,7 +13,15 @@ writer at a time.
 
 from playmart.warehouse.commits import Batch, Commit
 from playmart.warehouse.spec import TableSpec
-from playmart.warehouse.table import Audit, ConcurrentChange, MissingRequiredValue, Table, Write, commit_in_order
+from playmart.warehouse.table import (
+    Audit,
+    ConcurrentChange,
+    MissingRequiredValue,
+    Snapshot,
+    Table,
+    Write,
+    commit_in_order,
+)
 from playmart.warehouse.warehouse import Warehouse
 
 __all__ = [
@@ -22,6 +30,7 @@ __all__ = [
     "Commit",
     "ConcurrentChange",
     "MissingRequiredValue",
+    "Snapshot",
     "Table",
     "TableSpec",
     "Warehouse",

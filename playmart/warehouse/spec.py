@@ -20,10 +20,12 @@ class TableSpec:
         required: Columns that may not hold null. Every write enforces this.
         primary_key: Recorded, not enforced; `playmart.quality.keys` reports violations.
         foreign_keys: For each column, the table whose key of the same name it points to. Recorded, not enforced.
-        identity: A column that gets fresh unique numbers when the written rows lack it.
+        identity: A column that gets fresh unique numbers where the written rows lack it or hold null.
         sort_by: The column by which each write is ordered, so that range queries skip most of the data.
         partition_by: Instead of that, a SQL expression with few values, all usable as folder names. Rows
             are stored apart by its value, and each such partition can be read or replaced alone.
+        origin: Further columns that tell where a row came from, null where a write does not know. Readers
+            of the table do not see them; jobs that work on a `Snapshot` do.
     """
 
     name: str
@@ -34,6 +36,7 @@ class TableSpec:
     identity: str | None = None
     sort_by: str | None = None
     partition_by: str | None = None
+    origin: dict[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         named = {*self.required, *self.primary_key, *self.foreign_keys, self.identity, self.sort_by} - {None}
@@ -52,6 +55,16 @@ class TableSpec:
         """The schema as text for Spark's readers."""
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    @property
+    def stored_ddl(self) -> str:
+        """The schema of the files, which includes the `origin`."""
+        return ", ".join(f"{name} {kind}" for name, kind in (self.columns | self.origin).items())
+
+    @property
+    def file_format(self) -> str:
+        """Parquet, unless the table is sorted by a timestamp without zone: Spark skips data by those only in ORC."""
+        return "orc" if self.columns.get(self.sort_by) == "timestamp_ntz" else "parquet"
+
     @property
     def text_columns(self) -> list[str]:
         return [name for name, kind in self.columns.items() if kind == "string"]

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import time
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +26,6 @@ Audit = Callable[[str, DataFrame], None]
 
 _WRITE_SUCCESS_FILE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _PART = "part"
-# Spark's Parquet reader skips data by dates, but not by timestamps without zone. So a table sorted by
-# such a timestamp also stores its date, which in sorted files takes next to no space.
-_SORT_DATE = "_sort_date"
 
 
 class MissingRequiredValue(ValueError):
@@ -58,13 +57,27 @@ class Table:
 
     def create(self) -> None:
         """Create the table empty, unless it exists."""
-        if not self.exists():
-            self.commits.publish(Commit("create", asdict(self.spec)), after=self.commits.latest())
+        before = self.commits.latest()
+        if before.operation == "drop":
+            self.publish(Commit("create", asdict(self.spec), dropped_at=before.dropped_at), after=before)
 
     def drop(self) -> None:
         """Drop the table, if it exists. Its files are retired; see `purge`."""
-        if self.exists():
-            self.commits.publish(Commit("drop"), after=self.commits.latest())
+        before = self.commits.latest()
+        if before.operation != "drop":
+            self.publish(Commit("drop", dropped_at=before.version + 1), after=before)
+
+    def publish(self, commit: Commit, after: Commit) -> Commit:
+        """Store the next version, and move the table's `shared_view` on to it if anyone has asked for that."""
+        published = self.commits.publish(commit, after)
+        if self.spark.catalog.tableExists(f"global_temp.{self._view_name()}"):
+            self.shared_view()
+        return published
+
+    def shared_view(self) -> str:
+        """Name a view that all sessions of the application see, and that follows every commit made in it."""
+        self.read().createOrReplaceGlobalTempView(self._view_name())
+        return f"global_temp.{self._view_name()}"
 
     def last_batch(self, writer: str, default: int = 0) -> int:
         """Give the highest batch number that a writer has committed."""
@@ -74,10 +87,22 @@ class Table:
         """Tell whether a batch has been committed before."""
         return batch is not None and self.last_batch(batch.writer, default=-1) >= batch.number
 
-    def batches_of(self, writer: str) -> dict[int, Commit]:
-        """Give a writer's commits by their batch numbers."""
-        own = (commit for commit in self.commits.since_creation() if commit.writer == writer)
-        return {commit.last_batches[writer]: commit for commit in own}
+    def current(self) -> Snapshot:
+        """Give the latest version, to read it and perhaps rewrite it."""
+        return Snapshot(self, self.commits.latest())
+
+    def written_by(self, writer: str) -> Snapshot:
+        """Give the version that a writer's last batch made."""
+        return Snapshot(self, self.commits.read(self.commits.latest().last_versions[writer]))
+
+    def batches_of(self, writer: str) -> dict[int, Snapshot]:
+        """Give the versions that a writer made, by batch number. Those of other writers are stepped over."""
+        versions, commit = {}, self.commits.latest()
+        while writer in commit.last_versions:
+            made = Snapshot(self, self.commits.read(commit.last_versions[writer]))
+            versions[commit.last_batches[writer]] = made
+            commit = made.previous().commit
+        return dict(reversed(versions.items()))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """Read the current rows of all partitions or of some."""
@@ -87,20 +112,15 @@ class Table:
         """Read the rows that the latest commit added."""
         return self.read_folders(self.commits.latest().added_folders)
 
-    def read_folders(self, folders: Iterable[str]) -> DataFrame:
-        """Read the `folders` of a commit to see that version, or its `added_folders` to see what it added."""
-        return self._scan(folders, self.spec.ddl)
+    def read_folders(self, folders: Iterable[str], with_origin: bool = False) -> DataFrame:
+        """Read any of the folders that a commit lists."""
+        reader = self.spark.read.schema(self.spec.stored_ddl if with_origin else self.spec.ddl)
+        return reader.load([self.folder.path(name) for name in folders], self.spec.file_format)
 
     def read_range(self, start: str | int, end: str | int) -> DataFrame:
-        """Read the rows whose sort column is at least `start` and below `end`, skipping the data outside."""
-        spec, folders = self.spec, self.commits.latest().folders
-        low, high = (F.lit(bound).cast(spec.columns[spec.sort_by]) for bound in (start, end))
-        if _stores_sort_date(spec):
-            dated = self._scan(folders, f"{spec.ddl}, {_SORT_DATE} date")
-            rows = dated.where(F.col(_SORT_DATE).between(low.cast("date"), high.cast("date"))).drop(_SORT_DATE)
-        else:
-            rows = self.read_folders(folders)
-        return rows.where((F.col(spec.sort_by) >= low) & (F.col(spec.sort_by) < high))
+        """Read the rows whose sort column is at least `start` and below `end`. The scan skips the data outside."""
+        low, high = (F.lit(bound).cast(self.spec.columns[self.spec.sort_by]) for bound in (start, end))
+        return self.read().where((F.col(self.spec.sort_by) >= low) & (F.col(self.spec.sort_by) < high))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """Name the partitions in which `rows` belong."""
@@ -113,22 +133,12 @@ class Table:
 
     def appending(self, rows: DataFrame, batch: Batch | None = None) -> Write:
         """Prepare an `append` for `commit_in_order`."""
-        return Write(self, rows, batch, emptied=())
-
-    def replacing(
-        self, rows: DataFrame, batch: Batch | None = None, partitions: Collection[str] | None = None
-    ) -> Write:
-        """Prepare a `replace` for `commit_in_order`."""
-        return Write(self, rows, batch, emptied=partitions)
+        return Write(self.current(), rows, batch, emptied=())
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, matching columns by name."""
         commit_in_order(self.appending(rows, batch))
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None, partitions: Collection[str] | None = None) -> None:
-        """Empty all partitions or some, and add rows, in one commit. The rows may stem from this table."""
-        commit_in_order(self.replacing(rows, batch, partitions))
-
     def purge(self) -> list[str]:
         """Remove the retired folders that this run wrote, and return the paths of those it did not.
 
@@ -145,19 +155,64 @@ class Table:
         retired = [name for name in stored if name not in live]
         return [self.folder.path(name) for name in retired if not self.folder.remove_if_own(name)]
 
-    def _scan(self, folders: Iterable[str], ddl: str) -> DataFrame:
-        return self.spark.read.schema(ddl).parquet(*map(self.folder.path, folders))
+    def _view_name(self) -> str:
+        return f"table_{hashlib.sha256(self.folder.uri().encode()).hexdigest()[:24]}"
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """One version of a table, with the `origin` of its rows. Every rewrite starts from one.
+
+    It is refused if the table has moved on from that version, however long ago that was read.
+    In a table without `partition_by`, each write counts as a partition.
+    """
+
+    table: Table
+    commit: Commit
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        return self.table.read_folders((name for name in self.commit.folders if _is_among(name, partitions)), True)
+
+    def previous(self) -> Snapshot:
+        return Snapshot(self.table, self.table.commits.read(self.commit.version - 1))
+
+    def added(self) -> DataFrame:
+        """Read the rows that were written for this version."""
+        return self.table.read_folders(self.commit.added_folders, True)
+
+    def removed(self) -> DataFrame:
+        """Read the rows of the partitions that this version replaced."""
+        return self.table.read_folders(sorted(set(self.previous().commit.folders) - set(self.commit.folders)), True)
+
+    def partitions_holding(
+        self, select: Callable[[DataFrame], DataFrame], among: Collection[str] | None = None
+    ) -> list[str]:
+        """Name the partitions, `among` some or all, of the rows that `select` keeps. It must keep their columns."""
+        rows, spec = self.read(among), self.table.spec
+        own_write = F.regexp_extract("_metadata.file_path", "(data/[^/]+)/[^/]+$", 1)
+        placed = _with_partition(rows, spec) if spec.partition_by else rows.withColumn(_PART, own_write)
+        return [name for (name,) in select(placed).select(_PART).distinct().collect()]
+
+    def replacing(
+        self, rows: DataFrame, batch: Batch | None = None, partitions: Collection[str] | None = None
+    ) -> Write:
+        """Prepare a `replace` for `commit_in_order`."""
+        return Write(self, rows, batch, emptied=None if partitions is None else set(partitions))
+
+    def replace(self, rows: DataFrame, batch: Batch | None = None, partitions: Collection[str] | None = None) -> None:
+        """Empty all partitions or some, and add rows, in one commit."""
+        commit_in_order(self.replacing(rows, batch, partitions))
 
 
 class Write:
     """One change to a table: add `rows` and take away the partitions `emptied`, where None means all."""
 
-    def __init__(self, table: Table, rows: DataFrame, batch: Batch | None, emptied: Collection[str] | None):
-        self.table = table
+    def __init__(self, base: Snapshot, rows: DataFrame, batch: Batch | None, emptied: Collection[str] | None):
+        self.table = table = base.table
         self.batch = batch
         self._rows = rows
         self._emptied = emptied
-        self._based_on = table.commits.latest()
+        self._based_on = base.commit
         self._needs_sorting = table.spec.sort_by is not None
         self._root = table.folder.new_name("data/")
         self._folders: list[str] = []
@@ -171,16 +226,16 @@ class Write:
 
     def stage(self) -> Write:
         """Write the rows out of sight and check them. The same pass counts what checks and commit need."""
-        table, spec, observation = self.table, self.table.spec, Observation()
+        table, spec, observation, started = self.table, self.table.spec, Observation(), time.perf_counter()
         measures = [F.count("*").alias("_rows"), *(F.count_if(F.isnull(name)).alias(name) for name in spec.required)]
         if spec.identity:
             measures.append(F.max(spec.identity).alias("_max_id"))
         if spec.partition_by:
             measures.append(F.array_join(F.collect_set(_PART), "/").alias("_parts"))
         writer = self._laid_out().observe(observation, *measures).write.option(_WRITE_SUCCESS_FILE, False)
-        writer.parquet(table.folder.path(self._root), partitionBy=_PART if spec.partition_by else None)
+        writer.save(table.folder.path(self._root), spec.file_format, partitionBy=_PART if spec.partition_by else None)
 
-        self._seen = seen = observation.get
+        self._seen = seen = observation.get | {"_seconds": time.perf_counter() - started}
         if violations := {name: seen[name] for name in spec.required if seen[name]}:
             raise MissingRequiredValue(spec.name, seen["_rows"], violations)
         if seen["_rows"] and spec.partition_by:
@@ -204,13 +259,17 @@ class Write:
             folders=kept + self._folders,
             added_folders=self._folders,
             added_rows=self._seen["_rows"],
+            seconds=self._seen["_seconds"],
             writer=batch.writer if batch else None,
             last_batches=before.last_batches | ({batch.writer: batch.number} if batch else {}),
+            last_versions=before.last_versions | ({batch.writer: before.version + 1} if batch else {}),
+            dropped_at=before.dropped_at,
             max_id=max({before.max_id, self._seen.get("_max_id")} - {None}, default=None),
         )
         self._may_be_visible = True
-        done = table.commits.publish(change, after=before)
-        log.info("%s %s: %d rows, finished at %s", done.operation, table.spec.name, done.added_rows, done.finished_at)
+        done = table.publish(change, after=before)
+        outcome = done.added_rows, done.seconds, done.finished_at
+        log.info("%s %s: %d rows in %.1f s, finished at %s", done.operation, table.spec.name, *outcome)
 
     def discard(self) -> None:
         """Remove what was staged, unless a commit may list it."""
@@ -219,19 +278,18 @@ class Write:
 
     def _laid_out(self) -> DataFrame:
         spec = self.table.spec
-        generated = None if spec.identity in self._rows.columns else spec.identity
-        if missing := sorted(set(spec.columns) - {*self._rows.columns, generated}):
+        rows, optional = self._rows, {spec.identity, *spec.origin} - {None}
+        if missing := sorted(set(spec.columns) - {*rows.columns, *optional}):
             raise ValueError(f"the rows for {spec.name} lack {', '.join(missing)}")
-        schema = StructType.fromDDL(spec.ddl)
-        rows = self._rows.to(StructType([field for field in schema if field.name != generated]))
+        if unknown := optional - set(rows.columns):
+            rows = rows.withColumns(dict.fromkeys(unknown, F.lit(None)))
+        rows = rows.to(StructType.fromDDL(spec.stored_ddl))
         if self._needs_sorting:
             rows = sort_across_partitions(rows, [spec.sort_by])
-        if generated:
+        if spec.identity:
             # Numbered in the writing task, so a retried task cannot collide with a finished one.
-            first_id = max(self._based_on.next_id, 0)
-            rows = rows.withColumn(generated, F.monotonically_increasing_id() + first_id).to(schema)
-        if _stores_sort_date(spec):
-            rows = rows.withColumn(_SORT_DATE, F.col(spec.sort_by).cast("date"))
+            fresh_id = F.monotonically_increasing_id() + max(self._based_on.next_id, 0)
+            rows = rows.withColumn(spec.identity, F.coalesce(spec.identity, fresh_id))
         return _with_partition(rows, spec) if spec.partition_by else rows
 
 
@@ -253,10 +311,6 @@ def commit_in_order(*writes: Write) -> None:
             write.discard()
 
 
-def _stores_sort_date(spec: TableSpec) -> bool:
-    return spec.sort_by is not None and spec.columns[spec.sort_by] == "timestamp_ntz"
-
-
 def _with_partition(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.withColumn(_PART, F.coalesce(F.expr(spec.partition_by).cast("string"), F.lit("none")))
 

@@ -36,7 +36,7 @@ class Warehouse:
 
     def publish(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content of a table, and return them as stored."""
-        self[spec].replace(rows)
+        self[spec].current().replace(rows)
         return self[spec].read()
 
     def tables(self) -> dict[str, Table]:
@@ -46,12 +46,22 @@ class Warehouse:
         specs = [TableSpec.from_dict(commit.definition) for commit in latest if commit.operation != "drop"]
         return {spec.name: self[spec] for spec in specs}
 
+    def purge(self) -> list[str]:
+        """Apply `Table.purge` to every table, dropped ones included, and return the retired folders that remain."""
+        root = Folder(self.spark, self.location)
+        unopened = {name: Table(self.spark, root.path(name), TableSpec(name, {})) for name in root.children()}
+        tables = [table for table in (unopened | self._tables).values() if table.commits.latest().version]
+        return [path for table in tables for path in table.purge()]
+
     def register_views(self) -> None:
-        """Make the current version of every table reachable by its name in this session's SQL."""
+        """Make every table reachable by its name in this session's SQL.
+
+        A name then shows each later commit of this Spark application, from whichever session, and outlasts a reset.
+        """
         for name, table in self.tables().items():
-            table.read().createOrReplaceTempView(name)
+            self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS SELECT * FROM {table.shared_view()}")
 
     def sql(self, statement: str) -> DataFrame:
-        """Run a query over the current version of the tables."""
+        """Run a query over the current version of the tables, whichever application wrote it."""
         self.register_views()
         return self.spark.sql(statement)

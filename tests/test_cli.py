@@ -2,13 +2,15 @@
 
 import json
 import re
+import shutil
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from playmart.cli import main
 from playmart.registry import QUERIES
-from playmart.schema import SONGPLAYS, SONGS, STAGING_EVENTS, TRACED_EVENTS
+from playmart.schema import SONGPLAYS, SONGS, STAGING_EVENTS
 from playmart.sources.formats import LOG_FORMAT
 from tests.support import write_files
 
@@ -34,13 +36,20 @@ def test_build_query_check_erase_compact_and_reset(run, sources, warehouse, tmp_
     paths = ["$.client.name" if path == "$.userAgent" else path for path in LOG_FORMAT.paths]
     write_files(tmp_path, {"paths.json": json.dumps({"jsonpaths": paths})})
     assert run("build", *sources, "--log-paths", tmp_path / "paths.json") == run("resume", *sources) == 0
-    assert run("load-new", *sources) == 1
+    assert run("load-new", *sources) == 0
 
     query = "SELECT user_agent, count(*) AS plays FROM songplays JOIN time USING (start_time) GROUP BY 1"
     assert run("sql", query, "--output", tmp_path / "agents") == 0
     assert pq.read_table(tmp_path / "agents").to_pylist() == [{"user_agent": "Mobile", "plays": 2}]
     assert run("check") == 0 and "foreign_key" in capsys.readouterr().out
 
+    assert run("export", "--output", tmp_path / "flat") == 0
+    assert pq.read_table(tmp_path / "flat")["title"].to_pylist() == ["Hit", "Hit"]
+
+    assert run("erase") == 1 and "users_erased" in capsys.readouterr().out
+    assert run("retired") == 0
+    for folder in capsys.readouterr().out.split():
+        shutil.rmtree(tmp_path / Path(folder).relative_to(tmp_path))
     assert run("erase") == run("compact", "songplays") == run("compact", "staging_events") == 0
     assert warehouse[SONGPLAYS].read().count() == warehouse[STAGING_EVENTS].read().count() == 1
     assert run("reset") == 0 and warehouse[SONGPLAYS].read().isEmpty()
@@ -54,12 +63,13 @@ def test_failed_loads_end_with_an_error_status_and_keep_the_tables(run, sources,
     assert warehouse[SONGPLAYS].read().count() == 2 and warehouse[SONGS].read().count() == 1
 
 
-def test_a_streamed_folder_can_be_reloaded(run, sources, warehouse, tmp_path):
+def test_a_streamed_folder_reaches_the_star_and_can_be_reloaded(run, sources, warehouse, tmp_path):
     assert run("stream", "log_ingest", "--input", sources[1]) == 0
-    assert warehouse[TRACED_EVENTS].read().count() == 3
+    assert warehouse[STAGING_EVENTS].read().count() == 3
+    assert run("load-new", *sources) == 0 and warehouse[SONGPLAYS].read().count() == 2
     write_files(tmp_path, {"logs/2025/02/a.json": json.dumps(PLAY)})
     assert run("reload", "--logs", tmp_path / "logs/2025/02") == 0
-    assert warehouse[TRACED_EVENTS].read().count() == 1
+    assert warehouse[STAGING_EVENTS].read().count() == warehouse[SONGPLAYS].read().count() == 1
 
 
 @pytest.mark.usefixtures("spark")

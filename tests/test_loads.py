@@ -7,9 +7,9 @@ import pytest
 
 from playmart.definitions import statement
 from playmart.functions.epoch import midnight_ms
-from playmart.plans import etl, incremental, log_files, queries
+from playmart.plans import etl, incremental, log_files, queries, replay, restatement, runs
 from playmart.plans.steps import LoadAborted
-from playmart.schema import CORE_TABLES, LOAD_ERRORS, REJECTED_ROWS, SONGPLAYS, TRACED_EVENTS
+from playmart.schema import CORE_TABLES, LOAD_ERRORS, REJECTED_ROWS, SONGPLAYS, STAGING_EVENTS
 from playmart.sources.raw import JsonFolder
 from playmart.warehouse import Warehouse
 from tests.support import (
@@ -27,9 +27,9 @@ FEBRUARY, MARCH = date(2025, 2, 27), date(2025, 3, 2)
 SONG = {"song_id": "S1", "title": "Hit", "duration": 200.0, "artist_id": "A1", "artist_name": "Star"}
 
 
-def play(day, user_id=1):
+def play(day, user_id=1, **fields):
     ts = day and midnight_ms(day)
-    return json.dumps({"page": "NextSong", "song": "Hit", "artist": "Star", "userId": str(user_id), "ts": ts})
+    return json.dumps({"page": "NextSong", "song": "Hit", "artist": "Star", "userId": str(user_id), "ts": ts} | fields)
 
 
 def deliver(spark, folder, log_lines, songs=(SONG,)):
@@ -42,6 +42,17 @@ def sizes(warehouse, specs=CORE_TABLES):
     return [warehouse[spec].read().count() for spec in specs]
 
 
+def stopping(warehouse, table):
+    return Warehouse(warehouse.spark, warehouse.location, stop_before_commit(table))
+
+
+def assert_equals_rebuild(warehouse, delivery):
+    rebuilt = etl.build(Warehouse.scratch(warehouse.spark), delivery)
+    for spec in (*CORE_TABLES[:-1], LOAD_ERRORS, REJECTED_ROWS):
+        assert_same_rows(warehouse[spec].read(), rebuilt[spec].read())
+    assert_is_fact(warehouse[SONGPLAYS].read(), rebuilt[SONGPLAYS].read().drop("songplay_id"))
+
+
 def test_folders_of_files_give_the_same_warehouse_as_their_archive(spark, data_dir, tmp_path):
     warehouse = etl.build_from_folders(spark, *restore_raw_files(data_dir, tmp_path), str(tmp_path / "warehouse"))
     assert_is_fact(warehouse[SONGPLAYS].read(), run_sql(data_dir, statement("fact_rows_from_json")))
@@ -53,6 +64,7 @@ def test_the_step_log_lists_the_steps_in_the_order_they_finished(spark, odd_dir)
     log = queries.etl_step_log(spark, odd_dir).orderBy("finished_at").collect()
     expected = sorted_rows(run_sql(odd_dir, statement("table_sizes_from_json")))
     assert [(step.step_no, step.table_name, step.rows_after) for step in log] == expected
+    assert all(step.seconds > 0.01 for step in log)
 
 
 def test_a_second_load_doubles_every_source_and_so_adds_eight_times_the_fact(spark, odd_dir):
@@ -75,7 +87,7 @@ def test_a_stopped_build_is_completed_without_repeating_anything(spark, warehous
     delivery = deliver(spark, tmp_path, [play(FEBRUARY), play(None), "oops"], [SONG, incomplete, {"year": "x"}])
     complete = [2, 2, 1, 1, 1, 1, 1]
     with pytest.raises(Stopped):
-        etl.build(Warehouse(spark, warehouse.location, stop_before_commit(CORE_TABLES[stopped_step].name)), delivery)
+        etl.build(stopping(warehouse, CORE_TABLES[stopped_step].name), delivery)
     assert sizes(warehouse) == complete[:stopped_step] + [0] * (7 - stopped_step)
 
     assert etl.resume(warehouse, delivery) == [spec.name for spec in CORE_TABLES[stopped_step:]]
@@ -104,19 +116,65 @@ def test_a_strict_build_stops_at_an_incomplete_row_and_keeps_earlier_steps(spark
 
 def test_new_files_are_loaded_once_even_after_a_stop(spark, warehouse, tmp_path):
     delivery = deliver(spark, tmp_path, [play(FEBRUARY), "oops"])
-    incremental.load_catalog(warehouse, delivery.songs)
     with pytest.raises(Stopped):
-        incremental.load_new_files(Warehouse(spark, warehouse.location, stop_before_commit("songplays")), delivery.logs)
+        incremental.refresh(stopping(warehouse, "songplays"), delivery)
     write_files(tmp_path / "logs", {"2025/03/b.json": f"{play(MARCH)}\n{play(FEBRUARY)}"})
 
-    assert [incremental.load_new_files(warehouse, delivery.logs) for _ in range(3)] == [1, 1, 0]
+    assert [incremental.refresh(warehouse, delivery) for _ in range(3)] == [2, 1, 0]
     assert_same_rows(incremental.growth_by_day(warehouse), [(1, FEBRUARY, 1, 1), (2, FEBRUARY, 1, 2), (2, MARCH, 1, 1)])
     assert warehouse[SONGPLAYS].read().select("songplay_id").distinct().count() == 3
     assert warehouse[LOAD_ERRORS].read().count() == 1
 
 
+def test_a_refresh_that_stops_twice_still_equals_a_rebuild_and_keeps_the_old_fact_rows(spark, warehouse, tmp_path):
+    delivery = deliver(spark, tmp_path, [play(FEBRUARY), play(None), play(FEBRUARY, song="New"), "oops"])
+    old_plays = etl.build(warehouse, delivery)[SONGPLAYS].read()
+    write_files(tmp_path / "logs", {"2025/03/b.json": f"{play(MARCH, 2)}\noops", "2025/04/c.json": play(FEBRUARY)})
+    release = {**SONG, "song_id": "S2", "title": "New", "artist_id": "A2"}
+    write_files(tmp_path / "songs", {"N/new.json": json.dumps(release), "N/again.json": json.dumps(SONG)})
+    log_files.reload_prefix(warehouse, delivery.logs, f"{delivery.logs.uri()}2025/03/")
+
+    for table in ("staging_songs", "artists"):
+        with pytest.raises(Stopped):
+            incremental.refresh(stopping(warehouse, table), delivery)
+    with pytest.raises(runs.UnfinishedRun, match="refresh"):
+        etl.load(warehouse, delivery)
+    assert incremental.refresh(warehouse, delivery) == 4
+    assert_equals_rebuild(warehouse, delivery)
+    assert_same_rows(incremental.plays_by_run(warehouse).where("run_no = 1").drop("run_no"), old_plays)
+
+
+def test_a_stopped_restatement_ends_like_a_rebuild_and_keeps_the_ids_of_other_plays(spark, warehouse, tmp_path):
+    delivery, march = deliver(spark, tmp_path, [play(FEBRUARY, 1)]), tmp_path / "logs/2025/03"
+    withdrawn = "\n".join([play(FEBRUARY, 1), play(MARCH, 2), play(None), "oops"])
+    write_files(march, {"withdrawn.json": withdrawn, "kept.json": play(MARCH, 3)})
+    kept_play = etl.build(warehouse, delivery)[SONGPLAYS].read().where("user_id = 3")
+    (march / "withdrawn.json").unlink()
+    write_files(march, {"added.json": play(date(2025, 3, 9), 4)})
+
+    prefix = f"{delivery.logs.uri()}2025/03/"
+    with pytest.raises(Stopped):
+        restatement.restate(stopping(warehouse, "songplays"), delivery.logs, prefix)
+    report = restatement.restate(warehouse, delivery.logs, prefix)
+    assert_same_rows(report.where("rows_removed + rows_added > 0"), [("songplays", 4, 2, 1, 3)])
+    assert_equals_rebuild(warehouse, delivery)
+    assert_same_rows(warehouse[SONGPLAYS].read().where("user_id = 3"), kept_play)
+    assert_same_rows(runs.loaded_files(warehouse, "log"), delivery.logs.files())
+
+
+def test_a_stopped_replay_carries_each_overlong_record_into_the_star_once(spark, warehouse, tmp_path):
+    overlong = play(FEBRUARY, 2, userAgent="é" * 200)
+    etl.build(warehouse, deliver(spark, tmp_path, [play(FEBRUARY), overlong, overlong, "oops"]))
+    with pytest.raises(Stopped):
+        replay.replay_overlong(stopping(warehouse, "load_errors"))
+    recovered = replay.replay_overlong(warehouse).select("line_no", "user_agent")
+    assert_same_rows(recovered, [(2, "é" * 128), (3, "é" * 128)])
+    assert replay.replay_overlong(warehouse).isEmpty()
+    assert sizes(warehouse, [*CORE_TABLES, LOAD_ERRORS]) == [3, 1, 2, 1, 1, 1, 3, 1]
+
+
 def test_reloading_a_month_replaces_it_and_leaves_other_months_untouched(spark, warehouse, tmp_path):
-    folder, staged = tmp_path / "logs", warehouse[TRACED_EVENTS]
+    folder, staged = tmp_path / "logs", warehouse[STAGING_EVENTS]
     logs = JsonFolder(spark, str(folder))
     write_files(folder, {"2025/02/a.json": play(FEBRUARY, 1), "2025/03/b.json": f"{play(MARCH, 2)}\noops"})
     log_files.reload_prefix(warehouse, logs, logs.uri())

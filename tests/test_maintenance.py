@@ -3,14 +3,17 @@
 from datetime import datetime
 from pathlib import Path
 
-import pyarrow.parquet as pq
+import pyarrow.dataset as ds
 import pytest
+from pyspark.sql import functions as F
 
-from playmart.plans import erasure, maintenance, rematch, upserts
+from playmart.operators.frames import literal_rows
+from playmart.plans import erasure, log_files, maintenance, rematch, upserts
 from playmart.quality.keys import constraint_report
-from playmart.schema import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, USERS
-from playmart.sources.dataset import read_table, working_copy
-from playmart.warehouse import Warehouse
+from playmart.schema import ARTISTS, LOAD_ERRORS, REJECTED_ROWS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, USERS
+from playmart.sources.dataset import SCHEMAS, read_table, working_copy
+from playmart.sources.raw import JsonArchive
+from playmart.warehouse import ConcurrentChange, Snapshot, Warehouse
 from tests.support import Stopped, assert_files_ascend, assert_same_rows, frame, stop_before_commit
 
 NOON = datetime(2024, 8, 1, 12)
@@ -82,15 +85,64 @@ def test_a_stopped_erasure_still_erases_users_whose_evidence_is_gone(spark, tmp_
 
     outcome = erasure.erase_closed_accounts(warehouse)
     assert_same_rows(outcome.report, [("songplays", 3, 1, 1), ("staging_events", 2, 2, 0)])
-    files = [path for path in tmp_path.rglob("*.parquet") if erasure.CLOSED_ACCOUNTS.name not in path.parts]
-    assert {user for path in files for user in pq.read_table(path)["user_id"].to_pylist()} == {2, None}
+    files = [path for path in tmp_path.rglob("part-*") if erasure.CLOSED_ACCOUNTS.name not in path.parts]
+    contents = [ds.dataset(path, format=path.suffix[1:]).to_table() for path in files]
+    assert {user for rows in contents for user in rows["user_id"].to_pylist()} == {2, None}
     assert outcome.retired_folders == []
 
 
 def test_an_erasure_names_the_files_of_earlier_runs_instead_of_removing_them(spark, warehouse):
     warehouse[STAGING_EVENTS].append(frame(spark, STAGING_EVENTS, [{"user_id": 1, "page": "CloseAccount"}]))
-    (retired,) = erasure.erase_closed_accounts(Warehouse(spark, warehouse.location)).retired_folders
+    outcome = erasure.erase_closed_accounts(Warehouse(spark, warehouse.location))
+    (retired,) = outcome.retired_folders
     assert Path(retired).exists() and warehouse[STAGING_EVENTS].read().isEmpty()
+    with pytest.raises(erasure.IncompleteErasure, match=Path(retired).name):
+        outcome.require_complete()
+
+
+def test_an_erasure_reaches_both_quarantines_and_keeps_the_origin_of_other_rows(spark, warehouse):
+    events = frame(spark, STAGING_EVENTS, [{"user_id": 1, "page": "CloseAccount"}, {"user_id": 12}])
+    warehouse[STAGING_EVENTS].append(events.withColumn("file_path", F.lit("2025/02/a.json")))
+    rejected = ['{"user_id":1,"location":"Town"}', '{"user_id":12}', '{"song_id":"S1"}']
+    warehouse[REJECTED_ROWS].append(frame(spark, REJECTED_ROWS, [{"row_json": row} for row in rejected]))
+    cut_off = ['{"userId": " 1", "loc', '{"userId":12', "oops"]
+    warehouse[LOAD_ERRORS].append(frame(spark, LOAD_ERRORS, [{"body": body} for body in cut_off]))
+    erasure.erase_closed_accounts(warehouse).require_complete()
+    assert_same_rows(warehouse[REJECTED_ROWS].read().select("row_json"), zip(rejected[1:]))
+    assert_same_rows(warehouse[LOAD_ERRORS].read().select("body"), zip(cut_off[1:]))
+    assert_same_rows(warehouse[STAGING_EVENTS].current().read().select("file_path"), [("2025/02/a.json",)])
+
+
+REWRITES = {
+    "dedup": (SONGPLAYS, maintenance.remove_repeated_plays),
+    "compact": (SONGPLAYS, lambda tables: maintenance.compact(tables[SONGPLAYS])),
+    "users": (USERS, lambda tables: upserts.merge_users(tables, tables[STAGING_EVENTS].read())),
+    "songs": (SONGS, lambda tables: upserts.merge_songs(tables, tables[STAGING_SONGS].read())),
+    "erasure": (STAGING_EVENTS, erasure.erase_closed_accounts),
+    "reload": (STAGING_EVENTS, lambda tables: log_files.reload_prefix(tables, no_logs(tables.spark), "2025/02/")),
+}
+
+
+def no_logs(spark):
+    return JsonArchive(literal_rows(spark, [], SCHEMAS["log_lines"]))
+
+
+@pytest.mark.parametrize(("spec", "rewrite"), REWRITES.values(), ids=REWRITES)
+def test_rows_appended_right_after_a_job_has_read_its_table_are_not_lost(spark, warehouse, monkeypatch, spec, rewrite):
+    values = {"start_time": NOON, "user_id": 1, "title": "Hit", "duration": 1.0, "page": "CloseAccount"}
+    row, read, latecomers = frame(spark, spec, [values]), Snapshot.read, [Warehouse(spark, warehouse.location)]
+    warehouse[spec].append(row)
+
+    def read_and_be_overtaken(*arguments):
+        rows = read(*arguments)
+        if latecomers:
+            latecomers.pop()[spec].append(row)
+        return rows
+
+    monkeypatch.setattr(Snapshot, "read", read_and_be_overtaken)
+    with pytest.raises(ConcurrentChange):
+        rewrite(warehouse)
+    assert warehouse[spec].read().count() == 2
 
 
 def test_waiting_plays_are_recovered_once_even_after_a_stop(spark, warehouse):

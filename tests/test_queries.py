@@ -6,7 +6,7 @@ from playmart.definitions import SQL_FILES, statement
 from playmart.registry import QUERIES
 from playmart.sources.dataset import read_table
 from playmart.star import fact
-from tests.support import assert_is_fact, assert_matches_sql, run_sql
+from tests.support import assert_is_fact, assert_matches_sql, assert_same_rows, plans_run, run_sql
 
 STATED_IN_SQL = [name for name in QUERIES if name in SQL_FILES]
 FACT_LOADS = {"songplays_fact": "fact_rows", "stream_songplays": "fact_rows", "etl_full_run": "fact_rows_from_json"}
@@ -14,10 +14,10 @@ FACT_LOADS = {"songplays_fact": "fact_rows", "stream_songplays": "fact_rows", "e
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_on_ordinary_tables(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, statement(name))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
+    with plans_run(spark) as plans:
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, statement(name))
+    unwanted = ("CartesianProduct", "NestedLoopJoin", "EvalPython")
+    assert plans and not [step for step in unwanted for plan in plans if step in plan]
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
@@ -42,3 +42,26 @@ def test_fact_on_ordinary_tables(spark, data_dir, name):
 @pytest.mark.parametrize("name", FACT_LOADS)
 def test_fact_on_odd_tables_without_broadcasts(spark, odd_dir, name):
     assert_is_fact(QUERIES[name](spark, odd_dir), run_sql(odd_dir, statement(FACT_LOADS[name])))
+
+
+def test_the_fact_load_runs_its_join_once(spark, data_dir):
+    with plans_run(spark) as plans:
+        QUERIES["songplays_fact"](spark, data_dir)
+    (joining,) = [plan for plan in plans if "HashJoin" in plan]
+    assert "rangepartitioning" not in joining
+
+
+def assert_consolidates(spark, folder):
+    plays = QUERIES["warehouse_consolidation"](spark, folder)
+    assert_same_rows(plays.drop("songplay_id"), run_sql(folder, statement("consolidated_plays")))
+    existing = read_table(spark, folder, "past_songplays")
+    assert existing.exceptAll(plays.select(*existing.columns)).isEmpty()
+
+
+def test_consolidation_on_ordinary_tables(spark, data_dir):
+    assert_consolidates(spark, data_dir)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_consolidation_on_odd_tables_without_broadcasts(spark, odd_dir):
+    assert_consolidates(spark, odd_dir)

@@ -25,6 +25,9 @@ GOOD_LOG_RECORDS = [
     ('{"ts": 9007199254740993.0}', "ts", 2**53 + 1),
     ('{"status": 2e2}', "status", 200),
     ('{"status": "-200.00"}', "status", -200),
+    ('{"status": 20000e-2}', "status", 200),
+    ('{"status": "0e-99999999999"}', "status", 0),
+    (r'{"song": "1 \" -2", "status": 200.' + "0" * 50 + "}", "status", 200),
     ('{"length": " 1.5e1 "}', "length", 15.0),
     ('{"song": 1999}', "song", "1999"),
     ('{"song": ""}', "song", ""),
@@ -53,6 +56,11 @@ BAD_LOG_RECORDS = [
     ('{"ts": 9223372036854775808}', "bad_number", "ts"),
     ('{"ts": 1700000000000.00001}', "bad_number", "ts"),
     ('{"ts": 1e30}', "bad_number", "ts"),
+    ('{"ts": "1e999999999"}', "bad_number", "ts"),
+    ('{"status": 1e-30}', "bad_number", "status"),
+    ('{"status": 1e-400}', "bad_number", "status"),
+    ('{"status": "200.00000000000000000001"}', "bad_number", "status"),
+    ('{"extra": [true, -1], "status": 200.' + "0" * 50 + "1}", "bad_number", "status"),
     ('{"userId": "x", "itemInSession": 0.5}', "bad_number", "item_in_session"),
     (json.dumps({"artist": "x" * 257, "ts": "soon"}), "bad_number", "ts"),
     (json.dumps({"song": "é" * 129, "auth": "x" * 257}), "too_long", "auth"),

@@ -9,12 +9,13 @@ from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from playmart.definitions import statement
-from playmart.functions.epoch import MINUTE_MS, midnight_ms
-from playmart.plans import steps
-from playmart.schema import LOAD_ERRORS, SONGPLAYS, STAGING_EVENTS, USERS
+from playmart.functions.epoch import DAY_MS, MINUTE_MS, midnight_ms
+from playmart.plans import etl, steps
+from playmart.schema import LOAD_ERRORS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, USERS
 from playmart.sources.dataset import read_table
 from playmart.streaming import behaviour, counters, inputs, loading
 from playmart.streaming.state import Arrivals
@@ -25,7 +26,6 @@ from tests.support import (
     frame,
     rows_scanned,
     run_sql,
-    settings,
     sorted_rows,
     stop_before_commit,
     write_files,
@@ -87,10 +87,11 @@ def test_log_files_are_staged_once_as_they_appear_however_old_they_look(spark, w
     folder = write_files(tmp_path / "logs", {"2025/02/a.json": '{"ts": 1}\n\noops\n{"ts": 4}'})
     stream = inputs.arriving_log_lines(spark, folder)
     with pytest.raises(StreamingQueryException, match="Stopped"):
-        loading.LOG_INGEST.catch_up(stream, Warehouse(spark, warehouse.location, stop_before_commit("traced_events")))
+        loading.LOG_INGEST.catch_up(stream, Warehouse(spark, warehouse.location, stop_before_commit("staging_events")))
     write_files(tmp_path / "logs", {"2025/03/b.json": '{"ts": 1}\n{"ts": 2}'})
 
-    staged = loading.LOG_INGEST.catch_up(stream, warehouse)
+    loading.LOG_INGEST.catch_up(stream, warehouse)
+    staged = warehouse[STAGING_EVENTS].current().read()
     assert_same_rows(staged.select("line_no", "ts"), [(1, 1), (4, 4), (1, 1), (2, 2)])
     assert_same_rows(warehouse[LOAD_ERRORS].read().select("line_no", "body"), [(3, "oops")])
 
@@ -99,14 +100,36 @@ def test_log_files_are_staged_once_as_they_appear_however_old_they_look(spark, w
     assert loading.LOG_INGEST.catch_up(stream, warehouse).count() == 5
 
 
-def test_arrivals_are_compared_only_with_the_files_that_hold_their_keys(spark, warehouse):
-    table = warehouse[loading.DISTINCT_EVENTS]
-    for user_id in (1, 2, None):
-        table.append(frame(spark, STAGING_EVENTS, [{"user_id": user_id, "ts": MONDAY_MS}]))
-    events = frame(spark, STAGING_EVENTS, [{"ts": MONDAY_MS}, {"user_id": 1, "ts": MONDAY_MS + 1}])
-    arrivals = Arrivals.as_scanned(events, loading.DISTINCT_EVENTS.partition_by)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert rows_scanned(arrivals.narrow_files(table.read(arrivals.weeks), ["user_id", "ts"])) == 1
+def test_a_stream_feeds_its_table_again_after_a_reset(spark, warehouse, tmp_path):
+    play = {"page": "NextSong", "user_id": 1, "ts": MONDAY_MS, "song": "Hit", "artist": "Star"}
+    song = {"song_id": "S1", "title": "Hit", "duration": 1.0, "artist_id": "A1", "artist_name": "Star"}
+    write_parquet(tmp_path / "events/0.parquet", "staging_events", [play])
+    for _ in range(2):
+        etl.reset(warehouse)
+        catalog = frame(spark, STAGING_SONGS, [song])
+        steps.run_steps(warehouse, steps.fill_songs(catalog), steps.fill_artists(catalog))
+        stream = inputs.arriving_events(spark, str(tmp_path / "events"))
+        assert loading.FACT_FEED.catch_up(stream, warehouse).count() == 1
+
+
+def test_a_batch_of_one_user_rewrites_one_bucket(spark, warehouse):
+    def folders_after(number, user_ids):
+        events = frame(spark, STAGING_EVENTS, [{"user_id": user_id, "ts": number} for user_id in user_ids])
+        loading.upsert_users(warehouse, events, Batch("test", number))
+        return set(warehouse[loading.CURRENT_USERS].commits.latest().folders)
+
+    before, after = folders_after(0, range(500)), folders_after(1, [7])
+    assert len(before) == len(after) == loading.USER_BUCKETS and len(after - before) == 1
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_arrivals_are_compared_only_with_the_days_and_times_that_hold_their_keys(spark, warehouse):
+    table, tuesday = warehouse[loading.DISTINCT_EVENTS], MONDAY_MS + DAY_MS
+    for user_id, ts in [(None, MONDAY_MS), (2, MONDAY_MS + 9), (2, tuesday), (1, tuesday + DAY_MS)]:
+        table.append(frame(spark, STAGING_EVENTS, [{"user_id": user_id, "ts": ts}]))
+    arrivals = Arrivals(frame(spark, STAGING_EVENTS, [{"ts": MONDAY_MS}, {"user_id": 1, "ts": tuesday}]), 2)
+    days = [Row(day=day, first=ts, last=ts) for day, ts in [("2025-01-06", MONDAY_MS), ("2025-01-07", tuesday)]]
+    assert rows_scanned(loading.possible_originals(table.current(), arrivals, days)) == 1
 
 
 def test_late_plays_fuse_spells_across_weeks_and_extend_very_long_ones(spark, warehouse):

@@ -63,6 +63,17 @@ def test_definitions_are_stored_with_the_tables(spark, warehouse):
     assert reopened.sql("SELECT sum(id) FROM numbers").first()[0] == 3
 
 
+def test_a_name_in_sql_shows_what_other_sessions_commit_later(spark, warehouse):
+    warehouse[NUMBERS].create()
+    warehouse.register_views()
+    other_session = spark.newSession()
+    theirs = Warehouse(other_session, warehouse.location)[NUMBERS]
+    theirs.append(other_session.range(3))
+    assert spark.sql("SELECT count(*) FROM numbers").first()[0] == 3
+    theirs.drop()
+    assert spark.sql("SELECT count(*) FROM numbers").first()[0] == 0
+
+
 @pytest.mark.parametrize("mistake", [{"required": ("typo",)}, {"sort_by": "id", "partition_by": "id"}])
 def test_impossible_definitions_are_refused(mistake):
     with pytest.raises(ValueError):
@@ -85,7 +96,7 @@ def test_a_failing_job_leaves_the_table_as_it_was(spark, warehouse):
     table = warehouse[NUMBERS]
     table.append(spark.range(2))
     with pytest.raises(PySparkException):
-        table.replace(spark.range(100).where(F.assert_true(F.col("id") < 99).isNull()))
+        table.current().replace(spark.range(100).where(F.assert_true(F.col("id") < 99).isNull()))
     assert ids(table) == [0, 1]
 
 
@@ -93,7 +104,7 @@ def test_readers_keep_the_version_they_opened(spark, warehouse):
     table = warehouse[NUMBERS]
     table.append(spark.range(3))
     before = table.read()
-    table.replace(before.where("id > 1"))
+    table.current().replace(before.where("id > 1"))
     assert before.count() == 3 and ids(table) == [2]
 
 
@@ -101,6 +112,7 @@ def test_a_batch_is_written_once_for_each_writer(spark, warehouse):
     for batch in (Batch("a", 0), Batch("a", 0), Batch("b", 0), Batch("a", 1), Batch("a", 0)):
         Warehouse(spark, warehouse.location)[NUMBERS].append(spark.range(1), batch)
     assert ids(warehouse[NUMBERS]) == [0, 0, 0]
+    assert {number: made.commit.version for number, made in warehouse[NUMBERS].batches_of("a").items()} == {0: 1, 1: 3}
 
 
 def test_of_two_writers_from_one_version_the_second_fails(spark, warehouse):
@@ -115,7 +127,7 @@ def test_of_two_writers_from_one_version_the_second_fails(spark, warehouse):
 def test_a_rewrite_that_another_write_overtakes_is_refused(spark, warehouse):
     table = warehouse[NUMBERS]
     table.append(spark.range(1))
-    rewrite = table.replacing(table.read())
+    rewrite = table.current().replacing(table.read())
     Warehouse(spark, warehouse.location)[NUMBERS].append(spark.range(1, 2))
     with pytest.raises(ConcurrentChange):
         commit_in_order(rewrite)
@@ -135,7 +147,7 @@ def test_a_partition_is_read_and_replaced_alone(spark, warehouse):
     table = warehouse[BY_PARITY]
     table.append(spark.range(4))
     even_files = table.read(["0"]).inputFiles()
-    table.replace(spark.range(7, 8), partitions=["1"])
+    table.current().replace(spark.range(7, 8), partitions=["1"])
     assert ids(table) == [0, 2, 7] and ids(table, partitions=["1"]) == [7]
     assert table.read(["0"]).inputFiles() == even_files
 
@@ -154,8 +166,8 @@ def test_purging_removes_only_what_the_same_run_wrote(spark, warehouse):
     warehouse[NUMBERS].append(spark.range(1))
     earlier_files = stored_files(warehouse)
     table = Warehouse(spark, warehouse.location)[NUMBERS]
-    table.replace(spark.range(1, 2))
-    table.replace(spark.range(2, 3))
+    table.current().replace(spark.range(1, 2))
+    table.current().replace(spark.range(2, 3))
     assert table.purge() == [str(earlier_files[0].parent)]
     assert sorted(pq.read_table(stored_files(warehouse))["id"].to_pylist()) == [0, 2]
 
@@ -185,6 +197,10 @@ def test_compaction_restores_one_order_and_range_reads_skip_the_rest(spark, ware
     assert_files_ascend(fact)
     two_days = fact.read_range("2024-02-01 12:00:00", "2024-02-03 12:00:00")
     assert two_days.count() == 48 and rows_scanned(two_days) < len(times) / 3
+    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Chatham"}):
+        on_one_day = "start_time >= '2024-02-01' AND start_time < '2024-02-02'"
+        one_day = warehouse.sql(f"SELECT * FROM songplays WHERE {on_one_day}")
+        assert one_day.count() == 24 and rows_scanned(one_day) < len(times) / 3
 
 
 def test_a_sort_value_that_most_rows_share_spans_several_files(spark, warehouse):
@@ -192,7 +208,7 @@ def test_a_sort_value_that_most_rows_share_spans_several_files(spark, warehouse)
     rows = frame(spark, SONGS, [{"title": "", "duration": 1.0, "year": year} for year in years]).repartition(16)
     songs = warehouse[SONGS]
     with settings(spark, {"spark.sql.files.minPartitionNum": "16"}):
-        maintenance.store_sorted(songs, scratch_table(rows))
+        maintenance.store_sorted(songs.current(), scratch_table(rows))
     assert_files_ascend(songs)
     assert songs.read().where("year = 0").select("_metadata.file_path").distinct().count() > 3
     assert rows_scanned(songs.read_range(1990, 2000)) < len(years) / 3

@@ -20,7 +20,16 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from playmart.functions.columns import ColumnOrName
-from playmart.llm.arrays import KILOBYTE, MEGABYTE, apply_in_slices, binary_array, flat_bytes, list_array, slices
+from playmart.llm.arrays import (
+    KILOBYTE,
+    MEGABYTE,
+    apply_in_slices,
+    binary_array,
+    flat_bytes,
+    list_array,
+    slices,
+    struct_array,
+)
 from playmart.llm.pre_tokens import compile_split_pattern, cut_between_words
 from playmart.llm.sentencepiece_model import serialize_bpe_model
 
@@ -74,6 +83,14 @@ class BytePairCodec:
         """Give the bytes that token ids stand for. Null stands for none; an id outside the vocabulary is an error."""
         return apply_in_slices(self.decode_batch, token_ids, "binary", DECODE_SLICE_TOKENS)
 
+    def round_trip(self, text: ColumnOrName) -> Column:
+        """Give a struct of a text's `token_ids` and the bytes `decoded` from them.
+
+        Chaining `encode` and `decode` gives the same, but takes two Python workers for each task.
+        """
+        fields = "token_ids array<int>, decoded binary"
+        return apply_in_slices(self._round_trip, F.make_valid_utf8(text), fields, ENCODE_SLICE_BYTES // 4)
+
     def encode_batch(self, texts: pa.Array) -> pa.Array:
         """Encode texts within a task. Each distinct word is split once, and each distinct pre-token merged once."""
         words, word_offsets = cut_between_words(texts)
@@ -90,6 +107,10 @@ class BytePairCodec:
         list_offsets = token_ids.offsets.to_numpy()
         return binary_array(data, token_offsets[list_offsets - list_offsets[0]])
 
+    def _round_trip(self, texts: pa.Array) -> pa.Array:
+        token_ids = self.encode_batch(texts)
+        return struct_array(token_ids=token_ids, decoded=self.decode_batch(token_ids))
+
     def _split(self, words: pa.Array) -> pa.Array:
         lists, portions = pa.list_(pa.binary()), []
         for portion in slices(words.cast(pa.string()), PORTION_BYTES):

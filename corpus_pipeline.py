@@ -46,12 +46,12 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its `doc_id`, `token_ids` and `n_tokens`, and whether they decode to its text. Null has none."""
     codec, checksum = BytePairCodec.from_rank_file(), F.sha2(utf8("text"), 256).alias("checksum")
-    encoded = spread(docs).select("doc_id", checksum, codec.encode("text").alias("token_ids"))
+    encoded = spread(docs).select("doc_id", checksum, codec.round_trip("text").alias("coded"))
     return encoded.select(
         "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (F.sha2(codec.decode("token_ids"), 256) == F.col("checksum")).alias("round_trips"),
+        "coded.token_ids",
+        F.size("coded.token_ids").cast("bigint").alias("n_tokens"),
+        (F.sha2("coded.decoded", 256) == F.col("checksum")).alias("round_trips"),
     )
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -52,7 +53,7 @@ class HiddenMarkovModel:
         states = [f"state_{state}" for state in range(training.states)]
         schema = ", ".join(["row bigint", *(f"{state} double" for state in states)])
         for _ in range(training.iterations):
-            partial_counts = sequences.select("symbols").mapInArrow(_counting(model, training.segment_symbols), schema)
+            partial_counts = sequences.select("symbols").mapInArrow(partial(_count_partition, model, training), schema)
             rows, *sums = partial_counts.groupBy("row").agg(*map(F.sum, states)).toArrow().columns
             counts = np.zeros((1 + training.states + len(frequencies), training.states))
             counts[rows.to_numpy()] = np.column_stack([column.to_numpy() for column in sums])
@@ -111,20 +112,18 @@ class HiddenMarkovModel:
         return beliefs, scales[:, 0]
 
 
-def _counting(model: HiddenMarkovModel, segment_symbols: int):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        states = len(model.initial)
-        counts = np.zeros((1 + states + len(model.emission), states))
-        for batch in batches:
-            for sequences in slices(batch["symbols"], SLICE_BYTES):
-                data, offsets = flat_bytes(sequences)
-                times = ranges(0, np.diff(offsets) // SYMBOL.itemsize)
-                segments = np.append(np.flatnonzero(times % segment_symbols == 0), len(times))
-                counts += model.expected_counts(data.view(SYMBOL), segments)
-        rows = np.flatnonzero(counts.any(axis=1))
-        yield pa.record_batch({"row": rows} | {f"state_{state}": counts[rows, state] for state in range(states)})
-
-    return count
+def _count_partition(
+    model: HiddenMarkovModel, training: BaumWelch, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros((1 + training.states + len(model.emission), training.states))
+    for batch in batches:
+        for sequences in slices(batch["symbols"], SLICE_BYTES):
+            data, offsets = flat_bytes(sequences)
+            times = ranges(0, np.diff(offsets) // SYMBOL.itemsize)
+            segments = np.append(np.flatnonzero(times % training.segment_symbols == 0), len(times))
+            counts += model.expected_counts(data.view(SYMBOL), segments)
+    rows = np.flatnonzero(counts.any(axis=1))
+    yield pa.record_batch({"row": rows} | {f"state_{state}": counts[rows, state] for state in range(training.states)})
 
 
 def _lockstep(offsets: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]]]:

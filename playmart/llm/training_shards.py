@@ -18,7 +18,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -28,17 +28,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import truncated_div
-from playmart.llm.arrays import binary_array, flat_bytes, offsets_of, run_starts, slices
+from playmart.llm.arrays import binary_array, flat_bytes, ranges, run_starts, slices
 from playmart.llm.bpe import ENCODE_SLICE_BYTES, BytePairCodec
+from playmart.llm.corpus import ordinal
 from playmart.llm.feistel import FeistelPermutation
 from playmart.operators.partitioning import shuffle_partitions, spread
-from playmart.scratch import scratch_table
+from playmart.operators.ranking import number_rows
+from playmart.scratch import measured, scratch_table
 
 MANIFEST_FILE = "manifest.json"
+ENCODED = "doc_id bigint, run bigint, start bigint, n_tokens bigint, tokens binary"
 SEQUENCES = "slot bigint, shard bigint, byte_offset bigint, sequence bigint, n_tokens bigint, sha256 string"
 
 # The ids lie on disk three times at the end of a run, so the two passing copies are compressed well.
 STREAM_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "7"}
+# The places of up to this many runs of documents are broadcast, at 16 bytes each. More are joined by a shuffle.
+MAX_BROADCAST_RUNS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -81,16 +86,20 @@ def write_shards(
 ) -> Manifest:
     """Encode every `text` once and write all its tokens into a new `folder` that both Spark and pyarrow can reach.
 
-    The stream follows the order of the input. The end token is the first id after the vocabulary, and also
-    pads the one sequence that is not full. A null or empty text is just an end token, repeated rows are
-    each written, and an empty table gives no shard. A retried task writes the same bytes again.
+    The stream is in order of `doc_id`, so the same documents and key give the same bytes however the input
+    is stored, and a retried task rewrites what it wrote. Rows that share or lack an id are each written,
+    in no fixed order. The end token is the first id after the vocabulary, and also pads the one sequence
+    that is not full. A null or empty text is just an end token, and an empty table gives no shard.
     """
     spark = documents.sparkSession
     uri = _as_uri(spark, folder)
-    texts = spread(documents.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text")))
-    encoded = texts.withColumn("part", F.spark_partition_id()).mapInArrow(
-        partial(_encode, codec), "doc_id bigint, part int, start bigint, n_tokens bigint, tokens binary"
+    texts = spread(documents.select("doc_id", "text")).select(
+        F.col("doc_id").cast("bigint"),
+        ordinal().alias("ordinal"),
+        F.monotonically_increasing_id().alias("row"),
+        F.make_valid_utf8("text").alias("text"),
     )
+    encoded = texts.mapInArrow(partial(_encode, codec), ENCODED)
     stream, tokens = _in_one_stream(scratch_table(encoded, STREAM_OPTIONS))
     manifest = Manifest(tokens, len(codec), sequence_tokens, shard_sequences, key)
     stream.select("doc_id", "first_token", "n_tokens").write.parquet(f"{folder}/documents")
@@ -129,49 +138,63 @@ def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
 
 
 def _encode(codec: BytePairCodec, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack the ids of each document, noting where they `start` among those of its partition."""
-    written = 0
+    """Pack the ids of each document, noting where they `start` in its `run` of neighbours with consecutive ids."""
     for batch in batches:
-        first_row = 0
+        remaining = batch
         for texts in slices(batch["text"], ENCODE_SLICE_BYTES):
-            lists, rows = codec.encode_batch(texts), batch.slice(first_row, len(texts))
+            lists, rows, remaining = codec.encode_batch(texts), remaining[: len(texts)], remaining[len(texts) :]
             ends = lists.offsets.to_numpy()
             ids = np.insert(lists.values.to_numpy().astype(_token_type(len(codec))), ends[1:], len(codec))
             offsets = ends + np.arange(len(ends))
-            place = {"doc_id": rows["doc_id"], "part": rows["part"], "start": written + offsets[:-1]}
-            yield pa.record_batch({**place, "n_tokens": np.diff(offsets), "tokens": binary_array(ids, offsets)})
-            written, first_row = written + len(ids), first_row + len(texts)
+            runs = run_starts(rows["ordinal"].to_numpy() - np.arange(len(rows)))
+            leaders = np.repeat(runs, np.diff(runs, append=len(rows)))
+            columns = {
+                "doc_id": rows["doc_id"],
+                "run": rows["row"].take(leaders),
+                "start": offsets[:-1] - offsets[leaders],
+                "n_tokens": np.diff(offsets),
+                "tokens": binary_array(ids, offsets),
+            }
+            yield pa.record_batch(columns)
 
 
 def _in_one_stream(encoded: DataFrame) -> tuple[DataFrame, int]:
-    """Lay the partitions end to end, giving each document its `first_token`. One number per partition is collected."""
-    sizes = dict(encoded.groupBy("part").agg(F.sum("n_tokens")).collect())
-    offsets = offsets_of(np.array([sizes[part] for part in sorted(sizes)], np.int64))
-    shifts = pa.table({"part": pa.array(sorted(sizes), pa.int32()), "shift": offsets[:-1]})
-    shifted = encoded.join(F.broadcast(encoded.sparkSession.createDataFrame(shifts)), "part")
-    return shifted.withColumn("first_token", F.col("start") + F.col("shift")), int(offsets[-1])
-
-
-def _cut_into_fragments(manifest: Manifest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each unbroken part of a sequence its slot. Only a sequence that two batches share has several."""
+    """Lay the runs end to end by id, giving each document its `first_token`, and count all tokens."""
+    sizes = encoded.groupBy("run").agg(F.min(ordinal()).alias("first_id"), F.sum("n_tokens").alias("size"))
+    ordered = number_rows(sizes, ["first_id", "run"], "position", cumulate="size")
+    runs, found = measured(scratch_table, ordered, runs=F.count("*"), tokens=F.zeroifnull(F.sum("size")))
+    shifts = runs.select("run", (F.col("running_sum") - F.col("size")).alias("shift"))
+    shifted = encoded.join(F.broadcast(shifts) if found["runs"] <= MAX_BROADCAST_RUNS else shifts, "run")
+    return shifted.withColumn("first_token", F.col("start") + F.col("shift")), found["tokens"]
+
+
+def _cut_into_fragments(
+    manifest: Manifest, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Give each part of a sequence that lies unbroken in a batch its slot, and compress it."""
     length, compressor = manifest.sequence_tokens, zstandard.ZstdCompressor()
     for batch in batches:
         data, offsets = flat_bytes(batch["tokens"])
         ids, offsets = data.view(manifest.token_type), offsets // manifest.token_type.itemsize
         shifts = batch["first_token"].to_numpy() - offsets[:-1]
-        for first_row, end_row in pairwise([*run_starts(shifts), len(batch)]):
-            start, stop = offsets[[first_row, end_row]] + shifts[first_row]
-            starts = np.maximum(np.arange(start - start % length, stop, length), start)
-            fragments = np.split(ids[offsets[first_row] : offsets[end_row]], starts[1:] - start)
-            packed = [compressor.compress(fragment.tobytes()) for fragment in fragments]
-            slots = manifest.order.forward(starts // length)
-            yield pa.record_batch({"slot": slots, "first_token": starts, "packed": packed})
+        unbroken = run_starts(shifts)
+        shifts, bounds = shifts[unbroken], offsets[np.append(unbroken, len(batch))]
+        firsts, lasts = bounds[:-1] + shifts, bounds[1:] + shifts - 1
+
+        parts = lasts // length - firsts // length + 1
+        sequences = ranges(firsts // length, parts)
+        starts = np.maximum(sequences * length, np.repeat(firsts, parts))
+        packed = [compressor.compress(part) for part in np.split(ids, (starts - np.repeat(shifts, parts))[1:])]
+        yield pa.record_batch({"slot": manifest.order.forward(sequences), "first_token": starts, "packed": packed})
 
 
-def _write_range(manifest: Manifest, uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_range(
+    manifest: Manifest, uri: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Write sorted fragments as whole shards. A shard gets its name only once it is complete."""
     files, path = FileSystem.from_uri(uri)
-    fragments = (fragment for batch in batches for fragment in batch.to_pylist())
+    unpack = zstandard.ZstdDecompressor().decompress
+    fragments = (row | {"ids": unpack(row["packed"])} for batch in batches for row in batch.to_pylist())
     for shard, own in groupby(fragments, lambda fragment: fragment["slot"] // manifest.shard_sequences):
         unfinished = f"{path}/.unfinished-{uuid.uuid4().hex}"
         with files.open_output_stream(unfinished) as output:
@@ -182,7 +205,7 @@ def _write_range(manifest: Manifest, uri: str, batches: Iterator[pa.RecordBatch]
 
 def _write_sequence(manifest: Manifest, output: pa.NativeFile, fragments: Iterable[dict]) -> dict:
     fragments = list(fragments)
-    ids = np.frombuffer(b"".join(zstandard.decompress(part["packed"]) for part in fragments), manifest.token_type)
+    ids = np.frombuffer(b"".join(part["ids"] for part in fragments), manifest.token_type)
     padded = np.full(manifest.sequence_tokens, manifest.end_token, manifest.token_type)
     padded[: len(ids)] = ids
     entry = {

@@ -5,11 +5,11 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 
-from playmart.llm import queries
+from playmart.llm import queries, training_shards
 from playmart.llm.feistel import FeistelPermutation
 from playmart.llm.training_shards import read_sequences, sequence_index, write_shards
 from tests.llm.support import ODD_TEXTS, documents_of, prose, table_rows
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 TEXTS = [*ODD_TEXTS, prose(0, 20_000), *(prose(seed, seed) for seed in range(40))]
 ROWS = [*enumerate(TEXTS), (3, "x"), (None, "no id")]
@@ -63,6 +63,18 @@ def test_reading_resumes_at_any_slot(written, first_slot):
     np.testing.assert_array_equal(list(read_sequences(folder, first_slot)), list(read_sequences(folder))[first_slot:])
 
 
+def test_the_shards_do_not_depend_on_how_the_documents_are_stored(spark, codec, tmp_path, monkeypatch):
+    def shard_bytes(documents, name):
+        write_shards(documents, codec, str(tmp_path / name), 7, sequence_tokens=64, shard_sequences=100)
+        return [path.read_bytes() for path in sorted((tmp_path / name).glob("*.bin"))]
+
+    rows = [(number + number // 10, text) for number, text in enumerate(TEXTS)]
+    in_order = shard_bytes(documents_of(spark, rows).orderBy("doc_id"), "sorted")
+    monkeypatch.setattr(training_shards, "MAX_BROADCAST_RUNS", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shard_bytes(documents_of(spark, rows[::-1]), "scattered") == in_order != []
+
+
 def test_an_empty_table_gives_no_shard_and_a_used_folder_is_refused(spark, codec, tmp_path):
     assert write_shards(documents_of(spark, []), codec, str(tmp_path), 7).shards == 0
     assert not list(read_sequences(str(tmp_path))) and sequence_index(spark, str(tmp_path)).isEmpty()

@@ -153,7 +153,7 @@ def _erase(spark: SparkSession, args: Namespace) -> None:
 
 
 def _retired(spark: SparkSession, args: Namespace) -> None:
-    """Print the folders that no table uses any more. They can be removed while no job is running."""
+    """Print the folders that no table uses any more. They can be removed while no job is running or unfinished."""
     print(*Warehouse(spark, args.warehouse).purge(), sep="\n")
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,10 +20,16 @@ from playmart.streaming import queries as streaming
 # Takes a session and a folder of Parquet tables; see `playmart.sources.dataset`.
 Query = Callable[[SparkSession, str], DataFrame]
 
-# Every public function of a `queries` module is a query.
-QUERIES: dict[str, Query] = {
-    name: member
-    for module in (plans, quality, catalog, analytics, discovery, streaming, models)
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def queries_in(*modules: ModuleType) -> dict[str, Query]:
+    """Every public function of a `queries` module that returns a DataFrame is a query."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+        if get_type_hints(member)["return"] is DataFrame
+    }
+
+
+QUERIES = queries_in(plans, quality, catalog, analytics, discovery, streaming, models)

@@ -23,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from playmart.llm import anchors
@@ -88,7 +89,10 @@ def find_repeats(
     pieces = blocks.cogroup(answers.groupBy("block")).applyInArrow(lambda block, own: search.pieces(block, own), PIECE)
     spans = pieces.repartition("route").sortWithinPartitions("route", "ordinal").mapInArrow(search.spans, SPAN)
     result = StructType([rows.schema["document"], *StructType.fromDDL(RESULT)])
-    return blocks.cogroup(spans.groupBy("block")).applyInArrow(lambda block, own: search.cut(block, own), result)
+    # Timestamps arrive in the session's zone, but must go back in UTC.
+    wanted = to_arrow_schema(result)
+    with_spans = blocks.cogroup(spans.groupBy("block"))
+    return with_spans.applyInArrow(lambda block, own: search.cut(block, own).cast(wanted), result)
 
 
 def cut_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:

@@ -38,7 +38,8 @@ def prose(seed: int, words: int, alphabet: str = "abcdefghijklmnop") -> str:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit(f"own {name}") for name in [*CLASHING_COLUMNS, "dotted.name"]})
+    texts = {name: F.lit(f"own {name}") for name in [*CLASHING_COLUMNS, "dotted.name"]}
+    return rows.withColumns(texts | {"spans": F.timestamp_seconds(F.lit(86_400))})
 
 
 def documents_of(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:

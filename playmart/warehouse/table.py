@@ -26,6 +26,8 @@ Audit = Callable[[str, DataFrame], None]
 
 _WRITE_SUCCESS_FILE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _PART = "part"
+# The views that have been handed out. Asking Spark's catalog instead would start its metastore in every job.
+_shared_views: set[str] = set()
 
 
 class MissingRequiredValue(ValueError):
@@ -70,13 +72,14 @@ class Table:
     def publish(self, commit: Commit, after: Commit) -> Commit:
         """Store the next version, and move the table's `shared_view` on to it if anyone has asked for that."""
         published = self.commits.publish(commit, after)
-        if self.spark.catalog.tableExists(f"global_temp.{self._view_name()}"):
+        if self._view_name() in _shared_views:
             self.shared_view()
         return published
 
     def shared_view(self) -> str:
         """Name a view that all sessions of the application see, and that follows every commit made in it."""
         self.read().createOrReplaceGlobalTempView(self._view_name())
+        _shared_views.add(self._view_name())
         return f"global_temp.{self._view_name()}"
 
     def last_batch(self, writer: str, default: int = 0) -> int:

@@ -28,10 +28,9 @@ def refresh(warehouse: Warehouse, delivery: Delivery) -> int:
     batch = runs.begin(warehouse, runs.REFRESH)
     _stage_new_files(warehouse, delivery, batch)
 
-    staging, source = warehouse[STAGING_EVENTS], delivery.log_format.source
-    files = _files_of_run(warehouse, batch, source)
+    staging, files = warehouse[STAGING_EVENTS], _files_of_run(warehouse, batch, delivery.log_format.source)
     new_events = lookup_join(staging.current().read(staging.partitions_of(files)), files, ["file_path"], "semi")
-    old_events = staging.current().read().join(runs.loaded_files(warehouse, source), "file_path", "semi")
+    old_events = staging.current().read().join(files, "file_path", "anti")
     extend_star(warehouse, batch, new_events, old_events, warehouse[STAGING_SONGS].written_by(batch.writer).added())
     return warehouse[runs.LOADED_FILES].read().where(F.col("run_no") == batch.number).count()
 

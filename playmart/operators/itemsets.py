@@ -9,12 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.columns import ColumnOrName
 from playmart.operators.joins import lookup_join
 from playmart.operators.partitioning import repartition_fully
 from playmart.scratch import materialize, scratch_table
 
+# A long basket is dealt out in stretches, each of which starts this many of its tails.
+STRETCH_ITEMS = 64
 
-def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
+
+def frequent_sets(members: DataFrame, min_baskets: int, stretch_items: int = STRETCH_ITEMS) -> DataFrame:
     """List the sets `a` < `b` < `c` held by at least `min_baskets` `baskets`. For a pair, `c` is null.
 
     `members` holds distinct `basket` and `item`, and is read several times. Baskets keep only their
@@ -23,8 +27,12 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     """
     frequent = members.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
     contents = _listed(lookup_join(members, scratch_table(frequent), ["item"], "semi"), ["basket"], "item")
-    # Equal tails are merged, and the tails of one long basket go to different tasks.
-    tails = _take_next(contents, "a").where("size(rest) > 0").groupBy("a", "rest").agg(F.count("*").alias("copies"))
+    skipped = F.explode(F.sequence(F.lit(0), F.size("rest") - 1, F.lit(stretch_items)))
+    stretches = repartition_fully(contents.withColumn("skipped", skipped), "basket", "skipped")
+    stretches = stretches.withColumn("rest", F.slice("rest", F.col("skipped") + 1, F.size("rest")))
+    begun = _take_next(stretches, "a", F.slice("rest", 1, stretch_items)).where("size(rest) > 0")
+    # Equal tails are merged, and the tails of one stretch go to different tasks.
+    tails = begun.groupBy("a", "rest").agg(F.count("*").alias("copies"))
     tails = materialize(repartition_fully(tails, "a", "rest").withColumn("tail", F.monotonically_increasing_id()))
     held_pairs = _take_next(tails, "b").drop("rest")
 
@@ -47,7 +55,7 @@ def _listed(rows: DataFrame, keys: list[str], item: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sort_array(F.collect_list(item)).alias("rest"))
 
 
-def _take_next(sets: DataFrame, name: str) -> DataFrame:
-    """Extend each set by each item of its sorted `rest`, leaving the greater items as the new rest."""
-    taken = sets.select("*", F.posexplode("rest").alias("place", name))
+def _take_next(sets: DataFrame, name: str, choices: ColumnOrName = "rest") -> DataFrame:
+    """Extend each set by each of the `choices` that its sorted `rest` starts with. The greater items remain."""
+    taken = sets.select("*", F.posexplode(choices).alias("place", name))
     return taken.withColumn("rest", F.slice("rest", F.col("place") + 2, F.size("rest"))).drop("place")

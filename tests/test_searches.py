@@ -126,13 +126,14 @@ def test_twice_the_owners_of_the_same_few_items_shuffle_about_twice_the_rows(spa
     assert shuffled(4_000) < 2.2 * shuffled(2_000)
 
 
-def test_frequent_sets(spark):
+@pytest.mark.parametrize("stretch_items", [64, 4])
+def test_frequent_sets(spark, stretch_items):
     rng = random.Random(7)
     baskets = [set(rng.choices(range(15), range(15, 0, -1), k=rng.randrange(1, 7))) for _ in range(150)]
     baskets += [set(range(200)), {1, 2, 3}, {1, 2, 3}]
     counts = Counter(subset for items in baskets for size in (2, 3) for subset in combinations(sorted(items), size))
     expected = [(*(*subset, None)[:3], count) for subset, count in counts.items() if count >= 4]
-    assert_same_rows(frequent_sets(memberships(spark, baskets, "basket"), 4), expected)
+    assert_same_rows(frequent_sets(memberships(spark, baskets, "basket"), 4, stretch_items), expected)
 
 
 @pytest.mark.parametrize("large_baskets", [0, 3, 80], ids=["whole", "masked", "masked and tiled"])

@@ -91,12 +91,12 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, giving checksums of both the ids and the bytes."""
     documents, codec = read_corpus_table(spark, data_dir, "documents"), BytePairCodec.from_rank_file()
-    encoded = spread(documents).select("doc_id", codec.encode("text").alias("ids"))
+    encoded = spread(documents).select("doc_id", codec.round_trip("text").alias("coded"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.size("coded.token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -11,23 +11,26 @@ Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.llm.corpus import IDENTITY, ascii_lower, identity
+from playmart.llm.corpus import IDENTITY, identity
 from playmart.operators.frames import union_all
 from playmart.operators.joins import lookup_join
 from playmart.operators.partitioning import spread
 from playmart.scratch import scratch_table
 
 WINDOW_WORDS = 10
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 
 # A gram's position fills the low bits under its hash, so a minimum tells both. No Spark array is longer.
 POSITION_BITS = 28
+# Spark interprets functions that loop over arrays, so this many runs at a time are winnowed as plain, compiled columns.
+TILE_SPANS = 8
 
 
 @dataclass(frozen=True)
@@ -46,18 +49,17 @@ class Winnowing:
 
     def fingerprints(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every `fingerprint` of its `words`, with the `position` of the chosen gram."""
-        words, grams = F.col("words"), F.col("grams")
-
-        def hashed_gram(start: Column) -> Column:
-            digest = F.xxhash64(*(words[start + step] for step in range(self.gram_words)))
-            return F.shiftleft(digest, POSITION_BITS) + start
-
-        def smallest_gram(start: Column) -> Column:
-            return F.array_min(F.slice(grams, start + 1, self.grams_per_span))
-
-        hashed = rows.withColumn("grams", F.transform(_starts(words, self.gram_words), hashed_gram))
-        minima = F.array_distinct(F.transform(_starts(grams, self.grams_per_span), smallest_gram))
-        return hashed.withColumn("minimum", F.explode(minima)).select(
+        tile, last_start = F.col("tile"), F.size("words") - self.span
+        tiles = F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start, F.lit(TILE_SPANS))))
+        words = {f"word_{step}": F.xxhash64(F.get("words", tile + step)) for step in range(TILE_SPANS + self.span - 1)}
+        grams = {
+            f"gram_{step}": F.shiftleft(F.xxhash64(*gram), POSITION_BITS).bitwiseOR(tile + step)
+            for step, gram in enumerate(_runs(list(words), self.gram_words))
+        }
+        minima = F.array(*(F.least(*run) if run[1:] else run[0] for run in _runs(list(grams), self.grams_per_span)))
+        chosen = F.explode(F.array_distinct(F.slice(minima, 1, F.least(last_start - tile + 1, F.lit(TILE_SPANS)))))
+        hashed = rows.withColumn("tile", tiles).withColumns(words).withColumns(grams)
+        return hashed.withColumn("minimum", chosen).select(
             *rows.columns,
             F.shiftright("minimum", POSITION_BITS).alias("fingerprint"),
             F.col("minimum").bitwiseAND(2**POSITION_BITS - 1).cast("int").alias("position"),
@@ -102,8 +104,7 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, window_word
     cited = lookup_join(occurrences.select(*IDENTITY, "phrase").distinct(), windows, ["phrase"])
     items = cited.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
-    n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("bigint").alias("n_words")
-    counted = documents.select(*identity(), "doc_id", n_words)
+    counted = documents.select(*identity(), "doc_id", F.size(_words("text")).cast("bigint").alias("n_words"))
     return counted.join(hits.join(items, list(IDENTITY)), list(IDENTITY), "left").select(
         "doc_id",
         "n_words",
@@ -158,7 +159,12 @@ def _extended_hits(worded: DataFrame, phrases: DataFrame, lengths: list[int]) ->
 
 
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(ascii_lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
+    changed, changed_to = string.ascii_uppercase + SEPARATORS, string.ascii_lowercase + " " * len(SEPARATORS)
+    return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), changed, changed_to), " "), "")
+
+
+def _runs(names: list[str], length: int) -> list[list[str]]:
+    return [names[start : start + length] for start in range(len(names) - length + 1)]
 
 
 def _starts(values: Column, width: int | Column) -> Column:

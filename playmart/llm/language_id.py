@@ -24,7 +24,7 @@ from playmart.scratch import scratch_table
 
 UNDETERMINED = "und"
 LETTER = regex.compile(r"\p{L}")
-SLICE_BYTES = 4 * MEGABYTE
+SLICE_BYTES = 2 * MEGABYTE
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from playmart.llm.arrays import eight_bytes_from, flat_bytes, ranges, run_starts, stretch_sums
+from playmart.llm.arrays import eight_bytes_from, flat_bytes, run_starts, stretch_sums
 
 # A node must fit into a signed 64-bit integer.
 MAX_ORDER = 6
@@ -20,7 +20,8 @@ def byte_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Give every byte with the `order` bytes before it, and the offsets of the texts. Spaces precede a text."""
     data, offsets = flat_bytes(texts)
     padded = np.insert(data, np.repeat(offsets[:-1], order), ord(" "))
-    grams = eight_bytes_from(padded)[ranges(offsets[:-1] + order * np.arange(len(texts)), np.diff(offsets))]
+    starts_gram = np.insert(np.ones(len(data), bool), np.repeat(offsets[1:], order), False)
+    grams = eight_bytes_from(padded)[:-1][starts_gram]
     grams.byteswap(inplace=True)
     grams >>= 8 * (7 - order)
     return grams.view(np.int64), offsets

@@ -54,6 +54,16 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if worthwhile else rows
 
 
+def is_tiny(rows: DataFrame) -> bool:
+    """Tell whether one task is done with `rows` sooner than a shuffle is set up. Turning broadcasts off says no."""
+    return estimated_bytes(rows) <= min(SPREAD_MIN_BYTES, rows.sparkSession._jconf.autoBroadcastJoinThreshold())
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Drop repeated rows. A tiny input, such as most catalogue deliveries, is spared the shuffle."""
+    return (rows.coalesce(1) if is_tiny(rows) else rows).distinct()
+
+
 def repartition_fully(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by `keys` into a fixed number of partitions, ahead of a step that multiplies rows.
 

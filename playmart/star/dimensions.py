@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.epoch import to_second
+from playmart.operators.partitioning import distinct_rows
 from playmart.schema import ARTISTS, SONGS, USERS
 from playmart.star.events import timed_events
 
@@ -21,7 +22,7 @@ def users(events: DataFrame) -> DataFrame:
 
 def offered_songs(catalog: DataFrame) -> DataFrame:
     """Every variant of every identified song, even those that lack a required value."""
-    return catalog.where("song_id IS NOT NULL").select(*SONGS.columns).distinct()
+    return distinct_rows(catalog.where("song_id IS NOT NULL").select(*SONGS.columns))
 
 
 def songs(catalog: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def songs(catalog: DataFrame) -> DataFrame:
 def offered_artists(catalog: DataFrame) -> DataFrame:
     """Every variant of every identified artist, even those that lack a required value."""
     unprefixed = catalog.withColumnsRenamed({f"artist_{name}": name for name in ARTISTS.columns})
-    return unprefixed.where("artist_id IS NOT NULL").select(*ARTISTS.columns).distinct()
+    return distinct_rows(unprefixed.where("artist_id IS NOT NULL").select(*ARTISTS.columns))
 
 
 def artists(catalog: DataFrame) -> DataFrame:

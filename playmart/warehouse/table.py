@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playmart.operators.partitioning import sort_across_partitions
+from playmart.operators.partitioning import is_tiny, sort_across_partitions
 from playmart.session import side_by_side
 from playmart.warehouse.commits import Batch, Commit, Commits
 from playmart.warehouse.folder import Folder
@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 Audit = Callable[[str, DataFrame], None]
 
 _WRITE_SUCCESS_FILE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# Readers skip whole pages, so those of a sorted table are kept short.
+_FINE_SKIPPING = {"parquet.page.row.count.limit": 1_000}
 _PART = "part"
 # The views that have been handed out. Asking Spark's catalog instead would start its metastore in every job.
 _shared_views: set[str] = set()
@@ -236,6 +238,8 @@ class Write:
         if spec.partition_by:
             measures.append(F.array_join(F.collect_set(_PART), "/").alias("_parts"))
         writer = self._laid_out().observe(observation, *measures).write.option(_WRITE_SUCCESS_FILE, False)
+        if spec.sort_by:
+            writer.options(**_FINE_SKIPPING)
         writer.save(table.folder.path(self._root), spec.file_format, partitionBy=_PART if spec.partition_by else None)
 
         self._seen = seen = observation.get | {"_seconds": time.perf_counter() - started}
@@ -287,7 +291,9 @@ class Write:
         if unknown := optional - set(rows.columns):
             rows = rows.withColumns(dict.fromkeys(unknown, F.lit(None)))
         rows = rows.to(StructType.fromDDL(spec.stored_ddl))
-        if self._needs_sorting:
+        if self._needs_sorting and is_tiny(rows):
+            rows = rows.coalesce(1).sortWithinPartitions(spec.sort_by)
+        elif self._needs_sorting:
             rows = sort_across_partitions(rows, [spec.sort_by])
         if spec.identity:
             # Numbered in the writing task, so a retried task cannot collide with a finished one.

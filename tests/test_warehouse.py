@@ -214,6 +214,13 @@ def test_a_sort_value_that_most_rows_share_spans_several_files(spark, warehouse)
     assert rows_scanned(songs.read_range(1990, 2000)) < len(years) / 3
 
 
+def test_sql_skips_other_years_even_within_one_file(spark, warehouse):
+    rows = [{"title": "", "duration": 1.0, "year": 1950 + number % 70} for number in range(7_000)]
+    warehouse[SONGS].append(frame(spark, SONGS, rows))
+    nineties = warehouse.sql("SELECT * FROM songs WHERE year BETWEEN 1990 AND 1999")
+    assert nineties.count() == 1_000 and rows_scanned(nineties) < len(rows) / 3
+
+
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark, tmp_path):
     session = spark.newSession()
     with settings(session, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):

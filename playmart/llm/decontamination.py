@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from playmart.llm.corpus import IDENTITY, identity
 from playmart.operators.frames import union_all
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import lookup_join, salted_join
 from playmart.operators.partitioning import spread
-from playmart.scratch import scratch_table
+from playmart.scratch import measured, scratch_table
 
 WINDOW_WORDS = 10
 SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
@@ -31,6 +31,8 @@ SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum()
 POSITION_BITS = 28
 # Spark interprets functions that loop over arrays, so this many runs at a time are winnowed as plain, compiled columns.
 TILE_SPANS = 8
+# Up to this many fingerprints of the benchmark are broadcast, at 8 bytes each. More are joined by a shuffle.
+MAX_BROADCAST_FINGERPRINTS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -79,13 +81,13 @@ def find_occurrences(documents: DataFrame, windows: DataFrame) -> DataFrame:
     """List where `benchmark_windows` occur: a document's `IDENTITY`, the `phrase`, and its words `start` to `stop`.
 
     Words count from 0 and `stop` is excluded. If the benchmark passes the size check for a broadcast,
-    only the occurrences are shuffled.
+    only the hits leave their tasks.
     """
     phrases = windows.select("phrase").distinct()
     lengths = [length for (length,) in phrases.select(F.size(F.split("phrase", " "))).distinct().collect()]
     worded = spread(documents.select("doc_id", "text")).select(*identity(), _words("text").alias("words"))
     candidates = [_extended_hits(worded, phrases, similar) for similar in _similar_lengths(lengths or [WINDOW_WORDS])]
-    return lookup_join(union_all(candidates), phrases, ["phrase"], "semi").distinct()
+    return lookup_join(scratch_table(union_all(candidates)), phrases, ["phrase"], "semi").distinct()
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -137,13 +139,17 @@ def _extended_hits(worded: DataFrame, phrases: DataFrame, lengths: list[int]) ->
     winnowing = Winnowing(min(lengths))
     windows = phrases.select(F.split("phrase", " ").alias("words")).where(F.size("words").isin(lengths))
     beginnings = windows.select(F.slice("words", 1, winnowing.span).alias("words"))
-    wanted = scratch_table(winnowing.fingerprints(beginnings).select("fingerprint").distinct())
+    distinct = winnowing.fingerprints(beginnings).select("fingerprint").distinct()
+    wanted, found = measured(scratch_table, distinct, fingerprints=F.count("*"))
 
     reach = winnowing.grams_per_span - 1
     first = F.greatest(F.col("position") - reach, F.lit(0))
     nearby = F.slice("words", first + 1, reach + max(lengths)).alias("words")
     offered = winnowing.fingerprints(worded).select(*IDENTITY, "fingerprint", first.alias("first"), nearby)
-    hits = lookup_join(offered, wanted, ["fingerprint"], "semi")
+    if found["fingerprints"] <= MAX_BROADCAST_FINGERPRINTS:
+        hits = offered.join(F.broadcast(wanted), "fingerprint", "semi")
+    else:
+        hits = salted_join(offered, wanted, ["fingerprint"], "semi")
 
     start = F.col("first") + F.col("offset")
     return (

@@ -3,23 +3,11 @@ import re
 
 import pytest
 
-from playmart.llm import queries
-from playmart.llm.decontamination import (
-    benchmark_windows,
-    contamination_report,
-    drop_contaminated,
-    find_occurrences,
-)
+from playmart.llm import decontamination, queries
+from playmart.llm.decontamination import contamination_report, drop_contaminated
 from playmart.operators.frames import literal_rows
-from tests.llm.support import (
-    ODD_TEXTS,
-    assert_matches_statement,
-    documents_of,
-    physical_plan,
-    prose,
-    with_clashing_columns,
-)
-from tests.support import assert_same_rows, settings
+from tests.llm.support import ODD_TEXTS, assert_matches_statement, documents_of, prose, with_clashing_columns
+from tests.support import assert_same_rows, plans_run, settings
 
 
 def few_words(seed, count):
@@ -72,9 +60,10 @@ def report_by_hand(documents, items):
         yield doc_id, len(own), len({word for span in spans for word in range(*span)}), sorted(cited - {None})
 
 
-@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
-def test_every_occurrence_is_found_with_or_without_broadcasts(spark, broadcast_limit):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+@pytest.mark.parametrize("broadcast_limit", [10**7, -1])
+def test_every_occurrence_is_found_with_or_without_broadcasts(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_FINGERPRINTS", broadcast_limit)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(broadcast_limit)}):
         report = contamination_report(documents_of(spark, DOCUMENTS), benchmark_of(spark, ITEMS))
         assert_same_rows(report, report_by_hand(DOCUMENTS, ITEMS))
 
@@ -82,9 +71,9 @@ def test_every_occurrence_is_found_with_or_without_broadcasts(spark, broadcast_l
 def test_only_contaminated_rows_are_dropped_and_no_python_runs(spark):
     documents, benchmark = documents_of(spark, DOCUMENTS), benchmark_of(spark, ITEMS[:4])
     clean = [row for row, report in zip(DOCUMENTS, report_by_hand(DOCUMENTS, ITEMS[:4]), strict=True) if not report[2]]
-    assert_same_rows(drop_contaminated(documents, benchmark), documents_of(spark, clean))
-    plan = physical_plan(find_occurrences(documents, benchmark_windows(benchmark)))
-    assert not [step for step in ("Python", "Arrow", "NestedLoop", "Cartesian") if step in plan]
+    with plans_run(spark) as plans:
+        assert_same_rows(drop_contaminated(documents, benchmark), documents_of(spark, clean))
+    assert not [step for step in ("Python", "Arrow", "NestedLoop", "Cartesian") for plan in plans if step in plan]
 
 
 def test_empty_tables(spark):

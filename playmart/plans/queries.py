@@ -166,11 +166,11 @@ def male_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def mobile_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the mobile user agents, in SQL on the fact as a view of the staged tables.
 
-    These are the clients that a change to the mobile app must keep working.
+    These are the clients that a change to the mobile app must keep working. Only the case of ASCII letters is ignored.
     """
     numbered = _staged_fact(spark, data_dir).select(F.monotonically_increasing_id().alias(SONGPLAYS.identity), "*")
     numbered.createOrReplaceTempView(SONGPLAYS.name)
-    return spark.sql("SELECT DISTINCT user_agent FROM songplays WHERE user_agent ILIKE '%mobile%'")
+    return spark.sql("SELECT DISTINCT user_agent FROM songplays WHERE user_agent RLIKE '(?i)mobile'")
 
 
 def warehouse_sql_access(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,11 @@ log = logging.getLogger(__name__)
 Audit = Callable[[str, DataFrame], None]
 
 _WRITE_SUCCESS_FILE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-# Readers skip whole pages, so those of a sorted table are kept short.
-_FINE_SKIPPING = {"parquet.page.row.count.limit": 1_000}
+# How sorted tables are written. Readers skip whole Parquet pages, so these are short; ORC's defaults are slow.
+_SORTED_FILE_OPTIONS = {
+    "parquet": {"parquet.page.row.count.limit": 1_000},
+    "orc": {"compression": "snappy", "orc.dictionary.implementation": "hash"},
+}
 _PART = "part"
 # The views that have been handed out. Asking Spark's catalog instead would start its metastore in every job.
 _shared_views: set[str] = set()
@@ -239,7 +242,7 @@ class Write:
             measures.append(F.array_join(F.collect_set(_PART), "/").alias("_parts"))
         writer = self._laid_out().observe(observation, *measures).write.option(_WRITE_SUCCESS_FILE, False)
         if spec.sort_by:
-            writer.options(**_FINE_SKIPPING)
+            writer.options(**_SORTED_FILE_OPTIONS[spec.file_format])
         writer.save(table.folder.path(self._root), spec.file_format, partitionBy=_PART if spec.partition_by else None)
 
         self._seen = seen = observation.get | {"_seconds": time.perf_counter() - started}

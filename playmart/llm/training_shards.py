@@ -42,6 +42,9 @@ SEQUENCES = "slot bigint, shard bigint, byte_offset bigint, sequence bigint, n_t
 
 # The ids lie on disk three times at the end of a run, so the two passing copies are compressed well.
 STREAM_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "7"}
+# One sequence is too short to compress well alone, so the compressor is primed with the start of a few documents.
+PRIMER_DOCUMENTS, PRIMER_BYTES = 200, 2_048
+FRAGMENT_LEVEL = 6
 # The places of up to this many runs of documents are broadcast, at 16 bytes each. More are joined by a shuffle.
 MAX_BROADCAST_RUNS = 4_000_000
 
@@ -103,16 +106,17 @@ def write_shards(
     stream, tokens = _in_one_stream(scratch_table(encoded, STREAM_OPTIONS))
     manifest = Manifest(tokens, len(codec), sequence_tokens, shard_sequences, key)
     stream.select("doc_id", "first_token", "n_tokens").write.parquet(f"{folder}/documents")
+    primer = b"".join(ids for (ids,) in stream.select(F.substring("tokens", 1, PRIMER_BYTES)).take(PRIMER_DOCUMENTS))
 
     # Slots are dense, so even ranges of whole shards are known without sampling.
     tasks = max(min(manifest.shards, shuffle_partitions(spark)), 1)
     task = truncated_div(truncated_div("slot", shard_sequences) * tasks, max(manifest.shards, 1))
     (
         stream.select("first_token", "tokens")
-        .mapInArrow(partial(_cut_into_fragments, manifest), "slot bigint, first_token bigint, packed binary")
+        .mapInArrow(partial(_cut_into_fragments, manifest, primer), "slot bigint, first_token bigint, packed binary")
         .repartitionById(tasks, task.cast("int"))
         .sortWithinPartitions("slot", "first_token")
-        .mapInArrow(partial(_write_range, manifest, uri), SEQUENCES)
+        .mapInArrow(partial(_write_range, manifest, primer, uri), SEQUENCES)
         .write.parquet(f"{folder}/sequences")
     )
     files, path = FileSystem.from_uri(uri)
@@ -169,10 +173,10 @@ def _in_one_stream(encoded: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _cut_into_fragments(
-    manifest: Manifest, batches: Iterator[pa.RecordBatch]
+    manifest: Manifest, primer: bytes, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Give each part of a sequence that lies unbroken in a batch its slot, and compress it."""
-    length, compressor = manifest.sequence_tokens, zstandard.ZstdCompressor()
+    length, compressor = manifest.sequence_tokens, zstandard.ZstdCompressor(FRAGMENT_LEVEL, _dictionary(primer))
     for batch in batches:
         data, offsets = flat_bytes(batch["tokens"])
         ids, offsets = data.view(manifest.token_type), offsets // manifest.token_type.itemsize
@@ -189,11 +193,11 @@ def _cut_into_fragments(
 
 
 def _write_range(
-    manifest: Manifest, uri: str, batches: Iterator[pa.RecordBatch]
+    manifest: Manifest, primer: bytes, uri: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write sorted fragments as whole shards. A shard gets its name only once it is complete."""
     files, path = FileSystem.from_uri(uri)
-    unpack = zstandard.ZstdDecompressor().decompress
+    unpack = zstandard.ZstdDecompressor(dict_data=_dictionary(primer)).decompress
     fragments = (row | {"ids": unpack(row["packed"])} for batch in batches for row in batch.to_pylist())
     for shard, own in groupby(fragments, lambda fragment: fragment["slot"] // manifest.shard_sequences):
         unfinished = f"{path}/.unfinished-{uuid.uuid4().hex}"
@@ -220,6 +224,10 @@ def _write_sequence(manifest: Manifest, output: pa.NativeFile, fragments: Iterab
     return entry
 
 
+def _dictionary(primer: bytes) -> zstandard.ZstdCompressionDict:
+    return zstandard.ZstdCompressionDict(primer, zstandard.DICT_TYPE_RAWCONTENT)
+
+
 def _token_type(end_token: int) -> np.dtype:
     return np.dtype("<u2" if end_token < 2**16 else "<u4")
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import ColumnOrName
-from playmart.functions.epoch import to_micros
+from playmart.functions.epoch import CALENDAR_START_MS, SECOND_MS, to_micros
 
 # A task that does costly work on each row should get about this much input.
 COSTLY_TASK_BYTES = 8 * 1024 * 1024
@@ -20,6 +20,8 @@ SPREAD_MIN_BYTES = 512 * 1024
 SPREAD_MAX_BYTES_PER_CORE = 2 * 1024 * 1024
 # The rows of one second can be shared among this many partitions. Finer steps would be lost in a double.
 SLICES_PER_SECOND = 2**14
+# Rows without a time are dealt out as if they lay in this second, just before the calendar starts.
+SECOND_OF_NULLS = CALENDAR_START_MS // SECOND_MS - 1
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -82,16 +84,24 @@ def sort_across_partitions(rows: DataFrame, order: Sequence[ColumnOrName], parti
     return ranged.sortWithinPartitions(*order)
 
 
-def sort_by_time(rows: DataFrame, time: str, timed_like: DataFrame) -> DataFrame:
+def sort_by_time(rows: DataFrame, time: str, timed_like: DataFrame, then_by: Sequence[str] = ()) -> DataFrame:
     """Do as `sort_across_partitions` for a `time` in whole seconds, but compute the rows only once.
 
     Spark would compute them twice, first to sample the bounds. Here these come from that one column of
     `timed_like`, whose times should be spread much like those of the rows.
+
+    `then_by` orders the rows within a second, which must then stay together. So if a second would fill more
+    than a partition, Spark is left to sample bounds over all the columns after all.
     """
-    tasks, second = task_count(timed_like), to_micros(time) / 1_000_000
+    tasks, second = task_count(timed_like), F.coalesce(to_micros(time) / 1_000_000, F.lit(SECOND_OF_NULLS))
     expected = timed_like.select((second + F.rand(0)).alias("moment"))
     bounds = expected.approxQuantile("moment", [number / tasks for number in range(1, tasks)], 0.1 / tasks)
+    if then_by:
+        bounds = [math.floor(bound) for bound in bounds]
+        if len(set(bounds)) < len(bounds):
+            return sort_across_partitions(rows, [time, *then_by])
+
     ranges = Bucketizer(splits=[-math.inf, *sorted(set(bounds) or {0}), math.inf], inputCol="_at", outputCol="_range")
     moment = second + F.pmod(row_salt(rows), F.lit(SLICES_PER_SECOND)) / SLICES_PER_SECOND
     placed = ranges.transform(rows.withColumn("_at", moment)).drop("_at")
-    return placed.repartitionById(tasks, F.col("_range").cast("int")).drop("_range").sortWithinPartitions(time)
+    return placed.repartitionById(tasks, F.col("_range").cast("int")).drop("_range").sortWithinPartitions(time, *then_by)

@@ -33,12 +33,19 @@ def number_rows(
     """Sort rows across partitions and add `name`, consecutive numbers from `start`.
 
     If `cumulate` names an integer column, its `running_sum` in that order and its `total_sum` are added too.
-    The sorted rows are materialized first, because range bounds are sampled and would differ in a
-    second pass. Only one row for each partition is collected and broadcast.
+    """
+    return number_sorted(sort_across_partitions(rows, order), name, start, cumulate)
+
+
+def number_sorted(rows: DataFrame, name: str, start: int = 0, cumulate: str | None = None) -> DataFrame:
+    """Do as `number_rows` for rows that are sorted across their partitions already.
+
+    They are materialized first, because sampled range bounds would differ in a second pass. Only one row
+    for each partition is collected and broadcast.
     """
     # Within one partition, these ids are consecutive.
     whereabouts = {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    placed = materialize(sort_across_partitions(rows, order).withColumns(whereabouts))
+    placed = materialize(rows.withColumns(whereabouts))
     summaries = placed.groupBy("_part").agg(F.min("_id"), F.count("*"), F.sum(cumulate or F.lit(0)))
 
     offsets, next_number, sum_so_far = [], start, 0

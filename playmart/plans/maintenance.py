@@ -7,8 +7,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.partitioning import estimated_bytes, sort_across_partitions
-from playmart.operators.ranking import number_rows
+from playmart.operators.partitioning import estimated_bytes, sort_across_partitions, sort_by_time
+from playmart.operators.ranking import number_sorted
 from playmart.schema import SONGPLAYS, TIME
 from playmart.scratch import materialize
 from playmart.star.dimensions import with_calendar_units
@@ -43,13 +43,15 @@ def compact(table: Table) -> None:
         version.replace(version.read().coalesce(_files_needed(version.read())))
 
 
-def append_with_dense_ids(warehouse: Warehouse, fact_rows: DataFrame) -> DataFrame:
+def append_with_dense_ids(warehouse: Warehouse, fact_rows: DataFrame, timed_like: DataFrame | None = None) -> DataFrame:
     """Append fact rows under consecutive ids that continue the stored ones, and return them as stored.
 
-    Ids follow the order of all columns, `start_time` first, so the same input always gets the same ids.
+    Ids follow the order of all columns, `start_time` first, so the same input always gets the same ids. Rows
+    that come from a join are computed only once if they are `timed_like` cheaper ones, such as their plays.
     """
-    fact = warehouse[SONGPLAYS]
-    numbered = number_rows(fact_rows, FACT_COLUMNS, SONGPLAYS.identity, start=fact.commits.latest().next_id)
+    fact, (time, *then_by) = warehouse[SONGPLAYS], FACT_COLUMNS
+    ordered = sort_by_time(fact_rows, time, fact_rows if timed_like is None else timed_like, then_by)
+    numbered = number_sorted(ordered, SONGPLAYS.identity, start=fact.commits.latest().next_id)
     commit_in_order(fact.appending(numbered).in_given_order())
     return fact.read_last_added()
 

@@ -245,7 +245,8 @@ def songplays_append_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     With such ids a repeated load can be compared with the first row by row. Only the appended rows are returned.
     """
     warehouse = working_copy(spark, data_dir, past_songplays=SONGPLAYS)
-    return maintenance.append_with_dense_ids(warehouse, _staged_fact(spark, data_dir))
+    plays = fact.plays(read_table(spark, data_dir, "staging_events"))
+    return maintenance.append_with_dense_ids(warehouse, _staged_fact(spark, data_dir), timed_like=plays)
 
 
 def songplays_sorted_layout(

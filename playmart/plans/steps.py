@@ -8,7 +8,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.partitioning import sort_by_time
 from playmart.schema import ARTISTS, LOAD_ERRORS, REJECTED_ROWS, SONGPLAYS, SONGS, TIME, USERS
 from playmart.sources.records import ParsedRecords
 from playmart.star import dimensions, fact
@@ -94,11 +93,7 @@ def run_steps(
             # Steps share a quarantine, so each writes to it under a name of its own.
             own_batch = Batch(f"{batch.writer}/{step.table.name}", batch.number) if batch else None
             writes.append(warehouse[step.quarantine].appending(step.set_aside, own_batch))
-        if step.timed_like is None:
-            writes.append(warehouse[step.table].appending(step.rows, batch))
-        else:
-            rows = sort_by_time(step.rows, step.table.sort_by, step.timed_like)
-            writes.append(warehouse[step.table].appending(rows, batch).in_given_order())
+        writes.append(warehouse[step.table].appending(step.rows, batch).timed_like(step.timed_like))
     commit_in_order(*writes)
 
 

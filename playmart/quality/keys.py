@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from playmart.operators.frames import literal_rows, union_all
 from playmart.operators.joins import lookup_join
-from playmart.warehouse import MissingRequiredValue, Table, TableSpec, Warehouse
+from playmart.warehouse import MissingRequiredValue, Table, TableSpec, Warehouse, commit_in_order
 
 
-def offer(table: Table, rows: DataFrame) -> DataFrame:
-    """Try to append rows with nothing set aside, and report on each required column of the table."""
+def offer(table: Table, rows: DataFrame, timed_like: DataFrame | None = None) -> DataFrame:
+    """Try to append rows with nothing set aside, and report on each required column of the table.
+
+    Costly rows for a table sorted by time can name cheaper ones that they are `timed_like`.
+    """
     try:
-        table.append(rows)
+        commit_in_order(table.appending(rows).timed_like(timed_like))
         offered, violations = table.commits.latest().added_rows, {}
     except MissingRequiredValue as refusal:
         offered, violations = refusal.rows_offered, refusal.violations

@@ -74,12 +74,12 @@ def not_null_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     There is a row for each required column. One null in any of them leaves its whole table empty.
     """
     events, catalog = read_tables(spark, data_dir, "staging_events", "staging_songs")
-    fact_rows = fact.songplays(fact.offered_plays(events), dimensions.songs(catalog), dimensions.artists(catalog))
-    warehouse = Warehouse.scratch(spark)
+    warehouse, plays = Warehouse.scratch(spark), fact.offered_plays(events)
+    fact_rows = fact.songplays(plays, dimensions.songs(catalog), dimensions.artists(catalog))
     inserts = [
         (warehouse[SONGS], dimensions.offered_songs(catalog)),
         (warehouse[ARTISTS], dimensions.offered_artists(catalog)),
-        (warehouse[SONGPLAYS], fact_rows),
+        (warehouse[SONGPLAYS], fact_rows, plays),
     ]
     with side_by_side(spark, lambda insert: keys.offer(*insert), inserts) as reports:
         return union_all(reports)

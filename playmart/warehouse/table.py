@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playmart.operators.partitioning import is_tiny, sort_across_partitions
+from playmart.operators.partitioning import is_tiny, sort_across_partitions, sort_by_time
 from playmart.session import side_by_side
 from playmart.warehouse.commits import Batch, Commit, Commits
 from playmart.warehouse.folder import Folder
@@ -232,6 +232,13 @@ class Write:
         self._needs_sorting = False
         return self
 
+    def timed_like(self, cheaper_rows: DataFrame | None) -> Write:
+        """Take the bounds for sorting by time from `cheaper_rows`, if given, so that the rows are computed once."""
+        if cheaper_rows is None:
+            return self
+        self._rows = sort_by_time(self._rows, self.table.spec.sort_by, cheaper_rows)
+        return self.in_given_order()
+
     def stage(self) -> Write:
         """Write the rows out of sight and check them. The same pass counts what checks and commit need."""
         table, spec, observation, started = self.table, self.table.spec, Observation(), time.perf_counter()

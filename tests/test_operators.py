@@ -7,12 +7,14 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.functions.epoch import CALENDAR_END_MS, CALENDAR_START_MS, to_second
 from playmart.operators.frames import literal_rows
 from playmart.operators.joins import lookup_join, salted_join
 from playmart.operators.merge import upsert
+from playmart.operators.partitioning import sort_by_time
 from playmart.operators.ranking import number_rows, top_per_group
 from playmart.operators.running import earlier, later, with_running
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, settings, sorted_rows
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -81,6 +83,20 @@ def test_numbering_no_rows_gives_none(spark):
     assert number_rows(spark.range(0), ["id"], "number", cumulate="id").isEmpty()
 
 
+@pytest.mark.parametrize("then_by", [[], ["tag"]], ids=["time_alone", "time_and_tag"])
+@pytest.mark.parametrize("crowd", [[], [7_000] * 2_000, [None] * 2_000], ids=["even", "hot_second", "many_nulls"])
+def test_sorting_by_time_orders_all_partitions_and_shares_out_a_crowd(spark, crowd, then_by):
+    rng = random.Random(4)
+    times = [None, CALENDAR_START_MS, CALENDAR_END_MS - 1, *rng.choices(range(-20_000, 20_000), k=800), *crowd]
+    rows = literal_rows(spark, [(ms, rng.choice([None, *range(50)])) for ms in times], "ms bigint, tag int")
+    timed = rows.repartition(16).select(to_second("ms").alias("time"), "tag")
+    ordered = sort_by_time(timed, "time", timed, then_by)
+
+    as_stored = ordered.toArrow().select(["time", *then_by])
+    assert [tuple(row.values()) for row in as_stored.to_pylist()] == sorted_rows(timed.select("time", *then_by))
+    assert largest_task_share(ordered) < 0.4
+
+
 @pytest.mark.parametrize("block_width", [1, 7, 1_000])
 def test_running_aggregates_do_not_depend_on_the_blocks(spark, block_width):
     rng = random.Random(3)

@@ -44,10 +44,11 @@ def test_fact_on_odd_tables_without_broadcasts(spark, odd_dir, name):
     assert_is_fact(QUERIES[name](spark, odd_dir), run_sql(odd_dir, statement(FACT_LOADS[name])))
 
 
-def test_the_fact_load_runs_its_join_once(spark, data_dir):
+@pytest.mark.parametrize("name", ["songplays_fact", "songplays_append_keyed", "not_null_guard"])
+def test_a_fact_load_runs_its_join_once(spark, data_dir, name):
     with plans_run(spark) as plans:
-        QUERIES["songplays_fact"](spark, data_dir)
-    (joining,) = [plan for plan in plans if "HashJoin" in plan]
+        QUERIES[name](spark, data_dir)
+    (joining,) = [plan for plan in plans if "HashJoin" in plan and "staging_events" in plan]
     assert "rangepartitioning" not in joining
 
 

@@ -16,6 +16,7 @@ from playmart.plans.steps import LoadAborted
 from playmart.quality.keys import constraint_report
 from playmart.registry import QUERIES
 from playmart.schema import ARTISTS, SONGPLAYS, SONGS, USERS
+from playmart.scratch import scratch_scope
 from playmart.session import build_session
 from playmart.sources.formats import LOG_FORMAT, RecordFormat
 from playmart.sources.raw import JsonFolder
@@ -65,16 +66,21 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("playmart").setLevel(logging.INFO)
+    spark = build_session(args.master)
     try:
-        result = args.run(build_session(args.master), args)
+        with scratch_scope(spark):
+            _deliver(args.run(spark, args), args.output)
     except (LoadAborted, UnfinishedRun, erasure.IncompleteErasure, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
-    if result is not None and args.output:
-        result.write.parquet(args.output)
+    return 0
+
+
+def _deliver(result: DataFrame | None, output: str | None) -> None:
+    if result is not None and output:
+        result.write.parquet(output)
     elif result is not None:
         result.show(_SHOWN_ROWS, truncate=False)
-    return 0
 
 
 def _reset(spark: SparkSession, args: Namespace) -> None:

@@ -14,6 +14,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.folder import Folder
 from playmart.operators.frames import literal_rows, union_all
 from playmart.plans import runs, steps
 from playmart.plans.rematch import REMATCHED_CREDITS, WAITING_PLAYS
@@ -23,7 +24,6 @@ from playmart.sources.formats import LOG_FORMAT, SONG_FORMAT, RecordFormat
 from playmart.sources.raw import JsonArchive, JsonFolder, RawSource
 from playmart.sources.records import ParsedRecords
 from playmart.warehouse import Batch, Warehouse
-from playmart.warehouse.folder import Folder
 
 WRITER = runs.FULL_LOAD
 

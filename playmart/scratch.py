@@ -4,13 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from playmart.folder import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folder of the innermost open `scratch_scope`.
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor reaches, and make sure that checkpoints can be written.
@@ -34,6 +41,23 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give the scratch tables of a block a new folder of their own, and remove it however the block ends.
+
+    What the block derives from them must be written or shown within it. Other threads are not affected,
+    except those that the block starts through `side_by_side`.
+    """
+    shared = Folder(spark, shared_folder(spark))
+    name = shared.new_name("scope-")
+    outer = _scope_folder.set(shared.path(name))
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        shared.remove_if_own(name)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint, keeping their partitions and their order."""
     shared_folder(rows.sparkSession)
@@ -44,9 +68,10 @@ def scratch_table(rows: DataFrame, options: Mapping[str, str] | None = None) ->
     """Write `rows` to the shared folder as Parquet, with the writer's `options`, and read them back.
 
     This costs more than `materialize`, but readers prune columns and the optimizer learns the true
-    size, whereas a checkpoint hands on the inflated estimate of the joins that made it.
+    size, whereas a checkpoint hands on the inflated estimate of the joins that made it. The files last
+    until the end of the enclosing `scratch_scope`, and stay if there is none.
     """
-    path = scratch_path(rows.sparkSession, "rows")
+    path = f"{_scope_folder.get() or shared_folder(rows.sparkSession)}/rows-{uuid.uuid4().hex}"
     rows.write.options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -13,9 +13,9 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playmart.folder import Folder
 from playmart.operators.joins import lookup_join
 from playmart.scratch import scratch_table
-from playmart.warehouse.folder import Folder
 
 # Spark takes a location with any of these for a pattern.
 _GLOB_CHARACTERS = set("*?[]{}\\")

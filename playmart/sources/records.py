@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from playmart.folder import Folder
 from playmart.functions.columns import evaluated_once
 from playmart.functions.text import cut_to_bytes, is_blank
 from playmart.operators.partitioning import spread
@@ -22,7 +23,6 @@ from playmart.schema import LOAD_ERRORS, TEXT_BYTES
 from playmart.scratch import shared_folder
 from playmart.sources.formats import RecordFormat
 from playmart.sources.raw import settle_line_numbers
-from playmart.warehouse.folder import Folder
 
 _INTEGER = r"^[+-]?[0-9]+\z"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"

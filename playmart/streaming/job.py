@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from playmart.scratch import scratch_scope
 from playmart.warehouse import Batch, TableSpec, Warehouse
 
 
@@ -31,11 +32,17 @@ class StreamJob:
         """Go on from where the job last stopped in this warehouse, or start over if its table was dropped since.
 
         With `every`, such as '5 minutes', it keeps running. Without, it ends when the input is used up.
+        A micro-batch leaves no scratch table behind, so the shared folder does not grow with the time it runs.
         """
         writer, dropped_at = f"stream/{self.name}", warehouse[self.table].commits.latest().dropped_at
+
+        def carry(rows: DataFrame, number: int) -> None:
+            with scratch_scope(warehouse.spark):
+                self.apply(warehouse, rows, Batch(writer, number))
+
         needed = (self.keep(stream) if self.keep else stream).select(*self.columns)
         return (
-            needed.writeStream.foreachBatch(lambda rows, number: self.apply(warehouse, rows, Batch(writer, number)))
+            needed.writeStream.foreachBatch(carry)
             .option("checkpointLocation", f"{warehouse.location}/_streams/{self.name}/{dropped_at}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playmart.folder import Folder
 from playmart.operators.partitioning import is_tiny, sort_across_partitions, sort_by_time
 from playmart.session import side_by_side
 from playmart.warehouse.commits import Batch, Commit, Commits
-from playmart.warehouse.folder import Folder
 from playmart.warehouse.spec import TableSpec
 
 log = logging.getLogger(__name__)

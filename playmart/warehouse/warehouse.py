@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.folder import Folder
 from playmart.scratch import scratch_path
 from playmart.warehouse.commits import Commits
-from playmart.warehouse.folder import Folder
 from playmart.warehouse.spec import TableSpec
 from playmart.warehouse.table import Audit, Table
 

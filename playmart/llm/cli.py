@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from playmart.llm import queries
 from playmart.registry import queries_in
+from playmart.scratch import scratch_scope
 from playmart.session import build_session
 
 
@@ -21,4 +22,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.add_argument("--output", required=True, help="new folder for the result")
         command.set_defaults(query=query)
     args = parser.parse_args(argv)
-    args.query(build_session(args.master), args.data).write.parquet(args.output)
+    spark = build_session(args.master)
+    with scratch_scope(spark):
+        args.query(spark, args.data).write.parquet(args.output)

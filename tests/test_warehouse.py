@@ -30,6 +30,7 @@ from tests.support import (
     rows_scanned,
     settings,
     stop_before_commit,
+    write_files,
 )
 
 NUMBERS = TableSpec("numbers", {"id": "bigint"}, required=("id",))
@@ -221,6 +222,22 @@ def test_sql_skips_other_years_even_within_one_file(spark, warehouse):
     assert nineties.count() == 1_000 and rows_scanned(nineties) < len(rows) / 3
 
 
+def test_a_long_history_names_each_folder_only_a_few_times_and_keeps_every_version(spark, warehouse):
+    table, history = warehouse[NUMBERS], [Commit()]
+    for number in range(1, 301):
+        kept = [name for name in history[-1].folders if number % 100 or name != f"data/{number - 70}"]
+        history.append(table.publish(Commit("append", folders=[*kept, f"data/{number}"]), after=history[-1]))
+
+    reopened = Warehouse(spark, warehouse.location)[NUMBERS].commits
+    assert reopened.latest() == history[-1] and list(map(reopened.read, range(301))) == history
+    assert sum(file.read_text().count('"data/') for file in Path(warehouse.location).rglob("*.json")) < 300 * 8
+
+
+def test_a_commit_file_that_says_nothing_of_inheriting_lists_all_its_folders(warehouse):
+    write_files(Path(warehouse.location), {"numbers/commits/0000000001.json": '{"version": 1, "folders": ["data/a"]}'})
+    assert warehouse[NUMBERS].commits.latest().folders == ["data/a"]
+
+
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark, tmp_path):
     session = spark.newSession()
     with settings(session, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):

@@ -6,7 +6,6 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,9 +13,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from playmart.folder import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
-# The folder of the innermost open `scratch_scope`.
-_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+# The local property of a thread that names the folder of its innermost `scratch_scope`.
+_SCOPE_PROPERTY = "playmart.scratch.scope"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,13 +46,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     What the block derives from them must be written or shown within it. Other threads are not affected,
     except those that the block starts through `side_by_side`.
     """
-    shared = Folder(spark, shared_folder(spark))
-    name = shared.new_name("scope-")
-    outer = _scope_folder.set(shared.path(name))
+    context, shared = spark.sparkContext, Folder(spark, shared_folder(spark))
+    name, outer = shared.new_name("scope-"), context.getLocalProperty(_SCOPE_PROPERTY)
+    context.setLocalProperty(_SCOPE_PROPERTY, shared.path(name))
     try:
         yield
     finally:
-        _scope_folder.reset(outer)
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
         shared.remove_if_own(name)
 
 
@@ -71,9 +69,11 @@ def scratch_table(rows: DataFrame, options: Mapping[str, str] | None = None) ->
     size, whereas a checkpoint hands on the inflated estimate of the joins that made it. The files last
     until the end of the enclosing `scratch_scope`, and stay if there is none.
     """
-    path = f"{_scope_folder.get() or shared_folder(rows.sparkSession)}/rows-{uuid.uuid4().hex}"
+    spark = rows.sparkSession
+    folder = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or shared_folder(spark)
+    path = f"{folder}/rows-{uuid.uuid4().hex}"
     rows.write.options(**(options or {})).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def measured(

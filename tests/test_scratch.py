@@ -1,5 +1,6 @@
 """Scratch tables end with the work that needed them, and nothing else in the shared folder is touched."""
 
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -7,7 +8,7 @@ import pytest
 
 from playmart.cli import main
 from playmart.schema import STAGING_EVENTS
-from playmart.scratch import scratch_path, scratch_scope, scratch_table, shared_folder
+from playmart.scratch import scratch_path, scratch_scope, scratch_table
 from playmart.session import side_by_side
 from playmart.streaming import inputs
 from playmart.streaming.job import StreamJob
@@ -57,9 +58,8 @@ def test_no_micro_batch_finds_the_scratch_tables_of_the_one_before(spark, wareho
 
 
 def test_a_command_writes_its_result_and_leaves_no_scratch_table(spark, tiny_dir, tmp_path):
-    shared = Path(urlparse(shared_folder(spark)).path)
-    before = set(shared.rglob("rows-*"))
     with plans_run(spark) as plans:
         assert main(["query", "related_artists", "--data", tiny_dir, "--output", str(tmp_path / "related")]) == 0
-    assert any("/rows-" in plan for plan in plans) and set(shared.rglob("rows-*")) == before
+    tables = {Path(path) for plan in plans for path in re.findall(r"file:(\S+/rows-[0-9a-f]{32})", plan)}
+    assert tables and not any(table.exists() for table in tables)
     assert not spark.read.parquet(str(tmp_path / "related")).isEmpty()

@@ -3,7 +3,8 @@
 It follows the NRA algorithm of Fagin, Lotem and Naor, "Optimal Aggregation Algorithms for Middleware"
 (2001). Each dimension is a list of all vectors, sorted by falling magnitude, so that one order serves
 weights of either sign: whatever is unread lies within plus or minus the next entry. Lists are read in
-rounds, and a round updates the bounds of many queries with one matrix product.
+rounds, and a round updates the bounds of many queries with one matrix product. Once a vector can qualify
+for none of them, its further entries are passed over.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ EXACT_DOUBLES = 2.0**53
 
 
 class Round(NamedTuple):
-    """What reading on in every list reveals. Matrices have a row for each dimension and a column for each vector."""
+    """What reading on in every list reveals. Matrices have a row for each vector and a column for each dimension."""
 
     values: np.ndarray
     # The greatest magnitude that a component can have if it is still unread afterwards, and else 0.
@@ -39,18 +40,17 @@ class SortedLists:
     def __init__(self, vectors: np.ndarray):
         """Index one or more vectors (rows) of whole numbers, as `exact_arithmetic` gives them."""
         self._count = len(vectors)
-        components = vectors.T
-        owners = np.argsort(-np.abs(components), axis=1, kind="stable")
-        entries = np.take_along_axis(components, owners, axis=1)
+        owners = np.argsort(-np.abs(vectors), axis=0, kind="stable")
+        entries = np.take_along_axis(vectors, owners, axis=0)
 
         self._rounds: list[Round] = []
-        is_unread = np.ones(components.shape, bool)
+        is_unread = np.ones(vectors.shape, bool)
         depths = sorted({self._count - (self._count >> halvings) for halvings in range(ROUNDS)} | {self._count})
         for start, stop in pairwise(depths):
-            values = np.zeros(components.shape, components.dtype)
-            np.put_along_axis(values, owners[:, start:stop], entries[:, start:stop], axis=1)
-            np.put_along_axis(is_unread, owners[:, start:stop], False, axis=1)
-            self._rounds.append(Round(values, np.abs(entries[:, stop - 1, None]) * is_unread))
+            values = np.zeros_like(vectors)
+            np.put_along_axis(values, owners[start:stop], entries[start:stop], axis=0)
+            np.put_along_axis(is_unread, owners[start:stop], False, axis=0)
+            self._rounds.append(Round(values, np.abs(entries[stop - 1]) * is_unread))
 
     def search(self, queries: np.ndarray, k: int) -> Winners:
         """Find the `k` vectors, or all if fewer, with the highest inner product. Ties go to the earlier vector."""
@@ -61,21 +61,23 @@ class SortedLists:
         # Scores are scaled to make room for a bonus by position, after which no two are equal.
         weights = queries * self._count
         known = np.tile(np.arange(self._count)[::-1].astype(queries.dtype), (len(queries), 1))
-        active = np.arange(len(queries))
+        active, contenders = np.arange(len(queries)), np.arange(self._count)
         for values, unread_limits in self._rounds:
-            known += weights[active] @ values
-            doubt = np.abs(weights[active]) @ unread_limits
+            known += weights[active] @ values[contenders].T
+            doubt = np.abs(weights[active]) @ unread_limits[contenders].T
             kth_lower_bound = np.partition(known - doubt, -k, axis=1)[:, -k, None]
             can_qualify = known + doubt >= kth_lower_bound
             is_settled = can_qualify.sum(axis=1) == k
             rounds[active] += 1
-            winners[active[is_settled]] = np.nonzero(can_qualify[is_settled])[1].reshape(-1, k)
-            active, known = active[~is_settled], known[~is_settled]
+            winners[active[is_settled]] = contenders[np.nonzero(can_qualify[is_settled])[1]].reshape(-1, k)
+
+            stays = can_qualify[~is_settled].any(axis=0)
+            active, contenders, known = active[~is_settled], contenders[stays], known[~is_settled].compress(stays, 1)
             if not len(active):
                 break
 
         # The winners' scores are resolved from the rest of the lists, with no bounds kept for anyone else.
-        scores = sum((values.T[winners] * queries[:, None]).sum(axis=2) for values, _ in self._rounds)
+        scores = sum((values[winners] * queries[:, None]).sum(axis=2) for values, _ in self._rounds)
         return Winners(winners, scores, rounds)
 
 

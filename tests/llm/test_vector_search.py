@@ -44,6 +44,15 @@ def test_reading_stops_as_soon_as_no_outsider_can_qualify():
     assert found.rounds.tolist() == [1]
 
 
+def test_a_vector_that_one_query_rules_out_can_still_win_for_another():
+    vectors = np.floor(np.random.default_rng(2).normal(scale=32, size=(2_000, 48)))
+    opposed = np.vstack([vectors[:3], -vectors[:3], np.zeros(48)])
+    found = SortedLists(vectors).search(opposed, 5)
+    expected = np.argsort(-opposed @ vectors.T, axis=1, kind="stable")[:, :5]
+    assert np.sort(found.positions).tolist() == np.sort(expected).tolist()
+    assert found.rounds.min() < found.rounds.max()
+
+
 def test_scores_beyond_the_precision_of_doubles_are_exact():
     query, vectors = exact_arithmetic(np.array([[2.0**30, 1]]), np.array([[2.0**30, 0], [2.0**30, 1]]))
     found = SortedLists(vectors).search(query, 1)

@@ -104,4 +104,5 @@ def sort_by_time(rows: DataFrame, time: str, timed_like: DataFrame, then_by: Seq
     ranges = Bucketizer(splits=[-math.inf, *sorted(set(bounds) or {0}), math.inf], inputCol="_at", outputCol="_range")
     moment = second + F.pmod(row_salt(rows), F.lit(SLICES_PER_SECOND)) / SLICES_PER_SECOND
     placed = ranges.transform(rows.withColumn("_at", moment)).drop("_at")
-    return placed.repartitionById(tasks, F.col("_range").cast("int")).drop("_range").sortWithinPartitions(time, *then_by)
+    ranged = placed.repartitionById(tasks, F.col("_range").cast("int")).drop("_range")
+    return ranged.sortWithinPartitions(time, *then_by)

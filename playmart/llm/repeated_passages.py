@@ -21,7 +21,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,8 +38,10 @@ from playmart.llm.arrays import (
     run_starts,
     struct_array,
 )
-from playmart.llm.corpus import LAST_ID, ordinal
+from playmart.llm.corpus import IDENTITY, LAST_ID, identity, ordinal
 from playmart.llm.suffix_array import permuted_common_prefixes, suffix_array
+from playmart.operators.joins import lookup_join
+from playmart.scratch import measured, scratch_table
 
 MIN_BYTES = 50
 
@@ -69,10 +71,36 @@ def find_repeats(
 
     Strings are judged on the input and never cross documents. Repeats within one document stay, and so do
     those among rows that share an id. A row without an id comes after all others. A null text has no bytes
-    and a null `kept`. A task's memory grows only with the longest document.
+    and a null `kept`. A task's memory grows with the longest document.
+
+    Rows that agree in id and text would share a block. If they could overfill it, each is searched only once.
     """
-    sizing = sizing or Sizing()
-    total_bytes = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + min_bytes)).first()[0] or 0
+    sizing, size = sizing or Sizing(), F.zeroifnull(F.octet_length("text")) + min_bytes
+    by_id = documents.groupBy("doc_id").agg(F.sum(size).alias("bytes"), (F.sum(size) - F.max(size)).alias("surplus"))
+    total_bytes, surplus_bytes = by_id.agg(F.zeroifnull(F.sum("bytes")), F.zeroifnull(F.max("surplus"))).first()
+    if surplus_bytes <= sizing.block_bytes:
+        return _search_in_blocks(documents, total_bytes, min_bytes, whole_characters, sizing)
+
+    distinct, seen = measured(scratch_table, documents.select("doc_id", "text").distinct(), bytes=F.sum(size))
+    found = _search_in_blocks(distinct.select("*", *identity()), seen["bytes"], min_bytes, whole_characters, sizing)
+    once_each = scratch_table(found.select("document.*", "*").drop("document", "doc_id"))
+    return lookup_join(documents.select(*identity(), _all_but_text()), once_each, IDENTITY).drop(*IDENTITY)
+
+
+def cut_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+    """Give the documents with the spans of `find_repeats` cut out of their `text`, in whole characters.
+
+    A document that loses everything goes. Null and empty texts stay as they are, and so do all other columns.
+    """
+    found = find_repeats(documents, min_bytes, whole_characters=True)
+    text, document = F.col("kept").cast("string"), F.col("document")
+    columns = [(text if name == "text" else document[name]).alias(name) for name in documents.columns]
+    return found.where("n_bytes = 0 OR length(kept) > 0").select(*columns)
+
+
+def _search_in_blocks(
+    documents: DataFrame, total_bytes: int, min_bytes: int, whole_characters: bool, sizing: Sizing
+) -> DataFrame:
     cores = documents.sparkSession.sparkContext.defaultParallelism
     block_count = max(math.ceil(total_bytes / sizing.block_bytes), cores)
     search = _Search(min_bytes, math.ceil(block_count / 2), whole_characters, sizing)
@@ -81,7 +109,7 @@ def find_repeats(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(block_count)).cast("int").alias("block"),
         ordinal().alias("ordinal"),
         F.col("text").cast("binary").alias("text"),
-        F.struct("*").dropFields("text").alias("document"),
+        _all_but_text(),
     )
     blocks = rows.groupBy("block")
     reports = blocks.applyInArrow(lambda block: search.report(block), anchors.REPORT)
@@ -95,15 +123,8 @@ def find_repeats(
     return with_spans.applyInArrow(lambda block, own: search.cut(block, own).cast(wanted), result)
 
 
-def cut_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """Give the documents with the spans of `find_repeats` cut out of their `text`, in whole characters.
-
-    A document that loses everything goes. Null and empty texts stay as they are, and so do all other columns.
-    """
-    found = find_repeats(documents, min_bytes, whole_characters=True)
-    text, document = F.col("kept").cast("string"), F.col("document")
-    columns = [(text if name == "text" else document[name]).alias(name) for name in documents.columns]
-    return found.where("n_bytes = 0 OR length(kept) > 0").select(*columns)
+def _all_but_text() -> Column:
+    return F.struct("*").dropFields("text").alias("document")
 
 
 class _Block:

@@ -3,12 +3,14 @@ import math
 import os
 import random
 import re
+from collections import Counter
 from itertools import compress, pairwise
 
 import numpy as np
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from playmart.llm import queries
 from playmart.llm.repeated_passages import Sizing, cut_repeats, find_repeats
@@ -85,6 +87,19 @@ def test_the_result_is_exact_however_the_work_is_divided(spark, width, sizing):
     assert_same_rows(flat, repeats_by_hand(patchwork(), width))
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_row_that_makes_up_most_of_the_table_is_not_left_to_one_task(spark):
+    copies, copy = 12_000, (None, f"<{PASSAGE[:200]}>")
+    repeated = spark.range(copies, numPartitions=64).select(F.lit(None).alias("doc_id"), F.lit(copy[1]).alias("text"))
+    documents = documents_of(spark, [(1, PASSAGE), copy]).unionByName(repeated, allowMissingColumns=True)
+    found = find_repeats(documents, sizing=Sizing(block_bytes=100_000))
+    rows = found.select("document.doc_id", "document.words", "kept", F.spark_partition_id().alias("task")).collect()
+
+    expected = {(1, "own words", PASSAGE.encode()): 1, (None, "own words", b"<>"): 1, (None, None, b"<>"): copies}
+    assert Counter((row.doc_id, row.words, bytes(row.kept)) for row in rows) == expected
+    assert max(Counter(row.task for row in rows).values()) < 0.6 * copies
+
+
 def test_cutting_keeps_characters_whole_and_drops_only_emptied_documents(spark):
     long = prose(5, 150_000)
     rows = [(1, f"é{PASSAGE}é"), (2, f"aĩ{PASSAGE}èb"), (3, PASSAGE), (4, None), (5, ""), (6, long), (7, f"<{long}>")]

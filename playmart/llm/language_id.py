@@ -10,13 +10,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import ColumnOrName
 from playmart.llm.arrays import MEGABYTE, apply_in_slices, slices, stretch_sums, struct_array
 from playmart.llm.corpus import utf8
 from playmart.llm.frequent import most_frequent
+from playmart.llm.model_files import read_arrays, write_arrays
 from playmart.llm.ppm import MAX_ORDER, ContextTree, byte_grams, node_of
 from playmart.operators.joins import lookup_join
 from playmart.operators.partitioning import spread
@@ -58,6 +59,18 @@ class LanguageIdentifier:
             trees[language] = ContextTree(own["node"].to_numpy(), own["count"].to_numpy(), order)
         return cls(order, trees)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageIdentifier:
+        """Read what `save` wrote."""
+        arrays = read_arrays(spark, folder, cls.__name__)
+        order = arrays.pop("order").item()
+        return cls(order, {name.removeprefix("tree/"): ContextTree(*arrays[name], order) for name in sorted(arrays)})
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the counts of all languages into a new folder."""
+        trees = {f"tree/{language}": [tree.nodes, tree.counts] for language, tree in self.trees.items()}
+        write_arrays(spark, folder, type(self).__name__, {"order": self.order, **trees})
+
     def identify(self, text: ColumnOrName) -> Column:
         """Judge a whole text, giving a struct of `lang`, `score` and `bits`.
 

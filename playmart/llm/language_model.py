@@ -8,19 +8,20 @@ counts of all words stay in a table: tasks get only its head, and look up the re
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm.arrays import (
     MEGABYTE,
     apply_in_slices,
     binary_array,
+    flat_bytes,
     list_array,
     lowered_words,
     offsets_of,
@@ -31,6 +32,7 @@ from playmart.llm.arrays import (
 from playmart.llm.corpus import utf8
 from playmart.llm.frequent import most_frequent
 from playmart.llm.hmm import SYMBOL, BaumWelch, HiddenMarkovModel
+from playmart.llm.model_files import read_arrays, write_arrays
 from playmart.operators.joins import lookup_join
 from playmart.operators.partitioning import spread
 from playmart.scratch import measured, scratch_table
@@ -40,6 +42,7 @@ SMOOTHING = 0.1
 END, RARE, FIRST_WORD = 0, 1, 2
 # Longer words are left to the join, so that the number of words in the lexicon bounds its size.
 LEXICON_WORD_BYTES = 64
+LEXICON_TOTALS = ("emitted_words", "texts", "tokens", "distinct_tokens")
 SLICE_BYTES = 8 * MEGABYTE
 
 
@@ -127,6 +130,22 @@ class LanguageModel:
         frequencies = lexicon.symbol_weights / lexicon.symbol_weights.sum()
         return cls(word_counts, lexicon, HiddenMarkovModel.fit(sequences, frequencies, training or BaumWelch()))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
+        """Read what `save` wrote. The counts of all words stay in the folder, and are read from there when scoring."""
+        arrays = read_arrays(spark, f"{folder}/arrays", cls.__name__)
+        words = binary_array(arrays.pop("word_bytes"), arrays.pop("word_offsets"))
+        lexicon = Lexicon(words, arrays.pop("counts"), **{name: arrays.pop(name).item() for name in LEXICON_TOTALS})
+        return cls(spark.read.parquet(f"{folder}/word_counts"), lexicon, HiddenMarkovModel(**arrays))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into a new folder. The arrays come last, so a stopped write cannot be loaded."""
+        self.word_counts.write.parquet(f"{folder}/word_counts")
+        word_bytes, word_offsets = flat_bytes(self.lexicon.words)
+        words = {"word_bytes": word_bytes, "word_offsets": word_offsets, "counts": self.lexicon.counts}
+        totals = {name: getattr(self.lexicon, name) for name in LEXICON_TOTALS}
+        write_arrays(spark, f"{folder}/arrays", type(self).__name__, words | totals | asdict(self.chain))
+
     def score(self, documents: DataFrame) -> DataFrame:
         """Give each row its `doc_id`, `n_tokens`, `n_known` (seen in training), `base_score` and `score`.
 

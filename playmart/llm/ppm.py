@@ -38,17 +38,17 @@ class ContextTree:
     def __init__(self, nodes: np.ndarray, counts: np.ndarray, order: int):
         """Take one or more distinct nodes. With each node, those of its shorter contexts must be given too."""
         ascending = np.argsort(nodes)
-        self._order, self._nodes, self._counts = order, nodes[ascending], counts[ascending]
+        self._order, self.nodes, self.counts = order, nodes[ascending], counts[ascending]
 
         count_in_shorter = np.ones(len(nodes), np.int64)
         for length in range(1, order + 1):
-            longer = np.flatnonzero(self._nodes >> 8 * (length + 1) == 1)
-            count_in_shorter[longer] = self._counts[np.searchsorted(self._nodes, node_of(self._nodes[longer], length))]
+            longer = np.flatnonzero(self.nodes >> 8 * (length + 1) == 1)
+            count_in_shorter[longer] = self.counts[np.searchsorted(self.nodes, node_of(self.nodes[longer], length))]
 
-        offsets = np.append(run_starts(self._nodes >> 8), len(nodes))
-        self._contexts = self._nodes[offsets[:-1]] >> 8
+        offsets = np.append(run_starts(self.nodes >> 8), len(nodes))
+        self._contexts = self.nodes[offsets[:-1]] >> 8
         self._escapes = np.diff(offsets)
-        self._totals = stretch_sums(self._counts, offsets) + self._escapes
+        self._totals = stretch_sums(self.counts, offsets) + self._escapes
         # After an escape, the bytes of this context are ruled out, and the shorter context loses their counts.
         self._ruled_out = stretch_sums(count_in_shorter, offsets)
 
@@ -61,8 +61,8 @@ class ContextTree:
             nodes = node_of(grams[rows], length)
             context, is_known = _look_up(self._contexts, nodes >> 8)
             rows, context = rows[is_known], context[is_known]
-            node, was_seen = _look_up(self._nodes, nodes[is_known])
-            weight = np.where(was_seen, self._counts[node], self._escapes[context])
+            node, was_seen = _look_up(self.nodes, nodes[is_known])
+            weight = np.where(was_seen, self.counts[node], self._escapes[context])
             bits[rows] += np.log2((self._totals[context] - ruled_out[rows]) / weight)
             ruled_out[rows] = self._ruled_out[context]
             is_open[rows[was_seen]] = False

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import ColumnOrName
 from playmart.llm.arrays import MEGABYTE, apply_in_slices, list_array
 from playmart.llm.boosted_trees import BoostedTrees, Boosting
 from playmart.llm.corpus import utf8
+from playmart.llm.model_files import read_arrays, write_arrays
 from playmart.llm.text_statistics import text_statistics
 from playmart.operators.partitioning import spread
 
@@ -46,10 +47,21 @@ class QualityClassifier:
         once_each = measured.groupBy("doc_id", "label").agg(F.max("features").alias("features"))
         examples = once_each.toArrow().sort_by("doc_id")
 
-        feature_count = len(text_statistics(pa.array([b""])))
-        rows = pc.list_flatten(examples["features"]).to_numpy().reshape(-1, feature_count)
+        rows = pc.list_flatten(examples["features"]).to_numpy().reshape(-1, len(_feature_names()))
         return cls(BoostedTrees.fit(rows, examples["label"].to_numpy(), boosting or Boosting()))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityClassifier:
+        """Read what `save` wrote. Trees that were fitted on other statistics than the present ones are refused."""
+        arrays = read_arrays(spark, folder, cls.__name__)
+        if arrays.pop("feature_names").tolist() != _feature_names():
+            raise ValueError(f"the classifier in {folder} was fitted on other text statistics; fit it again")
+        return cls(BoostedTrees(arrays.pop("base_margin").item(), **arrays))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the classifier into a new folder."""
+        write_arrays(spark, folder, type(self).__name__, asdict(self.trees) | {"feature_names": _feature_names()})
+
     def score(self, text: ColumnOrName) -> Column:
         """Give the probability that a whole text is good. Null is scored as the empty text."""
         return apply_in_slices(self._scores, utf8(text), "double", SLICE_BYTES)
@@ -62,6 +74,10 @@ class QualityClassifier:
         return pa.array(self.trees.probabilities(_features(texts)))
 
 
+def _feature_names() -> list[str]:
+    return list(text_statistics(pa.array([b""])))
+
+
 def _features(texts: pa.Array) -> np.ndarray:
     return np.column_stack(list(text_statistics(texts).values()))
 

@@ -6,6 +6,10 @@ All but the last return the columns that they were given. An empty table passes
 
 from __future__ import annotations
 
+import logging
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +19,10 @@ from playmart.llm.decontamination import drop_contaminated
 from playmart.llm.queries import quality_classifier
 from playmart.llm.repeated_passages import cut_repeats
 from playmart.llm.simhash import drop_near_duplicates
+from playmart.llm.stages import run_stages
 from playmart.operators.partitioning import spread
-from playmart.scratch import scratch_table
+from playmart.scratch import scratch_path
+from playmart.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,8 +71,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the `STAGES` to the folder's documents. Each result is written as Parquet and read back."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the `STAGES` to the folder's documents. Each result goes to the shared folder as Parquet and is reread."""
+    return run_stages(spark, STAGES, sf_dir, scratch_path(spark, "corpus"))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Clean and encode a corpus. Run again with the same folders, it goes on where it stopped."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--master", help="Spark master, if not that of spark-submit")
+    parser.add_argument("--data", required=True, help="folder that holds documents, labels and benchmark as Parquet")
+    parser.add_argument("--output", required=True, help="folder for the result and the record of every stage")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("playmart").setLevel(logging.INFO)
+    run_stages(build_session(args.master), STAGES, args.data, args.output)
+
+
+if __name__ == "__main__":
+    main()

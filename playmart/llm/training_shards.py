@@ -130,15 +130,25 @@ def sequence_index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(SEQUENCES).parquet(f"{folder}/sequences")
 
 
-def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
-    """Read the sequences in training order from `first_slot` on, without Spark. `folder` is a URI or absolute path."""
+def read_sequences(folder: str, first_slot: int = 0, step: int = 1) -> Iterator[np.ndarray]:
+    """Read the sequences in training order from `first_slot` on, without Spark. `folder` is a URI or absolute path.
+
+    Several trainers share the work by starting at consecutive slots, with their number as `step`. That number
+    may change when training resumes.
+    """
+    if first_slot < 0 or step < 1:
+        raise ValueError("reading starts at slot 0 or later and goes forward")
     files, path = FileSystem.from_uri(folder)
     with files.open_input_stream(f"{path}/{MANIFEST_FILE}") as description:
         manifest = Manifest(**json.loads(description.read()))
-    for shard, slots in groupby(range(first_slot, manifest.sequences), lambda slot: slot // manifest.shard_sequences):
+    own_slots = range(first_slot, manifest.sequences, step)
+    for shard, slots in groupby(own_slots, lambda slot: slot // manifest.shard_sequences):
         with files.open_input_file(_shard_path(path, shard)) as content:
-            content.seek(max(first_slot - shard * manifest.shard_sequences, 0) * manifest.stride)
-            yield from (np.frombuffer(content.read(manifest.stride), manifest.token_type) for _ in slots)
+            for slot in slots:
+                data = content.read_at(manifest.stride, slot % manifest.shard_sequences * manifest.stride)
+                if len(data) < manifest.stride:
+                    raise EOFError(f"{_shard_path(path, shard)} ends before slot {slot} does")
+                yield np.frombuffer(data, manifest.token_type)
 
 
 def _encode(codec: BytePairCodec, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,8 +1,11 @@
 import hashlib
+import os
+import shutil
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
 from playmart.llm import queries, training_shards
@@ -63,6 +66,40 @@ def test_reading_resumes_at_any_slot(written, first_slot):
     np.testing.assert_array_equal(list(read_sequences(folder, first_slot)), list(read_sequences(folder))[first_slot:])
 
 
+def test_several_trainers_read_every_remaining_slot_once(written):
+    folder, first_slot, trainers = str(written[0]), 95, 3
+    remaining = list(read_sequences(folder, first_slot))
+    for trainer in range(trainers):
+        own = list(read_sequences(folder, first_slot + trainer, trainers))
+        np.testing.assert_array_equal(own, remaining[trainer::trainers])
+
+
+def test_a_shard_that_was_cut_short_is_an_error(written, tmp_path):
+    copy = shutil.copytree(written[0], tmp_path / "copy")
+    os.truncate(copy / "shard-000001.bin", 100 * 128 - 2)
+    with pytest.raises(EOFError, match="slot 199"):
+        list(read_sequences(str(copy)))
+
+
+def test_tasks_that_are_lost_after_their_first_shard_change_no_byte(spark, codec, tmp_path, monkeypatch):
+    documents, write_range = documents_of(spark, enumerate(TEXTS)), training_shards._write_range
+
+    def outcome(name):
+        folder = str(tmp_path / name)
+        write_shards(documents, codec, folder, 7, sequence_tokens=64, shard_sequences=100)
+        return b"".join(read_sequences(folder)), sorted(sequence_index(spark, folder).collect())
+
+    def lost_once(*arguments):
+        for entries in write_range(*arguments):
+            yield entries
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("a failure that is made up for the test")
+
+    undisturbed = outcome("undisturbed")
+    monkeypatch.setattr(training_shards, "_write_range", lost_once)
+    assert outcome("retried") == undisturbed
+
+
 def test_the_shards_do_not_depend_on_how_the_documents_are_stored(spark, codec, tmp_path, monkeypatch):
     def shard_bytes(documents, name):
         write_shards(documents, codec, str(tmp_path / name), 7, sequence_tokens=64, shard_sequences=100)

@@ -14,6 +14,7 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum()
 POSITION_BITS = 28
 # Spark interprets functions that loop over arrays, so this many runs at a time are winnowed as plain, compiled columns.
 TILE_SPANS = 8
-# Up to this many fingerprints of the benchmark are broadcast, at 8 bytes each. More are joined by a shuffle.
+# Up to this many fingerprints of the benchmark are broadcast, at 9 bytes each. More are joined by a shuffle.
 MAX_BROADCAST_FINGERPRINTS = 4_000_000
 
 
@@ -50,24 +51,41 @@ class Winnowing:
         return self.span - self.gram_words + 1
 
     def fingerprints(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for every `fingerprint` of its `words`, with the `position` of the chosen gram."""
+        """Repeat each row for every `fingerprint` of its `words`, with the `position` of the chosen gram.
+
+        Exactly one of these repeats `is_first`. A row with too few words stays once, without a fingerprint.
+        """
         tile, last_start = F.col("tile"), F.size("words") - self.span
-        tiles = F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start, F.lit(TILE_SPANS))))
+        tiles = F.explode(F.sequence(F.lit(0), F.greatest(last_start, F.lit(0)), F.lit(TILE_SPANS)))
         words = {f"word_{step}": F.xxhash64(F.get("words", tile + step)) for step in range(TILE_SPANS + self.span - 1)}
         grams = {
             f"gram_{step}": F.shiftleft(F.xxhash64(*gram), POSITION_BITS).bitwiseOR(tile + step)
             for step, gram in enumerate(_runs(list(words), self.gram_words))
         }
         minima = F.array(*(F.least(*run) if run[1:] else run[0] for run in _runs(list(grams), self.grams_per_span)))
-        chosen = F.explode(F.array_distinct(F.slice(minima, 1, F.least(last_start - tile + 1, F.lit(TILE_SPANS)))))
+        spans = F.greatest(F.least(last_start - tile + 1, F.lit(TILE_SPANS)), F.lit(0))
+        chosen = F.posexplode_outer(F.array_distinct(F.slice(minima, 1, spans))).alias("choice", "minimum")
         hashed = rows.withColumn("tile", tiles).withColumns(words).withColumns(grams)
-        return hashed.withColumn("minimum", chosen).select(
+        return hashed.select("*", chosen).select(
             *rows.columns,
             F.shiftright("minimum", POSITION_BITS).alias("fingerprint"),
             F.col("minimum").bitwiseAND(2**POSITION_BITS - 1).cast("int").alias("position"),
+            (tile + F.zeroifnull("choice") == 0).alias("is_first"),
         )
 
 
+class Findings(NamedTuple):
+    """What reading the documents yields. Both tables name a document by its `IDENTITY`.
+
+    Attributes:
+        occurrences: Each `phrase` that occurs, with its words from `start` (counted from 0) to before `stop`.
+        documents: A row for each one that was read, with its `doc_id` and `n_words`.
+    """
+
+    occurrences: DataFrame
+    documents: DataFrame
+
+
 def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Store the windows of a benchmark (`item_id`, `text`) as `item_id` and `phrase`, their words joined by spaces."""
     words = F.col("words")
@@ -77,17 +95,21 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
     return scratch_table(items.select("item_id", F.explode(phrases).alias("phrase")).where("phrase != ''").distinct())
 
 
-def find_occurrences(documents: DataFrame, windows: DataFrame) -> DataFrame:
-    """List where `benchmark_windows` occur: a document's `IDENTITY`, the `phrase`, and its words `start` to `stop`.
+def search(documents: DataFrame, windows: DataFrame) -> Findings:
+    """Find where `benchmark_windows` occur, and count the words of all documents in the same pass.
 
-    Words count from 0 and `stop` is excluded. If the benchmark passes the size check for a broadcast,
-    only the hits leave their tasks.
+    If the benchmark passes the size check for a broadcast, only the hits and the counts leave their tasks.
     """
     phrases = windows.select("phrase").distinct()
     lengths = [length for (length,) in phrases.select(F.size(F.split("phrase", " "))).distinct().collect()]
-    worded = spread(documents.select("doc_id", "text")).select(*identity(), _words("text").alias("words"))
-    candidates = [_extended_hits(worded, phrases, similar) for similar in _similar_lengths(lengths or [WINDOW_WORDS])]
-    return lookup_join(scratch_table(union_all(candidates)), phrases, ["phrase"], "semi").distinct()
+    worded = spread(documents.select("doc_id", "text")).select(*identity(), "doc_id", _words("text").alias("words"))
+    groups = _similar_lengths(lengths or [WINDOW_WORDS])
+    passes = [scratch_table(_hits_and_counts(worded, phrases, similar)) for similar in groups]
+    candidates = union_all(map(_phrases_around_hits, passes, groups))
+    return Findings(
+        occurrences=lookup_join(candidates, phrases, ["phrase"], "semi").distinct(),
+        documents=passes[0].where("is_first").select(*IDENTITY, "doc_id", "n_words"),
+    )
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -97,7 +119,8 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, window_word
     but is not listed. Null and empty texts, and all texts if the benchmark is empty, have no hits.
     """
     windows = benchmark_windows(benchmark, window_words)
-    occurrences = scratch_table(find_occurrences(documents, windows))
+    found = search(documents, windows)
+    occurrences = scratch_table(found.occurrences)
 
     earlier = Window.partitionBy(*IDENTITY).orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
     newly_hit = F.greatest(F.col("stop") - F.greatest("start", F.max("stop").over(earlier)), F.lit(0))
@@ -106,8 +129,7 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, window_word
     cited = lookup_join(occurrences.select(*IDENTITY, "phrase").distinct(), windows, ["phrase"])
     items = cited.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
-    counted = documents.select(*identity(), "doc_id", F.size(_words("text")).cast("bigint").alias("n_words"))
-    return counted.join(hits.join(items, list(IDENTITY)), list(IDENTITY), "left").select(
+    return found.documents.join(hits.join(items, list(IDENTITY)), list(IDENTITY), "left").select(
         "doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
@@ -117,7 +139,7 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, window_word
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Keep, unchanged, the rows in whose text no window occurs. Null texts and repeated clean rows stay."""
-    occurrences = find_occurrences(documents, benchmark_windows(benchmark, window_words))
+    occurrences = search(documents, benchmark_windows(benchmark, window_words)).occurrences
     contaminated = scratch_table(occurrences.select(*IDENTITY).distinct())
     rows = documents.select(*identity(), F.struct("*").alias("row"))
     return lookup_join(rows, contaminated, IDENTITY, "anti").select("row.*")
@@ -134,26 +156,34 @@ def _similar_lengths(lengths: Sequence[int]) -> list[list[int]]:
     return groups
 
 
-def _extended_hits(worded: DataFrame, phrases: DataFrame, lengths: list[int]) -> DataFrame:
-    """Give the phrases of these `lengths` around each place where a document has the fingerprint of such a window."""
+def _hits_and_counts(worded: DataFrame, phrases: DataFrame, lengths: list[int]) -> DataFrame:
+    """Give the `words` around each place that has the fingerprint of a window of these `lengths`, marked `is_hit`.
+
+    The first row of each document stays in any case, for its `n_words`.
+    """
     winnowing = Winnowing(min(lengths))
     windows = phrases.select(F.split("phrase", " ").alias("words")).where(F.size("words").isin(lengths))
     beginnings = windows.select(F.slice("words", 1, winnowing.span).alias("words"))
-    distinct = winnowing.fingerprints(beginnings).select("fingerprint").distinct()
+    distinct = winnowing.fingerprints(beginnings).select("fingerprint", F.lit(True).alias("is_hit")).distinct()
     wanted, found = measured(scratch_table, distinct, fingerprints=F.count("*"))
 
     reach = winnowing.grams_per_span - 1
     first = F.greatest(F.col("position") - reach, F.lit(0))
     nearby = F.slice("words", first + 1, reach + max(lengths)).alias("words")
-    offered = winnowing.fingerprints(worded).select(*IDENTITY, "fingerprint", first.alias("first"), nearby)
+    about_document = *IDENTITY, "doc_id", F.size("words").cast("bigint").alias("n_words"), "is_first"
+    offered = winnowing.fingerprints(worded).select(*about_document, "fingerprint", first.alias("first"), nearby)
     if found["fingerprints"] <= MAX_BROADCAST_FINGERPRINTS:
-        hits = offered.join(F.broadcast(wanted), "fingerprint", "semi")
+        marked = offered.join(F.broadcast(wanted), "fingerprint", "left")
     else:
-        hits = salted_join(offered, wanted, ["fingerprint"], "semi")
+        marked = salted_join(offered, wanted, ["fingerprint"], "left")
+    return marked.where("is_hit OR is_first").withColumn("words", F.when(F.col("is_hit"), F.col("words")))
+
 
+def _phrases_around_hits(marked: DataFrame, lengths: list[int]) -> DataFrame:
     start = F.col("first") + F.col("offset")
     return (
-        hits.withColumn("length", F.explode(F.lit(lengths)))
+        marked.where("is_hit")
+        .withColumn("length", F.explode(F.lit(lengths)))
         .withColumn("offset", F.explode(_starts(F.col("words"), F.col("length"))))
         .select(
             *IDENTITY,

@@ -82,7 +82,9 @@ def test_empty_tables(spark):
     assert contamination_report(documents.limit(0), benchmark).isEmpty()
 
 
-def test_on_the_corpus(spark, tiny_dir):
-    report = queries.benchmark_contamination(spark, tiny_dir)
-    assert_matches_statement(report, tiny_dir, "benchmark_contamination")
+def test_on_the_corpus_which_is_read_once(spark, tiny_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}), plans_run(spark) as plans:
+        report = queries.benchmark_contamination(spark, tiny_dir)
+        assert_matches_statement(report, tiny_dir, "benchmark_contamination")
+    assert sum("documents.parquet" in plan for plan in plans) == 1
     assert not report.where("contaminated").isEmpty()

@@ -2,15 +2,16 @@
 
 It follows Barber and Clark (Phys. Rev. E 80, 2009): an item joins the community to which it is tied most
 beyond what their sizes would lead one to expect, which keeps a hub from drawing everything to itself.
-Each basket gives an item one unit of ties, split evenly among all its other items. These pairs are never
-listed: labels flow from items to baskets, are counted there, and flow back.
+Each basket gives an item one unit of ties, split evenly among all its other items. Labels flow from items
+to baskets, are counted there, and flow back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.components import connected_components
 from playmart.operators.joins import lookup_join
 from playmart.operators.partitioning import repartition_fully
 from playmart.scratch import materialize, measured, scratch_table
@@ -19,53 +20,64 @@ from playmart.scratch import materialize, measured, scratch_table
 _RESTING_ONE_IN = 4
 
 
-def modularity_communities(
-    members: DataFrame, max_communities: int = 256, tolerance: float = 0.002, max_iterations: int = 100
-) -> DataFrame:
+def modularity_communities(members: DataFrame, tolerance: float = 0.002, max_iterations: int = 100) -> DataFrame:
     """Give each `item` that shares a basket a `community` and its `degree`, the number of baskets it shares.
 
-    `members` holds distinct `basket` and `item`. Items start under `max_communities` random labels, so an
-    iteration handles at most that many rows for each membership, and far fewer once labels have merged.
+    `members` holds distinct `basket` and `item`. There may be any number of communities, and each is connected.
+    Every item starts under its own label. An iteration handles a row for each membership and each label in
+    its basket: at first the square of a basket's size, and far fewer once labels have merged.
     It stops when the moves that items would still like to make are worth less than the share `tolerance`
     of all ties, and raises if that takes more than `max_iterations`.
     """
     sizes = scratch_table(members.groupBy("basket").agg((F.count("*") - 1).alias("others")).where("others > 0"))
     shared = materialize(repartition_fully(lookup_join(members, sizes, ["basket"]), "basket", "item"))
     degrees = shared.groupBy("item").agg(F.count("*").alias("degree"))
-    random_label = F.pmod(F.xxhash64("item"), F.lit(max_communities))
-    labels, graph = measured(scratch_table, degrees.withColumn("community", random_label), volume=F.sum("degree"))
+    labels, graph = measured(scratch_table, degrees.withColumn("community", F.col("item")), volume=F.sum("degree"))
     if not graph["volume"]:
         return labels
 
     for iteration in range(max_iterations):
-        rests = F.xxhash64("item", F.lit(iteration)) % _RESTING_ONE_IN == 0
-        community = F.when(rests, F.col("community")).otherwise(F.col("best.option"))
+        community = F.when(_rests(iteration), F.col("community")).otherwise(F.col("best.option"))
         moved = _best_options(shared, labels, graph["volume"]).withColumn("community", community)
         moved, state = measured(scratch_table, moved, gain=F.sum(F.col("best.fit") - F.col("present_fit")))
         labels = moved.select(*labels.columns)
         if state["gain"] <= tolerance * graph["volume"]:
-            return labels
+            return _connected_parts(shared, labels)
     raise RuntimeError(f"the communities did not settle within {max_iterations} iterations")
 
 
+def _rests(iteration: int) -> Column:
+    """Tell which items stay put. The first moves lead only to greater labels, so equally tied items unite at once."""
+    if not iteration:
+        return F.col("best.option") < F.col("community")
+    return F.xxhash64("item", F.lit(iteration)) % _RESTING_ONE_IN == 0
+
+
+def _connected_parts(shared: DataFrame, labels: DataFrame) -> DataFrame:
+    """Split each community into the parts that its baskets hold together, as the items between them may have left."""
+    place = ["basket", "community"]
+    labelled = scratch_table(lookup_join(shared, labels, ["item"]).select(*place, F.col("item").alias("node")))
+    firsts = scratch_table(labelled.groupBy(*place).agg(F.min("node").alias("other")))
+    parts = connected_components(lookup_join(labelled, firsts, place)).withColumnRenamed("node", "item")
+    community = F.coalesce("component", "item")
+    return labels.join(parts, "item", "left").withColumn("community", community).select(*labels.columns)
+
+
 def _best_options(shared: DataFrame, labels: DataFrame, total_volume: int) -> DataFrame:
     """Give each item the `present_fit` of its community, and the `best` option and fit. The present one wins a tie."""
+    volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
+    sized = lookup_join(shared, lookup_join(labels, volumes, ["community"]), ["item"])
+    attendance = scratch_table(sized.groupBy("basket", F.col("community").alias("option"), "volume").count())
     labelled = lookup_join(shared, labels, ["item"])
-    attendance = scratch_table(labelled.groupBy("basket", F.col("community").alias("option")).count())
-    volumes = labels.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
 
     degree, is_present = F.col("degree"), F.col("option") == F.col("community")
     ties = (
         lookup_join(labelled, attendance, ["basket"])
-        .groupBy(*labels.columns, "option")
+        .groupBy(*labels.columns, "option", "volume")
         .agg(F.sum((F.col("count") - is_present.cast("int")) / F.col("others")).alias("tie"))
     )
     expected = degree / total_volume * (F.col("volume") - F.when(is_present, degree).otherwise(0))
     # Six decimals hide the order in which ties were summed, so equal data gives equal communities.
     fit = F.rint((F.col("tie") - expected) * 1e6) / 1e6
     best = F.max(F.struct(fit.alias("fit"), is_present, "option")).alias("best")
-    return (
-        ties.join(F.broadcast(volumes), "option")
-        .groupBy(*labels.columns)
-        .agg(F.max(F.when(is_present, fit)).alias("present_fit"), best)
-    )
+    return ties.groupBy(*labels.columns).agg(F.max(F.when(is_present, fit)).alias("present_fit"), best)

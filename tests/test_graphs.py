@@ -10,7 +10,7 @@ import pytest
 
 from playmart.definitions import expand
 from playmart.discovery import affinity, queries
-from playmart.operators.communities import modularity_communities
+from playmart.operators.communities import _connected_parts, modularity_communities
 from playmart.operators.components import connected_components
 from playmart.operators.frames import literal_rows
 from playmart.operators.pagerank import pagerank
@@ -80,6 +80,21 @@ def test_artists_who_share_sessions_group_together_although_they_are_never_heard
     assert list(filter(None, communities_of(spark, sessions))) == GENRES
 
 
+def test_a_thousand_separate_scenes_are_a_thousand_communities(spark):
+    scenes = [[f"{scene:03d}-{artist}" for artist in range(2 + scene % 4)] for scene in range(1_000)]
+    found = communities_of(spark, scenes)
+    assert len(found) == 1_000 and found == scenes
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_community_falls_apart_once_the_item_between_its_parts_has_left(spark):
+    links = [(basket, item) for basket in range(4) for item in (basket, basket + 1)]
+    labelled = [(0, 1, 2), (1, 2, 2), (2, 2, 9), (3, 2, 2), (4, 1, 2)]
+    labels = literal_rows(spark, labelled, "item int, degree int, community int")
+    parts = _connected_parts(literal_rows(spark, links, "basket int, item int"), labels)
+    assert_same_rows(parts, [(0, 1, 0), (1, 2, 0), (2, 2, 2), (3, 2, 3), (4, 1, 3)])
+
+
 def test_communities_that_have_not_settled_are_an_error(spark):
     members = literal_rows(spark, [(item // 4, item) for item in range(12)], "basket int, item int")
     with pytest.raises(RuntimeError, match="did not settle"):

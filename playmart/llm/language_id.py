@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -14,32 +14,38 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import ColumnOrName
-from playmart.llm.arrays import MEGABYTE, apply_in_slices, slices, stretch_sums, struct_array
+from playmart.llm.arrays import MEGABYTE, apply_in_slices, list_array, offsets_of, slices, stretch_sums, struct_array
 from playmart.llm.corpus import utf8
 from playmart.llm.frequent import most_frequent
 from playmart.llm.model_files import read_arrays, write_arrays
 from playmart.llm.ppm import MAX_ORDER, ContextTree, byte_grams, node_of
+from playmart.llm.rare_contexts import correction_table, sum_corrections
 from playmart.operators.joins import lookup_join
 from playmart.operators.partitioning import spread
-from playmart.scratch import scratch_table
+from playmart.scratch import measured, scratch_table
 
 UNDETERMINED = "und"
 LETTER = regex.compile(r"\p{L}")
 SLICE_BYTES = 2 * MEGABYTE
+EMPTY_CONTEXT = 1
+JUDGEMENT = "lang string, score double, bits double"
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
+    """The `trees` go to every task. If they hold only the frequent contexts, `corrections` stand for all others."""
+
     order: int
     trees: dict[str, ContextTree]
+    corrections: DataFrame | None = None
 
     @classmethod
     def fit(cls, documents: DataFrame, order: int = 4, max_nodes: int = 2_000_000) -> LanguageIdentifier:
         """Count every byte of every `text` that has a `lang`, after contexts of up to `order` bytes.
 
-        The model goes to every task, so it holds at most `max_nodes` counts. If there are more, those
-        rarest within their language are left out, and such bytes are coded by escaping to a shorter
-        context. Repeated rows count each time; a language with only null or empty texts is not learned.
+        `max_nodes` bounds the counts that are sent to every task, apart from those of single bytes. The rest
+        stay in a table and are looked up by a join, so it changes no code length. Repeated rows count each
+        time; a language with only null or empty texts is not learned.
         """
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"the order must be between 0 and {MAX_ORDER}")
@@ -49,27 +55,50 @@ class LanguageIdentifier:
         grams = counted.groupBy("lang", "gram").agg(total)
 
         every_length = F.explode(F.array(*(node_of(F.col("gram"), length + 1) for length in range(order + 1))))
-        nodes = scratch_table(grams.withColumn("node", every_length).groupBy("lang", "node").agg(total))
-        sizes = scratch_table(nodes.groupBy("lang").agg(F.sum("count").alias("size")))
-        kept = most_frequent(lookup_join(nodes, sizes, ["lang"]), F.col("count") / F.col("size"), max_nodes)
+        nodes = grams.withColumn("node", every_length).groupBy("lang", "node").agg(total)
+        nodes, found = measured(scratch_table, nodes, nodes=F.count("*"))
+        if found["nodes"] <= max_nodes or not order:
+            return cls(order, _trees(nodes, order))
 
-        table, trees = kept.select("lang", "node", "count").toArrow(), {}
-        for language in sorted(table["lang"].unique().to_pylist()):
-            own = table.filter(pc.equal(table["lang"], language))
-            trees[language] = ContextTree(own["node"].to_numpy(), own["count"].to_numpy(), order)
-        return cls(order, trees)
+        head = scratch_table(_in_frequent_contexts(nodes, max_nodes))
+        trees, rare = _trees(head, order), nodes.join(head, ["lang", "node"], "anti")
+        return cls(order, trees, correction_table(rare, nodes, list(trees), order))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LanguageIdentifier:
-        """Read what `save` wrote."""
-        arrays = read_arrays(spark, folder, cls.__name__)
+        """Read what `save` wrote. Any corrections stay in the folder, and are read from there when judging."""
+        arrays = read_arrays(spark, f"{folder}/arrays", cls.__name__)
         order = arrays.pop("order").item()
-        return cls(order, {name.removeprefix("tree/"): ContextTree(*arrays[name], order) for name in sorted(arrays)})
+        corrections = spark.read.parquet(f"{folder}/corrections") if arrays.pop("has_corrections") else None
+        trees = {name.removeprefix("tree/"): ContextTree(*arrays[name], order) for name in sorted(arrays)}
+        return cls(order, trees, corrections)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the counts of all languages into a new folder."""
+        """Write the model into a new folder. The arrays come last, so a stopped write cannot be loaded."""
+        if has_corrections := self.corrections is not None:
+            self.corrections.write.parquet(f"{folder}/corrections")
         trees = {f"tree/{language}": [tree.nodes, tree.counts] for language, tree in self.trees.items()}
-        write_arrays(spark, folder, type(self).__name__, {"order": self.order, **trees})
+        arrays = {"order": self.order, "has_corrections": has_corrections, **trees}
+        write_arrays(spark, f"{folder}/arrays", type(self).__name__, arrays)
+
+    def judge(self, documents: DataFrame) -> DataFrame:
+        """Give each row its `doc_id` and the fields that `identify` describes, under a model of any size."""
+        texts = spread(documents.select("doc_id", "text"))
+        if self.corrections is None:
+            return texts.select("doc_id", self.identify("text").alias("found")).select("doc_id", "found.*")
+
+        head = replace(self, corrections=None)
+        contexts = np.unique(np.concatenate([tree.nodes >> 8 for tree in self.trees.values()]))
+        fields = "has_letter boolean, listed_bits array<double>, unlisted array<bigint>"
+        parts = apply_in_slices(partial(head._code_listed, contexts), utf8("text"), fields, SLICE_BYTES)
+        begun = texts.select("doc_id", parts.alias("parts"))
+        listed = scratch_table(begun.select(F.monotonically_increasing_id().alias("row"), "doc_id", "parts.*"))
+
+        unlisted = listed.where("has_letter").select("row", F.explode("unlisted").alias("gram"))
+        rest = sum_corrections(unlisted, self.corrections, len(self.trees), self.order)
+        bits = F.coalesce(F.zip_with("listed_bits", "bits", lambda own, more: own + more), "listed_bits")
+        found = apply_in_slices(head._choose_from_lists, F.when(F.col("has_letter"), bits), JUDGEMENT, SLICE_BYTES)
+        return listed.join(rest, "row", "left").select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
     def identify(self, text: ColumnOrName) -> Column:
         """Judge a whole text, giving a struct of `lang`, `score` and `bits`.
@@ -77,11 +106,14 @@ class LanguageIdentifier:
         `bits` is the shortest code length, and `score` the probability of that language if all were
         equally likely beforehand. Ties go to the first language by name. A text that is null or has no
         letter, like any text if no language was learned, gets `und`, score 0 and null bits.
+        A column cannot join, so a model with `corrections` raises here and needs `judge`.
         """
-        return apply_in_slices(self._identify, utf8(text), "lang string, score double, bits double", SLICE_BYTES)
+        self._require_whole_trees()
+        return apply_in_slices(self._identify, utf8(text), JUDGEMENT, SLICE_BYTES)
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """Give the bits of each text (rows) in each language (columns). Each distinct gram is coded once."""
+        self._require_whole_trees()
         grams, offsets = byte_grams(texts, self.order)
         encoded = pa.array(grams).dictionary_encode()
         distinct, occurrences = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
@@ -91,18 +123,69 @@ class LanguageIdentifier:
             bits[:, column] = stretch_sums(tree.code_lengths(ascending)[ranks][occurrences], offsets)
         return bits
 
+    def _require_whole_trees(self) -> None:
+        if self.corrections is not None:
+            raise ValueError("this model keeps its rare contexts in a table; apply it with judge")
+
+    def _code_listed(self, contexts: np.ndarray, texts: pa.Array) -> pa.Array:
+        """Code texts by the trees, and give the `unlisted` grams, whose longest context is not among `contexts`."""
+        bits = self.code_lengths(texts)
+        grams, offsets = byte_grams(texts, self.order)
+        is_unlisted = ~pc.is_in(pa.array(grams >> 8), pa.array(contexts)).to_numpy(zero_copy_only=False)
+        return struct_array(
+            has_letter=_has_letter(texts),
+            listed_bits=list_array(bits.ravel(), np.arange(len(texts) + 1) * len(self.trees)),
+            unlisted=list_array(grams[is_unlisted], offsets_of(is_unlisted)[offsets]),
+        )
+
     def _identify(self, texts: pa.Array) -> pa.Array:
+        return self._choose(self.code_lengths(texts), _has_letter(texts))
+
+    def _choose_from_lists(self, lists: pa.Array) -> pa.Array:
+        """Judge texts by their lists of code lengths, which are null for those without a letter."""
+        has_letter = lists.is_valid().to_numpy(zero_copy_only=False)
+        code_lengths = np.zeros((len(lists), len(self.trees)))
+        code_lengths[has_letter] = lists.flatten().to_numpy().reshape(-1, len(self.trees))
+        return self._choose(code_lengths, has_letter)
+
+    def _choose(self, code_lengths: np.ndarray, has_letter: np.ndarray) -> pa.Array:
         # A last column of infinite cost stands for "undetermined", and wins only where there is no other.
-        bits = np.column_stack([self.code_lengths(texts), np.full(len(texts), np.inf)])
-        has_letter = np.array([bool(LETTER.search(text.decode(errors="replace"))) for text in texts.to_pylist()])
+        bits = np.column_stack([code_lengths, np.full(len(code_lengths), np.inf)])
         best = np.where(has_letter, bits.argmin(axis=1), len(self.trees))
         is_judged, fewest = best < len(self.trees), bits.min(axis=1)
-        scores = np.zeros(len(texts))
+        scores = np.zeros(len(bits))
         scores[is_judged] = 1 / np.exp2(fewest[is_judged, None] - bits[is_judged]).sum(axis=1)
         languages = pa.array([*self.trees, UNDETERMINED]).take(best)
         return struct_array(lang=languages, score=scores, bits=pa.array(fewest, mask=~is_judged))
 
 
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return np.array([bool(LETTER.search(text.decode(errors="replace"))) for text in texts.to_pylist()])
+
+
+def _in_frequent_contexts(nodes: DataFrame, at_most: int) -> DataFrame:
+    """Keep `at_most` nodes, and in any case those of single bytes.
+
+    A context is as frequent as in the language that uses it most. So it is kept with all its nodes in all
+    languages or not at all, and never without its shorter contexts.
+    """
+    sizes = scratch_table(nodes.groupBy("lang").agg(F.sum("count").alias("size")))
+    placed = nodes.withColumn("context", F.shiftright("node", 8))
+    uses = lookup_join(placed.groupBy("lang", "context").agg(F.sum("count").alias("uses")), sizes, ["lang"])
+    shares = scratch_table(uses.groupBy("context").agg(F.max(F.col("uses") / F.col("size")).alias("share")))
+    frequent = most_frequent(scratch_table(placed.join(shares, "context")), F.col("share"), at_most)
+    is_single = F.col("context") == EMPTY_CONTEXT
+    return frequent.where(~is_single).select(*nodes.columns).union(placed.where(is_single).select(*nodes.columns))
+
+
+def _trees(nodes: DataFrame, order: int) -> dict[str, ContextTree]:
+    table, trees = nodes.toArrow(), {}
+    for language in sorted(table["lang"].unique().to_pylist()):
+        own = table.filter(pc.equal(table["lang"], language))
+        trees[language] = ContextTree(own["node"].to_numpy(), own["count"].to_numpy(), order)
+    return trees
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["lang"].unique():

@@ -42,9 +42,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document, learning from the four fifths that are not held out."""
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), is_held_out(CLASSIFIER_FOLDS)
-    identifier = LanguageIdentifier.fit(documents.where(~held_out))
-    judged = spread(documents).select("doc_id", identifier.identify("text").alias("found"))
-    return judged.select("doc_id", held_out.alias("held_out"), "found.*").withColumnRenamed("lang", "lang_pred")
+    judged = LanguageIdentifier.fit(documents.where(~held_out)).judge(documents)
+    return judged.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "bits")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

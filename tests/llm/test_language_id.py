@@ -9,6 +9,7 @@ from playmart.llm import queries
 from playmart.llm.language_id import LanguageIdentifier
 from playmart.operators.frames import literal_rows
 from tests.llm.support import ODD_TEXTS, documents_of, prose, table_rows, with_clashing_columns
+from tests.support import assert_same_rows
 
 ORDER = 3
 TRAINING = [
@@ -78,6 +79,21 @@ def test_a_model_cut_to_size_is_still_a_valid_code(spark):
         assert [np.exp2(-tree.code_lengths(grams)).sum() for tree in small.trees.values()] == pytest.approx([1, 1, 1])
 
 
+@pytest.mark.parametrize("max_nodes", [1, 400])
+def test_counts_that_stay_in_the_table_change_no_code_length(spark, request, identifier, max_nodes):
+    if max_nodes == 1:
+        request.getfixturevalue("as_on_a_cluster")
+    texts = [*ODD_TEXTS, "c", "cc c", TRAINING[0][1], prose(3, 50, "abcé"), prose(4, 50, "abxy"), prose(5, 40, "cxyz")]
+    documents = documents_of(spark, [*enumerate(texts), (None, "abc"), (None, "abc")])
+    small = LanguageIdentifier.fit(labelled(spark, TRAINING), ORDER, max_nodes)
+    assert sum((tree.nodes >> 8 > 1).sum() for tree in small.trees.values()) <= max_nodes
+
+    whole = documents.select("doc_id", identifier.identify("text").alias("found")).select("doc_id", "found.*")
+    assert_same_rows(small.judge(documents), whole)
+    with pytest.raises(ValueError, match="apply it with judge"):
+        small.identify("text")
+
+
 def test_without_training_texts_every_language_is_undetermined(spark):
     untrained = LanguageIdentifier.fit(labelled(spark, []))
     assert documents_of(spark, [(1, "abc")]).select(untrained.identify("text")).first()[0] == ("und", 0, None)

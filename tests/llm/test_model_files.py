@@ -55,6 +55,13 @@ def test_a_loaded_language_identifier_breaks_ties_alike(spark, tmp_path, languag
     assert all(before == after for before, after in judged)
 
 
+def test_a_loaded_language_identifier_knows_the_contexts_beyond_its_trees(spark, tmp_path):
+    training = literal_rows(spark, [("aa", prose(3, 200)), ("zz", prose(4, 200, "xyzé"))], "lang string, text string")
+    LanguageIdentifier.fit(training, max_nodes=100).save(spark, str(tmp_path / "model"))
+    loaded, documents = LanguageIdentifier.load(spark, str(tmp_path / "model")), documents_of(spark, TEXTS)
+    assert_same_rows(loaded.judge(documents), LanguageIdentifier.fit(training).judge(documents))
+
+
 def test_a_loaded_language_model_knows_the_words_beyond_its_lexicon(spark, tmp_path):
     training = documents_of(spark, [*TEXTS, (99, prose(5, 400, "abc"))])
     fitted = LanguageModel.fit(training, 5, 30, BaumWelch(states=2, iterations=1))

@@ -152,6 +152,27 @@ def test_recommendations_are_unheard_varied_and_played_later(spark, large_dir):
     assert len(set().union(*picks.values())) >= 2 * len(set().union(*baseline.values()))
 
 
+def test_the_picks_are_those_of_scoring_every_song(spark, monkeypatch):
+    rng, tastes = np.random.default_rng(3), recommendations.TASTES
+    appeals = (rng.random((1_500, tastes)) ** 40).astype(np.float32)
+    appeals[-1] = 0.25
+    mixes = (rng.random((12, tastes)) * (np.arange(tastes) < np.arange(12)[:, None] ** 2 / 3)).astype(np.float32)
+    songs = [f"{song:04d}" for song in range(len(appeals))]
+    users = [(user, len(songs[user::12]), mix) for user, mix in enumerate(mixes.tolist())]
+    factors = (
+        literal_rows(spark, users, "user_id bigint, songs bigint, mix array<float>"),
+        literal_rows(spark, zip(songs, appeals.tolist(), strict=True), "song_id string, appeal array<float>"),
+    )
+    monkeypatch.setattr(recommendations, "_factorize", lambda *tables: factors)
+
+    expected = []
+    for user, scores in enumerate(mixes.astype(float) @ appeals.astype(float).T):
+        best = [song for song in np.argsort(-scores, kind="stable") if song % 12 != user][:10]
+        expected += [(user, rank, songs[song], scores[song]) for rank, song in enumerate(best, start=1)]
+    plays = [{"user_id": at % 12, "song_id": song, "start_time": datetime(2024, 1, 1)} for at, song in enumerate(songs)]
+    assert_same_rows(recommendations.recommend(frame(spark, SONGPLAYS, plays), date(2024, 2, 1)).predictions, expected)
+
+
 def test_a_song_with_two_hundred_equally_weak_neighbours_informs_the_picks(spark):
     heard = [(user, song) for user in range(200) for song in ("hub", f"neighbour {user}")]
     heard += [(user, f"hit {number}") for user in range(200, 230) for number in range(12)] + [(999, "hub")]

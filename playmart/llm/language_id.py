@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import ColumnOrName
-from playmart.llm.arrays import MEGABYTE, apply_in_slices, list_array, offsets_of, slices, stretch_sums, struct_array
+from playmart.llm.arrays import MEGABYTE, apply_in_slices, list_array, owners_of, slices, stretch_sums, struct_array
 from playmart.llm.corpus import utf8
 from playmart.llm.frequent import most_frequent
 from playmart.llm.model_files import read_arrays, write_arrays
 from playmart.llm.ppm import MAX_ORDER, ContextTree, byte_grams, node_of
-from playmart.llm.rare_contexts import correction_table, sum_corrections
+from playmart.llm.rare_contexts import PARCEL, Shards, common_corrections, parcels_of, sum_corrections
 from playmart.operators.joins import lookup_join
 from playmart.operators.partitioning import spread
 from playmart.scratch import measured, scratch_table
@@ -33,18 +33,18 @@ JUDGEMENT = "lang string, score double, bits double"
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The `trees` go to every task. If they hold only the frequent contexts, `corrections` stand for all others."""
+    """The `trees` go to every task. If they hold only the frequent contexts, the table `nodes` has all counts."""
 
     order: int
     trees: dict[str, ContextTree]
-    corrections: DataFrame | None = None
+    nodes: DataFrame | None = None
 
     @classmethod
     def fit(cls, documents: DataFrame, order: int = 4, max_nodes: int = 2_000_000) -> LanguageIdentifier:
         """Count every byte of every `text` that has a `lang`, after contexts of up to `order` bytes.
 
         `max_nodes` bounds the counts that are sent to every task, apart from those of single bytes. The rest
-        stay in a table and are looked up by a join, so it changes no code length. Repeated rows count each
+        stay in a table and are looked up by shard, so it changes no code length. Repeated rows count each
         time; a language with only null or empty texts is not learned.
         """
         if not 0 <= order <= MAX_ORDER:
@@ -59,45 +59,45 @@ class LanguageIdentifier:
         nodes, found = measured(scratch_table, nodes, nodes=F.count("*"))
         if found["nodes"] <= max_nodes or not order:
             return cls(order, _trees(nodes, order))
-
-        head = scratch_table(_in_frequent_contexts(nodes, max_nodes))
-        trees, rare = _trees(head, order), nodes.join(head, ["lang", "node"], "anti")
-        return cls(order, trees, correction_table(rare, nodes, list(trees), order))
+        return cls(order, _trees(_in_frequent_contexts(nodes, max_nodes), order), nodes)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LanguageIdentifier:
-        """Read what `save` wrote. Any corrections stay in the folder, and are read from there when judging."""
+        """Read what `save` wrote. Any table of nodes stays in the folder, and is read from there when judging."""
         arrays = read_arrays(spark, f"{folder}/arrays", cls.__name__)
+        if arrays.pop("has_corrections", False):
+            raise ValueError(f"{folder} lacks the counts of its rare contexts; fit the model again")
         order = arrays.pop("order").item()
-        corrections = spark.read.parquet(f"{folder}/corrections") if arrays.pop("has_corrections") else None
+        nodes = spark.read.parquet(f"{folder}/nodes") if arrays.pop("has_nodes", False) else None
         trees = {name.removeprefix("tree/"): ContextTree(*arrays[name], order) for name in sorted(arrays)}
-        return cls(order, trees, corrections)
+        return cls(order, trees, nodes)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model into a new folder. The arrays come last, so a stopped write cannot be loaded."""
-        if has_corrections := self.corrections is not None:
-            self.corrections.write.parquet(f"{folder}/corrections")
+        if has_nodes := self.nodes is not None:
+            self.nodes.write.parquet(f"{folder}/nodes")
         trees = {f"tree/{language}": [tree.nodes, tree.counts] for language, tree in self.trees.items()}
-        arrays = {"order": self.order, "has_corrections": has_corrections, **trees}
+        arrays = {"order": self.order, "has_nodes": has_nodes, **trees}
         write_arrays(spark, f"{folder}/arrays", type(self).__name__, arrays)
 
     def judge(self, documents: DataFrame) -> DataFrame:
         """Give each row its `doc_id` and the fields that `identify` describes, under a model of any size."""
         texts = spread(documents.select("doc_id", "text"))
-        if self.corrections is None:
+        if self.nodes is None:
             return texts.select("doc_id", self.identify("text").alias("found")).select("doc_id", "found.*")
 
-        head = replace(self, corrections=None)
-        contexts = np.unique(np.concatenate([tree.nodes >> 8 for tree in self.trees.values()]))
-        fields = "has_letter boolean, listed_bits array<double>, unlisted array<bigint>"
-        parts = apply_in_slices(partial(head._code_listed, contexts), utf8("text"), fields, SLICE_BYTES)
+        head, shards = replace(self, nodes=None), Shards.beyond([*self.trees.values()], self.order, self.nodes.count())
+        fields = f"has_letter boolean, listed_bits array<double>, parcels array<struct<{PARCEL}>>"
+        code = partial(head._code_listed, shards, *common_corrections(self.nodes, self.trees, shards))
+        parts = apply_in_slices(code, utf8("text"), fields, SLICE_BYTES)
         begun = texts.select("doc_id", parts.alias("parts"))
+        # These ids are consecutive within a partition, and so within a slice.
         listed = scratch_table(begun.select(F.monotonically_increasing_id().alias("row"), "doc_id", "parts.*"))
 
-        unlisted = listed.where("has_letter").select("row", F.explode("unlisted").alias("gram"))
-        rest = sum_corrections(unlisted, self.corrections, len(self.trees), self.order)
+        rest = sum_corrections(listed, self.nodes, self.trees, shards)
         bits = F.coalesce(F.zip_with("listed_bits", "bits", lambda own, more: own + more), "listed_bits")
-        found = apply_in_slices(head._choose_from_lists, F.when(F.col("has_letter"), bits), JUDGEMENT, SLICE_BYTES)
+        choose = partial(_choose_from_lists, list(self.trees))
+        found = apply_in_slices(choose, F.when(F.col("has_letter"), bits), JUDGEMENT, SLICE_BYTES)
         return listed.join(rest, "row", "left").select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
     def identify(self, text: ColumnOrName) -> Column:
@@ -106,7 +106,7 @@ class LanguageIdentifier:
         `bits` is the shortest code length, and `score` the probability of that language if all were
         equally likely beforehand. Ties go to the first language by name. A text that is null or has no
         letter, like any text if no language was learned, gets `und`, score 0 and null bits.
-        A column cannot join, so a model with `corrections` raises here and needs `judge`.
+        A column cannot join, so a model with a table of `nodes` raises here and needs `judge`.
         """
         self._require_whole_trees()
         return apply_in_slices(self._identify, utf8(text), JUDGEMENT, SLICE_BYTES)
@@ -114,49 +114,73 @@ class LanguageIdentifier:
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """Give the bits of each text (rows) in each language (columns). Each distinct gram is coded once."""
         self._require_whole_trees()
-        grams, offsets = byte_grams(texts, self.order)
-        encoded = pa.array(grams).dictionary_encode()
-        distinct, occurrences = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-        ascending, ranks = np.unique(distinct, return_inverse=True)
-        bits = np.empty((len(texts), len(self.trees)))
-        for column, tree in enumerate(self.trees.values()):
-            bits[:, column] = stretch_sums(tree.code_lengths(ascending)[ranks][occurrences], offsets)
-        return bits
+        grams, occurrences, offsets = _distinct_grams(texts, self.order)
+        return _sum_by_text(self._gram_bits(grams), occurrences, offsets)
+
+    def _gram_bits(self, grams: np.ndarray) -> np.ndarray:
+        return np.array([tree.code_lengths(grams) for tree in self.trees.values()])
 
     def _require_whole_trees(self) -> None:
-        if self.corrections is not None:
+        if self.nodes is not None:
             raise ValueError("this model keeps its rare contexts in a table; apply it with judge")
 
-    def _code_listed(self, contexts: np.ndarray, texts: pa.Array) -> pa.Array:
-        """Code texts by the trees, and give the `unlisted` grams, whose longest context is not among `contexts`."""
-        bits = self.code_lengths(texts)
-        grams, offsets = byte_grams(texts, self.order)
-        is_unlisted = ~pc.is_in(pa.array(grams >> 8), pa.array(contexts)).to_numpy(zero_copy_only=False)
+    def _code_listed(self, shards: Shards, common: np.ndarray, corrections: np.ndarray, texts: pa.Array) -> pa.Array:
+        """Code texts by the trees and the `corrections` of the `common` grams.
+
+        The first text gets the `parcels` of all other grams, of any of the texts, that have a rare context.
+        """
+        grams, occurrences, offsets = _distinct_grams(texts, self.order)
+        gram_bits, bound_for = self._gram_bits(grams), shards.of(node_of(grams, self.order + 1))
+        _, known, positions = np.intersect1d(grams, common, assume_unique=True, return_indices=True)
+        gram_bits[:, known] += corrections[:, positions]
+        bound_for[known] = -1
+
+        bits, has_letter, owners = _sum_by_text(gram_bits, occurrences, offsets), _has_letter(texts), owners_of(offsets)
+        is_sent = (bound_for >= 0)[occurrences] & has_letter[owners]
+        sent = occurrences[is_sent]
+        parcels = parcels_of(bound_for[sent], grams[sent], owners[is_sent]).to_struct_array()
         return struct_array(
-            has_letter=_has_letter(texts),
+            has_letter=has_letter,
             listed_bits=list_array(bits.ravel(), np.arange(len(texts) + 1) * len(self.trees)),
-            unlisted=list_array(grams[is_unlisted], offsets_of(is_unlisted)[offsets]),
+            parcels=list_array(parcels, np.append(0, np.full(len(texts), len(parcels)))),
         )
 
     def _identify(self, texts: pa.Array) -> pa.Array:
-        return self._choose(self.code_lengths(texts), _has_letter(texts))
-
-    def _choose_from_lists(self, lists: pa.Array) -> pa.Array:
-        """Judge texts by their lists of code lengths, which are null for those without a letter."""
-        has_letter = lists.is_valid().to_numpy(zero_copy_only=False)
-        code_lengths = np.zeros((len(lists), len(self.trees)))
-        code_lengths[has_letter] = lists.flatten().to_numpy().reshape(-1, len(self.trees))
-        return self._choose(code_lengths, has_letter)
-
-    def _choose(self, code_lengths: np.ndarray, has_letter: np.ndarray) -> pa.Array:
-        # A last column of infinite cost stands for "undetermined", and wins only where there is no other.
-        bits = np.column_stack([code_lengths, np.full(len(code_lengths), np.inf)])
-        best = np.where(has_letter, bits.argmin(axis=1), len(self.trees))
-        is_judged, fewest = best < len(self.trees), bits.min(axis=1)
-        scores = np.zeros(len(bits))
-        scores[is_judged] = 1 / np.exp2(fewest[is_judged, None] - bits[is_judged]).sum(axis=1)
-        languages = pa.array([*self.trees, UNDETERMINED]).take(best)
-        return struct_array(lang=languages, score=scores, bits=pa.array(fewest, mask=~is_judged))
+        return _choose(list(self.trees), self.code_lengths(texts), _has_letter(texts))
+
+
+def _distinct_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Give the distinct grams in ascending order, the index of each byte's gram, and the offsets of the texts."""
+    grams, offsets = byte_grams(texts, order)
+    encoded = pa.array(grams).dictionary_encode()
+    ascending, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return ascending, ranks[encoded.indices.to_numpy()], offsets
+
+
+def _sum_by_text(gram_bits: np.ndarray, occurrences: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    bits = np.empty((len(offsets) - 1, len(gram_bits)))
+    for column, in_language in enumerate(gram_bits):
+        bits[:, column] = stretch_sums(in_language[occurrences], offsets)
+    return bits
+
+
+def _choose_from_lists(languages: list[str], lists: pa.Array) -> pa.Array:
+    """Judge texts by their lists of code lengths, which are null for those without a letter."""
+    has_letter = lists.is_valid().to_numpy(zero_copy_only=False)
+    code_lengths = np.zeros((len(lists), len(languages)))
+    code_lengths[has_letter] = lists.flatten().to_numpy().reshape(-1, len(languages))
+    return _choose(languages, code_lengths, has_letter)
+
+
+def _choose(languages: list[str], code_lengths: np.ndarray, has_letter: np.ndarray) -> pa.Array:
+    # A last column of infinite cost stands for "undetermined", and wins only where there is no other.
+    bits = np.column_stack([code_lengths, np.full(len(code_lengths), np.inf)])
+    best = np.where(has_letter, bits.argmin(axis=1), len(languages))
+    is_judged, fewest = best < len(languages), bits.min(axis=1)
+    scores = np.zeros(len(bits))
+    scores[is_judged] = 1 / np.exp2(fewest[is_judged, None] - bits[is_judged]).sum(axis=1)
+    chosen = pa.array([*languages, UNDETERMINED]).take(best)
+    return struct_array(lang=chosen, score=scores, bits=pa.array(fewest, mask=~is_judged))
 
 
 def _has_letter(texts: pa.Array) -> np.ndarray:

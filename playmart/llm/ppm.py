@@ -52,6 +52,10 @@ class ContextTree:
         # After an escape, the bytes of this context are ruled out, and the shorter context loses their counts.
         self._ruled_out = stretch_sums(count_in_shorter, offsets)
 
+    def extended(self, parts: list[np.ndarray]) -> ContextTree:
+        """Give a tree that also has the nodes of `parts`, each of which is a row of nodes above a row of counts."""
+        return ContextTree(*np.hstack([[self.nodes, self.counts], *parts]), self._order) if parts else self
+
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """Give the bits that it takes to code the last byte of each gram after the others."""
         bits, ruled_out = np.zeros(len(grams)), np.zeros(len(grams), np.int64)
@@ -59,9 +63,9 @@ class ContextTree:
         for length in range(self._order + 1, 0, -1):
             rows = np.flatnonzero(is_open)
             nodes = node_of(grams[rows], length)
-            context, is_known = _look_up(self._contexts, nodes >> 8)
+            context, is_known = look_up(self._contexts, nodes >> 8)
             rows, context = rows[is_known], context[is_known]
-            node, was_seen = _look_up(self.nodes, nodes[is_known])
+            node, was_seen = look_up(self.nodes, nodes[is_known])
             weight = np.where(was_seen, self.counts[node], self._escapes[context])
             bits[rows] += np.log2((self._totals[context] - ruled_out[rows]) / weight)
             ruled_out[rows] = self._ruled_out[context]
@@ -70,6 +74,7 @@ class ContextTree:
         return bits
 
 
-def _look_up(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def look_up(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give the positions of the `wanted` values, and whether they are there."""
     positions = np.minimum(np.searchsorted(ascending, wanted), len(ascending) - 1)
     return positions, ascending[positions] == wanted

@@ -1,59 +1,152 @@
-"""The part of a code length that is owed to contexts which tasks do not hold, found by joins.
+"""The part of a code length that is owed to contexts which not every task holds.
 
-Adding a context to a `ContextTree` changes the bits of every gram in that context by one amount, and those of
-a gram that was seen there by a second. Both depend only on that context and the next shorter one. So the
-bits under all counts are those under the frequent contexts, plus such a correction for each of a gram's
-rare contexts and nodes. The `key` of a correction is the node, or the context negated.
+The shorter contexts of a frequent one are frequent too. So all rare contexts of a gram end in the shortest of
+them, its root, and the nodes under that root are all that it takes to code the gram. Nodes and grams meet in
+the shard of their root. They travel in compressed parcels, as a row for each would outweigh the text.
+The most common of these grams make the journey only once, ahead of all texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.ppm import node_of
-from playmart.operators.joins import lookup_join
-from playmart.operators.partitioning import repartition_fully
+from playmart.llm.arrays import list_array, run_starts, scramble
+from playmart.llm.frequent import most_frequent
+from playmart.llm.ppm import ContextTree, look_up, node_of
+from playmart.operators.frames import literal_rows
+from playmart.operators.partitioning import estimated_bytes
 from playmart.scratch import scratch_table
 
+PARCEL = "shard int, data binary"
+NODES_PER_SHARD = 1_000_000
+# A shard is copied to as many tasks as it takes to give each about this many bytes of grams.
+TASK_BYTES = 64 * 1024 * 1024
 
-def correction_table(rare: DataFrame, nodes: DataFrame, languages: Sequence[str], order: int) -> DataFrame:
-    """Give each `key` its `bits` in all `languages`. `rare` are those `nodes` that make up the rare contexts."""
-    in_context, context = ["lang", "context"], F.shiftright("node", 8)
-    total = F.sum(F.col("count") + 1)
-    counts = nodes.select("lang", F.col("node").alias("shorter"), F.col("count").alias("shorter_count"))
-    totals = scratch_table(nodes.groupBy("lang", context.alias("shorter")).agg(total.alias("shorter_total")))
-
-    rare = rare.select("lang", "node", "count", context.alias("context"), _shorter("node", order))
-    rare = scratch_table(lookup_join(rare, counts, ["lang", "shorter"]).drop("shorter"))
-    sums = total.alias("total"), F.count("*").alias("escapes"), F.sum("shorter_count").alias("ruled_out")
-    contexts = scratch_table(rare.groupBy(*in_context).agg(*sums)).select("*", _shorter("context", order))
-    escape = F.log2((F.col("shorter_total") - F.col("ruled_out")) / F.col("escapes"))
-    entry = F.log2(F.col("total") / F.col("shorter_total")) + escape
-    contexts = lookup_join(contexts, totals, ["lang", "shorter"])
-    contexts = scratch_table(contexts.select(*in_context, escape.alias("escape"), entry.alias("bits")))
-
-    of_contexts = contexts.select("lang", (-F.col("context")).alias("key"), "bits")
-    seen = F.log2(F.col("shorter_count") / F.col("count")) - F.col("escape")
-    of_nodes = rare.join(contexts, in_context).select("lang", "node", seen)
-    bits = F.array(*(F.sum(F.when(F.col("lang") == language, F.col("bits")).otherwise(0)) for language in languages))
-    return scratch_table(of_contexts.union(of_nodes).groupBy("key").agg(bits.alias("bits")))
-
-
-def sum_corrections(occurrences: DataFrame, corrections: DataFrame, languages: int, order: int) -> DataFrame:
-    """Sum the `bits` of each `row` over the occurrences of its `gram`s. A row that needs no correction is left out."""
-    bits = F.array(*(F.sum(F.col("bits")[column]) for column in range(languages))).alias("bits")
-    nodes = [node_of(F.col("gram"), length + 1) for length in range(1, order + 1)]
-    key = F.explode(F.array(*nodes, *(-F.shiftright(node, 8) for node in nodes)))
-    grams = repartition_fully(scratch_table(occurrences.select("gram").distinct()), "gram")
-    by_gram = scratch_table(lookup_join(grams.withColumn("key", key), corrections, ["key"]).groupBy("gram").agg(bits))
-    return lookup_join(occurrences, by_gram, ["gram"]).groupBy("row").agg(bits)
-
-
-def _shorter(name: str, order: int) -> Column:
-    """Drop the earliest byte of a node or a context."""
-    node = F.col(name)
-    cases = (F.when(F.shiftright(node, 8 * (length + 1)) == 1, node_of(node, length)) for length in range(order + 1))
-    return F.coalesce(*cases).alias("shorter")
+
+@dataclass(frozen=True)
+class Shards:
+    """The contexts that are not among the ascending `frequent` ones, dealt into `count` shards."""
+
+    frequent: np.ndarray
+    order: int
+    count: int
+
+    @classmethod
+    def beyond(cls, trees: Sequence[ContextTree], order: int, all_nodes: int) -> Shards:
+        frequent = np.unique(np.concatenate([tree.nodes >> 8 for tree in trees]))
+        rare_nodes = all_nodes - sum(len(tree.nodes) for tree in trees)
+        return cls(frequent, order, max(math.ceil(rare_nodes / NODES_PER_SHARD), 1))
+
+    def of(self, nodes: np.ndarray) -> np.ndarray:
+        """Give the shard of each node, or -1 if its context is frequent."""
+        shards = np.full(len(nodes), -1, np.int32)
+        rare = np.flatnonzero(~look_up(self.frequent, nodes >> 8)[1])
+        for length in range(1, self.order + 1):
+            contexts = node_of(nodes[rare] >> 8, length)
+            is_root = ~look_up(self.frequent, contexts)[1]
+            shards[rare[is_root]] = scramble(contexts[is_root]) % self.count
+            rare = rare[~is_root]
+        return shards
+
+
+def parcels_of(shards: np.ndarray, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
+    """Pack columns of integers into one `PARCEL` for each shard. The rows of shard -1 are left out."""
+    sent = np.flatnonzero(shards >= 0)
+    sent = sent[np.lexsort((keys[sent], shards[sent]))]
+    starts = run_starts(shards[sent])
+    data = [_pack(keys[rows], *(column[rows] for column in values)) for rows in np.split(sent, starts)[1:]]
+    return pa.record_batch({"shard": shards[sent[starts]], "data": pa.array(data, pa.binary())})
+
+
+def sum_corrections(texts: DataFrame, nodes: DataFrame, trees: dict[str, ContextTree], shards: Shards) -> DataFrame:
+    """Give each `row` the `bits` that all `nodes` add to its code lengths under `trees`, unless they add none.
+
+    The `parcels` of a row of `texts` hold grams, each with the distance from that row to the one it occurs in.
+    """
+    tasks = max(estimated_bytes(texts) / TASK_BYTES, texts.sparkSession.sparkContext.defaultParallelism)
+    copies = math.ceil(tasks / shards.count)
+    counts = nodes.mapInArrow(partial(_pack_nodes, shards, list(trees)), PARCEL)
+    counts = counts.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    grams = texts.select("row", F.pmod(F.hash("row"), F.lit(copies)).alias("copy"), F.inline("parcels"))
+    return (
+        grams.unionByName(counts, allowMissingColumns=True)
+        .repartitionById(shards.count * copies, F.col("shard") * copies + F.col("copy"))
+        .select("row", "data")
+        .sortWithinPartitions(F.asc_nulls_first("row"))
+        .mapInArrow(partial(_correct, list(trees.values())), "row bigint, bits array<double>")
+        .groupBy("row")
+        .agg(F.array(*(F.sum(F.col("bits")[column]) for column in range(len(trees)))).alias("bits"))
+    )
+
+
+def common_corrections(
+    nodes: DataFrame, trees: dict[str, ContextTree], shards: Shards
+) -> tuple[np.ndarray, np.ndarray]:
+    """Give the most common grams of rare contexts in ascending order, and the bits to add in each language (rows).
+
+    These are no more numbers than `trees` have nodes, so every task can hold them as well.
+    """
+    rare = nodes.where(F.shiftright("node", 8 * (shards.order + 1)) == 1).select("node", "count")
+    rare = scratch_table(rare.mapInArrow(partial(_keep_rare, shards), rare.schema))
+    at_most = sum(len(tree.nodes) for tree in trees.values()) // len(trees)
+    common = np.unique(most_frequent(rare, F.col("count"), at_most).select("node").toArrow()["node"].to_numpy())
+    grams, bits = common % 256 ** (shards.order + 1), np.zeros((len(trees), len(common)))
+    if len(grams):
+        parcels = parcels_of(shards.of(common), grams, np.arange(len(grams))).to_pylist()
+        asked = literal_rows(nodes.sparkSession, [(0, parcels)], f"row bigint, parcels array<struct<{PARCEL}>>")
+        found = sum_corrections(scratch_table(asked), nodes, trees, shards).toArrow()
+        bits[:, found["row"].to_numpy()] = pc.list_flatten(found["bits"]).to_numpy().reshape(-1, len(trees)).T
+    return grams, bits
+
+
+def _keep_rare(shards: Shards, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(shards.of(batch["node"].to_numpy()) >= 0)
+
+
+def _pack_nodes(shards: Shards, languages: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        nodes, language = batch["node"].to_numpy(), pc.index_in(batch["lang"], pa.array(languages)).to_numpy()
+        yield parcels_of(shards.of(nodes), nodes, batch["count"].to_numpy(), language)
+
+
+def _correct(heads: Sequence[ContextTree], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Work through the parcels of one shard: first those of nodes, which have no `row`, then those of grams."""
+    rare, trees = defaultdict(list), None
+    for parcel in (parcel for batch in batches for parcel in batch.to_struct_array()):
+        first_row, columns = parcel["row"].as_py(), _unpack(parcel["data"].as_py())
+        if first_row is None:
+            for language in np.unique(columns[2]):
+                rare[language].append(columns[:2, columns[2] == language])
+            continue
+        trees = trees or [head.extended(rare.pop(language, [])) for language, head in enumerate(heads)]
+        grams, occurrences = np.unique(columns[0], return_inverse=True)
+        changes = (tree.code_lengths(grams) - head.code_lengths(grams) for tree, head in zip(trees, heads, strict=True))
+        bits = np.column_stack([np.bincount(columns[1], change[occurrences]) for change in changes])
+        rows = np.flatnonzero(bits.any(axis=1))
+        lists = list_array(bits[rows].ravel(), np.arange(len(rows) + 1) * len(heads))
+        yield pa.record_batch({"row": rows + first_row, "bits": lists})
+
+
+def _pack(ascending: np.ndarray, *values: np.ndarray) -> bytes:
+    """Compress the steps between keys, and their values. Bytes of equal significance are laid side by side."""
+    columns = np.stack([np.diff(ascending, prepend=0), *values], axis=1).astype("<i8")
+    return bytes([columns.shape[1]]) + zstandard.compress(columns.view(np.uint8).T.tobytes(), 1)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(8 * data[0], -1)
+    columns = planes.T.copy().view("<i8").T
+    columns[0] = columns[0].cumsum()
+    return columns

@@ -5,11 +5,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from playmart.llm import queries
+from playmart.llm import queries, rare_contexts
 from playmart.llm.language_id import LanguageIdentifier
 from playmart.operators.frames import literal_rows
 from tests.llm.support import ODD_TEXTS, documents_of, prose, table_rows, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, bytes_shuffled
 
 ORDER = 3
 TRAINING = [
@@ -94,6 +94,22 @@ def test_counts_that_stay_in_the_table_change_no_code_length(spark, request, ide
         small.identify("text")
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_rare_contexts_are_looked_up_for_a_few_bytes_each(spark, identifier):
+    texts = [prose(seed, 2_000, "abcéxyz") for seed in range(60)]
+    documents, judged = documents_of(spark, enumerate(texts)).localCheckpoint(), []
+    small = LanguageIdentifier.fit(labelled(spark, TRAINING), ORDER, max_nodes=1)
+    assert bytes_shuffled(spark, lambda: judged.extend(small.judge(documents).collect())) < 2 * sum(map(len, texts))
+    assert_same_rows(judged, identifier.judge(documents))
+
+
+def test_the_number_of_shards_changes_no_code_length(spark, monkeypatch, identifier):
+    monkeypatch.setattr(rare_contexts, "NODES_PER_SHARD", 300)
+    documents = documents_of(spark, enumerate([*ODD_TEXTS, *(prose(seed, 90, "abcéxyz") for seed in range(20))]))
+    small = LanguageIdentifier.fit(labelled(spark, TRAINING), ORDER, max_nodes=400)
+    assert_same_rows(small.judge(documents), identifier.judge(documents))
+
+
 def test_without_training_texts_every_language_is_undetermined(spark):
     untrained = LanguageIdentifier.fit(labelled(spark, []))
     assert documents_of(spark, [(1, "abc")]).select(untrained.identify("text")).first()[0] == ("und", 0, None)

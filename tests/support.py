@@ -109,6 +109,15 @@ def plans_run(spark: SparkSession) -> Iterator[list[str]]:
 
 def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     """Run an action, and give the number of rows that all its jobs wrote to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_run(spark, action))
+
+
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action, and give the number of bytes that all its jobs wrote to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_run(spark, action))
+
+
+def _stages_run(spark: SparkSession, action: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -118,7 +127,7 @@ def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+    return [metrics.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
 
 
 @contextmanager

@@ -3,7 +3,7 @@
 It follows Barber and Clark (Phys. Rev. E 80, 2009): an item joins the community to which it is tied most
 beyond what their sizes would lead one to expect, which keeps a hub from drawing everything to itself.
 Each basket gives an item one unit of ties, split evenly among all its other items. Labels flow from items
-to baskets, are counted there, and flow back.
+to baskets, are counted there, and flow back. Items and baskets go by numbers meanwhile, which keeps rows narrow.
 """
 
 from __future__ import annotations
@@ -13,11 +13,18 @@ from pyspark.sql import functions as F
 
 from playmart.operators.components import connected_components
 from playmart.operators.joins import lookup_join
-from playmart.operators.partitioning import repartition_fully
-from playmart.scratch import materialize, measured, scratch_table
+from playmart.operators.partitioning import repartition_fully, shuffle_partitions
+from playmart.operators.ranking import number_rows
+from playmart.scratch import measured, scratch_table
 
 # In each iteration one item in this many stays put, so that two neighbours cannot swap labels forever.
 _RESTING_ONE_IN = 4
+# A basket of up to this many items is counted within one row. A larger one is shared among tasks by a join.
+MAX_GATHERED_ITEMS = 1_000
+# An item's baskets are stored in lists of about this length.
+BASKETS_PER_LIST = 10_000
+# A task sums about this many ties, so that it holds them in memory.
+_TIES_PER_TASK = 2_000_000
 
 
 def modularity_communities(members: DataFrame, tolerance: float = 0.002, max_iterations: int = 100) -> DataFrame:
@@ -29,20 +36,36 @@ def modularity_communities(members: DataFrame, tolerance: float = 0.002, max_ite
     It stops when the moves that items would still like to make are worth less than the share `tolerance`
     of all ties, and raises if that takes more than `max_iterations`.
     """
-    sizes = scratch_table(members.groupBy("basket").agg((F.count("*") - 1).alias("others")).where("others > 0"))
-    shared = materialize(repartition_fully(lookup_join(members, sizes, ["basket"]), "basket", "item"))
-    degrees = shared.groupBy("item").agg(F.count("*").alias("degree"))
-    labels, graph = measured(scratch_table, degrees.withColumn("community", F.col("item")), volume=F.sum("degree"))
+    sizes = members.groupBy("basket").agg((F.count("*") - 1).alias("others")).where("others > 0")
+    sizes = scratch_table(sizes.withColumn("number", F.monotonically_increasing_id()))
+    named = lookup_join(members, sizes, ["basket"]).selectExpr("number AS basket", "item AS name", "others")
+    is_large = F.col("others") >= MAX_GATHERED_ITEMS
+    totals = {"volume": F.count("*"), "large": F.count_if(is_large), "ties": F.sum(F.when(~is_large, F.col("others")))}
+    named, graph = measured(scratch_table, named, **totals)
+    degrees = named.groupBy("name").agg(F.count("*").alias("degree"))
     if not graph["volume"]:
-        return labels
+        return degrees.selectExpr("name AS item", "degree", "name AS community")
 
+    items = scratch_table(number_rows(degrees, ["name"], "item"))
+    shared = scratch_table(lookup_join(named, items, ["name"]).drop("name"))
+    lists, large = _basket_lists(shared.where(~is_large)), shared.where(is_large).drop("degree")
+    spark = members.sparkSession
+    cores = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    tasks = max((graph["ties"] or 0) // _TIES_PER_TASK, cores)
+
+    labels = items.select("item", "degree", F.col("item").alias("community"))
     for iteration in range(max_iterations):
+        volumes = scratch_table(labels.groupBy("community").agg(F.sum("degree").alias("volume")))
+        sized = lookup_join(labels, volumes, ["community"])
+        ties = _ties_in_small_baskets(lists, sized, tasks)
+        if graph["large"]:
+            ties = ties.unionByName(_ties_in_large_baskets(large, sized))
         community = F.when(_rests(iteration), F.col("community")).otherwise(F.col("best.option"))
-        moved = _best_options(shared, labels, graph["volume"]).withColumn("community", community)
+        moved = _best_options(ties, graph["volume"]).join(items, "item").withColumn("community", community).drop("name")
         moved, state = measured(scratch_table, moved, gain=F.sum(F.col("best.fit") - F.col("present_fit")))
         labels = moved.select(*labels.columns)
         if state["gain"] <= tolerance * graph["volume"]:
-            return _connected_parts(shared, labels)
+            return _by_name(_connected_parts(shared.select("basket", "item"), labels), items)
     raise RuntimeError(f"the communities did not settle within {max_iterations} iterations")
 
 
@@ -50,7 +73,7 @@ def _rests(iteration: int) -> Column:
     """Tell which items stay put. The first moves lead only to greater labels, so equally tied items unite at once."""
     if not iteration:
         return F.col("best.option") < F.col("community")
-    return F.xxhash64("item", F.lit(iteration)) % _RESTING_ONE_IN == 0
+    return F.xxhash64("name", F.lit(iteration)) % _RESTING_ONE_IN == 0
 
 
 def _connected_parts(shared: DataFrame, labels: DataFrame) -> DataFrame:
@@ -63,21 +86,65 @@ def _connected_parts(shared: DataFrame, labels: DataFrame) -> DataFrame:
     return labels.join(parts, "item", "left").withColumn("community", community).select(*labels.columns)
 
 
-def _best_options(shared: DataFrame, labels: DataFrame, total_volume: int) -> DataFrame:
-    """Give each item the `present_fit` of its community, and the `best` option and fit. The present one wins a tie."""
-    volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
-    sized = lookup_join(shared, lookup_join(labels, volumes, ["community"]), ["item"])
-    attendance = scratch_table(sized.groupBy("basket", F.col("community").alias("option"), "volume").count())
-    labelled = lookup_join(shared, labels, ["item"])
-
-    degree, is_present = F.col("degree"), F.col("option") == F.col("community")
-    ties = (
-        lookup_join(labelled, attendance, ["basket"])
-        .groupBy(*labels.columns, "option", "volume")
-        .agg(F.sum((F.col("count") - is_present.cast("int")) / F.col("others")).alias("tie"))
+def _by_name(labels: DataFrame, items: DataFrame) -> DataFrame:
+    named = lookup_join(labels, items.selectExpr("item AS community", "name AS label"), ["community"])
+    return named.join(items.drop("degree"), "item").selectExpr("name AS item", "degree", "label AS community")
+
+
+def _list_count() -> Column:
+    return F.ceil(F.col("degree") / BASKETS_PER_LIST)
+
+
+def _basket_lists(shared: DataFrame) -> DataFrame:
+    """List each item's baskets, so that its label is joined to a few rows and not to every membership."""
+    part = F.pmod(F.xxhash64("basket"), _list_count()).alias("part")
+    return scratch_table(shared.groupBy("item", part).agg(F.sort_array(F.collect_list("basket")).alias("baskets")))
+
+
+def _ties_in_small_baskets(lists: DataFrame, labels: DataFrame, tasks: int) -> DataFrame:
+    """Give `_ties` by gathering each basket into a row, which shuffles its memberships once."""
+    part = F.explode(F.sequence(F.lit(0), _list_count() - 1))
+    labelled = lists.join(labels.withColumn("part", part), ["item", "part"])
+    option = F.struct(F.col("community").alias("option"), "volume", F.size("items").alias("count"))
+    return _ties(
+        labelled.select(F.explode("baskets").alias("basket"), *labels.columns)
+        .repartition(tasks, "basket")
+        .groupBy("basket", "community", "volume")
+        .agg(F.collect_list(F.struct("item", "degree", "community")).alias("items"))
+        .groupBy("basket")
+        .agg(F.flatten(F.collect_list("items")).alias("items"), F.collect_list(option).alias("options"))
+        .select((F.size("items") - 1).alias("others"), "options", F.inline("items"))
+        .select("*", F.inline("options"))
     )
-    expected = degree / total_volume * (F.col("volume") - F.when(is_present, degree).otherwise(0))
+
+
+def _ties_in_large_baskets(shared: DataFrame, labels: DataFrame) -> DataFrame:
+    labelled = scratch_table(lookup_join(shared, labels, ["item"]))
+    attendance = scratch_table(labelled.groupBy("basket", F.col("community").alias("option"), "volume").count())
+    return _ties(lookup_join(repartition_fully(labelled.drop("volume"), "basket", "item"), attendance, ["basket"]))
+
+
+def _ties(meetings: DataFrame) -> DataFrame:
+    """Weigh the `tie` of an item to an `option` that `count` items of its basket have, perhaps with itself."""
+    is_present = F.col("option") == F.col("community")
+    volume = F.col("volume") - F.when(is_present, F.col("degree")).otherwise(0)
+    tie = (F.col("count") - is_present.cast("int")) / F.col("others")
+    weighed = meetings.withColumns({"is_present": is_present, "pull": volume * F.col("degree"), "tie": tie})
+    return weighed.select("item", "option", "is_present", "pull", "tie")
+
+
+def _best_options(ties: DataFrame, total_volume: int) -> DataFrame:
+    """Give each item the `present_fit` of its community, and the `best` option and fit. The present one wins a tie."""
+    is_present = F.col("is_present")
     # Six decimals hide the order in which ties were summed, so equal data gives equal communities.
-    fit = F.rint((F.col("tie") - expected) * 1e6) / 1e6
-    best = F.max(F.struct(fit.alias("fit"), is_present, "option")).alias("best")
-    return ties.groupBy(*labels.columns).agg(F.max(F.when(is_present, fit)).alias("present_fit"), best)
+    fit = F.rint((F.sum("tie") - F.col("pull") / total_volume) * 1e6) / 1e6
+    return (
+        ties.groupBy("item", "is_present", "option", "pull")
+        .agg(fit.alias("fit"))
+        .groupBy("item")
+        .agg(
+            F.max(F.when(is_present, F.col("option"))).alias("community"),
+            F.max(F.when(is_present, F.col("fit"))).alias("present_fit"),
+            F.max(F.struct("fit", "is_present", "option")).alias("best"),
+        )
+    )

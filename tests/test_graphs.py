@@ -15,7 +15,7 @@ from playmart.operators.components import connected_components
 from playmart.operators.frames import literal_rows
 from playmart.operators.pagerank import pagerank
 from playmart.schema import SONGPLAYS
-from tests.support import assert_same_rows, frame, run_sql, sorted_rows
+from tests.support import assert_same_rows, bytes_shuffled, frame, run_sql, sorted_rows
 
 GENRES = [[f"{genre}{number}" for number in range(8)] for genre in "abcd"]
 
@@ -95,6 +95,32 @@ def test_a_community_falls_apart_once_the_item_between_its_parts_has_left(spark)
     assert_same_rows(parts, [(0, 1, 0), (1, 2, 0), (2, 2, 2), (3, 2, 3), (4, 1, 3)])
 
 
+def planted_members(spark, id_bytes):
+    rng = random.Random(13)
+    scenes = [[f"{scene:02d}-{item}-{rng.randbytes(id_bytes).hex()}" for item in range(10)] for scene in range(100)]
+    members = [(basket, item) for basket, items in enumerate(scenes) for item in items]
+    expected = [(item, 1, items[0]) for items in scenes for item in items]
+    return literal_rows(spark, members, "basket int, item string"), expected
+
+
+def test_long_ids_are_not_shuffled_in_every_iteration(spark):
+    (members, expected), found = planted_members(spark, id_bytes=500), []
+    shuffled = bytes_shuffled(spark, lambda: found.extend(modularity_communities(members).collect()))
+    assert_same_rows(found, expected)
+    assert shuffled < 5 * sum(len(item) for item, _, _ in expected)
+
+
+def test_baskets_too_large_for_one_row_give_the_same_communities(spark, monkeypatch):
+    rng = random.Random(14)
+    baskets = [{*rng.sample(rng.choice(GENRES), rng.randint(2, 7)), "star"} for _ in range(80)]
+    pairs = [(basket, item) for basket, items in enumerate(baskets) for item in items]
+    members = literal_rows(spark, pairs, "basket int, item string")
+    expected = sorted_rows(modularity_communities(members))
+    monkeypatch.setattr("playmart.operators.communities.MAX_GATHERED_ITEMS", 5)
+    monkeypatch.setattr("playmart.operators.communities.BASKETS_PER_LIST", 7)
+    assert_same_rows(modularity_communities(members), expected)
+
+
 def test_communities_that_have_not_settled_are_an_error(spark):
     members = literal_rows(spark, [(item // 4, item) for item in range(12)], "basket int, item int")
     with pytest.raises(RuntimeError, match="did not settle"):

@@ -6,7 +6,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from playmart.operators.ranking import greatest_per_key
@@ -17,7 +17,7 @@ from playmart.scratch import materialize
 from playmart.sources.formats import LOG_FORMAT
 from playmart.sources.raw import with_provisional_line_numbers
 from playmart.sources.records import ParsedRecords
-from playmart.star.events import CREDIT, PLAY_PAGE, on_page, user_events
+from playmart.star.events import CREDIT, PLAY_PAGE, SESSION, on_page, user_events
 from playmart.star.fact import PLAY_ATTRIBUTES
 from playmart.streaming.job import StreamJob
 from playmart.streaming.state import Arrivals, day_of_ms
@@ -26,6 +26,8 @@ from playmart.warehouse import Batch, Snapshot, TableSpec, Warehouse
 DISTINCT_EVENTS = TableSpec("distinct_events", STAGING_EVENTS.columns, partition_by=day_of_ms("ts"))
 # A scan is given the arrivals' span of time for each of up to this many days, and else reads their days whole.
 MAX_PUSHED_SPANS = 100
+# A day's arrivals are written in pieces of about this many, which a task sorts in memory.
+EVENTS_PER_PIECE = 250_000
 
 # The users dimension, with the position of the event that each row stems from.
 USER_BUCKETS = 32
@@ -71,8 +73,9 @@ def append_unseen(warehouse: Warehouse, events: DataFrame, batch: Batch) -> None
     spans = events.groupBy(day).agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.count("*").alias("rows"))
     days = spans.collect()
     arrivals = Arrivals(events, sum(span.rows for span in days))
-    unseen = arrivals.absent_from(possible_originals(table.current(), arrivals, days))
-    table.append(_gathered(unseen, DISTINCT_EVENTS), batch)
+    unseen = arrivals.sifted_against(possible_originals(table.current(), arrivals, days))
+    pieces = max((span.rows for span in days), default=0) // EVENTS_PER_PIECE + 1
+    table.append(_gathered(unseen, DISTINCT_EVENTS, F.pmod(F.xxhash64(*SESSION), F.lit(pieces))), batch)
 
 
 def possible_originals(stored: Snapshot, arrivals: Arrivals, days: Sequence[Row]) -> DataFrame:
@@ -89,9 +92,10 @@ def possible_originals(stored: Snapshot, arrivals: Arrivals, days: Sequence[Row]
     return stored.read(suspects).where(in_spans)
 
 
-def _gathered(rows: DataFrame, spec: TableSpec) -> DataFrame:
+def _gathered(rows: DataFrame, spec: TableSpec, piece: Column | int = 0) -> DataFrame:
     """Bring each partition's rows together, so that not every task writes a file to each. Large ones are split."""
-    return rows.withColumn("_partition", F.expr(spec.partition_by)).hint("rebalance", "_partition")
+    places = {"_partition": F.expr(spec.partition_by), "_piece": F.lit(piece)}
+    return rows.withColumns(places).hint("rebalance", *places)
 
 
 def _on_play_page(events: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.epoch import CALENDAR_END_MS, DAY_MS
-from playmart.operators.joins import fits_broadcast
-from playmart.scratch import materialize, measured
+from playmart.operators.joins import JoinType, fits_broadcast
+from playmart.scratch import materialize, measured, scratch_table
 
 # Up to this many keys of a micro-batch are broadcast, at 8 bytes each. A larger one is joined by shuffle.
 MAX_BROADCAST_KEYS = 5_000_000
@@ -73,7 +73,27 @@ class Arrivals:
 
         Unlike an anti join, this merges copies before the shuffle, however many there are.
         """
-        new = self.rows.select(*stored.columns).withColumn("_is_new", F.lit(True))
-        known = self.narrow(stored, stored.columns).withColumn("_is_new", F.lit(False))
-        verdicts = new.unionByName(known).groupBy(*stored.columns).agg(F.bool_and("_is_new").alias("_is_new"))
-        return verdicts.where("_is_new").drop("_is_new")
+        return _absent(self.rows, self.narrow(stored, stored.columns))
+
+    def sifted_against(self, stored: DataFrame) -> DataFrame:
+        """Do as `absent_from` for wide rows of which few are repeats, by shuffling their hashes first.
+
+        An arrival whose hash no other row has is new. The others are compared in all columns, as hashes may collide.
+        """
+        key = F.xxhash64(*stored.columns).alias("_key")
+        counts = self.rows.select(key).union(stored.select(key)).groupBy("_key").count()
+        repeated, found = measured(scratch_table, counts.where("count > 1").select("_key"), keys=F.count("*"))
+        if found["keys"] > MAX_BROADCAST_KEYS:
+            return self.absent_from(stored)
+
+        def sifted(rows: DataFrame, how: JoinType) -> DataFrame:
+            return rows.select(*stored.columns, key).join(F.broadcast(repeated), "_key", how).drop("_key")
+
+        return sifted(self.rows, "anti").unionByName(_absent(sifted(self.rows, "semi"), sifted(stored, "semi")))
+
+
+def _absent(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    new = rows.select(*stored.columns).withColumn("_is_new", F.lit(True))
+    known = stored.withColumn("_is_new", F.lit(False))
+    verdicts = new.unionByName(known).groupBy(*stored.columns).agg(F.bool_and("_is_new").alias("_is_new"))
+    return verdicts.where("_is_new").drop("_is_new")

@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 
 from playmart.definitions import statement
 from playmart.functions.epoch import DAY_MS, MINUTE_MS, midnight_ms
+from playmart.operators.frames import literal_rows
 from playmart.plans import etl, steps
 from playmart.schema import LOAD_ERRORS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, USERS
 from playmart.sources.dataset import read_table
-from playmart.streaming import behaviour, counters, inputs, loading
+from playmart.streaming import behaviour, counters, inputs, loading, state
 from playmart.streaming.state import Arrivals
 from playmart.warehouse import Batch, Warehouse
 from tests.support import (
     assert_is_fact,
     assert_same_rows,
+    bytes_shuffled,
     frame,
     rows_scanned,
     run_sql,
@@ -132,6 +134,24 @@ def test_arrivals_are_compared_only_with_the_days_and_times_that_hold_their_keys
     assert rows_scanned(loading.possible_originals(table.current(), arrivals, days)) == 1
 
 
+def test_new_events_are_shuffled_whole_only_once(spark, warehouse):
+    rng = random.Random(13)
+    rows = [{"ts": MONDAY_MS + at, "song": rng.randbytes(500).hex()} for at in range(2_000)]
+    events = frame(spark, STAGING_EVENTS, rows + rows[:20])
+    shuffled = bytes_shuffled(spark, lambda: loading.append_unseen(warehouse, events, Batch("test", 0)))
+    assert_same_rows(warehouse[loading.DISTINCT_EVENTS].read(), frame(spark, STAGING_EVENTS, rows))
+    assert shuffled < 1.5 * sum(len(row["song"]) for row in rows)
+
+
+@pytest.mark.parametrize("max_keys", [0, state.MAX_BROADCAST_KEYS])
+def test_different_rows_with_equal_hashes_are_all_kept(spark, monkeypatch, max_keys):
+    monkeypatch.setattr(state, "MAX_BROADCAST_KEYS", max_keys)
+    # The hash skips nulls, so it does not tell in which column a value stands.
+    new, stored = [("a", None), (None, "a"), (None, "b"), (None, None), ("c", "d")], [("b", None), ("e", "f")]
+    rows, known = (literal_rows(spark, some, "x string, y string") for some in (new + new[:2] + stored, stored))
+    assert_same_rows(Arrivals(rows, rows.count()).sifted_against(known), new)
+
+
 def test_late_plays_fuse_spells_across_weeks_and_extend_very_long_ones(spark, warehouse):
     def spells_after(number, minutes):
         plays = frame(spark, STAGING_EVENTS, [{"user_id": 1, "ts": MONDAY_MS + at * MINUTE_MS} for at in minutes])

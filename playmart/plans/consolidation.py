@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from playmart.catalog.artists import golden_records
 from playmart.catalog.matching import best_match
 from playmart.functions.epoch import to_second
+from playmart.operators.codebook import Codebook
+from playmart.operators.partitioning import sort_across_partitions
 from playmart.plans import steps, upserts
 from playmart.plans.etl import Delivery
 from playmart.quality.keys import constraint_report
@@ -18,6 +20,7 @@ from playmart.scratch import scratch_table
 from playmart.sources.formats import SONG_FORMAT
 from playmart.sources.records import ParsedRecords
 from playmart.star import dimensions
+from playmart.star.events import CLIENT_TEXTS
 from playmart.star.fact import PLAY_ATTRIBUTES
 from playmart.warehouse import Batch, TableSpec, Warehouse, commit_in_order
 
@@ -55,7 +58,9 @@ def consolidate(warehouse: Warehouse, existing: Holdings, delivery: Delivery) ->
     events = existing.events.unionByName(warehouse[STAGING_EVENTS].read())
     catalog = existing.catalog.unionByName(warehouse[STAGING_SONGS].read())
 
-    songplays = existing.songplays.unionByName(_numbered_plays(events, catalog, existing.songplays))
+    codebook = Codebook.of(CLIENT_TEXTS, events, existing.songplays)
+    new_plays = _numbered_plays(codebook.shorten(events), catalog, existing.songplays)
+    songplays = codebook.shorten(existing.songplays).unionByName(new_plays)
     prefixed = {name: f"artist_{name}" for name in ARTISTS.columns if name not in ARTISTS.primary_key}
     artist_records = catalog.unionByName(existing.artists.withColumnsRenamed(prefixed), allowMissingColumns=True)
     seconds = dimensions.time(events).select("start_time").union(existing.songplays.select("start_time")).distinct()
@@ -64,9 +69,10 @@ def consolidate(warehouse: Warehouse, existing: Holdings, delivery: Delivery) ->
         (SONGS, _covering(songplays, SONGS, upserts.merged_songs(existing.songs, catalog))),
         (ARTISTS, _covering(songplays, ARTISTS, golden_records(artist_records))),
         (TIME, dimensions.with_calendar_units(seconds)),
-        (SONGPLAYS, songplays),
     ]
-    commit_in_order(*(warehouse[spec].appending(rows, batch) for spec, rows in contents))
+    fact = codebook.restore(sort_across_partitions(songplays, [SONGPLAYS.sort_by]))
+    writes = [warehouse[spec].appending(rows, batch) for spec, rows in contents]
+    commit_in_order(*writes, warehouse[SONGPLAYS].appending(fact, batch).in_given_order())
     if violations := constraint_report(warehouse).where("violating_rows > 0").collect():
         raise BrokenConstraint(f"the consolidated star is not sound: {violations}")
 

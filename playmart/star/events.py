@@ -11,6 +11,8 @@ from playmart.functions.epoch import is_time
 SESSION = ("user_id", "session_id")
 # All that the log says about a played song: its title and the name of its artist.
 CREDIT = ("song", "artist")
+# Long texts that many events, and so many fact rows, repeat.
+CLIENT_TEXTS = ("location", "user_agent")
 
 PLAY_PAGE = "NextSong"
 

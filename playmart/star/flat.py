@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from itertools import count, filterfalse
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from playmart.operators.codebook import Codebook
 from playmart.operators.joins import fits_broadcast, lookup_join
 from playmart.operators.ranking import greatest_per_key
 from playmart.scratch import scratch_table
 from playmart.session import side_by_side
 from playmart.star.dimensions import with_calendar_units
+from playmart.star.events import CLIENT_TEXTS
+
+_RECORDING = ("song_id", "artist_id")
 
 
 def flat_songplays(songplays: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
@@ -32,13 +40,37 @@ def flat_songplays(songplays: DataFrame, users: DataFrame, songs: DataFrame, art
 def with_attributes(songplays: DataFrame, *lookups: DataFrame) -> DataFrame:
     """Add the columns of lookups that have one row for each value of their first column, a key of the fact."""
     with side_by_side(songplays.sparkSession, scratch_table, lookups) as stored:
-        described = songplays
-        # Joins that need a shuffle come first, while the rows are still narrow.
-        for lookup in sorted(stored, key=fits_broadcast):
-            described = lookup_join(described, lookup, lookup.columns[:1], "left")
+        tables = list(stored)
+    small, large = list(filter(fits_broadcast, tables)), list(filterfalse(fits_broadcast, tables))
+    # Joins that need a shuffle come first, while the rows are still narrow.
+    described = _joined(_joined_by_shuffle(songplays, large) if large else songplays, small)
     return described.select(*songplays.columns, *(name for lookup in lookups for name in lookup.columns[1:]))
 
 
+def _joined(rows: DataFrame, lookups: Sequence[DataFrame]) -> DataFrame:
+    for lookup in lookups:
+        rows = lookup_join(rows, lookup, lookup.columns[:1], "left")
+    return rows
+
+
+def _joined_by_shuffle(songplays: DataFrame, lookups: Sequence[DataFrame]) -> DataFrame:
+    """Shuffle the fact without its long texts, and only once for songs and artists, which form few distinct pairs."""
+    codebook = Codebook.of(CLIENT_TEXTS, songplays)
+    narrow, joined = codebook.shorten(songplays), [lookup for lookup in lookups if lookup.columns[0] not in _RECORDING]
+    if paired := [lookup for lookup in lookups if lookup.columns[0] in _RECORDING]:
+        pairs = scratch_table(songplays.select(*_RECORDING).distinct())
+        key = _unique_hash(pairs).alias("_pair")
+        narrow = narrow.select(key, "*").drop(*_RECORDING)
+        joined.append(scratch_table(_joined(pairs, paired).select(key, "*")))
+    return codebook.restore(_joined(narrow, joined))
+
+
+def _unique_hash(distinct: DataFrame) -> Column:
+    """Find a hash that tells all these rows apart, also by their nulls, and so can stand in for their columns."""
+    hashes = (F.xxhash64(F.lit(seed), *distinct.columns, *map(F.isnull, distinct.columns)) for seed in count())
+    return next(key for key in hashes if distinct.groupBy(key).count().where("count > 1").isEmpty())
+
+
 def export(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows to a new folder as plain Parquet, which needs no warehouse to be read, and read them back."""
     rows.write.parquet(folder)

@@ -1,9 +1,8 @@
 """Songs to recommend, by factorizing who has heard what.
 
 Implicit ALS (Hu, Koren and Volinsky, ICDM 2008) with non-negative factors describes users and songs as
-mixtures of a few tastes. Each taste has a chart of all songs. The top of the charts of a user's strongest
-tastes gives a score that all their picks must reach. The charts of all their tastes are then read down to
-where no unread song can reach it (Fagin, Lotem and Naor, PODS 2001), so the picks are the model's best.
+mixtures of a few tastes. A user's picks are exactly the unheard songs whose mixtures have the highest inner
+products with theirs.
 """
 
 from __future__ import annotations
@@ -11,21 +10,18 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.epoch import date_of
 from playmart.models.evaluation import Metrics, ModelRun
+from playmart.operators.inner_products import top_products
 from playmart.operators.joins import lookup_join
 from playmart.operators.partitioning import repartition_fully, task_count
 from playmart.operators.ranking import number_rows, top_per_group
 from playmart.scratch import materialize, scratch_table
 
 TASTES = 32
-# The first search reads the charts of this many of a user's tastes, each for this many unheard songs for every pick.
-# They bear only on how far the second search must read, and not on the picks.
-SEARCHED_TASTES = 3
-OFFERS_PER_PICK = 3
 ALS_SETTINGS = {"maxIter": 8, "regParam": 0.1, "alpha": 2.0, "seed": 0}
 
 _PLACES_PER_PAGE = 1_000
@@ -63,61 +59,17 @@ def _factorize(heard: DataFrame, users: DataFrame, hits: DataFrame) -> tuple[Dat
         model = learner.setNumBlocks(task_count(heard)).fit(ratings)
         user_factors, song_factors = model.userFactors, model.itemFactors
     return (
-        scratch_table(users.join(user_factors.toDF("user", "mix"), "user").select("user_id", "songs", "mix")),
+        scratch_table(users.join(user_factors.toDF("user", "mix"), "user").select("user_id", "mix")),
         scratch_table(hits.join(song_factors.toDF("place", "appeal"), "place").select("song_id", "appeal")),
     )
 
 
 def _best_unheard(user_tastes: DataFrame, song_tastes: DataFrame, heard: DataFrame, count: int) -> DataFrame:
     """Give each user the `count` unheard songs with the highest `score`. Ties go to the smaller id."""
-    charts = _taste_charts(song_tastes)
-
-    def best(searches: DataFrame) -> DataFrame:
-        offers = lookup_join(searches, charts.drop("weight"), ["taste", "place"]).drop("taste", "place")
-        scored = lookup_join(offers, song_tastes, ["song_id"]).withColumn("score", _affinity(F.col("appeal")))
-        contenders = scored.where("score >= floor").select(*_PICK, "score").distinct()
-        return top_per_group(contenders.join(heard, _PICK, "anti"), ["user_id"], [F.desc("score"), "song_id"], count)
-
-    strongest = F.slice(F.sort_array(F.transform("mix", _with_taste), asc=False).taste, 1, SEARCHED_TASTES)
-    first_charts = user_tastes.withColumns({"floor": F.lit(0.0), "taste": F.explode(strongest)})
-    first_picks = best(_with_places(first_charts, OFFERS_PER_PICK * count))
-    floors = first_picks.groupBy("user_id").agg(F.min("score").alias("floor"))
-    return best(_places_within_reach(user_tastes.join(floors, "user_id"), charts, song_tastes.count()))
-
-
-def _places_within_reach(users: DataFrame, charts: DataFrame, catalogue: int) -> DataFrame:
-    """Repeat users for enough places of their tastes' charts to meet every song that scores their `floor` or more.
-
-    No song from some place on in all charts beats one that had the weights of that place. This is tried for the
-    places 1, 2, 4 and so on. Where it is less to read, one whole chart is read instead, which has all songs.
-    """
-    places = [2**power for power in range(max(catalogue - 1, 0).bit_length())]
-    weights = {(row.place, row.taste): row.weight for row in charts.where(F.col("place").isin(places)).collect()}
-    ceilings = F.lit([[weights[place, taste] for taste in range(TASTES)] for place in places])
-    reaching = F.filter(ceilings.cast("array<array<float>>"), lambda appeal: _affinity(appeal) >= F.col("floor"))
-    own_tastes = F.filter(F.transform("mix", _with_taste), lambda entry: entry.weight > 0).taste
-    bounded = users.withColumns({"depth": F.pow(2.0, F.size(reaching)).cast("bigint"), "tastes": own_tastes})
-
-    reads_all = F.col("depth") * F.greatest(F.size("tastes"), F.lit(1)) >= catalogue
-    songs = F.when(reads_all, catalogue).otherwise(F.col("depth")).alias("songs")
-    taste = F.explode(F.when(reads_all, F.lit([0])).otherwise(F.col("tastes"))).alias("taste")
-    return _with_places(scratch_table(bounded).select("user_id", "mix", "floor", songs, taste), 0)
-
-
-def _affinity(appeal: Column) -> Column:
-    return sum(F.col("mix")[taste].cast("double") * appeal[taste] for taste in range(TASTES))
-
-
-def _with_taste(weight: Column, taste: Column) -> Column:
-    return F.struct(weight.alias("weight"), taste.alias("taste"))
-
-
-def _taste_charts(song_tastes: DataFrame) -> DataFrame:
-    """Give each song its `place` in the chart of each `taste`. All charts are equally long, so one sort makes them."""
-    entries = song_tastes.select("song_id", F.posexplode("appeal").alias("taste", "weight"))
-    ranked = number_rows(entries, ["taste", F.desc("weight"), "song_id"], "position")
-    place = F.col("position") - F.col("taste").cast("bigint") * song_tastes.count()
-    return scratch_table(ranked.select("taste", place.alias("place"), "song_id", "weight"))
+    users = user_tastes.selectExpr("user_id AS seeker", "mix AS vector")
+    songs = song_tastes.selectExpr("song_id AS item", "appeal AS vector")
+    top = top_products(users, songs, heard.toDF("seeker", "item"), TASTES, count)
+    return top.withColumnsRenamed({"seeker": "user_id", "item": "song_id"})
 
 
 def _with_places(users: DataFrame, unheard: int) -> DataFrame:

@@ -10,11 +10,12 @@ from playmart.definitions import expand
 from playmart.functions.epoch import DAY_MS, HOUR_MS, midnight_ms
 from playmart.models import embeddings, forecast, queries, recommendations, release_year, segments, skips, subscribers
 from playmart.models.evaluation import roc_metrics
+from playmart.operators import inner_products
 from playmart.operators.frames import literal_rows
 from playmart.registry import QUERIES
 from playmart.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
 from playmart.sources.dataset import read_table
-from tests.support import assert_same_rows, frame, run_sql, sorted_rows, write_tables
+from tests.support import assert_same_rows, frame, rows_shuffled, run_sql, sorted_rows, write_tables
 
 CUTOFF_MS = midnight_ms(queries.BEHAVIOUR_CUTOFF)
 BEFORE = f"ts >= {CUTOFF_MS - 28 * DAY_MS} AND ts < {CUTOFF_MS}"
@@ -173,6 +174,42 @@ def test_the_picks_are_those_of_scoring_every_song(spark, monkeypatch):
     assert_same_rows(recommendations.recommend(frame(spark, SONGPLAYS, plays), date(2024, 2, 1)).predictions, expected)
 
 
+def rows_shuffled_for_exact_picks(spark, mixes, appeals, heard):
+    mixes, appeals = (factors.astype(np.float32).astype(float) for factors in (mixes, appeals))
+    users = [(user, len(heard[user]), mix) for user, mix in enumerate(mixes.tolist())]
+    pairs = [(user, song) for user, songs in enumerate(heard) for song in songs]
+    tables = (
+        literal_rows(spark, users, "user_id bigint, songs bigint, mix array<float>"),
+        literal_rows(spark, enumerate(appeals.tolist()), "song_id int, appeal array<float>"),
+        literal_rows(spark, pairs, "user_id bigint, song_id int"),
+    )
+    picks, expected = [], []
+    shuffled = rows_shuffled(spark, lambda: picks.extend(recommendations._best_unheard(*tables, 10).collect()))
+    for user, mix in enumerate(mixes):
+        scores = (appeals * mix).sum(axis=1)
+        best = [song for song in np.argsort(-scores, kind="stable").tolist() if song not in heard[user]][:10]
+        expected += [(user, rank, song, scores[song]) for rank, song in enumerate(best, start=1)]
+    assert_same_rows([(pick.user_id, pick.rank, pick.song_id, pick.score) for pick in picks], expected)
+    return shuffled
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_pairs_of_users_and_songs_are_not_shuffled_even_if_no_song_can_be_ruled_out(spark):
+    mixes, appeals = np.split(np.random.default_rng(4).random((2_300, recommendations.TASTES)), [300])
+    heard = [{user} for user in range(len(mixes))]
+    assert rows_shuffled_for_exact_picks(spark, mixes, appeals, heard) < len(mixes) * len(appeals) / 10
+
+
+def test_picks_from_many_shelves_with_ties_and_users_who_heard_nearly_all(spark, monkeypatch):
+    for name, size in {"FIRST_SHELF_ITEMS": 24, "SHELF_ITEMS": 40, "STEP": 16}.items():
+        monkeypatch.setattr(inner_products, name, size)
+    rng = np.random.default_rng(5)
+    mixes, appeals = np.split(rng.random((400, recommendations.TASTES)) ** 9 * rng.random((400, 1)), [100])
+    mixes[:3], appeals[::7], appeals[200:] = 0, 0, appeals[:100]
+    heard = [set(rng.permutation(300)[: [1, 30, 295, 300][user % 4]].tolist()) for user in range(len(mixes))]
+    rows_shuffled_for_exact_picks(spark, mixes, appeals, heard)
+
+
 def test_a_song_with_two_hundred_equally_weak_neighbours_informs_the_picks(spark):
     heard = [(user, song) for user in range(200) for song in ("hub", f"neighbour {user}")]
     heard += [(user, f"hit {number}") for user in range(200, 230) for number in range(12)] + [(999, "hub")]

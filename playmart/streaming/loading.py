@@ -6,7 +6,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.ranking import greatest_per_key
@@ -14,6 +14,7 @@ from playmart.plans import steps
 from playmart.plans.upserts import EVENT_PRECEDENCE
 from playmart.schema import LOAD_ERRORS, SONGPLAYS, STAGING_EVENTS, USERS
 from playmart.scratch import materialize
+from playmart.session import changed_settings
 from playmart.sources.formats import LOG_FORMAT
 from playmart.sources.raw import with_provisional_line_numbers
 from playmart.sources.records import ParsedRecords
@@ -28,6 +29,19 @@ DISTINCT_EVENTS = TableSpec("distinct_events", STAGING_EVENTS.columns, partition
 MAX_PUSHED_SPANS = 100
 # A day's arrivals are written in pieces of about this many, which a task sorts in memory.
 EVENTS_PER_PIECE = 250_000
+# A task that writes days straight from its input keeps a file open for each. So many take about the memory of a sort.
+MAX_LARGE_OPEN_FILES = 10
+MAX_SMALL_OPEN_FILES = 16
+SMALL_FILE_EVENTS = 1_000
+# If those files would hold fewer events on average, the whole batch is gathered.
+MIN_EVENTS_PER_FILE = 5_000
+# By default such a task would sort all of its input by day. Each open file buffers its pages and its row group.
+_UNSORTED_WRITE = {
+    "spark.sql.maxConcurrentOutputFileWriters": MAX_LARGE_OPEN_FILES + MAX_SMALL_OPEN_FILES + 1,
+    "parquet.page.size": 64 * 1024,
+    "parquet.page.row.count.limit": 2_000,
+    "parquet.block.size": 8 * 1024 * 1024,
+}
 
 # The users dimension, with the position of the event that each row stems from.
 USER_BUCKETS = 32
@@ -67,15 +81,58 @@ def upsert_users(warehouse: Warehouse, events: DataFrame, batch: Batch) -> None:
 
 
 def append_unseen(warehouse: Warehouse, events: DataFrame, batch: Batch) -> None:
-    """Append the events that were not delivered before."""
-    table = warehouse[DISTINCT_EVENTS]
-    day = F.expr(DISTINCT_EVENTS.partition_by).cast("string").alias("day")
-    spans = events.groupBy(day).agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.count("*").alias("rows"))
-    days = spans.collect()
+    """Append the events that were not delivered before.
+
+    Events mostly arrive in order of time, so a task that reads them holds few days and can write these itself.
+    Only the other days, and the rows that had to be compared, are gathered by a shuffle.
+    """
+    table, days = warehouse[DISTINCT_EVENTS], _days_of(events)
     arrivals = Arrivals(events, sum(span.rows for span in days))
-    unseen = arrivals.sifted_against(possible_originals(table.current(), arrivals, days))
+    unseen = arrivals.sifted_against(possible_originals(table.current(), arrivals, days), mark="_compared")
+    direct = _written_directly(days)
+    others = [span.day for span in days if span.day not in direct]
+    staying = unseen.where(_day().isin(sorted(direct)) & ~F.col("_compared"))
+    moving = unseen.where(_day().isin(others) | F.col("_compared"))
     pieces = max((span.rows for span in days), default=0) // EVENTS_PER_PIECE + 1
-    table.append(_gathered(unseen, DISTINCT_EVENTS, F.pmod(F.xxhash64(*SESSION), F.lit(pieces))), batch)
+    gathered = _gathered(moving, DISTINCT_EVENTS, F.pmod(F.xxhash64(*SESSION), F.lit(pieces)))
+    # A stream has a session of its own, so no other job sees these settings.
+    with changed_settings(events.sparkSession, _UNSORTED_WRITE if direct else {}):
+        table.append(staying.unionByName(gathered.select(*staying.columns)), batch)
+
+
+def _day() -> Column:
+    return F.expr(DISTINCT_EVENTS.partition_by).cast("string")
+
+
+def _days_of(events: DataFrame) -> list[Row]:
+    """Give for each `day` its `first` and `last` time, its `rows`, and the number of `tasks` that read them.
+
+    A day `fits` if each of those tasks has room for its file. The largest days of the batch come first.
+    """
+    shares = events.groupBy(F.spark_partition_id().alias("task"), _day().alias("day")).agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count("*").alias("share")
+    )
+    room = F.when(F.col("share") < SMALL_FILE_EVENTS, MAX_SMALL_OPEN_FILES).otherwise(MAX_LARGE_OPEN_FILES)
+    return (
+        shares.withColumn("rows", F.sum("share").over(Window.partitionBy("day")))
+        .withColumn("fits", F.rank().over(Window.partitionBy("task", room).orderBy(F.desc("rows"), "day")) <= room)
+        .groupBy("day", "rows")
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.count("*").alias("tasks"),
+            F.bool_and("fits").alias("fits"),
+        )
+        .collect()
+    )
+
+
+def _written_directly(days: Sequence[Row]) -> set[str]:
+    """Choose the days for which every task can keep a file open, or none if those files would be tiny."""
+    fitting = [span for span in days if span.fits]
+    if sum(span.rows for span in fitting) < MIN_EVENTS_PER_FILE * sum(span.tasks for span in fitting):
+        return set()
+    return {span.day for span in fitting}
 
 
 def possible_originals(stored: Snapshot, arrivals: Arrivals, days: Sequence[Row]) -> DataFrame:
@@ -86,9 +143,9 @@ def possible_originals(stored: Snapshot, arrivals: Arrivals, days: Sequence[Row]
     """
     spans = [F.col("ts").between(span.first, span.last) for span in days]
     in_spans = reduce(operator.or_, spans, F.isnull("ts")) if len(days) <= MAX_PUSHED_SPANS else F.lit(True)
-    suspects = stored.partitions_holding(
-        lambda rows: arrivals.narrow(rows.where(in_spans), ["user_id", "ts"]), among=[span.day for span in days]
-    )
+    stored_days = sorted(stored.partitions() & {span.day for span in days})
+    late = Arrivals(arrivals.rows.where(_day().isin(stored_days)), arrivals.count)
+    suspects = stored.partitions_holding(lambda rows: late.narrow(rows.where(in_spans), ["user_id", "ts"]), stored_days)
     return stored.read(suspects).where(in_spans)
 
 

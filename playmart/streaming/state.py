@@ -75,21 +75,27 @@ class Arrivals:
         """
         return _absent(self.rows, self.narrow(stored, stored.columns))
 
-    def sifted_against(self, stored: DataFrame) -> DataFrame:
+    def sifted_against(self, stored: DataFrame, mark: str | None = None) -> DataFrame:
         """Do as `absent_from` for wide rows of which few are repeats, by shuffling their hashes first.
 
         An arrival whose hash no other row has is new. The others are compared in all columns, as hashes may collide.
+        `mark` names a further column that tells which rows were compared, and so have left their partitions.
         """
+
+        def marked(rows: DataFrame, compared: bool) -> DataFrame:
+            return rows.withColumn(mark, F.lit(compared)) if mark else rows
+
         key = F.xxhash64(*stored.columns).alias("_key")
         counts = self.rows.select(key).union(stored.select(key)).groupBy("_key").count()
         repeated, found = measured(scratch_table, counts.where("count > 1").select("_key"), keys=F.count("*"))
         if found["keys"] > MAX_BROADCAST_KEYS:
-            return self.absent_from(stored)
+            return marked(self.absent_from(stored), True)
 
         def sifted(rows: DataFrame, how: JoinType) -> DataFrame:
             return rows.select(*stored.columns, key).join(F.broadcast(repeated), "_key", how).drop("_key")
 
-        return sifted(self.rows, "anti").unionByName(_absent(sifted(self.rows, "semi"), sifted(stored, "semi")))
+        compared = _absent(sifted(self.rows, "semi"), sifted(stored, "semi"))
+        return marked(sifted(self.rows, "anti"), False).unionByName(marked(compared, True))
 
 
 def _absent(rows: DataFrame, stored: DataFrame) -> DataFrame:

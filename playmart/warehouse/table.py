@@ -181,6 +181,10 @@ class Snapshot:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         return self.table.read_folders((name for name in self.commit.folders if _is_among(name, partitions)), True)
 
+    def partitions(self) -> set[str]:
+        """Name the partitions that hold rows."""
+        return set(map(_partition_of, self.commit.folders))
+
     def previous(self) -> Snapshot:
         return Snapshot(self.table, self.table.commits.read(self.commit.version - 1))
 

@@ -26,6 +26,7 @@ from tests.support import (
     assert_same_rows,
     bytes_shuffled,
     frame,
+    plans_run,
     rows_scanned,
     run_sql,
     sorted_rows,
@@ -143,6 +144,42 @@ def test_new_events_are_shuffled_whole_only_once(spark, warehouse):
     assert shuffled < 1.5 * sum(len(row["song"]) for row in rows)
 
 
+def numbered_events(spark, count, ts):
+    """Make distinct events in two input partitions. `ts` may use their number, `id`."""
+    values = {name: F.lit(None).cast(kind) for name, kind in STAGING_EVENTS.columns.items()}
+    values |= {"ts": ts, "song": F.sha2(F.col("id").cast("string"), 512)}
+    return spark.range(count, numPartitions=2).withColumns(values).drop("id")
+
+
+def test_events_that_arrive_in_order_of_time_are_stored_without_being_shuffled(spark, warehouse):
+    count, settings_before = 40_000, spark.conf.getAll
+    events = numbered_events(spark, count, MONDAY_MS + F.col("id") * (4 * DAY_MS // count))
+    with plans_run(spark) as plans:
+        shuffled = bytes_shuffled(spark, lambda: loading.append_unseen(warehouse, events, Batch("test", 0)))
+    stored = warehouse[loading.DISTINCT_EVENTS].read()
+    assert_same_rows(stored, events)
+    assert shuffled < 20 * count and len(stored.inputFiles()) == 4
+    (write,) = [plan for plan in plans if "WriteFiles" in plan and loading.DISTINCT_EVENTS.name in plan]
+    assert "Sort" not in write and spark.conf.getAll == settings_before
+
+
+def test_events_that_are_scattered_over_the_tasks_are_gathered_by_day(spark, warehouse):
+    events = numbered_events(spark, 1_000, MONDAY_MS + F.col("id") % 20 * DAY_MS)
+    loading.append_unseen(warehouse, events, Batch("test", 0))
+    assert len(warehouse[loading.DISTINCT_EVENTS].read().inputFiles()) == 20
+
+
+@pytest.mark.parametrize("max_keys", [0, state.MAX_BROADCAST_KEYS])
+def test_odd_events_are_stored_once_when_only_some_days_are_gathered(
+    odd_dir, shuffled_events, warehouse, monkeypatch, max_keys
+):
+    monkeypatch.setattr(loading, "MIN_EVENTS_PER_FILE", 1)
+    monkeypatch.setattr(loading, "MAX_SMALL_OPEN_FILES", 3)
+    monkeypatch.setattr(state, "MAX_BROADCAST_KEYS", max_keys)
+    result = catch_up_across_a_stop(loading.DEDUP_EVENTS, shuffled_events, warehouse, loading.DISTINCT_EVENTS)
+    assert_same_rows(result, run_sql(odd_dir, statement("stream_dedup_events")))
+
+
 @pytest.mark.parametrize("max_keys", [0, state.MAX_BROADCAST_KEYS])
 def test_different_rows_with_equal_hashes_are_all_kept(spark, monkeypatch, max_keys):
     monkeypatch.setattr(state, "MAX_BROADCAST_KEYS", max_keys)

stream_trending_songs: make the windows after the shuffle

Symptom: 49 MB of events caused 242 MB of shuffle and a broadcast of 134 MB.
Evidence: Each six-hour count was copied into its four windows, with title and artist, before it was shuffled (189 MB) and before its key was broadcast.
Fix: Shuffle the six-hour counts once by song, into a number of tasks that grows with the batch, and make and sum the windows there. The history is looked up by six-hour slide too, and only for slides that it holds.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 700 -> 648 s, shuffle 4.63 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 503 -> 134 MB; at 6 GB of input CPU 4193 -> 2415 s, shuffle 25.94 -> 9.40 GB, spill 19.34 -> 0.00 GB, read 3.37 -> 3.37 GB, longest task 51 -> 10 s, peak JVM execution memory of a task 872 -> 268 MB; with hot keys, at 1 GB of input CPU 759 -> 580 s, shuffle 4.59 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 470 -> 134 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.columns import floor_to
 from playmart.functions.epoch import HOUR_MS, to_timestamp
+from playmart.operators.joins import fits_broadcast
 from playmart.operators.ranking import top_per_group
 from playmart.star.events import CREDIT, credited_plays, play_events
 from playmart.streaming.job import StreamJob
@@ -17,6 +18,8 @@ from playmart.warehouse import Batch, TableSpec, Warehouse, commit_in_order
 SLIDE_MS = 6 * HOUR_MS
 SLIDES_PER_WINDOW = 4
 CHART_SIZE = 10
+# A task sums up the windows of about this many new counts of a song in a slide, which bounds its memory.
+SLIDE_COUNTS_PER_TASK = 25_000
 
 HOURLY_PLAYS = TableSpec(
     "hourly_plays",
@@ -72,26 +75,47 @@ def update_trending_songs(warehouse: Warehouse, plays: DataFrame, batch: Batch)
     chart, history = warehouse[TRENDING_SONGS].current(), warehouse[SLIDE_PLAYS]
     additions = plays.groupBy(floor_to("ts", SLIDE_MS).alias("slide_ms"), *CREDIT).agg(F.count("*").alias("plays"))
     slides = Arrivals.computed_once(additions, SLIDE_PLAYS.partition_by)
-    windows = Arrivals(_in_windows(slides.rows), slides.count * SLIDES_PER_WINDOW, slides.weeks_around)
-
-    key = ["window_start", *CREDIT]
-    earlier = _in_windows(history.read(windows.weeks)).where(F.expr(TRENDING_SONGS.partition_by).isin(windows.weeks))
+    weeks = slides.weeks_around
+    charted = chart.read(weeks).select("window_start", "rank", *CREDIT, F.col("plays").alias("charted"))
+    # A slide whose first window lies in a week that is not rewritten is days away from every arrival.
+    first_window_ms = f"slide_ms - {(SLIDES_PER_WINDOW - 1) * SLIDE_MS}"
+    earlier = history.read(weeks).where(F.expr(week_of_ms(first_window_ms)).isin(weeks))
+
+    # A song's slides meet in one task, so their windows are made and summed there and are never shuffled.
+    tasks = max(slides.count // SLIDE_COUNTS_PER_TASK, warehouse.spark.sparkContext.defaultParallelism)
+    by_song = (
+        _sharing_a_window(slides, earlier, charted)
+        .unionByName(slides.rows)
+        .unionByName(charted, allowMissingColumns=True)
+        .repartition(tasks, *CREDIT)
+    )
     contenders = (
-        windows.narrow(earlier, key)
-        .unionByName(windows.rows)
-        .unionByName(chart.read(windows.weeks).withColumnRenamed("plays", "charted"), allowMissingColumns=True)
-        .groupBy(*key)
+        _in_windows(by_song)
+        .groupBy("window_start", *CREDIT)
         .agg(F.greatest(F.sum("plays"), F.max("charted")).alias("plays"))
     )
     top = top_per_group(contenders, ["window_start"], [F.desc("plays"), *CREDIT], CHART_SIZE)
     # The history commits last: until it does, a replay does not find these plays in it.
-    commit_in_order(chart.replacing(top, batch, windows.weeks), history.appending(slides.rows, batch))
-
-
-def _in_windows(slide_plays: DataFrame) -> DataFrame:
-    """Repeat the plays of each slide for every window that covers it."""
-    covered = slide_plays.withColumn("age_ms", F.explode(F.lit([n * SLIDE_MS for n in range(SLIDES_PER_WINDOW)])))
-    return covered.select(to_timestamp(F.col("slide_ms") - F.col("age_ms")).alias("window_start"), *CREDIT, "plays")
+    commit_in_order(chart.replacing(top, batch, weeks), history.appending(slides.rows, batch))
+
+
+def _sharing_a_window(slides: Arrivals, stored: DataFrame, charted: DataFrame) -> DataFrame:
+    """Narrow the stored slides of each song to those that share a window with one that has just arrived."""
+    reach = [n * SLIDE_MS for n in range(1 - SLIDES_PER_WINDOW, SLIDES_PER_WINDOW)]
+    shifted = slides.rows.withColumn("shift_ms", F.explode(F.lit(reach)))
+    wanted = shifted.select((F.col("slide_ms") + F.col("shift_ms")).alias("slide_ms"), *CREDIT)
+    # Every stored slide starts a charted window, so no other slide needs to be looked for.
+    starts = charted.where("rank = 1").select("window_start")
+    if fits_broadcast(starts):
+        wanted = wanted.join(F.broadcast(starts), to_timestamp("slide_ms") == F.col("window_start"), "semi")
+    return Arrivals(wanted, slides.count * len(reach)).narrow(stored, wanted.columns)
+
+
+def _in_windows(counts: DataFrame) -> DataFrame:
+    """Repeat the plays of each slide for every window that covers it. Rows of the chart keep their own window."""
+    covered = counts.withColumn("age_ms", F.explode(F.lit([n * SLIDE_MS for n in range(SLIDES_PER_WINDOW)])))
+    start = to_timestamp(F.col("slide_ms") - F.col("age_ms"))
+    return covered.withColumn("window_start", F.coalesce("window_start", start))
 
 
 HOURLY = StreamJob("hourly_plays", HOURLY_PLAYS, count_hourly_plays, ("page", "user_id", "ts", "level"), play_events)

@@ -13,7 +13,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from playmart.definitions import statement
-from playmart.functions.epoch import DAY_MS, MINUTE_MS, midnight_ms
+from playmart.functions.epoch import DAY_MS, HOUR_MS, MINUTE_MS, midnight_ms
 from playmart.operators.frames import literal_rows
 from playmart.plans import etl, steps
 from playmart.schema import LOAD_ERRORS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, USERS
@@ -28,11 +28,13 @@ from tests.support import (
     frame,
     plans_run,
     rows_scanned,
+    rows_shuffled,
     run_sql,
     sorted_rows,
     stop_before_commit,
     write_files,
     write_parquet,
+    write_tables,
 )
 
 MONDAY_MS = midnight_ms(date(2025, 1, 6))
@@ -189,6 +191,32 @@ def test_different_rows_with_equal_hashes_are_all_kept(spark, monkeypatch, max_k
     assert_same_rows(Arrivals(rows, rows.count()).sifted_against(known), new)
 
 
+def test_plays_are_not_shuffled_once_for_each_of_their_windows(spark, warehouse):
+    count = 20_000
+    plays = numbered_events(spark, count, F.lit(MONDAY_MS)).withColumn("artist", F.lit("Star"))
+    assert rows_shuffled(spark, lambda: counters.update_trending_songs(warehouse, plays, Batch("test", 0))) < 3 * count
+    assert warehouse[counters.TRENDING_SONGS].read().count() == counters.SLIDES_PER_WINDOW * counters.CHART_SIZE
+
+
+def test_late_plays_lift_uncharted_songs_and_leave_other_weeks_alone(spark, warehouse, tmp_path, monkeypatch):
+    # The history is narrowed as if it were large.
+    monkeypatch.setattr(state, "fits_broadcast", lambda _: False)
+    rng, songs, events = random.Random(16), [None, "", *map(str, range(20))], []
+    for number, mondays in enumerate([range(5), [2]]):
+        hours = [week * 7 * 24 + hour for week in mondays for hour in range(-30, 30)]
+        times = [None, -1, *(MONDAY_MS + hour * HOUR_MS for hour in hours)]
+        plays = [
+            {"page": "NextSong", "user_id": 1, "ts": ts, "song": rng.choice(songs), "artist": rng.choice(["A", None])}
+            for ts in rng.choices(times, k=3 * len(times))
+        ]
+        plays += plays[:20]
+        events += plays
+        arriving = counters.TRENDING.keep(frame(spark, STAGING_EVENTS, plays))
+        counters.update_trending_songs(warehouse, arriving, Batch("test", number))
+    expected = run_sql(write_tables(tmp_path / "all", staging_events=events), statement("stream_trending_songs"))
+    assert_same_rows(warehouse[counters.TRENDING_SONGS].read(), expected)
+
+
 def test_late_plays_fuse_spells_across_weeks_and_extend_very_long_ones(spark, warehouse):
     def spells_after(number, minutes):
         plays = frame(spark, STAGING_EVENTS, [{"user_id": 1, "ts": MONDAY_MS + at * MINUTE_MS} for at in minutes])

@@ -22,6 +22,7 @@ from playmart.sources.records import ParsedRecords
 from playmart.star import dimensions
 from playmart.star.events import CLIENT_TEXTS
 from playmart.star.fact import PLAY_ATTRIBUTES
+from playmart.star.flat import RECORDING, FactValues
 from playmart.warehouse import Batch, TableSpec, Warehouse, commit_in_order
 
 # What a dimension row gets for a required value that no source knows.
@@ -43,13 +44,15 @@ class BrokenConstraint(ValueError):
     """A stored table breaks a constraint that is declared for it."""
 
 
-def consolidate(warehouse: Warehouse, existing: Holdings, delivery: Delivery) -> None:
+def consolidate(warehouse: Warehouse, existing: Holdings, delivery: Delivery) -> FactValues | None:
     """Fill a new warehouse with the whole history, and check it. A stopped run can be repeated.
 
     Existing fact rows stay as they are, and every staged or raw play adds exactly one, tied to its best
     match or to no song. Each dimension gets one row per key, also for keys that only the fact knows.
+    If it is this run that writes the fact, the values found in it are returned, for joining it afterwards.
     """
     batch = Batch("consolidation", 1)
+    written_before = warehouse[SONGPLAYS].holds(batch)
     with (
         ParsedRecords(delivery.logs.records(), delivery.log_format) as logs,
         ParsedRecords(delivery.songs.records(), SONG_FORMAT) as song_files,
@@ -64,10 +67,12 @@ def consolidate(warehouse: Warehouse, existing: Holdings, delivery: Delivery) ->
     prefixed = {name: f"artist_{name}" for name in ARTISTS.columns if name not in ARTISTS.primary_key}
     artist_records = catalog.unionByName(existing.artists.withColumnsRenamed(prefixed), allowMissingColumns=True)
     seconds = dimensions.time(events).select("start_time").union(existing.songplays.select("start_time")).distinct()
+    listeners, recordings = _used_keys(existing.songplays.unionByName(new_plays))
     contents = [
-        (USERS, _covering(songplays, USERS, upserts.merged_users(existing.users, events))),
-        (SONGS, _covering(songplays, SONGS, upserts.merged_songs(existing.songs, catalog))),
-        (ARTISTS, _covering(songplays, ARTISTS, golden_records(artist_records))),
+        (USERS, _covering(listeners, USERS, upserts.merged_users(existing.users, events))),
+        # Sorting the songs reads them twice, which would run their joins again.
+        (SONGS, scratch_table(_covering(recordings, SONGS, upserts.merged_songs(existing.songs, catalog)))),
+        (ARTISTS, _covering(recordings, ARTISTS, golden_records(artist_records))),
         (TIME, dimensions.with_calendar_units(seconds)),
     ]
     fact = codebook.restore(sort_across_partitions(songplays, [SONGPLAYS.sort_by]))
@@ -75,6 +80,7 @@ def consolidate(warehouse: Warehouse, existing: Holdings, delivery: Delivery) ->
     commit_in_order(*writes, warehouse[SONGPLAYS].appending(fact, batch).in_given_order())
     if violations := constraint_report(warehouse).where("violating_rows > 0").collect():
         raise BrokenConstraint(f"the consolidated star is not sound: {violations}")
+    return None if written_before else FactValues(codebook, recordings)
 
 
 def _numbered_plays(events: DataFrame, catalog: DataFrame, existing: DataFrame) -> DataFrame:
@@ -85,8 +91,15 @@ def _numbered_plays(events: DataFrame, catalog: DataFrame, existing: DataFrame)
     return scratch_table(matched.withColumns(added).select(*SONGPLAYS.columns))
 
 
-def _covering(songplays: DataFrame, spec: TableSpec, rows: DataFrame) -> DataFrame:
+def _used_keys(songplays: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store the fact's distinct users and its distinct pairs of song and artist, both from one scan."""
+    sets = songplays.groupingSets([["user_id"], list(RECORDING)], "user_id", *RECORDING)
+    used = scratch_table(sets.agg((F.grouping("user_id") == 0).alias("is_user")))
+    return used.where("is_user").select("user_id"), used.where("NOT is_user").select(*RECORDING)
+
+
+def _covering(fact_keys: DataFrame, spec: TableSpec, rows: DataFrame) -> DataFrame:
     """Add to a dimension the keys that only the fact has, and fill in missing required values."""
-    used = songplays.select(*spec.primary_key).dropna().distinct()
+    used = fact_keys.select(*spec.primary_key).dropna().distinct()
     filled = {name: F.coalesce(name, F.lit(PLACEHOLDERS[name])) for name in spec.required}
     return rows.join(used, list(spec.primary_key), "full").withColumns(filled)

@@ -207,12 +207,13 @@ def warehouse_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     names = "past_songplays", "past_users", "past_songs", "past_artists", "staging_events", "staging_songs"
     existing = consolidation.Holdings(*read_tables(spark, data_dir, *names))
-    consolidation.consolidate(warehouse, existing, etl.Delivery.from_archive(spark, data_dir))
+    known = consolidation.consolidate(warehouse, existing, etl.Delivery.from_archive(spark, data_dir))
     return flat.with_attributes(
         warehouse[SONGPLAYS].read(),
         warehouse[USERS].read().selectExpr("user_id", "level AS current_level"),
         warehouse[SONGS].read().select("song_id", "title"),
         warehouse[ARTISTS].read().select("artist_id", "name"),
+        known=known,
     )
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,20 +82,82 @@ def constraint_report(warehouse: Warehouse) -> DataFrame:
     tables = warehouse.tables()
     ddl = "table_name string, constraint string, column_names string, violating_rows bigint"
     lines = [literal_rows(warehouse.spark, [], ddl)]
+    lines += [_null_lines(table) for table in tables.values() if table.spec.required]
+    lines += [_key_lines(tables, keys) for keys in _keys_by_type(tables)]
+    return union_all(lines).coalesce(1).sortWithinPartitions("table_name")
 
-    def report(table: str, constraint: str, columns: Sequence[str], counts: DataFrame) -> None:
-        line = counts.agg(F.lit(table), F.lit(constraint), F.lit(",".join(columns)), F.zeroifnull(F.sum("count")))
-        lines.append(line.toDF(*lines[0].columns))
 
+class _Key(NamedTuple):
+    """Columns of a `holder` table that are its primary key, or that a `referrer` points to, or both."""
+
+    columns: tuple[str, ...]
+    holder: str
+    referrer: str | None
+    is_primary: bool
+
+
+def _keys_by_type(tables: Mapping[str, Table]) -> list[list[_Key]]:
+    """Pair foreign keys with the primary keys that they point to, and group those whose values can be stacked."""
+    unpaired = {name: table.spec.primary_key for name, table in tables.items() if table.spec.primary_key}
+    keys = []
     for name, table in tables.items():
-        rows, spec = table.read(), table.spec
-        for column in spec.required:
-            report(name, "not_null", [column], rows.where(F.isnull(column)).groupBy().count())
-        if spec.primary_key:
-            report(name, "primary_key", spec.primary_key, rows.groupBy(*spec.primary_key).count().where("count > 1"))
-        for column, target in spec.foreign_keys.items():
-            unknown = rows.where(F.isnotnull(column)).groupBy(column).count()
-            if target in tables:
-                unknown = unknown.join(tables[target].read().select(column).distinct(), column, "anti")
-            report(name, "foreign_key", [column], unknown)
-    return union_all(lines)
+        for column, target in table.spec.foreign_keys.items():
+            if is_primary := unpaired.get(target) == (column,):
+                del unpaired[target]
+            keys.append(_Key((column,), target, name, is_primary))
+    keys += [_Key(columns, name, None, True) for name, columns in unpaired.items()]
+
+    groups = defaultdict(list)
+    for key in keys:
+        specs = [tables[name].spec for name in (key.holder, key.referrer) if name in tables]
+        groups[frozenset(tuple(spec.columns[name] for name in key.columns) for spec in specs)].append(key)
+    return list(groups.values())
+
+
+def _key_lines(tables: Mapping[str, Table], keys: Sequence[_Key]) -> DataFrame:
+    """Check keys of one type by counting how often each value is held and used, in one scan of each table."""
+
+    def entry(table: str, number: int, key: _Key) -> Column:
+        values = (F.col(name).alias(f"value_{place}") for place, name in enumerate(key.columns))
+        roles = F.lit(table == key.holder).alias("held"), F.lit(table == key.referrer).alias("used")
+        return F.struct(F.lit(number).alias("key"), *values, *roles)
+
+    scans = []
+    for name, table in tables.items():
+        if entries := [entry(name, at, key) for at, key in enumerate(keys) if name in (key.holder, key.referrer)]:
+            scans.append(table.read().select(F.inline(F.array(*entries))))
+    # The optimizer drops a constant from the grouping, which keeps the rows of a lone key narrow.
+    which = F.col("key") if len(keys) > 1 else F.lit(0).alias("key")
+    counts = (
+        union_all(scans)
+        .groupBy(which, *(f"value_{place}" for place in range(len(keys[0].columns))))
+        .agg(F.count_if("held").alias("held"), F.count_if("used").alias("used"))
+    )
+    held, used, lines = F.col("held"), F.col("used"), []
+    for number, key in enumerate(keys):
+        is_own = F.col("key") == number
+        if key.is_primary:
+            lines.append(_line(key.holder, "primary_key", key.columns, F.sum(F.when(is_own & (held > 1), held))))
+        if key.referrer:
+            is_unknown = is_own & (held == 0) & F.isnotnull("value_0")
+            lines.append(_line(key.referrer, "foreign_key", key.columns, F.sum(F.when(is_unknown, used))))
+    return _summed_up(counts, lines)
+
+
+def _null_lines(table: Table) -> DataFrame:
+    spec = table.spec
+    lines = [_line(spec.name, "not_null", [name], F.count_if(F.isnull(name))) for name in spec.required]
+    return _summed_up(table.read().where(~spec.is_complete()), lines)
+
+
+def _line(table: str, constraint: str, columns: Sequence[str], violating_rows: Column) -> Column:
+    return F.struct(
+        F.lit(table).alias("table_name"),
+        F.lit(constraint).alias("constraint"),
+        F.lit(",".join(columns)).alias("column_names"),
+        F.zeroifnull(violating_rows).alias("violating_rows"),
+    )
+
+
+def _summed_up(rows: DataFrame, lines: Sequence[Column]) -> DataFrame:
+    return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))

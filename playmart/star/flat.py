@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import count, filterfalse
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,14 @@ from playmart.session import side_by_side
 from playmart.star.dimensions import with_calendar_units
 from playmart.star.events import CLIENT_TEXTS
 
-_RECORDING = ("song_id", "artist_id")
+RECORDING = ("song_id", "artist_id")
+
+
+class FactValues(NamedTuple):
+    """What a job that has just written a fact knows of it: codes for its texts, and every `RECORDING` in it, once."""
+
+    codebook: Codebook
+    recordings: DataFrame
 
 
 def flat_songplays(songplays: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
@@ -37,13 +45,16 @@ def flat_songplays(songplays: DataFrame, users: DataFrame, songs: DataFrame, art
     return with_calendar_units(described)
 
 
-def with_attributes(songplays: DataFrame, *lookups: DataFrame) -> DataFrame:
-    """Add the columns of lookups that have one row for each value of their first column, a key of the fact."""
+def with_attributes(songplays: DataFrame, *lookups: DataFrame, known: FactValues | None = None) -> DataFrame:
+    """Add the columns of lookups that have one row for each value of their first column, a key of the fact.
+
+    Values that are `known` already spare two scans of the fact.
+    """
     with side_by_side(songplays.sparkSession, scratch_table, lookups) as stored:
         tables = list(stored)
     small, large = list(filter(fits_broadcast, tables)), list(filterfalse(fits_broadcast, tables))
     # Joins that need a shuffle come first, while the rows are still narrow.
-    described = _joined(_joined_by_shuffle(songplays, large) if large else songplays, small)
+    described = _joined(_joined_by_shuffle(songplays, large, known) if large else songplays, small)
     return described.select(*songplays.columns, *(name for lookup in lookups for name in lookup.columns[1:]))
 
 
@@ -53,14 +64,14 @@ def _joined(rows: DataFrame, lookups: Sequence[DataFrame]) -> DataFrame:
     return rows
 
 
-def _joined_by_shuffle(songplays: DataFrame, lookups: Sequence[DataFrame]) -> DataFrame:
+def _joined_by_shuffle(songplays: DataFrame, lookups: Sequence[DataFrame], known: FactValues | None) -> DataFrame:
     """Shuffle the fact without its long texts, and only once for songs and artists, which form few distinct pairs."""
-    codebook = Codebook.of(CLIENT_TEXTS, songplays)
-    narrow, joined = codebook.shorten(songplays), [lookup for lookup in lookups if lookup.columns[0] not in _RECORDING]
-    if paired := [lookup for lookup in lookups if lookup.columns[0] in _RECORDING]:
-        pairs = scratch_table(songplays.select(*_RECORDING).distinct())
+    codebook = known.codebook if known else Codebook.of(CLIENT_TEXTS, songplays)
+    narrow, joined = codebook.shorten(songplays), [lookup for lookup in lookups if lookup.columns[0] not in RECORDING]
+    if paired := [lookup for lookup in lookups if lookup.columns[0] in RECORDING]:
+        pairs = known.recordings if known else scratch_table(songplays.select(*RECORDING).distinct())
         key = _unique_hash(pairs).alias("_pair")
-        narrow = narrow.select(key, "*").drop(*_RECORDING)
+        narrow = narrow.select(key, "*").drop(*RECORDING)
         joined.append(scratch_table(_joined(pairs, paired).select(key, "*")))
     return codebook.restore(_joined(narrow, joined))
 

@@ -107,6 +107,11 @@ def plans_run(spark: SparkSession) -> Iterator[list[str]]:
     plans += [execution.physicalPlanDescription() for execution in since]
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action, and give the number of rows that all its jobs took from files."""
+    return sum(stage.inputRecords() for stage in _stages_run(spark, action))
+
+
 def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     """Run an action, and give the number of rows that all its jobs wrote to shuffles."""
     return sum(stage.shuffleWriteRecords() for stage in _stages_run(spark, action))
